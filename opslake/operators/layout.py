@@ -90,5 +90,5 @@ def disorder(marked: DataFrame, owner: Sequence[str] = ()) -> DataFrame:
 
 
 def table_disorder(stored: DataFrame, key: ColumnOrName) -> DataFrame:
-    """The `disorder` of the real files of a stored table."""
-    return disorder(order_files(file_ranges(stored, key)))
+    """The `disorder` of the real files of a stored table, those without any key aside."""
+    return disorder(order_files(file_ranges(stored, key).where(F.isnotnull("low"))))

@@ -97,4 +97,5 @@ def _opens(table: Table, version: Version, file: Part) -> bool:
         table.read_parts([file], version.schema).count()
     except (Py4JJavaError, PySparkException):
         return False
-    return True
+    # Spark passes over a file of no length without complaint.
+    return files.size_in_bytes(table.spark, table.location(file)) > 0

@@ -89,8 +89,8 @@ class TableRecovery:
         commits = changes.commit_times(whole_log).where(F.col("committed_at") <= moment(until))
         if since is not None:
             commits = commits.where(F.col("committed_at") > moment(since))
-        elif earlier is not None:
-            since = max(backup.until for backup in self.store.sets(LOG))
+        if earlier is not None:
+            since = max(since or datetime.min, *(backup.until for backup in self.store.sets(LOG)))
         due = commits.withColumn("backup_time", next_multiple("committed_at", interval))
         records = skew_join(self.retained_log(log), due, ["txn_id"])
         by_time = records.hint("rebalance", "backup_time").sortWithinPartitions("backup_time", "lsn")
@@ -109,7 +109,7 @@ class TableRecovery:
             for backup in self.store.sets(DIFFERENTIAL)
             if backup.base == full.set_id and backup.until <= stop_at
         ]
-        logs = [backup for backup in self.store.sets(LOG) if backup.position > full.position]
+        logs = self.store.sets(LOG)
         if not usable:
             return [full, *logs]
         last = max(usable, key=lambda backup: (backup.until, backup.position))

@@ -62,8 +62,8 @@ def _fit_lines(estimated: DataFrame, level: str) -> DataFrame:
     size, residual = F.log("total_bytes"), F.log("actual_seconds") - F.col("estimate")
     count = F.count("*")
     slope = count * F.covar_pop(size, residual) / (count * F.var_pop(size) + SLOPE_PENALTY)
-    intercept = F.sum(residual) / (count + LEVEL_PENALTY) - slope * F.avg(size)
-    name = F.lit(FLEET) if level == FLEET else F.col(level)
+    name, penalty = (F.lit(FLEET), 0) if level == FLEET else (F.col(level), LEVEL_PENALTY)
+    intercept = F.sum(residual) / (count + penalty) - slope * F.avg(size)
     return estimated.groupBy(name.alias("name")).agg(
         F.lit(level).alias("level"), intercept.alias("intercept"), slope.alias("slope")
     )
