@@ -48,6 +48,13 @@ def _fields(root: ElementTree.Element) -> list[tuple[str | None, str | None]]:
     ]
 
 
+def _texts(document: str | None, greatest: bool) -> dict[str, str | None]:
+    root = _root(document)
+    fields = [] if root is None else _fields(root)
+    weakest_first = sorted(fields, key=lambda field: field[1] or "") if greatest else fields[::-1]
+    return {name: text for name, text in weakest_first if name is not None}
+
+
 def _utc_time(text: str | None) -> datetime | None:
     try:
         time = datetime.fromisoformat(text or "")
@@ -83,19 +90,25 @@ def event_fields(document: ColumnOrName, names: Sequence[str], greatest: bool =
     """
     names = list(names)
 
-    def chosen_texts(document: str | None) -> dict[str | None, str | None]:
-        root = _root(document)
-        fields = [] if root is None else _fields(root)
-        return dict(sorted(fields, key=lambda pair: pair[1] or "") if greatest else fields[::-1])
-
     @F.arrow_udf(StructType([StructField(name, StringType()) for name in names]))
     def read_fields(documents: pa.Array) -> pa.Array:
-        texts = [chosen_texts(document) for document in documents.to_pylist()]
+        texts = [_texts(document, greatest) for document in documents.to_pylist()]
         return pa.array(texts, pa.struct([(name, pa.string()) for name in names]))
 
     return read_fields(document)
 
 
+def event_cells(document: ColumnOrName) -> Column:
+    """A map from each field name of an event to its greatest text; empty if it is malformed."""
+
+    @F.arrow_udf("map<string, string>")
+    def read_cells(documents: pa.Array) -> pa.Array:
+        cells = [_texts(document, greatest=True) for document in documents.to_pylist()]
+        return pa.array(cells, pa.map_(pa.string(), pa.string()))
+
+    return read_cells(document)
+
+
 def root_attributes(document: ColumnOrName) -> Column:
     """The `{name, value}` attributes of a document's root, by local name; null if malformed."""
 

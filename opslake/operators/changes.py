@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from opslake.functions.times import moment
 from opslake.operators.joins import skew_join
 from opslake.operators.ordered import first_per_group
+from opslake.sources.workspace import stage
 
 INSERT, UPDATE, DELETE, COMMIT, ROLLBACK = "I", "U", "D", "C", "R"
 
@@ -77,4 +78,4 @@ def apply_changes(
 
 def replay(base: DataFrame, log: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table after all committed changes of its log."""
-    return apply_changes(base, deciding_changes(committed_changes(log), key), key)
+    return apply_changes(base, stage(deciding_changes(committed_changes(log), key)), key)

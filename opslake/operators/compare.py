@@ -19,14 +19,18 @@ class Fingerprint(NamedTuple):
     checksum: str
 
 
-def fingerprint_aggregates(columns: Sequence[str]) -> list[Column]:
-    """The aggregates of a `Fingerprint`.
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row, as a decimal so that any number of them can be summed.
 
-    Row hashes are summed, so adding a row twice does not cancel out. Spark's hash passes over
-    nulls, so each value is hashed with a flag that tells whether it is one.
+    Spark's hash passes over nulls, so each value is hashed with a flag that tells if it is one.
     """
     flagged = [part for name in columns for part in (named(name).isNull(), named(name))]
-    checksum = or_zero(F.sum(F.xxhash64(*flagged).cast("decimal(28,0)")))
+    return F.xxhash64(*flagged).cast("decimal(28,0)")
+
+
+def fingerprint_aggregates(columns: Sequence[str]) -> list[Column]:
+    """The aggregates of a `Fingerprint`. In a sum, unlike XOR, two copies do not cancel out."""
+    checksum = or_zero(F.sum(row_hash(columns)))
     return [F.count("*").alias("row_count"), checksum.cast("string").alias("checksum")]
 
 

@@ -45,10 +45,10 @@ def in_key_order(addressed: DataFrame, key: Sequence[str], files: int | None = N
     return ranged.sortWithinPartitions(*key)
 
 
-def file_ranges(stored: DataFrame, key: ColumnOrName) -> DataFrame:
+def file_ranges(stored: DataFrame, key: ColumnOrName, *totals: Column) -> DataFrame:
     """Each `file` that has rows, with their number and its `low` and `high` non-null key."""
     return stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(
-        F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("rows")
+        F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("rows"), *totals
     )
 
 

@@ -1,47 +1,35 @@
-"""Spread name and value pairs over columns whose names are found in the data."""
+"""Spread a map over columns whose names are found in the data."""
 
 from collections.abc import Collection, Iterable
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslake.errors import LimitExceededError
-from opslake.operators.nested import with_evaluated
 
 
-def _column_names(names: Iterable[str], reserved: Iterable[str]) -> dict[str, str]:
-    """Each name as a column name, with a suffix like `~2` if that is taken when case is ignored."""
-    taken = {"", *(name.lower() for name in reserved)}
-    columns = {}
-    for name in names:
-        candidates = (name if number == 1 else f"{name}~{number}" for number in count(1))
-        columns[name] = next(column for column in candidates if column.lower() not in taken)
-        taken.add(columns[name].lower())
-    return columns
-
-
-def pivot_pairs(
-    rows: DataFrame, pairs: str, exclude: Collection[str] = ()
-) -> tuple[DataFrame, dict[str, str]]:
-    """Replace a list of `{name, value}` by one column per name, holding its greatest value.
-
-    Gives the wide rows and the column that each name got. The pairs of a row are already
-    together, so no row is shuffled. Only the distinct names are collected, and more of them than
-    `spark.sql.pivotMaxValues` is an error.
-    """
+def distinct_keys(rows: DataFrame, cells: str, exclude: Collection[str] = ()) -> list[str]:
+    """The keys that occur in a map column, sorted; over `spark.sql.pivotMaxValues` is an error."""
     limit = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = rows.select(F.explode(f"{pairs}.name").alias("name")).dropna()
-    found = found.where(~F.col("name").isin(list(exclude))).distinct()
-    names = sorted(row.name for row in found.limit(limit + 1).collect())
-    if len(names) > limit:
+    found = rows.select(F.explode(F.map_keys(cells)).alias("key"))
+    wanted = found.where(~F.col("key").isin(list(exclude))).distinct()
+    keys = sorted(key for (key,) in wanted.limit(limit + 1).collect())
+    if len(keys) > limit:
         raise LimitExceededError(f"over {limit} names to pivot; see spark.sql.pivotMaxValues")
+    return keys
+
 
-    def cell(name: str) -> Column:
-        return F.get("_sorted", F.array_position("_names", name).cast("int") - 1)["value"]
+def pivot_map(rows: DataFrame, cells: str, keys: Iterable[str]) -> tuple[DataFrame, dict[str, str]]:
+    """Replace a map column by one column per key, without a shuffle; also give each key's column.
 
-    kept = [column for column in rows.columns if column != pairs]
-    columns = _column_names(names, reserved=kept)
-    rows = with_evaluated(rows, "_sorted", F.sort_array(pairs, asc=False))
-    rows = with_evaluated(rows, "_names", F.col("_sorted.name"))
-    return rows.select(*kept, *(cell(name).alias(columns[name]) for name in names)), columns
+    A column is named after its key. Spark compares names ignoring case, so one that is already
+    taken in that sense gets a suffix such as `~2`.
+    """
+    kept = [column for column in rows.columns if column != cells]
+    taken, columns = {"", *(name.lower() for name in kept)}, {}
+    for key in keys:
+        candidates = (key if number == 1 else f"{key}~{number}" for number in count(1))
+        columns[key] = next(name for name in candidates if name.lower() not in taken)
+        taken.add(columns[key].lower())
+    return rows.select(*kept, *(F.col(cells)[key].alias(columns[key]) for key in columns)), columns

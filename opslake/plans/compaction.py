@@ -3,29 +3,40 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opslake.errors import VerificationError
+from opslake.functions.numbers import or_zero
 from opslake.operators import layout
-from opslake.operators.compare import require_same_rows
+from opslake.operators.compare import row_hash
 from opslake.operators.joins import skew_join
 from opslake.sources import files
 from opslake.sources.tables import Part, Table, Version, part_path
-from opslake.sources.workspace import stage
+from opslake.sources.workspace import Stager, temporary_stages
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 MODES = ("rebuild", "reorganize", "shrink")
 
 
+@dataclass(frozen=True)
+class FileSet:
+    """How many files hold a table's rows, how many overlap an earlier one, and what they hold."""
+
+    files: int
+    overlapping_files: int
+    rows: int
+    checksum: int
+
+
 @dataclass(frozen=True)
 class Compaction:
-    """The version that a compaction published, and its effect on the files."""
+    """New files that are known to hold exactly the rows of the `source` version."""
 
-    version: Version
-    files_before: int
-    files_after: int
-    overlapping_before: int
-    overlapping_after: int
+    source: Version
+    parts: list[Part]
+    before: FileSet
+    after: FileSet
 
 
 def rebuilt(stored: DataFrame, key: str) -> DataFrame:
@@ -34,52 +45,65 @@ def rebuilt(stored: DataFrame, key: str) -> DataFrame:
 
 
 def compact(table: Table, key: str, mode: str, file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-    """Publish a tidier version of the table, once it is known to hold the same rows.
+    """Prepare a compaction and publish it, unless the table has changed in the meantime."""
+    compaction = prepare(table, key, mode, file_bytes)
+    source = compaction.source
+    table.publish(compaction.parts, source.schema, follows=source.number, compacted=mode)
+    return compaction
+
+
+def prepare(table: Table, key: str, mode: str, file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+    """Write and check tidier files for the current version, which stays in force.
 
     `rebuild` sorts everything by the key. `reorganize` sorts only files whose key ranges cross and
     keeps all others as they are. `shrink` merges files into ones of about `file_bytes`, unsorted.
     """
     if mode not in MODES:
         raise ValueError(f"the mode must be one of {MODES}")
-    before = table.version()
-    rows = table.read(before)
-    old_files = _describe_files(rows, key)
-    if mode == "rebuild":
-        parts = [table.write_part(rebuilt(rows, key))]
-    elif mode == "reorganize":
-        parts = _reorganize(table, before, key, old_files)
-    else:
-        size = sum(files.size_in_bytes(table.spark, table.location(part)) for part in before.parts)
-        wanted = min(math.ceil(size / file_bytes), len(old_files) - 1)
-        parts = [table.write_part(rows.coalesce(max(wanted, 1)))]
-    written = table.read_parts(parts, before.schema)
-    require_same_rows(rows, written, f"the {mode} of {table.path}")
-    new_files = _describe_files(written, key)
-    return Compaction(
-        table.publish(parts, before.schema, compacted=mode),
-        files_before=len(old_files),
-        files_after=len(new_files),
-        overlapping_before=sum(file.overlaps for file in old_files),
-        overlapping_after=sum(file.overlaps for file in new_files),
+    source = table.version()
+    rows = table.read(source)
+    with temporary_stages(table.spark) as stage:
+        described, before = _describe(rows, key, stage)
+        if mode == "rebuild":
+            parts = [table.write_part(rebuilt(rows, key))]
+        elif mode == "reorganize":
+            parts = _reorganize(table, source, key, described)
+        else:
+            sizes = (files.size_in_bytes(table.spark, table.location(part)) for part in source.parts)
+            wanted = min(math.ceil(sum(sizes) / file_bytes), before.files - 1)
+            parts = [table.write_part(rows.coalesce(max(wanted, 1)))]
+    _, after = _describe(table.read_parts(parts, source.schema), key)
+    if (after.rows, after.checksum) != (before.rows, before.checksum):
+        raise VerificationError(f"the {mode} of {table.path} changed its rows")
+    return Compaction(source, parts, before, after)
+
+
+def _describe(stored: DataFrame, key: str, stage: Stager | None = None) -> tuple[DataFrame, FileSet]:
+    """One row per file and their totals, from a single scan."""
+    checksum = F.sum(row_hash(stored.columns)).alias("checksum")
+    described = layout.order_files(layout.file_ranges(stored, key, checksum))
+    described = stage(described) if stage else described
+    totals = described.agg(
+        F.count("*"), F.count_if("overlaps"), or_zero(F.sum("rows")), or_zero(F.sum("checksum"))
     )
+    return described, FileSet(*map(int, totals.first()))
 
 
-def _describe_files(stored: DataFrame, key: str) -> list[Row]:
-    ordered = layout.order_files(layout.file_ranges(stored, key))
-    return ordered.select(part_path("file").alias("file"), "rows", "overlaps", "cluster").collect()
-
-
-def _reorganize(table: Table, version: Version, key: str, described: list[Row]) -> list[Part]:
-    tangled = {file.cluster for file in described if file.overlaps}
-    crossing = [file for file in described if file.cluster in tangled]
-    kept = [Part(file.file, file.rows) for file in described if file.cluster not in tangled]
+def _reorganize(table: Table, source: Version, key: str, described: DataFrame) -> list[Part]:
+    placed = described.select(
+        part_path("file").alias("_file"),
+        F.col("cluster").alias("_cluster"),
+        "rows",
+        F.bool_or("overlaps").over(Window.partitionBy("cluster")).alias("crosses"),
+    )
+    kept, crossing = [], []
+    for file, _, rows, crosses in placed.collect():
+        (crossing if crosses else kept).append(Part(file, rows))
     if not crossing:
         return kept
-    clusters = table.spark.createDataFrame(
-        [(file.file, file.cluster) for file in crossing], "_file string, _cluster long"
-    )
-    rows = table.read_parts([Part(file.file, file.rows) for file in crossing], version.schema)
-    located = layout.with_row_address(rows).withColumn("_file", part_path("_metadata.file_path"))
-    ordered = layout.in_key_order(skew_join(located, stage(clusters), ["_file"]), ["_cluster", key])
+    tangled = layout.with_row_address(table.read_parts(crossing, source.schema))
+    tangled = tangled.withColumn("_file", part_path("_metadata.file_path"))
+    clustered = skew_join(tangled, placed.select("_file", "_cluster"), ["_file"])
+    ordered = layout.in_key_order(clustered, ["_cluster", key])
     # Each cluster gets files of its own, so that none spans a kept file lying between two of them.
-    return [*kept, table.write_part(ordered.select(*rows.columns, "_cluster"), ["_cluster"])]
+    return [*kept, table.write_part(ordered.select(*source.schema.names, "_cluster"), ["_cluster"])]

@@ -18,6 +18,7 @@ from opslake.operators.joins import skew_join
 from opslake.plans.backups import DIFFERENTIAL, FULL, LOG, BackupSet, BackupStore
 from opslake.sources import files
 from opslake.sources.tables import Table, Version
+from opslake.sources.workspace import stage
 
 LOG_BACKUP_INTERVAL = timedelta(minutes=30)
 
@@ -46,7 +47,7 @@ class TableRecovery:
         full = self.store.latest_base()
         base = self._read(full)
         deciding = changes.deciding_changes(changes.committed_changes(log, as_of), self._key)
-        saved = _with_effect(deciding.select("lsn", "op", *base.columns), base, self._key)
+        saved = _with_effect(stage(deciding.select("lsn", "op", *base.columns)), base, self._key)
         until = as_of or changes.commit_times(log).agg(F.max("committed_at")).first()[0]
         return self.store.add(
             DIFFERENTIAL, {self._name: saved}, base=full.set_id, until=until or datetime.min

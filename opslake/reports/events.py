@@ -8,24 +8,26 @@ from pyspark.sql import functions as F
 from opslake.functions import named
 from opslake.functions.lists import sorted_texts
 from opslake.functions.text import compose, is_any_of
-from opslake.functions.xml import parse_event, root_attributes
+from opslake.functions.xml import event_cells, parse_event, root_attributes
 from opslake.operators.nested import unnest
-from opslake.operators.pivot import pivot_pairs
+from opslake.operators.pivot import distinct_keys, pivot_map
 from opslake.reports.catalog import server_entries, with_local_time
 from opslake.sources.schemas import SERVER
+from opslake.sources.workspace import stage
 
 CALL_STACK = "tsql_stack"
 ACTIVITY_STEP = "attach_activity_id"
 
 
-def parse_events(events: DataFrame) -> DataFrame:
-    """Parse each event once into `document`. Only unreadable events keep their `event_data`.
+def _once(events: DataFrame) -> DataFrame:
+    return events.select("event_id", *SERVER, "ts", "event_name", "event_data").distinct()
 
-    Store the result before using it more than once.
-    """
-    once = events.select("event_id", *SERVER, "ts", "event_name", "event_data").distinct()
-    parsed = once.withColumn("document", parse_event("event_data"))
-    return parsed.withColumn("event_data", F.when(_is_unreadable(), F.col("event_data")))
+
+def parse_events(events: DataFrame) -> DataFrame:
+    """Parse each event a single time into `document`. Only unreadable ones keep `event_data`."""
+    parsed = _once(events).withColumn("document", parse_event("event_data"))
+    evidence = F.when(_is_unreadable(), F.col("event_data")).alias("event_data")
+    return stage(parsed.select("event_id", *SERVER, "document", evidence))
 
 
 def _is_unreadable() -> Column:
@@ -54,22 +56,19 @@ def shred_events(parsed: DataFrame, servers: DataFrame) -> DataFrame:
 
 
 def widen_events(
-    parsed: DataFrame, servers: DataFrame, exclude: Collection[str] = (CALL_STACK,)
+    events: DataFrame, servers: DataFrame, exclude: Collection[str] = (CALL_STACK,)
 ) -> tuple[DataFrame, dict[str, str]]:
-    """One row per parsed event with fields and one column per field name, in time order.
+    """One row per event that has fields and one column per field name, in time order.
 
     Also gives the column of each field name, which differs only if the name was taken.
     """
-    fields = F.filter("document.fields", lambda field: field["name"].isNotNull())
-    events = with_local_time(parsed.where(F.array_size(fields) > 0), servers, "ts").select(
-        "event_id",
-        *SERVER,
-        "actual_time",
-        F.col("event_name").alias("event_type"),
-        fields.alias("fields"),
+    parsed = _once(events).withColumn("cells", event_cells("event_data"))
+    timed = with_local_time(parsed, servers, "ts").select(
+        "event_id", *SERVER, "actual_time", F.col("event_name").alias("event_type"), "cells"
     )
-    wide, columns = pivot_pairs(events, "fields", exclude)
-    return wide.orderBy("actual_time", _cell(columns, ACTIVITY_STEP), "event_id"), columns
+    filled = stage(timed).where(F.size("cells") > 0)
+    in_order = filled.orderBy("actual_time", F.col("cells")[ACTIVITY_STEP], "event_id")
+    return pivot_map(in_order, "cells", distinct_keys(filled, "cells", exclude))
 
 
 def _cell(columns: Mapping[str, str], name: str) -> Column:

@@ -52,7 +52,7 @@ from opslake.sources.schemas import (
     TRACE,
 )
 from opslake.sources.tables import Table
-from opslake.sources.workspace import stage, work_folder
+from opslake.sources.workspace import work_folder
 
 logger = logging.getLogger(__name__)
 
@@ -117,7 +117,7 @@ def event_shred(
     `pattern` chooses event files in the data folder by wildcard, instead of the whole export.
     """
     path = f"{data_dir}/{pattern}" if pattern else export_path(data_dir, EVENTS)
-    parsed = stage(events.parse_events(read_files(spark, path, EVENTS)))
+    parsed = events.parse_events(read_files(spark, path, EVENTS))
     folder = work_folder(spark, work_dir)
     Table(spark, f"{folder}/unreadable_events").replace(events.unreadable_events(parsed))
     fields = Table(spark, f"{folder}/event_fields")
@@ -127,8 +127,7 @@ def event_shred(
 
 def event_wide_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the events with one column per field name that occurs, and list their cells."""
-    raw, servers = read_exports(spark, data_dir, EVENTS, SERVERS)
-    wide, columns = events.widen_events(stage(events.parse_events(raw)), servers)
+    wide, columns = events.widen_events(*read_exports(spark, data_dir, EVENTS, SERVERS))
     table = Table(spark, f"{work_folder(spark, work_dir)}/wide_events")
     table.replace(wide, field_columns=columns)
     return events.wide_overview(table.read(), columns)

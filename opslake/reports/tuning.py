@@ -166,7 +166,7 @@ def _best_keys(shapes: DataFrame) -> DataFrame:
     )
     steps = shapes.withColumn("key", F.explode(proposals)).select("*", _prefixes("key"))
     added = _gain(F.col("prefix")) - _gain(F.slice("prefix", 1, F.size("prefix") - 1))
-    credits = steps.groupBy(*OBJECT, "prefix").agg(F.sum(F.round(added)).alias("credit"))
+    credits = stage(steps.groupBy(*OBJECT, "prefix").agg(F.sum(F.rint(added)).alias("credit")))
     worth = (
         credits.where(F.col("credit") > 0)
         .select(*OBJECT, F.col("prefix").alias("key"))
@@ -194,7 +194,7 @@ def _appraise(shapes: DataFrame, keys: DataFrame) -> DataFrame:
         .agg(
             F.sort_array(F.collect_set("included")).alias("included"),
             total(F.col("statements"), is_helped).alias("statements_helped"),
-            F.floor(total(F.round("gain")) - upkeep).alias("estimated_gain_us"),
+            F.floor(total(F.rint("gain")) - upkeep).alias("estimated_gain_us"),
             total(F.col("time")).alias("table_time"),
         )
         .where(F.col("estimated_gain_us") > 0)

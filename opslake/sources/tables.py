@@ -100,24 +100,26 @@ class Table:
         writer.partitionBy(*self._partition_by, *split_by).parquet(f"{self.data_folder}/{path}")
         return Part(path, written.get["rows"])
 
-    def publish(self, parts: Sequence[Part], schema: StructType, **notes: Any) -> Version:
-        """Make these parts the table's content. The note `read_only=True` ends all writing."""
-        return self._publish(self._next_number(), parts, schema, notes)
-
-    def _next_number(self) -> int:
-        number = self._journal.last_number()
-        if number and self._journal.get(number)["notes"].get("read_only"):
-            raise ReadOnlyError(f"the table at {self.path} is read-only")
-        return number + 1
-
-    def _publish(
-        self, number: int, parts: Sequence[Part], schema: StructType, notes: dict[str, Any]
+    def publish(
+        self, parts: Sequence[Part], schema: StructType, follows: int | None = None, **notes: Any
     ) -> Version:
+        """Make these parts the table's content. The note `read_only=True` ends all writing.
+
+        With `follows`, this fails if the version of that number is no longer the current one.
+        """
+        current = self._writable_number()
+        number = (current if follows is None else follows) + 1
         filled = tuple(part for part in parts if part.rows)
         record = {"schema": schema.jsonValue(), "parts": list(map(asdict, filled)), "notes": notes}
         self._journal.add(record, number)
         return Version(number, schema, filled, notes)
 
+    def _writable_number(self) -> int:
+        number = self._journal.last_number()
+        if number and self._journal.get(number)["notes"].get("read_only"):
+            raise ReadOnlyError(f"the table at {self.path} is read-only")
+        return number
+
     def require_absent(self) -> None:
         """Fail if the table exists."""
         if self.exists():
@@ -137,17 +139,16 @@ class Table:
 
     def replace(self, rows: DataFrame, **notes: Any) -> Version:
         """Make the rows, which may be read from this very table, its whole content."""
-        number = self._next_number()
-        return self._publish(number, [self.write_part(rows)], rows.schema, notes)
+        current = self._writable_number()
+        return self.publish([self.write_part(rows)], rows.schema, current, **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> Version:
         """Add rows, matching columns by name and converting them to the table's types."""
-        number = self._next_number()
-        current = self.version(number - 1)
+        current = self.version(self._writable_number())
         if sorted(rows.columns) != sorted(current.schema.names):
             raise SchemaError(f"expected the columns {current.schema.names}, not {rows.columns}")
         part = self.write_part(rows.to(current.schema.toNullable()))
-        return self._publish(number, [*current.parts, part], current.schema, notes)
+        return self.publish([*current.parts, part], current.schema, current.number, **notes)
 
     def truncate(self) -> Version:
         """Empty the table and keep its schema."""

@@ -84,8 +84,9 @@ def test_compaction_keeps_the_rows_and_the_old_version(fragmented, mode):
     before = fragmented.read()
     outcome = compact(fragmented, "people_id", mode)
     assert_rows(fragmented.read(), before)
-    assert (outcome.files_before, outcome.overlapping_before, outcome.overlapping_after) == (8, 3, 0)
-    assert outcome.files_after == len(fragmented.read().inputFiles()) < 8
+    assert (outcome.before.files, outcome.before.overlapping_files) == (8, 3)
+    assert outcome.after.overlapping_files == 0
+    assert outcome.after.files == len(fragmented.read().inputFiles()) < 8
 
 
 def test_reorganizing_leaves_files_that_cross_no_other(fragmented, many_partitions):

@@ -13,7 +13,7 @@ from opslake.errors import LimitExceededError, SchemaError
 from opslake.functions.times import hour_number
 from opslake.operators import compare, constraints, graphs, ordered, statistics
 from opslake.operators.joins import as_of_join
-from opslake.operators.pivot import pivot_pairs
+from opslake.operators.pivot import distinct_keys, pivot_map
 from opslake.operators.row_changes import Delete, Update, apply_statements, with_defaults
 from opslake.operators.throttle import throttle
 from tests.comparison import assert_rows, rows_of
@@ -148,21 +148,19 @@ def test_throttle_matches_deciding_one_firing_after_another(spark):
     assert_rows(throttle(firings, ["name", "delay"]), expected)
 
 
-PAIRS = "id int, pairs array<struct<name: string, value: string>>"
-
-
 def test_pivot_gives_awkward_names_columns_of_their_own(spark):
-    first = [("a.b`", "1"), ("Size", "10"), ("Size", "9"), ("Size", None), ("size", "x"), ("ID", "y")]
-    frame = table_of(spark, PAIRS, [(1, first), (2, [("stack", "z"), (None, "n"), ("", None)])])
-    wide, columns = pivot_pairs(frame, "pairs", exclude=["stack"])
+    cells = [{"a.b`": "1", "Size": "9", "size": "x", "ID": "y"}, {"stack": "z", "": None}]
+    frame = table_of(spark, "id int, cells map<string, string>", enumerate(cells))
+    wide, columns = pivot_map(frame, "cells", distinct_keys(frame, "cells", exclude=["stack"]))
     assert columns == {"": "~2", "ID": "ID~2", "Size": "Size", "a.b`": "a.b`", "size": "size~2"}
-    assert_rows(wide, [(1, None, "y", "9", "1", "x"), (2, *[None] * 5)])
+    assert_rows(wide, [(0, None, "y", "9", "1", "x"), (1, *[None] * 5)])
 
 
 def test_pivot_refuses_too_many_names_instead_of_dropping_some(spark, configure):
     configure({"spark.sql.pivotMaxValues": "2"})
+    frame = table_of(spark, "cells map<string, string>", [(dict.fromkeys("abc"),)])
     with pytest.raises(LimitExceededError):
-        pivot_pairs(table_of(spark, PAIRS, [(1, [(name, "1") for name in "abc"])]), "pairs")
+        distinct_keys(frame, "cells")
 
 
 def test_fingerprint_sees_values_and_copies_but_not_order(spark):
