@@ -5,45 +5,59 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from opslake.errors import OpslakeError
 from opslake.plans import jobs as plan_jobs
+from opslake.plans import table_jobs
 from opslake.reports import jobs as report_jobs
 from opslake.session import build_session
 from opslake.streaming import jobs as stream_jobs
+from opslake.streaming.runner import Pacing
 
 Job = Callable[..., DataFrame]
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every ready-made job by name."""
+def _jobs_of(*modules: ModuleType) -> dict[str, Job]:
     return {
         name: job
-        for module in (report_jobs, plan_jobs, stream_jobs)
+        for module in modules
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def export_jobs() -> dict[str, Job]:
+    """The jobs that need nothing but a folder of exports, by name."""
+    return _jobs_of(report_jobs, plan_jobs, stream_jobs)
+
+
+def all_jobs() -> dict[str, Job]:
+    """The jobs over exports and those that act on one stored table, by name."""
+    return {**export_jobs(), **_jobs_of(table_jobs)}
+
+
+def _parse_value(text: str, kind: Any) -> Any:
+    if kind is str or (kind == str | None and text != "null"):
+        return text
+    if kind is datetime:
+        return datetime.fromisoformat(text)
+    return Pacing(**json.loads(text)) if kind is Pacing else json.loads(text)
+
+
 def parse_options(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     """Turn `name=value` texts into a job's arguments: plain text, an ISO time, or else JSON."""
     parameters = dict(list(inspect.signature(job).parameters.items())[2:])
-    options = {}
-    for assignment in assignments:
-        name, _, text = assignment.partition("=")
-        if name not in parameters:
-            raise ValueError(f"{job.__name__} has no option {name}, only {list(parameters)}")
-        kind = parameters[name].annotation
-        if kind is datetime:
-            options[name] = datetime.fromisoformat(text)
-        elif kind is str or (kind == str | None and text != "null"):
-            options[name] = text
-        else:
-            options[name] = json.loads(text)
-    return options
+    texts = dict(assignment.partition("=")[::2] for assignment in assignments)
+    if unknown := sorted(texts.keys() - parameters.keys()):
+        raise ValueError(f"{job.__name__} has no option {unknown}, only {list(parameters)}")
+    required = {name for name, known in parameters.items() if known.default is known.empty}
+    if missing := sorted(required - texts.keys()):
+        raise ValueError(f"{job.__name__} needs the options {missing}")
+    return {name: _parse_value(text, parameters[name].annotation) for name, text in texts.items()}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -52,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
-    run.add_argument("data_dir", help="the folder that holds the exports")
+    run.add_argument("folder", help="the folder of the exports, or of the table to act on")
     run.add_argument("options", nargs="*", metavar="name=value", help="an argument of the job")
     run.add_argument("--out", help="a new folder for the result, which is otherwise previewed")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -73,7 +87,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
     try:
-        result = job(build_session(arguments.master), arguments.data_dir, **options)
+        result = job(build_session(arguments.master), arguments.folder, **options)
     except OpslakeError as error:
         parser.exit(1, f"opslake: {error}\n")
     if arguments.out:

@@ -38,6 +38,11 @@ def bracketed(name: ColumnOrName) -> Column:
     return compose("[", F.replace(name, F.lit("]"), F.lit("]]")), "]")
 
 
+def text_literal(text: ColumnOrName) -> Column:
+    """A text quoted for use in a statement, as a Unicode literal with its quotes doubled."""
+    return compose("N'", F.replace(text, F.lit("'"), F.lit("''")), "'")
+
+
 def hex_literal(value: ColumnOrName) -> Column:
     """Bytes as `0x` followed by two upper-case digits each."""
     return compose("0x", F.hex(value))

@@ -49,8 +49,8 @@ def require_same_rows(expected: DataFrame, actual: DataFrame, subject: str) -> N
 
 def row_surplus(left: DataFrame, right: DataFrame) -> DataFrame:
     """The distinct rows whose copies differ, with `surplus`: copies on the left minus the right."""
-    signed = left.withColumn("surplus", F.lit(1)).unionByName(right.withColumn("surplus", F.lit(-1)))
-    return net_surplus(signed)
+    added, removed = left.withColumn("surplus", F.lit(1)), right.withColumn("surplus", F.lit(-1))
+    return net_surplus(added.unionByName(removed))
 
 
 def net_surplus(signed: DataFrame) -> DataFrame:

@@ -80,4 +80,5 @@ def generate_rows(
         F.struct(*(F.lit(value).alias(name) for name, value in template.items()))
         for template in templates
     ]
-    return spark.range(1, copies + 1).toDF(counter).select(counter, F.inline(F.array(*literal_rows)))
+    numbers = spark.range(1, copies + 1).toDF(counter)
+    return numbers.select(counter, F.inline(F.array(*literal_rows)))

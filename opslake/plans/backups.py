@@ -144,7 +144,8 @@ class BackupStore:
         def measure(table: str) -> tuple:
             rows = self.read(backup, table)
             sizes = (null_cells(rows.schema), text_bytes(rows.schema))
-            count, checksum, nulls, size = rows.agg(*fingerprint_aggregates(rows.columns), *sizes).first()
+            totals = rows.agg(*fingerprint_aggregates(rows.columns), *sizes)
+            count, checksum, nulls, size = totals.first()
             is_intact = Fingerprint(count, checksum) == backup.tables[table].fingerprint
             return table, count, nulls, size, checksum, is_intact
 

@@ -69,7 +69,7 @@ def prepare(table: Table, key: str, mode: str, file_bytes: int = TARGET_FILE_BYT
         elif mode == "reorganize":
             parts = _reorganize(table, source, key, described)
         else:
-            sizes = (files.size_in_bytes(table.spark, table.location(part)) for part in source.parts)
+            sizes = [files.size_in_bytes(table.spark, table.location(one)) for one in source.parts]
             wanted = min(math.ceil(sum(sizes) / file_bytes), before.files - 1)
             parts = [table.write_part(rows.coalesce(max(wanted, 1)))]
     _, after = _describe(table.read_parts(parts, source.schema), key)
@@ -78,7 +78,9 @@ def prepare(table: Table, key: str, mode: str, file_bytes: int = TARGET_FILE_BYT
     return Compaction(source, parts, before, after)
 
 
-def _describe(stored: DataFrame, key: str, stage: Stager | None = None) -> tuple[DataFrame, FileSet]:
+def _describe(
+    stored: DataFrame, key: str, stage: Stager | None = None
+) -> tuple[DataFrame, FileSet]:
     """One row per file and their totals, from a single scan."""
     checksum = F.sum(row_hash(stored.columns)).alias("checksum")
     described = layout.order_files(layout.file_ranges(stored, key, checksum))

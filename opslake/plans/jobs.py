@@ -11,7 +11,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.defaults import HISTORY_CUTOFF, LAST_NOON, NOW, PEOPLE_KEY, SITES, SUBSCRIBERS, WEEK_AGO
+from opslake.defaults import (
+    HISTORY_CUTOFF,
+    LAST_NOON,
+    NOW,
+    PEOPLE_KEY,
+    SITES,
+    SUBSCRIBERS,
+    WEEK_AGO,
+)
 from opslake.functions.text import is_any_of
 from opslake.operators import changes
 from opslake.operators.ordered import number_rows
@@ -67,7 +75,9 @@ def bulk_query_export(
 # Changing rows
 
 
-def bulk_update_delete(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def bulk_update_delete(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Rename three families and a range of ids, delete another range, and store the result."""
     people_id = F.col("people_id")
     statements = {
@@ -90,10 +100,9 @@ def identity_append(spark: SparkSession, data_dir: str, work_dir: str | None = N
     inserts = log.where(F.col("op") == changes.INSERT)
     rows = inserts.select(F.col("lsn").alias("source_lsn"), "fname", "lname", "phone").distinct()
     defaults = {"country": "Unknown", "phone": "Unknown"}
-    stored = table.read(edits.append_with_identity(table, rows, "people_id", "source_lsn", defaults))
-    return stored.where(F.isnotnull("source_lsn")).select(
-        "people_id", "source_lsn", "fname", "lname", "city", "country", "phone"
-    )
+    edits.append_with_identity(table, rows, "people_id", "source_lsn", defaults)
+    appended = table.read().where(F.isnotnull("source_lsn"))
+    return appended.select("people_id", "source_lsn", "fname", "lname", "city", "country", "phone")
 
 
 def filler_table_load(
@@ -209,7 +218,8 @@ def point_in_time_restore(
     recovery, restored = _people_recovery(spark, folder), Table(spark, f"{folder}/people_restored")
     recovery.full_backup(people)
     recovery.differential_backup(log, differential_at)
-    recovery.log_backup(log, log_until, since=differential_at if differential_at <= stop_at else None)
+    chain_start = differential_at if differential_at <= stop_at else None
+    recovery.log_backup(log, log_until, since=chain_start)
     return restored.read(recovery.restore(stop_at, restored))
 
 
@@ -217,7 +227,8 @@ def snapshot_revert(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Snapshot people, apply the log to the live table, go back, and show what that undid."""
     people, log = read_exports(spark, data_dir, PEOPLE, PEOPLE_LOG)
     folder = work_folder(spark, work_dir)
-    snapshot, live = Table(spark, f"{folder}/people_snapshot"), Table(spark, f"{folder}/people_live")
+    snapshot = Table(spark, f"{folder}/people_snapshot")
+    live = Table(spark, f"{folder}/people_live")
     if not snapshot.exists():
         snapshots.take_snapshot(people, snapshot)
     live.replace(changes.replay(snapshot.read(), log, PEOPLE_KEY))
@@ -251,7 +262,9 @@ def snapshot_replication(
     people, folder = read_export(spark, data_dir, PEOPLE), work_folder(spark, work_dir)
     phone_book = people.where(F.isnotnull("phone")).select("people_id", "lname", "fname", "phone")
     articles = {"people": people, "phone_book": phone_book}
-    sites = [replication.Subscriber(spark, name, f"{folder}/subscribers/{name}") for name in subscribers]
+    sites = [
+        replication.Subscriber(spark, name, f"{folder}/subscribers/{name}") for name in subscribers
+    ]
     publication = replication.Publication(spark, f"{folder}/publication")
     publication.publish(articles)
     publication.synchronize(*sites)

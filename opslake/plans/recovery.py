@@ -67,7 +67,7 @@ class TableRecovery:
         require_same_rows(current, rebuilt, f"backup set {differential.position} with its base")
 
     def backed_up_log(self) -> DataFrame | None:
-        """The records of all log backups with `committed_at` and `backup_time`, if there are any."""
+        """The records of all log backups with `committed_at` and `backup_time`, if any."""
         saved = [self._read(backup) for backup in self.store.sets(LOG)]
         return reduce(DataFrame.unionByName, saved) if saved else None
 
@@ -94,7 +94,8 @@ class TableRecovery:
             since = max(since or datetime.min, *(backup.until for backup in self.store.sets(LOG)))
         due = commits.withColumn("backup_time", next_multiple("committed_at", interval))
         records = skew_join(self.retained_log(log), due, ["txn_id"])
-        by_time = records.hint("rebalance", "backup_time").sortWithinPartitions("backup_time", "lsn")
+        together = records.hint("rebalance", "backup_time")
+        by_time = together.sortWithinPartitions("backup_time", "lsn")
         return self.store.add(LOG, {self._name: by_time}, since=since, until=until)
 
     def retained_log(self, log: DataFrame) -> DataFrame:
@@ -137,7 +138,8 @@ class TableRecovery:
 
         if later:
             replay = reduce(DataFrame.unionByName, map(replayed, later))
-            rows = changes.apply_changes(rows, changes.deciding_changes(replay, self._key), self._key)
+            deciding = changes.deciding_changes(replay, self._key)
+            rows = changes.apply_changes(rows, deciding, self._key)
         sets = [backup.position for backup in chain]
         return target.replace(rows, restored_to=stop_at.isoformat(), sets=sets)
 

@@ -61,7 +61,9 @@ class Publication:
         side_by_side(self._spark, deliver, subscribers)
 
 
-def measure_copies(subscribers: Sequence[Subscriber], articles: Sequence[str], key: str) -> DataFrame:
+def measure_copies(
+    subscribers: Sequence[Subscriber], articles: Sequence[str], key: str
+) -> DataFrame:
     """The rows, distinct keys and text bytes in each subscriber's copy of each article."""
 
     def measure(subscriber: Subscriber, article: str) -> DataFrame:
@@ -84,7 +86,9 @@ def rival_changes(log: DataFrame, columns: Sequence[str], key: Sequence[str]) ->
     Sites conflict if they leave the key with different values, or with a row against none.
     """
     candidates = changes.deciding_changes(changes.committed_changes(log), [*key, "site"])
-    values = {name: F.when(~changes.is_delete(), F.col(name)) for name in columns if name not in key}
+    values = {
+        name: F.when(~changes.is_delete(), F.col(name)) for name in columns if name not in key
+    }
     # A key has at most one candidate per site here, however often it was changed.
     rivals = Window.partitionBy(*key)
     best_first = rivals.orderBy(*changes.last_in_time())
@@ -121,7 +125,8 @@ def merge_sites(
     if len(set(side_by_side(spark, merge_into, sites))) > 1:
         raise VerificationError("the sites differ in rows that the log does not explain")
     existing = snapshot.select(*key, F.lit(True).alias("existed")).distinct()
-    action = F.when(changes.is_delete(), "delete").when(F.col("existed"), "update").otherwise("insert")
+    upsert = F.when(F.col("existed"), "update").otherwise("insert")
+    action = F.when(changes.is_delete(), "delete").otherwise(upsert)
     return winners.join(existing, list(key), "left").select(
         *key,
         action.alias("action"),

@@ -52,9 +52,8 @@ def predict(sets: DataFrame, model: DataFrame) -> DataFrame:
     estimated = sets.withColumn("estimate", F.lit(0.0))
     for level in (FLEET, *REFINEMENTS):
         estimated = _add_lines(estimated, model.where(F.col("level") == level), level)
-    lowest, highest = LOG_SECONDS_RANGE
-    estimate = F.col("estimate")
-    clipped = F.when(estimate < lowest, lowest).when(estimate > highest, highest).otherwise(estimate)
+    lowest, highest = map(F.lit, LOG_SECONDS_RANGE)
+    clipped = F.when(F.isnotnull("estimate"), F.greatest(lowest, F.least("estimate", highest)))
     return estimated.select(*sets.columns, F.exp(clipped).alias("predicted_seconds"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from opslake.functions import holds
 from opslake.functions.lists import count_entries, sorted_texts, sum_entries
 from opslake.functions.numbers import or_zero
-from opslake.functions.text import is_any_of
+from opslake.functions.text import bracketed, compose, is_any_of, text_literal
 from opslake.functions.times import hour_number, moment, seconds_between
 from opslake.operators.joins import skew_join
 from opslake.operators.ordered import first_per_group, with_preceding
@@ -19,6 +19,8 @@ from opslake.reports.catalog import is_user_database
 from opslake.sources.schemas import BACKUP_SETS, DATABASE, SERVER
 
 SYSTEM_DATABASES = ("master", "model", "tempdb", "msdb")
+# Under these recovery models only a log backup frees the log.
+LOG_KEEPING_MODELS = ("FULL", "BULK_LOGGED")
 BACKED_UP = (*SERVER, "database_key")
 MEDIUM = (*SERVER, "media_id")
 # A chain is numbered in slices of at most 2^16 consecutive backup set ids.
@@ -45,10 +47,10 @@ def _per_database(databases: DataFrame, findings: DataFrame) -> DataFrame:
     return skew_join(named, findings, BACKED_UP, "left")
 
 
-def with_last_full_backup(databases: DataFrame, backup_sets: DataFrame) -> DataFrame:
-    """Add when each database's latest full backup, copy-only ones aside, finished."""
-    fulls = _keyed(backup_sets).where(_is_kind("FULL") & (F.col("is_copy_only") == 0))
-    latest = fulls.groupBy(*BACKED_UP).agg(F.max("finished_at").alias("last_full_backup"))
+def with_last_backup(databases: DataFrame, backup_sets: DataFrame, kind: str) -> DataFrame:
+    """Add `last_backup`: when the latest backup of a kind, copy-only ones aside, finished."""
+    sets = _keyed(backup_sets).where(_is_kind(kind) & (F.col("is_copy_only") == 0))
+    latest = sets.groupBy(*BACKED_UP).agg(F.max("finished_at").alias("last_backup"))
     return _per_database(databases, latest)
 
 
@@ -65,12 +67,36 @@ def replica_readiness(databases: DataFrame, backup_sets: DataFrame) -> DataFrame
     """Whether each user database has the full recovery and full backup that a replica needs."""
     verdict = (
         F.when(~holds(is_any_of("recovery_model_desc", "FULL")), "needs_full_recovery")
-        .when(F.isnull("last_full_backup"), "needs_full_backup")
+        .when(F.isnull("last_backup"), "needs_full_backup")
         .otherwise("ready")
     )
     own = databases.where(~is_any_of("name", *SYSTEM_DATABASES))
-    return with_last_full_backup(own, backup_sets).select(
-        *DATABASE, "database_name", "recovery_model_desc", "last_full_backup", verdict.alias("verdict")
+    return with_last_backup(own, backup_sets, "FULL").select(
+        *DATABASE,
+        "database_name",
+        "recovery_model_desc",
+        F.col("last_backup").alias("last_full_backup"),
+        verdict.alias("verdict"),
+    )
+
+
+def recovery_model_report(
+    databases: DataFrame,
+    backup_sets: DataFrame,
+    log_backups_since: datetime,
+    user_only: bool = True,
+) -> DataFrame:
+    """Each database's recovery model, and whether its log grows for want of recent log backups."""
+    if user_only:
+        databases = databases.where(~is_any_of("name", *SYSTEM_DATABASES))
+    keeps_log = holds(is_any_of("recovery_model_desc", *LOG_KEEPING_MODELS))
+    is_truncated = holds(F.col("last_backup") >= moment(log_backups_since))
+    return with_last_backup(databases, backup_sets, "LOG").select(
+        *DATABASE,
+        "database_name",
+        "recovery_model_desc",
+        F.col("last_backup").alias("last_log_backup"),
+        (keeps_log & ~is_truncated).alias("log_is_piling_up"),
     )
 
 
@@ -130,10 +156,28 @@ def restore_chain(backup_sets: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def restore_scripts(chain: DataFrame) -> DataFrame:
+    """The statement for each step of a `restore_chain`; null if its place on media is unknown.
+
+    Only the last step opens the database, since an open one accepts no further backups.
+    """
+    statement = compose(
+        F.when(_is_kind("LOG"), "RESTORE LOG ").otherwise("RESTORE DATABASE "),
+        bracketed("database_name"),
+        " FROM DISK = ",
+        text_literal("device"),
+        " WITH FILE = ",
+        F.col("position"),
+        F.when(F.col("is_last"), ", RECOVERY").otherwise(", NORECOVERY"),
+    )
+    return chain.select(*SERVER, "database_name", "step", statement.alias("statement"))
+
+
 def data_loss_exposure(databases: DataFrame, backup_sets: DataFrame, now: datetime) -> DataFrame:
     """The time since each user database's last recovery point, and its longest time without one."""
     sets = _restorable(backup_sets, now)
-    starts = sets.where(_is_kind("FULL")).groupBy(*BACKED_UP).agg(F.min("finished_at").alias("start"))
+    fulls = sets.where(_is_kind("FULL"))
+    starts = fulls.groupBy(*BACKED_UP).agg(F.min("finished_at").alias("start"))
     points = skew_join(sets, starts, BACKED_UP).where(F.col("finished_at") >= F.col("start"))
     spaced = with_preceding(
         points.select(*BACKED_UP, "finished_at").distinct(),

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from opslake.functions.numbers import or_zero
 from opslake.operators.graphs import follow_chains
 from opslake.operators.joins import skew_join
-from opslake.operators.nested import unnest
 from opslake.reports.catalog import database_names, index_partitions
 from opslake.reports.sessions import blocked_sessions, with_last_statement
 from opslake.sources.schemas import CAPTURE, DATABASE, SESSION
@@ -28,12 +27,12 @@ def blocking_report(
     sessions: DataFrame, databases: DataFrame, objects: DataFrame, plan_cache: DataFrame
 ) -> DataFrame:
     """Each awaited lock with its object and mode, and the statements of waiter and blocker."""
-    awaited = F.filter("locks", lambda lock: lock["lock_owner_address"] == F.col("resource_address"))
-    waiters = (
-        sessions.where(F.isnotnull("blocking_session_id") & F.isnotnull("resource_address"))
-        .select(*SESSION, "blocking_session_id", "database_id", "connections", awaited.alias("locks"))
-        .distinct()
+    awaited = F.filter(
+        "locks", lambda lock: lock["lock_owner_address"] == F.col("resource_address")
     )
+    may_wait = sessions.where(F.isnotnull("blocking_session_id") & F.isnotnull("resource_address"))
+    details = ("blocking_session_id", "database_id", "connections", awaited.alias("locks"))
+    waiters = may_wait.select(*SESSION, *details).distinct()
     waits = waiters.select("*", F.inline("locks"))
     waits = skew_join(waits, _lockable_objects(objects), LOCKED_ENTITY)
     waits = skew_join(waits, database_names(databases), DATABASE)
@@ -59,8 +58,9 @@ def blocking_report(
 
 
 def lock_hotspots(sessions: DataFrame, objects: DataFrame) -> DataFrame:
-    """Per object and lock mode, how many locks were seen held and awaited, and in how many captures."""
-    locks = sessions.select(*SESSION, "database_id", "locks").distinct().select("*", F.inline("locks"))
+    """Per object and lock mode, the locks seen held and awaited, and the captures with a wait."""
+    holders = sessions.select(*SESSION, "database_id", "locks").distinct()
+    locks = holders.select("*", F.inline("locks"))
     per_capture = locks.groupBy(*LOCKED_ENTITY, "request_mode", "captured_at").agg(
         F.count_if(F.col("request_status") == "GRANT").alias("held"),
         F.count_if(F.col("request_status") == "WAIT").alias("awaited"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from opslake.functions import named
 from opslake.functions.lists import sorted_texts
-from opslake.functions.text import compose, is_any_of
+from opslake.functions.text import bracketed, compose, is_any_of
 from opslake.functions.xml import event_cells, parse_event, root_attributes
 from opslake.operators.nested import unnest
 from opslake.operators.pivot import distinct_keys, pivot_map
@@ -89,6 +89,20 @@ def wide_overview(wide: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
+def captured_field_names(events: DataFrame) -> DataFrame:
+    """The fields that each kind of event really carries, as a quoted list for use in a query."""
+    names = F.explode(F.map_keys(event_cells("event_data"))).alias("name")
+    quoted = F.transform(F.sort_array(F.collect_set("name")), bracketed)
+    return (
+        events.select("event_name", names)
+        .groupBy("event_name")
+        .agg(
+            F.size(quoted).cast("long").alias("field_count"),
+            F.array_join(quoted, ",").alias("field_list"),
+        )
+    )
+
+
 def ring_buffer_summary(servers: DataFrame, session_name: str) -> DataFrame:
     """The header counters of a running capture's in-memory buffer on every server."""
     sessions = server_entries(servers, "event_sessions").where(is_any_of("name", session_name))

@@ -9,7 +9,7 @@ from opslake.functions import holds
 from opslake.functions.numbers import exceeds
 from opslake.functions.times import moment
 from opslake.operators.layout import REBUILD_ABOVE
-from opslake.reports.backup_history import with_last_full_backup
+from opslake.reports.backup_history import with_last_backup
 from opslake.reports.catalog import index_partitions, is_user_database
 from opslake.reports.logs import SERVER_LOG, SEVERITY_CLASSES
 from opslake.reports.sessions import blocked_sessions
@@ -31,8 +31,8 @@ def fleet_health_summary(
 
     Every source is reduced to one row per server before any two of them meet.
     """
-    backed_up = with_last_full_backup(databases.where(is_user_database()), backup_sets)
-    is_overdue = ~holds(F.col("last_full_backup") >= moment(backups_since))
+    backed_up = with_last_backup(databases.where(is_user_database()), backup_sets, "FULL")
+    is_overdue = ~holds(F.col("last_backup") >= moment(backups_since))
     worn = index_partitions(objects).where(
         exceeds("partition.avg_fragmentation_in_percent", REBUILD_ABOVE)
     )
@@ -43,7 +43,8 @@ def fleet_health_summary(
     blocked = blocked_sessions(sessions).groupBy(*CAPTURE).count()
     findings = (
         backed_up.groupBy(*SERVER).agg(
-            F.count("*").alias("user_databases"), F.count_if(is_overdue).alias("without_recent_full")
+            F.count("*").alias("user_databases"),
+            F.count_if(is_overdue).alias("without_recent_full"),
         ),
         worn.groupBy(*SERVER).agg(F.count("*").alias("partitions_to_rebuild")),
         growths.groupBy(*SERVER).agg(F.count_distinct("row_id").alias("file_growths")),

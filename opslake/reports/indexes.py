@@ -21,6 +21,7 @@ from opslake.reports.catalog import (
 from opslake.sources.schemas import DATABASE, OBJECT, SERVER
 from opslake.sources.workspace import stage
 
+CLUSTERED_INDEX_ID = 1
 # Durations are ranked in slices on a logarithmic scale, each about 3% wide.
 RANK_SLICES_PER_LOG_UNIT = 32
 
@@ -77,6 +78,48 @@ def unused_indexes(objects: DataFrame) -> DataFrame:
     return unused.select(*OBJECT, *_index_names("table_name"))
 
 
+def redundant_indexes(objects: DataFrame) -> DataFrame:
+    """The secondary indexes that only cost writes, because another does all that they do.
+
+    That other one starts with the same key and holds the same columns. Of exact twins the first
+    is kept, so dropping everything listed leaves every search served.
+    """
+
+    def outline(index: Column) -> Column:
+        columns = F.filter(index["index_columns"], lambda entry: entry["column_id"].isNotNull())
+        placed = F.transform(columns, lambda entry: F.array(entry.key_ordinal, entry.column_id))
+        keyed = F.filter(F.sort_array(placed), lambda pair: pair[0] > 0)
+        key = F.transform(keyed, lambda pair: pair[1])
+        held = F.array_distinct(columns["column_id"])
+        return index.withField("key", key).withField("held", held)
+
+    def replaces(other: Column) -> Column:
+        lacking = F.array_except(own["held"], other["held"])
+        is_wider = (other["key"] != own["key"]) | (F.size(other["held"]) > F.size(own["held"]))
+        return (
+            (F.slice(other["key"], 1, F.size(own["key"])) == own["key"])
+            & ((other["index_id"] == CLUSTERED_INDEX_ID) | (F.size(lacking) == 0))
+            & (other["index_id"] != own["index_id"])
+            & ((other["index_id"] < own["index_id"]) | is_wider)
+        )
+
+    own = F.col("index")
+    outlined = F.transform("indexes", outline)
+    tables = with_evaluated(objects.where(is_user_table()), "indexes", outlined)
+    is_secondary = (own["index_id"] > CLUSTERED_INDEX_ID) & (F.size(own["key"]) > 0)
+    return (
+        object_indexes(tables)
+        .where(is_secondary)
+        .select(
+            *OBJECT,
+            *_index_names("table_name"),
+            F.array_min(F.filter("indexes", replaces)["index_id"]).alias("covered_by_index_id"),
+            own["usage"]["user_updates"].alias("user_writes"),
+        )
+        .where(F.isnotnull("covered_by_index_id"))
+    )
+
+
 def fragmentation_advice(objects: DataFrame, table: str | None = None) -> DataFrame:
     """Each index partition's fragmentation and its remedy, for one table name or all."""
     chosen = objects if table is None else objects.where(is_any_of("name", table))
@@ -93,7 +136,9 @@ def named_index_columns(index: Column) -> Column:
     """An index's `{key_ordinal, column_id, name}` in that order, without unnamed columns."""
 
     def with_name(entry: Column) -> Column:
-        matches = F.filter("table_columns", lambda column: column["column_id"] == entry["column_id"])
+        matches = F.filter(
+            "table_columns", lambda column: column["column_id"] == entry["column_id"]
+        )
         return F.struct(
             entry["key_ordinal"].alias("key_ordinal"),
             entry["column_id"].alias("column_id"),
@@ -133,7 +178,7 @@ def _serves(index: Column, wanted: Column) -> Column:
 
 
 def missing_index_advice(trace: DataFrame, objects: DataFrame) -> DataFrame:
-    """An index for each set of filtered columns that none serves, ranked by the time spent on it."""
+    """An index for each set of filtered columns that none serves, ranked by the time spent."""
     statements = trace.select(
         "row_id",
         *OBJECT,

@@ -17,6 +17,7 @@ from opslake.errors import NotFoundError, VerificationError
 from opslake.functions.times import MICROS_PER_SECOND, moment
 from opslake.operators import constraints, statistics
 from opslake.reports import (
+    alerts,
     backup_duration,
     backup_history,
     blocking,
@@ -98,6 +99,11 @@ def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.duration_percentiles(read_export(spark, data_dir, TRACE))
 
 
+def workload_summary(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The kinds of statement that take up most of each server's time."""
+    return traces.workload_summary(read_export(spark, data_dir, TRACE), top)
+
+
 def layout_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each server's trace files are out of time order.
 
@@ -133,6 +139,11 @@ def event_wide_report(spark: SparkSession, data_dir: str, work_dir: str | None =
     return events.wide_overview(table.read(), columns)
 
 
+def captured_field_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields were found in the raised events of each name."""
+    return events.captured_field_names(read_export(spark, data_dir, EVENTS))
+
+
 def ring_buffer_summary(
     spark: SparkSession, data_dir: str, session_name: str = "LongRunningQuery"
 ) -> DataFrame:
@@ -266,12 +277,17 @@ def counter_baseline(
     data_dir: str,
     start: datetime = WEEK_AGO - WEEK,
     end: datetime = WEEK_AGO,
+    refresh: bool = False,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Store what was normal for each counter in one period, and measure later samples by it."""
-    samples = read_export(spark, data_dir, COUNTERS)
+    """Store what was normal for each counter in one period, and measure later samples by it.
+
+    Later runs use the stored baseline of the same period, unless told to `refresh` it.
+    """
+    samples, period = read_export(spark, data_dir, COUNTERS), f"{start} to {end}"
     baseline = Table(spark, f"{work_folder(spark, work_dir)}/counter_baseline")
-    baseline.replace(counters.measure_baseline(samples, start, end), start=str(start), end=str(end))
+    if refresh or baseline.notes().get("period") != period:
+        baseline.replace(counters.measure_baseline(samples, start, end), period=period)
     return counters.compare_with_baseline(samples, baseline.read(), since=end)
 
 
@@ -330,6 +346,11 @@ def message_search(spark: SparkSession, data_dir: str, phrase: str = "shipping")
     return logs.message_search(read_export(spark, data_dir, SERVERS), phrase)
 
 
+def alert_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serious errors of which no operator would hear."""
+    return alerts.alert_coverage(*read_exports(spark, data_dir, SERVERS, ERROR_LOG))
+
+
 def mail_status_report(spark: SparkSession, data_dir: str, listing: str | None = None) -> DataFrame:
     """Which notifications went out, are waiting or have failed."""
     return logs.mail_status_report(read_export(spark, data_dir, SERVERS), listing)
@@ -355,6 +376,11 @@ def unused_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexes.unused_indexes(read_export(spark, data_dir, OBJECTS))
 
 
+def redundant_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indexes that another index of their table makes needless."""
+    return indexes.redundant_indexes(read_export(spark, data_dir, OBJECTS))
+
+
 def fragmentation_advice(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Which index partitions to rebuild, reorganize or leave alone."""
     return indexes.fragmentation_advice(read_export(spark, data_dir, OBJECTS), table)
@@ -385,6 +411,14 @@ def database_space_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return space.database_space_report(read_export(spark, data_dir, DATABASES))
 
 
+def growth_setting_review(
+    spark: SparkSession, data_dir: str, smallest_step_mb: int = 64
+) -> DataFrame:
+    """What growing has cost each file, and how to set it better."""
+    inputs = read_exports(spark, data_dir, DATABASES, TRACE)
+    return space.growth_setting_review(*inputs, smallest_step_mb)
+
+
 def log_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Into how many pieces each log is cut, and how many of them came from growing."""
     return space.log_segment_report(*read_exports(spark, data_dir, DATABASES, TRACE))
@@ -397,6 +431,11 @@ def log_record_counts(
     return space.log_record_counts(read_export(spark, data_dir, PEOPLE_LOG), start_lsn, end_lsn)
 
 
+def open_transactions(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """The unfinished transactions that keep the change log from being freed."""
+    return space.open_transactions(read_export(spark, data_dir, PEOPLE_LOG), now)
+
+
 # Access and policies
 
 
@@ -449,7 +488,8 @@ def remap_orphans(
     """Store the principals with orphans tied to their logins again, and tell how each fared."""
     databases, servers = read_exports(spark, data_dir, DATABASES, SERVERS)
     table = Table(spark, f"{work_folder(spark, work_dir)}/principals")
-    repaired = table.read(table.replace(logins.repaired_principals(databases, servers, logins_by_user)))
+    table.replace(logins.repaired_principals(databases, servers, logins_by_user))
+    repaired = table.read()
     if not logins.find_orphans(repaired.where(F.col("outcome") == "remapped"), servers).isEmpty():
         raise VerificationError(f"remapped users in {table.path} still have no login")
     return logins.remap_report(repaired)
@@ -490,6 +530,22 @@ def restore_chain(spark: SparkSession, data_dir: str, as_of: datetime = LAST_NOO
     return backup_history.restore_chain(read_export(spark, data_dir, BACKUP_SETS), as_of)
 
 
+def restore_scripts(spark: SparkSession, data_dir: str, as_of: datetime = LAST_NOON) -> DataFrame:
+    """The statements that would restore each database to a moment, as text."""
+    return backup_history.restore_scripts(restore_chain(spark, data_dir, as_of))
+
+
+def recovery_model_report(
+    spark: SparkSession,
+    data_dir: str,
+    log_backups_since: datetime = NOW - timedelta(days=1),
+    user_only: bool = True,
+) -> DataFrame:
+    """Each database's recovery model, and whether its log backups keep up with that model."""
+    inputs = read_exports(spark, data_dir, DATABASES, BACKUP_SETS)
+    return backup_history.recovery_model_report(*inputs, log_backups_since, user_only)
+
+
 def replica_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each database still lacks before it can have a replica."""
     return backup_history.replica_readiness(*read_exports(spark, data_dir, DATABASES, BACKUP_SETS))
@@ -556,7 +612,9 @@ def people_search(
     return spark.sql("SELECT * FROM find_people(?, ?, ?)", [last_name, first_name, id_suffix])
 
 
-def key_violations(spark: SparkSession, data_dir: str, key: Sequence[str] = PEOPLE_KEY) -> DataFrame:
+def key_violations(
+    spark: SparkSession, data_dir: str, key: Sequence[str] = PEOPLE_KEY
+) -> DataFrame:
     """The null and shared values that stand in the way of a primary key."""
     return constraints.key_violations(read_export(spark, data_dir, PEOPLE), key)
 

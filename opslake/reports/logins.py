@@ -49,7 +49,9 @@ def login_scripts(servers: DataFrame, login: str | None = None) -> DataFrame:
         return F.coalesce(compose(f", {option} = ", setting), F.lit(""))
 
     with_password = compose(
-        F.format_string("WITH PASSWORD = %s HASHED, SID = %s, ", bytes_of("password_hash"), bytes_of("sid")),
+        F.format_string(
+            "WITH PASSWORD = %s HASHED, SID = %s, ", bytes_of("password_hash"), bytes_of("sid")
+        ),
         database,
         switch("CHECK_POLICY", "is_policy_checked"),
         switch("CHECK_EXPIRATION", "is_expiration_checked"),
@@ -90,7 +92,8 @@ def _own_logins(servers: DataFrame) -> DataFrame:
 
 def find_orphans(principals: DataFrame, servers: DataFrame) -> DataFrame:
     """Those rows of flat principals that need a login and have none on their server."""
-    return skew_join(principals.where(_needs_login()), _login_sids(servers), [*SERVER, "sid"], "anti")
+    users = principals.where(_needs_login())
+    return skew_join(users, _login_sids(servers), [*SERVER, "sid"], "anti")
 
 
 def orphaned_users(databases: DataFrame, servers: DataFrame) -> DataFrame:
@@ -123,19 +126,15 @@ def repaired_principals(
     matched = skew_join(principals, _login_sids(servers), [*SERVER, "sid"], "left")
     is_orphan = _needs_login() & F.isnull("has_login")
     matched = matched.withColumn("login", F.coalesce(chosen, F.lower("name")))
-    has_one_login = F.col("lowest_sid") == F.col("highest_sid")
-    outcome = F.when(has_one_login, "remapped").when(~has_one_login, "ambiguous").otherwise("no_login")
-    return (
-        skew_join(matched, candidates, [*SERVER, "login"], "left")
-        .withColumns(
-            {
-                "outcome": F.when(is_orphan, outcome),
-                "old_sid": F.when(is_orphan, F.col("sid")),
-                "sid": F.when(is_orphan & has_one_login, F.col("lowest_sid")).otherwise(F.col("sid")),
-            }
-        )
-        .select(*principals.columns, "outcome", "old_sid")
-    )
+    is_unique = F.col("lowest_sid") == F.col("highest_sid")
+    outcome = F.when(is_unique, "remapped").when(~is_unique, "ambiguous").otherwise("no_login")
+    repairs = {
+        "outcome": F.when(is_orphan, outcome),
+        "old_sid": F.when(is_orphan, F.col("sid")),
+        "sid": F.when(is_orphan & is_unique, F.col("lowest_sid")).otherwise(F.col("sid")),
+    }
+    repaired = skew_join(matched, candidates, [*SERVER, "login"], "left").withColumns(repairs)
+    return repaired.select(*principals.columns, "outcome", "old_sid")
 
 
 def remap_report(repaired: DataFrame) -> DataFrame:

@@ -58,22 +58,27 @@ def message_search(servers: DataFrame, phrase: str) -> DataFrame:
     ]
     found = server_entries(servers, "messages").where(mentions("description", phrase))
     return found.select(
-        *SERVER, "message_id", "severity", F.coalesce(*labels).alias("severity_class"), "description"
+        *SERVER,
+        "message_id",
+        "severity",
+        F.coalesce(*labels).alias("severity_class"),
+        "description",
     )
 
 
+def _listing_of(item: Column) -> Column:
+    matches = [
+        F.when(is_any_of(item["status"], *states), name) for name, states in MAIL_LISTINGS.items()
+    ]
+    return F.when(item.isNotNull(), F.coalesce(*matches, F.lit("other")))
+
+
 def mail_status_report(servers: DataFrame, listing: str | None = None) -> DataFrame:
     """Each outgoing notification under its listing, with that listing's size on its server."""
 
     def items_of(name: str) -> Column:
-        def is_listed(item: Column) -> Column:
-            matches = [
-                F.when(is_any_of(item["status"], *states), label)
-                for label, states in MAIL_LISTINGS.items()
-            ]
-            return item.isNotNull() & (F.coalesce(*matches, F.lit("other")) == name)
-
-        return F.struct(F.lit(name).alias("listing"), F.filter("mail_items", is_listed).alias("items"))
+        items = F.filter("mail_items", lambda item: _listing_of(item) == name)
+        return F.struct(F.lit(name).alias("listing"), items.alias("items"))
 
     names = [*MAIL_LISTINGS, "other"] if listing is None else [listing.lower()]
     listings = servers.select(*SERVER, F.inline(F.array(*map(items_of, names))))

@@ -55,7 +55,8 @@ def _permission_holders(databases: DataFrame, servers: DataFrame) -> DataFrame:
     roles = principals.select(
         *DATABASE, F.col("principal_id").alias("grantee"), F.col("name").alias("role"), "type"
     )
-    direct = users.where(F.isnotnull("user_type")).withColumnRenamed("member_principal_id", "grantee")
+    accounts = users.where(F.isnotnull("user_type"))
+    direct = accounts.withColumnRenamed("member_principal_id", "grantee")
     through_role = (
         database_entries(databases, "role_members")
         .withColumnRenamed("role_principal_id", "grantee")
@@ -89,7 +90,8 @@ def _grants(objects: DataFrame) -> DataFrame:
 def _role_graphs(databases: DataFrame, members: Column, source: str, target: str) -> DataFrame:
     links = F.filter(
         F.transform(
-            members, lambda link: F.struct(link[source].alias("source"), link[target].alias("target"))
+            members,
+            lambda link: F.struct(link[source].alias("source"), link[target].alias("target")),
         ),
         lambda link: link["source"].isNotNull() & link["target"].isNotNull(),
     )
@@ -107,9 +109,8 @@ def role_membership(databases: DataFrame, role: str | None = None) -> DataFrame:
 
     links = F.filter("role_members", is_between_known)
     graphs = _role_graphs(databases, links, "role_principal_id", "member_principal_id")
-    names = (
-        database_entries(databases, "principals").groupBy(*DATABASE, "principal_id").agg(F.min("name"))
-    )
+    principals = database_entries(databases, "principals")
+    names = principals.groupBy(*DATABASE, "principal_id").agg(F.min("name"))
     roles = names.toDF(*DATABASE, "source", "role_name")
     if role is not None:
         roles = roles.where(is_any_of("role_name", role))
@@ -147,7 +148,9 @@ def _current_states(objects: DataFrame) -> DataFrame:
         )
 
     def from_catalog(held: Column) -> Column:
-        return entry(held.grantee_principal_id, held.permission_name, held.state_desc, F.lit(_CATALOG_STATE))
+        return entry(
+            held.grantee_principal_id, held.permission_name, held.state_desc, F.lit(_CATALOG_STATE)
+        )
 
     def from_log(issued: Column) -> Column:
         precedence = F.coalesce(issued.seq, F.lit(_UNNUMBERED_STATEMENT))
@@ -172,7 +175,9 @@ def _rights_sources(databases: DataFrame) -> DataFrame:
     """Each user with every `grantee` that it draws on: itself, public and its roles."""
     users = database_entries(databases, "principals").where(F.col("type").isin(*ACCOUNT_TYPES))
     users = users.select(*DATABASE, "principal_id").dropna()
-    graphs = _role_graphs(databases, F.col("role_members"), "member_principal_id", "role_principal_id")
+    graphs = _role_graphs(
+        databases, F.col("role_members"), "member_principal_id", "role_principal_id"
+    )
     roles = reachable(graphs, DATABASE).withColumnRenamed("source", "principal_id")
     sources = F.array("principal_id", F.lit(PUBLIC_PRINCIPAL_ID), "target")
     return (

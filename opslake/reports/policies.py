@@ -21,8 +21,9 @@ def autoshrink_violations(databases: DataFrame, servers: DataFrame) -> DataFrame
     has_catalog_flags = ~F.col("product_version").startswith(OLD_PRODUCT_VERSION)
     by_flag = (F.col("is_auto_shrink_on") == 1) & is_any_of("state_desc", "ONLINE")
     by_bits = has_bit("status", AUTO_SHRINK_BIT) & ~has_bit("status", OFFLINE_BIT)
+    suspects = databases.where(is_user_database() & (by_flag | by_bits))
     return (
-        skew_join(databases.where(is_user_database() & (by_flag | by_bits)), versions, SERVER, "left")
+        skew_join(suspects, versions, SERVER, "left")
         .where(F.when(has_catalog_flags, by_flag).otherwise(by_bits))
         .select(
             *DATABASE,
@@ -36,4 +37,5 @@ def autoshrink_violations(databases: DataFrame, servers: DataFrame) -> DataFrame
 def naming_violations(objects: DataFrame, object_type: str, prefix: str) -> DataFrame:
     """The user-made objects of one type whose names lack the literal prefix, ignoring case."""
     own = objects.where((F.col("type") == object_type) & (F.col("is_ms_shipped") == 0))
-    return own.where(~has_prefix("name", prefix)).select(*OBJECT, F.col("name").alias("object_name"))
+    misnamed = own.where(~has_prefix("name", prefix))
+    return misnamed.select(*OBJECT, F.col("name").alias("object_name"))

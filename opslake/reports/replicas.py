@@ -117,7 +117,8 @@ def mirror_commands(databases: DataFrame) -> DataFrame:
         details = F.struct(F.lit(action).alias("action"), command.alias("command"))
         return F.when(eligibility[action], details)
 
-    principals = databases.where(F.isnotnull("mirroring.guid") & _mirror_is("role_desc", "PRINCIPAL"))
+    mirrored = databases.where(F.isnotnull("mirroring.guid"))
+    principals = mirrored.where(_mirror_is("role_desc", "PRINCIPAL"))
     return unnest(principals, F.array(*map(offer, eligibility)), "offer").select(
         *DATABASE, "offer.action", F.col("name").alias("database_name"), "offer.command"
     )

@@ -152,7 +152,9 @@ def expensive_queries(plan_cache: DataFrame, top: int = 5) -> DataFrame:
         *PLAN_CACHE.key,
         *(sum_entries(f"statements.{name}").alias(name) for name in (*summed, "elapsed_us")),
     ).withColumn("mean_duration_us", whole_quotient("elapsed_us", F.col("executions")))
-    metrics = totals.unpivot(PLAN_CACHE.key, (*summed, "mean_duration_us"), "metric", "metric_value")
+    metrics = totals.unpivot(
+        PLAN_CACHE.key, (*summed, "mean_duration_us"), "metric", "metric_value"
+    )
     leaders = top_per_group(
         metrics.where(F.isnotnull("metric_value")),
         [*SERVER, "metric"],

@@ -1,12 +1,17 @@
 """What takes up room: files, logs and tables."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslake.functions.lists import count_entries, flatten_entries, sorted_texts, sum_entries
-from opslake.functions.numbers import PAGES_PER_MB, or_zero, percent
+from opslake.functions.numbers import PAGES_PER_MB, or_zero, percent, whole_quotient
+from opslake.functions.times import moment, seconds_between
 from opslake.operators.changes import COMMIT, ROLLBACK
-from opslake.reports.traces import LOG_FILE_GROWTH
+from opslake.operators.joins import skew_join
+from opslake.reports.catalog import database_entries
+from opslake.reports.traces import DATA_FILE_GROWTH, LOG_FILE_GROWTH
 from opslake.sources.schemas import DATABASE, OBJECT
 
 # A table's rows lie in its heap or in its clustered index; other indexes repeat them.
@@ -38,6 +43,36 @@ def database_space_report(databases: DataFrame) -> DataFrame:
     )
 
 
+def growth_setting_review(
+    databases: DataFrame, trace: DataFrame, smallest_step_mb: int = 64
+) -> DataFrame:
+    """Each file that had to grow: how often, at what cost, and what to change about its setting.
+
+    Percentage steps get ever slower and tiny steps ever more frequent. A file with a sound step
+    that still grows was simply created too small.
+    """
+    growths = (
+        trace.where(F.col("event_class").isin(DATA_FILE_GROWTH, LOG_FILE_GROWTH))
+        .select("row_id", *DATABASE, "file_name", "integer_data", "duration")
+        .distinct()
+        .groupBy(*DATABASE, F.col("file_name").alias("logical_name"))
+        .agg(
+            F.count("*").alias("growths"),
+            (or_zero(F.sum("integer_data")) / PAGES_PER_MB).alias("grown_mb"),
+            whole_quotient(or_zero(F.sum("duration")), 1000).alias("stalled_ms"),
+        )
+    )
+    step_mb = F.regexp_extract("growth", r"^([0-9]+) MB$", 1).try_cast("long")
+    advice = (
+        F.when(F.col("growth").endswith("%"), "use_fixed_step")
+        .when(step_mb < smallest_step_mb, "use_larger_step")
+        .otherwise("presize")
+    )
+    shown = ("database_name", "logical_name", "growth", "growths", "grown_mb", "stalled_ms")
+    grown = database_entries(databases, "files").join(growths, [*DATABASE, "logical_name"])
+    return grown.select(*DATABASE, *shown, advice.alias("advice"))
+
+
 def segments_added(growth_pages: Column) -> Column:
     """The virtual log files that one growth adds: 4 up to 64 MB, 8 up to 1 GB, else 16."""
     return (
@@ -66,7 +101,7 @@ def log_segment_report(databases: DataFrame, trace: DataFrame) -> DataFrame:
         count_entries(segments).alias("segments"),
         count_entries(segments, lambda status: status == ACTIVE_SEGMENT).alias("active_segments"),
     )
-    return logs.join(growths, list(DATABASE), "left").fillna(0, ["growth_count", "implied_segments"])
+    return logs.join(growths, list(DATABASE), "left").fillna(0)
 
 
 def empty_tables(objects: DataFrame) -> DataFrame:
@@ -86,7 +121,9 @@ def log_record_counts(
     How a transaction ended is read from the whole log, even if it ended outside the bounds.
     """
     lsn = F.col("lsn")
-    bounded = lsn.between(lsn if start_lsn is None else start_lsn, lsn if end_lsn is None else end_lsn)
+    bounded = lsn.between(
+        lsn if start_lsn is None else start_lsn, lsn if end_lsn is None else end_lsn
+    )
     per_transaction = (
         log.where(bounded | F.col("op").isin(COMMIT, ROLLBACK))
         .select("txn_id", "site", "op", F.when(bounded, lsn).alias("lsn"))
@@ -111,3 +148,15 @@ def log_record_counts(
             F.max("last").alias("last_lsn"),
         )
     )
+
+
+def open_transactions(log: DataFrame, now: datetime) -> DataFrame:
+    """The transactions that have not ended. No backup can free the log beyond the oldest one."""
+    is_end = F.col("op").isin(COMMIT, ROLLBACK)
+    unfinished = skew_join(log.where(~is_end), log.where(is_end), ["txn_id"], "anti")
+    return unfinished.groupBy("txn_id").agg(
+        F.count_distinct("lsn").alias("changes"),
+        F.min("lsn").alias("first_lsn"),
+        F.min("ts").alias("started_at"),
+        seconds_between(F.min("ts"), moment(now)).alias("open_seconds"),
+    )

@@ -20,7 +20,7 @@ from opslake.operators.joins import skew_join
 from opslake.operators.nested import with_evaluated
 from opslake.operators.ordered import first_per_group
 from opslake.reports.catalog import is_user_table
-from opslake.reports.indexes import named_index_columns
+from opslake.reports.indexes import CLUSTERED_INDEX_ID, named_index_columns
 from opslake.reports.traces import STATEMENT_CLASSES
 from opslake.sources.schemas import DATABASE, OBJECT
 from opslake.sources.workspace import stage
@@ -34,11 +34,10 @@ FIXED_COST = 0.05
 LOOKUP_PENALTY = 3.0
 # How much each further index slows a statement that writes to the table.
 WRITE_PENALTY = 0.1
-CLUSTERED_INDEX_ID = 1
 
 
 def recommend_indexes(trace: DataFrame, objects: DataFrame, per_table: int = 3) -> DataFrame:
-    """Up to `per_table` new covering indexes per table, in the order picked, with their net gain."""
+    """Up to `per_table` new covering indexes per table, in the order picked, with net gains."""
     tables = stage(_tables(objects))
     shapes = stage(_with_wanted_key(stage(workload_shapes(trace, tables))))
     picks = []

@@ -149,7 +149,8 @@ class ActivityGroups:
     def read(self) -> DataFrame:
         """Every burst so far, those still going on included."""
         duration = micros_between("started_at", "ended_at").alias("duration_us")
-        return self._bursts.read().select(*ACTIVITY, "started_at", "ended_at", duration, "event_count")
+        bursts = self._bursts.read()
+        return bursts.select(*ACTIVITY, "started_at", "ended_at", duration, "event_count")
 
 
 class SessionContext:
@@ -182,15 +183,15 @@ class SessionContext:
 
     def _attach(self, events: DataFrame, batch_id: int) -> None:
         def if_chosen(field: str) -> Column:
-            without = [name for name, chosen in self._fields_by_event.items() if field not in chosen]
+            choices = self._fields_by_event.items()
+            without = [name for name, chosen in choices if field not in chosen]
             return F.when(~F.col("event_name").isin(without), F.col(field))
 
         key = [*SERVER, "session_id"]
         sightings = self._sessions.join(events.select(*key).distinct(), key, "semi").distinct()
-        attached = as_of_join(events, sightings, key, "ts", "captured_at").withColumns(
-            {"context_time": F.col("captured_at"), **{name: if_chosen(name) for name in CONTEXT_FIELDS}}
-        )
-        self._target.add(attached, batch_id)
+        attached = as_of_join(events, sightings, key, "ts", "captured_at")
+        narrowed = attached.withColumns({name: if_chosen(name) for name in CONTEXT_FIELDS})
+        self._target.add(narrowed.withColumnRenamed("captured_at", "context_time"), batch_id)
 
     def read(self) -> DataFrame:
         """All events so far, with their context."""

@@ -1,15 +1,15 @@
 """Fire each server's alerts from its log: notify operators, and hold back repeats."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from opslake.functions import holds
 from opslake.operators.compare import net_surplus
 from opslake.operators.joins import skew_join
 from opslake.operators.nested import unnest
 from opslake.operators.throttle import throttle
+from opslake.reports.alerts import enabled_alerts, firings
 from opslake.reports.logs import SERVER_LOG
 from opslake.sources.schemas import SERVER
 from opslake.sources.workspace import Stager, temporary_stages
@@ -21,34 +21,6 @@ ALERT = (*SERVER, "alert_number", "delay")
 _LINE = "line_id long, server_name string, ts timestamp_ntz, error_number int, severity int"
 
 
-def _trigger(by_message: Column, code: Column) -> Column:
-    return F.struct(by_message.alias("by_message"), code.alias("code"))
-
-
-def enabled_alerts(servers: DataFrame) -> DataFrame:
-    """Each enabled alert with what fires it: a message id if it names one, or else a severity."""
-    alerts = servers.select(*SERVER, F.posexplode("alerts").alias("alert_number", "alert"))
-    by_message = holds(F.col("alert.message_id") > 0)
-    code = F.when(by_message, F.col("alert.message_id")).otherwise(F.col("alert.severity"))
-    return alerts.where(F.col("alert.enabled") == 1).select(
-        *SERVER,
-        "alert_number",
-        F.greatest("alert.delay_between_responses", F.lit(0)).alias("delay"),
-        F.col("alert.name").alias("alert_name"),
-        "alert.recipients",
-        by_message.alias("by_message"),
-        code.alias("code"),
-    )
-
-
-def firings(lines: DataFrame, alerts: DataFrame) -> DataFrame:
-    """One row per log line and alert that it fires, matched by equality on both of its codes."""
-    codes = F.array(
-        _trigger(F.lit(True), F.col("error_number")), _trigger(F.lit(False), F.col("severity"))
-    )
-    return skew_join(lines.select("*", F.inline(codes)), alerts, [*SERVER, "by_message", "code"])
-
-
 def _may_fire(log: DataFrame, schema: StructType) -> DataFrame:
     has_code = F.isnotnull("error_number") | F.isnotnull("severity")
     return log.where((F.col("kind") == SERVER_LOG) & has_code).select(*schema.names)
@@ -113,8 +85,10 @@ class AlertThrottle:
         immediate = firings(lines, self._alerts.where(F.col("delay") == 0))
         immediate = immediate.withColumns({"suppressed_before": F.lit(0), "surplus": F.lit(1)})
         with temporary_stages(self._spark) as stage:
-            is_first_batch = self._sent.last_batch() < 0
-            delayed = self._send(self._delayed(lines)) if is_first_batch else self._revise(lines, stage)
+            if self._sent.last_batch() < 0:
+                delayed = self._send(self._delayed(lines))
+            else:
+                delayed = self._revise(lines, stage)
             self._sent.add(delayed.unionByName(immediate.select(*delayed.columns)), batch_id)
 
     def _delayed(self, lines: DataFrame) -> DataFrame:
@@ -136,7 +110,8 @@ class AlertThrottle:
         )
         oldest = restarts.agg(F.min("restart.ts").cast("string")).first()[0]
         recent = self._inbox.read().where(F.col("ts") >= F.lit(oldest).cast("timestamp_ntz"))
-        replayed = skew_join(self._delayed(recent), restarts, ALERT).where(place >= F.col("restart"))
+        fired = skew_join(self._delayed(recent), restarts, ALERT)
+        replayed = fired.where(place >= F.col("restart"))
         withdrawn = sent.withColumn("surplus", F.lit(-1))
         both = skew_join(self._send(replayed).unionByName(withdrawn), restarts, ALERT)
         return net_surplus(both.where(place >= F.col("earliest_new")).select(*sent.columns))

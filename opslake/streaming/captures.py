@@ -76,7 +76,7 @@ class Capture:
         self._definitions.add({"id": uuid4().hex, "schema": schema.jsonValue(), "dropped": False})
 
     def start(self, selected: DataFrame, pacing: Pacing = CONTINUOUSLY) -> StreamingQuery:
-        """Start or resume writing a stream from `select_events`, creating the capture if need be."""
+        """Start or resume writing a stream from `select_events`, creating the capture if new."""
         if not self.is_defined():
             self.create(selected.schema)
         return self._target().start(selected, pacing)

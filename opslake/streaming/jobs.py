@@ -1,7 +1,7 @@
 """The streams as ready-made jobs: each takes what has arrived in a data folder, and ends.
 
-Pass the same `work_dir` again to carry on with the files that have arrived since. To run without
-end, start the classes behind these jobs with their default pacing instead.
+Pass the same `work_dir` again to carry on with the files that have arrived since. With a `pacing`
+that does not end when idle, a job runs until it is stopped.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -27,19 +27,25 @@ from opslake.streaming.captures import Capture, EventRule, select_events
 from opslake.streaming.log_shipping import LogShipping
 from opslake.streaming.replicas import Article, Distributor, Replica
 from opslake.streaming.ring_buffer import RingBuffers
-from opslake.streaming.runner import UNTIL_IDLE
+from opslake.streaming.runner import UNTIL_IDLE, Pacing
 
 # The fields that tell which statement an event belongs to and who sent it.
-CLIENT_FIELDS = ("sql_text", "client_app_name", "username", "client_hostname", "session_nt_username")
+CLIENT_FIELDS = (
+    "sql_text",
+    "client_app_name",
+    "username",
+    "client_hostname",
+    "session_nt_username",
+)
 
 
 def _events_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_export(spark, data_dir, EVENTS, spread=True)
 
 
-def _captured(selected: DataFrame, name: str, work_dir: str | None) -> DataFrame:
+def _captured(selected: DataFrame, name: str, work_dir: str | None, pacing: Pacing) -> DataFrame:
     capture = Capture(selected.sparkSession, work_folder(selected.sparkSession, work_dir), name)
-    capture.start(selected, UNTIL_IDLE).awaitTermination()
+    capture.start(selected, pacing).awaitTermination()
     return capture.read()
 
 
@@ -53,6 +59,7 @@ def long_running_capture(
     module_us: int = 1_000_000,
     ignored_host: str = "A",
     work_dir: str | None = None,
+    pacing: Pacing = UNTIL_IDLE,
 ) -> DataFrame:
     """Capture calls, statements and modules that ran too long. The files also hold call stacks."""
     fields = {"duration": "long", **dict.fromkeys((*CLIENT_FIELDS, CALL_STACK), "string")}
@@ -64,11 +71,15 @@ def long_running_capture(
     is_watched = ~is_any_of("client_hostname", ignored_host)
     rules = [EventRule(name, is_watched & (F.col("duration") > limits[name])) for name in limits]
     selected = select_events(_events_to_parse(spark, data_dir), fields, rules)
-    return _captured(selected, "long_running", work_dir).drop(CALL_STACK)
+    return _captured(selected, "long_running", work_dir, pacing).drop(CALL_STACK)
 
 
 def io_activity_capture(
-    spark: SparkSession, data_dir: str, file_id: int = 1, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    file_id: int = 1,
+    work_dir: str | None = None,
+    pacing: Pacing = UNTIL_IDLE,
 ) -> DataFrame:
     """Capture all file writes and log flushes, and the reads of one file with their statement."""
     fields = {"file_id": "long", "size": "long", "duration": "long", "sql_text": "string"}
@@ -78,11 +89,15 @@ def io_activity_capture(
         EventRule("databases_log_flush", omit=["sql_text"]),
     ]
     selected = select_events(_events_to_parse(spark, data_dir), fields, rules)
-    return _captured(selected, "io_activity", work_dir)
+    return _captured(selected, "io_activity", work_dir, pacing)
 
 
 def size_change_capture(
-    spark: SparkSession, data_dir: str, database: str = "SQLSize", work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    database: str = "SQLSize",
+    work_dir: str | None = None,
+    pacing: Pacing = UNTIL_IDLE,
 ) -> DataFrame:
     """Capture each change to the size of one database's files, with its user and statement."""
     fields = {
@@ -94,7 +109,7 @@ def size_change_capture(
     }
     rules = [EventRule("database_file_size_change", is_any_of("database_name", database))]
     selected = select_events(_events_to_parse(spark, data_dir), fields, rules)
-    return _captured(selected, "size_change", work_dir).drop("event_name")
+    return _captured(selected, "size_change", work_dir, pacing).drop("event_name")
 
 
 def problem_query_capture(
@@ -104,6 +119,7 @@ def problem_query_capture(
     statement_us: int = 1_000,
     resume: bool = False,
     work_dir: str | None = None,
+    pacing: Pacing = UNTIL_IDLE,
 ) -> DataFrame:
     """Capture the XML of one host's slow statements, then turn the files into a report.
 
@@ -120,10 +136,11 @@ def problem_query_capture(
     capture = Capture(spark, work_folder(spark, work_dir), "problem_query")
     if not resume:
         capture.create(selected.schema, replace=True)
-    capture.start(selected, UNTIL_IDLE).awaitTermination()
+    capture.start(selected, pacing).awaitTermination()
 
     shown = ("duration", "logical_reads", "row_count", *CLIENT_FIELDS, ACTIVITY_STEP)
-    recorded = with_local_time(capture.read("*.parquet"), read_export(spark, data_dir, SERVERS), "ts")
+    servers = read_export(spark, data_dir, SERVERS)
+    recorded = with_local_time(capture.read("*.parquet"), servers, "ts")
     report = recorded.withColumn("fields", event_fields("event_data", shown, greatest=True)).select(
         "event_id", "server_name", "actual_time", "fields.*"
     )
@@ -138,30 +155,39 @@ def stream_session_context(
     data_dir: str,
     fields_by_event: Mapping[str, Collection[str]] | None = None,
     work_dir: str | None = None,
+    pacing: Pacing = UNTIL_IDLE,
 ) -> DataFrame:
     """Store each event with who was last seen in its session."""
     folder = f"{work_folder(spark, work_dir)}/session_context"
     context = SessionContext(read_export(spark, data_dir, SESSIONS), folder, fields_by_event)
-    context.start(stream_export(spark, data_dir, EVENTS), UNTIL_IDLE).awaitTermination()
+    context.start(stream_export(spark, data_dir, EVENTS), pacing).awaitTermination()
     return context.read()
 
 
 def stream_recent_events(
-    spark: SparkSession, data_dir: str, budget_bytes: int = 4096, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    budget_bytes: int = 4096,
+    work_dir: str | None = None,
+    pacing: Pacing = UNTIL_IDLE,
 ) -> DataFrame:
     """Keep as many of each server's newest events as fit a budget."""
     buffers = RingBuffers(spark, f"{work_folder(spark, work_dir)}/ring_buffers", budget_bytes)
-    buffers.start(stream_export(spark, data_dir, EVENTS), UNTIL_IDLE).awaitTermination()
+    buffers.start(stream_export(spark, data_dir, EVENTS), pacing).awaitTermination()
     return buffers.read()
 
 
 def stream_activity_groups(
-    spark: SparkSession, data_dir: str, gap_seconds: float = 30, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    gap_seconds: float = 30,
+    work_dir: str | None = None,
+    pacing: Pacing = UNTIL_IDLE,
 ) -> DataFrame:
     """Group the events of each activity into bursts, with their size and duration."""
     folder = f"{work_folder(spark, work_dir)}/activity_groups"
     groups = ActivityGroups(spark, folder, timedelta(seconds=gap_seconds))
-    groups.start(_events_to_parse(spark, data_dir), UNTIL_IDLE).awaitTermination()
+    groups.start(_events_to_parse(spark, data_dir), pacing).awaitTermination()
     return groups.read()
 
 
@@ -171,32 +197,36 @@ def stream_activity_rates(
     width_seconds: float = 10,
     slide_seconds: float | None = None,
     work_dir: str | None = None,
+    pacing: Pacing = UNTIL_IDLE,
 ) -> DataFrame:
     """Compute each server's requests, waits and file traffic per second, window by window."""
-    width, slide = timedelta(seconds=width_seconds), timedelta(seconds=slide_seconds or width_seconds)
+    width = timedelta(seconds=width_seconds)
+    slide = timedelta(seconds=slide_seconds or width_seconds)
     rates = ActivityRates(spark, f"{work_folder(spark, work_dir)}/activity_rates", width, slide)
-    rates.start(_events_to_parse(spark, data_dir), UNTIL_IDLE).awaitTermination()
+    rates.start(_events_to_parse(spark, data_dir), pacing).awaitTermination()
     return rates.read()
 
 
 # Alerts
 
 
-def severity_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def severity_alerts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pacing: Pacing = UNTIL_IDLE
+) -> DataFrame:
     """Queue a notification for each operator of each alert that a log line fires."""
     folder = f"{work_folder(spark, work_dir)}/alerts"
     outbox = AlertOutbox(read_export(spark, data_dir, SERVERS), folder)
-    outbox.start(stream_export(spark, data_dir, ERROR_LOG), UNTIL_IDLE).awaitTermination()
+    outbox.start(stream_export(spark, data_dir, ERROR_LOG), pacing).awaitTermination()
     return outbox.read()
 
 
 def stream_alert_throttle(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pacing: Pacing = UNTIL_IDLE
 ) -> DataFrame:
     """List the firings that are sent once each alert's delay between responses is kept."""
     folder = f"{work_folder(spark, work_dir)}/throttled_alerts"
     throttled = AlertThrottle(read_export(spark, data_dir, SERVERS), folder)
-    throttled.start(stream_export(spark, data_dir, ERROR_LOG), UNTIL_IDLE).awaitTermination()
+    throttled.start(stream_export(spark, data_dir, ERROR_LOG), pacing).awaitTermination()
     return throttled.read()
 
 
@@ -211,19 +241,24 @@ def _people_from_backup(spark: SparkSession, data_dir: str, folder: str) -> Data
     return store.read(store.latest_base(), PEOPLE.name)
 
 
-def log_shipping(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def log_shipping(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pacing: Pacing = UNTIL_IDLE
+) -> DataFrame:
     """Bring a standby of people up to the end of its log by copying and restoring log files."""
     folder = f"{work_folder(spark, work_dir)}/log_shipping"
     log = stream_export(spark, data_dir, PEOPLE_LOG)
     shipping = LogShipping(spark, folder, Article(log.schema, PEOPLE_KEY))
     shipping.standby.initialize(_people_from_backup(spark, data_dir, folder))
-    shipping.start_copy(log, UNTIL_IDLE).awaitTermination()
-    shipping.start_restore(UNTIL_IDLE).awaitTermination()
+    shipping.run(log, pacing)
     return shipping.standby.read({"last_lsn": "lsn"})
 
 
 def transactional_replication(
-    spark: SparkSession, data_dir: str, publisher: str = PUBLISHER, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    publisher: str = PUBLISHER,
+    work_dir: str | None = None,
+    pacing: Pacing = UNTIL_IDLE,
 ) -> DataFrame:
     """Give a subscriber a keyed snapshot of people, followed by one site's committed changes."""
     folder = f"{work_folder(spark, work_dir)}/transactional"
@@ -232,12 +267,16 @@ def transactional_replication(
     subscriber = Replica(spark, f"{folder}/subscriber", article)
     subscriber.initialize(read_export(spark, data_dir, PEOPLE), keyed=True)
     distributor = Distributor(spark, f"{folder}/distribution", article)
-    distributor.start(log, [subscriber], UNTIL_IDLE).awaitTermination()
+    distributor.start(log, [subscriber], pacing).awaitTermination()
     return subscriber.read({"last_lsn": "lsn"})
 
 
 def peer_to_peer_replication(
-    spark: SparkSession, data_dir: str, sites: Sequence[str] = SITES, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    sites: Sequence[str] = SITES,
+    work_dir: str | None = None,
+    pacing: Pacing = UNTIL_IDLE,
 ) -> DataFrame:
     """Apply every site's committed changes at all the given sites, and show their common table.
 
@@ -250,5 +289,5 @@ def peer_to_peer_replication(
     backup = _people_from_backup(spark, data_dir, folder)
     side_by_side(spark, lambda peer: peer.initialize(backup), peers)
     distributor = Distributor(spark, f"{folder}/distribution", article)
-    distributor.start(log, peers, UNTIL_IDLE).awaitTermination()
+    distributor.start(log, peers, pacing).awaitTermination()
     return peers[0].read({"origin_site": "site", "origin_lsn": "lsn"})

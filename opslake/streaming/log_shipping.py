@@ -51,9 +51,9 @@ class LogShipping:
 
         def restore(batch: DataFrame, batch_id: int) -> None:
             seen = Observation()
+            records = batch.observe(seen, _newest_file()).drop("log_file", "log_file_time")
             with temporary_stages(self._spark) as stage:
-                records = stage(batch.observe(seen, _newest_file()).drop("log_file", "log_file_time"))
-                self._distributor.receive(records, batch_id)
+                self._distributor.receive(stage(records), batch_id)
             self.standby.catch_up(self._distributor)
             self._record(self._restored, seen)
 
@@ -61,6 +61,20 @@ class LogShipping:
         shipped = self._spark.readStream.schema(self._shipped_schema).parquet(self.destination)
         return start_batches(shipped, restore, f"{self._folder}/restore", pacing)
 
+    def run(self, log_files: DataFrame, pacing: Pacing) -> None:
+        """Run both jobs: in turn up to the tail of the log, or together until either one ends."""
+        if pacing.until_idle:
+            self.start_copy(log_files, pacing).awaitTermination()
+            self.start_restore(pacing).awaitTermination()
+            return
+        running = [self.start_copy(log_files, pacing), self.start_restore(pacing)]
+        try:
+            while not any(query.awaitTermination(timeout=1) for query in running):
+                continue
+        finally:
+            for query in running:
+                query.stop()
+
     @staticmethod
     def _record(history: Journal, seen: Observation) -> None:
         if seen.get["file"] is not None:

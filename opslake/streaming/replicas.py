@@ -114,7 +114,8 @@ class Replica:
         """Apply, in one step, all that the distributor has released since the last call."""
         applied, newest = self._changed.last_batch(), distributor.released.last_batch()
         if newest > applied:
-            missed = distributor.released.read().where(F.col("batch_id").between(applied + 1, newest))
+            is_missed = F.col("batch_id").between(applied + 1, newest)
+            missed = distributor.released.read().where(is_missed)
             is_one_batch = newest == applied + 1
             self._changed.add(missed if is_one_batch else self._article.deciding(missed), newest)
 

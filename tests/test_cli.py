@@ -6,6 +6,9 @@ import pytest
 
 from opslake import cli
 from opslake.reports import jobs
+from opslake.sources.tables import Table
+from opslake.streaming.jobs import log_shipping
+from opslake.streaming.runner import Pacing
 from tests.comparison import assert_rows
 
 
@@ -20,7 +23,13 @@ def test_options_take_the_type_of_their_parameter():
     assert cli.parse_options(jobs.error_log_search, assignments) == dict(
         archive=2, first_phrase="7=7", second_phrase=None
     )
-    assert cli.parse_options(jobs.restore_chain, ["as_of=2025-03-01"]) == {"as_of": datetime(2025, 3, 1)}
+    assert cli.parse_options(jobs.restore_chain, ["as_of=2025-03-01"]) == {
+        "as_of": datetime(2025, 3, 1)
+    }
+    paced = cli.parse_options(log_shipping, ['pacing={"latency": "5 seconds"}'])
+    assert paced == {"pacing": Pacing("5 seconds")}
+    with pytest.raises(ValueError, match="needs the options"):
+        cli.parse_options(cli.all_jobs()["compact_table"], [])
     with pytest.raises(ValueError, match="no option"):
         cli.parse_options(jobs.restore_chain, ["spark=1"])
 
@@ -35,3 +44,23 @@ def test_a_refusal_ends_with_a_message_and_an_error_status(spark, small_data, ca
     with pytest.raises(SystemExit) as ended:
         cli.main(["run", "login_scripts", small_data, "login=nobody"])
     assert ended.value.code == 1 and "nobody" in capsys.readouterr().err
+
+
+def test_a_table_is_loaded_checked_and_compacted(spark, tmp_path):
+    def run(job, *options):
+        out = str(tmp_path / f"result {len(list(tmp_path.iterdir()))}")
+        cli.main(["run", job, str(tmp_path / "table"), *options, "--out", out])
+        return spark.read.parquet(out)
+
+    (tmp_path / "lines").write_text("id,name\n1,a\n9,long\n")
+    source = [f"path={tmp_path}/lines", "schema=id int, name string", "field_separator=,"]
+    for _ in range(2):
+        assert_rows(run("import_text", *source, "first_row=2").select("outcome"), [("loaded",)] * 2)
+    assert_rows(
+        run("check_table", 'key=["id"]', 'max_lengths={"name": 3}'),
+        [("rows_read", 4), ("null_key", 0), ("duplicate_key", 2), ("too_long", 2)],
+    )
+    for _ in range(2):
+        assert_rows(run("compact_table", "key=id"), [(1, 0, 0.0, "NONE")])
+    assert Table(spark, tmp_path / "table").notes() == {"compacted": "rebuild"}
+    assert run("unused_folders", "keep_versions=1").count() == 2

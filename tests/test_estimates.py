@@ -28,7 +28,9 @@ def test_percentiles_lie_within_a_thousandth_of_their_rank(spark, any_data):
         """
     )
     groups = {(server, application): values for server, application, values in exact.fetchall()}
-    for server, application, count, *estimates, longest in rows_of(jobs.duration_percentiles(spark, any_data)):
+    for server, application, count, *estimates, longest in rows_of(
+        jobs.duration_percentiles(spark, any_data)
+    ):
         values = groups.pop((server, application))
         assert (count, longest) == (len(values), values[-1])
         for share, estimate in zip((0.5, 0.95, 0.99), estimates):
@@ -39,8 +41,11 @@ def test_percentiles_lie_within_a_thousandth_of_their_rank(spark, any_data):
 
 def test_later_backups_are_predicted_far_better_than_by_the_median(spark, usual_data):
     sets = backup_duration.timed_sets(read_export(spark, usual_data, BACKUP_SETS))
-    median = sets.where(F.col("started_at") < moment(WEEK_AGO)).agg(F.median("actual_seconds")).first()[0]
-    held_out = rows_of(jobs.backup_duration_model(spark, usual_data), "actual_seconds", "predicted_seconds")
+    training = sets.where(F.col("started_at") < moment(WEEK_AGO))
+    median = training.agg(F.median("actual_seconds")).first()[0]
+    held_out = rows_of(
+        jobs.backup_duration_model(spark, usual_data), "actual_seconds", "predicted_seconds"
+    )
     model_error = statistics.mean(abs(math.log(guess / actual)) for actual, guess in held_out)
     median_error = statistics.mean(abs(math.log(median / actual)) for actual, _ in held_out)
     assert len(held_out) > 500 and model_error < median_error / 3
@@ -51,7 +56,8 @@ def test_predictions_for_unseen_servers_and_from_little_or_no_history(spark):
     asked = table_of(spark, schema, [("old", "FULL", 100), ("new", "OTHER", 2**62)])
     for history, expected in (([("old", "FULL", 100, 50.0)], pytest.approx(50.0)), ([], None)):
         model = backup_duration.fit(table_of(spark, schema, history))
-        assert rows_of(backup_duration.predict(asked, model), "predicted_seconds") == [(expected,)] * 2
+        predicted = backup_duration.predict(asked, model)
+        assert rows_of(predicted, "predicted_seconds") == [(expected,)] * 2
 
 
 def test_the_columns_read_from_text_are_those_that_the_trace_recorded(spark, usual_data):
@@ -71,20 +77,30 @@ def advise(spark, workload, existing=(), **options):
         dict(index_id=index_id, index_columns=[dict(column_id="ABCD".index(name), key_ordinal=1)])
         for index_id, name in existing
     ]
-    table = dict(database_id=5, object_id=1, name="T", type="U", table_columns=columns, indexes=indexes)
+    table = dict(
+        database_id=5, object_id=1, name="T", type="U", table_columns=columns, indexes=indexes
+    )
     trace = [
         dict(row_id=number, event_class=41, database_id=5, text_data=text, duration=duration)
         for number, (text, duration) in enumerate(workload.items())
     ]
-    advice = tuning.recommend_indexes(frame(spark, TRACE, *trace, *trace), frame(spark, OBJECTS, table), **options)
+    advice = tuning.recommend_indexes(
+        frame(spark, TRACE, *trace, *trace), frame(spark, OBJECTS, table), **options
+    )
     return advice.orderBy("pick").collect()
 
 
 def test_one_index_serves_searches_that_share_a_prefix(spark):
     (advice,) = advise(
-        spark, {"SELECT d FROM t WHERE c > 1 AND a = 1 AND b = 2": 1000, "select b from T where b = 1": 1000}
+        spark,
+        {
+            "SELECT d FROM t WHERE c > 1 AND a = 1 AND b = 2": 1000,
+            "select b from T where b = 1": 1000,
+        },
+    )
+    assert advice.create_statement == (
+        "CREATE INDEX [ix_T_B_A_C] ON [T] ([B], [A], [C]) INCLUDE ([D])"
     )
-    assert advice.create_statement == "CREATE INDEX [ix_T_B_A_C] ON [T] ([B], [A], [C]) INCLUDE ([D])"
     assert (advice.statements_helped, advice.estimated_gain_us) == (2, 947 + 855)
 
 
@@ -105,22 +121,37 @@ def time_with(searches, keys):
         return tuning.EQUALITY_SELECTIVITY * share(key[1:], fixed, confined)
 
     return sum(
-        time * (tuning.FIXED_COST + (1 - tuning.FIXED_COST) * min(share(key, *tests) for key in [(), *keys]))
+        time * (
+            tuning.FIXED_COST + (1 - tuning.FIXED_COST) * min(
+                share(key, *tests) for key in [(), *keys]
+            )
+        )
         for *tests, time in searches
     )
 
 
 def test_the_advised_set_is_nearly_the_best_one_and_its_gains_add_up(spark):
-    searches = [("AB", "", 9), ("BC", "", 8), ("C", "D", 7), ("D", "", 3), ("A", "C", 5), ("BD", "A", 4)]
+    searches = [
+        ("AB", "", 9),
+        ("BC", "", 8),
+        ("C", "D", 7),
+        ("D", "", 3),
+        ("A", "C", 5),
+        ("BD", "A", 4),
+    ]
     searches = [(fixed, confined, time * 10**6) for fixed, confined, time in searches]
     workload = {
-        "SELECT * FROM t WHERE " + " AND ".join([*(f"{c} = 1" for c in fixed), *(f"{c} < 1" for c in confined)]): time
+        "SELECT * FROM t WHERE " + " AND ".join(
+            [*(f"{c} = 1" for c in fixed), *(f"{c} < 1" for c in confined)]
+        ): time
         for fixed, confined, time in searches
     }
     advice = advise(spark, workload, per_table=2)
     untuned = time_with(searches, [])
     gain = untuned - time_with(searches, [pick.key_columns for pick in advice])
-    best = untuned - min(time_with(searches, keys) for keys in permutations(permutations("ABCD", 3), 2))
+    best = untuned - min(
+        time_with(searches, keys) for keys in permutations(permutations("ABCD", 3), 2)
+    )
     assert sum(pick.estimated_gain_us for pick in advice) == pytest.approx(gain, rel=1e-5)
     assert gain > 0.9 * best
 

@@ -51,7 +51,9 @@ def test_division_is_exact(apply):
     largest = 2**63 - 1
     whole = apply(lambda x: numbers.whole_quotient(x, 1000), "long", 1999, -1999, largest)
     assert whole == [1, -1, largest // 1000]
-    rounded = apply(lambda x: numbers.decimal_quotient(x, 128, "decimal(4,2)"), "long", 16, -16, 12800)
+    rounded = apply(
+        lambda x: numbers.decimal_quotient(x, 128, "decimal(4,2)"), "long", 16, -16, 12800
+    )
     assert rounded == [Decimal("0.13"), Decimal("-0.13"), None]
 
 
@@ -76,8 +78,15 @@ def test_formats_keep_an_hour_that_the_session_zone_skips(apply):
 
 
 def test_time_arithmetic_is_exact_to_the_microsecond(apply):
-    moments = [at(0.000001, hours=4), at(-1.5), datetime(1901, 1, 1, 0, 0, 0, 1), datetime(9000, 1, 1)]
-    since_start = apply(lambda x: times.seconds_between(times.moment(at()), x), "timestamp_ntz", *moments)
+    moments = [
+        at(0.000001, hours=4),
+        at(-1.5),
+        datetime(1901, 1, 1, 0, 0, 0, 1),
+        datetime(9000, 1, 1),
+    ]
+    since_start = apply(
+        lambda x: times.seconds_between(times.moment(at()), x), "timestamp_ntz", *moments
+    )
     assert since_start[:2] == [4 * 3600, -1]
     there_and_back = apply(
         lambda x: times.from_epoch_micros(times.epoch_micros(x)), "timestamp_ntz", *moments
@@ -101,7 +110,8 @@ def test_list_totals_skip_nulls(apply):
     values = ([1, None, 1], [None], [], None)
     assert apply(lists.count_entries, "array<long>", *values) == [2, 0, 0, 0]
     assert apply(lists.sum_entries, "array<long>", *values) == [2, None, None, None]
-    assert apply(lists.distinct_lowered, "array<string>", ["B", None, "a", "b"], None) == [["b", "a"], []]
+    lowered = apply(lists.distinct_lowered, "array<string>", ["B", None, "a", "b"], None)
+    assert lowered == [["b", "a"], []]
 
 
 @pytest.mark.parametrize(
@@ -113,7 +123,10 @@ def test_list_totals_skip_nulls(apply):
         ("<value> <frames><frame/></frames> </value>", [None]),
         ("<value>&lt;frames/&gt;</value>", ["<frames/>"]),
         ("<value>a<![CDATA[<b>&]]>&amp;&#8211;<!-- note -->\nc</value>", ["a<b>&&–\nc"]),
-        ("<type name='t'/><value>1</value><text><value>9</value></text><value>2</value>", ["1", "2"]),
+        (
+            "<type name='t'/><value>1</value><text><value>9</value></text><value>2</value>",
+            ["1", "2"],
+        ),
         ("", []),
     ],
 )
@@ -131,7 +144,9 @@ def test_malformed_documents_have_no_fields_at_all(apply):
 
 def test_event_times_are_read_as_utc(apply):
     stamps = ("2025-03-09T02:30:00.500Z", "2025-03-09T03:30:00.5+01:00", "yesterday")
-    events = apply(xml.parse_event, "string", *(f'<event timestamp="{stamp}"/>' for stamp in stamps))
+    events = apply(
+        xml.parse_event, "string", *(f'<event timestamp="{stamp}"/>' for stamp in stamps)
+    )
     assert [event["timestamp"] for event in events] == [at(9000.5), at(9000.5), None]
 
 
@@ -140,8 +155,11 @@ def test_repeated_fields_go_by_document_order_or_by_greatest_text(apply):
         '<event><action name="f"><value/></action><data name="f"><value>9</value></data>'
         '<data name="f"><value>10</value></data><data><value>unnamed</value></data></event>'
     )
-    assert apply(lambda x: xml.event_fields(x, ["f", "F"]), "string", document) == [{"f": None, "F": None}]
-    assert apply(lambda x: xml.event_fields(x, ["f"], greatest=True), "string", document) == [{"f": "9"}]
+    assert apply(lambda x: xml.event_fields(x, ["f", "F"]), "string", document) == [
+        {"f": None, "F": None}
+    ]
+    greatest = apply(lambda x: xml.event_fields(x, ["f"], greatest=True), "string", document)
+    assert greatest == [{"f": "9"}]
     assert apply(xml.event_cells, "string", document, "<cut") == [[("f", "9")], []]
 
 
@@ -149,7 +167,12 @@ def test_repeated_fields_go_by_document_order_or_by_greatest_text(apply):
     ("statement", "table", "fixed", "confined"),
     [
         ("SELECT [a] FROM [dbo].[T 1] WHERE [b]=@p AND t.c >= 1.5", "t 1", ["b"], ["c"]),
-        ("-- from x\nselect [from] /* where y = 1 */ from db.dbo.t where [a]]b] in (1)", "t", ["a]b"], []),
+        (
+            "-- from x\nselect [from] /* where y = 1 */ from db.dbo.t where [a]]b] in (1)",
+            "t",
+            ["a]b"],
+            [],
+        ),
         ("UPDATE t SET a = N'where z = 1' WHERE b BETWEEN 1 AND 2 AND c <> 3", "t", [], ["b"]),
         ("Delete TOP (5) FROM \"Größe\" WHERE Año IS NULL", "größe", ["año"], []),
         ("SELECT * FROM t WHERE a = 1 OR b = 2", "t", [], []),
@@ -167,9 +190,12 @@ def test_statement_reading(apply, statement, table, fixed, confined):
             statements.range_names(words).alias("confined"),
         )
 
-    assert apply(read, "string", statement) == [{"table": table, "fixed": fixed, "confined": confined}]
+    assert apply(read, "string", statement) == [
+        {"table": table, "fixed": fixed, "confined": confined}
+    ]
 
 
 def test_a_very_long_statement_is_read_to_its_end(apply):
     long = f"SELECT a FROM t WHERE b IN ({'1, ' * 50_000}'{'x' * 100_000}') AND c = 1"
-    assert apply(lambda x: statements.equality_names(statements.words(x)), "string", long) == [["b", "c"]]
+    fixed = apply(lambda x: statements.equality_names(statements.words(x)), "string", long)
+    assert fixed == [["b", "c"]]

@@ -3,7 +3,7 @@
 import pytest
 
 from opslake import duckdb_sql
-from opslake.cli import all_jobs
+from opslake.cli import export_jobs
 from tests.comparison import assert_matches_sql
 
 STATEMENTS = duckdb_sql.statements()
@@ -11,12 +11,12 @@ STATEMENTS = duckdb_sql.statements()
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_statement(spark, any_data, name):
-    assert_matches_sql(all_jobs()[name](spark, any_data), STATEMENTS[name], any_data)
+    assert_matches_sql(export_jobs()[name](spark, any_data), STATEMENTS[name], any_data)
 
 
-@pytest.mark.parametrize("name", sorted(set(all_jobs()) - set(STATEMENTS)))
+@pytest.mark.parametrize("name", sorted(set(export_jobs()) - set(STATEMENTS)))
 def test_other_jobs_keep_their_columns_without_rows(spark, small_data, empty_data, name):
-    job = all_jobs()[name]
+    job = export_jobs()[name]
     without_rows = job(spark, empty_data)
     without_rows.collect()
     assert without_rows.dtypes == job(spark, small_data).dtypes

@@ -27,7 +27,10 @@ def families(spark):
     """Stored people, a third of whom are copies of one row."""
     chance = random.Random(1)
     names = [None, "", "Ärn", "ÄRN", "arn ", *(f"Name{number}" for number in range(60))]
-    rows = [(chance.choice([None, *range(50)]), chance.choice(names), chance.choice(names)) for _ in range(1200)]
+    rows = [
+        (chance.choice([None, *range(50)]), chance.choice(names), chance.choice(names))
+        for _ in range(1200)
+    ]
     return stage(people(spark, *rows, *[(1, "Hot", "Name3")] * 600).repartition(5))
 
 
@@ -71,7 +74,7 @@ def test_an_index_finds_each_copy_once_and_no_other_row_of_its_id(spark, tmp_pat
 
 @pytest.fixture
 def fragmented(spark, tmp_path):
-    """Two tangles of files with a lone one between them, one that only touches, and one of nulls."""
+    """Two tangles of files, two files between them that only touch, and one without keys."""
     table = Table(spark, tmp_path / "people")
     files = ([1, 9, None], [2, 3], [8, 12], [20, 25], [25, 27], [30, 40, 40], [35], [None])
     parts = [table.write_part(people(spark, *zip(ids)).coalesce(1)) for ids in files]

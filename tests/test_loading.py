@@ -49,7 +49,13 @@ def test_a_reload_that_loses_rows_is_not_published(spark, tmp_path):
 def raw_lines(tmp_path):
     # Made-up lines, most of them deliberately faulty.
     rest = "\t" * 7
-    lines = ["id\tname", f"1\t a{' ' * 30}{rest}", f"\ta{rest}", f"2\t{'x' * 21}{rest}", f"two\ta{rest}"]
+    lines = [
+        "id\tname",
+        f"1\t a{' ' * 30}{rest}",
+        f"\ta{rest}",
+        f"2\t{'x' * 21}{rest}",
+        f"two\ta{rest}",
+    ]
     (tmp_path / "lines.txt").write_text("\n".join(lines) + "\n")
     return str(tmp_path / "lines.txt")
 
@@ -61,7 +67,9 @@ def test_bad_lines_are_diverted_with_their_reason(spark, tmp_path, raw_lines):
         report = bulk.import_lines(raw_lines, target, PEOPLE_RULES, str(tmp_path), max_errors=4)
         outcomes = ("field_count", "loaded", "null_id", "too_long", "bad_value")
         assert_rows(report.select("outcome"), zip(outcomes))
-        assert rows_of(target.read(), "people_id", "fname", "zip") == [(1, " a" + " " * 30, None)] * loads
+        assert rows_of(target.read(), "people_id", "fname", "zip") == [
+            (1, " a" + " " * 30, None)
+        ] * loads
 
 
 def test_too_many_rejects_load_nothing(spark, tmp_path, raw_lines):
@@ -70,7 +78,9 @@ def test_too_many_rejects_load_nothing(spark, tmp_path, raw_lines):
     with pytest.raises(LimitExceededError, match="3 lines"):
         bulk.import_lines(raw_lines, target, PEOPLE_RULES, str(tmp_path), first_row=2, max_errors=2)
     assert target.read().isEmpty()
-    bulk.import_lines(raw_lines, target, PEOPLE_RULES, str(tmp_path), first_row=2, last_row=2, max_errors=0)
+    bulk.import_lines(
+        raw_lines, target, PEOPLE_RULES, str(tmp_path), first_row=2, last_row=2, max_errors=0
+    )
     assert target.version().rows == 1
 
 
@@ -89,7 +99,9 @@ def test_identity_starts_at_the_seed_and_continues_with_new_rows_only(spark, tmp
     for sources in ([30, 10], [10, 20, 30, 40]):
         rows = table_of(spark, "source long", zip(sources))
         edits.append_with_identity(table, rows, "id", "source", {"note": "new"}, seed=100, step=5)
-    assert_rows(table.read(), [(100, 10, "new"), (105, 30, "new"), (110, 20, "new"), (115, 40, "new")])
+    assert_rows(
+        table.read(), [(100, 10, "new"), (105, 30, "new"), (110, 20, "new"), (115, 40, "new")]
+    )
 
 
 def test_the_filler_table_is_dropped_only_on_request(spark, small_data, tmp_path):
@@ -124,7 +136,9 @@ def test_the_store_takes_late_rows_once_and_reads_by_server_and_day(spark, tmp_p
         ],
     )
     assert_rows(store.read(TRACE).select("row_id"), zip(range(1, 6)))
-    assert_rows(store.read(TRACE, ["A\\x"], [date(2025, 3, 9), None]).select("row_id"), zip([1, 3, 5]))
+    assert_rows(
+        store.read(TRACE, ["A\\x"], [date(2025, 3, 9), None]).select("row_id"), zip([1, 3, 5])
+    )
 
 
 def test_the_store_keeps_every_column(spark, small_data, tmp_path):

@@ -33,7 +33,13 @@ def test_preceding_rows_are_seen_across_slices(spark, aggregate, in_python):
         seen[key] += [] if value is None else [value]
     frame = table_of(spark, "key string, ts timestamp_ntz, value long", chance.sample(rows, 300))
     found = ordered.with_preceding(
-        frame, "before", aggregate, frame.value, keys=["key"], order=["ts"], slice_by=hour_number("ts")
+        frame,
+        "before",
+        aggregate,
+        frame.value,
+        keys=["key"],
+        order=["ts"],
+        slice_by=hour_number("ts"),
     )
     assert_rows(found, expected)
 
@@ -54,15 +60,21 @@ def test_running_total_spans_partitions(spark, many_partitions):
 def test_as_of_join_takes_the_latest_earlier_row_even_if_it_is_all_null(spark):
     chance = random.Random(3)
     keys, moments = [1, 1, 2, None], [at(minutes=20 * step) for step in range(40)]
-    states = {(chance.choice(keys), chance.choice(moments)): chance.choice([None, n]) for n in range(25)}
+    states = {
+        (chance.choice(keys), chance.choice(moments)): chance.choice([None, n]) for n in range(25)
+    }
     rows = [(chance.choice([*keys, 3]), chance.choice([*moments, None])) for _ in range(200)]
 
     def context(key, time):
         earlier = [then for own, then in states if key and time and own == key and then <= time]
         return (max(earlier), states[key, max(earlier)]) if earlier else (None, None)
 
-    history = table_of(spark, "key int, seen timestamp_ntz, state int", [(*k, v) for k, v in states.items()])
-    joined = as_of_join(table_of(spark, "key int, ts timestamp_ntz", rows), history, ["key"], "ts", "seen")
+    history = table_of(
+        spark, "key int, seen timestamp_ntz, state int", [(*k, v) for k, v in states.items()]
+    )
+    joined = as_of_join(
+        table_of(spark, "key int, ts timestamp_ntz", rows), history, ["key"], "ts", "seen"
+    )
     assert_rows(joined, [(*row, *context(*row)) for row in rows])
 
 
@@ -76,7 +88,9 @@ def wait_graphs():
         "long tail into a short ring": {**{n: n + 1 for n in range(70)}, 70: 68},
         "single": {1: 2},
         **{
-            f"random {number}": {n: chance.choice([m for m in range(22) if m != n]) for n in range(20)}
+            f"random {number}": {
+                n: chance.choice([m for m in range(22) if m != n]) for n in range(20)
+            }
             for number in range(12)
         },
     }
@@ -107,7 +121,10 @@ def test_reachability_matches_breadth_first_search(spark, row_limit):
         [(n, n + 1) for n in range(21)],
         [(1, 1), (1, 2), (2, 1), (2, 1)],
         [],
-        *([(chance.randrange(12), chance.randrange(12)) for _ in range(size)] for size in (9, 16, 30)),
+        *(
+            [(chance.randrange(12), chance.randrange(12)) for _ in range(size)]
+            for size in (9, 16, 30)
+        ),
     ]
     expected = []
     for number, links in enumerate(all_links):
@@ -117,8 +134,12 @@ def test_reachability_matches_breadth_first_search(spark, row_limit):
                 for target in {b for a, b in links if a == node} - set(depths):
                     depths[target] = depths[node] + 1
                     frontier.append(target)
-            expected += [(number, source, target, depth) for target, depth in depths.items() if depth]
-    frame = table_of(spark, "id int, links array<struct<source: int, target: int>>", enumerate(all_links))
+            expected += [
+                (number, source, target, depth) for target, depth in depths.items() if depth
+            ]
+    frame = table_of(
+        spark, "id int, links array<struct<source: int, target: int>>", enumerate(all_links)
+    )
     assert_rows(graphs.reachable(frame, ["id"], row_limit), expected)
 
 
@@ -193,7 +214,9 @@ def test_statements_see_the_effect_of_earlier_ones(spark):
 
 
 def test_defaults_fill_omitted_columns_but_not_given_nulls(spark):
-    schema, given = StructType.fromDDL("a int, b string, c int"), table_of(spark, "b string", [(None,)])
+    schema, given = StructType.fromDDL("a int, b string, c int"), table_of(
+        spark, "b string", [(None,)]
+    )
     assert_rows(with_defaults(given, schema, {"a": 1, "b": "x"}), [(1, None, None)])
     with pytest.raises(SchemaError):
         with_defaults(given.toDF("other"), schema, {})
@@ -203,7 +226,8 @@ def test_a_key_of_several_columns(spark):
     rows = people(spark, (1, "a", "x"), (1, "a", None), (1, "a", None), (1, "b"), (2, None))
     key = ["people_id", "fname"]
     assert_rows(
-        constraints.key_violations(rows, key), [(1, "a", "duplicate", 3, 2), (2, None, "null_key", 1, 1)]
+        constraints.key_violations(rows, key),
+        [(1, "a", "duplicate", 3, 2), (2, None, "null_key", 1, 1)],
     )
     kept, others = constraints.enforce_key(rows, key)
     assert_rows(kept, people(spark, (1, "a", "x"), (1, "b")))
@@ -216,7 +240,13 @@ def test_histogram_of_a_column_with_one_dominant_value(spark, many_partitions):
     for value in values:
         steps[-(-10 * sum(other <= value for other in values) // 900)].append(value)
     expected = [
-        (step, max(held), held.count(max(held)), len(held) - held.count(max(held)), len(set(held)) - 1)
+        (
+            step,
+            max(held),
+            held.count(max(held)),
+            len(held) - held.count(max(held)),
+            len(set(held)) - 1,
+        )
         for step, held in steps.items()
     ]
     frame = table_of(spark, "v long", zip([*values, None]))
@@ -225,7 +255,10 @@ def test_histogram_of_a_column_with_one_dominant_value(spark, many_partitions):
 
 def test_estimated_density_is_close_and_respects_column_boundaries(spark):
     chance = random.Random(8)
-    rows = [(n, f"{chance.choice('Ff')}{n % 7000}", chance.choice(["x", "y", None])) for n in range(60_000)]
+    rows = [
+        (n, f"{chance.choice('Ff')}{n % 7000}", chance.choice(["x", "y", None]))
+        for n in range(60_000)
+    ]
     rows += [(None, "ab", "c"), (None, "a", "bc")]
     keys = {"people_id": [0], "fname": [1], "fname,lname": [1, 2]}
     found = statistics.estimated_key_density(people(spark, *rows), [key.split(",") for key in keys])

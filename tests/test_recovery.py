@@ -41,7 +41,9 @@ def test_sets_accumulate_and_copy_only_ones_are_no_base(spark, store):
 
 def test_a_half_written_set_is_never_listed(spark, store):
     with pytest.raises(PySparkException):
-        store.full_backup({"good": spark.range(2), "bad": spark.range(2).selectExpr("1 div id AS id")})
+        store.full_backup(
+            {"good": spark.range(2), "bad": spark.range(2).selectExpr("1 div id AS id")}
+        )
     assert store.sets() == []
 
 
@@ -126,7 +128,12 @@ def test_a_broken_chain_is_refused_and_publishes_nothing(spark, tmp_path, recove
     differential = recovery.differential_backup(log, at(hours=1))
     first, second = (recovery.log_backup(log, at(hours=hours)) for hours in (2, 4))
     target = Table(spark, tmp_path / "restored")
-    for chain in ([first, second], [full, second], [full, first], [other_full, differential, first, second]):
+    for chain in (
+        [first, second],
+        [full, second],
+        [full, first],
+        [other_full, differential, first, second],
+    ):
         with pytest.raises(BrokenChainError):
             recovery.restore(at(hours=3), target, chain)
     with pytest.raises(BrokenChainError, match="taken after"):
@@ -196,14 +203,20 @@ def test_merging_leaves_all_sites_equal_and_keeps_the_losers(spark, tmp_path):
         decisions = replication.merge_sites(people(spark, *BASE), log, PEOPLE_KEY, sites, conflicts)
         assert_rows(
             decisions.select(decisions.columns[:6]),
-            [(1, "update", "east", 6, 2, True), (2, "update", "east", 2, 3, True), (3, "delete", "west", 5, 2, False)],
+            [
+                (1, "update", "east", 6, 2, True),
+                (2, "update", "east", 2, 3, True),
+                (3, "delete", "west", 5, 2, False),
+            ],
         )
         assert_rows(conflicts.read().select("lsn"), zip([1, 3, 7]))
         for site in sites:
             assert_rows(site.read(), people(spark, (1, None), (2, "east"), (None, "none")))
 
 
-def test_the_maintenance_plan_resumes_at_its_first_unfinished_task(spark, small_data, tmp_path, monkeypatch):
+def test_the_maintenance_plan_resumes_at_its_first_unfinished_task(
+    spark, small_data, tmp_path, monkeypatch
+):
     def out_of_space(*_):
         raise OSError("no space left")
 

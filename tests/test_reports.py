@@ -92,7 +92,11 @@ def test_index_usage_can_take_in_heaps_views_and_system_databases(spark, tmp_pat
         return dict(server_name="s", database_id=database_id, type=kind, indexes=[index])
 
     deliver(tmp_path, schemas.DATABASES, [])
-    deliver(tmp_path, schemas.OBJECTS, [used(5, "U", 1), used(5, "U", 0), used(5, "V", 2), used(1, "U", 3)])
+    deliver(
+        tmp_path,
+        schemas.OBJECTS,
+        [used(5, "U", 1), used(5, "U", 0), used(5, "V", 2), used(1, "U", 3)],
+    )
     for option, added in {"heaps": 0, "views": 2, "system_databases": 3}.items():
         report = jobs.index_usage(spark, str(tmp_path), **{option: True})
         assert_rows(report.select("index_id"), zip([1, added]))
@@ -106,10 +110,35 @@ def test_the_slow_trace_table_is_replaced_only_on_request(spark, small_data, tmp
     assert Table(spark, tmp_path / "slow_trace").read().dtypes == frame(spark, schemas.TRACE).dtypes
 
 
+def test_statements_that_differ_only_in_values_are_summed_up_together(spark):
+    durations = {
+        "SELECT a FROM t WHERE b = 1": 4,
+        "select a -- again\n from dbo.t where b='x'": 5,
+        "SELECT a FROM t WHERE b = @p": None,
+        "SELECT a FROM t WHERE b > 1": 8,
+        "DELETE FROM t": 1,
+        None: 99,
+    }
+    rows = [
+        dict(row_id=number, event_class=12, text_data=text, duration=duration)
+        for number, (text, duration) in enumerate(durations.items())
+    ]
+    assert_rows(
+        traces.workload_summary(frame(spark, schemas.TRACE, *rows, *rows), top=2),
+        [
+            ("s", "select a from t where b =", 3, 9, 5, 0, 1),
+            ("s", "select a from t where b >", 1, 8, 8, 3, 2),
+        ],
+    )
+
+
 def test_log_search_defaults_to_the_whole_current_server_log(spark):
     places = [(0, 1), (1, 1), (0, 2)]
-    lines = [dict(line_id=n, archive=archive, kind=kind) for n, (archive, kind) in enumerate(places)]
-    assert rows_of(logs.error_log_search(frame(spark, schemas.ERROR_LOG, *lines)), "line_id") == [(0,)]
+    lines = [
+        dict(line_id=n, archive=archive, kind=kind) for n, (archive, kind) in enumerate(places)
+    ]
+    found = logs.error_log_search(frame(spark, schemas.ERROR_LOG, *lines))
+    assert rows_of(found, "line_id") == [(0,)]
 
 
 def test_a_bounded_count_still_knows_how_transactions_ended(spark):
@@ -121,7 +150,9 @@ def test_shredding_reads_chosen_files_and_sets_bad_documents_aside(spark, tmp_pa
     document = '<event name="e"><data name="a"><value>1</value></data></event>'
     # The second document is deliberately cut off.
     for documents in ([document, document[:-3], None], [document.replace("1", "2")]):
-        rows = [dict(event_id=n, server_name="s", event_data=text) for n, text in enumerate(documents)]
+        rows = [
+            dict(event_id=n, server_name="s", event_data=text) for n, text in enumerate(documents)
+        ]
         deliver(tmp_path, schemas.EVENTS, rows)
     deliver(tmp_path, schemas.SERVERS, [])
     for _ in range(2):
@@ -133,7 +164,9 @@ def test_shredding_reads_chosen_files_and_sets_bad_documents_aside(spark, tmp_pa
 
 def test_the_wide_table_stores_any_field_name(spark, tmp_path):
     names = ["a.b", "a b", "arg[0]", "`x`", "Duration", "duration", "event_id", "tsql_stack"]
-    fields = "".join(f'<data name="{name}"><value>{n}</value></data>' for n, name in enumerate(names))
+    fields = "".join(
+        f'<data name="{name}"><value>{n}</value></data>' for n, name in enumerate(names)
+    )
     deliver(tmp_path, schemas.EVENTS, [dict(event_id=1, ts=at(), event_data=f"<e>{fields}</e>")])
     deliver(tmp_path, schemas.SERVERS, [])
     row = jobs.event_wide_report(spark, str(tmp_path), str(tmp_path)).first()
@@ -145,22 +178,31 @@ def test_the_wide_table_stores_any_field_name(spark, tmp_path):
 def test_buffer_headers_give_the_root_attributes_only(spark):
     many = {f"slot{number}": str(number) for number in range(300)}
     documents = [
-        '<T xmlns="u" xmlns:p="v" p:count="007" note="" text=\'a&amp;"b\'><event name="inner"/></T>',
+        '<T xmlns="u" xmlns:p="v" p:count="007" note="" text=\'a&amp;"b\'><inner n="1"/></T>',
         "<T " + " ".join(f'{name}="{value}"' for name, value in many.items()) + "/>",
         '<T cut="off">',
         None,
     ]
     targets = [dict(target_name="Ring_Buffer", target_data=document) for document in documents]
     other = dict(target_name="file", target_data='<T other="1"/>')
-    defined = [dict(name="SLOW", targets=[*targets, other, None]), dict(name="idle", targets=targets), None]
-    summary = events.ring_buffer_summary(frame(spark, schemas.SERVERS, dict(event_sessions=defined)), "slow")
+    defined = [
+        dict(name="SLOW", targets=[*targets, other, None]),
+        dict(name="idle", targets=targets),
+        None,
+    ]
+    summary = events.ring_buffer_summary(
+        frame(spark, schemas.SERVERS, dict(event_sessions=defined)), "slow"
+    )
     expected = {"count": "007", "note": "", "text": 'a&"b', **many}
     assert_rows(summary.drop("server_name"), expected.items())
 
 
 def test_blockers_and_deadlocks_of_one_capture(spark):
     waits = {51: 0, 52: 51, 53: 52, 54: -2, 55: 55, 63: 61, 61: 62, 62: 63, 60: 63}
-    rows = [dict(captured_at=at(), session_id=s, blocking_session_id=b, wait_ms=1) for s, b in waits.items()]
+    rows = [
+        dict(captured_at=at(), session_id=s, blocking_session_id=b, wait_ms=1)
+        for s, b in waits.items()
+    ]
     later = dict(captured_at=at(1), session_id=51, blocking_session_id=53)
     samples = frame(spark, schemas.SESSIONS, *rows, *rows, later)
     heads = blocking.head_blockers(samples).where("NOT deadlocked")
@@ -179,7 +221,13 @@ def test_progress_that_does_not_fit_is_null(spark):
         estimated_completion_time=2**62,
     )
     samples = frame(spark, schemas.SESSIONS, dict(captured_at=at(), session_id=1, request=request))
-    assert rows_of(sessions.operation_progress(samples))[0][4:] == (None, Decimal("0.01"), None, None, None)
+    assert rows_of(sessions.operation_progress(samples))[0][4:] == (
+        None,
+        Decimal("0.01"),
+        None,
+        None,
+        None,
+    )
 
 
 def test_a_run_outlasts_missing_samples_and_days(spark):
@@ -195,7 +243,14 @@ def test_a_run_outlasts_missing_samples_and_days(spark):
 def test_the_restore_chain_skips_what_a_later_differential_covers(spark):
     kinds = ["FULL", "LOG", "LOG", "DIFF", "LOG", "LOG", "DIFF", "LOG", "LOG", "FULL"]
     sets = [
-        dict(backup_set_id=n * 50_000, database_name="Db", kind=kind, is_copy_only=n // 10, finished_at=at(), position=n)
+        dict(
+            backup_set_id=n * 50_000,
+            database_name="Db",
+            kind=kind,
+            is_copy_only=n // 10,
+            finished_at=at(),
+            position=n,
+        )
         for n, kind in enumerate(kinds, start=1)
     ]
     chain = backup_history.restore_chain(frame(spark, schemas.BACKUP_SETS, *sets), at())
@@ -206,7 +261,10 @@ def test_the_restore_chain_skips_what_a_later_differential_covers(spark):
 
 
 def test_a_deny_through_a_nested_role_beats_grants_until_it_is_revoked(spark):
-    links = [dict(role_principal_id=role, member_principal_id=member) for role, member in [(10, 5), (11, 10), (10, 11)]]
+    links = [
+        dict(role_principal_id=role, member_principal_id=member)
+        for role, member in [(10, 5), (11, 10), (10, 11)]
+    ]
     database = dict(database_id=5, principals=[dict(principal_id=5, type="S")], role_members=links)
     held = [
         dict(grantee_principal_id=grantee, minor_id=0, permission_name="SELECT", state_desc=state)
@@ -220,7 +278,10 @@ def test_a_deny_through_a_nested_role_beats_grants_until_it_is_revoked(spark):
         dict(database_id=5, object_id=2, permissions=held, grant_log=[revoke]),
     )
     access = permissions.effective_permissions(objects, frame(spark, schemas.DATABASES, database))
-    assert_rows(access.select("object_id", "granted_by", "denied_by", "allowed"), [(1, 2, 1, False), (2, 2, 0, True)])
+    assert_rows(
+        access.select("object_id", "granted_by", "denied_by", "allowed"),
+        [(1, 2, 1, False), (2, 2, 0, True)],
+    )
 
 
 def test_an_orphan_takes_the_id_of_its_namesake_or_of_a_chosen_login(spark):
@@ -246,7 +307,9 @@ def test_an_orphan_takes_the_id_of_its_namesake_or_of_a_chosen_login(spark):
 
 def test_the_administrator_is_scripted_only_by_name(spark, tmp_path, caplog):
     # The password hash is made up for the test.
-    login = dict(name="sa", type="S", password_hash=b"\x01", default_database_name="m", is_disabled=1)
+    login = dict(
+        name="sa", type="S", password_hash=b"\x01", default_database_name="m", is_disabled=1
+    )
     deliver(tmp_path, schemas.SERVERS, [dict(server_name="s", logins=[login])])
     assert jobs.login_scripts(spark, str(tmp_path)).isEmpty() and "No logins" in caplog.text
     script = jobs.login_scripts(spark, str(tmp_path), "SA", str(tmp_path)).first().script
@@ -262,7 +325,9 @@ def test_the_administrator_is_scripted_only_by_name(spark, tmp_path, caplog):
 
 def test_the_stored_search_takes_any_of_its_arguments(spark):
     def found(call):
-        return sorted(people_id for (people_id,) in rows_of(spark.sql(f"FROM {call} SELECT people_id")))
+        return sorted(
+            people_id for (people_id,) in rows_of(spark.sql(f"FROM {call} SELECT people_id"))
+        )
 
     rows = people(spark, (11, "a", "TAVÉRIN"), (21, "B", "taverin"), (32, "b", "Taverin "))
     store_people_search(rows, "loose")

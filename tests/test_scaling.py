@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from opslake.cli import all_jobs
+from opslake.cli import export_jobs
 from opslake.functions.times import from_epoch_micros, hour_number
 from opslake.operators.joins import skew_join
 from opslake.operators.ordered import with_preceding
@@ -16,7 +16,7 @@ from opslake.sources.exports import read_export
 from opslake.sources.schemas import COUNTERS, EVENTS
 from opslake.streaming.captures import EventRule, select_events
 
-REPORTS = [name for name, job in all_jobs().items() if job.__module__ == jobs.__name__]
+REPORTS = [name for name, job in export_jobs().items() if job.__module__ == jobs.__name__]
 
 
 @pytest.fixture
@@ -37,9 +37,11 @@ def largest_share(rows):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_pairs_all_rows_or_forces_a_broadcast(spark, small_data, configure, plan_of, name):
+def test_no_report_pairs_all_rows_or_forces_a_broadcast(
+    spark, small_data, configure, plan_of, name
+):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = plan_of(all_jobs()[name](spark, small_data))
+    plan = plan_of(export_jobs()[name](spark, small_data))
     assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", plan)
     assert not ("Window" in plan and "SinglePartition" in plan)
 
@@ -69,7 +71,9 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_data, plan_of):
 
 
 def test_leaders_are_picked_before_the_shuffle(spark, small_data, plan_of):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(jobs.expensive_queries(spark, small_data)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", plan_of(jobs.expensive_queries(spark, small_data))
+    )
 
 
 def test_a_capture_parses_each_document_once(spark, small_data, plan_of):
@@ -83,7 +87,9 @@ def test_the_store_reads_only_the_chosen_day(spark, small_data, tmp_path, plan_o
     store = TelemetryStore(spark, str(tmp_path))
     store.load(small_data, COUNTERS)
     plan = plan_of(store.read(COUNTERS, ["a"], [date(2025, 3, 9)]))
-    assert re.search(r"PartitionFilters: \[[^\]]*2025-03-09", plan) and "EqualTo(server_name,a)" in plan
+    assert re.search(
+        r"PartitionFilters: \[[^\]]*2025-03-09", plan
+    ) and "EqualTo(server_name,a)" in plan
 
 
 def test_a_hot_key_is_split_when_its_totals_are_joined_back(spark, configure):
@@ -97,13 +103,19 @@ def test_a_hot_key_is_split_when_its_totals_are_joined_back(spark, configure):
         }
     )
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("key")
-    rows = spark.range(300_000, numPartitions=16).select(key, F.md5(F.col("id").cast("string")).alias("text"))
+    rows = spark.range(300_000, numPartitions=16).select(
+        key, F.md5(F.col("id").cast("string")).alias("text")
+    )
     totals = rows.groupBy("key").agg(F.min("text").alias("first"))
     assert largest_share(rows.join(totals, "key").where("text >= first")) > 1 / 3
     assert largest_share(skew_join(rows, totals, ["key"]).where("text >= first")) < 0.1
 
 
 def test_one_long_series_is_scanned_by_many_tasks(spark, many_partitions):
-    series = spark.range(50_000).select(F.lit("hot").alias("key"), from_epoch_micros(F.col("id") * 20_000_000).alias("ts"))
-    scanned = with_preceding(series, "n", F.sum, F.lit(1), keys=["key"], order=["ts"], slice_by=hour_number("ts"))
+    series = spark.range(50_000).select(
+        F.lit("hot").alias("key"), from_epoch_micros(F.col("id") * 20_000_000).alias("ts")
+    )
+    scanned = with_preceding(
+        series, "n", F.sum, F.lit(1), keys=["key"], order=["ts"], slice_by=hour_number("ts")
+    )
     assert largest_share(scanned.where("n > 0")) < 0.25

@@ -12,8 +12,14 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from opslake.errors import AlreadyExistsError, NotFoundError, OpslakeError, ReadOnlyError, SchemaError
-from opslake.plans import bulk
+from opslake.errors import (
+    AlreadyExistsError,
+    NotFoundError,
+    OpslakeError,
+    ReadOnlyError,
+    SchemaError,
+)
+from opslake.plans import bulk, table_jobs
 from opslake.sources import delimited, jdbc, workspace
 from opslake.sources.delimited import Separators
 from opslake.sources.journal import Journal
@@ -21,7 +27,21 @@ from opslake.sources.tables import Table
 from tests.comparison import assert_rows
 from tests.datasets import at, people, table_of
 
-AWKWARD_TEXTS = [None, "", " ", "NULL", "\\N", "\\u000009", "a\tb", "\r\n", '"', "\\", "\ufeff", "007 ", "🌿|~"]
+AWKWARD_TEXTS = [
+    None,
+    "",
+    " ",
+    "NULL",
+    "\\N",
+    "\\u000009",
+    "a\tb",
+    "\r\n",
+    '"',
+    "\\",
+    "\ufeff",
+    "007 ",
+    "🌿|~",
+]
 
 
 def test_journal_finds_its_last_record_and_never_replaces_one(spark, tmp_path):
@@ -93,7 +113,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize("separators", [Separators(), Separators("|~|", "\r\n"), Separators("-", ".")])
+@pytest.mark.parametrize(
+    "separators", [Separators(), Separators("|~|", "\r\n"), Separators("-", ".")]
+)
 @settings(max_examples=4, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(texts=st.lists(st.text(), min_size=30, max_size=60))
 def test_any_text_survives_export_and_import(spark, tmp_path, separators, texts):
@@ -108,7 +130,15 @@ def test_any_type_survives_export_and_import(spark, tmp_path):
         "`g.h` array<struct<t: timestamp_ntz, s: string>>"
     )
     time = at(9000.000001)
-    filled = (b"\x00\t", 0.1 + 0.2, Decimal("-1.50"), date(2025, 3, 9), time, True, [(time, "\t\\"), None])
+    filled = (
+        b"\x00\t",
+        0.1 + 0.2,
+        Decimal("-1.50"),
+        date(2025, 3, 9),
+        time,
+        True,
+        [(time, "\t\\"), None],
+    )
     rows = table_of(spark, schema, [filled, (b"", float("-inf")), ()])
     assert_rows(bulk.export_text(rows, str(tmp_path)).read(spark), rows)
 
@@ -144,7 +174,9 @@ def test_ambiguous_separators_are_refused(field, row):
 @pytest.fixture
 def connection(spark):
     """An empty in-memory database inside the session's own process."""
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    spark._jvm.java.lang.System.setProperty(
+        "derby.stream.error.method", "java.io.Writer.nullWriter"
+    )
     embedded = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     return jdbc.Connection(f"jdbc:derby:memory:{uuid4().hex};create=true", embedded)
 
@@ -155,7 +187,9 @@ def test_a_remote_table_arrives_whole(spark, tmp_path, connection, connections):
     rows = people(spark, *zip(ids, AWKWARD_TEXTS), (1, "x" * 40_000))
     jdbc.write_remote(rows, connection, "app.people")
     target = Table(spark, tmp_path)
-    bulk.copy_remote_table(connection, "app.people", target, split_by="people_id", connections=connections)
+    bulk.copy_remote_table(
+        connection, "app.people", target, split_by="people_id", connections=connections
+    )
     assert_rows(target.read(), rows)
     with pytest.raises(AlreadyExistsError):
         bulk.copy_remote_table(connection, "app.people", target)
@@ -163,9 +197,8 @@ def test_a_remote_table_arrives_whole(spark, tmp_path, connection, connections):
 
 def test_some_columns_and_rows_of_a_remote_table(spark, tmp_path, connection):
     jdbc.write_remote(people(spark, *((n, "a") for n in range(9))), connection, "people")
-    target = Table(spark, tmp_path)
-    bulk.copy_remote_table(connection, "people", target, columns=["fname"], limit=2)
-    assert_rows(target.read(), [("a",), ("a",)])
+    copied = table_jobs.import_remote(spark, tmp_path, connection.url, "people", ["fname"], limit=2)
+    assert_rows(copied, [("a",), ("a",)])
 
 
 def test_readers_get_similar_shares_despite_far_out_ids(spark, connection):

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from opslake import duckdb_sql
-from opslake.cli import all_jobs
+from opslake.cli import export_jobs
 from opslake.defaults import PEOPLE_KEY
 from opslake.errors import AlreadyExistsError, SchemaError
 from opslake.operators.compare import net_surplus
@@ -27,11 +27,13 @@ from opslake.streaming.sinks import BatchTable
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.datasets import at, deliver, people, record, table_of
 
-STREAM_JOBS = [name for name, job in all_jobs().items() if job.__module__ == jobs.__name__]
+STREAM_JOBS = [name for name, job in export_jobs().items() if job.__module__ == jobs.__name__]
 
 
 def event(event_id, seconds, name="rpc_completed", document=None, **fields):
-    content = "".join(f'<data name="{key}"><value>{text}</value></data>' for key, text in fields.items())
+    content = "".join(
+        f'<data name="{key}"><value>{text}</value></data>' for key, text in fields.items()
+    )
     return dict(
         event_id=event_id,
         server_name="s",
@@ -66,7 +68,7 @@ def test_rows_in_random_order_over_several_runs(spark, scrambled_data, tmp_path,
             rows = pq.read_table(export_path(scrambled_data, export))
             chosen = random.Random(turn).sample(range(rows.num_rows), rows.num_rows // 2)
             deliver(tmp_path, export, rows.take(chosen))
-        result = all_jobs()[name](spark, str(tmp_path), work_dir=str(tmp_path / "work"))
+        result = export_jobs()[name](spark, str(tmp_path), work_dir=str(tmp_path / "work"))
     assert not result.isEmpty()
     assert_matches_sql(result, duckdb_sql.statements()[name], str(tmp_path))
 
@@ -89,7 +91,7 @@ def test_a_crash_after_each_single_write(spark, small_data, tmp_path, monkeypatc
             deliver(tmp_path, export, pq.read_table(export_path(small_data, export))[turn::2])
         for crashes in count():
             try:
-                result = all_jobs()[name](spark, str(tmp_path), work_dir=str(tmp_path / "work"))
+                result = export_jobs()[name](spark, str(tmp_path), work_dir=str(tmp_path / "work"))
                 break
             except StreamingQueryException as failure:
                 assert "power cut" in str(failure) and crashes < 5
@@ -169,7 +171,9 @@ def test_an_event_that_did_not_fit_bars_older_small_ones(spark, tmp_path):
         assert rows_of(buffers.read(), "event_id") == [(9,)]
         arrive((1, 1), (9, 6), (11, 3))
         running.processAllAvailable()
-        assert_rows(buffers.read().select("position", "event_id", "buffered_bytes"), [(1, 11, 3), (2, 9, 9)])
+        assert_rows(
+            buffers.read().select("position", "event_id", "buffered_bytes"), [(1, 11, 3), (2, 9, 9)]
+        )
     finally:
         running.stop()
 
@@ -178,7 +182,9 @@ def test_context_fields_can_be_chosen_per_event_name(run, tmp_path):
     seen = dict(server_name="s", captured_at=at(), session_id=51, login_name="ann", host_name="h")
     deliver(tmp_path, SESSIONS, [seen, {**seen, "captured_at": at(2), "login_name": "later"}])
     rows = [event(1, 0), event(2, 1, "wait_info"), event(3, -1)]
-    found = run(jobs.stream_session_context, EVENTS, rows, fields_by_event={"wait_info": ["host_name"]})
+    found = run(
+        jobs.stream_session_context, EVENTS, rows, fields_by_event={"wait_info": ["host_name"]}
+    )
     assert_rows(
         found.select("event_id", "login_name", "host_name"),
         [(1, "ann", "h"), (2, None, "h"), (3, None, None)],
@@ -204,7 +210,9 @@ def test_changes_wait_for_their_commit_and_old_ones_revive_nothing(spark, tmp_pa
     with pytest.raises(SchemaError):
         Article(log.schema, key=())
     article = Article(log.schema, PEOPLE_KEY)
-    distributor, replica = Distributor(spark, tmp_path / "hub", article), Replica(spark, tmp_path / "east", article)
+    distributor, replica = Distributor(spark, tmp_path / "hub", article), Replica(
+        spark, tmp_path / "east", article
+    )
     replica.initialize(people(spark, (1, "b"), (1, "a"), (None, "c")), keyed=True)
     distributor.start(log, [replica], UNTIL_IDLE).awaitTermination()
     assert_rows(replica.set_aside.read().select("fname"), zip("bc"))
