@@ -6,9 +6,9 @@ and `action` children. The standard library's C parser is exact on all of these
 documents are parsed with it, one Arrow batch at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import UTC, datetime
-from xml.etree import ElementTree
+from xml.etree.ElementTree import Element, ParseError, fromstring
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -25,21 +25,22 @@ _PAIRS = "array<struct<name: string, value: string>>"
 _ARROW_PAIRS = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
 
 
-def _root(document: str | None) -> ElementTree.Element | None:
-    try:
-        return ElementTree.fromstring(document) if document else None
-    except ElementTree.ParseError:
-        return None
+def _roots(documents: pa.Array) -> Iterator[Element | None]:
+    for document in documents.to_pylist():
+        try:
+            yield fromstring(document) if document else None
+        except ParseError:
+            yield None
 
 
-def _own_text(value: ElementTree.Element) -> str | None:
+def _own_text(value: Element) -> str | None:
     if len(value) == 0:
         return value.text or None
     text = (value.text or "") + "".join(child.tail or "" for child in value)
     return text if text.strip() else None
 
 
-def _fields(root: ElementTree.Element) -> list[tuple[str | None, str | None]]:
+def _values(root: Element) -> list[tuple[str | None, str | None]]:
     return [
         (field.get("name"), _own_text(value))
         for field in root
@@ -48,11 +49,19 @@ def _fields(root: ElementTree.Element) -> list[tuple[str | None, str | None]]:
     ]
 
 
-def _texts(document: str | None, greatest: bool) -> dict[str, str | None]:
-    root = _root(document)
-    fields = [] if root is None else _fields(root)
-    weakest_first = sorted(fields, key=lambda field: field[1] or "") if greatest else fields[::-1]
-    return {name: text for name, text in weakest_first if name is not None}
+def _first_texts(root: Element, names: Collection[str]) -> dict[str, str | None]:
+    texts = {}
+    for field in root:
+        name = field.get("name")
+        if name in names and name not in texts and field.tag in _FIELD_TAGS:
+            value = field.find("value")
+            texts[name] = None if value is None else _own_text(value)
+    return texts
+
+
+def _greatest_texts(root: Element) -> dict[str, str | None]:
+    ascending = sorted(_values(root), key=lambda pair: pair[1] or "")
+    return {name: text for name, text in ascending if name is not None}
 
 
 def _utc_time(text: str | None) -> datetime | None:
@@ -74,8 +83,8 @@ def parse_event(document: ColumnOrName) -> Column:
         events = [
             (None, None, None)
             if root is None
-            else (root.get("name"), _utc_time(root.get("timestamp")), _fields(root))
-            for root in map(_root, documents.to_pylist())
+            else (root.get("name"), _utc_time(root.get("timestamp")), _values(root))
+            for root in _roots(documents)
         ]
         layout = {"name": pa.string(), "timestamp": pa.timestamp("us"), "fields": _ARROW_PAIRS}
         return pa.array(events, pa.struct(layout))
@@ -90,9 +99,12 @@ def event_fields(document: ColumnOrName, names: Sequence[str], greatest: bool =
     """
     names = list(names)
 
+    def choose(root: Element) -> dict[str, str | None]:
+        return _greatest_texts(root) if greatest else _first_texts(root, names)
+
     @F.arrow_udf(StructType([StructField(name, StringType()) for name in names]))
     def read_fields(documents: pa.Array) -> pa.Array:
-        texts = [_texts(document, greatest) for document in documents.to_pylist()]
+        texts = [{} if root is None else choose(root) for root in _roots(documents)]
         return pa.array(texts, pa.struct([(name, pa.string()) for name in names]))
 
     return read_fields(document)
@@ -103,7 +115,7 @@ def event_cells(document: ColumnOrName) -> Column:
 
     @F.arrow_udf("map<string, string>")
     def read_cells(documents: pa.Array) -> pa.Array:
-        cells = [_texts(document, greatest=True) for document in documents.to_pylist()]
+        cells = [{} if root is None else _greatest_texts(root) for root in _roots(documents)]
         return pa.array(cells, pa.map_(pa.string(), pa.string()))
 
     return read_cells(document)
@@ -116,7 +128,7 @@ def root_attributes(document: ColumnOrName) -> Column:
     def read_attributes(documents: pa.Array) -> pa.Array:
         attributes = [
             None if root is None else [(key.rpartition("}")[2], text) for key, text in root.items()]
-            for root in map(_root, documents.to_pylist())
+            for root in _roots(documents)
         ]
         return pa.array(attributes, _ARROW_PAIRS)
 

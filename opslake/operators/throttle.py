@@ -7,6 +7,8 @@ timeline is cut into slices of many delays each, and decided in three steps:
    Only firings within its first delay can be the first one sent, and most of them end alike.
 2. Per alert, these short summaries are chained to find how each slice is really entered.
 3. In parallel, each slice is decided from its real entry.
+
+Firings at the same instant are counted beforehand, so a slice holds one entry per distinct instant.
 """
 
 from bisect import bisect_left
@@ -16,7 +18,6 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from opslake.functions.numbers import whole_quotient
 from opslake.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
 from opslake.session import ship_with_tasks
 
@@ -27,14 +28,16 @@ SHORTEST_SLICE_SECONDS = 3600
 _ALWAYS = -(2**63)
 
 
-def _endings(times: list[int], counts: list[int], delay: int) -> list[tuple[int, int, int]]:
+def _endings(
+    times: list[int], counts: list[int], delay: int, start: int
+) -> list[tuple[int, int, int]]:
     """Per way to end: the latest first-sent time that leads to it, and the state it leaves."""
     last_sent = list(range(len(times)))
     for place in reversed(range(len(times))):
         following = bisect_left(times, times[place] + delay)
         if following < len(times):
             last_sent[place] = last_sent[following]
-    last_sent = last_sent[: bisect_left(times, times[0] + delay) + 1]
+    last_sent = last_sent[: bisect_left(times, start + delay) + 1]
     seen = list(accumulate(counts, initial=0))
     return [
         (times[place], times[last] + delay, seen[-1] - seen[last] - 1)
@@ -46,8 +49,8 @@ def _endings(times: list[int], counts: list[int], delay: int) -> list[tuple[int,
 def _entries(slices: list[Row]) -> list[tuple[int, int, int]]:
     """Per slice: from when it may send, and how many firings are suppressed as it begins."""
     entries, open_at, suppressed = [], _ALWAYS, 0
-    for number, firings, endings in slices:
-        entries.append((number, open_at, suppressed))
+    for start, firings, endings in slices:
+        entries.append((start, open_at, suppressed))
         reached = (state for entry, *state in endings if entry >= open_at)
         open_at, suppressed = next(reached, (open_at, suppressed + firings))
     return entries
@@ -83,13 +86,14 @@ def throttle(firings: DataFrame, alert: Sequence[str]) -> DataFrame:
     moments = firings.groupBy(*alert, epoch_micros("ts").alias("time")).agg(
         F.min("line_id").alias("line_id"), F.count("*").alias("count")
     )
-    slices = moments.groupBy(*alert, whole_quotient("time", width).alias("slice")).agg(
+    start = F.col("time") - F.pmod("time", width)
+    slices = moments.groupBy(*alert, start.alias("slice")).agg(
         F.sort_array(F.collect_list(F.struct("time", "line_id", "count"))).alias("moments"),
         F.sum("count").alias("firings"),
     )
     timeline = (F.col("moments.time"), F.col("moments.count"), delay)
     entered = (
-        slices.withColumn("endings", endings(*timeline))
+        slices.withColumn("endings", endings(*timeline, "slice"))
         .groupBy(*alert)
         .agg(F.sort_array(F.collect_list(F.struct("slice", "firings", "endings"))).alias("slices"))
         .select(*alert, F.inline(entries("slices")))

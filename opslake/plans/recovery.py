@@ -14,7 +14,7 @@ from opslake.errors import BrokenChainError
 from opslake.functions.times import EPOCH, moment, next_multiple
 from opslake.operators import changes
 from opslake.operators.compare import require_same_rows
-from opslake.operators.joins import skew_join
+from opslake.operators.joins import skew_join, within_range_of
 from opslake.plans.backups import DIFFERENTIAL, FULL, LOG, BackupSet, BackupStore
 from opslake.sources import files
 from opslake.sources.tables import Table, Version
@@ -85,23 +85,30 @@ class TableRecovery:
         `since` to start a chain at a differential rather than at the previous log backup.
         """
         until -= (until - EPOCH) % interval
-        earlier = self.backed_up_log()
-        whole_log = log if earlier is None else log.unionByName(earlier.select(*log.columns))
-        commits = changes.commit_times(whole_log).where(F.col("committed_at") <= moment(until))
+        commits = self._commit_times(log).where(F.col("committed_at") <= moment(until))
         if since is not None:
             commits = commits.where(F.col("committed_at") > moment(since))
-        if earlier is not None:
-            since = max(since or datetime.min, *(backup.until for backup in self.store.sets(LOG)))
         due = commits.withColumn("backup_time", next_multiple("committed_at", interval))
         records = skew_join(self.retained_log(log), due, ["txn_id"])
         together = records.hint("rebalance", "backup_time")
         by_time = together.sortWithinPartitions("backup_time", "lsn")
-        return self.store.add(LOG, {self._name: by_time}, since=since, until=until)
+        reached = [time for time in (since, *(one.until for one in self.store.sets(LOG))) if time]
+        start = max(reached, default=None)
+        return self.store.add(LOG, {self._name: by_time}, since=start, until=until)
+
+    def _commit_times(self, log: DataFrame) -> DataFrame:
+        """A late change may belong to a transaction whose commit was backed up long ago."""
+        earlier = self.backed_up_log()
+        if earlier is not None:
+            log = log.unionByName(earlier.where(within_range_of(log, "txn_id")).select(log.columns))
+        return changes.commit_times(log)
 
     def retained_log(self, log: DataFrame) -> DataFrame:
         """Each record that no log backup holds yet, once."""
         earlier = self.backed_up_log()
-        return (log if earlier is None else log.join(earlier, "lsn", "anti")).distinct()
+        if earlier is not None:
+            log = log.join(earlier.where(within_range_of(log, "lsn")), "lsn", "anti")
+        return log.distinct()
 
     def chain_to(self, stop_at: datetime) -> list[BackupSet]:
         """The latest full backup, its last differential by `stop_at`, and the log sets after."""

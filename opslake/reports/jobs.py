@@ -101,7 +101,7 @@ def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workload_summary(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The kinds of statement that take up most of each server's time."""
-    return traces.workload_summary(read_export(spark, data_dir, TRACE), top)
+    return traces.workload_summary(read_export(spark, data_dir, TRACE, spread=True), top)
 
 
 def layout_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def event_wide_report(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def captured_field_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields were found in the raised events of each name."""
-    return events.captured_field_names(read_export(spark, data_dir, EVENTS))
+    return events.captured_field_names(read_export(spark, data_dir, EVENTS, spread=True))
 
 
 def ring_buffer_summary(
@@ -398,7 +398,8 @@ def missing_index_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tuning_advisor(spark: SparkSession, data_dir: str, per_table: int = 3) -> DataFrame:
     """The set of new indexes that saves the traced statements most time, and how much."""
-    return tuning.recommend_indexes(*read_exports(spark, data_dir, TRACE, OBJECTS), per_table)
+    trace = read_export(spark, data_dir, TRACE, spread=True)
+    return tuning.recommend_indexes(trace, read_export(spark, data_dir, OBJECTS), per_table)
 
 
 def empty_tables(spark: SparkSession, data_dir: str) -> DataFrame:

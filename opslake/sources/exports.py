@@ -25,9 +25,24 @@ def read_files(spark: SparkSession, pattern: str, export: Export) -> DataFrame:
     return spark.read.schema(export.schema).parquet(pattern)
 
 
-def read_export(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
-    """Read one export of a data folder."""
-    return read_files(spark, export_path(data_dir, export), export)
+def _over_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_small = files.size_in_bytes(spark, path) < cores * ROW_GROUP_BYTES
+    return rows.repartition(cores) if is_small and files.file_count(spark, path) < cores else rows
+
+
+def read_export(
+    spark: SparkSession, data_dir: str, export: Export, spread: bool = False
+) -> DataFrame:
+    """Read one export of a data folder.
+
+    Use `spread` before costly per-row work: an export too small to give each core a file or a row
+    group is then dealt out to all cores. A larger one is never shuffled for this.
+    """
+    path = export_path(data_dir, export)
+    rows = read_files(spark, path, export)
+    return _over_all_cores(rows, path) if spread else rows
 
 
 def read_exports(spark: SparkSession, data_dir: str, *exports: Export) -> list[DataFrame]:
@@ -42,21 +57,14 @@ def stream_export(
     files_per_batch: int | None = None,
     spread: bool = False,
 ) -> DataFrame:
-    """Read an export as a stream of the files that arrive in it.
-
-    Use `spread` before costly per-row work: an export too small to give each core a row group is
-    then dealt out to all cores. A larger one is never shuffled for this.
-    """
+    """Read an export as a stream of the files that arrive in it; see `read_export`."""
     reader = spark.readStream.schema(export.schema).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path has to be a folder, whereas a pattern may also match a single file.
     path = export_path(data_dir, export)
     stream = reader.parquet(path.removesuffix("parquet") + "{parquet}")
-    cores = spark.sparkContext.defaultParallelism
-    if spread and files.size_in_bytes(spark, path) < cores * ROW_GROUP_BYTES:
-        return stream.repartition(cores)
-    return stream
+    return _over_all_cores(stream, path) if spread else stream
 
 
 def check_schema(spark: SparkSession, data_dir: str, export: Export) -> None:

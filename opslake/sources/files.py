@@ -32,6 +32,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    """The number of files at or below a path."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getFileCount()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = _resolve(spark, folder)

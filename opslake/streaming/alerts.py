@@ -100,7 +100,7 @@ class AlertThrottle:
 
     def _revise(self, lines: DataFrame, stage: Stager) -> DataFrame:
         """The sent firings to add (`surplus` 1) and to withdraw (-1) on account of new lines."""
-        place, sent = F.struct("ts", "line_id"), self._sent.read()
+        place, sent = F.struct("ts", "line_id"), self._sent.read().where(F.col("delay") > 0)
         touched = self._delayed(lines).groupBy(*ALERT).agg(F.min(place).alias("earliest_new"))
         last_settled = F.max(F.when(F.isnotnull("ts") & (place < F.col("earliest_new")), place))
         restarts = stage(
@@ -109,10 +109,11 @@ class AlertThrottle:
             .agg(F.coalesce(last_settled, "earliest_new").alias("restart"))
         )
         oldest = restarts.agg(F.min("restart.ts").cast("string")).first()[0]
-        recent = self._inbox.read().where(F.col("ts") >= F.lit(oldest).cast("timestamp_ntz"))
+        is_recent = F.col("ts") >= F.lit(oldest).cast("timestamp_ntz")
+        recent = self._inbox.read().where(is_recent)
         fired = skew_join(self._delayed(recent), restarts, ALERT)
         replayed = fired.where(place >= F.col("restart"))
-        withdrawn = sent.withColumn("surplus", F.lit(-1))
+        withdrawn = sent.where(is_recent).withColumn("surplus", F.lit(-1))
         both = skew_join(self._send(replayed).unionByName(withdrawn), restarts, ALERT)
         return net_surplus(both.where(place >= F.col("earliest_new")).select(*sent.columns))
 

@@ -17,11 +17,11 @@ from pyspark.sql.types import StructType
 from opslake.errors import SchemaError
 from opslake.operators import changes
 from opslake.operators.constraints import enforce_key
-from opslake.operators.joins import skew_join
+from opslake.operators.joins import skew_join, within_range_of
 from opslake.session import side_by_side
 from opslake.sources.tables import Table
 from opslake.sources.workspace import temporary_stages
-from opslake.streaming.runner import CONTINUOUSLY, Pacing, start_batches, within_range_of
+from opslake.streaming.runner import CONTINUOUSLY, Pacing, start_batches
 from opslake.streaming.sinks import BatchTable, with_batch_id
 
 

@@ -3,12 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from opslake.functions.times import epoch_micros
+from opslake.operators.joins import within_range_of
 from opslake.sources.workspace import temporary_stages
 from opslake.streaming.sinks import BatchTable, with_batch_id
 
@@ -42,11 +43,6 @@ def start_batches(
     return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
-def within_range_of(rows: DataFrame, column: str) -> Column:
-    """A filter to the span of an id column in these rows, by which Parquet skips older data."""
-    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
-
-
 class Inbox:
     """A table of the distinct rows of a stream, which tells each batch's new rows from repeats.
 

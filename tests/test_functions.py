@@ -152,7 +152,7 @@ def test_event_times_are_read_as_utc(apply):
 
 def test_repeated_fields_go_by_document_order_or_by_greatest_text(apply):
     document = (
-        '<event><action name="f"><value/></action><data name="f"><value>9</value></data>'
+        '<event><action name="f"><text/></action><data name="f"><value>9</value></data>'
         '<data name="f"><value>10</value></data><data><value>unnamed</value></data></event>'
     )
     assert apply(lambda x: xml.event_fields(x, ["f", "F"]), "string", document) == [

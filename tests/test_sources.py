@@ -177,8 +177,7 @@ def connection(spark):
     spark._jvm.java.lang.System.setProperty(
         "derby.stream.error.method", "java.io.Writer.nullWriter"
     )
-    embedded = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    return jdbc.Connection(f"jdbc:derby:memory:{uuid4().hex};create=true", embedded)
+    return jdbc.Connection(f"jdbc:derby:memory:{uuid4().hex};create=true")
 
 
 @pytest.mark.parametrize("connections", [1, 5])
