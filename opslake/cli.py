@@ -40,6 +40,10 @@ def all_jobs() -> dict[str, Job]:
     return {**export_jobs(), **_jobs_of(table_jobs)}
 
 
+def _options_of(job: Job) -> dict[str, inspect.Parameter]:
+    return dict(list(inspect.signature(job).parameters.items())[2:])
+
+
 def _parse_value(text: str, kind: Any) -> Any:
     if kind is str or (kind == str | None and text != "null"):
         return text
@@ -50,7 +54,7 @@ def _parse_value(text: str, kind: Any) -> Any:
 
 def parse_options(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     """Turn `name=value` texts into a job's arguments: plain text, an ISO time, or else JSON."""
-    parameters = dict(list(inspect.signature(job).parameters.items())[2:])
+    parameters = _options_of(job)
     texts = dict(assignment.partition("=")[::2] for assignment in assignments)
     if unknown := sorted(texts.keys() - parameters.keys()):
         raise ValueError(f"{job.__name__} has no option {unknown}, only {list(parameters)}")
@@ -64,6 +68,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="opslake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
+    describe = commands.add_parser("describe", help="explain one job and its options")
+    describe.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     run.add_argument("folder", help="the folder of the exports, or of the table to act on")
@@ -73,14 +79,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    parser = _parser()
-    arguments = parser.parse_args(argv)
-    if arguments.command == "list":
-        for name, job in sorted(all_jobs().items()):
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
-        return
+def _describe(job: Job) -> None:
+    print(inspect.getdoc(job), end="\n\n")
+    for parameter in _options_of(job).values():
+        is_required = parameter.default is parameter.empty
+        print(f"  {parameter.name}", "(required)" if is_required else f"= {parameter.default!r}")
+
+
+def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
     try:
         options = parse_options(job, arguments.options)
@@ -94,3 +100,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(arguments.out)
     else:
         result.show(truncate=40)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command line."""
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if arguments.command == "list":
+        for name, job in sorted(all_jobs().items()):
+            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+    elif arguments.command == "describe":
+        _describe(all_jobs()[arguments.job])
+    else:
+        _run(parser, arguments)

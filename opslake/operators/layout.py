@@ -1,6 +1,7 @@
 """Sort rows into files by key, and measure how far a set of files is from that order."""
 
 from collections.abc import Sequence
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,26 @@ def with_row_address(stored: DataFrame) -> DataFrame:
     return stored.withColumns({"_file_id": file_id(), "_row_index": F.col("_metadata.row_index")})
 
 
+def first_rows(stored: DataFrame, count: int) -> DataFrame:
+    """That many rows from the start of a stored table's files, still spread over their tasks.
+
+    `limit` would read as many from every file and pass them through one task. Here ever more
+    files are counted until they suffice, and only those are read.
+    """
+    path, names = F.col("_metadata.file_path"), sorted(map(basename, stored.inputFiles()))
+    counts, tried = {}, 0
+    while sum(counts.values()) < count and tried < len(names):
+        more, tried = names[tried : tried * 4 + 1], tried * 4 + 1
+        chosen = stored.where(F.col("_metadata.file_name").isin(more))
+        counts.update(sorted(chosen.groupBy(path).count().collect()))
+    for place, (file, rows) in enumerate(counts.items()):
+        if rows >= count:
+            needed = stored.where(path.isin(list(counts)[: place + 1]))
+            return needed.where((path != file) | (F.col("_metadata.row_index") < count))
+        count -= rows
+    return stored.where(path.isin(list(counts)))
+
+
 def in_key_order(addressed: DataFrame, key: Sequence[str], files: int | None = None) -> DataFrame:
     """Arrange rows into sorted partitions whose key ranges follow one another, nulls first.
 

@@ -41,7 +41,11 @@ from opslake.sources.workspace import work_folder
 
 
 def telemetry_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load all telemetry exports into a store by view and day, and count what came and stayed."""
+    """Load all telemetry exports into a store by view and day, and count what came and stayed.
+
+    Repeated rows are stored once and late ones under their own day, so reports can read a few days
+    or servers cheaply. Loading the same exports again adds nothing.
+    """
     store = TelemetryStore(spark, f"{work_folder(spark, work_dir)}/telemetry")
     accounts = side_by_side(spark, lambda view: store.load(data_dir, view), TELEMETRY)
     return reduce(DataFrame.unionByName, accounts)
@@ -54,7 +58,11 @@ def bulk_copy_round_trip(
     row_separator: str = "\n",
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Copy the people table into a second one by way of delimited text files."""
+    """Copy the people table into a second one by way of delimited text files.
+
+    Every value survives as it is. The copy is emptied first, and the load is refused if its row
+    count differs from the export's.
+    """
     folder, separators = work_folder(spark, work_dir), Separators(field_separator, row_separator)
     export = bulk.export_text(read_export(spark, data_dir, PEOPLE), f"{folder}/exports", separators)
     copy = Table(spark, f"{folder}/people_copy")
@@ -78,7 +86,10 @@ def bulk_query_export(
 def bulk_update_delete(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Rename three families and a range of ids, delete another range, and store the result."""
+    """Rename three families and a range of ids, delete another range, and store the result.
+
+    All statements run in one pass. The stored version notes how many rows each one affected.
+    """
     people_id = F.col("people_id")
     statements = {
         "rename_a": Update({"lname": "RENAMED_A"}, is_any_of("lname", "Dremmick")),
@@ -92,7 +103,10 @@ def bulk_update_delete(
 
 
 def identity_append(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Add the log's inserted names to a copy of people under new ids, and show the added rows."""
+    """Add the log's inserted names to a copy of people under new ids, and show the added rows.
+
+    The ids follow the table's highest one in log order, and omitted columns take their defaults.
+    """
     people, log = read_exports(spark, data_dir, PEOPLE, PEOPLE_LOG)
     table = Table(spark, f"{work_folder(spark, work_dir)}/people_numbered")
     if not table.exists():
@@ -108,7 +122,11 @@ def identity_append(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def filler_table_load(
     spark: SparkSession, data_dir: str, replace: bool = False, work_dir: str | None = None
 ) -> DataFrame:
-    """Fill a table from two template rows, each repeated once for every row of people."""
+    """Fill a table from two template rows, each repeated once for every row of people.
+
+    Such bulk is used to try out backups and file growth; it is generated in parallel, not row by
+    row.
+    """
     table = Table(spark, f"{work_folder(spark, work_dir)}/filler")
     table.declare("label string, row_id bigint, filler string", replace)
     filler = F.substring(F.repeat(F.lit("PAD"), 203), 1, 20)
@@ -183,7 +201,11 @@ def verified_full_backup(
 def differential_backup(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Back up how people differs from its full backup once the log is applied, and list that."""
+    """Back up how people differs from its full backup once the log is applied, and list that.
+
+    The full backup is taken on the first run. The job fails unless it and the differential together
+    give the current table.
+    """
     people, log = read_exports(spark, data_dir, PEOPLE, PEOPLE_LOG)
     recovery = _people_recovery(spark, work_folder(spark, work_dir))
     if not recovery.store.sets():
@@ -196,7 +218,11 @@ def differential_backup(
 def log_backup(
     spark: SparkSession, data_dir: str, until: datetime = LAST_NOON, work_dir: str | None = None
 ) -> DataFrame:
-    """Take the half-hourly log backups that are due, keep the rest of the log, and count both."""
+    """Take the half-hourly log backups that are due, keep the rest of the log, and count both.
+
+    One row per backup time, and one with a null time for the changes that are not backed up yet
+    because they have not committed by then.
+    """
     log, folder = read_export(spark, data_dir, PEOPLE_LOG), work_folder(spark, work_dir)
     recovery, retained = _people_recovery(spark, folder), Table(spark, f"{folder}/retained_log")
     backup = recovery.log_backup(log, until)
@@ -212,7 +238,11 @@ def point_in_time_restore(
     log_until: datetime = NOW,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Take a full, a differential and a log backup of people, and restore a moment from them."""
+    """Take a full, a differential and a log backup of people, and restore a moment from them.
+
+    The result holds exactly the transactions that had committed by `stop_at`, which is how a
+    mistake made just after that moment is undone.
+    """
     people, log = read_exports(spark, data_dir, PEOPLE, PEOPLE_LOG)
     folder = work_folder(spark, work_dir)
     recovery, restored = _people_recovery(spark, folder), Table(spark, f"{folder}/people_restored")
@@ -242,7 +272,10 @@ def maintenance_plan(
     history_cutoff: datetime = HISTORY_CUTOFF,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Check, rebuild, describe and back up people, then clean the backup history."""
+    """Check, rebuild, describe and back up people, then clean the backup history.
+
+    Running it again under the same `run_name` finishes an interrupted run; a new name starts anew.
+    """
     people, backup_sets = read_exports(spark, data_dir, PEOPLE, BACKUP_SETS)
     folder = work_folder(spark, work_dir)
     plan = MaintenancePlan(PEOPLE.name, people, "people_id", backup_sets, history_cutoff, folder)
@@ -274,7 +307,11 @@ def snapshot_replication(
 def merge_replication(
     spark: SparkSession, data_dir: str, sites: Sequence[str] = SITES, work_dir: str | None = None
 ) -> DataFrame:
-    """Merge all sites' changes into each site's people table, and show who won each id."""
+    """Merge all sites' changes into each site's people table, and show who won each id.
+
+    The latest change of an id wins. Changes that lost to a different outcome go to a conflict
+    table.
+    """
     people, log = read_exports(spark, data_dir, PEOPLE, PEOPLE_LOG)
     folder = work_folder(spark, work_dir)
     tables = [Table(spark, f"{folder}/merged/{site}") for site in sites]

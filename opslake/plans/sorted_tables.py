@@ -14,6 +14,8 @@ from opslake.operators.joins import skew_join
 from opslake.operators.statistics import comparable
 from opslake.sources.tables import Part, Table, Version, part_path
 
+POINT_LOOKUP_ROWS = 100
+
 
 class SortedTable:
     """A table whose files are sorted by a key, ignoring case, and cover consecutive key ranges.
@@ -105,10 +107,27 @@ class SecondaryIndex(SortedTable):
         entries = self.lookup(*values)
         if set(columns) <= set(entries.columns):
             return entries.select(*columns)
-        files = [file for (file,) in entries.select("_file_id").distinct().collect()]
-        candidates = layout.with_row_address(base.where(layout.file_id().isin(files)))
+        candidates = layout.with_row_address(base.where(_may_hold(entries, base.columns)))
         return candidates.join(entries, list(layout.ROW_ADDRESS), "semi").select(*columns)
 
 
+def _may_hold(entries: DataFrame, base_columns: Sequence[str]) -> Column:
+    """A filter that the entries' base rows pass, and by which Parquet can skip other data.
+
+    It names their files. If they are few it names their values too, which skips pages as well.
+    """
+    few = entries.take(POINT_LOOKUP_ROWS + 1)
+    if len(few) > POINT_LOOKUP_ROWS:
+        files = entries.select("_file_id").distinct().collect()
+        return layout.file_id().isin([file for (file,) in files])
+    known = {"_file_id": layout.file_id()} | {
+        name: F.col(name)
+        for name, kind in entries.dtypes
+        if name in base_columns and kind in ("int", "bigint", "string")
+    }
+    values = {name: {entry[name] for entry in few} for name in known}
+    return all_hold(known[name].isin(values[name]) for name in known if None not in values[name])
+
+
 def _digest(stored: DataFrame) -> str:
     return hashlib.sha256("\n".join(sorted(stored.inputFiles())).encode()).hexdigest()

@@ -6,10 +6,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from opslake.operators.constraints import ColumnRule
-from opslake.operators.layout import table_disorder
+from opslake.operators.layout import first_rows, table_disorder
 from opslake.plans import bulk, compaction, integrity
 from opslake.sources.delimited import Separators
 from opslake.sources.jdbc import Connection
+from opslake.sources.literals import literal_rows
 from opslake.sources.tables import Table
 
 
@@ -47,6 +48,21 @@ def import_text(
     )
 
 
+def export_text(
+    spark: SparkSession,
+    table_dir: str,
+    folder: str,
+    top: int | None = None,
+    field_separator: str = "\t",
+    row_separator: str = "\n",
+) -> DataFrame:
+    """Write a table, or any `top` rows of it, as delimited text under a folder."""
+    rows = Table(spark, table_dir).read()
+    chosen = rows if top is None else first_rows(rows, top)
+    export = bulk.export_text(chosen, folder, Separators(field_separator, row_separator))
+    return literal_rows(spark, [(export.path, export.rows)], "path string, rows long")
+
+
 def import_remote(
     spark: SparkSession,
     table_dir: str,

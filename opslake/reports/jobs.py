@@ -64,12 +64,20 @@ logger = logging.getLogger(__name__)
 def autogrowth_report(
     spark: SparkSession, data_dir: str, databases: Sequence[str] | None = ("auto", "auto2")
 ) -> DataFrame:
-    """Which files grew or shrank on their own, when, by how much and how slowly."""
+    """Which files grew or shrank on their own, when, by how much and how slowly.
+
+    Work on a database waits while one of its files grows, so frequent or slow growths point to a
+    poor size or growth setting. One row per resize; `databases=None` covers all databases.
+    """
     return traces.autogrowth_report(read_export(spark, data_dir, TRACE), databases)
 
 
 def growth_time_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each server's moments of file resizing, numbered from the newest and banded for display."""
+    """Each server's moments of file resizing, numbered from the newest and banded for display.
+
+    Resizes at the same instant share a number, which shows the files that grew together. Each row
+    also names the first file of its trace, from which the whole trace can be opened.
+    """
     return traces.growth_time_bands(read_export(spark, data_dir, TRACE))
 
 
@@ -81,7 +89,11 @@ def slow_query_report(
     replace: bool = False,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Keep the slow trace rows as a table, and list those whose statement holds a phrase."""
+    """Keep the slow trace rows as a table, and list those whose statement holds a phrase.
+
+    The table is much smaller than the trace, so further questions can be put to it cheaply. An
+    existing one is kept, and the job fails, unless `replace` is set.
+    """
     saved = Table(spark, f"{work_folder(spark, work_dir)}/slow_trace")
     saved.create(traces.slow_rows(read_export(spark, data_dir, TRACE), min_duration_us), replace)
     return traces.slow_query_report(saved.read(), phrase)
@@ -90,17 +102,27 @@ def slow_query_report(
 def login_audit_report(
     spark: SparkSession, data_dir: str, login: str = "tom", verb: str = "delete"
 ) -> DataFrame:
-    """The traced statements in which one login used a verb."""
+    """The traced statements in which one login used a verb.
+
+    Answers questions such as who deleted rows, from which application and in which session.
+    """
     return traces.login_audit_report(read_export(spark, data_dir, TRACE), login, verb)
 
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What counts as a usual and as a slow statement, per server and application."""
+    """What counts as a usual and as a slow statement, per server and application.
+
+    The median and the 95th and 99th percentiles are close estimates; the count and the longest
+    duration are exact. Use them to choose thresholds for captures.
+    """
     return traces.duration_percentiles(read_export(spark, data_dir, TRACE))
 
 
 def workload_summary(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The kinds of statement that take up most of each server's time."""
+    """The kinds of statement that take up most of each server's time.
+
+    Tuning the few patterns at the top gains more than chasing single slow statements.
+    """
     return traces.workload_summary(read_export(spark, data_dir, TRACE, spread=True), top)
 
 
@@ -132,7 +154,11 @@ def event_shred(
 
 
 def event_wide_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the events with one column per field name that occurs, and list their cells."""
+    """Store the events with one column per field name that occurs, and list their cells.
+
+    The stored table is the one to query by hand. Since its columns depend on the data, the job
+    returns each of its rows in a fixed shape.
+    """
     wide, columns = events.widen_events(*read_exports(spark, data_dir, EVENTS, SERVERS))
     table = Table(spark, f"{work_folder(spark, work_dir)}/wide_events")
     table.replace(wide, field_columns=columns)
@@ -147,12 +173,19 @@ def captured_field_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def ring_buffer_summary(
     spark: SparkSession, data_dir: str, session_name: str = "LongRunningQuery"
 ) -> DataFrame:
-    """How a running capture's memory buffer is doing on each server."""
+    """How a running capture's memory buffer is doing on each server.
+
+    One row per counter in the buffer's header, such as events processed or dropped. Drops mean that
+    the buffer is too small for what is being captured.
+    """
     return events.ring_buffer_summary(read_export(spark, data_dir, SERVERS), session_name)
 
 
 def system_view_catalog(spark: SparkSession, data_dir: str, pattern: str = "dm_%") -> DataFrame:
-    """The management views and functions that each server has."""
+    """The management views and functions that each server has.
+
+    `pattern` is a LIKE pattern that ignores case, so its underscore stands for any character.
+    """
     return event_catalog.system_view_catalog(read_export(spark, data_dir, OBJECTS), pattern)
 
 
@@ -164,7 +197,11 @@ def package_modules(spark: SparkSession, data_dir: str) -> DataFrame:
 def package_objects(
     spark: SparkSession, data_dir: str, object_type: str | None = None, public_only: bool = False
 ) -> DataFrame:
-    """What each event package offers for building a capture."""
+    """What each event package offers for building a capture.
+
+    One row per event, action, target, predicate source or type. Private ones are for the server's
+    own use.
+    """
     servers = read_export(spark, data_dir, SERVERS)
     return event_catalog.package_objects(servers, object_type, public_only)
 
@@ -175,21 +212,31 @@ def event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channel and keyword under which each event is filed."""
+    """The channel and keyword under which each event is filed.
+
+    The channel says whom an event is meant for and the keyword which feature raises it, which
+    narrows the search for events worth capturing.
+    """
     return event_catalog.event_channels(read_export(spark, data_dir, SERVERS))
 
 
 def session_definition(
     spark: SparkSession, data_dir: str, session_name: str = "database size"
 ) -> DataFrame:
-    """The events, actions and targets that a named capture has on each server."""
+    """The events, actions and targets that a named capture has on each server.
+
+    Shows where a capture that should be the same everywhere has been set up differently.
+    """
     return event_catalog.session_definition(read_export(spark, data_dir, SERVERS), session_name)
 
 
 def trace_event_mapping(
     spark: SparkSession, data_dir: str, column_phrase: str = "completed"
 ) -> DataFrame:
-    """What to capture instead of an old trace event and its columns."""
+    """What to capture instead of an old trace event and its columns.
+
+    Helps to turn existing traces into captures; only columns whose name holds the phrase are shown.
+    """
     return event_catalog.trace_event_mapping(read_export(spark, data_dir, SERVERS), column_phrase)
 
 
@@ -197,56 +244,91 @@ def trace_event_mapping(
 
 
 def connection_counts(spark: SparkSession, data_dir: str, at_least: int = 1) -> DataFrame:
-    """From which addresses, programs and hosts each server's connections come."""
+    """From which addresses, programs and hosts each server's connections come.
+
+    An unusually large count in a capture usually means a client that leaks connections.
+    """
     return sessions.connection_counts(read_export(spark, data_dir, SESSIONS), at_least)
 
 
 def client_last_statement(
     spark: SparkSession, data_dir: str, program: str = "Management Studio"
 ) -> DataFrame:
-    """Who is connected with the administration client, and what they sent last."""
+    """Who is connected with the administration client, and what they sent last.
+
+    People working by hand bypass the applications' safeguards, so their statements deserve a look.
+    """
     inputs = read_exports(spark, data_dir, SESSIONS, PLAN_CACHE)
     return sessions.client_last_statement(*inputs, program)
 
 
 def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The process list of every capture."""
+    """The process list of every capture.
+
+    One row per session with its state, wait and blocker, how many others it blocks, and the locks
+    that it holds and awaits.
+    """
     return sessions.session_activity(*read_exports(spark, data_dir, SESSIONS, DATABASES))
 
 
 def wait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each server's waiting time goes."""
+    """Where each server's waiting time goes.
+
+    The kind of wait with the largest share names the resource that limits the server.
+    """
     return sessions.wait_summary(read_export(spark, data_dir, SESSIONS))
 
 
 def operation_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Progress and expected end of running backups, restores and compactions."""
+    """Progress and expected end of running backups, restores and compactions.
+
+    Times are counted from the capture in which the operation was seen.
+    """
     return sessions.operation_progress(read_export(spark, data_dir, SESSIONS))
 
 
 def expensive_queries(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """Each server's costliest cached queries, by five measures."""
+    """Each server's costliest cached queries, by five measures.
+
+    The measures are executions, processor time, reads, writes and mean duration; each has its own
+    ranking.
+    """
     return sessions.expensive_queries(read_export(spark, data_dir, PLAN_CACHE), top)
 
 
 def blocking_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which session waits for which, over what, and what both are running."""
+    """Which session waits for which, over what, and what both are running.
+
+    A wait is listed only if its object and both statements are still known. For all waits, see
+    `head_blockers`.
+    """
     inputs = read_exports(spark, data_dir, SESSIONS, DATABASES, OBJECTS, PLAN_CACHE)
     return blocking.blocking_report(*inputs)
 
 
 def lock_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which objects are locked, in which modes, and how often sessions queue for them."""
+    """Which objects are locked, in which modes, and how often sessions queue for them.
+
+    An object that is contended in many captures has a lasting problem rather than a passing one.
+    """
     return blocking.lock_hotspots(*read_exports(spark, data_dir, SESSIONS, OBJECTS))
 
 
 def head_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session that each blocked session is ultimately waiting for."""
+    """The session that each blocked session is ultimately waiting for.
+
+    Ending a session in the middle of a chain frees little; the head is the one to look at. Sessions
+    whose waits never end are marked as deadlocked.
+    """
     return blocking.head_blockers(read_export(spark, data_dir, SESSIONS))
 
 
 def deadlock_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions that wait for each other in a circle."""
+    """The sessions that wait for each other in a circle.
+
+    None of them can go on until one is ended. One row per circle, with the number of further
+    sessions that are stuck behind it.
+    """
     return blocking.deadlock_cycles(read_export(spark, data_dir, SESSIONS))
 
 
@@ -254,12 +336,19 @@ def deadlock_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counter_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counter samples that are outside their recommended limits."""
+    """The counter samples that are outside their recommended limits.
+
+    The limits cover processor use, memory pressure and locking, and compilations and page splits
+    relative to the batch rate. They are listed in `opslake.reports.counters`.
+    """
     return counters.counter_breaches(read_export(spark, data_dir, COUNTERS))
 
 
 def sustained_counter_runs(spark: SparkSession, data_dir: str, min_samples: int = 3) -> DataFrame:
-    """The periods in which a server's processors stayed overloaded."""
+    """The periods in which a server's processors stayed overloaded.
+
+    A single high sample is normal; several in a row mean that the server lacks processor capacity.
+    """
     samples = read_export(spark, data_dir, COUNTERS)
     return counters.sustained_counter_runs(samples, min_samples=min_samples)
 
@@ -267,7 +356,10 @@ def sustained_counter_runs(spark: SparkSession, data_dir: str, min_samples: int
 def disk_latency_report(
     spark: SparkSession, data_dir: str, mean_limit_ms: float = 15, peak_limit_ms: float = 30
 ) -> DataFrame:
-    """Each disk's daily latency, checked on average and at its worst."""
+    """Each disk's daily latency, checked on average and at its worst.
+
+    Reads and writes are judged apart, since they often fall short for different reasons.
+    """
     samples = read_export(spark, data_dir, COUNTERS)
     return counters.disk_latency_report(samples, mean_limit_ms, peak_limit_ms)
 
@@ -294,12 +386,19 @@ def counter_baseline(
 def counter_trend(
     spark: SparkSession, data_dir: str, forecast_at: datetime = NOW + WEEK
 ) -> DataFrame:
-    """Where each server's main counters are heading."""
+    """Where each server's main counters are heading.
+
+    Fits a straight line to processor use, batch rate and page life, to see a shortage coming.
+    """
     return counters.counter_trend(read_export(spark, data_dir, COUNTERS), forecast_at)
 
 
 def file_io_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read and write rates and response times of each database file."""
+    """Read and write rates and response times of each database file.
+
+    The servers only report totals since their start. This gives one row per interval between two
+    readings, leaving out those with a restart in them.
+    """
     return counters.file_io_rates(read_export(spark, data_dir, COUNTERS))
 
 
@@ -310,7 +409,10 @@ def mirror_history(
     end: datetime = NOW,
     database: str | None = None,
 ) -> DataFrame:
-    """How much log each mirror had yet to receive and to restore, over a period."""
+    """How much log each mirror had yet to receive and to restore, over a period.
+
+    Unsent log is what a failure would lose; unrestored log is what a failover would wait for.
+    """
     return counters.mirror_history(read_export(spark, data_dir, COUNTERS), start, end, database)
 
 
@@ -325,7 +427,11 @@ def error_log_search(
     first_phrase: str | None = "starting",
     second_phrase: str | None = "MSDB",
 ) -> DataFrame:
-    """The lines of one log, on all servers, that hold two phrases."""
+    """The lines of one log, on all servers, that hold two phrases.
+
+    Archive 0 is the current log. Kind 1 is the server's log and 2 the job agent's. A phrase of
+    `None` matches every line.
+    """
     lines = read_export(spark, data_dir, ERROR_LOG)
     return logs.error_log_search(lines, archive, kind, first_phrase, second_phrase)
 
@@ -336,23 +442,36 @@ def job_error_report(
     phrase: str = "Operating system error",
     category: int = logs.LOG_SHIPPING_CATEGORY,
 ) -> DataFrame:
-    """The errors that log shipping jobs have met."""
+    """The errors that log shipping jobs have met.
+
+    Operating system errors there, such as an unreachable share, are the usual reason why a standby
+    falls behind.
+    """
     inputs = read_exports(spark, data_dir, ERROR_LOG, SERVERS)
     return logs.job_error_report(*inputs, phrase, category)
 
 
 def message_search(spark: SparkSession, data_dir: str, phrase: str = "shipping") -> DataFrame:
-    """The messages that a server can raise about a subject, and how serious they are."""
+    """The messages that a server can raise about a subject, and how serious they are.
+
+    Gives the message ids and severities on which to set up alerts.
+    """
     return logs.message_search(read_export(spark, data_dir, SERVERS), phrase)
 
 
 def alert_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serious errors of which no operator would hear."""
+    """The serious errors of which no operator would hear.
+
+    Every severity from 17 to 25 should have an enabled alert with an enabled recipient.
+    """
     return alerts.alert_coverage(*read_exports(spark, data_dir, SERVERS, ERROR_LOG))
 
 
 def mail_status_report(spark: SparkSession, data_dir: str, listing: str | None = None) -> DataFrame:
-    """Which notifications went out, are waiting or have failed."""
+    """Which notifications went out, are waiting or have failed.
+
+    An alert is of no use if its mail is stuck. `listing` is sent, unsent, failed or other.
+    """
     return logs.mail_status_report(read_export(spark, data_dir, SERVERS), listing)
 
 
@@ -366,13 +485,21 @@ def index_usage(
     views: bool = False,
     system_databases: bool = False,
 ) -> DataFrame:
-    """How much each index is read, against how much it costs in writes."""
+    """How much each index is read, against how much it costs in writes.
+
+    An index with many writes and few reads costs more than it gives. Heaps, views and system
+    databases are left out unless asked for.
+    """
     inputs = read_exports(spark, data_dir, OBJECTS, DATABASES)
     return indexes.index_usage(*inputs, heaps, views, system_databases)
 
 
 def unused_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indexes that nothing has touched."""
+    """The indexes that nothing has touched.
+
+    They take up space and backup time for nothing. Use is counted since the server's last start, so
+    check before dropping one.
+    """
     return indexes.unused_indexes(read_export(spark, data_dir, OBJECTS))
 
 
@@ -382,7 +509,10 @@ def redundant_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fragmentation_advice(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Which index partitions to rebuild, reorganize or leave alone."""
+    """Which index partitions to rebuild, reorganize or leave alone.
+
+    Above 30 percent fragmentation a rebuild pays, and above 5 percent the lighter reorganization.
+    """
     return indexes.fragmentation_advice(read_export(spark, data_dir, OBJECTS), table)
 
 
@@ -392,23 +522,38 @@ def index_key_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_index_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The searches in the traced workload that no index serves, costliest first."""
+    """The searches in the traced workload that no index serves, costliest first.
+
+    Each row proposes an index: the filtered columns as its key and the other selected columns
+    included. For a small set that works well together, see `tuning_advisor`.
+    """
     return indexes.missing_index_advice(*read_exports(spark, data_dir, TRACE, OBJECTS))
 
 
 def tuning_advisor(spark: SparkSession, data_dir: str, per_table: int = 3) -> DataFrame:
-    """The set of new indexes that saves the traced statements most time, and how much."""
+    """The set of new indexes that saves the traced statements most time, and how much.
+
+    Reads the statements' own text, and weighs each index against those that exist and against the
+    writes that it would slow. Gains are estimates from the model in `opslake.reports.tuning`.
+    """
     trace = read_export(spark, data_dir, TRACE, spread=True)
     return tuning.recommend_indexes(trace, read_export(spark, data_dir, OBJECTS), per_table)
 
 
 def empty_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables without any rows."""
+    """The tables without any rows.
+
+    They are either leftovers or the targets of a load that failed. Tables of unknown size are not
+    listed.
+    """
     return space.empty_tables(read_export(spark, data_dir, OBJECTS))
 
 
 def database_space_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How large each database and its log are, and how they are set to grow."""
+    """How large each database and its log are, and how they are set to grow.
+
+    A log that is nearly full is about to grow, or to stop the database if it cannot.
+    """
     return space.database_space_report(read_export(spark, data_dir, DATABASES))
 
 
@@ -421,14 +566,20 @@ def growth_setting_review(
 
 
 def log_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Into how many pieces each log is cut, and how many of them came from growing."""
+    """Into how many pieces each log is cut, and how many of them came from growing.
+
+    Many small growths leave many virtual log files, which slow down recovery and log backups.
+    """
     return space.log_segment_report(*read_exports(spark, data_dir, DATABASES, TRACE))
 
 
 def log_record_counts(
     spark: SparkSession, data_dir: str, start_lsn: int | None = None, end_lsn: int | None = None
 ) -> DataFrame:
-    """What the change log is made of, by site, operation and transaction outcome."""
+    """What the change log is made of, by site, operation and transaction outcome.
+
+    Shows who fills the log and how much of it is wasted on transactions that never commit.
+    """
     return space.log_record_counts(read_export(spark, data_dir, PEOPLE_LOG), start_lsn, end_lsn)
 
 
@@ -441,30 +592,47 @@ def open_transactions(spark: SparkSession, data_dir: str, now: datetime = NOW) -
 
 
 def permission_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every permission in every database, with who holds it and through which role."""
+    """Every permission in every database, with who holds it and through which role.
+
+    The listing for an access audit. Users without any permission appear too. It follows one level
+    of roles and does not weigh grants against denies; `effective_permissions` does both.
+    """
     inputs = read_exports(spark, data_dir, DATABASES, OBJECTS, SERVERS)
     return permissions.permission_report(*inputs)
 
 
 def effective_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each user may really do once grants, denies, revokes and nested roles are combined."""
+    """What each user may really do once grants, denies, revokes and nested roles are combined.
+
+    One row per object, user and permission, with how many principals grant and deny it.
+    """
     return permissions.effective_permissions(*read_exports(spark, data_dir, OBJECTS, DATABASES))
 
 
 def role_membership(spark: SparkSession, data_dir: str, role: str | None = None) -> DataFrame:
-    """Who belongs to each role, directly or through other roles."""
+    """Who belongs to each role, directly or through other roles.
+
+    Nested roles hide who really has a role's rights; `depth` tells how indirect a membership is.
+    """
     return permissions.role_membership(read_export(spark, data_dir, DATABASES), role)
 
 
 def login_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each server's logins and how many databases they can enter."""
+    """Each server's logins and how many databases they can enter.
+
+    A login that enters no database is a candidate for removal.
+    """
     return logins.login_inventory(*read_exports(spark, data_dir, SERVERS, DATABASES))
 
 
 def login_scripts(
     spark: SparkSession, data_dir: str, login: str | None = None, work_dir: str | None = None
 ) -> DataFrame:
-    """Write text files with the statements that re-create logins on another server."""
+    """Write text files with the statements that re-create logins on another server.
+
+    Keeping the security id and password hash means that moved databases keep their users. The files
+    hold password hashes, so guard `work_dir` accordingly.
+    """
     scripts = logins.login_scripts(read_export(spark, data_dir, SERVERS), login)
     if scripts.isEmpty():
         if login is not None:
@@ -476,7 +644,11 @@ def login_scripts(
 
 
 def orphaned_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The database users that no login leads to."""
+    """The database users that no login leads to.
+
+    This happens when a database moves to a server whose logins have other security ids.
+    `remap_orphans` repairs it.
+    """
     return logins.orphaned_users(*read_exports(spark, data_dir, DATABASES, SERVERS))
 
 
@@ -486,7 +658,11 @@ def remap_orphans(
     logins_by_user: Mapping[str, str] | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Store the principals with orphans tied to their logins again, and tell how each fared."""
+    """Store the principals with orphans tied to their logins again, and tell how each fared.
+
+    An orphan gets the security id of the login of its own name, or of the one that `logins_by_user`
+    gives for it, if there is exactly one such login.
+    """
     databases, servers = read_exports(spark, data_dir, DATABASES, SERVERS)
     table = Table(spark, f"{work_folder(spark, work_dir)}/principals")
     table.replace(logins.repaired_principals(databases, servers, logins_by_user))
@@ -497,12 +673,19 @@ def remap_orphans(
 
 
 def failover_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who would be locked out after a failover to a standby, and what to do beforehand."""
+    """Who would be locked out after a failover to a standby, and what to do beforehand.
+
+    Log shipping carries users but not logins. The remedy is to remap the user to a namesake on the
+    standby's server, or to transfer the login from the primary's.
+    """
     return logins.failover_orphans(*read_exports(spark, data_dir, DATABASES, SERVERS))
 
 
 def autoshrink_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The databases that break the rule against shrinking automatically."""
+    """The databases that break the rule against shrinking automatically.
+
+    Shrinking fragments indexes, and the files soon have to grow again.
+    """
     return policies.autoshrink_violations(*read_exports(spark, data_dir, DATABASES, SERVERS))
 
 
@@ -517,17 +700,26 @@ def naming_violations(
 
 
 def latest_backup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each database's newest backup is, and which databases have none."""
+    """Where each database's newest backup is, and which databases have none.
+
+    The device and position are what is needed to verify or restore it.
+    """
     return backup_history.latest_backup(*read_exports(spark, data_dir, DATABASES, BACKUP_SETS))
 
 
 def backup_contents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is on each backup medium."""
+    """What is on each backup medium.
+
+    One row per backup set with its files and size, next to the totals of its medium.
+    """
     return backup_history.backup_contents(read_export(spark, data_dir, BACKUP_SETS))
 
 
 def restore_chain(spark: SparkSession, data_dir: str, as_of: datetime = LAST_NOON) -> DataFrame:
-    """The backups that bring each database back to a moment, in the order to restore them."""
+    """The backups that bring each database back to a moment, in the order to restore them.
+
+    Copy-only and unfinished backups play no part. A database without a full backup has no chain.
+    """
     return backup_history.restore_chain(read_export(spark, data_dir, BACKUP_SETS), as_of)
 
 
@@ -548,12 +740,18 @@ def recovery_model_report(
 
 
 def replica_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each database still lacks before it can have a replica."""
+    """What each database still lacks before it can have a replica.
+
+    Log shipping, mirroring and replication all need full recovery and a full backup to start from.
+    """
     return backup_history.replica_readiness(*read_exports(spark, data_dir, DATABASES, BACKUP_SETS))
 
 
 def data_loss_exposure(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """How much work a failure of each database would lose, now and at the worst time so far."""
+    """How much work a failure of each database would lose, now and at the worst time so far.
+
+    Measured as the time between backups that could be restored, from the first full backup on.
+    """
     inputs = read_exports(spark, data_dir, DATABASES, BACKUP_SETS)
     return backup_history.data_loss_exposure(*inputs, now)
 
@@ -561,7 +759,11 @@ def data_loss_exposure(spark: SparkSession, data_dir: str, now: datetime = NOW)
 def backup_duration_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = WEEK_AGO, work_dir: str | None = None
 ) -> DataFrame:
-    """Store a model of backup durations learned before a cutoff, and predict the later backups."""
+    """Store a model of backup durations learned before a cutoff, and predict the later backups.
+
+    Predictions rest on a backup's size, kind and server, and serve to plan backup windows. They are
+    listed next to the real durations.
+    """
     sets = backup_duration.timed_sets(read_export(spark, data_dir, BACKUP_SETS))
     is_training = F.col("started_at") < moment(cutoff)
     model = Table(spark, f"{work_folder(spark, work_dir)}/backup_duration_model")
@@ -570,29 +772,45 @@ def backup_duration_model(
 
 
 def shipping_status(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """How far each log shipping standby is behind its primary."""
+    """How far each log shipping standby is behind its primary.
+
+    Standbys are found on any server. A primary that has none is listed with nulls.
+    """
     return replicas.shipping_status(read_export(spark, data_dir, DATABASES), now)
 
 
 def mirror_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state and mode of every mirrored database."""
+    """The state and mode of every mirrored database.
+
+    Only a mirror that is synchronous and synchronized can take over without losing work.
+    """
     return replicas.mirror_status(read_export(spark, data_dir, DATABASES))
 
 
 def mirror_commands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mirroring commands that could be run for each database, as text."""
+    """The mirroring commands that could be run for each database, as text.
+
+    Covers switching the mode, pausing, resuming and failing over. Nothing is run.
+    """
     return replicas.mirror_commands(read_export(spark, data_dir, DATABASES))
 
 
 def mirror_transport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The endpoints and connections over which each server mirrors."""
+    """The endpoints and connections over which each server mirrors.
+
+    The first place to look when a mirror is disconnected or its traffic has stopped.
+    """
     return replicas.mirror_transport(read_export(spark, data_dir, SERVERS))
 
 
 def fleet_health_summary(
     spark: SparkSession, data_dir: str, backups_since: datetime = WEEK_AGO
 ) -> DataFrame:
-    """One line per server that shows where to look first."""
+    """One line per server that shows where to look first.
+
+    Counts databases without a recent full backup, index partitions to rebuild, file growths and
+    severe errors, and gives the worst blocking seen in any capture.
+    """
     sources = (SERVERS, DATABASES, BACKUP_SETS, OBJECTS, TRACE, ERROR_LOG, SESSIONS)
     return fleet.fleet_health_summary(*read_exports(spark, data_dir, *sources), backups_since)
 
@@ -608,7 +826,10 @@ def people_search(
     id_suffix: str | None = "10000001",
     ignore_accents: bool = True,
 ) -> DataFrame:
-    """Define the stored query `find_people`, and call it."""
+    """Define the stored query `find_people`, and call it.
+
+    A row is found if it meets any of the three tests; pass `None` to leave one out.
+    """
     store_people_search(read_export(spark, data_dir, PEOPLE), "find_people", ignore_accents)
     return spark.sql("SELECT * FROM find_people(?, ?, ?)", [last_name, first_name, id_suffix])
 
@@ -616,18 +837,28 @@ def people_search(
 def key_violations(
     spark: SparkSession, data_dir: str, key: Sequence[str] = PEOPLE_KEY
 ) -> DataFrame:
-    """The null and shared values that stand in the way of a primary key."""
+    """The null and shared values that stand in the way of a primary key.
+
+    `distinct_rows` tells exact copies, which can simply be removed, from rows that truly compete.
+    """
     return constraints.key_violations(read_export(spark, data_dir, PEOPLE), key)
 
 
 def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that the table's declared columns would refuse."""
+    """The values that the table's declared columns would refuse.
+
+    Run it before a load, which would otherwise fail on the first of them.
+    """
     people = read_export(spark, data_dir, PEOPLE)
     return constraints.column_violations(people, PEOPLE_RULES, identify_by=PEOPLE_KEY)
 
 
 def column_statistics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store fresh counts, density and value sizes for every column."""
+    """Store fresh counts, density and value sizes for every column.
+
+    Density is one over the number of distinct values: the share of rows that a search for one value
+    can expect to find.
+    """
     stored = Table(spark, f"{work_folder(spark, work_dir)}/statistics/{PEOPLE.name}")
     stored.replace(statistics.column_statistics(read_export(spark, data_dir, PEOPLE)))
     return stored.read()
@@ -639,12 +870,19 @@ def column_histogram(
     column: str = "fname",
     steps: int = statistics.HISTOGRAM_STEPS,
 ) -> DataFrame:
-    """How a column's values are distributed, in steps of equally many rows."""
+    """How a column's values are distributed, in steps of equally many rows.
+
+    Unlike density, it shows the frequent values for which an index would not help.
+    """
     return statistics.column_histogram(read_export(spark, data_dir, PEOPLE), column, steps)
 
 
 def key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which columns would make the best index or layout key."""
+    """Which columns would make the best index or layout key.
+
+    A good key has many distinct values, few nulls and an integer type, and only a large table needs
+    one.
+    """
     return statistics.key_candidates(read_export(spark, data_dir, PEOPLE))
 
 
@@ -653,6 +891,9 @@ def estimated_key_density(
     data_dir: str,
     keys: Sequence[str] = ("people_id", "lname", "lname,fname", "fname", "state", "state,city"),
 ) -> DataFrame:
-    """Roughly how many distinct values each key has; a key lists its columns with commas."""
+    """Roughly how many distinct values each key has; a key lists its columns with commas.
+
+    Far cheaper than exact counts, and usually within two percent of them.
+    """
     people = read_export(spark, data_dir, PEOPLE)
     return statistics.estimated_key_density(people, [key.split(",") for key in keys])

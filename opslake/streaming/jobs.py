@@ -157,7 +157,11 @@ def stream_session_context(
     work_dir: str | None = None,
     pacing: Pacing = UNTIL_IDLE,
 ) -> DataFrame:
-    """Store each event with who was last seen in its session."""
+    """Store each event with who was last seen in its session.
+
+    Events carry only a session id, and ids are reused, so the match is the latest capture of that
+    session at or before the event.
+    """
     folder = f"{work_folder(spark, work_dir)}/session_context"
     context = SessionContext(read_export(spark, data_dir, SESSIONS), folder, fields_by_event)
     context.start(stream_export(spark, data_dir, EVENTS), pacing).awaitTermination()
@@ -171,7 +175,10 @@ def stream_recent_events(
     work_dir: str | None = None,
     pacing: Pacing = UNTIL_IDLE,
 ) -> DataFrame:
-    """Keep as many of each server's newest events as fit a budget."""
+    """Keep as many of each server's newest events as fit a budget.
+
+    Gives a cheap view of what a server did last, without keeping its whole history.
+    """
     buffers = RingBuffers(spark, f"{work_folder(spark, work_dir)}/ring_buffers", budget_bytes)
     buffers.start(stream_export(spark, data_dir, EVENTS), pacing).awaitTermination()
     return buffers.read()
@@ -184,7 +191,10 @@ def stream_activity_groups(
     work_dir: str | None = None,
     pacing: Pacing = UNTIL_IDLE,
 ) -> DataFrame:
-    """Group the events of each activity into bursts, with their size and duration."""
+    """Group the events of each activity into bursts, with their size and duration.
+
+    This ties together everything that one request caused, such as its statements, waits and reads.
+    """
     folder = f"{work_folder(spark, work_dir)}/activity_groups"
     groups = ActivityGroups(spark, folder, timedelta(seconds=gap_seconds))
     groups.start(_events_to_parse(spark, data_dir), pacing).awaitTermination()
@@ -213,7 +223,10 @@ def stream_activity_rates(
 def severity_alerts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, pacing: Pacing = UNTIL_IDLE
 ) -> DataFrame:
-    """Queue a notification for each operator of each alert that a log line fires."""
+    """Queue a notification for each operator of each alert that a log line fires.
+
+    The notifications go to an outbox table, exactly once each, for a mailer to pick up.
+    """
     folder = f"{work_folder(spark, work_dir)}/alerts"
     outbox = AlertOutbox(read_export(spark, data_dir, SERVERS), folder)
     outbox.start(stream_export(spark, data_dir, ERROR_LOG), pacing).awaitTermination()
@@ -223,7 +236,11 @@ def severity_alerts(
 def stream_alert_throttle(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, pacing: Pacing = UNTIL_IDLE
 ) -> DataFrame:
-    """List the firings that are sent once each alert's delay between responses is kept."""
+    """List the firings that are sent once each alert's delay between responses is kept.
+
+    Errors come in bursts, and operators should hear of a burst once. Each sent firing tells how
+    many were held back before it.
+    """
     folder = f"{work_folder(spark, work_dir)}/throttled_alerts"
     throttled = AlertThrottle(read_export(spark, data_dir, SERVERS), folder)
     throttled.start(stream_export(spark, data_dir, ERROR_LOG), pacing).awaitTermination()
@@ -244,7 +261,10 @@ def _people_from_backup(spark: SparkSession, data_dir: str, folder: str) -> Data
 def log_shipping(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, pacing: Pacing = UNTIL_IDLE
 ) -> DataFrame:
-    """Bring a standby of people up to the end of its log by copying and restoring log files."""
+    """Bring a standby of people up to the end of its log by copying and restoring log files.
+
+    The standby starts from a full backup. `last_lsn` names the change that last wrote each row.
+    """
     folder = f"{work_folder(spark, work_dir)}/log_shipping"
     log = stream_export(spark, data_dir, PEOPLE_LOG)
     shipping = LogShipping(spark, folder, Article(log.schema, PEOPLE_KEY))
@@ -260,7 +280,10 @@ def transactional_replication(
     work_dir: str | None = None,
     pacing: Pacing = UNTIL_IDLE,
 ) -> DataFrame:
-    """Give a subscriber a keyed snapshot of people, followed by one site's committed changes."""
+    """Give a subscriber a keyed snapshot of people, followed by one site's committed changes.
+
+    Rows of the snapshot that break the key are set aside, as changes could not address them.
+    """
     folder = f"{work_folder(spark, work_dir)}/transactional"
     log = stream_export(spark, data_dir, PEOPLE_LOG)
     article = Article(log.schema, PEOPLE_KEY, where=F.col("site") == publisher)

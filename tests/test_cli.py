@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -18,6 +19,16 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert listed.keys() == cli.all_jobs().keys()
 
 
+def test_a_job_is_described_with_its_options(capsys):
+    cli.main(["describe", "compact_table"])
+    assert capsys.readouterr().out.endswith("\n\n  key (required)\n  mode = None\n")
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.all_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_options_take_the_type_of_their_parameter():
     assignments = ["archive=2", "first_phrase=7=7", "second_phrase=null"]
     assert cli.parse_options(jobs.error_log_search, assignments) == dict(
@@ -56,6 +67,8 @@ def test_a_table_is_loaded_checked_and_compacted(spark, tmp_path):
     source = [f"path={tmp_path}/lines", "schema=id int, name string", "field_separator=,"]
     for _ in range(2):
         assert_rows(run("import_text", *source, "first_row=2").select("outcome"), [("loaded",)] * 2)
+    exports = [run("export_text", f"folder={tmp_path}", f"top={top}") for top in (3, 9)]
+    assert [export.first().rows for export in exports] == [3, 4]
     assert_rows(
         run("check_table", 'key=["id"]', 'max_lengths={"name": 3}'),
         [("rows_read", 4), ("null_key", 0), ("duplicate_key", 2), ("too_long", 2)],

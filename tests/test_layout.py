@@ -9,7 +9,7 @@ import pytest
 
 from opslake.defaults import PEOPLE_KEY, PEOPLE_RULES
 from opslake.errors import VerificationError
-from opslake.operators.layout import table_disorder
+from opslake.operators.layout import first_rows, table_disorder
 from opslake.plans import jobs
 from opslake.plans.compaction import MODES, compact
 from opslake.plans.integrity import check_table
@@ -64,6 +64,7 @@ def test_an_index_finds_each_copy_once_and_no_other_row_of_its_id(spark, tmp_pat
     index = SecondaryIndex(spark, tmp_path)
     index.build(families, ["lname"], ["people_id"], files=6)
     assert_rows(index.fetch(families, "NAME3"), families.where("lname = 'Name3'"))
+    assert_rows(index.fetch(families, "ärn"), families.where("lname IN ('Ärn', 'ÄRN')"))
     assert index.fetch(families, "nobody").isEmpty()
     covered = index.fetch(families, "name7", columns=["people_id"])
     assert_rows(covered, families.where("lname = 'Name7'").select("people_id"))
@@ -72,6 +73,12 @@ def test_an_index_finds_each_copy_once_and_no_other_row_of_its_id(spark, tmp_pat
         index.fetch(stage(families), "name7")
 
 
+@pytest.mark.parametrize("count", [0, 1, 100, 101, 399, 400, 401])
+def test_the_first_rows_are_taken_file_by_file(spark, count):
+    stored = stage(spark.range(400, numPartitions=4))
+    assert_rows(first_rows(stored, count), zip(range(min(count, 400))))
+
+
 @pytest.fixture
 def fragmented(spark, tmp_path):
     """Two tangles of files, two files between them that only touch, and one without keys."""
