@@ -1,8 +1,9 @@
 """A store of backup sets: compressed copies that are recorded once complete and never changed."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,8 +35,8 @@ class SavedTable:
 class BackupSet:
     """One backup. A differential names its full backup in `base`.
 
-    A differential or log set holds the transactions that committed after `since`, or from the
-    start if that is `None`, and up to and including `until`.
+    A set holds the transactions that committed after `since`, or from the start if that is
+    `None`, and up to and including `until`.
     """
 
     position: int
@@ -85,7 +86,7 @@ class BackupStore:
         """The folder of one table in one set."""
         return f"{self.folder}/sets/{set_id}/{table}"
 
-    def add(self, kind: str, tables: Mapping[str, DataFrame], **details) -> BackupSet:
+    def add(self, kind: str, tables: Mapping[str, DataFrame], **details: Any) -> BackupSet:
         """Write tables as a new set, which is listed only when all of them are complete."""
         position, set_id = self._history.last_number() + 1, uuid4().hex
 
@@ -100,9 +101,17 @@ class BackupStore:
         self._history.add(backup.to_record(), position)
         return backup
 
-    def full_backup(self, tables: Mapping[str, DataFrame], copy_only: bool = False) -> BackupSet:
-        """Back up whole tables. A copy-only backup is not a base for later differentials."""
-        return self.add(FULL, tables, copy_only=copy_only)
+    def full_backup(
+        self,
+        tables: Mapping[str, DataFrame],
+        copy_only: bool = False,
+        as_of: datetime | None = None,
+    ) -> BackupSet:
+        """Back up whole tables as they are at `as_of`, or else before the start of their log.
+
+        A copy-only backup is not a base for later differentials and restores.
+        """
+        return self.add(FULL, tables, copy_only=copy_only, until=as_of)
 
     def sets(self, kind: str | None = None) -> list[BackupSet]:
         """The recorded sets, of one kind if given, oldest first."""
@@ -116,17 +125,22 @@ class BackupStore:
             raise NotFoundError(f"no backup set is recorded in {self.folder}")
         return BackupSet.from_record(record)
 
-    def latest_base(self) -> BackupSet:
-        """The most recent full backup that is not copy-only."""
-        bases = [backup for backup in self.sets(FULL) if not backup.copy_only]
-        if not bases:
-            raise NotFoundError(f"there is no full backup in {self.folder}")
-        return bases[-1]
+    def latest_base(self, not_after: datetime | None = None) -> BackupSet:
+        """The most recent full backup that is not copy-only, nor of a state after that moment."""
+        for backup in reversed(self.sets(FULL)):
+            is_too_new = backup.until and not_after and backup.until > not_after
+            if not backup.copy_only and not is_too_new:
+                return backup
+        raise NotFoundError(f"there is no full backup to start from in {self.folder}")
 
     def read(self, backup: BackupSet, table: str) -> DataFrame:
         """One table of a set."""
-        reader = self.spark.read.schema(backup.tables[table].schema)
-        return reader.parquet(self.location(backup.set_id, table))
+        return self.read_all([backup], table)
+
+    def read_all(self, backups: Sequence[BackupSet], table: str) -> DataFrame:
+        """One table of several sets of the same kind, as a single scan."""
+        reader = self.spark.read.schema(backups[-1].tables[table].schema)
+        return reader.parquet(*(self.location(backup.set_id, table) for backup in backups))
 
     def verify(self, *backups: BackupSet) -> None:
         """Read all data of the sets, and fail unless it is what was recorded."""

@@ -36,7 +36,8 @@ class TelemetryStore:
         if servers is not None:
             rows = rows.where(F.col("server_name").isin(list(servers)))
         if days is not None:
-            rows = rows.where(F.col("day").isin(list(days)) | (F.isnull("day") & (None in days)))
+            dated = [F.lit(day.isoformat()).cast("date") for day in days if day]
+            rows = rows.where(F.col("day").isin(dated) | (F.isnull("day") & (None in days)))
         return rows
 
     def load(self, data_dir: str, view: Export) -> DataFrame:

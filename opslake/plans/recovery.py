@@ -1,6 +1,6 @@
 """Differential and log backups of a table with a change log, and restoring it to any moment.
 
-The change log starts at the table's full backup; see `opslake.operators.changes` for its form.
+The change log starts at the first full backup; see `opslake.operators.changes` for its form.
 """
 
 from collections.abc import Sequence
@@ -34,9 +34,9 @@ class TableRecovery:
     def _read(self, backup: BackupSet) -> DataFrame:
         return self.store.read(backup, self._name)
 
-    def full_backup(self, rows: DataFrame) -> BackupSet:
-        """Back up the whole table."""
-        return self.store.full_backup({self._name: rows})
+    def full_backup(self, rows: DataFrame, as_of: datetime | None = None) -> BackupSet:
+        """Back up the whole table as it is at `as_of`, or else before the start of its log."""
+        return self.store.full_backup({self._name: rows}, as_of=as_of)
 
     def differential_backup(self, log: DataFrame, as_of: datetime | None = None) -> BackupSet:
         """Save the deciding change of every key touched since the latest full backup.
@@ -44,7 +44,7 @@ class TableRecovery:
         Each carries its net `effect` (I, U or D), null if the key's rows are as they were. Those
         are kept too: their lsn outranks older changes that commit after the differential.
         """
-        full = self.store.latest_base()
+        full = self.store.latest_base(as_of)
         base = self._read(full)
         deciding = changes.deciding_changes(changes.committed_changes(log, as_of), self._key)
         saved = _with_effect(stage(deciding.select("lsn", "op", *base.columns)), base, self._key)
@@ -66,10 +66,21 @@ class TableRecovery:
         rebuilt = changes.apply_changes(self._read(full), self.differences(differential), self._key)
         require_same_rows(current, rebuilt, f"backup set {differential.position} with its base")
 
-    def backed_up_log(self) -> DataFrame | None:
-        """The records of all log backups with `committed_at` and `backup_time`, if any."""
-        saved = [self._read(backup) for backup in self.store.sets(LOG)]
-        return reduce(DataFrame.unionByName, saved) if saved else None
+    def backed_up_log(self) -> DataFrame:
+        """The records of all log backups, with `committed_at` and `backup_time`."""
+        sets = self.store.sets(LOG)
+        if not sets:
+            raise NotFoundError(f"there is no log backup in {self.store.folder}")
+        return self.store.read_all(sets, self._name)
+
+    def changes_backed_up_at(self, backup_time: datetime) -> DataFrame:
+        """The changes of the one backup due at that time, which lie together in the files."""
+        is_due = F.col("backup_time") == moment(backup_time)
+        return self.backed_up_log().where(is_due & changes.is_change())
+
+    def backed_up_until(self) -> datetime | None:
+        """How far the log is backed up, if at all."""
+        return max((backup.until for backup in self.store.sets(LOG)), default=None)
 
     def log_backup(
         self,
@@ -92,27 +103,25 @@ class TableRecovery:
         records = skew_join(self.retained_log(log), due, ["txn_id"])
         together = records.hint("rebalance", "backup_time")
         by_time = together.sortWithinPartitions("backup_time", "lsn")
-        reached = [time for time in (since, *(one.until for one in self.store.sets(LOG))) if time]
-        start = max(reached, default=None)
+        start = max(filter(None, (since, self.backed_up_until())), default=None)
         return self.store.add(LOG, {self._name: by_time}, since=start, until=until)
 
     def _commit_times(self, log: DataFrame) -> DataFrame:
         """A late change may belong to a transaction whose commit was backed up long ago."""
-        earlier = self.backed_up_log()
-        if earlier is not None:
-            log = log.unionByName(earlier.where(within_range_of(log, "txn_id")).select(log.columns))
+        if self.backed_up_until():
+            earlier = self.backed_up_log().where(within_range_of(log, "txn_id"))
+            log = log.unionByName(earlier.select(*log.columns))
         return changes.commit_times(log)
 
     def retained_log(self, log: DataFrame) -> DataFrame:
         """Each record that no log backup holds yet, once."""
-        earlier = self.backed_up_log()
-        if earlier is not None:
-            log = log.join(earlier.where(within_range_of(log, "lsn")), "lsn", "anti")
+        if self.backed_up_until():
+            log = log.join(self.backed_up_log().where(within_range_of(log, "lsn")), "lsn", "anti")
         return log.distinct()
 
     def chain_to(self, stop_at: datetime) -> list[BackupSet]:
-        """The latest full backup, its last differential by `stop_at`, and the log sets after."""
-        full = self.store.latest_base()
+        """The last full backup and differential by `stop_at`, and the log sets they lack."""
+        full = self.store.latest_base(stop_at)
         usable = [
             backup
             for backup in self.store.sets(DIFFERENTIAL)
@@ -135,17 +144,14 @@ class TableRecovery:
             if not files.exists(self.store.spark, self.store.location(backup.set_id, self._name)):
                 raise BrokenChainError(f"the files of backup set {backup.position} are missing")
         self.store.verify(*chain)
+        replayed = [self._read(backup) for backup in later if backup.kind == DIFFERENTIAL]
+        if logs := [backup for backup in later if backup.kind == LOG]:
+            in_time = changes.is_change() & (F.col("committed_at") <= moment(stop_at))
+            replayed.append(self.store.read_all(logs, self._name).where(in_time))
         rows = self._read(full)
-
-        def replayed(backup: BackupSet) -> DataFrame:
-            saved = self._read(backup)
-            if backup.kind == LOG:
-                saved = saved.where(changes.is_change() & (saved.committed_at <= moment(stop_at)))
-            return saved.select("lsn", "op", *rows.columns)
-
-        if later:
-            replay = reduce(DataFrame.unionByName, map(replayed, later))
-            deciding = changes.deciding_changes(replay, self._key)
+        if replayed:
+            alike = [saved.select("lsn", "op", *rows.columns) for saved in replayed]
+            deciding = changes.deciding_changes(reduce(DataFrame.unionByName, alike), self._key)
             rows = changes.apply_changes(rows, deciding, self._key)
         sets = [backup.position for backup in chain]
         return target.replace(rows, restored_to=stop_at.isoformat(), sets=sets)

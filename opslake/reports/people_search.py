@@ -5,6 +5,17 @@ from pyspark.sql import DataFrame
 from opslake.functions import quoted
 
 
+def _equal_but_for_case(left: str, right: str) -> str:
+    return f"lower({left}) = lower({right})"
+
+
+def _equal_but_for_accents(left: str, right: str) -> str:
+    # The collation would also pass over invisible characters, so the letters are counted too.
+    collated = [f"collate({text}, 'UNICODE_CI_AI')" for text in (left, right)]
+    letters = [rf"regexp_count({text}, r'\PM')" for text in (left, right)]
+    return f"({' = '.join(collated)} AND {' = '.join(letters)})"
+
+
 def store_people_search(people: DataFrame, name: str, ignore_accents: bool = True) -> None:
     """Define the session's table function `name(last_name, first_name, id_suffix)` over the rows.
 
@@ -13,12 +24,7 @@ def store_people_search(people: DataFrame, name: str, ignore_accents: bool = Tru
 
         SELECT * FROM find_people(last_name => 'Taverin')
     """
-
-    def matches(column: str, argument: str) -> str:
-        if ignore_accents:
-            return f"collate({column}, 'UNICODE_CI_AI') = collate({argument}, 'UNICODE_CI_AI')"
-        return f"lower({column}) = lower({argument})"
-
+    matches = _equal_but_for_accents if ignore_accents else _equal_but_for_case
     view = quoted(f"{name}_rows")
     people.createOrReplaceTempView(view)
     people.sparkSession.sql(

@@ -179,7 +179,8 @@ def stream_recent_events(
 
     Gives a cheap view of what a server did last, without keeping its whole history.
     """
-    buffers = RingBuffers(spark, f"{work_folder(spark, work_dir)}/ring_buffers", budget_bytes)
+    folder = f"{work_folder(spark, work_dir)}/ring_buffers/{budget_bytes}_bytes"
+    buffers = RingBuffers(spark, folder, budget_bytes)
     buffers.start(stream_export(spark, data_dir, EVENTS), pacing).awaitTermination()
     return buffers.read()
 
@@ -195,7 +196,7 @@ def stream_activity_groups(
 
     This ties together everything that one request caused, such as its statements, waits and reads.
     """
-    folder = f"{work_folder(spark, work_dir)}/activity_groups"
+    folder = f"{work_folder(spark, work_dir)}/activity_groups/gap_{gap_seconds:g}s"
     groups = ActivityGroups(spark, folder, timedelta(seconds=gap_seconds))
     groups.start(_events_to_parse(spark, data_dir), pacing).awaitTermination()
     return groups.read()
@@ -212,7 +213,9 @@ def stream_activity_rates(
     """Compute each server's requests, waits and file traffic per second, window by window."""
     width = timedelta(seconds=width_seconds)
     slide = timedelta(seconds=slide_seconds or width_seconds)
-    rates = ActivityRates(spark, f"{work_folder(spark, work_dir)}/activity_rates", width, slide)
+    windows = f"{width.total_seconds():g}s_every_{slide.total_seconds():g}s"
+    folder = f"{work_folder(spark, work_dir)}/activity_rates/{windows}"
+    rates = ActivityRates(spark, folder, width, slide)
     rates.start(_events_to_parse(spark, data_dir), pacing).awaitTermination()
     return rates.read()
 

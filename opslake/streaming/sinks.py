@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
+from opslake.errors import OpslakeError
 from opslake.sources.tables import Part, Table
 
 Fold = Callable[[DataFrame], DataFrame]
@@ -49,7 +50,7 @@ class BatchTable:
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, which are already folded among themselves."""
-        if batch_id <= self.last_batch():
+        if not self._is_new(batch_id):
             return
         parts = [*self._parts(), self.table.write_part(self._shaped(rows))]
         if len(parts) > self._max_parts:
@@ -61,9 +62,16 @@ class BatchTable:
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make a batch's rows the whole content; for results that stay small."""
-        if batch_id > self.last_batch():
+        if self._is_new(batch_id):
             self.table.replace(self._shaped(rows), batch_id=batch_id)
 
+    def _is_new(self, batch_id: int) -> bool:
+        last = self.last_batch()
+        # Only the last batch is ever replayed. Passing over an earlier id would lose its rows.
+        if batch_id < last:
+            raise OpslakeError(f"{self.table.path} is ahead of its stream; was a checkpoint lost?")
+        return batch_id > last
+
     def _parts(self) -> tuple[Part, ...]:
         return self.table.version().parts if self.table.exists() else ()
 

@@ -1,6 +1,6 @@
 """Bulk loads, mass changes, numbered inserts and the telemetry store."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow as pa
 import pytest
@@ -125,7 +125,7 @@ def traced(row_id, server, time):
 def test_the_store_takes_late_rows_once_and_reads_by_server_and_day(spark, tmp_path):
     store = TelemetryStore(spark, str(tmp_path / "store"))
     earlier = [traced(1, "A\\x", at()), traced(2, "a\\x", at()), traced(3, "A\\x", None)]
-    deliver(tmp_path / "first", TRACE, [*earlier, traced(4, "A\\x", at(days=1))])
+    deliver(tmp_path / "first", TRACE, [*earlier, traced(4, "A\\x", datetime.min)])
     store.load(str(tmp_path / "first"), TRACE)
     deliver(tmp_path / "second", TRACE, [earlier[0], earlier[2], *[traced(5, "A\\x", at(60))] * 2])
     assert_rows(

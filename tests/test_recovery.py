@@ -122,6 +122,18 @@ def test_a_restore_is_the_same_whenever_the_differential_was_taken(
     assert_rows(target.read(recovery.restore(at(hours=2), target)), people(spark, *at_two))
 
 
+def test_a_restore_starts_from_the_last_full_backup_before_its_moment(
+    spark, tmp_path, recovery, log
+):
+    first = recovery.full_backup(people(spark, *BASE))
+    recovery.log_backup(log, at(hours=4))
+    second = recovery.full_backup(people(spark, *FINAL), as_of=at(hours=3))
+    target = Table(spark, tmp_path / "restored")
+    for stop_at, full, rows in ((at(), first, BASE), (at(hours=4), second, FINAL)):
+        assert recovery.restore(stop_at, target).notes["sets"][0] == full.position
+        assert_rows(target.read(), people(spark, *rows))
+
+
 def test_a_broken_chain_is_refused_and_publishes_nothing(spark, tmp_path, recovery, log):
     other_full = recovery.full_backup(people(spark))
     full = recovery.full_backup(people(spark, *BASE))
@@ -152,6 +164,7 @@ def test_log_backups_continue_from_the_retained_log_and_export_nothing_twice(spa
     straggler = frame(spark, PEOPLE_LOG, record(14, 2, "I", 7))
     second = recovery.log_backup(retained.unionByName(straggler), at(hours=3))
     assert second.since == first.until
+    assert_rows(recovery.changes_backed_up_at(at(hours=1)).select("lsn"), zip([4, 5, 6, 14]))
     due = {1: at(hours=3), 2: at(hours=1), 3: at(hours=2, minutes=30)}
     records = rows_of(log.union(straggler), "lsn", "txn_id")
     assert_rows(

@@ -329,7 +329,9 @@ def test_the_stored_search_takes_any_of_its_arguments(spark):
             people_id for (people_id,) in rows_of(spark.sql(f"FROM {call} SELECT people_id"))
         )
 
-    rows = people(spark, (11, "a", "TAVÉRIN"), (21, "B", "taverin"), (32, "b", "Taverin "))
+    rows = people(
+        spark, (11, "a", "TAVÉRIN"), (21, "B", "taverin"), (32, "b", "Taverin "), (4, "b\u200b")
+    )
     store_people_search(rows, "loose")
     store_people_search(rows, "strict", ignore_accents=False)
     assert found("loose()") == []

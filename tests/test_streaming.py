@@ -1,7 +1,9 @@
 """Streams give the same result in any order, in any batches, and across stops and crashes."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
+from time import monotonic, sleep
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from opslake import duckdb_sql
 from opslake.cli import export_jobs
 from opslake.defaults import PEOPLE_KEY
-from opslake.errors import AlreadyExistsError, SchemaError
+from opslake.errors import AlreadyExistsError, OpslakeError, SchemaError
 from opslake.operators.compare import net_surplus
 from opslake.sources.exports import export_path, stream_export
 from opslake.sources.journal import Journal
@@ -101,10 +103,12 @@ def test_a_crash_after_each_single_write(spark, small_data, tmp_path, monkeypatc
 
 def test_small_parts_are_merged_and_replayed_batches_ignored(spark, tmp_path):
     sink = BatchTable(spark, tmp_path, "id long, surplus long", net_surplus, max_parts=4)
-    for batch_id in (0, 1, 1, 2, 3, 4, 2, 5, 6):
+    for batch_id in (0, 1, 1, 2, 3, 4, 4, 5, 6):
         rows = [(batch_id + 1, 1), (batch_id, -1)]
         sink.add(table_of(spark, "id long, surplus long", rows), batch_id)
         assert len(sink.table.version().parts) <= 4
+    with pytest.raises(OpslakeError, match="checkpoint"):
+        sink.add(table_of(spark, "id long, surplus long", [(3, 1)]), 2)
     assert_rows(sink.read(), [(0, -1), (7, 1)])
 
 
@@ -241,6 +245,21 @@ def test_a_stopped_site_catches_up_with_its_peers(spark, run, tmp_path):
     assert_rows(west, east)
 
 
+def test_continuous_shipping_runs_both_jobs_until_one_stops(spark, tmp_path):
+    deliver(tmp_path, PEOPLE_LOG, [record(1, 1, "I", 2), record(2, 1, "C")])
+    log = stream_export(spark, tmp_path, PEOPLE_LOG)
+    shipping = LogShipping(spark, tmp_path / "shipping", Article(log.schema, PEOPLE_KEY))
+    shipping.standby.initialize(people(spark))
+    with ThreadPoolExecutor(1) as pool:
+        running, deadline = pool.submit(shipping.run, log, Pacing()), monotonic() + 120
+        while not shipping.status()["last_restored_file"] and monotonic() < deadline:
+            sleep(0.2)
+        spark.streams.active[0].stop()
+        running.result(timeout=60)
+    assert spark.streams.active == []
+    assert_rows(shipping.standby.read(), people(spark, (2,)))
+
+
 def test_the_standby_lags_until_a_copied_file_is_restored(spark, tmp_path):
     first = deliver(tmp_path, PEOPLE_LOG, [record(1, 1, "I", 2), record(2, 1, "C")])
     log = stream_export(spark, tmp_path, PEOPLE_LOG)
