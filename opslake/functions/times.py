@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from opslake.functions import ColumnOrName, as_column
-from opslake.functions.numbers import whole_quotient
 from opslake.functions.text import compose
 
 MICROS_PER_SECOND = 1_000_000
@@ -69,11 +68,6 @@ def next_multiple(time: ColumnOrName, step: timedelta) -> Column:
     return plus_micros(time, F.pmod(-epoch_micros(time), step // timedelta(microseconds=1)))
 
 
-def hour_number(time: ColumnOrName) -> Column:
-    """Whole hours since 1970: the unit in which long time series are cut for parallel work."""
-    return whole_quotient(seconds_between(moment(EPOCH), time), 3600)
-
-
 def _padded(number: Column, pad: str) -> Column:
     return F.lpad(number.cast("string"), 2, pad)
 

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslake.functions.times import hour_number
-from opslake.operators.ordered import with_preceding
+from opslake.operators.ordered import time_slice, with_preceding
 
 
 def skew_join(
@@ -49,7 +48,7 @@ def as_of_join(
         F.col("_state"),
         keys=keys,
         order=[time, is_row],
-        slice_by=hour_number(time),
+        slice_by=time_slice(time),
     )
     latest = F.when(F.col(time).isNotNull(), F.col("_latest"))
     return timeline.where(is_row).select(

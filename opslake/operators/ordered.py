@@ -8,16 +8,28 @@ before it.
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opslake.functions import ColumnOrName
+from opslake.functions.numbers import whole_quotient
+from opslake.functions.times import EPOCH, moment, seconds_between
 from opslake.sources.workspace import stage
 
+TIME_SLICE_SETTING = "spark.opslake.timeSliceSeconds"
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _PLACE_IN_PARTITION = (1 << 33) - 1
 
 
+def time_slice(time: ColumnOrName) -> Column:
+    """The `slice_by` for rows in time order: their hour, unless the session sets another width.
+
+    Narrow it if one series has more rows in an hour than a task should sort.
+    """
+    seconds = int(SparkSession.active().conf.get(TIME_SLICE_SETTING, "3600"))
+    return whole_quotient(seconds_between(moment(EPOCH), time), seconds)
+
+
 def with_preceding(
     rows: DataFrame,
     name: str,

@@ -1,6 +1,7 @@
 WITH judged AS (
     SELECT *, coalesce(list_count(files), 0) AS file_count,
-           coalesce(finished_at < '2025-02-14', false) OR lower(database_name) = 'dropped_trial' AS goes
+           coalesce(finished_at < '2025-02-14', false) OR lower(database_name) = 'dropped_trial'
+               AS goes
     FROM backup_sets
 )
 SELECT server_name, count(*) FILTER (goes) AS sets_removed, count(*) FILTER (NOT goes) AS sets_kept,

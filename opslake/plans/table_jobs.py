@@ -4,10 +4,12 @@ import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opslake.operators.constraints import ColumnRule
 from opslake.operators.layout import first_rows, table_disorder
-from opslake.plans import bulk, compaction, integrity
+from opslake.operators.row_changes import Delete, Statement, Update
+from opslake.plans import bulk, compaction, edits, integrity
 from opslake.sources.delimited import Separators
 from opslake.sources.jdbc import Connection
 from opslake.sources.literals import literal_rows
@@ -85,6 +87,25 @@ def import_remote(
     return target.read()
 
 
+def _edit(table: Table, statement: Statement) -> DataFrame:
+    version = edits.run_statements(table.read(), {"rows": statement}, table)
+    outcome = (version.number, version.notes["affected"]["rows"])
+    return literal_rows(table.spark, [outcome], "version long, rows_affected long")
+
+
+def update_rows(
+    spark: SparkSession, table_dir: str, assignments: Mapping[str, str], where: str = "true"
+) -> DataFrame:
+    """Set columns to Spark SQL expressions in the rows that meet a condition, as a new version."""
+    expressions = {name: F.expr(expression) for name, expression in assignments.items()}
+    return _edit(Table(spark, table_dir), Update(expressions, F.expr(where)))
+
+
+def delete_rows(spark: SparkSession, table_dir: str, where: str) -> DataFrame:
+    """Leave the rows that meet a Spark SQL condition out of a table's next version."""
+    return _edit(Table(spark, table_dir), Delete(F.expr(where)))
+
+
 def check_table(
     spark: SparkSession,
     table_dir: str,

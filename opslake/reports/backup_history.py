@@ -12,9 +12,9 @@ from opslake.functions import holds
 from opslake.functions.lists import count_entries, sorted_texts, sum_entries
 from opslake.functions.numbers import or_zero
 from opslake.functions.text import bracketed, compose, is_any_of, text_literal
-from opslake.functions.times import hour_number, moment, seconds_between
+from opslake.functions.times import moment, seconds_between
 from opslake.operators.joins import skew_join
-from opslake.operators.ordered import first_per_group, with_preceding
+from opslake.operators.ordered import first_per_group, time_slice, with_preceding
 from opslake.reports.catalog import is_user_database
 from opslake.sources.schemas import BACKUP_SETS, DATABASE, SERVER
 
@@ -186,7 +186,7 @@ def data_loss_exposure(databases: DataFrame, backup_sets: DataFrame, now: dateti
         F.col("finished_at"),
         keys=BACKED_UP,
         order=["finished_at"],
-        slice_by=hour_number("finished_at"),
+        slice_by=time_slice("finished_at"),
     )
     coverage = spaced.groupBy(*BACKED_UP).agg(
         F.count("*").alias("points"),

@@ -3,11 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opslake.functions.lists import flatten_entries, sum_entries
 from opslake.functions.times import local_time
 from opslake.operators.joins import skew_join
 from opslake.operators.nested import unnest
 from opslake.sources.schemas import DATABASE, LAST_SYSTEM_DATABASE_ID, SERVER
 
+# A table's rows lie in its heap or in its clustered index; other indexes repeat them.
+HEAP_ID, CLUSTERED_INDEX_ID = 0, 1
+
 
 def is_user_database() -> Column:
     """Whether a row's database is not one of the server's own."""
@@ -19,6 +23,12 @@ def is_user_table() -> Column:
     return F.col("type") == "U"
 
 
+def table_rows() -> Column:
+    """The number of rows in an object's partitions; null if that is not known."""
+    holders = F.filter("indexes", lambda index: index["index_id"].isin(HEAP_ID, CLUSTERED_INDEX_ID))
+    return sum_entries(flatten_entries(holders["partitions"])["row_count"])
+
+
 def server_entries(servers: DataFrame, list_name: str) -> DataFrame:
     """The entries of one of the servers' lists as rows: the server and the entry's fields."""
     return unnest(servers, list_name, "entry").select(*SERVER, "entry.*")

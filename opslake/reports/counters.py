@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from opslake.functions import all_hold, any_holds
 from opslake.functions.numbers import BYTES_PER_MB, is_finite
-from opslake.functions.times import MICROS_PER_SECOND, hour_number, micros_between, moment
+from opslake.functions.times import MICROS_PER_SECOND, micros_between, moment
 from opslake.operators.joins import skew_join
-from opslake.operators.ordered import with_preceding
+from opslake.operators.ordered import time_slice, with_preceding
 from opslake.sources.schemas import SERIES, SERVER
 
 PROCESSOR_TIME = "% Processor Time"
@@ -118,7 +118,7 @@ def sustained_counter_runs(
         F.when(~is_high, F.col("ts")),
         keys=SERIES,
         order=["ts"],
-        slice_by=hour_number("ts"),
+        slice_by=time_slice("ts"),
     )
     return (
         marked.where(is_high)
@@ -217,7 +217,7 @@ def file_io_rates(counters: DataFrame) -> DataFrame:
         F.struct("ts", *FILE_TOTALS),
         keys=[*SERVER, "instance_name"],
         order=["ts"],
-        slice_by=hour_number("ts"),
+        slice_by=time_slice("ts"),
     )
     increase = {name: F.col(name) - F.col("previous")[name] for name in FILE_TOTALS}
     seconds = micros_between("previous.ts", "ts") / MICROS_PER_SECOND

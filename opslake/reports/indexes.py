@@ -12,6 +12,8 @@ from opslake.operators.layout import remedy
 from opslake.operators.nested import with_evaluated
 from opslake.operators.ordered import with_preceding
 from opslake.reports.catalog import (
+    CLUSTERED_INDEX_ID,
+    HEAP_ID,
     index_partitions,
     is_user_database,
     is_user_table,
@@ -21,7 +23,6 @@ from opslake.reports.catalog import (
 from opslake.sources.schemas import DATABASE, OBJECT, SERVER
 from opslake.sources.workspace import stage
 
-CLUSTERED_INDEX_ID = 1
 # Durations are ranked in slices on a logarithmic scale, each about 3% wide.
 RANK_SLICES_PER_LOG_UNIT = 32
 
@@ -45,9 +46,8 @@ def index_usage(
     chosen = objects.where(F.col("type").isin("U", "V") if views else is_user_table())
     if not system_databases:
         chosen = chosen.where(is_user_database())
-    used = object_indexes(chosen).where(
-        F.isnotnull("index.usage") & (F.col("index.index_id") >= (0 if heaps else 1))
-    )
+    is_listed = F.col("index.index_id") >= (HEAP_ID if heaps else CLUSTERED_INDEX_ID)
+    used = object_indexes(chosen).where(F.isnotnull("index.usage") & is_listed)
     usage = used.select(*OBJECT, *_index_names(), "index.usage.*")
     return (
         with_database_name(usage, databases)
@@ -155,7 +155,7 @@ def index_key_listing(objects: DataFrame) -> DataFrame:
     def listed(entries: Column) -> Column:
         return F.when(F.size(entries) > 0, F.array_join(entries["name"], ", "))
 
-    indexes = object_indexes(objects).where(F.col("index.index_id") > 0)
+    indexes = object_indexes(objects).where(F.col("index.index_id") > HEAP_ID)
     keys = F.filter("columns", lambda entry: entry["key_ordinal"] > 0)
     included = F.filter("columns", lambda entry: entry["key_ordinal"] == 0)
     return with_evaluated(indexes, "columns", named_index_columns(F.col("index"))).select(
@@ -166,11 +166,9 @@ def index_key_listing(objects: DataFrame) -> DataFrame:
     )
 
 
-def _serves(index: Column, wanted: Column) -> Column:
-    """Whether the index's leading keys are exactly the wanted columns, in any order."""
-    leading = F.filter(
-        index["index_columns"], lambda entry: entry["key_ordinal"].between(1, F.size(wanted))
-    )
+def _serves(index_columns: Column, wanted: Column) -> Column:
+    """Whether an index's leading keys are exactly the wanted columns, in any order."""
+    leading = F.filter(index_columns, lambda entry: entry["key_ordinal"].between(1, F.size(wanted)))
     columns = F.filter(
         "table_columns", lambda column: F.array_contains(leading["column_id"], column["column_id"])
     )
@@ -199,8 +197,10 @@ def missing_index_advice(trace: DataFrame, objects: DataFrame) -> DataFrame:
             F.sum(F.when(is_first, F.col("duration"))).alias("total_duration"),
         )
     )
-    is_served = F.exists("indexes", lambda index: _serves(index, F.col("key_columns")))
-    unserved = skew_join(demand, objects.where(is_user_table()), OBJECT).where(~holds(is_served))
+    tables = objects.where(is_user_table())
+    layouts = tables.select(*OBJECT, "name", "table_columns", "indexes.index_columns")
+    is_served = F.exists("index_columns", lambda columns: _serves(columns, F.col("key_columns")))
+    unserved = skew_join(demand, layouts, OBJECT).where(~holds(is_served))
     advice = unserved.select(
         *OBJECT,
         "key_columns",

@@ -530,14 +530,17 @@ def missing_index_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexes.missing_index_advice(*read_exports(spark, data_dir, TRACE, OBJECTS))
 
 
-def tuning_advisor(spark: SparkSession, data_dir: str, per_table: int = 3) -> DataFrame:
+def tuning_advisor(
+    spark: SparkSession, data_dir: str, per_table: int = 3, min_rows: int = tuning.SMALL_TABLE_ROWS
+) -> DataFrame:
     """The set of new indexes that saves the traced statements most time, and how much.
 
     Reads the statements' own text, and weighs each index against those that exist and against the
     writes that it would slow. Gains are estimates from the model in `opslake.reports.tuning`.
     """
     trace = read_export(spark, data_dir, TRACE, spread=True)
-    return tuning.recommend_indexes(trace, read_export(spark, data_dir, OBJECTS), per_table)
+    objects = read_export(spark, data_dir, OBJECTS)
+    return tuning.recommend_indexes(trace, objects, per_table, min_rows)
 
 
 def empty_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,14 +22,15 @@ NO_LOGIN_SID = b"\x00"
 def login_inventory(servers: DataFrame, databases: DataFrame) -> DataFrame:
     """Every login with its account type, security id and the number of databases it can enter."""
     logins = server_entries(servers, "logins").where(F.col("type").isin(*ACCOUNT_TYPES))
-    entered = databases.select(*SERVER, F.explode(F.array_distinct("principals.sid")).alias("sid"))
-    return logins.join(entered.groupBy(*SERVER, "sid").count(), [*SERVER, "sid"], "left").select(
+    users = database_entries(databases, "principals")
+    entered = users.groupBy(*SERVER, "sid").agg(F.count_distinct("database_id").alias("databases"))
+    return logins.join(entered, [*SERVER, "sid"], "left").select(
         *SERVER,
         F.col("name").alias("login_name"),
         F.col("type_desc").alias("account_type"),
         "is_disabled",
         hex_literal("sid").alias("sid"),
-        or_zero("count").alias("mapped_databases"),
+        or_zero("databases").alias("mapped_databases"),
     )
 
 
@@ -81,8 +82,8 @@ def _needs_login() -> Column:
 
 def _login_sids(servers: DataFrame) -> DataFrame:
     """Each security id that is a login of a server, once, marked as `has_login`."""
-    sids = F.explode(F.array_distinct("logins.sid")).alias("sid")
-    return servers.select(*SERVER, sids, F.lit(True).alias("has_login"))
+    sids = server_entries(servers, "logins").select(*SERVER, "sid").distinct()
+    return sids.withColumn("has_login", F.lit(True))
 
 
 def _own_logins(servers: DataFrame) -> DataFrame:

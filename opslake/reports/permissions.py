@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslake.functions import holds
+from opslake.functions import any_holds, holds
 from opslake.functions.lists import flatten_entries
 from opslake.functions.text import is_any_of
 from opslake.operators.graphs import reachable
@@ -100,15 +100,15 @@ def _role_graphs(databases: DataFrame, members: Column, source: str, target: str
 
 def role_membership(databases: DataFrame, role: str | None = None) -> DataFrame:
     """The members of every role, or of one, at any depth; depth 1 marks direct members."""
+    ends = ("role_principal_id", "member_principal_id")
+    linked = F.concat(*(F.col("role_members")[end] for end in ends))
+    unknown = F.array_except(linked, "principals.principal_id")
+    checked = with_evaluated(databases, "unknown", unknown)
 
     def is_between_known(link: Column) -> Column:
-        known = F.col("principals.principal_id")
-        return F.array_contains(known, link["role_principal_id"]) & F.array_contains(
-            known, link["member_principal_id"]
-        )
+        return ~holds(any_holds(F.array_contains("unknown", link[end]) for end in ends))
 
-    links = F.filter("role_members", is_between_known)
-    graphs = _role_graphs(databases, links, "role_principal_id", "member_principal_id")
+    graphs = _role_graphs(checked, F.filter("role_members", is_between_known), *ends)
     principals = database_entries(databases, "principals")
     names = principals.groupBy(*DATABASE, "principal_id").agg(F.min("name"))
     roles = names.toDF(*DATABASE, "source", "role_name")

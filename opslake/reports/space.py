@@ -10,12 +10,10 @@ from opslake.functions.numbers import PAGES_PER_MB, or_zero, percent, whole_quot
 from opslake.functions.times import moment, seconds_between
 from opslake.operators.changes import COMMIT, ROLLBACK
 from opslake.operators.joins import skew_join
-from opslake.reports.catalog import database_entries
+from opslake.reports.catalog import database_entries, table_rows
 from opslake.reports.traces import DATA_FILE_GROWTH, LOG_FILE_GROWTH
 from opslake.sources.schemas import DATABASE, OBJECT
 
-# A table's rows lie in its heap or in its clustered index; other indexes repeat them.
-ROW_HOLDING_INDEX_IDS = (0, 1)
 ACTIVE_SEGMENT = 2
 
 
@@ -106,11 +104,10 @@ def log_segment_report(databases: DataFrame, trace: DataFrame) -> DataFrame:
 
 def empty_tables(objects: DataFrame) -> DataFrame:
     """The objects whose partitions are known to hold no rows."""
-    holders = F.filter("indexes", lambda index: index["index_id"].isin(*ROW_HOLDING_INDEX_IDS))
-    records = sum_entries(flatten_entries(holders["partitions"])["row_count"])
-    return objects.where(records == 0).select(
-        *OBJECT, F.col("name").alias("table_name"), records.alias("records")
+    sized = objects.select(
+        *OBJECT, F.col("name").alias("table_name"), table_rows().alias("records")
     )
+    return sized.where(F.col("records") == 0)
 
 
 def log_record_counts(

@@ -1,4 +1,5 @@
-numbered_indexes AS MATERIALIZED (SELECT *, row_number() OVER () AS index_number FROM object_indexes),
+numbered_indexes AS MATERIALIZED (SELECT *, row_number() OVER () AS index_number
+    FROM object_indexes),
 index_entries AS (
     SELECT index_number, table_columns, unnest(i.index_columns, max_depth := 2),
            generate_subscripts(i.index_columns, 1) AS place

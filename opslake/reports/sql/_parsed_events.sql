@@ -5,7 +5,8 @@ events AS (
 ), elements AS (
     SELECT event_id, unnest(found) AS element, generate_subscripts(found, 1) AS place
     FROM (SELECT event_id,
-                 regexp_extract_all(event_data, '(?s)<(?:data|action)[ >].*?</(?:data|action)>') AS found
+                 regexp_extract_all(event_data, '(?s)<(?:data|action)[ >].*?</(?:data|action)>')
+                     AS found
           FROM events WHERE ends_with(event_data, '</event>'))
 ), raw_fields AS (
     SELECT event_id, place, regexp_extract(element, '^<\w+ name="([^"]*)"', 1) AS name,

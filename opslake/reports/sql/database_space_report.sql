@@ -4,5 +4,6 @@ SELECT server_name, database_id, name AS database_name,
        100 * list_sum([f.used_pages FOR f IN measured])
            / nullif(list_sum([f.size_pages FOR f IN measured]), 0) AS log_used_percent,
        coalesce(list_sort(list_distinct([f.growth FOR f IN files])), []) AS growth_settings
-FROM (SELECT *, [f FOR f IN files IF f.kind = 'LOG' AND f.size_pages + f.used_pages IS NOT NULL] AS measured
+FROM (SELECT *, [f FOR f IN files IF f.kind = 'LOG' AND f.size_pages + f.used_pages IS NOT NULL]
+    AS measured
       FROM database_catalog)

@@ -6,7 +6,9 @@ WITH totals AS (
 )
 SELECT server_name, metric,
        row_number() OVER (
-           PARTITION BY server_name, metric ORDER BY metric_value DESC, sql_handle)::INT AS position,
+           PARTITION BY server_name, metric ORDER BY metric_value DESC, sql_handle)::INT
+               AS position,
        sql_handle, metric_value::BIGINT AS metric_value, text
-FROM totals UNPIVOT (metric_value FOR metric IN (executions, cpu_us, reads, writes, mean_duration_us))
+FROM totals
+    UNPIVOT (metric_value FOR metric IN (executions, cpu_us, reads, writes, mean_duration_us))
 QUALIFY position <= 5

@@ -20,7 +20,8 @@ SELECT s.server_name,
        (SELECT count(DISTINCT row_id) FROM trace_rows
         WHERE server_name = s.server_name AND event_class IN (92, 93)) AS file_growths,
        (SELECT count(DISTINCT line_id) FROM error_log
-        WHERE server_name = s.server_name AND kind = 1 AND severity BETWEEN 17 AND 25) AS severe_errors,
+        WHERE server_name = s.server_name AND kind = 1 AND severity BETWEEN 17 AND 25)
+            AS severe_errors,
        (SELECT coalesce(max(sessions), 0) FROM blocked
         WHERE server_name = s.server_name) AS peak_blocked_sessions
 FROM fleet_servers s

@@ -4,7 +4,8 @@ WITH
 -- include: named_index_columns
 , listings AS (
     SELECT index_number,
-           string_agg(name, ', ' ORDER BY key_ordinal, column_id) FILTER (key_ordinal > 0) AS key_columns,
+           string_agg(name, ', ' ORDER BY key_ordinal, column_id)
+               FILTER (key_ordinal > 0) AS key_columns,
            string_agg(name, ', ' ORDER BY column_id) FILTER (key_ordinal = 0) AS included_columns
     FROM (SELECT * EXCLUDE (name), min(name) AS name FROM named_index_columns GROUP BY ALL)
     GROUP BY index_number

@@ -10,6 +10,8 @@ SELECT server_name, captured_at, session_id, command,
        TRY_CAST(percent_complete::VARCHAR AS DECIMAL(10, 2)) AS percent_complete,
        TRY_CAST((spent + sign(spent) * 300) // 600 * 0.01 AS DECIMAL(10, 2)) AS minutes_elapsed,
        strftime(captured_at + to_milliseconds(remaining), '%Y-%m-%d %H:%M:%S') AS estimated_finish,
-       TRY_CAST((remaining + sign(remaining) * 300) // 600 * 0.01 AS DECIMAL(10, 2)) AS minutes_left,
-       TRY_CAST((remaining + sign(remaining) * 18000) // 36000 * 0.01 AS DECIMAL(10, 2)) AS hours_left
+       TRY_CAST((remaining + sign(remaining) * 300) // 600 * 0.01 AS DECIMAL(10, 2))
+           AS minutes_left,
+       TRY_CAST((remaining + sign(remaining) * 18000) // 36000 * 0.01 AS DECIMAL(10, 2))
+           AS hours_left
 FROM running

@@ -19,8 +19,8 @@ from opslake.functions.text import bracketed, compose
 from opslake.operators.joins import skew_join
 from opslake.operators.nested import with_evaluated
 from opslake.operators.ordered import first_per_group
-from opslake.reports.catalog import is_user_table
-from opslake.reports.indexes import CLUSTERED_INDEX_ID, named_index_columns
+from opslake.reports.catalog import CLUSTERED_INDEX_ID, is_user_table, table_rows
+from opslake.reports.indexes import named_index_columns
 from opslake.reports.traces import STATEMENT_CLASSES
 from opslake.sources.schemas import DATABASE, OBJECT
 from opslake.sources.workspace import stage
@@ -34,23 +34,35 @@ FIXED_COST = 0.05
 LOOKUP_PENALTY = 3.0
 # How much each further index slows a statement that writes to the table.
 WRITE_PENALTY = 0.1
+SMALL_TABLE_ROWS = 1000
 
 
-def recommend_indexes(trace: DataFrame, objects: DataFrame, per_table: int = 3) -> DataFrame:
-    """Up to `per_table` new covering indexes per table, in the order picked, with net gains."""
-    tables = stage(_tables(objects))
-    shapes = stage(_with_wanted_key(stage(workload_shapes(trace, tables))))
+def recommend_indexes(
+    trace: DataFrame, objects: DataFrame, per_table: int = 3, min_rows: int = SMALL_TABLE_ROWS
+) -> DataFrame:
+    """Up to `per_table` new covering indexes per table, in the order picked, with net gains.
+
+    Tables known to have fewer than `min_rows` rows get none, as scanning them is cheap enough.
+    """
+    if per_table < 1:
+        raise ValueError("at least one index per table must be allowed")
+    tables = stage(_tables(objects.where(~holds(table_rows() < min_rows))))
+    shapes = stage(_with_wanted_key(stage(_shapes(trace, tables))))
     picks = []
     for number in range(1, per_table + 1):
         pick = stage(_appraise(shapes, _best_keys(shapes)))
         picks.append(pick.withColumn("pick", F.lit(number)))
-        with_pick = skew_join(shapes, pick.select(*OBJECT, "key"), OBJECT, "left")
+        # A table that got no index now would get none in the next pass either.
+        with_pick = skew_join(shapes, pick.select(*OBJECT, "key"), OBJECT)
         shapes = with_pick.withColumn("cost", F.least("cost", _cost(F.col("key")))).drop("key")
     return _describe(reduce(DataFrame.unionByName, picks).join(tables, list(OBJECT)))
 
 
 def _tables(objects: DataFrame) -> DataFrame:
-    """Each table under its lower-cased name, with its columns and existing indexes."""
+    """Each table under its lower-cased name, with its columns and existing indexes.
+
+    The catalog has no schemas, so a name that several tables share stands for the oldest of them.
+    """
 
     def definition(index: Column) -> Column:
         columns = named_index_columns(index)
@@ -72,7 +84,7 @@ def _tables(objects: DataFrame) -> DataFrame:
     return first_per_group(tables, [*DATABASE, "table"], ["object_id"])
 
 
-def workload_shapes(trace: DataFrame, tables: DataFrame) -> DataFrame:
+def _shapes(trace: DataFrame, tables: DataFrame) -> DataFrame:
     """The statements per table and shape, with their `time` and present `cost`."""
     traced = trace.where(F.col("event_class").isin(*STATEMENT_CLASSES) & F.isnotnull("text_data"))
     time = F.greatest("duration", F.lit(0)).alias("time")
@@ -211,7 +223,7 @@ def _describe(picks: DataFrame) -> DataFrame:
         return compose("(", F.array_join(F.transform(spelled(names), bracketed), ", "), ")")
 
     index_name = compose("ix_", F.col("table_name"), "_", F.array_join(spelled("key"), "_"))
-    include = F.when(holds(F.size("included") > 0), compose(" INCLUDE ", column_list("included")))
+    include = F.when(F.size("included") > 0, compose(" INCLUDE ", column_list("included")))
     statement = compose(
         "CREATE INDEX ",
         bracketed(index_name),

@@ -6,7 +6,8 @@ WITH RECURSIVE
     UNION ALL
     SELECT server_name, alert_number, place, if(is_due, ts, last_sent), is_due
     FROM (SELECT f.*, d.last_sent,
-                 f.ts >= d.last_sent + to_seconds(coalesce(f.alert.delay_between_responses, 0)) AS is_due
+                 f.ts >= d.last_sent + to_seconds(coalesce(f.alert.delay_between_responses, 0))
+                     AS is_due
           FROM decided d JOIN firings f USING (server_name, alert_number)
           WHERE f.place = d.place + 1)
 )

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "6g",
+        "spark.stage.maxConsecutiveAttempts": "50",
         # This zone skips an hour on 2025-03-09, which exposes any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -34,12 +35,14 @@ def configure(spark):
 
     def change(settings):
         for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        spark.conf.unset(name)
+        if value is not None:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -57,7 +57,7 @@ def test_a_refusal_ends_with_a_message_and_an_error_status(spark, small_data, ca
     assert ended.value.code == 1 and "nobody" in capsys.readouterr().err
 
 
-def test_a_table_is_loaded_checked_and_compacted(spark, tmp_path):
+def test_a_table_is_loaded_checked_compacted_and_edited(spark, tmp_path):
     def run(job, *options):
         out = str(tmp_path / f"result {len(list(tmp_path.iterdir()))}")
         cli.main(["run", job, str(tmp_path / "table"), *options, "--out", out])
@@ -77,3 +77,6 @@ def test_a_table_is_loaded_checked_and_compacted(spark, tmp_path):
         assert_rows(run("compact_table", "key=id"), [(1, 0, 0.0, "NONE")])
     assert Table(spark, tmp_path / "table").notes() == {"compacted": "rebuild"}
     assert run("unused_folders", "keep_versions=1").count() == 2
+    assert_rows(run("update_rows", 'assignments={"name": "upper(name)"}'), [(5, 4)])
+    assert_rows(run("delete_rows", "where=id = 9"), [(6, 2)])
+    assert_rows(Table(spark, tmp_path / "table").read(), [(1, "A")] * 2)

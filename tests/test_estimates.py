@@ -74,7 +74,11 @@ def test_the_columns_read_from_text_are_those_that_the_trace_recorded(spark, usu
 def advise(spark, workload, existing=(), **options):
     columns = [dict(column_id=number, name=name) for number, name in enumerate("ABCD")]
     indexes = [
-        dict(index_id=index_id, index_columns=[dict(column_id="ABCD".index(name), key_ordinal=1)])
+        dict(
+            index_id=index_id,
+            index_columns=[dict(column_id="ABCD".index(name), key_ordinal=1)],
+            partitions=[dict(row_count=5000)],
+        )
         for index_id, name in existing
     ]
     table = dict(
@@ -112,6 +116,12 @@ def test_nothing_is_advised_that_exists_or_costs_writers_more_than_it_saves(spar
     assert covering.include_columns == ["B", "C", "D"]
 
 
+def test_a_small_table_is_left_to_be_scanned(spark):
+    search = {"SELECT * FROM t WHERE b = 1": 1000}
+    for min_rows, picks in ((5000, 1), (5001, 0)):
+        assert len(advise(spark, search, [(1, "A")], per_table=1, min_rows=min_rows)) == picks
+
+
 def time_with(searches, keys):
     """The time that searches, each of (fixed columns, confined columns, scan time), would take."""
 

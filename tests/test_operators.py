@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opslake.errors import LimitExceededError, SchemaError
-from opslake.functions.times import hour_number
 from opslake.operators import compare, constraints, graphs, ordered, statistics
 from opslake.operators.joins import as_of_join
 from opslake.operators.pivot import distinct_keys, pivot_map
@@ -39,7 +38,7 @@ def test_preceding_rows_are_seen_across_slices(spark, aggregate, in_python):
         frame.value,
         keys=["key"],
         order=["ts"],
-        slice_by=hour_number("ts"),
+        slice_by=ordered.time_slice("ts"),
     )
     assert_rows(found, expected)
 

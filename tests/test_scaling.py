@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from opslake.cli import export_jobs
-from opslake.functions.times import from_epoch_micros, hour_number
+from opslake.functions.times import from_epoch_micros
 from opslake.operators.joins import skew_join
-from opslake.operators.ordered import with_preceding
+from opslake.operators.ordered import TIME_SLICE_SETTING, time_slice, with_preceding
 from opslake.plans.ingest import TelemetryStore
 from opslake.reports import jobs
 from opslake.sources.exports import read_export
@@ -111,11 +111,14 @@ def test_a_hot_key_is_split_when_its_totals_are_joined_back(spark, configure):
     assert largest_share(skew_join(rows, totals, ["key"]).where("text >= first")) < 0.1
 
 
-def test_one_long_series_is_scanned_by_many_tasks(spark, many_partitions):
-    series = spark.range(50_000).select(
-        F.lit("hot").alias("key"), from_epoch_micros(F.col("id") * 20_000_000).alias("ts")
-    )
+@pytest.mark.parametrize(("micros_apart", "slice_seconds"), [(20_000_000, "3600"), (5000, "1")])
+def test_one_long_series_is_scanned_by_many_tasks(
+    spark, configure, many_partitions, micros_apart, slice_seconds
+):
+    configure({TIME_SLICE_SETTING: slice_seconds})
+    time = from_epoch_micros(F.col("id") * micros_apart)
+    series = spark.range(50_000).select(F.lit("hot").alias("key"), time.alias("ts"))
     scanned = with_preceding(
-        series, "n", F.sum, F.lit(1), keys=["key"], order=["ts"], slice_by=hour_number("ts")
+        series, "n", F.sum, F.lit(1), keys=["key"], order=["ts"], slice_by=time_slice("ts")
     )
     assert largest_share(scanned.where("n > 0")) < 0.25
