@@ -2,8 +2,8 @@ waits AS (
     SELECT DISTINCT server_name, captured_at, session_id, blocking_session_id, wait_ms
     FROM session_samples WHERE blocking_session_id NOT IN (0, session_id)
 ), steps AS (
-    SELECT server_name, captured_at, session_id, [session_id] AS path, blocking_session_id
-        AS reached
+    SELECT server_name, captured_at, session_id, [session_id] AS path,
+           blocking_session_id AS reached
     FROM waits
     UNION ALL
     SELECT s.server_name, s.captured_at, s.session_id, list_append(s.path, s.reached),

@@ -4,9 +4,9 @@ WITH RECURSIVE
     SELECT server_name, database_id, object_id, g.principal_id AS grantee, g.permission_name,
            g.action AS state
     FROM object_catalog, unnest(grant_log) u(g)
-    QUALIFY rank() OVER (PARTITION BY server_name, database_id, object_id, grantee,
-        g.permission_name
-                         ORDER BY g.seq DESC NULLS LAST) = 1
+    QUALIFY rank() OVER (
+        PARTITION BY server_name, database_id, object_id, grantee, g.permission_name
+        ORDER BY g.seq DESC NULLS LAST) = 1
 ), held AS (
     SELECT server_name, database_id, object_id, g.grantee_principal_id AS grantee,
            g.permission_name, g.state_desc AS state

@@ -1,7 +1,7 @@
 WITH growths AS (
     SELECT server_name, database_id, count(*) AS growths,
-           sum(CASE WHEN integer_data > 131072 THEN 16 WHEN integer_data > 8192
-               THEN 8 ELSE 4 END) AS added
+           sum(CASE WHEN integer_data > 131072 THEN 16
+                    WHEN integer_data > 8192 THEN 8 ELSE 4 END) AS added
     FROM (SELECT DISTINCT * FROM trace_rows)
     WHERE event_class = 93 AND integer_data > 0 GROUP BY ALL
 ), logs AS (

@@ -1,8 +1,8 @@
 WITH
 -- include: parsed_events
 , tagged AS (
-    SELECT server_name, regexp_replace(field['attach_activity_id'], '-[^-]*$', '')
-        AS activity_id, ts
+    SELECT server_name,
+           regexp_replace(field['attach_activity_id'], '-[^-]*$', '') AS activity_id, ts
     FROM first_fields WHERE activity_id IS NOT NULL
 ), marked AS (
     SELECT *, ts > lag(ts) OVER (PARTITION BY server_name, activity_id ORDER BY ts)

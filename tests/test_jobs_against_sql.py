@@ -4,14 +4,25 @@ import pytest
 
 from opslake import duckdb_sql
 from opslake.cli import export_jobs
+from tests.background import run_cases
 from tests.comparison import assert_matches_sql
 
 STATEMENTS = duckdb_sql.statements()
 
 
+@pytest.fixture(scope="module", params=["usual_data", "scrambled_data", "empty_data"])
+def comparisons(request, spark):
+    data = request.getfixturevalue(request.param)
+
+    def compare(name):
+        assert_matches_sql(export_jobs()[name](spark, data), STATEMENTS[name], data)
+
+    return run_cases(request, compare)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, any_data, name):
-    assert_matches_sql(export_jobs()[name](spark, any_data), STATEMENTS[name], any_data)
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(set(export_jobs()) - set(STATEMENTS)))

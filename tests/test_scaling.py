@@ -15,6 +15,7 @@ from opslake.reports import jobs
 from opslake.sources.exports import read_export
 from opslake.sources.schemas import COUNTERS, EVENTS
 from opslake.streaming.captures import EventRule, select_events
+from tests.background import run_cases
 
 REPORTS = [name for name, job in export_jobs().items() if job.__module__ == jobs.__name__]
 
@@ -36,12 +37,15 @@ def largest_share(rows):
     return max(counts) / sum(counts)
 
 
+@pytest.fixture(scope="module")
+def reports(request, spark, small_data):
+    return run_cases(request, lambda name: export_jobs()[name](spark, small_data))
+
+
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_pairs_all_rows_or_forces_a_broadcast(
-    spark, small_data, configure, plan_of, name
-):
+def test_no_report_pairs_all_rows_or_forces_a_broadcast(reports, configure, plan_of, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = plan_of(export_jobs()[name](spark, small_data))
+    plan = plan_of(reports[name].result())
     assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", plan)
     assert not ("Window" in plan and "SinglePartition" in plan)
 

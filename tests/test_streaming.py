@@ -26,6 +26,7 @@ from opslake.streaming.replicas import Article, Distributor, Replica
 from opslake.streaming.ring_buffer import RingBuffers
 from opslake.streaming.runner import UNTIL_IDLE, Pacing
 from opslake.streaming.sinks import BatchTable
+from tests.background import run_cases
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.datasets import at, deliver, people, record, table_of
 
@@ -61,18 +62,31 @@ def run(spark, tmp_path):
     return deliver_and_run
 
 
+@pytest.fixture(scope="module")
+def after_three_runs(request, spark, scrambled_data, tmp_path_factory):
+    """Each job's result and data folder once random halves of the rows have come three times."""
+    parent = tmp_path_factory.mktemp("arrivals")
+
+    def feed(name):
+        folder = parent / name
+        for export in (SERVERS, SESSIONS, PEOPLE):
+            deliver(folder, export, pq.read_table(export_path(scrambled_data, export)))
+        for turn in range(3):
+            for export in (EVENTS, ERROR_LOG, PEOPLE_LOG):
+                rows = pq.read_table(export_path(scrambled_data, export))
+                chosen = random.Random(turn).sample(range(rows.num_rows), rows.num_rows // 2)
+                deliver(folder, export, rows.take(chosen))
+            result = export_jobs()[name](spark, str(folder), work_dir=str(folder / "work"))
+        return result, str(folder)
+
+    return run_cases(request, feed)
+
+
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_rows_in_random_order_over_several_runs(spark, scrambled_data, tmp_path, name):
-    for export in (SERVERS, SESSIONS, PEOPLE):
-        deliver(tmp_path, export, pq.read_table(export_path(scrambled_data, export)))
-    for turn in range(3):
-        for export in (EVENTS, ERROR_LOG, PEOPLE_LOG):
-            rows = pq.read_table(export_path(scrambled_data, export))
-            chosen = random.Random(turn).sample(range(rows.num_rows), rows.num_rows // 2)
-            deliver(tmp_path, export, rows.take(chosen))
-        result = export_jobs()[name](spark, str(tmp_path), work_dir=str(tmp_path / "work"))
+def test_rows_in_random_order_over_several_runs(after_three_runs, name):
+    result, data = after_three_runs[name].result()
     assert not result.isEmpty()
-    assert_matches_sql(result, duckdb_sql.statements()[name], str(tmp_path))
+    assert_matches_sql(result, duckdb_sql.statements()[name], data)
 
 
 @pytest.mark.parametrize("name", ["stream_activity_rates", "stream_alert_throttle", "log_shipping"])
