@@ -17,12 +17,20 @@ def skew_join(
     fails when a neighbouring aggregate or join shares its keys, as when group totals are joined
     back to their rows. Joining on a hash of the keys as well gives the join a partitioning that
     nothing else uses. Whether a side is small enough to broadcast is still Spark's decision.
+
+    `how` is inner, left, semi or anti.
     """
     route = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     routed = rows.withColumn("_route", route)
     return routed.join(other.withColumn("_route", route), ["_route", *keys], how).drop("_route")
 
 
+def fan_out_join(rows: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join for hot keys in `many`, the side that Spark cannot split in an outer join."""
+    unmatched = skew_join(rows, many.select(*keys).distinct(), keys, "anti")
+    return skew_join(many, rows, keys).unionByName(unmatched, allowMissingColumns=True)
+
+
 def within_range_of(rows: DataFrame, column: str) -> Column:
     """A filter to the span of an id column in these rows, by which Parquet skips older data."""
     return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())

@@ -59,7 +59,7 @@ class TelemetryStore:
         if incomplete := sum(incomplete_by_day.values()):
             raise SchemaError(f"{incomplete} rows of {view.name} lack a required value")
         days = list(incomplete_by_day)
-        self._add(view, rows, days)
+        self._add(view, rows.distinct(), days)
         return self._account(view, received, days)
 
     def _add(self, view: Export, rows: DataFrame, days: Sequence[date | None]) -> None:
@@ -69,7 +69,7 @@ class TelemetryStore:
         else:
             table.declare(rows.schema)
         # Rebalancing brings a server's day together, and splits it if that is too much for a file.
-        clustered = rows.distinct().hint("rebalance", "day", *SERVER)
+        clustered = rows.hint("rebalance", "day", *SERVER)
         table.append(clustered.sortWithinPartitions("day", *SERVER, view.time))
 
     def _account(self, view: Export, received: DataFrame, days: Sequence[date | None]) -> DataFrame:

@@ -115,9 +115,10 @@ class TableRecovery:
 
     def retained_log(self, log: DataFrame) -> DataFrame:
         """Each record that no log backup holds yet, once."""
-        if self.backed_up_until():
-            log = log.join(self.backed_up_log().where(within_range_of(log, "lsn")), "lsn", "anti")
-        return log.distinct()
+        if not self.backed_up_until():
+            return log.distinct()
+        saved = self.backed_up_log().where(within_range_of(log, "lsn"))
+        return log.distinct().join(saved, "lsn", "anti")
 
     def chain_to(self, stop_at: datetime) -> list[BackupSet]:
         """The last full backup and differential by `stop_at`, and the log sets they lack."""

@@ -33,8 +33,12 @@ def import_text(
     first_row: int = 1,
     last_row: int | None = None,
     max_errors: int | None = None,
+    escaped: bool = False,
 ) -> DataFrame:
-    """Append raw delimited lines to a table, declaring it with `schema` if it is new."""
+    """Append delimited lines to a table, declaring it with `schema` if it is new.
+
+    Bad lines go to the table's `rejects` folder. Set `escaped` for files from `export_text`.
+    """
     table = Table(spark, table_dir)
     if schema and not table.exists():
         table.declare(schema)
@@ -47,6 +51,7 @@ def import_text(
         first_row,
         last_row,
         max_errors,
+        escaped,
     )
 
 

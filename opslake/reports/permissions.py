@@ -7,11 +7,12 @@ from opslake.functions import any_holds, holds
 from opslake.functions.lists import flatten_entries
 from opslake.functions.text import is_any_of
 from opslake.operators.graphs import reachable
-from opslake.operators.joins import skew_join
+from opslake.operators.joins import fan_out_join, skew_join
 from opslake.operators.nested import unnest, with_evaluated
 from opslake.reports.catalog import database_entries, server_entries
 from opslake.reports.logins import ACCOUNT_TYPES, DOMAIN_USER, OWN_LOGIN
 from opslake.sources.schemas import DATABASE, OBJECT, SERVER
+from opslake.sources.workspace import stage
 
 PUBLIC_ROLE = "public"
 PUBLIC_PRINCIPAL_ID = 0
@@ -27,9 +28,8 @@ _CATALOG_STATE, _UNNUMBERED_STATEMENT = -(2**33), -(2**32)
 
 def permission_report(databases: DataFrame, objects: DataFrame, servers: DataFrame) -> DataFrame:
     """The permissions that users hold themselves, through one level of role, and through public."""
-    granted = skew_join(
-        _permission_holders(databases, servers), _grants(objects), [*DATABASE, "grantee"], "left"
-    )
+    holders = _permission_holders(databases, servers)
+    granted = fan_out_join(holders, _grants(objects), [*DATABASE, "grantee"])
     order = ("user_name", "object_name", "column_name", "permission_name", "permission_state")
     return (
         granted.where(F.isnull("is_everyone") | (F.col("is_ms_shipped") == 0))
@@ -67,7 +67,8 @@ def _permission_holders(databases: DataFrame, servers: DataFrame) -> DataFrame:
         {"is_everyone": F.lit(True), **dict.fromkeys(_USER, F.lit(EVERYONE_LABEL))}
     )
     named = direct.unionByName(through_role, allowMissingColumns=True)
-    return named.unionByName(everyone, allowMissingColumns=True)
+    holders = named.unionByName(everyone, allowMissingColumns=True)
+    return stage(holders.select(*DATABASE, "grantee", *_USER, "role", "is_everyone"))
 
 
 def _grants(objects: DataFrame) -> DataFrame:

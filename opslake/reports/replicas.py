@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opslake.functions import holds
 from opslake.functions.text import file_name, is_any_of
 from opslake.functions.times import moment, seconds_between
-from opslake.operators.joins import skew_join
+from opslake.operators.joins import fan_out_join
 from opslake.operators.nested import unnest
 from opslake.sources.schemas import DATABASE, SERVER
 
@@ -55,7 +55,7 @@ def shipping_status(databases: DataFrame, now: datetime) -> DataFrame:
         *SHIPPED_DATABASE, "primary_server", "primary_database", "ship_primary.*"
     )
     in_sync = F.lower(file_name("last_restored_file")) == F.lower(file_name("last_backup_file"))
-    return skew_join(standbys(databases), primaries, SHIPPED_DATABASE, "right").select(
+    return fan_out_join(primaries, standbys(databases), SHIPPED_DATABASE).select(
         "primary_server",
         "primary_database",
         "secondary_server",

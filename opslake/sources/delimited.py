@@ -19,7 +19,8 @@ from opslake.operators.nested import with_evaluated
 from opslake.operators.ordered import with_preceding
 
 NULL_MARK = r"\N"
-_BYTE_ORDER_MARK = "﻿"
+# The text reader drops this character at the start of a file.
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _NESTED = (ArrayType, MapType, StructType)
 
 
@@ -56,10 +57,16 @@ def _encode(value: Column, kind: DataType, separators: Separators) -> Column:
     return F.coalesce(text, F.lit(NULL_MARK))
 
 
-def _decode(field: Column, kind: DataType, separators: Separators) -> Column:
+def unescaped(field: Column, separators: Separators) -> Column:
+    """The text that a field written by `write_delimited` stands for."""
     text = F.nullif(field, F.lit(NULL_MARK))
     for character, escape in reversed(separators.escapes()):
         text = F.replace(text, F.lit(escape), F.lit(character))
+    return F.when(field.contains("\\"), text).otherwise(field)
+
+
+def _decode(field: Column, kind: DataType, separators: Separators) -> Column:
+    text = unescaped(field, separators)
     if isinstance(kind, _NESTED):
         return F.from_json(text, kind, {"mode": "FAILFAST"})
     return F.unhex(text) if kind == BinaryType() else text.cast(kind)

@@ -11,7 +11,7 @@ from opslake.functions import holds
 from opslake.functions.numbers import BYTES_PER_MB, or_zero
 from opslake.functions.times import micros_between
 from opslake.functions.xml import event_fields
-from opslake.operators.joins import as_of_join
+from opslake.operators.joins import as_of_join, skew_join
 from opslake.reports.events import ACTIVITY_STEP
 from opslake.sources.schemas import SERVER, SESSION
 from opslake.streaming.captures import EVENT_HEADER
@@ -188,7 +188,8 @@ class SessionContext:
             return F.when(~F.col("event_name").isin(without), F.col(field))
 
         key = [*SERVER, "session_id"]
-        sightings = self._sessions.join(events.select(*key).distinct(), key, "semi").distinct()
+        active = events.select(*key).distinct()
+        sightings = skew_join(self._sessions, active, key, "semi").distinct()
         attached = as_of_join(events, sightings, key, "ts", "captured_at")
         narrowed = attached.withColumns({name: if_chosen(name) for name in CONTEXT_FIELDS})
         self._target.add(narrowed.withColumnRenamed("captured_at", "context_time"), batch_id)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from opslake.operators.compare import net_surplus
-from opslake.operators.joins import skew_join
+from opslake.operators.joins import fan_out_join, skew_join
 from opslake.operators.nested import unnest
 from opslake.operators.throttle import throttle
 from opslake.reports.alerts import enabled_alerts, firings
@@ -104,7 +104,7 @@ class AlertThrottle:
         touched = self._delayed(lines).groupBy(*ALERT).agg(F.min(place).alias("earliest_new"))
         last_settled = F.max(F.when(F.isnotnull("ts") & (place < F.col("earliest_new")), place))
         restarts = stage(
-            skew_join(sent, touched, ALERT, "right")
+            fan_out_join(touched, sent, ALERT)
             .groupBy(*ALERT, "earliest_new")
             .agg(F.coalesce(last_settled, "earliest_new").alias("restart"))
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from opslake.cli import export_jobs
 from opslake.functions.times import from_epoch_micros
-from opslake.operators.joins import skew_join
+from opslake.operators.joins import fan_out_join, skew_join
 from opslake.operators.ordered import TIME_SLICE_SETTING, time_slice, with_preceding
 from opslake.plans.ingest import TelemetryStore
 from opslake.reports import jobs
@@ -113,6 +113,7 @@ def test_a_hot_key_is_split_when_its_totals_are_joined_back(spark, configure):
     totals = rows.groupBy("key").agg(F.min("text").alias("first"))
     assert largest_share(rows.join(totals, "key").where("text >= first")) > 1 / 3
     assert largest_share(skew_join(rows, totals, ["key"]).where("text >= first")) < 0.1
+    assert largest_share(fan_out_join(totals, rows, ["key"]).where("text >= first")) < 0.1
 
 
 @pytest.mark.parametrize(("micros_apart", "slice_seconds"), [(20_000_000, "3600"), (5000, "1")])

@@ -143,6 +143,13 @@ def test_any_type_survives_export_and_import(spark, tmp_path):
     assert_rows(bulk.export_text(rows, str(tmp_path)).read(spark), rows)
 
 
+def test_an_export_can_be_imported_with_checks(spark, tmp_path):
+    rows = table_of(spark, "n long, text string", enumerate(AWKWARD_TEXTS))
+    path, table_dir = bulk.export_text(rows, str(tmp_path)).path, str(tmp_path / "table")
+    table_jobs.import_text(spark, table_dir, path, "n long, text string", escaped=True)
+    assert_rows(Table(spark, table_dir).read(), rows)
+
+
 def test_a_text_file_can_be_split_anywhere(spark, tmp_path, configure):
     rows = table_of(spark, "only string", zip(AWKWARD_TEXTS * 40)).coalesce(1)
     export = bulk.export_text(rows, str(tmp_path))
