@@ -8,6 +8,7 @@ from datetime import datetime
 from types import ModuleType
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from opslake.errors import OpslakeError
@@ -94,7 +95,7 @@ def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None
         parser.error(str(error))
     try:
         result = job(build_session(arguments.master), arguments.folder, **options)
-    except OpslakeError as error:
+    except (OpslakeError, AnalysisException) as error:
         parser.exit(1, f"opslake: {error}\n")
     if arguments.out:
         result.write.parquet(arguments.out)

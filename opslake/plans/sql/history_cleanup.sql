@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT *, coalesce(list_count(files), 0) AS file_count,
            coalesce(finished_at < '2025-02-14', false) OR lower(database_name) = 'dropped_trial'
                AS goes
@@ -9,4 +9,4 @@ SELECT server_name, count(*) FILTER (goes) AS sets_removed, count(*) FILTER (NOT
        sum(if(goes, 0, file_count))::BIGINT AS files_kept,
        count(DISTINCT media_id) - count(DISTINCT media_id) FILTER (NOT goes) AS media_removed,
        count(DISTINCT media_id) FILTER (NOT goes) AS media_kept
-FROM judged GROUP BY server_name
+FROM classified GROUP BY server_name

@@ -1,4 +1,4 @@
-"""Judge performance counters. A sample counts once, and only if its value is a finite number."""
+"""Assess performance counters. A sample counts once, and only if its value is a finite number."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -139,7 +139,7 @@ def disk_latency_report(
     counters: DataFrame, mean_limit_ms: float = 15, peak_limit_ms: float = 30
 ) -> DataFrame:
     """Each disk's daily mean and peak latency, and whether either is too slow."""
-    # Whole microseconds add up exactly, so a mean right on the limit is judged correctly.
+    # Whole microseconds add up exactly, so a mean right on the limit is rated correctly.
     micros = F.round(F.col("value") * MICROS_PER_SECOND)
     total, samples, peak = F.sum(micros), F.count("*"), F.max(micros)
     return (

@@ -76,9 +76,9 @@ def _cell(columns: Mapping[str, str], name: str) -> Column:
 
 
 def wide_overview(wide: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Wide events in a fixed shape, with all filled cells listed as `name=value`."""
+    """Wide events in time order and a fixed shape, with all filled cells listed as `name=value`."""
     cells = F.array(*(compose(f"{name}=", _cell(columns, name)) for name in columns))
-    return wide.select(
+    return wide.orderBy("actual_time", _cell(columns, ACTIVITY_STEP), "event_id").select(
         "event_id",
         *SERVER,
         "actual_time",

@@ -358,7 +358,7 @@ def disk_latency_report(
 ) -> DataFrame:
     """Each disk's daily latency, checked on average and at its worst.
 
-    Reads and writes are judged apart, since they often fall short for different reasons.
+    Reads and writes are rated apart, since they often fall short for different reasons.
     """
     samples = read_export(spark, data_dir, COUNTERS)
     return counters.disk_latency_report(samples, mean_limit_ms, peak_limit_ms)
