@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslake.operators.ordered import time_slice, with_preceding
+from opslake.operators.ordered import with_preceding
+from opslake.sources.workspace import Stager, stage
 
 
 def skew_join(
@@ -37,7 +38,12 @@ def within_range_of(rows: DataFrame, column: str) -> Column:
 
 
 def as_of_join(
-    rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, history_time: str
+    rows: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    history_time: str,
+    store: Stager = stage,
 ) -> DataFrame:
     """Give each row the columns of its key's latest history row at or before its time.
 
@@ -55,8 +61,9 @@ def as_of_join(
         F.max,
         F.col("_state"),
         keys=keys,
-        order=[time, is_row],
-        slice_by=time_slice(time),
+        # The hash lets even the rows of one key and instant be spread over slices.
+        order=[time, is_row, F.xxhash64(*rows.columns)],
+        store=store,
     )
     latest = F.when(F.col(time).isNotNull(), F.col("_latest"))
     return timeline.where(is_row).select(

@@ -87,7 +87,7 @@ def order_files(ranges: DataFrame) -> DataFrame:
     return ordered.withColumn("cluster", F.count_if(~F.col("overlaps")).over(by_range))
 
 
-def mark_overlaps(ranges: DataFrame, owner: Sequence[str], slice_by: Column) -> DataFrame:
+def mark_overlaps(ranges: DataFrame, owner: Sequence[str]) -> DataFrame:
     """Add `overlaps` as `order_files` does, for any number of files of many owners at once."""
     marked = with_preceding(
         ranges.where(F.col("low").isNotNull()),
@@ -96,7 +96,6 @@ def mark_overlaps(ranges: DataFrame, owner: Sequence[str], slice_by: Column) ->
         F.col("high"),
         keys=owner,
         order=["low", "high", "file"],
-        slice_by=slice_by,
     )
     return marked.withColumn("overlaps", holds(F.col("low") < F.col("reached"))).drop("reached")
 

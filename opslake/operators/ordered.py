@@ -1,33 +1,26 @@
 """Order-dependent work (running totals, predecessors, numbering) without a task per group.
 
-A plain window sorts each group in one task. Here a group is cut into slices that follow one
-another in its order. Slices are scanned in parallel, and each starts from the totals of the slices
-before it.
+A plain window sorts each group in one task. Here rows are cut into slices of similar size that
+follow one another in the wanted order, wherever the data happens to be dense. Slices are scanned
+in parallel, and each starts from the totals of the slices before it.
 """
 
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslake.functions import ColumnOrName
-from opslake.functions.numbers import whole_quotient
-from opslake.functions.times import EPOCH, moment, seconds_between
-from opslake.sources.workspace import stage
+from opslake.sources.workspace import Stager, stage
 
-TIME_SLICE_SETTING = "spark.opslake.timeSliceSeconds"
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _PLACE_IN_PARTITION = (1 << 33) - 1
 
 
-def time_slice(time: ColumnOrName) -> Column:
-    """The `slice_by` for rows in time order: their hour, unless the session sets another width.
-
-    Narrow it if one series has more rows in an hour than a task should sort.
-    """
-    seconds = int(SparkSession.active().conf.get(TIME_SLICE_SETTING, "3600"))
-    return whole_quotient(seconds_between(moment(EPOCH), time), seconds)
+def _in_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add `_slice`. Spark finds the cuts by sampling, so store the result before using it twice."""
+    return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
 
 
 def with_preceding(
@@ -38,16 +31,17 @@ def with_preceding(
     *,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    slice_by: Column,
+    store: Stager = stage,
 ) -> DataFrame:
     """Add the aggregate of `value` over all earlier rows of the group; null if there are none.
 
-    `aggregate` is `F.sum`, `F.min` or `F.max`. `slice_by` must never fall along `order`, with
-    nulls last. The previous row itself is the `F.max` of a struct that starts with the order.
+    `aggregate` is `F.sum`, `F.min` or `F.max`. The previous row itself is the `F.max` of a struct
+    that starts with the order. A small group lies in one slice, and a hot one in many.
     """
-    sliced = rows.withColumns({"_slice": slice_by, "_value": value, "_is_row": F.lit(True)})
+    sliced = store(_in_slices(rows, [F.xxhash64(*keys), *order]))
+    sliced = sliced.withColumns({"_value": value, "_is_row": F.lit(True)})
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_slices = earlier.partitionBy(*keys).orderBy(F.asc_nulls_last("_slice"))
+    earlier_slices = earlier.partitionBy(*keys).orderBy("_slice")
     carried_in = (
         sliced.groupBy(*keys, "_slice")
         .agg(aggregate("_value").alias("_value"))
@@ -93,8 +87,7 @@ def _slice_offsets(sliced: DataFrame, weight: Column) -> tuple[Column, int]:
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1 without gaps. The numbers are stored, so retries cannot alter them."""
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = stage(ranged.withColumns({"_slice": F.spark_partition_id(), name: place}))
+    sliced = stage(_in_slices(rows, order).sortWithinPartitions(*order).withColumn(name, place))
     offset, _ = _slice_offsets(sliced, F.lit(1))
     return sliced.withColumn(name, offset + F.col(name) + 1).drop("_slice")
 
@@ -103,7 +96,7 @@ def running_total(
     rows: DataFrame, order: Sequence[ColumnOrName], weight: str, name: str
 ) -> tuple[DataFrame, int]:
     """Add the integer `weight` summed up to and including each row; also give the grand total."""
-    sliced = stage(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    sliced = stage(_in_slices(rows, order))
     offset, total = _slice_offsets(sliced, F.col(weight))
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return sliced.withColumn(name, offset + F.sum(weight).over(so_far)).drop("_slice"), total

@@ -14,7 +14,7 @@ from opslake.functions.numbers import or_zero
 from opslake.functions.text import bracketed, compose, is_any_of, text_literal
 from opslake.functions.times import moment, seconds_between
 from opslake.operators.joins import skew_join
-from opslake.operators.ordered import first_per_group, time_slice, with_preceding
+from opslake.operators.ordered import first_per_group, with_preceding
 from opslake.reports.catalog import is_user_database
 from opslake.sources.schemas import BACKUP_SETS, DATABASE, SERVER
 
@@ -23,8 +23,6 @@ SYSTEM_DATABASES = ("master", "model", "tempdb", "msdb")
 LOG_KEEPING_MODELS = ("FULL", "BULK_LOGGED")
 BACKED_UP = (*SERVER, "database_key")
 MEDIUM = (*SERVER, "media_id")
-# A chain is numbered in slices of at most 2^16 consecutive backup set ids.
-CHAIN_SLICE_BITS = 16
 
 
 def _is_kind(kind: str) -> Column:
@@ -137,13 +135,7 @@ def restore_chain(backup_sets: DataFrame, as_of: datetime) -> DataFrame:
         | (_is_kind("LOG") & (set_id > F.col("base_id")))
     )
     numbered = with_preceding(
-        chain,
-        "earlier_steps",
-        F.sum,
-        F.lit(1),
-        keys=BACKED_UP,
-        order=[set_id],
-        slice_by=F.shiftright(set_id, CHAIN_SLICE_BITS),
+        chain, "earlier_steps", F.sum, F.lit(1), keys=BACKED_UP, order=[set_id]
     )
     return numbered.select(
         *BACKUP_SETS.key,
@@ -186,7 +178,6 @@ def data_loss_exposure(databases: DataFrame, backup_sets: DataFrame, now: dateti
         F.col("finished_at"),
         keys=BACKED_UP,
         order=["finished_at"],
-        slice_by=time_slice("finished_at"),
     )
     coverage = spaced.groupBy(*BACKED_UP).agg(
         F.count("*").alias("points"),

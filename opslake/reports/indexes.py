@@ -23,9 +23,6 @@ from opslake.reports.catalog import (
 from opslake.sources.schemas import DATABASE, OBJECT, SERVER
 from opslake.sources.workspace import stage
 
-# Durations are ranked in slices on a logarithmic scale, each about 3% wide.
-RANK_SLICES_PER_LOG_UNIT = 32
-
 
 def _index_names(object_column: str = "object_name") -> list[Column]:
     return [
@@ -213,7 +210,6 @@ def missing_index_advice(trace: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def _rank_by_duration(advice: DataFrame) -> DataFrame:
-    magnitude = F.log(F.greatest("total_duration", F.lit(1)))
     levels = with_preceding(
         advice.groupBy(*SERVER, "total_duration").count(),
         "costlier",
@@ -221,7 +217,6 @@ def _rank_by_duration(advice: DataFrame) -> DataFrame:
         F.col("count"),
         keys=SERVER,
         order=[F.desc("total_duration")],
-        slice_by=-F.floor(magnitude * RANK_SLICES_PER_LOG_UNIT),
     )
     return skew_join(advice, levels, [*SERVER, "total_duration"]).select(
         *advice.columns, (or_zero("costlier") + 1).alias("advice_rank")

@@ -34,6 +34,8 @@ FIXED_COST = 0.05
 LOOKUP_PENALTY = 3.0
 # How much each further index slows a statement that writes to the table.
 WRITE_PENALTY = 0.1
+# An index is not worth having for less than this share of its table's statement time.
+SMALLEST_GAIN = 0.01
 SMALL_TABLE_ROWS = 1000
 
 
@@ -208,7 +210,7 @@ def _appraise(shapes: DataFrame, keys: DataFrame) -> DataFrame:
             F.floor(total(F.rint("gain")) - upkeep).alias("estimated_gain_us"),
             total(F.col("time")).alias("table_time"),
         )
-        .where(F.col("estimated_gain_us") > 0)
+        .where(F.col("estimated_gain_us") > F.col("table_time") * SMALLEST_GAIN)
     )
 
 

@@ -115,13 +115,7 @@ def read_lines(
             F.monotonically_increasing_id().alias("place"),
         )
         numbered = with_preceding(
-            placed,
-            "earlier",
-            F.sum,
-            F.lit(1),
-            keys=["file"],
-            order=["place"],
-            slice_by=placed.block,
+            placed, "earlier", F.sum, F.lit(1), keys=["file"], order=["block", "place"]
         )
         number = or_zero("earlier") + 1
         lines = numbered.where(number.between(first_row, number if last_row is None else last_row))

@@ -14,6 +14,7 @@ from opslake.functions.xml import event_fields
 from opslake.operators.joins import as_of_join, skew_join
 from opslake.reports.events import ACTIVITY_STEP
 from opslake.sources.schemas import SERVER, SESSION
+from opslake.sources.workspace import temporary_stages
 from opslake.streaming.captures import EVENT_HEADER
 from opslake.streaming.runner import CONTINUOUSLY, BatchHandler, Inbox, Pacing
 from opslake.streaming.sinks import BatchTable
@@ -190,9 +191,10 @@ class SessionContext:
         key = [*SERVER, "session_id"]
         active = events.select(*key).distinct()
         sightings = skew_join(self._sessions, active, key, "semi").distinct()
-        attached = as_of_join(events, sightings, key, "ts", "captured_at")
-        narrowed = attached.withColumns({name: if_chosen(name) for name in CONTEXT_FIELDS})
-        self._target.add(narrowed.withColumnRenamed("captured_at", "context_time"), batch_id)
+        with temporary_stages(events.sparkSession) as stage:
+            attached = as_of_join(events, sightings, key, "ts", "captured_at", stage)
+            narrowed = attached.withColumns({name: if_chosen(name) for name in CONTEXT_FIELDS})
+            self._target.add(narrowed.withColumnRenamed("captured_at", "context_time"), batch_id)
 
     def read(self) -> DataFrame:
         """All events so far, with their context."""

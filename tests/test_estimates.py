@@ -116,6 +116,11 @@ def test_nothing_is_advised_that_exists_or_costs_writers_more_than_it_saves(spar
     assert covering.include_columns == ["B", "C", "D"]
 
 
+def test_a_negligible_gain_earns_no_index(spark):
+    workload = {"SELECT * FROM t WHERE a = 1": 1000, "SELECT * FROM t WHERE b = 1": 10}
+    assert [pick.key_columns for pick in advise(spark, workload, per_table=2)] == [["A"]]
+
+
 def test_a_small_table_is_left_to_be_scanned(spark):
     search = {"SELECT * FROM t WHERE b = 1": 1000}
     for min_rows, picks in ((5000, 1), (5001, 0)):

@@ -12,10 +12,13 @@ STATEMENTS = duckdb_sql.statements()
 
 @pytest.fixture(scope="module", params=["usual_data", "scrambled_data", "empty_data"])
 def comparisons(request, spark):
-    data = request.getfixturevalue(request.param)
+    data, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "scrambled_data":
+        # Small shuffles would be merged into one partition, hiding mistakes at the cuts.
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
     def compare(name):
-        assert_matches_sql(export_jobs()[name](spark, data), STATEMENTS[name], data)
+        assert_matches_sql(export_jobs()[name](session, data), STATEMENTS[name], data)
 
     return run_cases(request, compare)
 

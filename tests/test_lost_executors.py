@@ -11,6 +11,7 @@ from tests.comparison import assert_matches_sql
 ORDER_SENSITIVE_JOBS = (
     "identity_append",
     "column_histogram",
+    "sustained_counter_runs",
     "covering_index_lookup",
     "point_in_time_restore",
     "stream_activity_groups",

@@ -20,7 +20,7 @@ from tests.datasets import at, people, table_of
 
 
 @pytest.mark.parametrize(("aggregate", "in_python"), [(F.sum, sum), (F.max, max), (F.min, min)])
-def test_preceding_rows_are_seen_across_slices(spark, aggregate, in_python):
+def test_preceding_rows_are_seen_across_slices(spark, many_partitions, aggregate, in_python):
     chance = random.Random(1)
     rows = [
         (chance.choice(["a", "a", "b", None]), at(second), chance.choice([None, *range(-9, 9)]))
@@ -32,13 +32,7 @@ def test_preceding_rows_are_seen_across_slices(spark, aggregate, in_python):
         seen[key] += [] if value is None else [value]
     frame = table_of(spark, "key string, ts timestamp_ntz, value long", chance.sample(rows, 300))
     found = ordered.with_preceding(
-        frame,
-        "before",
-        aggregate,
-        frame.value,
-        keys=["key"],
-        order=["ts"],
-        slice_by=ordered.time_slice("ts"),
+        frame, "before", aggregate, F.col("value"), keys=["key"], order=["ts"]
     )
     assert_rows(found, expected)
 
@@ -56,7 +50,7 @@ def test_running_total_spans_partitions(spark, many_partitions):
     assert_rows(cumulated, [(v, v % 5, sum(u % 5 for u in range(v + 1))) for v in range(400)])
 
 
-def test_as_of_join_takes_the_latest_earlier_row_even_if_it_is_all_null(spark):
+def test_as_of_join_takes_the_latest_earlier_row_even_if_it_is_all_null(spark, many_partitions):
     chance = random.Random(3)
     keys, moments = [1, 1, 2, None], [at(minutes=20 * step) for step in range(40)]
     states = {

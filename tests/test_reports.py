@@ -230,7 +230,7 @@ def test_progress_that_does_not_fit_is_null(spark):
     )
 
 
-def test_a_run_outlasts_missing_samples_and_days(spark):
+def test_a_run_outlasts_missing_samples_and_days(spark, many_partitions):
     values = [81, None, 95, float("nan"), 85, 80, 99, 99]
     samples = [
         dict(counter_name="% Processor Time", instance_name="", ts=at(hours=9 * n), value=value)
@@ -240,11 +240,11 @@ def test_a_run_outlasts_missing_samples_and_days(spark):
     assert [row[3:] for row in rows_of(runs)] == [(at(), at(hours=36), 3, 81.0, 95.0)]
 
 
-def test_the_restore_chain_skips_what_a_later_differential_covers(spark):
+def test_the_restore_chain_skips_what_a_later_differential_covers(spark, many_partitions):
     kinds = ["FULL", "LOG", "LOG", "DIFF", "LOG", "LOG", "DIFF", "LOG", "LOG", "FULL"]
     sets = [
         dict(
-            backup_set_id=n * 50_000,
+            backup_set_id=n,
             database_name="Db",
             kind=kind,
             is_copy_only=n // 10,

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from opslake.cli import export_jobs
 from opslake.functions.times import from_epoch_micros
-from opslake.operators.joins import fan_out_join, skew_join
-from opslake.operators.ordered import TIME_SLICE_SETTING, time_slice, with_preceding
+from opslake.operators.joins import as_of_join, fan_out_join, skew_join
+from opslake.operators.ordered import with_preceding
 from opslake.plans.ingest import TelemetryStore
 from opslake.reports import jobs
 from opslake.sources.exports import read_export
@@ -31,6 +31,11 @@ def plan_of(capsys, configure):
     return explained
 
 
+@pytest.fixture
+def many_tasks(configure, many_partitions):
+    configure({"spark.sql.shuffle.partitions": "32"})
+
+
 def largest_share(rows):
     """The part of all rows that the busiest task produces."""
     counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
@@ -96,14 +101,12 @@ def test_the_store_reads_only_the_chosen_day(spark, small_data, tmp_path, plan_o
     ) and "EqualTo(server_name,a)" in plan
 
 
-def test_a_hot_key_is_split_when_its_totals_are_joined_back(spark, configure):
+def test_a_hot_key_is_split_when_its_totals_are_joined_back(spark, configure, many_tasks):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("key")
@@ -116,14 +119,15 @@ def test_a_hot_key_is_split_when_its_totals_are_joined_back(spark, configure):
     assert largest_share(fan_out_join(totals, rows, ["key"]).where("text >= first")) < 0.1
 
 
-@pytest.mark.parametrize(("micros_apart", "slice_seconds"), [(20_000_000, "3600"), (5000, "1")])
-def test_one_long_series_is_scanned_by_many_tasks(
-    spark, configure, many_partitions, micros_apart, slice_seconds
-):
-    configure({TIME_SLICE_SETTING: slice_seconds})
-    time = from_epoch_micros(F.col("id") * micros_apart)
-    series = spark.range(50_000).select(F.lit("hot").alias("key"), time.alias("ts"))
-    scanned = with_preceding(
-        series, "n", F.sum, F.lit(1), keys=["key"], order=["ts"], slice_by=time_slice("ts")
-    )
+def test_a_hot_series_is_scanned_by_many_tasks_even_within_one_burst(spark, many_tasks):
+    micros = F.when(F.col("id") % 10 == 0, F.col("id") * 10**7).otherwise(F.col("id"))
+    series = spark.range(50_000).withColumns({"key": F.lit(1), "ts": from_epoch_micros(micros)})
+    scanned = with_preceding(series, "n", F.sum, F.lit(1), keys=["key"], order=["ts"])
     assert largest_share(scanned.where("n > 0")) < 0.25
+
+
+def test_rows_of_one_key_and_instant_get_their_context_in_many_tasks(spark, many_tasks):
+    rows = spark.range(50_000).withColumns({"key": F.lit(1), "ts": from_epoch_micros(F.lit(5))})
+    history = rows.limit(1).toDF("state", "key", "seen")
+    joined = as_of_join(rows, history, ["key"], "ts", "seen").where("state IS NOT NULL")
+    assert joined.count() == 50_000 and largest_share(joined) < 0.25

@@ -90,6 +90,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_rows(table.read(), [(0,), (1,)])
 
 
+def test_a_publish_that_would_undo_a_later_write_is_refused(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    first = table.create(spark.range(1))
+    table.append(spark.range(1))
+    with pytest.raises(AlreadyExistsError):
+        table.publish(first.parts, first.schema, follows=first.number)
+    assert table.read().count() == 2
+
+
 def test_a_read_only_table_refuses_every_write(spark, tmp_path):
     Table(spark, tmp_path).create(spark.range(1), read_only=True)
     table, rows = Table(spark, tmp_path), spark.range(1)
@@ -158,7 +167,7 @@ def test_a_text_file_can_be_split_anywhere(spark, tmp_path, configure):
     assert_rows(export.read(spark), rows)
 
 
-def test_row_ranges_count_per_file_across_splits(spark, tmp_path, configure):
+def test_row_ranges_count_per_file_across_splits(spark, tmp_path, configure, many_partitions):
     for name in "ab":
         (tmp_path / name).write_text("".join(f"{name}{number}\n" for number in range(1, 201)))
     configure({"spark.sql.files.maxPartitionBytes": "100"})
