@@ -46,6 +46,12 @@ def text_bytes(schema: StructType) -> Column:
     return or_zero(F.sum(sum(sizes, F.lit(0)))).alias("text_bytes")
 
 
+def size_measures(schema: StructType, key: str) -> list[Column]:
+    """The aggregates by which copies of a table are compared: rows, distinct keys, text bytes."""
+    counts = [F.count("*").alias("row_count"), F.count_distinct(key).alias("distinct_ids")]
+    return [*counts, text_bytes(schema)]
+
+
 def null_cells(schema: StructType) -> Column:
     """The aggregate that counts the nulls in all columns."""
     nulls = [named(name).isNull().cast("int") for name in schema.names]

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from opslake.functions.numbers import or_zero
 from opslake.operators import layout
 from opslake.operators.compare import row_hash
 from opslake.operators.joins import skew_join
+from opslake.operators.statistics import size_measures
+from opslake.session import side_by_side
 from opslake.sources import files
 from opslake.sources.tables import Part, Table, Version, part_path
 from opslake.sources.workspace import Stager, temporary_stages
@@ -52,6 +55,29 @@ def compact(table: Table, key: str, mode: str, file_bytes: int = TARGET_FILE_BYT
     return compaction
 
 
+def compare_modes(table: Table, key: str) -> DataFrame:
+    """Compact the current version in every mode, and measure the files that each one leaves.
+
+    Each result becomes a version of its own, and the rebuilt one ends up in force.
+    """
+    modes = MODES[::-1]
+    prepared = side_by_side(table.spark, lambda mode: prepare(table, key, mode), modes)
+    version, measured = prepared[0].source, []
+    for mode, outcome in zip(modes, prepared):
+        version = table.publish(outcome.parts, version.schema, version.number, compacted=mode)
+        # Shrinking makes no attempt at order, so there is none to report.
+        overlapping = None if mode == "shrink" else outcome.after.overlapping_files
+        measures = table.read(version).agg(
+            F.lit(mode).alias("mode"),
+            *size_measures(version.schema, key),
+            F.lit(overlapping).cast("long").alias("overlapping_files"),
+            F.lit(outcome.before.files).cast("long").alias("files_before"),
+            F.lit(outcome.after.files).cast("long").alias("files_after"),
+        )
+        measured.append(measures)
+    return reduce(DataFrame.unionByName, measured)
+
+
 def prepare(table: Table, key: str, mode: str, file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     """Write and check tidier files for the current version, which stays in force.
 

@@ -7,6 +7,7 @@ Each writes under `work_dir`, by default a new folder in the cluster's shared sp
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,16 +170,20 @@ def clustered_rewrite(
 def covering_index_lookup(
     spark: SparkSession,
     data_dir: str,
-    last_name: str = "Quillane",
+    values: Sequence[Any] = ("Quillane",),
+    key: Sequence[str] = ("lname",),
     include: Sequence[str] = ("fname", "people_id"),
     columns: Sequence[str] | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Index people by last name, and find one name's rows by way of that index."""
+    """Index people by a key, and find the rows with the given key values by way of that index.
+
+    The table itself is read only if `columns` asks for more than the index holds.
+    """
     people = read_export(spark, data_dir, PEOPLE)
-    index = SecondaryIndex(spark, f"{work_folder(spark, work_dir)}/people_by_last_name")
-    index.build(people, ["lname"], include)
-    return index.fetch(people, last_name, columns=columns)
+    index = SecondaryIndex(spark, f"{work_folder(spark, work_dir)}/people_by_{'_'.join(key)}")
+    index.build(people, key, include)
+    return index.fetch(people, *values, columns=columns)
 
 
 # Backup and recovery

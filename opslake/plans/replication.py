@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from opslake.errors import VerificationError
 from opslake.operators import changes
-from opslake.operators.compare import fingerprint
-from opslake.operators.statistics import text_bytes
+from opslake.operators.compare import Fingerprint, fingerprint
+from opslake.operators.statistics import size_measures
 from opslake.plans.backups import BackupSet, BackupStore
 from opslake.session import side_by_side
 from opslake.sources.journal import Journal
@@ -71,9 +71,7 @@ def measure_copies(
         return rows.agg(
             F.lit(subscriber.name).alias("subscriber"),
             F.lit(article).alias("article"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(key).alias("distinct_ids"),
-            text_bytes(rows.schema),
+            *size_measures(rows.schema, key),
         )
 
     copies = [measure(subscriber, article) for subscriber in subscribers for article in articles]
@@ -118,7 +116,7 @@ def merge_sites(
     winners = candidates.where("wins")
     conflicts.replace(candidates.where(F.col("conflict") & ~F.col("wins")).select(*log.columns))
 
-    def merge_into(site: Table):
+    def merge_into(site: Table) -> Fingerprint:
         rows = site.read() if site.exists() else snapshot
         return fingerprint(site.read(site.replace(changes.apply_changes(rows, winners, key))))
 

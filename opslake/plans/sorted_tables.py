@@ -94,7 +94,7 @@ class SecondaryIndex(SortedTable):
         files: int | None = None,
     ) -> Version:
         """Index a stored table. The index holds as long as the table keeps the same files."""
-        columns = [*key, *include, *layout.ROW_ADDRESS]
+        columns = list(dict.fromkeys([*key, *include, *layout.ROW_ADDRESS]))
         return self._write(layout.with_row_address(base), key, columns, files, base=_digest(base))
 
     def fetch(

@@ -6,7 +6,7 @@ An export lies in its data folder as `<name>.parquet`, which is one file or a fo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from opslake.errors import SchemaError
+from opslake.errors import NotFoundError, SchemaError
 from opslake.sources import files
 from opslake.sources.schemas import Export
 
@@ -58,11 +58,13 @@ def stream_export(
     spread: bool = False,
 ) -> DataFrame:
     """Read an export as a stream of the files that arrive in it; see `read_export`."""
+    path = export_path(data_dir, export)
+    if not files.exists(spark, path):
+        raise NotFoundError(f"there is no export at {path}")
     reader = spark.readStream.schema(export.schema).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path has to be a folder, whereas a pattern may also match a single file.
-    path = export_path(data_dir, export)
     stream = reader.parquet(path.removesuffix("parquet") + "{parquet}")
     return _over_all_cores(stream, path) if spread else stream
 

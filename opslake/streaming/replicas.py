@@ -55,11 +55,11 @@ class Distributor:
     def receive(self, records: DataFrame, batch_id: int) -> None:
         """Take in a batch of log records. Only history in its range of transactions is read."""
         nearby = within_range_of(records, "txn_id")
-        new_commits = changes.commit_times(records).select("txn_id")
-        self._commits.add(new_commits, batch_id)
+        self._commits.add(changes.commit_times(records), batch_id)
         commits = self._commits.read().where(nearby)
         new_changes = records.where(changes.is_change() & self._article.where)
-        freed = skew_join(self._held.read().where(nearby), new_commits, ["txn_id"], "semi")
+        held = self._held.read().where(nearby)
+        freed = skew_join(held, records.where(F.col("op") == changes.COMMIT), ["txn_id"], "semi")
         ready = skew_join(new_changes, commits, ["txn_id"], "semi").unionByName(freed)
         writes = (
             (self._held, skew_join(new_changes, commits, ["txn_id"], "anti")),
@@ -94,16 +94,12 @@ class Replica:
         self._changed = BatchTable(spark, f"{folder}/changed", article.log_schema, article.deciding)
         self.set_aside = Table(spark, f"{folder}/set_aside")
 
-    def is_initialized(self) -> bool:
-        """Whether the replica has its initial rows."""
-        return self._initial.exists()
-
     def initialize(self, rows: DataFrame, keyed: bool = False) -> None:
         """Store the initial rows, unless an earlier run has.
 
         If `keyed`, keep one row per non-null key and put the others into `set_aside`.
         """
-        if self.is_initialized():
+        if self._initial.exists():
             return
         if keyed:
             rows, others = enforce_key(rows, self._article.key)

@@ -22,7 +22,8 @@ class Pacing:
 
     It looks for new files every `latency` until it is stopped, or with `until_idle` takes what is
     there and ends. By default every row counts however late it is. Setting `lateness`, such as
-    "3 days", gives that up for quicker batches: rows later than that may be dropped.
+    "3 days", gives that up for quicker batches: rows later than that may be dropped. Replicas
+    and ring buffers need no such limit, and ignore it.
     """
 
     latency: str = "1 second"

@@ -49,7 +49,10 @@ class BatchTable:
         return self._shaped(self._fold(rows)) if len(parts) > 1 else rows
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows, which are already folded among themselves."""
+        """Add a batch's rows, which are already folded among themselves.
+
+        Columns are matched by name, and those that the table does not have are left out.
+        """
         if not self._is_new(batch_id):
             return
         parts = [*self._parts(), self.table.write_part(self._shaped(rows))]

@@ -11,7 +11,7 @@ from opslake.defaults import PEOPLE_KEY, PEOPLE_RULES
 from opslake.errors import VerificationError
 from opslake.operators.layout import first_rows, table_disorder
 from opslake.plans import jobs
-from opslake.plans.compaction import MODES, compact
+from opslake.plans.compaction import MODES, compact, compare_modes
 from opslake.plans.integrity import check_table
 from opslake.plans.sorted_tables import SecondaryIndex, SortedTable
 from opslake.sources.exports import read_export
@@ -73,6 +73,13 @@ def test_an_index_finds_each_copy_once_and_no_other_row_of_its_id(spark, tmp_pat
         index.fetch(stage(families), "name7")
 
 
+def test_an_index_on_other_columns(spark, small_data):
+    everyone = read_export(spark, small_data, PEOPLE)
+    someone = everyone.dropna().first()
+    values, key = [someone.people_id, someone.fname.upper()], ["people_id", "fname"]
+    assert someone in jobs.covering_index_lookup(spark, small_data, values, key).collect()
+
+
 @pytest.mark.parametrize("count", [0, 1, 100, 101, 399, 400, 401])
 def test_the_first_rows_are_taken_file_by_file(spark, count):
     stored = stage(spark.range(400, numPartitions=4))
@@ -99,6 +106,15 @@ def test_compaction_keeps_the_rows_and_the_old_version(fragmented, mode):
     assert outcome.after.files == len(fragmented.read().inputFiles()) < 8
 
 
+def test_comparing_the_modes_leaves_the_table_rebuilt(fragmented):
+    report = compare_modes(fragmented, "people_id")
+    assert_rows(
+        report.select("mode", "row_count", "distinct_ids", "overlapping_files", "files_before"),
+        [("rebuild", 16, 12, 0, 8), ("reorganize", 16, 12, 0, 8), ("shrink", 16, 12, None, 8)],
+    )
+    assert fragmented.notes() == {"compacted": "rebuild"}
+
+
 def test_reorganizing_leaves_files_that_cross_no_other(fragmented, many_partitions):
     before = set(fragmented.read().inputFiles())
     assert rows_of(table_disorder(fragmented.read(), "people_id")) == [(7, 3, 300 / 7, "REBUILD")]

@@ -1,5 +1,6 @@
 """Streams give the same result in any order, in any batches, and across stops and crashes."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from opslake import duckdb_sql
 from opslake.cli import export_jobs
 from opslake.defaults import PEOPLE_KEY
-from opslake.errors import AlreadyExistsError, OpslakeError, SchemaError
+from opslake.errors import AlreadyExistsError, NotFoundError, OpslakeError, SchemaError
 from opslake.operators.compare import net_surplus
 from opslake.sources.exports import export_path, stream_export
 from opslake.sources.journal import Journal
@@ -115,6 +116,18 @@ def test_a_crash_after_each_single_write(spark, small_data, tmp_path, monkeypatc
     assert_matches_sql(result, duckdb_sql.statements()[name], str(tmp_path))
 
 
+def test_a_missing_export_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(NotFoundError):
+        jobs.stream_recent_events(spark, str(tmp_path))
+
+
+def test_a_late_file_counts_whatever_its_own_date(spark, run, tmp_path):
+    run(jobs.stream_recent_events, EVENTS, [event(1, 0)])
+    late = deliver(tmp_path, EVENTS, [event(2, 0)])
+    os.utime(f"{export_path(tmp_path, EVENTS)}/{late}", (1, 1))
+    assert_rows(run(jobs.stream_recent_events, EVENTS, []).select("event_id"), zip([1, 2]))
+
+
 def test_small_parts_are_merged_and_replayed_batches_ignored(spark, tmp_path):
     sink = BatchTable(spark, tmp_path, "id long, surplus long", net_surplus, max_parts=4)
     for batch_id in (0, 1, 1, 2, 3, 4, 4, 5, 6):
