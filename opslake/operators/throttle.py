@@ -8,26 +8,95 @@ timeline is cut into slices of many delays each, and decided in three steps:
 2. Per alert, these short summaries are chained to find how each slice is really entered.
 3. In parallel, each slice is decided from its real entry.
 
-Firings at the same instant are counted beforehand, so a slice holds one entry per distinct instant.
+An alert that fires so densely that a slice or its summaries would not fit in a row is decided by
+joins instead, which is slower but has no limit. Both ways are exact.
 """
 
 from bisect import bisect_left
 from collections.abc import Sequence
+from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from opslake.functions.lists import sum_entries
+from opslake.functions.numbers import or_zero
 from opslake.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
+from opslake.operators.joins import skew_join
+from opslake.operators.ordered import with_preceding
 from opslake.session import ship_with_tasks
+from opslake.sources.workspace import Stager, stage
 
 ship_with_tasks(__name__)
 
 DELAYS_PER_SLICE = 32
 SHORTEST_SLICE_SECONDS = 3600
+ROW_LIMIT = 100_000
 _ALWAYS = -(2**63)
 
 
+def throttle(
+    firings: DataFrame, alert: Sequence[str], store: Stager = stage, row_limit: int = ROW_LIMIT
+) -> DataFrame:
+    """The firings that are sent, each with the count `suppressed_before` since the previous one.
+
+    `firings` holds `ts`, `line_id` to order equal times, and the `alert` columns, one of which is
+    a positive `delay` in seconds.
+    """
+    shortest = F.lit(SHORTEST_SLICE_SECONDS * MICROS_PER_SECOND)
+    into_slice = F.pmod("time", F.greatest(_delay() * DELAYS_PER_SLICE, shortest))
+    moments = store(
+        firings.groupBy(*alert, epoch_micros("ts").alias("time"))
+        .agg(F.min("line_id").alias("line_id"), F.count("*").alias("count"))
+        .withColumn("slice", F.col("time") - into_slice)
+    )
+    storms = (
+        moments.groupBy(*alert, "slice")
+        .agg(F.count("*").alias("size"), F.count_if(into_slice < _delay()).alias("ways_in"))
+        .groupBy(*alert)
+        .agg(F.greatest(F.max("size"), F.sum(F.col("ways_in") + 1)).alias("longest_list"))
+        .where(F.col("longest_list") > row_limit)
+    )
+    if storms.isEmpty():
+        sent = _decide_in_slices(moments, alert)
+    else:
+        sent = _decide_in_slices(skew_join(moments, storms, alert, "anti"), alert).unionByName(
+            _decide_by_joins(skew_join(moments, storms, alert, "semi"), alert, store)
+        )
+    time = from_epoch_micros("time").alias("ts")
+    return sent.select(*alert, "line_id", time, "suppressed_before")
+
+
+def _delay() -> Column:
+    return F.col("delay").cast("long") * MICROS_PER_SECOND
+
+
+def _decide_in_slices(moments: DataFrame, alert: Sequence[str]) -> DataFrame:
+    state = "open_at: long, suppressed: long"
+    endings = F.udf(_endings, f"array<struct<entry: long, {state}>>", useArrow=True)
+    entries = F.udf(_entries, f"array<struct<slice: long, {state}>>", useArrow=True)
+    decisions = F.udf(_decisions, "array<struct<place: int, before: long>>", useArrow=True)
+
+    slices = moments.groupBy(*alert, "slice").agg(
+        F.sort_array(F.collect_list(F.struct("time", "line_id", "count"))).alias("moments")
+    )
+    timeline = (F.col("moments.time"), F.col("moments.count"), _delay())
+    summary = {"firings": sum_entries("moments.count"), "endings": endings(*timeline, "slice")}
+    entered = (
+        slices.withColumns(summary)
+        .groupBy(*alert)
+        .agg(F.sort_array(F.collect_list(F.struct("slice", *summary))).alias("slices"))
+        .select(*alert, F.inline(entries("slices")))
+    )
+    sent = slices.join(entered, [*alert, "slice"]).select(
+        *alert, "moments", F.inline(decisions(*timeline, "open_at", "suppressed"))
+    )
+    return sent.withColumn("sent", F.get("moments", "place")).select(
+        *alert, "sent.line_id", "sent.time", F.col("before").alias("suppressed_before")
+    )
+
+
 def _endings(
     times: list[int], counts: list[int], delay: int, start: int
 ) -> list[tuple[int, int, int]]:
@@ -70,41 +139,28 @@ def _decisions(
     return sent
 
 
-def throttle(firings: DataFrame, alert: Sequence[str]) -> DataFrame:
-    """The firings that are sent, each with the count `suppressed_before` since the previous one.
+def _decide_by_joins(moments: DataFrame, alert: Sequence[str], store: Stager) -> DataFrame:
+    """Link each moment to the first one a delay later, and follow the links from the very first.
 
-    `firings` holds `ts`, `line_id` to order equal times, and the `alert` columns, one of which is
-    a positive `delay` in seconds.
+    Every pass doubles both the length of the links and the number of firings known to be sent.
     """
-    state = "open_at: long, suppressed: long"
-    endings = F.udf(_endings, f"array<struct<entry: long, {state}>>", useArrow=True)
-    entries = F.udf(_entries, f"array<struct<slice: long, {state}>>", useArrow=True)
-    decisions = F.udf(_decisions, "array<struct<place: int, before: long>>", useArrow=True)
-
-    delay = F.col("delay").cast("long") * MICROS_PER_SECOND
-    width = F.greatest(delay * DELAYS_PER_SLICE, F.lit(SHORTEST_SLICE_SECONDS * MICROS_PER_SECOND))
-    moments = firings.groupBy(*alert, epoch_micros("ts").alias("time")).agg(
-        F.min("line_id").alias("line_id"), F.count("*").alias("count")
-    )
-    start = F.col("time") - F.pmod("time", width)
-    slices = moments.groupBy(*alert, start.alias("slice")).agg(
-        F.sort_array(F.collect_list(F.struct("time", "line_id", "count"))).alias("moments"),
-        F.sum("count").alias("firings"),
-    )
-    timeline = (F.col("moments.time"), F.col("moments.count"), delay)
-    entered = (
-        slices.withColumn("endings", endings(*timeline, "slice"))
-        .groupBy(*alert)
-        .agg(F.sort_array(F.collect_list(F.struct("slice", "firings", "endings"))).alias("slices"))
-        .select(*alert, F.inline(entries("slices")))
-    )
-    sent = slices.join(entered, [*alert, "slice"]).select(
-        *alert, "moments", F.inline(decisions(*timeline, "open_at", "suppressed"))
-    )
-    firing = F.get("moments", "place")
-    return sent.select(
-        *alert,
-        firing["line_id"].alias("line_id"),
-        from_epoch_micros(firing["time"]).alias("ts"),
-        F.col("before").alias("suppressed_before"),
-    )
+    scan, moment = partial(with_preceding, keys=alert, store=store), [*alert, "time"]
+    time, is_probe = F.col("time"), F.isnotnull("origin")
+    probes = moments.select(*alert, time.alias("origin"), (time + _delay()).alias("time"))
+    timeline = probes.unionByName(moments.select(*moment), allowMissingColumns=True)
+    linked = scan(timeline, "next", F.min, F.when(~is_probe, time), order=[time.desc(), is_probe])
+    links = store(linked.select(*alert, F.col("origin").alias("time"), "next").dropna())
+
+    def advanced(rows: DataFrame) -> DataFrame:
+        return skew_join(rows, links, moment).drop("time").withColumnRenamed("next", "time")
+
+    sent = moments.groupBy(*alert).agg(F.min("time").alias("time"))
+    while not (further := store(advanced(sent))).isEmpty():
+        sent = sent.unionByName(further)
+        doubled = advanced(links.toDF(*alert, "origin", "time"))
+        links = store(doubled.select(*alert, "origin", "time").toDF(*links.columns))
+    counted = scan(moments, "earlier", F.sum, F.col("count"), order=[time])
+    chosen = skew_join(counted, sent, moment, "semi").withColumn("earlier", or_zero("earlier"))
+    settled = scan(chosen, "settled", F.max, F.col("earlier") + 1, order=[time])
+    suppressed = F.col("earlier") - or_zero("settled")
+    return settled.select(*moment, "line_id", suppressed.alias("suppressed_before"))

@@ -86,7 +86,7 @@ class AlertThrottle:
         immediate = immediate.withColumns({"suppressed_before": F.lit(0), "surplus": F.lit(1)})
         with temporary_stages(self._spark) as stage:
             if self._sent.last_batch() < 0:
-                delayed = self._send(self._delayed(lines))
+                delayed = self._send(self._delayed(lines), stage)
             else:
                 delayed = self._revise(lines, stage)
             self._sent.add(delayed.unionByName(immediate.select(*delayed.columns)), batch_id)
@@ -94,9 +94,10 @@ class AlertThrottle:
     def _delayed(self, lines: DataFrame) -> DataFrame:
         return firings(lines, self._alerts.where(F.col("delay") > 0))
 
-    def _send(self, fired: DataFrame) -> DataFrame:
+    def _send(self, fired: DataFrame, stage: Stager) -> DataFrame:
         names = self._alerts.select(*ALERT, "alert_name")
-        return skew_join(throttle(fired, ALERT), names, ALERT).withColumn("surplus", F.lit(1))
+        sent = throttle(fired, ALERT, stage)
+        return skew_join(sent, names, ALERT).withColumn("surplus", F.lit(1))
 
     def _revise(self, lines: DataFrame, stage: Stager) -> DataFrame:
         """The sent firings to add (`surplus` 1) and to withdraw (-1) on account of new lines."""
@@ -114,7 +115,7 @@ class AlertThrottle:
         fired = skew_join(self._delayed(recent), restarts, ALERT)
         replayed = fired.where(place >= F.col("restart"))
         withdrawn = sent.where(is_recent).withColumn("surplus", F.lit(-1))
-        both = skew_join(self._send(replayed).unionByName(withdrawn), restarts, ALERT)
+        both = skew_join(self._send(replayed, stage).unionByName(withdrawn), restarts, ALERT)
         return net_surplus(both.where(place >= F.col("earliest_new")).select(*sent.columns))
 
     def read(self) -> DataFrame:

@@ -136,7 +136,8 @@ def test_reachability_matches_breadth_first_search(spark, row_limit):
     assert_rows(graphs.reachable(frame, ["id"], row_limit), expected)
 
 
-def test_throttle_matches_deciding_one_firing_after_another(spark):
+@pytest.mark.parametrize("row_limit", [0, 200, 10_000], ids=["by joins", "mixed", "in slices"])
+def test_throttle_matches_deciding_one_firing_after_another(spark, row_limit):
     chance = random.Random(6)
     seconds_by_alert = {
         ("dense", 60): [chance.uniform(0, 20_000) for _ in range(3000)],
@@ -159,7 +160,7 @@ def test_throttle_matches_deciding_one_firing_after_another(spark):
             else:
                 suppressed += 1
     firings = table_of(spark, "name string, delay int, line_id long, ts timestamp_ntz", rows)
-    assert_rows(throttle(firings, ["name", "delay"]), expected)
+    assert_rows(throttle(firings, ["name", "delay"], row_limit=row_limit), expected)
 
 
 def test_pivot_gives_awkward_names_columns_of_their_own(spark):
