@@ -84,10 +84,12 @@ def _slice_offsets(sliced: DataFrame, weight: Column) -> tuple[Column, int]:
     return F.get(lookup, F.col("_slice")), offsets[-1]
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str, store: Stager = stage
+) -> DataFrame:
     """Number all rows from 1 without gaps. The numbers are stored, so retries cannot alter them."""
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
-    sliced = stage(_in_slices(rows, order).sortWithinPartitions(*order).withColumn(name, place))
+    sliced = store(_in_slices(rows, order).sortWithinPartitions(*order).withColumn(name, place))
     offset, _ = _slice_offsets(sliced, F.lit(1))
     return sliced.withColumn(name, offset + F.col(name) + 1).drop("_slice")
 
