@@ -69,7 +69,8 @@ class Island:
     def _repair(self, packing: np.ndarray) -> np.ndarray:
         self._trade_down(packing)
         unplaced = np.flatnonzero(packing == _UNPLACED)
-        return self._best_fit(packing, unplaced[np.argsort(-self._lengths[unplaced], kind="stable")])
+        longest_first = np.argsort(-self._lengths[unplaced], kind="stable")
+        return self._best_fit(packing, unplaced[longest_first])
 
     def founder(self, disorder: float) -> np.ndarray:
         """Best fit by decreasing length, with the lengths blurred by so much for the ordering."""
@@ -93,7 +94,7 @@ class Island:
         dissolved = by_urgency[: self._random.integers(2, 7)]
         return self._repair(np.where(np.isin(packing, dissolved), _UNPLACED, packing))
 
-    def evolve(self, packings: Sequence[np.ndarray], size: int, generations: int) -> list[np.ndarray]:
+    def evolve(self, packings: list[np.ndarray], size: int, generations: int) -> list[np.ndarray]:
         """The best `size` packings, best first. It stops early at a provably smallest packing.
 
         Without `packings` it starts from plain best fit decreasing and blurred variants of that.

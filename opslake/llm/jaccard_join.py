@@ -113,7 +113,8 @@ def _dealt(ids: np.ndarray, sets: Sequence[np.ndarray], bucket_count: int) -> pa
         (repeated >> 32, {"repeated": repeated.astype(np.int32)}),
         (sharers * 0x9E3779B1 >> 16, {"sharers": sharers, "counts": counts}),
     ]
-    addresses = [(key % bucket_count).astype(np.min_scalar_type(bucket_count)) for key, _ in messages]
+    address_type = np.min_scalar_type(bucket_count)
+    addresses = [(key % bucket_count).astype(address_type) for key, _ in messages]
     buckets = np.unique(np.concatenate(addresses))
     columns = {"bucket": buckets.astype(np.int64)}
     for address, (_, lists) in zip(addresses, messages):
@@ -156,13 +157,14 @@ def _packed_families(members: DataFrame) -> DataFrame:
     schema = batches.arrow_schema(columns)
 
     def pack(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        families, *facts = (rows[name].to_numpy() for name in ("family", "set_id", "size", "copies"))
+        families = rows["family"].to_numpy()
+        facts = [rows[name].to_numpy() for name in ("set_id", "size", "copies")]
         shingles = rows["shingles"].to_numpy(zero_copy_only=False)
         starts = np.flatnonzero(batches.starts_run(families))
         packed = []
         for run in map(slice, starts, [*starts[1:], len(families)]):
             sets = Family.of(*(column[run] for column in facts), shingles[run])
-            packed.append({"family": families[run][0], "members": len(sets.ids), "sets": vars(sets)})
+            packed.append(dict(family=families[run.start], members=len(sets.ids), sets=vars(sets)))
         yield pa.RecordBatch.from_pylist(packed, schema)
 
     return batches.map_groups(members, ["family"], ["set_id"], pack, columns)
@@ -170,11 +172,11 @@ def _packed_families(members: DataFrame) -> DataFrame:
 
 def _tiled_index(members: DataFrame, percent: int, sizes: PartSizes, store: Stager) -> DataFrame:
     """The inverted lists of the prefixes. A long list becomes a tile for each two of its parts."""
-    own = F.col("size") - F.size("shingles")
+    own = (F.col("size") - F.size("shingles")).alias("own")
     prefix_length = F.size("shingles") - F.ceil(percent * F.col("size") / 100) + 1
     prefix = F.slice("shingles", 1, prefix_length.cast("int"))
     entries = store(
-        members.select("family", "size", own.alias("own"), F.posexplode(prefix).alias("at", "shingle"))
+        members.select("family", "size", own, F.posexplode(prefix).alias("at", "shingle"))
         .groupBy("shingle", "family", "size")
         .agg(F.min(F.col("own") + F.col("at")).alias("position"))
     )
@@ -281,7 +283,9 @@ def near_duplicate_groups(
         return stage(_per_document(described, sets, links, store))
 
 
-def _per_document(described: DataFrame, sets: DataFrame, links: DataFrame, store: Stager) -> DataFrame:
+def _per_document(
+    described: DataFrame, sets: DataFrame, links: DataFrame, store: Stager
+) -> DataFrame:
     roots = component_roots(links, "set_id", "hub", store).withColumnRenamed("node", "set_id")
     facts = links.select("set_id", "links").unionByName(roots, allowMissingColumns=True)
     totals = facts.groupBy("set_id").agg(F.sum("links").alias("links"), F.min("root").alias("root"))

@@ -154,7 +154,7 @@ def _plan(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
         shards = store(
             numbered.groupBy((F.col("number") % shard_count).alias("shard"))
             .agg(in_order.alias("items"))
-            .select("shard", F.col("items.row").alias("rows"), F.col("items.length").alias("lengths"))
+            .selectExpr("shard", "items.row AS rows", "items.length AS lengths")
         )
         islands = shards.select(
             "shard",
@@ -164,7 +164,8 @@ def _plan(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
         ).repartition("shard", "island")
         islands = store(_evolved(islands, capacity, evolution, epoch=0))
         for epoch in range(1, evolution.epochs):
-            islands = store(_evolved(_migrated(islands, evolution.islands), capacity, evolution, epoch))
+            mixed = _migrated(islands, evolution.islands)
+            islands = store(_evolved(mixed, capacity, evolution, epoch))
         best = F.min_by(F.col("population")[0], F.struct("cost", "island"))
         winners = islands.groupBy("shard").agg(best.alias("packing"))
         return stage(_placements(shards.join(winners, "shard")))
@@ -173,7 +174,7 @@ def _plan(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
 def pack_pieces(
     pieces: DataFrame, capacity: int = CAPACITY, evolution: Evolution = Evolution()
 ) -> DataFrame:
-    """Add `sequence_id` and `offset` to rows with a `length`, filling sequences from 0 without gaps.
+    """Add `sequence_id` and `offset` to rows with a `length`; offsets run from 0 without gaps.
 
     Every row is placed once, so a repeated row is placed twice. Within a shard the result never
     needs more sequences than best fit decreasing. A length that is null or outside 1 to `capacity`

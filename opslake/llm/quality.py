@@ -146,7 +146,8 @@ def judge_quality(
     judging = stage(_judging_cohorts(passed, min_cohort))
     members = passed.select(F.explode("cohorts").alias("cohort"), "vector")
     members = stage(skew_join(members, judging.select("cohort"), ["cohort"], "semi"))
-    estimates = stage(skew_join(judging, robust_estimates(members, [*FEATURES.values()]), ["cohort"]))
+    estimates = robust_estimates(members, floors=list(FEATURES.values()))
+    estimates = stage(skew_join(judging, estimates, ["cohort"]))
 
     is_judged = ~F.col("base_failed") & F.col("cohort").isNotNull()
     squared = F.when(is_judged, squared_distance(len(FEATURES)))

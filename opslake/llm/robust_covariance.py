@@ -51,13 +51,12 @@ def _consistency(share: float, size: int) -> float:
 def squared_distance(size: int) -> Column:
     """The squared Mahalanobis distance of `vector` from `center` under `precision`."""
     offsets = [f"(vector[{i}] - center[{i}])" for i in range(size)]
-    rows = (
-        f"{offsets[i]} * ("
-        + " + ".join(f"{2 - (i == j)} * precision[{i * size + j}] * {offsets[j]}" for j in range(i + 1))
-        + ")"
-        for i in range(size)
-    )
-    return F.greatest(F.expr(" + ".join(rows)), F.lit(0.0))
+
+    def row(i: int) -> str:
+        terms = (f"{2 - (i == j)} * precision[{i * size + j}] * {offsets[j]}" for j in range(i + 1))
+        return f"{offsets[i]} * ({' + '.join(terms)})"
+
+    return F.greatest(F.expr(" + ".join(map(row, range(size)))), F.lit(0.0))
 
 
 def _inverted(estimates: DataFrame, size: int) -> DataFrame:
@@ -96,12 +95,13 @@ def _median_start(rows: DataFrame, floors: Sequence[float]) -> DataFrame:
             for i, floor in enumerate(floors)
         )
     )
-    center = (f"q{i}[1] * {floor / 8}D" for i, floor in enumerate(floors))
-    cells = (
-        f"(1 + pow((q{i}[2] - q{i}[0]) / {8 * _QUARTILES_APART}D, 2)) * {floors[i] ** 2 * (i == j)}D"
+    center = [f"q{i}[1] * {floor / 8}D" for i, floor in enumerate(floors)]
+    spreads = [f"(q{i}[2] - q{i}[0]) / {8 * _QUARTILES_APART}D" for i in range(size)]
+    cells = [
+        f"(1 + pow({spreads[i]}, 2)) * {floors[i] ** 2}D" if i == j else "0D"
         for i, j in product(range(size), repeat=2)
-    )
-    return _estimates(quartiles, list(center), list(cells))
+    ]
+    return _estimates(quartiles, center, cells)
 
 
 def _estimates(totals: DataFrame, center: Sequence[str], covariance: Sequence[str]) -> DataFrame:
@@ -142,7 +142,7 @@ def _from_moments(totals: DataFrame, floors: Sequence[float], share: float) -> D
 def _concentrate(
     rows: DataFrame, estimates: DataFrame, floors: Sequence[float], support: float
 ) -> DataFrame:
-    """Refit each cohort to its nearest rows; the band at the edge counts with the part that fits."""
+    """Refit each cohort to its nearest rows; the band at the edge counts only in part."""
     moments = _moments(len(floors))
     band = F.floor(_BANDS_PER_DOUBLING * F.log2(1 + squared_distance(len(floors)))).alias("band")
     bands = _summed(skew_join(rows, estimates, ["cohort"]), ["cohort", band], moments)
@@ -178,8 +178,8 @@ def robust_estimates(
     """The `center`, row-major `precision` and `log_determinant` of each `cohort` of `vector`s.
 
     Every row takes part in every step, so pass stored rows. `floors` gives the least standard
-    deviation of each feature. Up to 1 - `support` of a cohort may be outliers of any kind. The steps
-    end when no log determinant falls by more than `tolerance`.
+    deviation of each feature. Up to 1 - `support` of a cohort may be outliers of any kind. The
+    steps end when no log determinant falls by more than `tolerance`.
     """
     with temporary_stages(rows.sparkSession) as store:
         estimates = store(_median_start(rows, floors))
