@@ -82,7 +82,8 @@ def serialise_model(tokens: Sequence[bytes]) -> bytes:
     )
 
 
-def _encoder(model: bytes) -> WordMemo:
+def word_encoder(model: bytes) -> WordMemo:
+    """Gives the ids of texts, as 32-bit integers, under a model from `serialise_model`."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     pre_tokens, unknown = regex.compile(SPLIT_PATTERN).findall, processor.unk_id()
 
@@ -110,7 +111,7 @@ def with_token_ids(rows: DataFrame, model: bytes, text: str = "text") -> DataFra
     A null or empty text has no ids. Rows are encoded one by one, without a shuffle, so repeated
     rows stay. Other columns pass through, except that one named `ids` is replaced.
     """
-    encoder = batches.per_worker(rows.sparkSession, _encoder, model)
+    encoder = batches.per_worker(rows.sparkSession, word_encoder, model)
 
     def encode(texts: pa.Array) -> pa.Array:
         return batches.list_array(*encoder().apply(texts, "int32"))

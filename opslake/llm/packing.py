@@ -41,7 +41,8 @@ class Evolution:
     seed: int = 0
 
 
-def _word_encoder(tokenizer_json: str) -> WordMemo:
+def word_encoder(tokenizer_json: str) -> WordMemo:
+    """Gives the ids of texts, as unsigned 32-bit integers and without special tokens."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -70,7 +71,7 @@ def cut_pieces(
     and `ids` are little-endian unsigned 32-bit numbers. A null or empty text is the end token
     alone. Every row is cut, also a repeated one or one without an id. Other columns are ignored.
     """
-    encoder = batches.per_worker(documents.sparkSession, _word_encoder, tokenizer_json)
+    encoder = batches.per_worker(documents.sparkSession, word_encoder, tokenizer_json)
     schema = batches.arrow_schema(PIECE_SCHEMA)
 
     def pieces_of(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -4,24 +4,19 @@ The list may be far too large to broadcast. A blocked Bloom filter of bounded si
 it, so that only the possible hits are shuffled into the exact join that removes false positives.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslake.functions import ColumnOrName, all_hold, holds
+from opslake.functions import ColumnOrName
+from opslake.llm.bloom import MAX_FILTER_BYTES, BloomFilter
 from opslake.operators.joins import skew_join
 from opslake.operators.nested import with_evaluated
 from opslake.sources.workspace import stage
 
 ALLOW, BLOCK = "allow", "block"
-BITS_PER_URL = 12
-MAX_FILTER_BYTES = 64 * 1024 * 1024
-# A block is one cache line of eight 64-bit words, and a URL sets one bit in each word.
-_WORDS = [f"word_{number}" for number in range(8)]
-_BLOCK_BYTES = 64
 # Query parameters that tell how a visitor came, not which page they get.
 _TRACKING = r"(?i)^(utm_[a-z]*|gclid|fbclid|msclkid)(=|$)"
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
@@ -83,55 +78,21 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[SiteRule]) -> Colu
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def _block(block_count: int) -> Column:
-    return F.pmod(F.xxhash64("canonical_url"), block_count).alias("block")
-
-
-def _bits() -> dict[str, Column]:
-    """The URL's bit in each word of its block, chosen by six bits of a second hash."""
-    return {
-        word: F.expr(f"shiftleft(1L, int(shiftright(xxhash64(canonical_url, 1), {6 * at}) & 63))")
-        for at, word in enumerate(_WORDS)
-    }
-
-
 @dataclass(frozen=True)
 class Blocklist:
-    """Distinct canonical URLs, and the blocks of their Bloom filter that have any bit set."""
+    """Distinct canonical URLs, and their Bloom filter."""
 
     urls: DataFrame
-    blocks: DataFrame
-    block_count: int
-
-    def with_possible_hit(self, rows: DataFrame) -> DataFrame:
-        """Add `possible_hit`, which is true for every row whose `canonical_url` is listed."""
-        placed = rows.select("*", _block(self.block_count))
-        # `build_blocklist` bounds the number of blocks, however long the list is.
-        probed = placed.join(F.broadcast(self.blocks), "block", "left")
-        is_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits().items()]
-        hit = F.col("canonical_url").isNotNull() & holds(all_hold(is_set))
-        return probed.select(*rows.columns, hit.alias("possible_hit"))
+    bloom: BloomFilter
 
 
 def build_blocklist(
-    listed: DataFrame,
-    url: str = "url",
-    bits_per_url: int = BITS_PER_URL,
-    max_filter_bytes: int = MAX_FILTER_BYTES,
+    listed: DataFrame, url: str = "url", max_filter_bytes: int = MAX_FILTER_BYTES
 ) -> Blocklist:
-    """Prepare a list of URLs for `judge_urls`. Entries without a host are ignored.
-
-    The filter never exceeds `max_filter_bytes`. A list that would need more gets more false
-    positives, which the exact join removes like all others.
-    """
+    """Prepare a list of URLs of any length for `judge_urls`. Entries without a host are ignored."""
     canonical = with_evaluated(listed.select(url), "canonical_url", canonical_url(url))
     urls = stage(canonical.select("canonical_url").dropna().distinct())
-    wanted_bytes = math.ceil(urls.count() * bits_per_url / 8)
-    block_count = max(1, min(wanted_bytes, max_filter_bytes) // _BLOCK_BYTES)
-    blocks = urls.groupBy(_block(block_count)).agg(
-        *(F.bit_or(bit).alias(word) for word, bit in _bits().items())
-    )
-    return Blocklist(urls, stage(blocks), block_count)
+    return Blocklist(urls, BloomFilter.of(urls, "canonical_url", max_filter_bytes))
 
 
 def judge_urls(
@@ -144,7 +105,7 @@ def judge_urls(
     row comes back once, repeated rows too. Columns with the names above are replaced.
     """
     carried = rows.select(F.struct("*").alias("row"), F.col(url).alias("url"))
-    probed = blocklist.with_possible_hit(
+    probed = blocklist.bloom.with_possible_hit(
         with_evaluated(carried, "canonical_url", canonical_url("url"))
     )
     exact = blocklist.urls.withColumn("listed", F.lit(True)).hint("shuffle_hash")
