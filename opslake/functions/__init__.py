@@ -1,7 +1,7 @@
 """Column expressions for the cases in which no single Spark function has the needed meaning."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -25,6 +25,11 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def holds(condition: Column) -> Column:
     """A condition as a plain flag: false where it is unknown."""
     return F.coalesce(condition, F.lit(False))
