@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslake.functions import ColumnOrName, holds
+from opslake.functions import ColumnOrName, holds, let
 from opslake.llm.robust_covariance import chi_square_quantile, robust_estimates, squared_distance
 from opslake.operators.joins import skew_join
 from opslake.operators.nested import with_evaluated
@@ -38,29 +38,29 @@ FEATURES = {
 
 
 def _repeated_words(words: Column) -> Column:
-    """The words covered by windows that occur at least twice. Equal windows meet by sorting."""
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW + 1)
+    """The words covered by windows that occur at least twice.
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, WINDOW)
+    Equal windows meet by sorting. That is spared for the many texts whose windows' hashes differ.
+    """
+    count = F.size(words) - WINDOW + 1
+    windows = F.arrays_zip(*(F.slice(words, 1 + step, count) for step in range(WINDOW)))
 
-    def with_start(start: Column) -> Column:
-        return F.struct(F.array_join(window(start), " ").alias("words"), start.alias("start"))
+    def placed(window: Column, start: Column) -> Column:
+        return F.struct(F.struct(F.xxhash64(window), window).alias("window"), start.alias("start"))
 
-    def repeated_starts(windows: Column) -> Column:
+    def repeated_starts(in_order: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return entry["words"].isin(*(F.get(windows, at + step)["words"] for step in (-1, 1)))
+            before, after = (F.get(in_order, at + step)["window"] for step in (-1, 1))
+            return (entry["window"] == before) | (entry["window"] == after)
 
-        return F.filter(windows, has_twin)["start"]
+        return F.filter(in_order, has_twin)["start"]
 
-    in_order = F.sort_array(F.transform(starts, with_start))
-    # Passing the sorted windows through a one-entry list has them computed only once.
-    repeated = F.transform(F.array(in_order), repeated_starts)[0]
+    repeated = let(F.sort_array(F.transform(windows, placed)), repeated_starts)
     covered = F.flatten(F.transform(repeated, lambda start: F.sequence(start, start + WINDOW - 1)))
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
+    hashes = F.array_distinct(F.transform(windows, lambda window: F.xxhash64(window)))
     return (
-        F.when(F.size(words) <= WINDOW, 0)
-        .when(F.size(F.array_distinct(hashes)) == F.size(starts), 0)
+        F.when(count <= 1, 0)
+        .when(F.size(hashes) == count, 0)
         .otherwise(F.size(F.array_distinct(covered)))
     )
 
