@@ -7,6 +7,9 @@ any executor, and tells the planner their real size.
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,8 @@ from opslake.sources.files import NewFolder
 
 Stager = Callable[[DataFrame], DataFrame]
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may leave it unset."""
@@ -41,8 +46,9 @@ def _through_parquet(spark: SparkSession, rows: DataFrame, parent: str) -> DataF
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return them from shared storage."""
-    return _through_parquet(rows.sparkSession, rows, shared_folder(rows.sparkSession))
+    """Compute the rows once and return them from shared storage; see also `scratch_space`."""
+    spark = rows.sparkSession
+    return _through_parquet(spark, rows, _scratch_folder.get() or shared_folder(spark))
 
 
 @contextmanager
@@ -53,3 +59,27 @@ def temporary_stages(spark: SparkSession) -> Iterator[Stager]:
         yield lambda rows: _through_parquet(spark, rows, folder.path)
     finally:
         folder.remove()
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Stager]:
+    """Remove at the end all that `stage` stores in the block. Gives a `stage` that outlasts it."""
+    outer = _scratch_folder.get() or shared_folder(spark)
+    folder = NewFolder(spark, shared_folder(spark), "scratch")
+    token = _scratch_folder.set(folder.path)
+    try:
+        yield lambda rows: _through_parquet(spark, rows, outer)
+    finally:
+        _scratch_folder.reset(token)
+        folder.remove()
+
+
+def leaves_no_stages(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run in a `scratch_space` a job whose result reads only exports and stored tables."""
+
+    @wraps(job)
+    def tidy_job(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        with scratch_space(spark):
+            return job(spark, *arguments, **options)
+
+    return tidy_job
