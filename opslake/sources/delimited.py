@@ -46,12 +46,23 @@ class Separators:
 TAB_SEPARATED = Separators()
 
 
-def _encode(value: Column, kind: DataType, separators: Separators) -> Column:
+def to_text(value: Column, kind: DataType) -> Column:
+    """A value as text that loses nothing: JSON if it is nested, and hexadecimal if it is bytes."""
     if isinstance(kind, _NESTED):
         micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-        text = F.to_json(value, {"timestampNTZFormat": micros, "timestampFormat": micros + "XXX"})
-    else:
-        text = F.hex(value) if kind == BinaryType() else value.cast("string")
+        return F.to_json(value, {"timestampNTZFormat": micros, "timestampFormat": micros + "XXX"})
+    return F.hex(value) if kind == BinaryType() else value.cast("string")
+
+
+def from_text(text: Column, kind: DataType) -> Column:
+    """The inverse of `to_text`."""
+    if isinstance(kind, _NESTED):
+        return F.from_json(text, kind, {"mode": "FAILFAST"})
+    return F.unhex(text) if kind == BinaryType() else text.cast(kind)
+
+
+def _encode(value: Column, kind: DataType, separators: Separators) -> Column:
+    text = to_text(value, kind)
     for character, escape in separators.escapes():
         text = F.replace(text, F.lit(character), F.lit(escape))
     return F.coalesce(text, F.lit(NULL_MARK))
@@ -66,10 +77,7 @@ def unescaped(field: Column, separators: Separators) -> Column:
 
 
 def _decode(field: Column, kind: DataType, separators: Separators) -> Column:
-    text = unescaped(field, separators)
-    if isinstance(kind, _NESTED):
-        return F.from_json(text, kind, {"mode": "FAILFAST"})
-    return F.unhex(text) if kind == BinaryType() else text.cast(kind)
+    return from_text(unescaped(field, separators), kind)
 
 
 def write_delimited(rows: DataFrame, path: str, separators: Separators = TAB_SEPARATED) -> None:

@@ -1,27 +1,38 @@
 """Read exports, as a table or as a stream, with their declared schema.
 
-An export lies in its data folder as `<name>.parquet`, which is one file or a folder of files.
+An export lies in its data folder as `<name>.parquet`, which is one file or a folder of files. Where
+that is missing, reports read `<name>.csv` or, for events, `<name>.xml`; see `text_exports`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from opslake.errors import NotFoundError, SchemaError
-from opslake.sources import files
-from opslake.sources.schemas import Export
+from opslake.sources import files, text_exports
+from opslake.sources.schemas import EVENTS, Export
 
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 # Spark would otherwise pass over a late file whose own date is a week behind the newest one.
 ANY_FILE_AGE = "36500d"
 
 
-def export_path(data_dir: str, export: Export) -> str:
+def export_path(data_dir: str, export: Export, form: str = "parquet") -> str:
     """Where an export lies in a data folder."""
-    return f"{str(data_dir).rstrip('/')}/{export.name}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{export.name}.{form}"
+
+
+def find_export(spark: SparkSession, data_dir: str, export: Export) -> str | None:
+    """The path of an export in whichever form the data folder has it, if it has it at all."""
+    paths = (export_path(data_dir, export, form) for form in ("parquet", "csv", "xml"))
+    return next((path for path in paths if files.exists(spark, path)), None)
 
 
 def read_files(spark: SparkSession, pattern: str, export: Export) -> DataFrame:
     """Read a file, a folder of rollover files or all files matching a wildcard as one table."""
+    if pattern.endswith(".csv"):
+        return text_exports.read_csv(spark, pattern, export)
+    if pattern.endswith(".xml") and export == EVENTS:
+        return text_exports.read_event_lines(spark, pattern).drop("file_name", "document")
     return spark.read.schema(export.schema).parquet(pattern)
 
 
@@ -40,24 +51,26 @@ def read_export(
     Use `spread` before costly per-row work: an export too small to give each core a file or a row
     group is then dealt out to all cores. A larger one is never shuffled for this.
     """
-    path = export_path(data_dir, export)
+    path = find_export(spark, data_dir, export) or export_path(data_dir, export)
     rows = read_files(spark, path, export)
     return _over_all_cores(rows, path) if spread else rows
 
 
+def read_if_exported(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
+    """An export that a job can do without; it has no rows if the data folder lacks it."""
+    path = find_export(spark, data_dir, export)
+    return read_files(spark, path, export) if path else spark.read.schema(export.schema).parquet()
+
+
 def read_exports(spark: SparkSession, data_dir: str, *exports: Export) -> list[DataFrame]:
     """Read several exports of a data folder."""
     return [read_export(spark, data_dir, export) for export in exports]
 
 
 def stream_export(
-    spark: SparkSession,
-    data_dir: str,
-    export: Export,
-    files_per_batch: int | None = None,
-    spread: bool = False,
+    spark: SparkSession, data_dir: str, export: Export, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read an export as a stream of the files that arrive in it; see `read_export`."""
+    """Read an export as a stream of the Parquet files that arrive in it."""
     path = export_path(data_dir, export)
     if not files.exists(spark, path):
         raise NotFoundError(f"there is no export at {path}")
@@ -65,8 +78,7 @@ def stream_export(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path has to be a folder, whereas a pattern may also match a single file.
-    stream = reader.parquet(path.removesuffix("parquet") + "{parquet}")
-    return _over_all_cores(stream, path) if spread else stream
+    return reader.parquet(path.removesuffix("parquet") + "{parquet}")
 
 
 def check_schema(spark: SparkSession, data_dir: str, export: Export) -> None:

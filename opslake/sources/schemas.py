@@ -215,5 +215,23 @@ PEOPLE_LOG = Export(
     time="ts",
 )
 
+STATISTICS = Export(
+    "table_statistics",
+    """
+    server_name string, database_id bigint, object_id bigint,
+    column_counts array<struct<column_id: int, distinct_count: bigint>>,
+    index_flags array<struct<index_id: int, is_unique: int>>
+    """,
+    key=OBJECT,
+)
+
+PROCEDURES = Export(
+    "procedure_definitions",
+    "definition_id bigint, server_name string, database_id bigint, name string, definition string",
+    key=("definition_id",),
+    required=(*DATABASE, "name"),
+)
+
+CATALOGS = (SERVERS, DATABASES, OBJECTS, STATISTICS, PROCEDURES)
 TELEMETRY = (TRACE, EVENTS, SESSIONS, COUNTERS, ERROR_LOG)
-ALL_EXPORTS = (SERVERS, DATABASES, OBJECTS, PLAN_CACHE, BACKUP_SETS, *TELEMETRY, PEOPLE, PEOPLE_LOG)
+ALL_EXPORTS = (*CATALOGS, PLAN_CACHE, BACKUP_SETS, *TELEMETRY, PEOPLE, PEOPLE_LOG)
