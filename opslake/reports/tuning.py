@@ -1,15 +1,17 @@
-"""Recommend the few indexes per table that save a traced workload the most time.
-
-Statements are read from their raw text and reduced to shapes: the columns they fix, confine and
-need. A cost model says what share of a full scan a shape costs under an index, and the traced
-duration under the existing indexes turns that share into time. Indexes are then picked greedily,
-for all tables at once. Each pick is credited only with what it adds to the existing indexes and
-the earlier picks, and is charged for slowing the table's writes.
+"""Recommend the indexes that save a traced workload the most time.
+
+Statements are read from their raw text, through the procedures that they call, and each use of a
+table is reduced to a shape: the columns it fixes, confines and needs. A cost model says what share
+of a full scan a shape costs under an index, and the traced duration under the existing indexes
+turns that share into time. Indexes are then picked greedily, for all tables at once, until none has
+a net gain. Each pick is credited only with what it adds to the existing indexes and the earlier
+picks, and is charged for slowing the table's writes.
 """
 
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslake.functions import holds, statements
@@ -17,13 +19,12 @@ from opslake.functions.lists import distinct_lowered
 from opslake.functions.numbers import or_zero, percent
 from opslake.functions.text import bracketed, compose
 from opslake.operators.joins import skew_join
-from opslake.operators.nested import with_evaluated
 from opslake.operators.ordered import first_per_group
-from opslake.reports.catalog import CLUSTERED_INDEX_ID, is_user_table, table_rows
+from opslake.reports.catalog import CLUSTERED_INDEX_ID, is_user_table
 from opslake.reports.indexes import named_index_columns
-from opslake.reports.traces import STATEMENT_CLASSES
+from opslake.reports.workload import TABLE_NAME, batch_accesses, traced_batches
 from opslake.sources.schemas import DATABASE, OBJECT
-from opslake.sources.workspace import stage
+from opslake.sources.workspace import scratch_space, stage
 
 # The share of rows that passes one test when no statistics are known (Selinger et al., 1979).
 EQUALITY_SELECTIVITY = 1 / 10
@@ -34,37 +35,46 @@ FIXED_COST = 0.05
 LOOKUP_PENALTY = 3.0
 # How much each further index slows a statement that writes to the table.
 WRITE_PENALTY = 0.1
-# An index is not worth having for less than this share of its table's statement time.
-SMALLEST_GAIN = 0.01
-SMALL_TABLE_ROWS = 1000
 
 
 def recommend_indexes(
-    trace: DataFrame, objects: DataFrame, per_table: int = 3, min_rows: int = SMALL_TABLE_ROWS
+    trace: DataFrame,
+    objects: DataFrame,
+    procedures: DataFrame | None = None,
+    statistics: DataFrame | None = None,
+    per_table: int | None = None,
+    min_gain_percent: float = 0,
 ) -> DataFrame:
-    """Up to `per_table` new covering indexes per table, in the order picked, with net gains.
+    """New covering indexes in the order picked, with their net gains, and the time not analysed.
 
-    Tables known to have fewer than `min_rows` rows get none, as scanning them is cheap enough.
+    A batch's time is shared equally among its uses of tables. What reaches no table of the catalog
+    is `unanalysed_us`, in one row per database without an `object_id`. Nothing is left out unless
+    `per_table` limits the picks, or `min_gain_percent` demands that share of a table's time.
     """
-    if per_table < 1:
+    if per_table is not None and per_table < 1:
         raise ValueError("at least one index per table must be allowed")
-    tables = stage(_tables(objects.where(~holds(table_rows() < min_rows))))
-    shapes = stage(_with_wanted_key(stage(_shapes(trace, tables))))
-    picks = []
-    for number in range(1, per_table + 1):
-        pick = stage(_appraise(shapes, _best_keys(shapes)))
-        picks.append(pick.withColumn("pick", F.lit(number)))
-        # A table that got no index now would get none in the next pass either.
-        with_pick = skew_join(shapes, pick.select(*OBJECT, "key"), OBJECT)
-        shapes = with_pick.withColumn("cost", F.least("cost", _cost(F.col("key")))).drop("key")
-    return _describe(reduce(DataFrame.unionByName, picks).join(tables, list(OBJECT)))
-
-
-def _tables(objects: DataFrame) -> DataFrame:
-    """Each table under its lower-cased name, with its columns and existing indexes.
-
-    The catalog has no schemas, so a name that several tables share stands for the oldest of them.
-    """
+    timed = trace.withColumn("duration", F.greatest("duration", F.lit(0)))
+    with scratch_space(trace.sparkSession) as keep:
+        tables = stage(_tables(objects, statistics))
+        batches = traced_batches(timed, statements.without_dynamic_call("text_data"))
+        uses = stage(_uses(batches, batch_accesses(batches, procedures), tables))
+        shapes, picks = stage(_with_wanted_key(stage(_shapes(uses, tables)))), []
+        for number in count(1):
+            appraised = _appraise(shapes, _best_keys(shapes))
+            pays = 100 * F.col("estimated_gain_us") > min_gain_percent * F.col("table_time")
+            picks.append(stage(appraised.where(pays).withColumn("pick", F.lit(number))))
+            if number == per_table or picks[-1].isEmpty():
+                break
+            # A table that got no index now would get none in the next pass either.
+            with_pick = skew_join(shapes, picks[-1].select(*OBJECT, "key"), OBJECT)
+            lowered = with_pick.withColumn("cost", F.least("cost", _cost(F.col("key"))))
+            shapes = stage(lowered.drop("key"))
+        advice = _describe(reduce(DataFrame.unionByName, picks).join(tables, list(OBJECT)))
+        return keep(advice.unionByName(_unanalysed(uses), allowMissingColumns=True))
+
+
+def _tables(objects: DataFrame, statistics: DataFrame | None) -> DataFrame:
+    """Each table under its lower-cased name, with its columns, selectivities and indexes."""
 
     def definition(index: Column) -> Column:
         columns = named_index_columns(index)
@@ -75,40 +85,62 @@ def _tables(objects: DataFrame) -> DataFrame:
             distinct_lowered(held.otherwise(columns["name"])).alias("held"),
         )
 
-    tables = objects.where(is_user_table()).select(
+    def selectivity(name: Column) -> Column:
+        if statistics is None:
+            return F.lit(EQUALITY_SELECTIVITY)
+        ids = F.filter("table_columns", lambda one: F.lower(one["name"]) == name)["column_id"]
+        place = F.array_position("column_counts.column_id", F.get(ids, 0)).cast("int") - 1
+        distinct = F.get("column_counts.distinct_count", place)
+        return F.when(distinct > 0, 1 / distinct).otherwise(EQUALITY_SELECTIVITY)
+
+    tables = objects.where(is_user_table())
+    if statistics is not None:
+        tables = tables.join(statistics, list(OBJECT), "left")
+    columns = distinct_lowered("table_columns.name")
+    return tables.select(
         *OBJECT,
         F.lower("name").alias("table"),
         F.col("name").alias("table_name"),
         F.array_compact("table_columns.name").alias("spellings"),
-        distinct_lowered("table_columns.name").alias("columns"),
+        columns.alias("columns"),
+        F.map_from_arrays(columns, F.transform(columns, selectivity)).alias("selectivity"),
         F.transform(F.array_compact("indexes"), definition).alias("existing"),
     )
-    return first_per_group(tables, [*DATABASE, "table"], ["object_id"])
 
 
-def _shapes(trace: DataFrame, tables: DataFrame) -> DataFrame:
-    """The statements per table and shape, with their `time` and present `cost`."""
-    traced = trace.where(F.col("event_class").isin(*STATEMENT_CLASSES) & F.isnotnull("text_data"))
-    time = F.greatest("duration", F.lit(0)).alias("time")
-    templates = (
-        traced.select("row_id", *DATABASE, statements.words("text_data").alias("words"), time)
-        .distinct()
-        .groupBy(*DATABASE, "words")
-        .agg(F.count("*").alias("statements"), F.sum("time").alias("time"))
+def _uses(batches: DataFrame, accesses: DataFrame, tables: DataFrame) -> DataFrame:
+    """Each access with its part of the batch's `time`, and its `object_id` if the table is known.
+
+    Of tables with one name, the one that the trace names is meant; failing that, they all share.
+    """
+    namesakes = tables.groupBy(*TABLE_NAME).agg(F.collect_list("object_id").alias("candidates"))
+    resolved = skew_join(accesses, namesakes, TABLE_NAME, "left").drop(*DATABASE)
+    is_traced = holds(F.array_contains("candidates", F.col("traced_object_id")))
+    meant = F.when(is_traced, F.array("traced_object_id")).otherwise(F.col("candidates"))
+    per_access = F.col("total_duration") / F.count("*").over(Window.partitionBy("batch_id"))
+    return (
+        batches.drop("accesses", "calls")
+        .join(resolved, "batch_id", "left")
+        .withColumn("time", per_access / F.coalesce(F.array_size(meant), F.lit(1)))
+        .withColumn("object_id", F.explode_outer(meant))
     )
-    words = F.col("words")
-    named = with_evaluated(templates, "table", statements.table_name(words))
 
-    def known(names: Column) -> Column:
-        return F.array_intersect("columns", names)
 
-    fixed = known(statements.equality_names(words))
-    confined = F.array_except(known(statements.range_names(words)), "fixed")
-    is_write = statements.verb(words) != "select"
+def _unanalysed(uses: DataFrame) -> DataFrame:
+    lost = uses.where(F.isnull("object_id")).groupBy(*DATABASE)
+    return lost.agg(F.rint(F.sum("time")).cast("bigint").alias("unanalysed_us"))
+
+
+def _shapes(uses: DataFrame, tables: DataFrame) -> DataFrame:
+    """The statements per table and shape, with their `time` and present `cost`."""
+
+    def known(*names: str) -> Column:
+        return F.array_intersect("columns", F.concat(*names))
+
     needed = (
-        F.when(is_write, F.array_union("fixed", "confined"))
-        .when(statements.selects_everything(words), F.col("columns"))
-        .otherwise(known(statements.mentioned_names(words)))
+        F.when(F.col("is_write"), F.array_union("fixed", "confined"))
+        .when(F.col("takes_all"), F.col("columns"))
+        .otherwise(known("mentioned"))
     )
 
     def existing_cost(index: Column) -> Column:
@@ -117,14 +149,15 @@ def _shapes(trace: DataFrame, tables: DataFrame) -> DataFrame:
 
     cost = F.least(F.array_min(F.transform("existing", existing_cost)), F.lit(1.0))
     return (
-        skew_join(named, tables, [*DATABASE, "table"])
-        .withColumn("fixed", fixed)
-        .withColumn("confined", confined)
+        skew_join(uses, tables, OBJECT)
+        .withColumn("fixed", known("fixed", "null_tested"))
+        .withColumn("shares", F.transform("fixed", lambda name: F.col("selectivity")[name]))
+        .withColumn("confined", F.array_except(known("confined"), "fixed"))
         .withColumn("needed", needed)
-        .groupBy(*OBJECT, "fixed", "confined", "needed", is_write.alias("is_write"))
+        .groupBy(*OBJECT, "fixed", "shares", "confined", "needed", "is_write")
         .agg(
-            F.sum("statements").alias("statements"),
-            F.sum("time").alias("time"),
+            F.sum("executions").alias("statements"),
+            F.sum(F.rint("time").cast("bigint")).alias("time"),
             F.min(cost).alias("cost"),
         )
         .withColumn("scan_time", F.col("time") / F.col("cost"))
@@ -139,7 +172,11 @@ def _cost(key: Column, row_cost: Column | float = 1.0) -> Column:
     first_unfixed = F.get(F.array_except(key, "fixed"), 0)
     fixed_run = F.coalesce(F.array_position(key, first_unfixed) - 1, F.array_size(key))
     narrowed = F.when(F.array_contains("confined", first_unfixed), RANGE_SELECTIVITY).otherwise(1.0)
-    share = F.pow(F.lit(EQUALITY_SELECTIVITY), fixed_run) * narrowed
+    share = F.aggregate(
+        F.slice(key, 1, fixed_run.cast("int")),
+        narrowed,
+        lambda so_far, name: so_far * F.map_from_arrays("fixed", "shares")[name],
+    )
     return FIXED_COST + (1 - FIXED_COST) * F.least(share * row_cost, F.lit(1.0))
 
 
@@ -192,7 +229,7 @@ def _best_keys(shapes: DataFrame) -> DataFrame:
 
 
 def _appraise(shapes: DataFrame, keys: DataFrame) -> DataFrame:
-    """Cost every shape under its table's key, and keep the keys that pay for their upkeep."""
+    """Cost every shape under its table's key, and set the key's upkeep against the gains."""
     costed = skew_join(shapes, keys, OBJECT).withColumn("gain", _gain(F.col("key")))
     is_helped = F.col("gain") > 0
     included = F.posexplode_outer(F.when(is_helped, F.array_except("needed", "key")))
@@ -210,7 +247,6 @@ def _appraise(shapes: DataFrame, keys: DataFrame) -> DataFrame:
             F.floor(total(F.rint("gain")) - upkeep).alias("estimated_gain_us"),
             total(F.col("time")).alias("table_time"),
         )
-        .where(F.col("estimated_gain_us") > F.col("table_time") * SMALLEST_GAIN)
     )
 
 

@@ -8,15 +8,14 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from opslake.defaults import WEEK_AGO
 from opslake.functions import statements
 from opslake.functions.lists import distinct_lowered
 from opslake.functions.times import moment
 from opslake.reports import backup_duration, jobs, tuning
 from opslake.sources.exports import read_export, read_exports
-from opslake.sources.schemas import BACKUP_SETS, OBJECTS, TRACE
+from opslake.sources.schemas import BACKUP_SETS, OBJECTS, PROCEDURES, STATISTICS, TRACE
 from tests.comparison import connect, rows_of
-from tests.datasets import frame, table_of
+from tests.datasets import at, frame, table_of
 
 
 def test_percentiles_lie_within_a_thousandth_of_their_rank(spark, any_data):
@@ -41,7 +40,7 @@ def test_percentiles_lie_within_a_thousandth_of_their_rank(spark, any_data):
 
 def test_later_backups_are_predicted_far_better_than_by_the_median(spark, usual_data):
     sets = backup_duration.timed_sets(read_export(spark, usual_data, BACKUP_SETS))
-    training = sets.where(F.col("started_at") < moment(WEEK_AGO))
+    training = sets.where(F.col("started_at") < moment(at()))
     median = training.agg(F.median("actual_seconds")).first()[0]
     held_out = rows_of(
         jobs.backup_duration_model(spark, usual_data), "actual_seconds", "predicted_seconds"
@@ -61,8 +60,8 @@ def test_predictions_for_unseen_servers_and_from_little_or_no_history(spark):
 
 
 def test_the_columns_read_from_text_are_those_that_the_trace_recorded(spark, usual_data):
-    words = statements.words("text_data")
-    read = F.array_union(statements.equality_names(words), statements.range_names(words))
+    accesses = statements.table_accesses(statements.outline("text_data"))
+    read = F.flatten(F.transform(accesses, lambda one: F.array_union(one.fixed, one.confined)))
     labelled = read_export(spark, usual_data, TRACE).where(
         (F.array_size("filter_cols") > 0) & ~F.col("text_data").contains(" OR ")
     )
@@ -72,12 +71,12 @@ def test_the_columns_read_from_text_are_those_that_the_trace_recorded(spark, usu
 
 
 def advise(spark, workload, existing=(), **options):
-    columns = [dict(column_id=number, name=name) for number, name in enumerate("ABCD")]
+    columns = [dict(column_id=number, name=name) for number, name in enumerate("ABCDEF")]
     indexes = [
         dict(
             index_id=index_id,
             index_columns=[dict(column_id="ABCD".index(name), key_ordinal=1)],
-            partitions=[dict(row_count=5000)],
+            partitions=[dict(row_count=50)],
         )
         for index_id, name in existing
     ]
@@ -116,15 +115,38 @@ def test_nothing_is_advised_that_exists_or_costs_writers_more_than_it_saves(spar
     assert covering.include_columns == ["B", "C", "D"]
 
 
-def test_a_negligible_gain_earns_no_index(spark):
+def test_a_small_gain_earns_an_index_unless_a_floor_is_set(spark):
     workload = {"SELECT * FROM t WHERE a = 1": 1000, "SELECT * FROM t WHERE b = 1": 10}
-    assert [pick.key_columns for pick in advise(spark, workload, per_table=2)] == [["A"]]
+    assert [pick.key_columns for pick in advise(spark, workload)] == [["A"], ["B"]]
+    assert [pick.key_columns for pick in advise(spark, workload, min_gain_percent=1)] == [["A"]]
 
 
-def test_a_small_table_is_left_to_be_scanned(spark):
-    search = {"SELECT * FROM t WHERE b = 1": 1000}
-    for min_rows, picks in ((5000, 1), (5001, 0)):
-        assert len(advise(spark, search, [(1, "A")], per_table=1, min_rows=min_rows)) == picks
+def test_even_a_small_table_gets_as_many_indexes_as_it_needs(spark):
+    workload = {f"SELECT 1 FROM t WHERE {name} = 1": 1000 for name in "BCDEF"}
+    advice = advise(spark, workload, existing=[(1, "A")])
+    assert [pick.key_columns for pick in advice] == [[name] for name in "BCDEF"]
+
+
+def test_calls_are_followed_and_the_time_that_reaches_no_table_is_reported(spark):
+    body = "CREATE PROCEDURE p AS SELECT 1 FROM t x JOIN gone y ON y.b = 1 WHERE x.a = @a"
+    procedures = frame(spark, PROCEDURES, dict(database_id=5, name="P", definition=body))
+    counts = dict(database_id=5, object_id=1, column_counts=[dict(column_id=0, distinct_count=2)])
+    unanalysed, advice = advise(
+        spark,
+        {"EXEC p 1": 4000, "EXEC hidden": 70, None: 7},
+        procedures=procedures,
+        statistics=frame(spark, STATISTICS, counts),
+    )
+    assert (advice.key_columns, advice.estimated_gain_us) == (["A"], 2000 * 0.95 / 2)
+    assert (unanalysed.object_id, unanalysed.unanalysed_us) == (None, 2077)
+
+
+def test_the_trace_tells_tables_of_one_name_apart(spark):
+    table = dict(database_id=5, name="t", type="U", table_columns=[dict(name="a")])
+    objects = frame(spark, OBJECTS, dict(table, object_id=1), dict(table, object_id=2))
+    search = dict(event_class=41, text_data="select 1 from t where a = 1", duration=100)
+    trace = frame(spark, TRACE, dict(search, row_id=1, database_id=5, object_id=2))
+    assert rows_of(tuning.recommend_indexes(trace, objects, per_table=1), "object_id") == [(2,)]
 
 
 def time_with(searches, keys):
@@ -173,9 +195,10 @@ def test_the_advised_set_is_nearly_the_best_one_and_its_gains_add_up(spark):
 
 def test_advice_from_one_week_speeds_up_the_next(spark, usual_data):
     trace, objects = read_exports(spark, usual_data, TRACE, OBJECTS)
-    is_earlier = F.col("start_time") < moment(WEEK_AGO)
+    is_earlier = F.col("start_time") < moment(at())
     advised = defaultdict(list)
-    for pick in tuning.recommend_indexes(trace.where(is_earlier), objects).collect():
+    advice = tuning.recommend_indexes(trace.where(is_earlier), objects)
+    for pick in advice.dropna(subset="pick").collect():
         advised[pick[:3]].append([name.lower() for name in pick.key_columns])
     later = trace.where(~is_earlier & (F.array_size("filter_cols") > 0))
     is_served = [

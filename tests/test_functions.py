@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from opslake.functions import lists, numbers, statements, text, times, xml
+from opslake.functions import lists, numbers, text, times, xml
 from tests.comparison import rows_of
 from tests.datasets import at, table_of
 
@@ -161,41 +161,3 @@ def test_repeated_fields_go_by_document_order_or_by_greatest_text(apply):
     greatest = apply(lambda x: xml.event_fields(x, ["f"], greatest=True), "string", document)
     assert greatest == [{"f": "9"}]
     assert apply(xml.event_cells, "string", document, "<cut") == [[("f", "9")], []]
-
-
-@pytest.mark.parametrize(
-    ("statement", "table", "fixed", "confined"),
-    [
-        ("SELECT [a] FROM [dbo].[T 1] WHERE [b]=@p AND t.c >= 1.5", "t 1", ["b"], ["c"]),
-        (
-            "-- from x\nselect [from] /* where y = 1 */ from db.dbo.t where [a]]b] in (1)",
-            "t",
-            ["a]b"],
-            [],
-        ),
-        ("UPDATE t SET a = N'where z = 1' WHERE b BETWEEN 1 AND 2 AND c <> 3", "t", [], ["b"]),
-        ("Delete TOP (5) FROM \"Größe\" WHERE Año IS NULL", "größe", ["año"], []),
-        ("SELECT * FROM t WHERE a = 1 OR b = 2", "t", [], []),
-        ("INSERT INTO t (a) SELECT a FROM u WHERE a = 1", "t", [], []),
-        ("EXEC usp_load @id = 1", None, [], []),
-        ("", None, [], []),
-    ],
-)
-def test_statement_reading(apply, statement, table, fixed, confined):
-    def read(raw):
-        words = statements.words(raw)
-        return F.struct(
-            statements.table_name(words).alias("table"),
-            statements.equality_names(words).alias("fixed"),
-            statements.range_names(words).alias("confined"),
-        )
-
-    assert apply(read, "string", statement) == [
-        {"table": table, "fixed": fixed, "confined": confined}
-    ]
-
-
-def test_a_very_long_statement_is_read_to_its_end(apply):
-    long = f"SELECT a FROM t WHERE b IN ({'1, ' * 50_000}'{'x' * 100_000}') AND c = 1"
-    fixed = apply(lambda x: statements.equality_names(statements.words(x)), "string", long)
-    assert fixed == [["b", "c"]]
