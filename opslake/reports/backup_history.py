@@ -148,11 +148,22 @@ def restore_chain(backup_sets: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def restore_scripts(chain: DataFrame) -> DataFrame:
+def restore_scripts(backup_sets: DataFrame, databases: DataFrame, as_of: datetime) -> DataFrame:
     """The statement for each step of a `restore_chain`; null if its place on media is unknown.
 
-    Only the last step opens the database, since an open one accepts no further backups.
+    Only the last step opens the database, since an open one accepts no further backups. Case
+    matters on some servers, so a database is spelled as in the catalog, or else as in its latest
+    backup.
     """
+    listed = databases.select(*SERVER, F.col("name").alias("database_name"), "database_id")
+    precedence = F.struct("database_id", "backup_set_id")
+    spellings = (
+        backup_sets.unionByName(listed, allowMissingColumns=True)
+        .groupBy(*SERVER, F.lower("database_name").alias("database_key"))
+        .agg(F.max_by("database_name", precedence).alias("database_name"))
+    )
+    steps = restore_chain(backup_sets, as_of).withColumnRenamed("database_name", "database_key")
+    chain = skew_join(steps, spellings, BACKED_UP)
     statement = compose(
         F.when(_is_kind("LOG"), "RESTORE LOG ").otherwise("RESTORE DATABASE "),
         bracketed("database_name"),

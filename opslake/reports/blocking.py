@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslake.functions import holds
 from opslake.functions.numbers import or_zero
 from opslake.operators.graphs import follow_chains
 from opslake.operators.joins import skew_join
+from opslake.operators.nested import unnest
 from opslake.reports.catalog import database_names, index_partitions
 from opslake.reports.sessions import blocked_sessions, with_last_statement
-from opslake.sources.schemas import CAPTURE, DATABASE, SESSION
+from opslake.sources.schemas import CAPTURE, DATABASE, OBJECT, SESSION
 from opslake.sources.workspace import stage
 
 LOCKED_ENTITY = (*DATABASE, "entity_id")
@@ -58,17 +60,24 @@ def blocking_report(
 
 
 def lock_hotspots(sessions: DataFrame, objects: DataFrame) -> DataFrame:
-    """Per object and lock mode, the locks seen held and awaited, and the captures with a wait."""
+    """Per object and lock mode, the locks seen held and awaited, and the captures with a wait.
+
+    A lock on a whole object names the object, and any other names a partition. Locks that lead to
+    no object of the catalog are counted under a null `object_id`, so that none goes missing.
+    """
     holders = sessions.select(*SESSION, "database_id", "locks").distinct()
-    locks = holders.select("*", F.inline("locks"))
-    per_capture = locks.groupBy(*LOCKED_ENTITY, "request_mode", "captured_at").agg(
+    locks = unnest(holders, "locks", "lock").select(*DATABASE, "captured_at", "lock.*")
+    is_whole = holds(F.col("resource_type") == "OBJECT").alias("is_whole")
+    per_capture = locks.groupBy(*LOCKED_ENTITY, is_whole, "request_mode", "captured_at").agg(
         F.count_if(F.col("request_status") == "GRANT").alias("held"),
         F.count_if(F.col("request_status") == "WAIT").alias("awaited"),
     )
+    partitions = _lockable_objects(objects).distinct().withColumn("is_whole", F.lit(False))
+    lockable = partitions.union(objects.select(*OBJECT, "object_id", "name", F.lit(True)))
     contended_at = F.when(F.col("awaited") > 0, F.col("captured_at"))
     return (
-        skew_join(per_capture, _lockable_objects(objects).distinct(), LOCKED_ENTITY)
-        .groupBy(*DATABASE, "object_id", "object_name", "request_mode")
+        skew_join(per_capture, lockable, [*LOCKED_ENTITY, "is_whole"], "left")
+        .groupBy(*OBJECT, "object_name", "request_mode")
         .agg(
             F.sum("held").alias("locks_held"),
             F.sum("awaited").alias("locks_awaited"),

@@ -75,11 +75,12 @@ def unused_indexes(objects: DataFrame) -> DataFrame:
     return unused.select(*OBJECT, *_index_names("table_name"))
 
 
-def redundant_indexes(objects: DataFrame) -> DataFrame:
+def redundant_indexes(objects: DataFrame, statistics: DataFrame) -> DataFrame:
     """The secondary indexes that only cost writes, because another does all that they do.
 
     That other one starts with the same key and holds the same columns. Of exact twins the first
-    is kept, so dropping everything listed leaves every search served.
+    is kept, so dropping everything listed leaves every search served. An index that `statistics`
+    knows to enforce uniqueness is never listed.
     """
 
     def outline(index: Column) -> Column:
@@ -104,7 +105,8 @@ def redundant_indexes(objects: DataFrame) -> DataFrame:
     outlined = F.transform("indexes", outline)
     tables = with_evaluated(objects.where(is_user_table()), "indexes", outlined)
     is_secondary = (own["index_id"] > CLUSTERED_INDEX_ID) & (F.size(own["key"]) > 0)
-    return (
+    flags = statistics.select(*OBJECT, F.inline("index_flags"))
+    covered = (
         object_indexes(tables)
         .where(is_secondary)
         .select(
@@ -115,6 +117,8 @@ def redundant_indexes(objects: DataFrame) -> DataFrame:
         )
         .where(F.isnotnull("covered_by_index_id"))
     )
+    unique = flags.where(F.col("is_unique") == 1)
+    return covered.join(unique, [*OBJECT, "index_id"], "anti").select(*covered.columns)
 
 
 def fragmentation_advice(objects: DataFrame, table: str | None = None) -> DataFrame:

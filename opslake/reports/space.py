@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from opslake.functions.lists import count_entries, flatten_entries, sorted_texts, sum_entries
 from opslake.functions.numbers import PAGES_PER_MB, or_zero, percent, whole_quotient
+from opslake.functions.text import is_any_of
 from opslake.functions.times import moment, seconds_between
 from opslake.operators.changes import COMMIT, ROLLBACK
 from opslake.operators.joins import skew_join
-from opslake.reports.catalog import database_entries, table_rows
+from opslake.reports.catalog import database_entries, table_rows, with_database_name
 from opslake.reports.traces import DATA_FILE_GROWTH, LOG_FILE_GROWTH
 from opslake.sources.schemas import DATABASE, OBJECT
 
@@ -47,7 +48,8 @@ def growth_setting_review(
     """Each file that had to grow: how often, at what cost, and what to change about its setting.
 
     Percentage steps get ever slower and tiny steps ever more frequent. A file with a sound step
-    that still grows was simply created too small.
+    that still grows was simply created too small, and one that may grow no more will fill up. Every
+    traced growth counts, also of a file that the catalog lacks; its setting has to be looked up.
     """
     growths = (
         trace.where(F.col("event_class").isin(DATA_FILE_GROWTH, LOG_FILE_GROWTH))
@@ -64,10 +66,15 @@ def growth_setting_review(
     advice = (
         F.when(F.col("growth").endswith("%"), "use_fixed_step")
         .when(step_mb < smallest_step_mb, "use_larger_step")
-        .otherwise("presize")
+        .when(step_mb.isNotNull(), "presize")
+        .when(is_any_of("growth", "none"), "enable_growth")
+        .otherwise("check_setting")
     )
     shown = ("database_name", "logical_name", "growth", "growths", "grown_mb", "stalled_ms")
-    grown = database_entries(databases, "files").join(growths, [*DATABASE, "logical_name"])
+    file = [*DATABASE, "logical_name"]
+    listed = database_entries(databases, "files")
+    settings = listed.groupBy(*file).agg(F.min("growth").alias("growth"))
+    grown = with_database_name(growths.join(settings, file, "left"), databases)
     return grown.select(*DATABASE, *shown, advice.alias("advice"))
 
 

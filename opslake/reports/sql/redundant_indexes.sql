@@ -16,5 +16,10 @@ WHERE x.index_id > 1 AND len(x.key) > 0 AND wider.key[:len(x.key)] = x.key
     AND wider.index_id <> x.index_id
     AND (wider.index_id = 1 OR list_has_all(wider.held, x.held))
     AND (wider.index_id < x.index_id OR len(wider.key) + len(wider.held) > len(x.key) + len(x.held))
+    AND NOT EXISTS (
+        FROM table_statistics s
+        WHERE (s.server_name, s.database_id, s.object_id)
+                = (x.server_name, x.database_id, x.object_id)
+            AND list_contains([f.index_id FOR f IN s.index_flags IF f.is_unique = 1], x.index_id))
 GROUP BY server_name, database_id, object_id, x.table_name, x.index_id, x.index_name,
          x.user_updates, x.entry
