@@ -5,7 +5,7 @@ ops I and U carry a whole new row and D only its key; C commits a transaction an
 Records may be repeated and may come in any order.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -60,22 +60,14 @@ def deciding_changes(
     return first_per_group(changes.dropna(subset=list(key)), key, precedence or last_in_log())
 
 
-def apply_changes(
-    base: DataFrame,
-    deciding: DataFrame,
-    key: Sequence[str],
-    provenance: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Let each deciding change replace or remove all rows of its key; other rows stay as they are.
-
-    `provenance` adds columns, as `{new name: log column}`, that are null for untouched rows.
-    """
-    added = [F.col(source).alias(name) for name, source in (provenance or {}).items()]
+def apply_changes(base: DataFrame, deciding: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Let each deciding change replace or remove all rows of its key; other rows stay."""
     untouched = skew_join(base, deciding.select(*key), key, "anti").select(*base.columns)
-    written = deciding.where(~is_delete()).select(*base.columns, *added)
-    return untouched.unionByName(written, allowMissingColumns=True)
+    return untouched.unionByName(deciding.where(~is_delete()).select(*base.columns))
 
 
-def replay(base: DataFrame, log: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table after all committed changes of its log."""
-    return apply_changes(base, stage(deciding_changes(committed_changes(log), key)), key)
+def replay(
+    base: DataFrame, log: DataFrame, key: Sequence[str], as_of: datetime | None = None
+) -> DataFrame:
+    """The table after all committed changes of its log, or those committed by `as_of`."""
+    return apply_changes(base, stage(deciding_changes(committed_changes(log, as_of), key)), key)

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opslake.functions import ColumnOrName, any_holds, as_column
 from opslake.operators.ordered import with_preceding
 from opslake.sources.workspace import Stager, stage
 
+MAX_SPANS = 64
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -32,9 +35,27 @@ def fan_out_join(rows: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataF
     return skew_join(many, rows, keys).unionByName(unmatched, allowMissingColumns=True)
 
 
-def within_range_of(rows: DataFrame, column: str) -> Column:
-    """A filter to the span of an id column in these rows, by which Parquet skips older data."""
-    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+def value_spans(rows: DataFrame, value: ColumnOrName) -> list[tuple[int, int]]:
+    """At most `MAX_SPANS` ranges that cover the rows' integers and leave out the wide gaps."""
+    low, high = rows.agg(F.min(value), F.max(value)).first()
+    if low is None:
+        return []
+    width = (high - low) // MAX_SPANS + 1
+    cell = F.floor((as_column(value).cast("decimal(20,0)") - low) / width)
+    found = rows.where(F.isnotnull(value)).groupBy(cell).agg(F.min(value), F.max(value)).collect()
+    spans = []
+    for _, start, end in sorted(found):
+        is_close = spans and start - spans[-1][1] <= width
+        spans.append((spans.pop()[0] if is_close else start, end))
+    return spans
+
+
+def near_values_of(rows: DataFrame, column: str) -> Column:
+    """A filter to the neighbourhood of these rows' ids, by which Parquet skips all other history.
+
+    One late row adds a narrow range of its own instead of widening the range of all the others.
+    """
+    return any_holds(F.col(column).between(*span) for span in value_spans(rows, column))
 
 
 def as_of_join(

@@ -7,6 +7,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opslake.errors import NotFoundError, VerificationError
@@ -17,6 +18,7 @@ from opslake.sources.journal import Journal, Record
 from opslake.sources.literals import literal_rows
 
 FULL, DIFFERENTIAL, LOG = "FULL", "DIFF", "LOG"
+_TIMES = ("since", "until", "earliest")
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class BackupSet:
     """One backup. A differential names its full backup in `base`.
 
     A set holds the transactions that committed after `since`, or from the start if that is
-    `None`, and up to and including `until`.
+    `None`, and up to and including `until`. Records that arrived late may go back to `earliest`.
     """
 
     position: int
@@ -47,6 +49,7 @@ class BackupSet:
     base: str | None = None
     since: datetime | None = None
     until: datetime | None = None
+    earliest: datetime | None = None
 
     def to_record(self) -> Record:
         """The set as it is kept in the store's history."""
@@ -54,8 +57,8 @@ class BackupSet:
             name: {"schema": saved.schema.jsonValue(), **saved.fingerprint._asdict()}
             for name, saved in self.tables.items()
         }
-        since, until = (time and time.isoformat() for time in (self.since, self.until))
-        return {**vars(self), "tables": tables, "since": since, "until": until}
+        times = {name: time.isoformat() for name in _TIMES if (time := getattr(self, name))}
+        return {**vars(self), "tables": tables, **times}
 
     @classmethod
     def from_record(cls, record: Record) -> "BackupSet":
@@ -67,10 +70,8 @@ class BackupSet:
             )
             for name, saved in record["tables"].items()
         }
-        since, until = (
-            text and datetime.fromisoformat(text) for text in (record["since"], record["until"])
-        )
-        return cls(**{**record, "tables": tables, "since": since, "until": until})
+        times = {name: datetime.fromisoformat(record[name]) for name in _TIMES if record.get(name)}
+        return cls(**{**record, "tables": tables, **times})
 
 
 class BackupStore:
@@ -81,23 +82,38 @@ class BackupStore:
         self.folder = str(folder)
         self._compression = compression
         self._history = Journal(spark, f"{folder}/history")
+        self._known: list[BackupSet] = []
 
     def location(self, set_id: str, table: str) -> str:
         """The folder of one table in one set."""
         return f"{self.folder}/sets/{set_id}/{table}"
 
-    def add(self, kind: str, tables: Mapping[str, DataFrame], **details: Any) -> BackupSet:
-        """Write tables as a new set, which is listed only when all of them are complete."""
+    def add(
+        self,
+        kind: str,
+        tables: Mapping[str, DataFrame],
+        dated_by: str | None = None,
+        **details: Any,
+    ) -> BackupSet:
+        """Write tables as a new set, which is listed only when all of them are complete.
+
+        The lowest time in the column `dated_by` is recorded as `earliest`.
+        """
         position, set_id = self._history.last_number() + 1, uuid4().hex
+        first_time = F.min(dated_by or F.lit(None)).cast("string").alias("earliest")
+        first_times = []
 
         def save(name: str) -> SavedTable:
             rows, read = tables[name], Observation()
-            observed = rows.observe(read, *fingerprint_aggregates(rows.columns))
+            observed = rows.observe(read, first_time, *fingerprint_aggregates(rows.columns))
             observed.write.parquet(self.location(set_id, name), compression=self._compression)
-            return SavedTable(rows.schema, Fingerprint(**read.get))
+            measures = read.get
+            first_times.append(measures.pop("earliest"))
+            return SavedTable(rows.schema, Fingerprint(**measures))
 
         saved = dict(zip(tables, side_by_side(self.spark, save, tables)))
-        backup = BackupSet(position, set_id, kind, saved, **details)
+        earliest = min(map(datetime.fromisoformat, filter(None, first_times)), default=None)
+        backup = BackupSet(position, set_id, kind, saved, earliest=earliest, **details)
         self._history.add(backup.to_record(), position)
         return backup
 
@@ -114,9 +130,11 @@ class BackupStore:
         return self.add(FULL, tables, copy_only=copy_only, until=as_of)
 
     def sets(self, kind: str | None = None) -> list[BackupSet]:
-        """The recorded sets, of one kind if given, oldest first."""
-        recorded = map(BackupSet.from_record, self._history.records())
-        return [backup for backup in recorded if kind in (None, backup.kind)]
+        """The recorded sets, of one kind if given, oldest first. Each is read only once."""
+        known = self._known
+        numbers = range(len(known) + 1, self._history.last_number() + 1)
+        self._known = known + [BackupSet.from_record(self._history.get(new)) for new in numbers]
+        return [backup for backup in self._known if kind in (None, backup.kind)]
 
     def latest(self) -> BackupSet:
         """The most recent set of any kind."""

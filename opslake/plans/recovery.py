@@ -1,6 +1,8 @@
 """Differential and log backups of a table with a change log, and restoring it to any moment.
 
-The change log starts at the first full backup; see `opslake.operators.changes` for its form.
+See `opslake.operators.changes` for the form of the log. The highest lsn decides a key, but changes
+count by the time of their commit. So every dated full backup and differential also records the
+deciding lsn of each key, which outranks older changes that commit after it.
 """
 
 from collections.abc import Sequence
@@ -10,15 +12,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslake.errors import BrokenChainError
+from opslake.errors import BrokenChainError, NotFoundError
 from opslake.functions.times import EPOCH, moment, next_multiple
 from opslake.operators import changes
 from opslake.operators.compare import require_same_rows
-from opslake.operators.joins import skew_join, within_range_of
+from opslake.operators.joins import near_values_of, skew_join
 from opslake.plans.backups import DIFFERENTIAL, FULL, LOG, BackupSet, BackupStore
 from opslake.sources import files
 from opslake.sources.tables import Table, Version
-from opslake.sources.workspace import stage
+from opslake.sources.workspace import temporary_stages
 
 LOG_BACKUP_INTERVAL = timedelta(minutes=30)
 
@@ -28,34 +30,50 @@ class TableRecovery:
 
     def __init__(self, store: BackupStore, name: str, key: Sequence[str]):
         self.store = store
-        self._name = name
+        self._name, self._positions = name, f"{name}_lsns"
         self._key = list(key)
 
-    def _read(self, backup: BackupSet) -> DataFrame:
+    def read(self, backup: BackupSet) -> DataFrame:
+        """What one set holds of the table."""
         return self.store.read(backup, self._name)
 
-    def full_backup(self, rows: DataFrame, as_of: datetime | None = None) -> BackupSet:
-        """Back up the whole table as it is at `as_of`, or else before the start of its log."""
-        return self.store.full_backup({self._name: rows}, as_of=as_of)
+    def full_backup(
+        self, rows: DataFrame, as_of: datetime | None = None, log: DataFrame | None = None
+    ) -> BackupSet:
+        """Back up the whole table as it is before its log, or as that `log` left it at `as_of`."""
+        tables = {self._name: rows}
+        if as_of is not None:
+            if log is None:
+                raise ValueError("a dated full backup needs the log that led to it")
+            applied = changes.committed_changes(log, as_of).groupBy(*self._key)
+            tables[self._positions] = applied.agg(F.max("lsn").alias("lsn"))
+        return self.store.full_backup(tables, as_of=as_of)
+
+    def _deciding_after(self, full: BackupSet, candidates: DataFrame) -> DataFrame:
+        """The deciding change of each key, unless the full backup holds it or a newer one."""
+        candidates = candidates.select("lsn", "op", *full.tables[self._name].schema.names)
+        if self._positions in full.tables:
+            held = self.store.read(full, self._positions)
+            candidates = candidates.unionByName(held, allowMissingColumns=True)
+        precedence = [F.desc("lsn"), F.asc_nulls_first("op")]
+        return changes.deciding_changes(candidates, self._key, precedence).dropna(subset="op")
 
     def differential_backup(self, log: DataFrame, as_of: datetime | None = None) -> BackupSet:
         """Save the deciding change of every key touched since the latest full backup.
 
-        Each carries its net `effect` (I, U or D), null if the key's rows are as they were. Those
-        are kept too: their lsn outranks older changes that commit after the differential.
+        Each carries its net `effect` (I, U or D), null if the key's rows are as they were.
         """
         full = self.store.latest_base(as_of)
-        base = self._read(full)
-        deciding = changes.deciding_changes(changes.committed_changes(log, as_of), self._key)
-        saved = _with_effect(stage(deciding.select("lsn", "op", *base.columns)), base, self._key)
-        until = as_of or changes.commit_times(log).agg(F.max("committed_at")).first()[0]
-        return self.store.add(
-            DIFFERENTIAL, {self._name: saved}, base=full.set_id, until=until or datetime.min
-        )
+        last_commit = changes.commit_times(log).agg(F.max("committed_at"))
+        until = as_of or last_commit.first()[0] or datetime.min
+        with temporary_stages(self.store.spark) as stage:
+            deciding = stage(self._deciding_after(full, changes.committed_changes(log, as_of)))
+            saved = {self._name: _with_effect(deciding, self.read(full), self._key)}
+            return self.store.add(DIFFERENTIAL, saved, base=full.set_id, until=until)
 
     def differences(self, differential: BackupSet) -> DataFrame:
         """One row per key that really differs from the full backup: `op` and the current values."""
-        saved = self._read(differential).where(F.isnotnull("effect"))
+        saved = self.read(differential).where(F.isnotnull("effect"))
         values = [name for name in saved.columns if name not in ("lsn", "op", "effect", *self._key)]
         current = [F.when(~changes.is_delete(), F.col(name)).alias(name) for name in values]
         return saved.select(*self._key, F.col("effect").alias("op"), *current)
@@ -63,7 +81,7 @@ class TableRecovery:
     def check_differential(self, differential: BackupSet, current: DataFrame) -> None:
         """Fail unless the differential's full backup plus its differences is the current table."""
         (full,) = (backup for backup in self.store.sets(FULL) if backup.set_id == differential.base)
-        rebuilt = changes.apply_changes(self._read(full), self.differences(differential), self._key)
+        rebuilt = changes.apply_changes(self.read(full), self.differences(differential), self._key)
         require_same_rows(current, rebuilt, f"backup set {differential.position} with its base")
 
     def backed_up_log(self) -> DataFrame:
@@ -93,47 +111,52 @@ class TableRecovery:
 
         A whole transaction belongs to the first backup due at or after its commit. A record that
         arrives after that backup was taken goes into the next set, under its proper time. Give
-        `since` to start a chain at a differential rather than at the previous log backup.
+        `since` to start a chain at a full backup or differential instead of the last log backup.
         """
         until -= (until - EPOCH) % interval
         commits = self._commit_times(log).where(F.col("committed_at") <= moment(until))
         if since is not None:
             commits = commits.where(F.col("committed_at") > moment(since))
         due = commits.withColumn("backup_time", next_multiple("committed_at", interval))
-        records = skew_join(self.retained_log(log), due, ["txn_id"])
+        records = self.retained_log(skew_join(log, due, ["txn_id"]))
         together = records.hint("rebalance", "backup_time")
         by_time = together.sortWithinPartitions("backup_time", "lsn")
         start = max(filter(None, (since, self.backed_up_until())), default=None)
-        return self.store.add(LOG, {self._name: by_time}, since=start, until=until)
+        return self.store.add(
+            LOG, {self._name: by_time}, dated_by="committed_at", since=start, until=until
+        )
 
     def _commit_times(self, log: DataFrame) -> DataFrame:
         """A late change may belong to a transaction whose commit was backed up long ago."""
         if self.backed_up_until():
-            earlier = self.backed_up_log().where(within_range_of(log, "txn_id"))
+            earlier = self.backed_up_log().where(near_values_of(log, "txn_id"))
             log = log.unionByName(earlier.select(*log.columns))
         return changes.commit_times(log)
 
     def retained_log(self, log: DataFrame) -> DataFrame:
         """Each record that no log backup holds yet, once."""
-        if not self.backed_up_until():
-            return log.distinct()
-        saved = self.backed_up_log().where(within_range_of(log, "lsn"))
-        return log.distinct().join(saved, "lsn", "anti")
+        if self.backed_up_until():
+            saved = self.backed_up_log().where(near_values_of(log, "lsn"))
+            log = log.join(saved, "lsn", "anti").select(*log.columns)
+        return log.distinct()
 
     def chain_to(self, stop_at: datetime) -> list[BackupSet]:
-        """The last full backup and differential by `stop_at`, and the log sets they lack."""
+        """The last full backup and differential by `stop_at`, and the log sets from there on."""
         full = self.store.latest_base(stop_at)
         usable = [
             backup
             for backup in self.store.sets(DIFFERENTIAL)
             if backup.base == full.set_id and backup.until <= stop_at
         ]
-        logs = self.store.sets(LOG)
-        if not usable:
-            return [full, *logs]
-        last = max(usable, key=lambda backup: (backup.until, backup.position))
-        later = [log for log in logs if log.position > last.position or log.until > last.until]
-        return [full, last, *later]
+        base = max(usable, key=lambda backup: (backup.until, backup.position), default=full)
+
+        def is_needed(log: BackupSet) -> bool:
+            # A set taken after the base may hold records that arrived too late for it.
+            is_later = base.until is None or log.until > base.until or log.position > base.position
+            starts_in_time = log.since is None or log.since < stop_at
+            return is_later and (starts_in_time or (log.earliest or datetime.max) <= stop_at)
+
+        return [full, *([base] if usable else []), *filter(is_needed, self.store.sets(LOG))]
 
     def restore(
         self, stop_at: datetime, target: Table, chain: Sequence[BackupSet] | None = None
@@ -145,14 +168,14 @@ class TableRecovery:
             if not files.exists(self.store.spark, self.store.location(backup.set_id, self._name)):
                 raise BrokenChainError(f"the files of backup set {backup.position} are missing")
         self.store.verify(*chain)
-        replayed = [self._read(backup) for backup in later if backup.kind == DIFFERENTIAL]
+        replayed = [self.read(backup) for backup in later if backup.kind == DIFFERENTIAL]
         if logs := [backup for backup in later if backup.kind == LOG]:
             in_time = changes.is_change() & (F.col("committed_at") <= moment(stop_at))
             replayed.append(self.store.read_all(logs, self._name).where(in_time))
-        rows = self._read(full)
+        rows = self.read(full)
         if replayed:
             alike = [saved.select("lsn", "op", *rows.columns) for saved in replayed]
-            deciding = changes.deciding_changes(reduce(DataFrame.unionByName, alike), self._key)
+            deciding = self._deciding_after(full, reduce(DataFrame.unionByName, alike))
             rows = changes.apply_changes(rows, deciding, self._key)
         sets = [backup.position for backup in chain]
         return target.replace(rows, restored_to=stop_at.isoformat(), sets=sets)
@@ -180,7 +203,7 @@ def _check_chain(chain: Sequence[BackupSet], stop_at: datetime) -> None:
     full, *later = chain
     if full.kind != FULL:
         raise BrokenChainError("a restore must start from a full backup")
-    covered = datetime.min
+    covered = full.until or datetime.min
     for backup in later:
         if backup.kind == LOG:
             if backup.since is not None and backup.since > covered and covered < stop_at:

@@ -1,18 +1,21 @@
 """Backups, restores, snapshots, batch replication and the maintenance plan."""
 
 import shutil
+from datetime import time, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from opslake.defaults import HISTORY_CUTOFF, PEOPLE_KEY
+from opslake.defaults import PEOPLE_KEY
 from opslake.errors import BrokenChainError, NotFoundError, ReadOnlyError, VerificationError
 from opslake.plans import jobs, replication, snapshots
 from opslake.plans.backups import BackupStore
 from opslake.plans.maintenance import MaintenancePlan
 from opslake.plans.recovery import TableRecovery
+from opslake.plans.schedule import BackupSchedule, Timetable
 from opslake.sources.exports import read_exports
+from opslake.sources.journal import Journal
 from opslake.sources.schemas import BACKUP_SETS, PEOPLE, PEOPLE_LOG
 from opslake.sources.tables import Table
 from tests.comparison import assert_rows, connect, rows_of
@@ -127,13 +130,69 @@ def test_a_restore_starts_from_the_last_full_backup_before_its_moment(
 ):
     first = recovery.full_backup(people(spark, *BASE))
     recovery.log_backup(log, at(hours=4))
-    second = recovery.full_backup(people(spark, *FINAL), as_of=at(hours=3))
+    second = recovery.full_backup(people(spark, *FINAL), at(hours=3), log)
     target = Table(spark, tmp_path / "restored")
     for stop_at, full, rows in ((at(), first, BASE), (at(hours=4), second, FINAL)):
         assert recovery.restore(stop_at, target).notes["sets"][0] == full.position
         assert_rows(target.read(), people(spark, *rows))
 
 
+def test_a_dated_full_backup_needs_only_the_log_between_it_and_the_moment(
+    spark, tmp_path, recovery, log
+):
+    """Transaction 1 commits after the full backup, but must not undo the newer changes in it."""
+    older = recovery.log_backup(log, at(hours=1))
+    at_one = [(1, "one"), (2, "two"), (3, "three"), (None, "none")]
+    with pytest.raises(ValueError):
+        recovery.full_backup(people(spark, *at_one), at(hours=1))
+    full = recovery.full_backup(people(spark, *at_one), at(hours=1), log)
+    needed, newer = (recovery.log_backup(log, at(hours=hours)) for hours in (3, 5))
+    straggler = frame(spark, PEOPLE_LOG, record(14, 3, "I", 7, "seven"))
+    belated = recovery.log_backup(straggler, at(hours=6))
+    for unneeded in (older, newer):
+        shutil.rmtree(recovery.store.location(unneeded.set_id, "people"))
+    target = Table(spark, tmp_path / "restored")
+    used = recovery.restore(at(hours=3), target).notes["sets"]
+    assert used == [full.position, needed.position, belated.position]
+    assert_rows(target.read(), people(spark, *FINAL, (7, "seven")))
+
+
+def test_a_store_without_log_backups_says_so(recovery):
+    with pytest.raises(NotFoundError):
+        recovery.changes_backed_up_at(at())
+
+
+def test_the_history_is_read_only_once(spark, store, monkeypatch):
+    read, get = [], Journal.get
+    monkeypatch.setattr(Journal, "get", lambda *call: read.append(call[1]) or get(*call))
+    for count in (1, 2):
+        store.full_backup({"t": spark.range(1)})
+        assert len(store.sets()) == len(store.sets("FULL")) == count
+    assert read == [1, 2]
+
+
+def test_a_stopped_schedule_carries_on_and_takes_no_backup_twice(spark, tmp_path, log):
+    timetable = Timetable(time(1), log_every=timedelta(hours=12))
+    plan = BackupSchedule("people", people(spark, *BASE), log, PEOPLE_KEY, (), str(tmp_path))
+    plan.run(at(), at(hours=12), timetable)
+    summary = plan.run(at(), at(hours=37), timetable)
+    kinds = [backup.kind for backup in plan.recovery.store.sets()]
+    assert kinds == ["FULL", "LOG", "LOG", "DIFF", "LOG"]
+    assert plan.restored.notes()["sets"] == [1, 4, 5]
+    assert ("null_key", 1) in rows_of(plan.findings.read())
+    assert_rows(
+        summary,
+        [
+            ("FULL", at(hours=1), 4, len("onetwothreenone")),
+            ("LOG", at(hours=12), 5, len("stalestalelatefour")),
+            ("LOG", at(hours=24), 0, 0),
+            ("DIFF", at(hours=25), 3, len("latefour")),
+            ("LOG", at(hours=36), 0, 0),
+            ("RESTORE", at(hours=36), 5, len("onetwofourlatenone")),
+        ],
+    )
+
+
 def test_a_broken_chain_is_refused_and_publishes_nothing(spark, tmp_path, recovery, log):
     other_full = recovery.full_backup(people(spark))
     full = recovery.full_backup(people(spark, *BASE))
@@ -234,7 +293,7 @@ def test_the_maintenance_plan_resumes_at_its_first_unfinished_task(
         raise OSError("no space left")
 
     rows, history = read_exports(spark, small_data, PEOPLE, BACKUP_SETS)
-    plan = MaintenancePlan("people", rows, "people_id", history, HISTORY_CUTOFF, str(tmp_path))
+    plan = MaintenancePlan("people", rows, "people_id", history, at(days=-23), str(tmp_path))
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(BackupStore, "full_backup", out_of_space)
         plan.run("week 1")
