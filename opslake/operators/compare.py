@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from opslake.errors import VerificationError
 from opslake.functions import named
 from opslake.functions.numbers import or_zero
+from opslake.operators.joins import skew_join
 from opslake.session import side_by_side
+from opslake.sources.delimited import to_text
+from opslake.sources.workspace import stage
 
 
 class Fingerprint(NamedTuple):
@@ -53,6 +56,18 @@ def row_surplus(left: DataFrame, right: DataFrame) -> DataFrame:
     return net_surplus(added.unionByName(removed))
 
 
+def sparse_row_surplus(left: DataFrame, right: DataFrame) -> DataFrame:
+    """`row_surplus` for stored tables that mostly agree.
+
+    The rows' 128-bit digests are counted first, and only rows whose digest differs are shuffled.
+    """
+    digest = F.substring(F.unhex(F.sha2(to_text(F.struct("*"), left.schema), 256)), 1, 16)
+    sides = [side.select(*left.columns).withColumn("_digest", digest) for side in (left, right)]
+    differing = stage(row_surplus(*(side.select("_digest") for side in sides)))
+    suspects = (skew_join(side, differing, ["_digest"], "semi").drop("_digest") for side in sides)
+    return row_surplus(*suspects)
+
+
 def net_surplus(signed: DataFrame) -> DataFrame:
     """Add up the `surplus` of equal rows, dropping those in which it cancels out."""
     values = [named(name) for name in signed.columns if name != "surplus"]

@@ -71,15 +71,18 @@ def column_violations(
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The key values that are null or shared, with how many rows and different rows hold them."""
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    """The key values that are null or shared, with how many rows and different rows hold them.
+
+    The keys are counted first, so that only the rows of broken keys are compared in full.
+    """
+    shared = skew_join(rows, stage(broken_keys(rows, key).select(*key)), key, "semi")
+    suspects = rows.where(any_null(key)).unionByName(shared)
+    copies = suspects.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     holders = copies.groupBy(*key).agg(
         F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows")
     )
-    violation = F.when(any_null(key), "null_key").when(F.col("row_count") > 1, "duplicate")
-    return holders.where(violation.isNotNull()).select(
-        *key, violation.alias("violation"), "row_count", "distinct_rows"
-    )
+    violation = F.when(any_null(key), "null_key").otherwise("duplicate")
+    return holders.select(*key, violation.alias("violation"), "row_count", "distinct_rows")
 
 
 def broken_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -88,6 +91,13 @@ def broken_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return holders.where(any_null(key) | (F.col("row_count") > 1))
 
 
+def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row once, where rows that share the key are copies. Only those are compared in full."""
+    repeated = stage(broken_keys(rows, key).select(*key))
+    single = skew_join(rows, repeated, key, "anti")
+    return single.unionByName(skew_join(rows, repeated, key, "semi").distinct())
+
+
 def enforce_key(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split rows into one per non-null key, and the distinct others with their number of `copies`.
 

@@ -1,16 +1,17 @@
 """Sort rows into files by key, and measure how far a set of files is from that order."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from posixpath import basename
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions import ColumnOrName, holds
-from opslake.functions.numbers import exceeds, percent
-from opslake.operators.ordered import with_preceding
+from opslake.functions.numbers import exceeds, or_zero, percent
+from opslake.operators.ordered import number_rows, with_preceding
 
 ROW_ADDRESS = ("_file_id", "_row_index")
+FILE_ORDER = ("low", "high", "file")
 # Fragmentation, in percent, above which each remedy is due.
 REBUILD_ABOVE = 30
 REORGANIZE_ABOVE = 5
@@ -73,33 +74,42 @@ def file_ranges(stored: DataFrame, key: ColumnOrName, *totals: Column) -> DataFr
     )
 
 
-def order_files(ranges: DataFrame) -> DataFrame:
-    """Add `file_rank` in key order, `overlaps`, and `cluster`, which crossing files share.
+def _preceding_files(
+    ranges: DataFrame, name: str, aggregate: Callable, value: Column, owner: Sequence[str]
+) -> DataFrame:
+    whole = ranges.withColumn("_table", F.lit(0))
+    keys = [*owner, "_table"]
+    return with_preceding(whole, name, aggregate, value, keys=keys, order=FILE_ORDER).drop("_table")
 
-    A file overlaps if it starts below the end of any earlier one; one without a key never does.
-    This sorts one row per file of one table, as many as Spark lists to plan a scan of it.
+
+def mark_overlaps(ranges: DataFrame, owner: Sequence[str] = ()) -> DataFrame:
+    """Add `overlaps`: whether a file starts below the end of any earlier one of its owner.
+
+    A file without a key never does. No task has to sort all the files.
     """
-    by_range = Window.orderBy("low", "high", "file")
-    reached = F.max("high").over(by_range.rowsBetween(Window.unboundedPreceding, -1))
-    ordered = ranges.withColumns(
-        {"file_rank": F.row_number().over(by_range), "overlaps": holds(F.col("low") < reached)}
-    )
-    return ordered.withColumn("cluster", F.count_if(~F.col("overlaps")).over(by_range))
-
-
-def mark_overlaps(ranges: DataFrame, owner: Sequence[str]) -> DataFrame:
-    """Add `overlaps` as `order_files` does, for any number of files of many owners at once."""
-    marked = with_preceding(
-        ranges.where(F.col("low").isNotNull()),
-        "reached",
-        F.max,
-        F.col("high"),
-        keys=owner,
-        order=["low", "high", "file"],
-    )
+    marked = _preceding_files(ranges, "reached", F.max, F.col("high"), owner)
     return marked.withColumn("overlaps", holds(F.col("low") < F.col("reached"))).drop("reached")
 
 
+def with_clusters(marked: DataFrame) -> DataFrame:
+    """Add `cluster`, a number that rises in key order and that crossing files share."""
+    opens = (~F.col("overlaps")).cast("int")
+    counted = _preceding_files(marked, "cluster", F.sum, opens, owner=())
+    return counted.withColumn("cluster", or_zero("cluster") + opens)
+
+
+def rank_files(ranges: DataFrame) -> DataFrame:
+    """Add `file_rank`, from 1 in key order."""
+    ranked = number_rows(ranges, FILE_ORDER, "file_rank")
+    return ranked.withColumn("file_rank", F.col("file_rank").cast("int"))
+
+
+def any_files_cross(ranked: DataFrame) -> bool:
+    """Whether any two ranked files overlap; if so, two neighbouring ones do."""
+    previous = ranked.select((F.col("file_rank") + 1).alias("file_rank"), "high")
+    return not ranked.drop("high").join(previous, "file_rank").where("low < high").isEmpty()
+
+
 def disorder(marked: DataFrame, owner: Sequence[str] = ()) -> DataFrame:
     """The share of files that overlap an earlier one, and the remedy for it."""
     counts = marked.groupBy(*owner).agg(
@@ -111,4 +121,4 @@ def disorder(marked: DataFrame, owner: Sequence[str] = ()) -> DataFrame:
 
 def table_disorder(stored: DataFrame, key: ColumnOrName) -> DataFrame:
     """The `disorder` of the real files of a stored table, those without any key aside."""
-    return disorder(order_files(file_ranges(stored, key).where(F.isnotnull("low"))))
+    return disorder(mark_overlaps(file_ranges(stored, key).where(F.isnotnull("low"))))

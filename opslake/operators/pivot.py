@@ -1,23 +1,22 @@
 """Spread a map over columns whose names are found in the data."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslake.errors import LimitExceededError
 
-
-def distinct_keys(rows: DataFrame, cells: str, exclude: Collection[str] = ()) -> list[str]:
-    """The keys that occur in a map column, sorted; over `spark.sql.pivotMaxValues` is an error."""
-    limit = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+def key_groups(
+    rows: DataFrame, cells: str, size: int, exclude: Collection[str] = ()
+) -> Iterator[list[str]]:
+    """All keys of a map column in order, `size` at a time; without any, one empty group."""
     found = rows.select(F.explode(F.map_keys(cells)).alias("key"))
-    wanted = found.where(~F.col("key").isin(list(exclude))).distinct()
-    keys = sorted(key for (key,) in wanted.limit(limit + 1).collect())
-    if len(keys) > limit:
-        raise LimitExceededError(f"over {limit} names to pivot; see spark.sql.pivotMaxValues")
-    return keys
+    remaining = wanted = found.where(~F.col("key").isin(list(exclude))).distinct()
+    while len(keys := [key for (key,) in remaining.orderBy("key").take(size + 1)]) > size:
+        yield keys[:size]
+        remaining = wanted.where(F.col("key") >= keys[size])
+    yield keys
 
 
 def pivot_map(rows: DataFrame, cells: str, keys: Iterable[str]) -> tuple[DataFrame, dict[str, str]]:

@@ -16,7 +16,7 @@ from opslake.operators.statistics import size_measures
 from opslake.session import side_by_side
 from opslake.sources import files
 from opslake.sources.tables import Part, Table, Version, part_path
-from opslake.sources.workspace import Stager, temporary_stages
+from opslake.sources.workspace import scratch_space
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 MODES = ("rebuild", "reorganize", "shrink")
@@ -88,8 +88,8 @@ def prepare(table: Table, key: str, mode: str, file_bytes: int = TARGET_FILE_BYT
         raise ValueError(f"the mode must be one of {MODES}")
     source = table.version()
     rows = table.read(source)
-    with temporary_stages(table.spark) as stage:
-        described, before = _describe(rows, key, stage)
+    with scratch_space(table.spark):
+        described, before = _describe(rows, key)
         if mode == "rebuild":
             parts = [table.write_part(rebuilt(rows, key))]
         elif mode == "reorganize":
@@ -98,19 +98,16 @@ def prepare(table: Table, key: str, mode: str, file_bytes: int = TARGET_FILE_BYT
             sizes = [files.size_in_bytes(table.spark, table.location(one)) for one in source.parts]
             wanted = min(math.ceil(sum(sizes) / file_bytes), before.files - 1)
             parts = [table.write_part(rows.coalesce(max(wanted, 1)))]
-    _, after = _describe(table.read_parts(parts, source.schema), key)
+        _, after = _describe(table.read_parts(parts, source.schema), key)
     if (after.rows, after.checksum) != (before.rows, before.checksum):
         raise VerificationError(f"the {mode} of {table.path} changed its rows")
     return Compaction(source, parts, before, after)
 
 
-def _describe(
-    stored: DataFrame, key: str, stage: Stager | None = None
-) -> tuple[DataFrame, FileSet]:
+def _describe(stored: DataFrame, key: str) -> tuple[DataFrame, FileSet]:
     """One row per file and their totals, from a single scan."""
     checksum = F.sum(row_hash(stored.columns)).alias("checksum")
-    described = layout.order_files(layout.file_ranges(stored, key, checksum))
-    described = stage(described) if stage else described
+    described = layout.mark_overlaps(layout.file_ranges(stored, key, checksum))
     totals = described.agg(
         F.count("*"), F.count_if("overlaps"), or_zero(F.sum("rows")), or_zero(F.sum("checksum"))
     )
@@ -118,7 +115,7 @@ def _describe(
 
 
 def _reorganize(table: Table, source: Version, key: str, described: DataFrame) -> list[Part]:
-    placed = described.select(
+    placed = layout.with_clusters(described).select(
         part_path("file").alias("_file"),
         F.col("cluster").alias("_cluster"),
         "rows",

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opslake.errors import SchemaError
@@ -14,6 +14,20 @@ from opslake.sources.tables import Table
 from opslake.sources.workspace import stage
 
 
+def new_rows_in_order(view: Export, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each row that is not stored yet, once, sorted by day, server and time in a single shuffle.
+
+    The order includes the key, so a busy server is cut into many ranges, while the copies of a row
+    and the key of a stored one come to lie side by side.
+    """
+    order = list(dict.fromkeys(["day", *SERVER, view.time, *view.key]))
+    known = stored.select(*order, F.lit(True).alias("is_stored"))
+    place = F.row_number().over(Window.partitionBy(*order).orderBy(F.desc("is_stored")))
+    ranged = rows.unionByName(known, allowMissingColumns=True).repartitionByRange(*order)
+    first = ranged.withColumn("place", place).where("place = 1")
+    return first.where(F.isnull("is_stored")).select(*rows.columns)
+
+
 class TelemetryStore:
     """One table per view, in folders by day, with each server's rows together in the files."""
 
@@ -59,18 +73,14 @@ class TelemetryStore:
         if incomplete := sum(incomplete_by_day.values()):
             raise SchemaError(f"{incomplete} rows of {view.name} lack a required value")
         days = list(incomplete_by_day)
-        self._add(view, rows.distinct(), days)
+        self._add(view, rows, days)
         return self._account(view, received, days)
 
     def _add(self, view: Export, rows: DataFrame, days: Sequence[date | None]) -> None:
         table = self.table(view)
-        if table.exists():
-            rows = rows.join(self.read(view, days=days), list(view.key), "anti")
-        else:
+        if not table.exists():
             table.declare(rows.schema)
-        # Rebalancing brings a server's day together, and splits it if that is too much for a file.
-        clustered = rows.hint("rebalance", "day", *SERVER)
-        table.append(clustered.sortWithinPartitions("day", *SERVER, view.time))
+        table.append(new_rows_in_order(view, rows, self.read(view, days=days)))
 
     def _account(self, view: Export, received: DataFrame, days: Sequence[date | None]) -> DataFrame:
         stored = self.read(view, days=days).select(*SERVER, "day", F.col(view.time).alias("time"))

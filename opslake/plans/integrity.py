@@ -1,17 +1,17 @@
 """Check a stored table: that it can be read, meets its declaration, and agrees with its indexes."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions import any_holds, any_null
 from opslake.functions.numbers import or_zero
-from opslake.operators.compare import fingerprint, fingerprint_aggregates, row_surplus
-from opslake.operators.constraints import ColumnRule, broken_keys
+from opslake.operators.compare import fingerprint_aggregates
+from opslake.operators.constraints import ColumnRule
 from opslake.sources import files
 from opslake.sources.literals import literal_rows
 from opslake.sources.tables import Part, Table, Version, part_path
@@ -33,52 +33,62 @@ def check_table(
     """
     if mode not in MODES:
         raise ValueError(f"the mode must be one of {MODES}")
-    rows, count, damage = _read_all(table)
-    findings = Counter(rows_read=count)
-    if mode != "physical_only":
-        findings.update(_constraint_findings(rows, key, rules))
+    measures = {
+        "null_key": F.count_if(any_null(key)),
+        "too_long": F.count_if(any_holds(rule.is_too_long() for rule in rules)),
+    }
+    rows, findings, damage = _read_all(table, {} if mode == "physical_only" else measures)
     for index in indexes if mode == "full" else ():
-        entries, _, index_damage = _read_all(index)
-        findings.update(_index_findings(rows, entries))
+        entries, _, index_damage = _read_all(index, {})
+        has_key = "duplicate_key" not in findings and set(key) <= set(entries.columns)
+        findings.update(_index_findings(rows, entries, key if has_key else ()))
         damage += index_damage
+    if mode != "physical_only" and "duplicate_key" not in findings:
+        holders = rows.groupBy(*key).agg(F.count("*").alias("held"))
+        findings["duplicate_key"] = holders.agg(_duplicates(key)).first()[0]
     counts = [*findings.items(), *damage.items()]
     return literal_rows(table.spark, counts, "check_name string, findings long")
 
 
-def _constraint_findings(
-    rows: DataFrame, key: Sequence[str], rules: Sequence[ColumnRule]
-) -> dict[str, int]:
-    holders = F.col("row_count")
-    keys = broken_keys(rows, key).agg(
-        or_zero(F.sum(F.when(any_null(key), holders))).alias("null_key"),
-        or_zero(F.sum(F.when(~any_null(key), holders - 1))).alias("duplicate_key"),
-    )
-    too_long = rows.where(any_holds(rule.is_too_long() for rule in rules))
-    return {**keys.first().asDict(), "too_long": too_long.count()}
+def _duplicates(key: Sequence[str]) -> Column:
+    return or_zero(F.sum(F.when(~any_null(key) & (F.col("held") > 1), F.col("held") - 1)))
 
 
-def _index_findings(rows: DataFrame, entries: DataFrame) -> dict[str, int]:
+def _index_findings(rows: DataFrame, entries: DataFrame, key: Sequence[str]) -> dict[str, int]:
+    """The drift of an index and, from the same scan, the duplicates of `key` if one is given."""
     shared = [name for name in entries.columns if name in rows.columns]
-    surplus = F.col("surplus")
-    drift = row_surplus(rows.select(*shared), entries.select(*shared)).agg(
-        or_zero(F.sum(F.when(surplus > 0, surplus))).alias("missing_in_index"),
-        or_zero(F.sum(F.when(surplus < 0, -surplus))).alias("extra_in_index"),
+    both = rows.select(*shared, F.lit(1).alias("held")).union(entries.select(*shared, F.lit(0)))
+    surplus = 2 * F.sum("held") - F.count("*")
+    drift = {"missing_in_index": surplus, "extra_in_index": -surplus}
+    counted = both.groupBy(*shared).agg(
+        F.sum("held").alias("held"),
+        *(F.greatest(value, F.lit(0)).alias(name) for name, value in drift.items()),
     )
-    return drift.first().asDict()
+    totals = [or_zero(F.sum(name)).alias(name) for name in drift]
+    if key:
+        counted = counted.groupBy(*key).agg(F.sum("held").alias("held"), *totals)
+        totals.append(_duplicates(key).alias("duplicate_key"))
+    return counted.agg(*totals).first().asDict()
+
+
+def _read_all(table: Table, measures: Mapping[str, Column]) -> tuple[DataFrame, Counter, Counter]:
+    """Decode every value. Gives the rows of the intact files, their measures, and the damage."""
 
+    def measured(rows: DataFrame) -> Counter:
+        totals = rows.agg(*fingerprint_aggregates(rows.columns), *measures.values())
+        count, _, *values = totals.first()
+        return Counter({"rows_read": count, **dict(zip(measures, values))})
 
-def _read_all(table: Table) -> tuple[DataFrame, int, Counter]:
-    """Decode every value. Gives the rows of the intact files, their number, and the damage."""
     version = table.version()
     present = [part for part in version.parts if files.exists(table.spark, table.location(part))]
-    rows = table.read_parts(present, version.schema, ignoreCorruptFiles=True)
-    if fingerprint(rows).row_count == version.rows:
-        return table.read(version), version.rows, Counter()
-    intact = _intact_files(table, version, rows)
-    count = sum(file.rows for file in intact)
-    unreadable = len(rows.inputFiles()) - len(intact)
-    damage = +Counter(unreadable_files=unreadable, lost_rows=version.rows - count)
-    return table.read_parts(intact, version.schema), count, damage
+    lenient = table.read_parts(present, version.schema, ignoreCorruptFiles=True)
+    if (findings := measured(lenient))["rows_read"] == version.rows:
+        return table.read(version), findings, Counter()
+    intact = _intact_files(table, version, lenient)
+    rows = table.read_parts(intact, version.schema)
+    lost = version.rows - sum(file.rows for file in intact)
+    damage = +Counter(unreadable_files=len(lenient.inputFiles()) - len(intact), lost_rows=lost)
+    return rows, measured(rows), damage
 
 
 def _intact_files(table: Table, version: Version, lenient: DataFrame) -> list[Part]:

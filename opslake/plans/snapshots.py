@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslake.operators.compare import require_same_rows, row_surplus
+from opslake.operators.compare import require_same_rows, sparse_row_surplus
 from opslake.sources.tables import Table
 
 
@@ -21,7 +21,7 @@ def revert_to_snapshot(live: Table, snapshot: Table) -> DataFrame:
     part = live.write_part(saved)
     require_same_rows(saved, live.read_parts([part], saved.schema), f"the revert of {live.path}")
     live.publish([part], saved.schema, reverted_to=snapshot.path)
-    return row_surplus(saved, discarded).select(
+    return sparse_row_surplus(saved, discarded).select(
         *saved.columns,
         F.when(F.col("surplus") > 0, "regained").otherwise("lost").alias("effect"),
         F.abs("surplus").alias("copies"),

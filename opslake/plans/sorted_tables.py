@@ -13,6 +13,7 @@ from opslake.operators import layout
 from opslake.operators.joins import skew_join
 from opslake.operators.statistics import comparable
 from opslake.sources.tables import Part, Table, Version, part_path
+from opslake.sources.workspace import scratch_space
 
 POINT_LOOKUP_ROWS = 100
 
@@ -45,9 +46,10 @@ class SortedTable:
         ordered = ordered.select(*columns, *sort_key)
         part = self.table.write_part(ordered)
         written = self.table.read_parts([part], ordered.schema)
-        ranges = layout.order_files(layout.file_ranges(written, F.struct(*sort_key)))
-        ranges = self._ranges.replace(ranges.withColumn("file", part_path("file")))
-        if not self._ranges.read(ranges).where("overlaps").isEmpty():
+        with scratch_space(self.table.spark):
+            ranked = layout.rank_files(layout.file_ranges(written, F.struct(*sort_key)))
+            ranges = self._ranges.replace(ranked.withColumn("file", part_path("file")))
+        if layout.any_files_cross(self._ranges.read(ranges)):
             raise VerificationError(f"the key ranges of the files in {part.path} cross")
         return self.table.publish(
             [part], ordered.schema, sort_key=list(sort_key), ranges=ranges.number, **notes

@@ -1,26 +1,27 @@
 """Make XML events readable: one row per field, or one column per field name."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslake.functions import named
 from opslake.functions.lists import sorted_texts
 from opslake.functions.text import bracketed, compose, is_any_of
 from opslake.functions.xml import event_cells, parse_event, root_attributes
-from opslake.operators.nested import unnest
-from opslake.operators.pivot import distinct_keys, pivot_map
+from opslake.operators.constraints import without_copies
+from opslake.operators.nested import unnest, with_evaluated
+from opslake.operators.pivot import key_groups, pivot_map
 from opslake.reports.catalog import server_entries, with_local_time
 from opslake.sources.schemas import SERVER
 from opslake.sources.workspace import stage
 
 CALL_STACK = "tsql_stack"
 ACTIVITY_STEP = "attach_activity_id"
+WIDE_COLUMNS = 1000
 
 
 def _once(events: DataFrame) -> DataFrame:
-    return events.select("event_id", *SERVER, "ts", "event_name", "event_data").distinct()
+    return without_copies(events.drop("session_id"), ["event_id"])
 
 
 def parse_events(events: DataFrame) -> DataFrame:
@@ -55,37 +56,43 @@ def shred_events(parsed: DataFrame, servers: DataFrame) -> DataFrame:
     )
 
 
-def widen_events(
-    events: DataFrame, servers: DataFrame, exclude: Collection[str] = (CALL_STACK,)
-) -> tuple[DataFrame, dict[str, str]]:
-    """One row per event that has fields and one column per field name, in time order.
-
-    Also gives the column of each field name, which differs only if the name was taken.
-    """
+def events_with_cells(events: DataFrame, servers: DataFrame) -> DataFrame:
+    """One row per event that has fields, in local time, with a map `cells` of their texts."""
     parsed = _once(events).withColumn("cells", event_cells("event_data"))
     timed = with_local_time(parsed, servers, "ts").select(
         "event_id", *SERVER, "actual_time", F.col("event_name").alias("event_type"), "cells"
     )
-    filled = stage(timed).where(F.size("cells") > 0)
-    in_order = filled.orderBy("actual_time", F.col("cells")[ACTIVITY_STEP], "event_id")
-    return pivot_map(in_order, "cells", distinct_keys(filled, "cells", exclude))
+    # A filter on a generator's output stays where it is, so no document is parsed twice.
+    return with_evaluated(timed, "cells", F.col("cells")).where(F.size("cells") > 0)
 
 
-def _cell(columns: Mapping[str, str], name: str) -> Column:
-    return named(columns[name]) if name in columns else F.lit(None).cast("string")
+def wide_events(
+    stored: DataFrame, width: int = WIDE_COLUMNS, exclude: Collection[str] = (CALL_STACK,)
+) -> Iterator[tuple[DataFrame, dict[str, str]]]:
+    """The stored `events_with_cells` in time order, with one column per field name.
 
-
-def wide_overview(wide: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Wide events in time order and a fixed shape, with all filled cells listed as `name=value`."""
-    cells = F.array(*(compose(f"{name}=", _cell(columns, name)) for name in columns))
-    return wide.orderBy("actual_time", _cell(columns, ACTIVITY_STEP), "event_id").select(
+    More than `width` names make further tables with the same rows. Each comes with the column of
+    each of its field names, which differs only if the name was taken.
+    """
+    in_order = stored.orderBy("actual_time", F.col("cells")[ACTIVITY_STEP], "event_id")
+    for names in key_groups(stored, "cells", width, exclude):
+        yield pivot_map(in_order, "cells", names)
+
+
+def wide_overview(
+    stored: DataFrame, field_columns: int, exclude: Collection[str] = (CALL_STACK,)
+) -> DataFrame:
+    """The rows of `wide_events` in a fixed shape, with all filled cells listed as `name=value`."""
+    shown = F.map_entries(F.map_filter("cells", lambda name, _: ~name.isin(list(exclude))))
+    cells = F.transform(shown, lambda cell: compose(cell["key"], "=", cell["value"]))
+    return stored.select(
         "event_id",
         *SERVER,
         "actual_time",
         "event_type",
-        *(_cell(columns, name).alias(name) for name in ("duration", ACTIVITY_STEP)),
-        sorted_texts(cells.cast("array<string>")).alias("cells"),
-        F.lit(len(columns)).alias("field_columns"),
+        *(F.col("cells")[name].alias(name) for name in ("duration", ACTIVITY_STEP)),
+        sorted_texts(cells).alias("cells"),
+        F.lit(field_columns).alias("field_columns"),
     )
 
 

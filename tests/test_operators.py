@@ -9,10 +9,10 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from opslake.errors import LimitExceededError, SchemaError
+from opslake.errors import SchemaError
 from opslake.operators import compare, constraints, graphs, ordered, statistics
 from opslake.operators.joins import as_of_join
-from opslake.operators.pivot import distinct_keys, pivot_map
+from opslake.operators.pivot import key_groups, pivot_map
 from opslake.operators.row_changes import Delete, Update, apply_statements, with_defaults
 from opslake.operators.throttle import throttle
 from tests.comparison import assert_rows, rows_of
@@ -166,16 +166,15 @@ def test_throttle_matches_deciding_one_firing_after_another(spark, row_limit):
 def test_pivot_gives_awkward_names_columns_of_their_own(spark):
     cells = [{"a.b`": "1", "Size": "9", "size": "x", "ID": "y"}, {"stack": "z", "": None}]
     frame = table_of(spark, "id int, cells map<string, string>", enumerate(cells))
-    wide, columns = pivot_map(frame, "cells", distinct_keys(frame, "cells", exclude=["stack"]))
+    wide, columns = pivot_map(frame, "cells", *key_groups(frame, "cells", 9, exclude=["stack"]))
     assert columns == {"": "~2", "ID": "ID~2", "Size": "Size", "a.b`": "a.b`", "size": "size~2"}
     assert_rows(wide, [(0, None, "y", "9", "1", "x"), (1, *[None] * 5)])
 
 
-def test_pivot_refuses_too_many_names_instead_of_dropping_some(spark, configure):
-    configure({"spark.sql.pivotMaxValues": "2"})
-    frame = table_of(spark, "cells map<string, string>", [(dict.fromkeys("abc"),)])
-    with pytest.raises(LimitExceededError):
-        distinct_keys(frame, "cells")
+def test_any_number_of_names_comes_in_groups(spark):
+    frame = table_of(spark, "cells map<string, string>", [(dict.fromkeys("dcba"),)])
+    assert list(key_groups(frame, "cells", 2)) == [["a", "b"], ["c", "d"]]
+    assert list(key_groups(frame.limit(0), "cells", 2)) == [[]]
 
 
 def test_fingerprint_sees_values_and_copies_but_not_order(spark):

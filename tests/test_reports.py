@@ -113,8 +113,8 @@ def test_the_slow_trace_table_is_replaced_only_on_request(spark, small_data, tmp
 def test_statements_that_differ_only_in_values_are_summed_up_together(spark):
     durations = {
         "SELECT a FROM t WHERE b = 1": 4,
-        "select a -- again\n from dbo.t where b='x'": 5,
-        "SELECT a FROM t WHERE b = @p": None,
+        "select a -- again\n from t where b='x'": 5,
+        "SELECT a FROM t WHERE b = 2.5": None,
         "SELECT a FROM t WHERE b > 1": 8,
         "DELETE FROM t": 1,
         None: 99,
@@ -123,13 +123,16 @@ def test_statements_that_differ_only_in_values_are_summed_up_together(spark):
         dict(row_id=number, event_class=12, text_data=text, duration=duration)
         for number, (text, duration) in enumerate(durations.items())
     ]
-    assert_rows(
-        traces.workload_summary(frame(spark, schemas.TRACE, *rows, *rows), top=2),
-        [
-            ("s", "select a from t where b =", 3, 9, 5, 0, 1),
-            ("s", "select a from t where b >", 1, 8, 8, 3, 2),
-        ],
-    )
+    rows += [dict(row_id=n, event_class=12, text_data=f"exec p{n}") for n in range(10, 30)]
+    expected = [
+        ("s", "select a from t where b = ?", 3, 9, 5, 0, 1),
+        ("s", "select a from t where b > ?", 1, 8, 8, 3, 2),
+        ("s", "delete from t", 1, 1, 1, 4, 3),
+        *(("s", f"exec p{n}", 1, 0, None, n, n - 6) for n in range(10, 30)),
+    ]
+    trace = frame(spark, schemas.TRACE, *rows, *rows)
+    assert_rows(traces.workload_summary(trace), expected)
+    assert_rows(traces.workload_summary(trace, top=2), expected[:2])
 
 
 def test_log_search_defaults_to_the_whole_current_server_log(spark):
@@ -174,6 +177,12 @@ def test_the_wide_table_stores_any_field_name(spark, tmp_path):
     assert row.cells == sorted(f"{name}={n}" for n, name in enumerate(names[:-1]))
     assert set(names[:5]) < set(Table(spark, tmp_path / "wide_events").read().columns)
 
+    narrow = jobs.event_wide_report(spark, str(tmp_path), str(tmp_path), columns_per_table=3)
+    tables = [Table(spark, tmp_path / f"wide_events{suffix}") for suffix in ("", "_2", "_3")]
+    assert narrow.first() == row
+    stored = [name for table in tables for name in table.notes()["field_columns"]]
+    assert stored == sorted(names[:-1])
+
 
 def test_buffer_headers_give_the_root_attributes_only(spark):
     many = {f"slot{number}": str(number) for number in range(300)}

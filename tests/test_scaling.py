@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 
 from opslake.cli import export_jobs
 from opslake.functions.times import from_epoch_micros
+from opslake.operators import constraints, layout
+from opslake.operators.compare import sparse_row_surplus
 from opslake.operators.joins import as_of_join, fan_out_join, skew_join
 from opslake.operators.ordered import with_preceding
-from opslake.plans.ingest import TelemetryStore
+from opslake.operators.throttle import throttle
+from opslake.plans.ingest import TelemetryStore, new_rows_in_order
+from opslake.plans.integrity import check_table
 from opslake.reports import jobs
-from opslake.sources.exports import read_export
-from opslake.sources.schemas import COUNTERS, EVENTS
+from opslake.sources import workspace
+from opslake.sources.exports import read_export, read_exports
+from opslake.sources.schemas import COUNTERS, EVENTS, PEOPLE
+from opslake.sources.tables import Table
 from opslake.streaming.captures import EventRule, select_events
 from tests.background import run_cases
 
@@ -101,10 +107,72 @@ def test_the_store_reads_only_the_chosen_day(spark, small_data, tmp_path, plan_o
     ) and "EqualTo(server_name,a)" in plan
 
 
+def shuffled_columns(frame):
+    """The names of the columns that each exchange of the frame's plan moves."""
+
+    def exchanges(node):
+        if node.nodeName() == "Exchange":
+            yield set(node.schema().fieldNames())
+        for place in range(node.children().size()):
+            yield from exchanges(node.children().apply(place))
+
+    return list(exchanges(frame._jdf.queryExecution().executedPlan().initialPlan()))
+
+
+def test_loading_telemetry_shuffles_once(spark, small_data):
+    rows = read_export(spark, small_data, EVENTS).withColumn("day", F.to_date("ts"))
+    assert len(shuffled_columns(new_rows_in_order(EVENTS, rows, rows))) == 1
+
+
+def test_only_suspect_rows_are_compared_in_full(spark, small_data, plan_of):
+    """The join that picks them lies below every shuffle of whole rows."""
+    rows, events = read_exports(spark, small_data, PEOPLE, EVENTS)
+    for compared in (
+        constraints.key_violations(rows, ["people_id"]),
+        constraints.without_copies(events, ["event_id"]),
+        sparse_row_surplus(rows, rows.where("people_id % 50 > 0")),
+    ):
+        _, _, below = plan_of(compared).rpartition("Exchange hashpartitioning")
+        assert re.search("BroadcastHashJoin.*LeftSemi", below)
+
+
+def test_an_integrity_check_scans_its_table_twice(spark, tmp_path, monkeypatch):
+    table, index = Table(spark, tmp_path / "table"), Table(spark, tmp_path / "index")
+    for stored in (table, index):
+        stored.create(spark.range(5))
+    frame, scanned = type(table.read()), []
+    first = frame.first
+    monkeypatch.setattr(frame, "first", lambda one: scanned.append(one.inputFiles()) or first(one))
+    check_table(table, ["id"], (), [index])
+    assert sum("/table/" in str(files) for files in scanned) == 2
+
+
+def test_files_are_ordered_without_gathering_them_in_one_task(spark, small_data, plan_of):
+    ranges = layout.file_ranges(read_export(spark, small_data, PEOPLE), "people_id")
+    for ordered in (layout.rank_files(ranges), layout.with_clusters(layout.mark_overlaps(ranges))):
+        assert "SinglePartition" not in plan_of(ordered)
+
+
+def test_throttling_stays_in_the_jvm(spark, plan_of):
+    fired = spark.range(9).toDF("line_id").withColumn("delay", F.lit(1))
+    sent = throttle(fired.withColumn("ts", from_epoch_micros("line_id")), ["delay"])
+    assert "Python" not in plan_of(sent)
+
+
+@pytest.mark.parametrize("name", ["telemetry_ingest", "event_wide_report", "snapshot_revert"])
+def test_a_job_that_stores_its_result_leaves_no_intermediates(
+    spark, small_data, tmp_path, monkeypatch, name
+):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    result = export_jobs()[name](spark, small_data, work_dir=str(tmp_path / "work"))
+    assert [path.name for path in tmp_path.iterdir()] == ["work"] and result.count() > 0
+
+
 def test_a_hot_key_is_split_when_its_totals_are_joined_back(spark, configure, many_tasks):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
         }
