@@ -12,24 +12,19 @@ An alert that fires so densely that a slice or its summaries would not fit in a
 joins instead, which is slower but has no limit. Both ways are exact.
 """
 
-from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opslake.functions.lists import sum_entries
+from opslake.functions import let
 from opslake.functions.numbers import or_zero
 from opslake.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
 from opslake.operators.joins import skew_join
 from opslake.operators.ordered import with_preceding
-from opslake.session import ship_with_tasks
 from opslake.sources.workspace import Stager, stage
 
-ship_with_tasks(__name__)
-
 DELAYS_PER_SLICE = 32
 SHORTEST_SLICE_SECONDS = 3600
 ROW_LIMIT = 100_000
@@ -42,13 +37,14 @@ def throttle(
     """The firings that are sent, each with the count `suppressed_before` since the previous one.
 
     `firings` holds `ts`, `line_id` to order equal times, and the `alert` columns, one of which is
-    a positive `delay` in seconds.
+    a positive `delay` in seconds. With a column `count`, a row stands for that many firings.
     """
+    weight = F.col("count") if "count" in firings.columns else F.lit(1)
     shortest = F.lit(SHORTEST_SLICE_SECONDS * MICROS_PER_SECOND)
     into_slice = F.pmod("time", F.greatest(_delay() * DELAYS_PER_SLICE, shortest))
     moments = store(
         firings.groupBy(*alert, epoch_micros("ts").alias("time"))
-        .agg(F.min("line_id").alias("line_id"), F.count("*").alias("count"))
+        .agg(F.min("line_id").alias("line_id"), F.sum(weight).alias("count"))
         .withColumn("slice", F.col("time") - into_slice)
     )
     storms = (
@@ -73,70 +69,98 @@ def _delay() -> Column:
 
 
 def _decide_in_slices(moments: DataFrame, alert: Sequence[str]) -> DataFrame:
-    state = "open_at: long, suppressed: long"
-    endings = F.udf(_endings, f"array<struct<entry: long, {state}>>", useArrow=True)
-    entries = F.udf(_entries, f"array<struct<slice: long, {state}>>", useArrow=True)
-    decisions = F.udf(_decisions, "array<struct<place: int, before: long>>", useArrow=True)
+    """The three steps of this module's introduction.
 
-    slices = moments.groupBy(*alert, "slice").agg(
-        F.sort_array(F.collect_list(F.struct("time", "line_id", "count"))).alias("moments")
+    `earlier` counts the firings before a moment within its slice, `before` those of all earlier
+    slices, and `settled` those up to the last sent one. From `open_at` the alert may send again.
+    """
+    in_slice = Window.partitionBy(*alert, "slice").orderBy("time")
+    moment = F.struct("time", "line_id", "earlier")
+    slices = (
+        moments.withColumn("earlier", F.sum("count").over(in_slice) - F.col("count"))
+        .groupBy(*alert, "slice")
+        .agg(F.sort_array(F.collect_list(moment)).alias("moments"), F.sum("count").alias("firings"))
     )
-    timeline = (F.col("moments.time"), F.col("moments.count"), _delay())
-    summary = {"firings": sum_entries("moments.count"), "endings": endings(*timeline, "slice")}
     entered = (
-        slices.withColumns(summary)
+        slices.withColumn("endings", _endings())
         .groupBy(*alert)
-        .agg(F.sort_array(F.collect_list(F.struct("slice", *summary))).alias("slices"))
-        .select(*alert, F.inline(entries("slices")))
-    )
-    sent = slices.join(entered, [*alert, "slice"]).select(
-        *alert, "moments", F.inline(decisions(*timeline, "open_at", "suppressed"))
-    )
-    return sent.withColumn("sent", F.get("moments", "place")).select(
-        *alert, "sent.line_id", "sent.time", F.col("before").alias("suppressed_before")
+        .agg(F.sort_array(F.collect_list(F.struct("slice", "firings", "endings"))).alias("slices"))
+        .select(*alert, F.inline(_entries()))
     )
+    return slices.join(entered, [*alert, "slice"]).select(*alert, F.inline(_decisions()))
+
+
+def _last_sent() -> Column:
+    """For each moment, the place of the last one in the slice that is sent if it is."""
+
+    def marks(shift: Column | int, is_moment: int) -> Column:
+        return F.transform("moments.time", lambda time: F.array(time + shift, F.lit(is_moment)))
+
+    # Sorted among the moments, the end of each delay has as many before it as its successor has.
+    merged = F.sort_array(F.concat(marks(_delay(), is_moment=0), marks(0, is_moment=1)))
+    ends = F.array_compact(F.transform(merged, lambda mark, at: F.when(mark[1] == 0, at)))
+    size = F.size("moments")
+    successors = F.transform(ends, lambda at, own: F.when(at - own < size, at - own).otherwise(own))
+    passes = F.sequence(F.lit(0), F.floor(F.log2(size)))
+    return F.aggregate(passes, successors, lambda hops, _: F.transform(hops, lambda to: hops[to]))
+
+
+def _endings() -> Column:
+    """Per way to end: the latest first-sent time that leads to it, and the `last` moment sent."""
+    moments = F.col("moments")
+    ways_in = F.size(F.filter("moments.time", lambda time: time < F.col("slice") + _delay())) + 1
+
+    def distinct(lasts: Column) -> Column:
+        def ending(last: Column, place: Column) -> Column:
+            found = F.struct(moments[place]["time"].alias("entry"), moments[last].alias("last"))
+            return F.when(~last.eqNullSafe(F.get(lasts, place + 1)), found)
+
+        return F.array_compact(F.transform(lasts, ending))
+
+    return let(F.slice(_last_sent(), 1, ways_in), distinct)
+
+
+def _state(found: Column, open_at: Column, settled: Column, before: Column) -> Column:
+    numbers = {"open_at": open_at, "settled": settled, "before": before}
+    return F.struct(found.alias("found"), *(one.alias(name) for name, one in numbers.items()))
+
+
+def _scan(items: str, found: str, start: Sequence[Column], step: Callable) -> Column:
+    """Fold a list into a `_state`, and give the entries of the type `found` that it gathers."""
+    shape = f"struct<found: array<struct<{found}>>, open_at: long, settled: long, before: long>"
+    return F.aggregate(items, _state(F.array(), *start).cast(shape), step)["found"]
+
+
+def _entries() -> Column:
+    """Each slice with the state in which it is entered."""
+
+    def enter(state: Column, summary: Column) -> Column:
+        entry = state.dropFields("found").withField("slice", summary["slice"])
+        reached = F.filter(summary["endings"], lambda ending: ending["entry"] >= state["open_at"])
+        last = F.get(reached, 0)["last"]
+        return _state(
+            F.array_append(state["found"], entry),
+            F.coalesce(last["time"] + _delay(), state["open_at"]),
+            F.coalesce(state["before"] + last["earlier"] + 1, state["settled"]),
+            state["before"] + summary["firings"],
+        )
+
+    found = "open_at: long, settled: long, before: long, slice: long"
+    return _scan("slices", found, [F.lit(_ALWAYS), F.lit(0), F.lit(0)], enter)
+
+
+def _decisions() -> Column:
+    """The moments of a slice that are sent, each with the number suppressed before it."""
 
+    def decide(state: Column, moment: Column) -> Column:
+        earlier = state["before"] + moment["earlier"]
+        sent = moment.withField("suppressed_before", earlier - state["settled"])
+        found = F.array_append(state["found"], sent.dropFields("earlier"))
+        after = _state(found, moment["time"] + _delay(), earlier + 1, state["before"])
+        return F.when(moment["time"] >= state["open_at"], after).otherwise(state)
 
-def _endings(
-    times: list[int], counts: list[int], delay: int, start: int
-) -> list[tuple[int, int, int]]:
-    """Per way to end: the latest first-sent time that leads to it, and the state it leaves."""
-    last_sent = list(range(len(times)))
-    for place in reversed(range(len(times))):
-        following = bisect_left(times, times[place] + delay)
-        if following < len(times):
-            last_sent[place] = last_sent[following]
-    last_sent = last_sent[: bisect_left(times, start + delay) + 1]
-    seen = list(accumulate(counts, initial=0))
-    return [
-        (times[place], times[last] + delay, seen[-1] - seen[last] - 1)
-        for place, last in enumerate(last_sent)
-        if last_sent[place + 1 : place + 2] != [last]
-    ]
-
-
-def _entries(slices: list[Row]) -> list[tuple[int, int, int]]:
-    """Per slice: from when it may send, and how many firings are suppressed as it begins."""
-    entries, open_at, suppressed = [], _ALWAYS, 0
-    for start, firings, endings in slices:
-        entries.append((start, open_at, suppressed))
-        reached = (state for entry, *state in endings if entry >= open_at)
-        open_at, suppressed = next(reached, (open_at, suppressed + firings))
-    return entries
-
-
-def _decisions(
-    times: list[int], counts: list[int], delay: int, open_at: int, suppressed: int
-) -> list[tuple[int, int]]:
-    """The places of the sent firings, each with the number suppressed before it."""
-    sent = []
-    for place, (time, count) in enumerate(zip(times, counts)):
-        if time >= open_at:
-            sent.append((place, suppressed))
-            open_at, suppressed = time + delay, count - 1
-        else:
-            suppressed += count
-    return sent
+    found = "time: long, line_id: long, suppressed_before: long"
+    return _scan("moments", found, [*map(F.col, ("open_at", "settled", "before"))], decide)
 
 
 def _decide_by_joins(moments: DataFrame, alert: Sequence[str], store: Stager) -> DataFrame:

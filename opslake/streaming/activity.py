@@ -7,14 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opslake.functions import holds
+from opslake.functions import any_holds, holds
 from opslake.functions.numbers import BYTES_PER_MB, or_zero
-from opslake.functions.times import micros_between
+from opslake.functions.times import MICROS_PER_SECOND, epoch_micros, micros_between
 from opslake.functions.xml import event_fields
-from opslake.operators.joins import as_of_join, skew_join
+from opslake.operators.joins import as_of_join, skew_join, value_spans
+from opslake.operators.ordered import with_preceding
 from opslake.reports.events import ACTIVITY_STEP
 from opslake.sources.schemas import SERVER, SESSION
-from opslake.sources.workspace import temporary_stages
+from opslake.sources.tables import Table
+from opslake.sources.workspace import Stager, temporary_stages
 from opslake.streaming.captures import EVENT_HEADER
 from opslake.streaming.runner import CONTINUOUSLY, BatchHandler, Inbox, Pacing
 from opslake.streaming.sinks import BatchTable
@@ -23,6 +25,9 @@ REQUEST_EVENTS = ("rpc_completed", "sql_batch_completed")
 WAIT_EVENTS = ("wait_info",)
 FILE_EVENTS = ("file_read_completed", "file_write_completed")
 CONTEXT_FIELDS = ("login_name", "host_name", "program_name")
+_SESSION_SLOT = (*SERVER, "session_id")
+_HOUR_MICROS = 3600 * MICROS_PER_SECOND
+_FOR_EVER = 2**63 - 1
 ACTIVITY = (*SERVER, "activity_id")
 
 
@@ -158,6 +163,10 @@ class SessionContext:
     """Events with the login, host and program that their session was last seen with.
 
     `fields_by_event` narrows the attached fields for some event names; others get them all.
+
+    The first batch of a run, which is the backlog, is matched with all session samples. For later
+    batches the samples are stored once with the time until which each holds, so that a batch reads
+    only those that hold at its own times, however old they are.
     """
 
     def __init__(
@@ -169,6 +178,8 @@ class SessionContext:
         self._sessions = sessions.select(*SESSION, *CONTEXT_FIELDS)
         self._folder = folder
         self._fields_by_event = fields_by_event or {}
+        self._batches_seen = 0
+        self._sightings = Table(sessions.sparkSession, f"{folder}/sightings")
         self._target = BatchTable(
             sessions.sparkSession,
             f"{folder}/events",
@@ -179,20 +190,41 @@ class SessionContext:
 
     def start(self, events: DataFrame, pacing: Pacing = CONTINUOUSLY) -> StreamingQuery:
         """Start or resume attaching context."""
-        headers = events.select(*EVENT_HEADER, "session_id")
+        headers, self._batches_seen = events.select(*EVENT_HEADER, "session_id"), 0
         return _on_new_events(headers, self._attach, self._folder, pacing)
 
+    def _store_sightings(self, stage: Stager) -> None:
+        since = F.col("since")
+        samples = self._sessions.withColumn("since", epoch_micros("captured_at"))
+        ended = with_preceding(
+            samples, "until", F.min, since, keys=_SESSION_SLOT, order=[since.desc()], store=stage
+        ).fillna({"until": _FOR_EVER})
+        # Samples that end within the same hour lie together, in the order of their starts.
+        self._sightings.replace(ended.orderBy(F.floor(F.col("until") / _HOUR_MICROS), "since"))
+
+    def _samples_for(self, events: DataFrame, stage: Stager) -> DataFrame:
+        self._batches_seen += 1
+        if self._batches_seen == 1:
+            return self._sessions
+        if self._batches_seen == 2:
+            self._store_sightings(stage)
+        may_hold = any_holds(
+            (F.col("since") <= last) & (F.col("until") > first)
+            for first, last in value_spans(events, epoch_micros("ts"))
+        )
+        return self._sightings.read().where(may_hold).select(*self._sessions.columns)
+
     def _attach(self, events: DataFrame, batch_id: int) -> None:
         def if_chosen(field: str) -> Column:
             choices = self._fields_by_event.items()
             without = [name for name, chosen in choices if field not in chosen]
             return F.when(~F.col("event_name").isin(without), F.col(field))
 
-        key = [*SERVER, "session_id"]
-        active = events.select(*key).distinct()
-        sightings = skew_join(self._sessions, active, key, "semi").distinct()
+        active = events.select(*_SESSION_SLOT).distinct()
         with temporary_stages(events.sparkSession) as stage:
-            attached = as_of_join(events, sightings, key, "ts", "captured_at", stage)
+            samples = self._samples_for(events, stage)
+            sightings = skew_join(samples, active, _SESSION_SLOT, "semi").distinct()
+            attached = as_of_join(events, sightings, _SESSION_SLOT, "ts", "captured_at", stage)
             narrowed = attached.withColumns({name: if_chosen(name) for name in CONTEXT_FIELDS})
             self._target.add(narrowed.withColumnRenamed("captured_at", "context_time"), batch_id)
 

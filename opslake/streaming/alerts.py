@@ -1,10 +1,11 @@
 """Fire each server's alerts from its log: notify operators, and hold back repeats."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from opslake.functions import holds
 from opslake.operators.compare import net_surplus
 from opslake.operators.joins import fan_out_join, skew_join
 from opslake.operators.nested import unnest
@@ -14,10 +15,11 @@ from opslake.reports.logs import SERVER_LOG
 from opslake.sources.schemas import SERVER
 from opslake.sources.workspace import Stager, temporary_stages
 from opslake.streaming.runner import CONTINUOUSLY, Inbox, Pacing
-from opslake.streaming.sinks import BatchTable
+from opslake.streaming.sinks import BatchTable, sorted_by
 
 # An alert is known by its place in its server's list, since names may repeat.
 ALERT = (*SERVER, "alert_number", "delay")
+_PLACE = "struct<ts: timestamp_ntz, line_id: long>"
 _LINE = "line_id long, server_name string, ts timestamp_ntz, error_number int, severity int"
 
 
@@ -26,6 +28,10 @@ def _may_fire(log: DataFrame, schema: StructType) -> DataFrame:
     return log.where((F.col("kind") == SERVER_LOG) & has_code).select(*schema.names)
 
 
+def _place() -> Column:
+    return F.struct("ts", "line_id")
+
+
 class AlertOutbox:
     """A notification for every enabled recipient of every firing. Nothing is mailed from here."""
 
@@ -59,9 +65,9 @@ class AlertOutbox:
 class AlertThrottle:
     """The firings that are sent when each alert must wait for its delay between two of them.
 
-    The table of sent firings is also the memory of when each alert was last sent. A batch carries
-    on from an alert's last sent firing before its earliest new one. If that new one is late, the
-    decisions after it are taken again, and those that no longer hold are withdrawn.
+    A small table says how far each alert has got, and a batch carries on from there without reading
+    any history. Only if a firing is late are that alert's decisions after it taken again, and those
+    that no longer hold withdrawn.
     """
 
     def __init__(self, servers: DataFrame, folder: str):
@@ -75,6 +81,13 @@ class AlertThrottle:
             "server_name string, alert_number int, delay int, alert_name string, "
             "line_id long, ts timestamp_ntz, suppressed_before long, surplus long",
             fold=net_surplus,
+            merge=sorted_by("ts", "line_id"),
+        )
+        self._progress = BatchTable(
+            self._spark,
+            f"{folder}/progress",
+            f"server_name string, alert_number int, delay int, last_sent {_PLACE}, "
+            f"last_fired {_PLACE}, suppressed long",
         )
 
     def start(self, log: DataFrame, pacing: Pacing = CONTINUOUSLY) -> StreamingQuery:
@@ -84,39 +97,75 @@ class AlertThrottle:
     def _decide(self, lines: DataFrame, batch_id: int) -> None:
         immediate = firings(lines, self._alerts.where(F.col("delay") == 0))
         immediate = immediate.withColumns({"suppressed_before": F.lit(0), "surplus": F.lit(1)})
-        with temporary_stages(self._spark) as stage:
-            if self._sent.last_batch() < 0:
-                delayed = self._send(self._delayed(lines), stage)
-            else:
-                delayed = self._revise(lines, stage)
-            self._sent.add(delayed.unionByName(immediate.select(*delayed.columns)), batch_id)
+        fired = self._delayed(lines)
+        if self._sent.last_batch() != batch_id:
+            with temporary_stages(self._spark) as stage:
+                delayed = self._carry_on(fired, stage) if batch_id else self._send(fired, stage)
+                self._sent.add(delayed.unionByName(immediate.select(*delayed.columns)), batch_id)
+        self._advance(fired, self._sent.last_added().where(F.col("delay") > 0), batch_id)
 
     def _delayed(self, lines: DataFrame) -> DataFrame:
-        return firings(lines, self._alerts.where(F.col("delay") > 0))
+        fired = firings(lines, self._alerts.where(F.col("delay") > 0))
+        return fired.select(*ALERT, "ts", "line_id", F.lit(1).alias("count"))
 
     def _send(self, fired: DataFrame, stage: Stager) -> DataFrame:
         names = self._alerts.select(*ALERT, "alert_name")
         sent = throttle(fired, ALERT, stage)
         return skew_join(sent, names, ALERT).withColumn("surplus", F.lit(1))
 
-    def _revise(self, lines: DataFrame, stage: Stager) -> DataFrame:
-        """The sent firings to add (`surplus` 1) and to withdraw (-1) on account of new lines."""
-        place, sent = F.struct("ts", "line_id"), self._sent.read().where(F.col("delay") > 0)
-        touched = self._delayed(lines).groupBy(*ALERT).agg(F.min(place).alias("earliest_new"))
-        last_settled = F.max(F.when(F.isnotnull("ts") & (place < F.col("earliest_new")), place))
+    def _carry_on(self, fired: DataFrame, stage: Stager) -> DataFrame:
+        """The sent firings to add (`surplus` 1) and to withdraw (-1) on account of new firings."""
+        touched = fired.groupBy(*ALERT).agg(F.min(_place()).alias("earliest_new"))
+        touched = stage(touched.join(self._progress.read(), list(ALERT), "left"))
+        is_late = holds(F.col("earliest_new") < F.col("last_fired"))
+        # An alert's last sent firing is decided again, and stands for those suppressed since.
+        anchors = touched.where(~is_late & F.isnotnull("last_sent")).select(
+            *ALERT, "last_sent.*", (F.col("suppressed") + 1).alias("count")
+        )
+        late, withdrawn = touched.where(is_late), self._sent.read().limit(0)
+        if not late.isEmpty():
+            replayed, withdrawn = self._history(late, stage)
+            fired = skew_join(fired, late, ALERT, "anti").unionByName(replayed)
+        decided = self._send(fired.unionByName(anchors), stage).unionByName(withdrawn)
+        is_affected = _place() >= F.col("earliest_new")
+        return skew_join(decided, touched, ALERT).where(is_affected).select(*decided.columns)
+
+    def _history(self, late: DataFrame, stage: Stager) -> tuple[DataFrame, DataFrame]:
+        """These alerts' firings from their last sent one that stands, and the sent ones negated."""
+        sent = self._sent.read().where(F.col("delay") > 0)
+        stands = F.isnotnull("ts") & (_place() < F.col("earliest_new"))
         restarts = stage(
-            fan_out_join(touched, sent, ALERT)
+            fan_out_join(late.select(*ALERT, "earliest_new"), sent, ALERT)
             .groupBy(*ALERT, "earliest_new")
-            .agg(F.coalesce(last_settled, "earliest_new").alias("restart"))
+            .agg(F.coalesce(F.max(F.when(stands, _place())), "earliest_new").alias("restart"))
         )
         oldest = restarts.agg(F.min("restart.ts").cast("string")).first()[0]
         is_recent = F.col("ts") >= F.lit(oldest).cast("timestamp_ntz")
-        recent = self._inbox.read().where(is_recent)
-        fired = skew_join(self._delayed(recent), restarts, ALERT)
-        replayed = fired.where(place >= F.col("restart"))
-        withdrawn = sent.where(is_recent).withColumn("surplus", F.lit(-1))
-        both = skew_join(self._send(replayed, stage).unionByName(withdrawn), restarts, ALERT)
-        return net_surplus(both.where(place >= F.col("earliest_new")).select(*sent.columns))
+        fired = skew_join(self._delayed(self._inbox.read().where(is_recent)), restarts, ALERT)
+        withdrawn = skew_join(sent.where(is_recent), restarts, ALERT, "semi")
+        return (
+            fired.where(_place() >= F.col("restart")).drop("earliest_new", "restart"),
+            withdrawn.withColumn("surplus", F.lit(-1)),
+        )
+
+    def _advance(self, fired: DataFrame, decided: DataFrame, batch_id: int) -> None:
+        """Each firing counts as suppressed until a sent one accounts for it."""
+        accounted = F.col("surplus") * (F.col("suppressed_before") + 1)
+        steps = (
+            fired.withColumns({"last_fired": _place(), "suppressed": F.col("count")}),
+            decided.withColumns(
+                {"last_sent": F.when(F.col("surplus") > 0, _place()), "suppressed": -accounted}
+            ).withColumn("is_news", F.isnotnull("last_sent")),
+        )
+        progress = self._progress.read().withColumn("is_news", F.lit(False))
+        for step in steps:
+            progress = progress.unionByName(step, allowMissingColumns=True)
+        advanced = progress.groupBy(*ALERT).agg(
+            F.max(F.struct("is_news", "last_sent"))["last_sent"].alias("last_sent"),
+            F.max("last_fired").alias("last_fired"),
+            F.sum("suppressed").alias("suppressed"),
+        )
+        self._progress.replace(advanced, batch_id)
 
     def read(self) -> DataFrame:
         """All sent firings so far, each with the number suppressed since the one before."""

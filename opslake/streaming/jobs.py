@@ -20,7 +20,7 @@ from opslake.reports.events import ACTIVITY_STEP, CALL_STACK
 from opslake.session import side_by_side
 from opslake.sources.exports import read_export, stream_export
 from opslake.sources.schemas import ERROR_LOG, EVENTS, PEOPLE, PEOPLE_LOG, SERVERS, SESSIONS
-from opslake.sources.workspace import stage, work_folder
+from opslake.sources.workspace import leaves_no_stages, stage, work_folder
 from opslake.streaming.activity import ActivityGroups, ActivityRates, SessionContext
 from opslake.streaming.alerts import AlertOutbox, AlertThrottle
 from opslake.streaming.captures import Capture, EventRule, select_events
@@ -39,10 +39,6 @@ CLIENT_FIELDS = (
 )
 
 
-def _events_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_export(spark, data_dir, EVENTS, spread=True)
-
-
 def _captured(selected: DataFrame, name: str, work_dir: str | None, pacing: Pacing) -> DataFrame:
     capture = Capture(selected.sparkSession, work_folder(selected.sparkSession, work_dir), name)
     capture.start(selected, pacing).awaitTermination()
@@ -70,7 +66,7 @@ def long_running_capture(
     }
     is_watched = ~is_any_of("client_hostname", ignored_host)
     rules = [EventRule(name, is_watched & (F.col("duration") > limits[name])) for name in limits]
-    selected = select_events(_events_to_parse(spark, data_dir), fields, rules)
+    selected = select_events(stream_export(spark, data_dir, EVENTS), fields, rules)
     return _captured(selected, "long_running", work_dir, pacing).drop(CALL_STACK)
 
 
@@ -88,7 +84,7 @@ def io_activity_capture(
         EventRule("file_write_completed", omit=["sql_text"]),
         EventRule("databases_log_flush", omit=["sql_text"]),
     ]
-    selected = select_events(_events_to_parse(spark, data_dir), fields, rules)
+    selected = select_events(stream_export(spark, data_dir, EVENTS), fields, rules)
     return _captured(selected, "io_activity", work_dir, pacing)
 
 
@@ -108,7 +104,7 @@ def size_change_capture(
         "sql_text": "string",
     }
     rules = [EventRule("database_file_size_change", is_any_of("database_name", database))]
-    selected = select_events(_events_to_parse(spark, data_dir), fields, rules)
+    selected = select_events(stream_export(spark, data_dir, EVENTS), fields, rules)
     return _captured(selected, "size_change", work_dir, pacing).drop("event_name")
 
 
@@ -127,7 +123,7 @@ def problem_query_capture(
     """
     is_problem = (F.col("duration") > statement_us) & is_any_of("client_hostname", host)
     selected = select_events(
-        _events_to_parse(spark, data_dir),
+        stream_export(spark, data_dir, EVENTS),
         {"duration": "long", "client_hostname": "string"},
         [EventRule("sql_statement_completed", is_problem)],
         greatest=True,
@@ -198,7 +194,7 @@ def stream_activity_groups(
     """
     folder = f"{work_folder(spark, work_dir)}/activity_groups/gap_{gap_seconds:g}s"
     groups = ActivityGroups(spark, folder, timedelta(seconds=gap_seconds))
-    groups.start(_events_to_parse(spark, data_dir), pacing).awaitTermination()
+    groups.start(stream_export(spark, data_dir, EVENTS), pacing).awaitTermination()
     return groups.read()
 
 
@@ -216,7 +212,7 @@ def stream_activity_rates(
     windows = f"{width.total_seconds():g}s_every_{slide.total_seconds():g}s"
     folder = f"{work_folder(spark, work_dir)}/activity_rates/{windows}"
     rates = ActivityRates(spark, folder, width, slide)
-    rates.start(_events_to_parse(spark, data_dir), pacing).awaitTermination()
+    rates.start(stream_export(spark, data_dir, EVENTS), pacing).awaitTermination()
     return rates.read()
 
 
@@ -276,6 +272,7 @@ def log_shipping(
     return shipping.standby.read({"last_lsn": "lsn"})
 
 
+@leaves_no_stages
 def transactional_replication(
     spark: SparkSession,
     data_dir: str,

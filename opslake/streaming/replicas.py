@@ -1,9 +1,10 @@
 """Keep copies of a table current from a stream of its change log.
 
 A distributor holds changes until their commit has arrived and then releases them. Each replica
-takes the released changes at its own pace. It is stored as its initial rows plus the deciding
-change of every key changed since, so a batch writes only what it changes. Deletes stay on record,
-which is why an older change that arrives later cannot bring a row back.
+takes the released changes at its own pace. It is stored as a base plus the deciding change of
+every key changed since, so a batch writes only what it changes. Once those are many they are folded
+into a new base. Deletes stay on record there too, which is why an older change that arrives later
+cannot bring a row back.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,14 +16,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from opslake.errors import SchemaError
+from opslake.functions import holds
 from opslake.operators import changes
 from opslake.operators.constraints import enforce_key
-from opslake.operators.joins import skew_join, within_range_of
+from opslake.operators.joins import near_values_of, skew_join
 from opslake.session import side_by_side
 from opslake.sources.tables import Table
 from opslake.sources.workspace import temporary_stages
 from opslake.streaming.runner import CONTINUOUSLY, Pacing, start_batches
-from opslake.streaming.sinks import BatchTable, with_batch_id
+from opslake.streaming.sinks import BatchTable, sorted_by, with_batch_id
+
+# Changes are folded into the base at this share of its size, so each is rewritten only a few times.
+FOLDING_SHARE = 0.5
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,28 +53,38 @@ class Distributor:
 
     def __init__(self, spark: SparkSession, folder: str, article: Article):
         self._spark, self._folder, self._article = spark, folder, article
-        self._commits = BatchTable(spark, f"{folder}/commits", "txn_id long")
-        self._held = BatchTable(spark, f"{folder}/held", article.log_schema)
-        self.released = BatchTable(spark, f"{folder}/released", with_batch_id(article.log_schema))
+        self._commits = BatchTable(
+            spark, f"{folder}/commits", "txn_id long", merge=sorted_by("txn_id")
+        )
+        self.held = BatchTable(spark, f"{folder}/held", article.log_schema, merge=self._still_open)
+        self.released = BatchTable(
+            spark,
+            f"{folder}/released",
+            with_batch_id(article.log_schema),
+            merge=lambda rows: article.deciding(rows).orderBy("batch_id"),
+        )
+
+    def _still_open(self, held: DataFrame) -> DataFrame:
+        commits = self._commits.read().where(near_values_of(held, "txn_id"))
+        return skew_join(held, commits, ["txn_id"], "anti").orderBy("txn_id", "lsn")
 
     def receive(self, records: DataFrame, batch_id: int) -> None:
-        """Take in a batch of log records. Only history in its range of transactions is read."""
-        nearby = within_range_of(records, "txn_id")
+        """Take in a batch of log records. Only history near its own transactions is read."""
+        nearby = near_values_of(records, "txn_id") if batch_id else F.lit(True)
         self._commits.add(changes.commit_times(records), batch_id)
         commits = self._commits.read().where(nearby)
         new_changes = records.where(changes.is_change() & self._article.where)
-        held = self._held.read().where(nearby)
+        held = self.held.read().where(nearby)
         freed = skew_join(held, records.where(F.col("op") == changes.COMMIT), ["txn_id"], "semi")
         ready = skew_join(new_changes, commits, ["txn_id"], "semi").unionByName(freed)
-        writes = (
-            (self._held, skew_join(new_changes, commits, ["txn_id"], "anti")),
-            (self.released, self._article.deciding(ready).withColumn("batch_id", F.lit(batch_id))),
-        )
-        side_by_side(self._spark, lambda write: write[0].add(write[1], batch_id), writes)
+        released = self._article.deciding(ready).withColumn("batch_id", F.lit(batch_id))
+        # In this order, a change is released before a merge of the held ones can drop it.
+        self.released.add(released, batch_id)
+        self.held.add(skew_join(new_changes, commits, ["txn_id"], "anti"), batch_id)
 
     def uncommitted(self) -> DataFrame:
         """The changes that are still waiting for their commit."""
-        return skew_join(self._held.read(), self._commits.read(), ["txn_id"], "anti").distinct()
+        return skew_join(self.held.read(), self._commits.read(), ["txn_id"], "anti").distinct()
 
     def start(
         self, log: DataFrame, replicas: Sequence["Replica"], pacing: Pacing = CONTINUOUSLY
@@ -86,11 +101,14 @@ class Distributor:
 
 
 class Replica:
-    """One site's copy of a replicated table."""
+    """One site's copy of a replicated table.
+
+    Its `base` has the columns of the log; in rows that no change has touched, `op` is null.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, article: Article):
         self._article = article
-        self._initial = Table(spark, f"{folder}/initial")
+        self.base = Table(spark, f"{folder}/base")
         self._changed = BatchTable(spark, f"{folder}/changed", article.log_schema, article.deciding)
         self.set_aside = Table(spark, f"{folder}/set_aside")
 
@@ -99,12 +117,12 @@ class Replica:
 
         If `keyed`, keep one row per non-null key and put the others into `set_aside`.
         """
-        if self._initial.exists():
+        if self.base.exists():
             return
         if keyed:
             rows, others = enforce_key(rows, self._article.key)
             self.set_aside.replace(others)
-        self._initial.create(rows, read_only=True)
+        self.base.create(rows.to(self._article.log_schema.toNullable()), columns=rows.columns)
 
     def catch_up(self, distributor: Distributor) -> None:
         """Apply, in one step, all that the distributor has released since the last call."""
@@ -114,8 +132,23 @@ class Replica:
             missed = distributor.released.read().where(is_missed)
             is_one_batch = newest == applied + 1
             self._changed.add(missed if is_one_batch else self._article.deciding(missed), newest)
+        base = self.base.version()
+        if self._changed.stored_rows() > FOLDING_SHARE * base.rows:
+            # A stop between these two steps only has the same changes folded in once more.
+            self.base.replace(self._with_deletes(), **base.notes)
+            self._changed.clear()
+
+    def _with_deletes(self) -> DataFrame:
+        changed, key = self._changed.read(), self._article.key
+        version = self.base.version()
+        base, touched = self.base.read(version), changed.select(*key)
+        if version.number > 1:
+            rivals = skew_join(base.dropna(subset="op"), touched, key, "semi")
+            changed = self._article.deciding(changed.unionByName(rivals))
+        return changed.unionByName(skew_join(base, touched, key, "anti"))
 
     def read(self, provenance: Mapping[str, str] | None = None) -> DataFrame:
         """The table as of the last complete batch, with `provenance` columns from the log."""
-        initial, changed = self._initial.read(), self._changed.read()
-        return changes.apply_changes(initial, changed, self._article.key, provenance)
+        added = [F.col(source).alias(name) for name, source in (provenance or {}).items()]
+        present = self._with_deletes().where(~holds(changes.is_delete()))
+        return present.select(*self.base.notes()["columns"], *added)

@@ -1,18 +1,19 @@
 """Keep each server's newest events within a memory budget."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opslake.functions import ColumnOrName
 from opslake.sources.schemas import SERVER
 from opslake.streaming.captures import EVENT_HEADER
 from opslake.streaming.runner import CONTINUOUSLY, Pacing, start_batches
 from opslake.streaming.sinks import BatchTable
 
 
+def _newest_first(*buffer: str) -> WindowSpec:
+    return Window.partitionBy(*buffer).orderBy(F.desc("ts"), F.desc("event_id"))
+
+
 class RingBuffers:
     """The only state is the buffers themselves, plus each server's newest event that did not fit.
 
@@ -36,14 +37,19 @@ class RingBuffers:
         return start_batches(sized, self._absorb, self._folder, pacing)
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        events = self._buffers.read().select(*batch.columns).unionByName(batch).distinct()
         # What does not fit among a share of a server's events cannot fit among all of them, so a
         # busy server is trimmed in parallel lanes before its survivors meet.
-        survivors = self._trim(events, [*SERVER, F.pmod(F.xxhash64("event_id"), self._lanes)])
-        self._buffers.replace(self._trim(survivors, SERVER), batch_id)
+        events = self._buffers.read().select(*batch.columns).unionByName(batch)
+        lane = _newest_first(*SERVER, "lane")
+        distinct = (
+            events.withColumn("lane", F.pmod(F.xxhash64("event_id"), self._lanes))
+            .withColumn("is_repeat", F.lag("event_id").over(lane).eqNullSafe(F.col("event_id")))
+            .where(~F.col("is_repeat"))
+        )
+        survivors = self._trim(distinct, lane)
+        self._buffers.replace(self._trim(survivors, _newest_first(*SERVER)), batch_id)
 
-    def _trim(self, events: DataFrame, buffer: Sequence[ColumnOrName]) -> DataFrame:
-        newest_first = Window.partitionBy(*buffer).orderBy(F.desc("ts"), F.desc("event_id"))
+    def _trim(self, events: DataFrame, newest_first: WindowSpec) -> DataFrame:
         filled = events.withColumns(
             {
                 "position": F.row_number().over(newest_first),

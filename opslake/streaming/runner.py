@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from opslake.functions.times import epoch_micros
-from opslake.operators.joins import within_range_of
+from opslake.operators.joins import near_values_of
 from opslake.sources.workspace import temporary_stages
-from opslake.streaming.sinks import BatchTable, with_batch_id
+from opslake.streaming.sinks import BatchTable, sorted_by, with_batch_id
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -54,7 +54,9 @@ class Inbox:
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, id_column: str):
         self._spark, self._folder, self._id = spark, folder, id_column
-        self._stored = BatchTable(spark, f"{folder}/rows", with_batch_id(schema))
+        self._stored = BatchTable(
+            spark, f"{folder}/rows", with_batch_id(schema), merge=sorted_by(id_column)
+        )
 
     def read(self, **options: str) -> DataFrame:
         """All rows so far."""
@@ -87,6 +89,6 @@ class Inbox:
         return start_batches(stream, receive, self._folder, pacing)
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
-        nearby = self.read().where(within_range_of(rows, self._id))
+        nearby = self.read().where(near_values_of(rows, self._id))
         # Finding the repeats first lets Spark broadcast a small batch and not shuffle the history.
         return rows.join(nearby.join(rows, self._id, "semi"), self._id, "anti")

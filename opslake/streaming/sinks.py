@@ -17,12 +17,18 @@ def with_batch_id(schema: StructType) -> StructType:
     return StructType([*schema, StructField("batch_id", LongType())])
 
 
+def sorted_by(*columns: str) -> Fold:
+    """A `merge` that keeps rows in an order by which later batches can skip most of them."""
+    return lambda rows: rows.orderBy(*columns)
+
+
 class BatchTable:
     """Each version notes the last batch that it holds, so a replayed batch is passed over.
 
     A batch only adds its own rows. If they revise earlier ones, `fold` combines rows of several
     batches into their net effect when the table is read. It must give the same result however the
-    batches are grouped, because it is also used to merge small parts as they pile up.
+    batches are grouped, because it is also used to merge small parts as they pile up. Only then
+    `merge` is applied too, to drop rows that are no longer needed or to sort the others.
     """
 
     def __init__(
@@ -32,10 +38,11 @@ class BatchTable:
         schema: StructType | str,
         fold: Fold = lambda rows: rows,
         max_parts: int = MAX_PARTS,
+        merge: Fold = lambda rows: rows,
     ):
         self.table = Table(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._fold = fold
+        self._fold, self._merge = fold, merge
         self._max_parts = max_parts
 
     def last_batch(self) -> int:
@@ -55,13 +62,27 @@ class BatchTable:
         """
         if not self._is_new(batch_id):
             return
-        parts = [*self._parts(), self.table.write_part(self._shaped(rows))]
-        if len(parts) > self._max_parts:
+        parts, added = list(self._parts()), self.table.write_part(self._shaped(rows))
+        if len(parts) >= self._max_parts:
             parts.sort(key=lambda part: part.rows, reverse=True)
             large, small = parts[: self._max_parts // 2], parts[self._max_parts // 2 :]
-            merged = self._fold(self.table.read_parts(small, self._schema))
+            merged = self._merge(self._fold(self.table.read_parts(small, self._schema)))
             parts = [*large, self.table.write_part(self._shaped(merged))]
-        self.table.publish(parts, self._schema, batch_id=batch_id)
+        self.table.publish([*parts, added], self._schema, batch_id=batch_id, added=added.path)
+
+    def last_added(self) -> DataFrame:
+        """The rows of the last batch as they were added, without folding."""
+        version = self.table.version()
+        parts = [part for part in version.parts if part.path == version.notes.get("added")]
+        return self.table.read_parts(parts, self._schema)
+
+    def stored_rows(self) -> int:
+        """How many rows the parts hold before they are folded."""
+        return sum(part.rows for part in self._parts())
+
+    def clear(self) -> None:
+        """Forget the rows, which have been moved elsewhere, but not the last batch."""
+        self.table.publish([], self._schema, batch_id=self.last_batch())
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make a batch's rows the whole content; for results that stay small."""

@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from pathlib import Path
+from time import sleep
 from typing import Any
 
 import pyarrow as pa
@@ -60,6 +61,8 @@ def deliver(data_dir, export: Export, rows: pa.Table | Iterable[Mapping[str, Any
     if not isinstance(rows, pa.Table):
         rows = pa.Table.from_pylist(list(rows), _arrow_schema(export.schema))
     name = f"{len(list(folder.iterdir())):04d}.parquet"
+    # A stream takes files in the order of their dates, which are exact only to the millisecond.
+    sleep(0.005)
     pq.write_table(rows, folder / f".{name}")
     (folder / f".{name}").rename(folder / name)
     return name
