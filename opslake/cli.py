@@ -3,14 +3,15 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime
 from types import ModuleType
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from opslake.defaults import NOW_SETTING, Moment
 from opslake.errors import OpslakeError
 from opslake.plans import jobs as plan_jobs
 from opslake.plans import table_jobs
@@ -22,7 +23,8 @@ from opslake.streaming.runner import Pacing
 Job = Callable[..., DataFrame]
 
 
-def _jobs_of(*modules: ModuleType) -> dict[str, Job]:
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of modules of jobs, by name."""
     return {
         name: job
         for module in modules
@@ -33,12 +35,12 @@ def _jobs_of(*modules: ModuleType) -> dict[str, Job]:
 
 def export_jobs() -> dict[str, Job]:
     """The jobs that need nothing but a folder of exports, by name."""
-    return _jobs_of(report_jobs, plan_jobs, stream_jobs)
+    return jobs_of(report_jobs, plan_jobs, stream_jobs)
 
 
 def all_jobs() -> dict[str, Job]:
     """The jobs over exports and those that act on one stored table, by name."""
-    return {**export_jobs(), **_jobs_of(table_jobs)}
+    return {**export_jobs(), **jobs_of(table_jobs)}
 
 
 def _options_of(job: Job) -> dict[str, inspect.Parameter]:
@@ -48,7 +50,7 @@ def _options_of(job: Job) -> dict[str, inspect.Parameter]:
 def _parse_value(text: str, kind: Any) -> Any:
     if kind is str or (kind == str | None and text != "null"):
         return text
-    if kind is datetime:
+    if kind is Moment:
         return datetime.fromisoformat(text)
     return Pacing(**json.loads(text)) if kind is Pacing else json.loads(text)
 
@@ -65,18 +67,24 @@ def parse_options(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     return {name: _parse_value(text, parameters[name].annotation) for name, text in texts.items()}
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="opslake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
     describe = commands.add_parser("describe", help="explain one job and its options")
-    describe.add_argument("job", choices=sorted(all_jobs()), metavar="job")
+    describe.add_argument("job", choices=sorted(jobs), metavar="job")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
+    run.add_argument("job", choices=sorted(jobs), metavar="job")
     run.add_argument("folder", help="the folder of the exports, or of the table to act on")
     run.add_argument("options", nargs="*", metavar="name=value", help="an argument of the job")
     run.add_argument("--out", help="a new folder for the result, which is otherwise previewed")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    run.add_argument(
+        "--now",
+        type=datetime.fromisoformat,
+        default=datetime.now(UTC).replace(tzinfo=None, microsecond=0),
+        help="the reporting moment in UTC, from which default dates count; else the present",
+    )
     return parser
 
 
@@ -87,14 +95,15 @@ def _describe(job: Job) -> None:
         print(f"  {parameter.name}", "(required)" if is_required else f"= {parameter.default!r}")
 
 
-def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
-    job = all_jobs()[arguments.job]
+def _run(parser: argparse.ArgumentParser, job: Job, arguments: argparse.Namespace) -> None:
     try:
         options = parse_options(job, arguments.options)
     except ValueError as error:
         parser.error(str(error))
+    spark = build_session(arguments.master).newSession()
+    spark.conf.set(NOW_SETTING, arguments.now.isoformat())
     try:
-        result = job(build_session(arguments.master), arguments.folder, **options)
+        result = job(spark, arguments.folder, **options)
     except (OpslakeError, AnalysisException) as error:
         parser.exit(1, f"opslake: {error}\n")
     if arguments.out:
@@ -103,14 +112,15 @@ def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None
         result.show(truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the command line, by default over `all_jobs`."""
+    jobs = jobs or all_jobs()
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in sorted(all_jobs().items()):
+        for name, job in sorted(jobs.items()):
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
     elif arguments.command == "describe":
-        _describe(all_jobs()[arguments.job])
+        _describe(jobs[arguments.job])
     else:
-        _run(parser, arguments)
+        _run(parser, jobs[arguments.job], arguments)

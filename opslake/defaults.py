@@ -1,20 +1,65 @@
-"""What the ready-made jobs assume unless told otherwise: the reporting dates and the user table."""
+"""What the ready-made jobs assume unless told otherwise: the reporting dates and the user table.
 
+A job's dates are either given outright or as an offset from the reporting moment. That moment is
+the session setting `spark.opslake.now`, so no job reads the clock and a rerun can agree exactly.
+"""
+
+import inspect
+import logging
+from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import wraps
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
 
 from opslake.operators.constraints import INT32_RANGE, ColumnRule
 
+logger = logging.getLogger(__name__)
+
+Moment = datetime | timedelta
+
+NOW_SETTING = "spark.opslake.now"
+SAMPLE_EXPORT_TIME = datetime(2025, 3, 16)
+
 WEEK = timedelta(days=7)
-# The moment at which the catalogs were exported. Jobs never read the clock, so reruns agree.
-NOW = datetime(2025, 3, 16)
+NOW = timedelta()
 WEEK_AGO = NOW - WEEK
-LAST_NOON = NOW - timedelta(hours=12)
+HALF_DAY_AGO = NOW - timedelta(hours=12)
 HISTORY_CUTOFF = NOW - timedelta(days=30)
 
+
+def reporting_moment(spark: SparkSession) -> datetime:
+    """The session's reporting moment in UTC. If unset, it warns and assumes the sample exports."""
+    if stated := spark.conf.get(NOW_SETTING, None):
+        return datetime.fromisoformat(stated)
+    logger.warning("%s is not set; using the samples' date, %s", NOW_SETTING, SAMPLE_EXPORT_TIME)
+    return SAMPLE_EXPORT_TIME
+
+
+def with_moments(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Hand a job each of its `Moment` arguments as a time, also if it was given as an offset."""
+    signature = inspect.signature(job)
+
+    @wraps(job)
+    def dated_job(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        call = signature.bind(spark, *arguments, **options)
+        call.apply_defaults()
+        for name, value in call.arguments.items():
+            if signature.parameters[name].annotation is Moment and isinstance(value, timedelta):
+                call.arguments[name] = reporting_moment(spark) + value
+        return job(*call.args, **call.kwargs)
+
+    return dated_job
+
+
 # The sites that hold the people table; the first one publishes it.
 SITES = ("central", "east", "north", "west")
 PUBLISHER, SUBSCRIBERS = SITES[0], SITES[1:]
 
+# The last names that the sample mass update replaces.
+RENAMED_FAMILIES = {"Dremmick": "RENAMED_A", "Oskarel": "RENAMED_B", "Varnholt": "RENAMED_C"}
+
 # The declaration that the people table is meant to meet.
 PEOPLE_KEY = ("people_id",)
 PEOPLE_RULES = (

@@ -4,8 +4,8 @@ Each writes under `work_dir`, by default a new folder in the cluster's shared sp
 `work_dir` again to continue from, or add to, what an earlier run left there.
 """
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import time, timedelta
 from functools import reduce
 from typing import Any
 
@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake.defaults import (
+    HALF_DAY_AGO,
     HISTORY_CUTOFF,
-    LAST_NOON,
     NOW,
     PEOPLE_KEY,
+    PEOPLE_RULES,
+    RENAMED_FAMILIES,
     SITES,
     SUBSCRIBERS,
+    WEEK,
     WEEK_AGO,
+    Moment,
+    with_moments,
 )
 from opslake.functions.text import is_any_of
 from opslake.operators import changes
@@ -30,26 +35,30 @@ from opslake.plans.backups import BackupStore
 from opslake.plans.ingest import TelemetryStore
 from opslake.plans.maintenance import MaintenancePlan
 from opslake.plans.recovery import TableRecovery, log_backup_summary
+from opslake.plans.schedule import WEEKDAYS, BackupSchedule, Timetable
 from opslake.plans.sorted_tables import SecondaryIndex, SortedTable
 from opslake.session import side_by_side
 from opslake.sources.delimited import Separators
 from opslake.sources.exports import read_export, read_exports
 from opslake.sources.schemas import BACKUP_SETS, PEOPLE, PEOPLE_LOG, TELEMETRY
 from opslake.sources.tables import Table
-from opslake.sources.workspace import work_folder
+from opslake.sources.workspace import leaves_no_stages, work_folder
 
 # Loading and exporting
 
 
+@leaves_no_stages
 def telemetry_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load all telemetry exports into a store by view and day, and count what came and stayed.
 
     Repeated rows are stored once and late ones under their own day, so reports can read a few days
     or servers cheaply. Loading the same exports again adds nothing.
     """
-    store = TelemetryStore(spark, f"{work_folder(spark, work_dir)}/telemetry")
+    folder = work_folder(spark, work_dir)
+    store = TelemetryStore(spark, f"{folder}/telemetry")
     accounts = side_by_side(spark, lambda view: store.load(data_dir, view), TELEMETRY)
-    return reduce(DataFrame.unionByName, accounts)
+    ledger = Table(spark, f"{folder}/load_accounts")
+    return ledger.read(ledger.replace(reduce(DataFrame.unionByName, accounts)))
 
 
 def bulk_copy_round_trip(
@@ -70,6 +79,7 @@ def bulk_copy_round_trip(
     return copy.read(bulk.reload_from_text(export, copy))
 
 
+@leaves_no_stages
 def bulk_query_export(
     spark: SparkSession, data_dir: str, top: int = 100, work_dir: str | None = None
 ) -> DataFrame:
@@ -85,24 +95,31 @@ def bulk_query_export(
 
 
 def bulk_update_delete(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    new_names: Mapping[str, str] = RENAMED_FAMILIES,
+    renamed_ids: Sequence[int] = (29_740_284, 31_630_639),
+    range_name: str = "RENAMED_D",
+    deleted_ids: Sequence[int] = (34_546_957, 39_549_000),
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """Rename three families and a range of ids, delete another range, and store the result.
+    """Rename families and a range of ids, delete another range, and store the result.
 
     All statements run in one pass. The stored version notes how many rows each one affected.
     """
     people_id = F.col("people_id")
     statements = {
-        "rename_a": Update({"lname": "RENAMED_A"}, is_any_of("lname", "Dremmick")),
-        "rename_b": Update({"lname": "RENAMED_B"}, is_any_of("lname", "Oskarel")),
-        "rename_c": Update({"lname": "RENAMED_C"}, is_any_of("lname", "Varnholt")),
-        "rename_d": Update({"lname": "RENAMED_D"}, people_id.between(29_740_284, 31_630_639)),
-        "delete_range": Delete(people_id.between(34_546_957, 39_549_000)),
+        f"rename_{old.lower()}": Update({"lname": new}, is_any_of("lname", old))
+        for old, new in new_names.items()
+    } | {
+        "rename_range": Update({"lname": range_name}, people_id.between(*renamed_ids)),
+        "delete_range": Delete(people_id.between(*deleted_ids)),
     }
     table = Table(spark, f"{work_folder(spark, work_dir)}/people_edited")
     return table.read(edits.run_statements(read_export(spark, data_dir, PEOPLE), statements, table))
 
 
+@leaves_no_stages
 def identity_append(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Add the log's inserted names to a copy of people under new ids, and show the added rows.
 
@@ -121,25 +138,32 @@ def identity_append(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def filler_table_load(
-    spark: SparkSession, data_dir: str, replace: bool = False, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    labels: Sequence[str] = ("first", "second"),
+    padding: str = "PAD",
+    width: int = 20,
+    replace: bool = False,
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """Fill a table from two template rows, each repeated once for every row of people.
+    """Fill a table from a template row per label, each repeated once for every row of people.
 
     Such bulk is used to try out backups and file growth; it is generated in parallel, not row by
     row.
     """
     table = Table(spark, f"{work_folder(spark, work_dir)}/filler")
     table.declare("label string, row_id bigint, filler string", replace)
-    filler = F.substring(F.repeat(F.lit("PAD"), 203), 1, 20)
-    templates = [{"label": label, "filler": filler} for label in ("first", "second")]
+    filler = F.substring(F.repeat(F.lit(padding), width), 1, width)
+    templates = [{"label": label, "filler": filler} for label in labels]
     copies = read_export(spark, data_dir, PEOPLE).count()
     return table.read(table.append(generate_rows(spark, templates, copies, "row_id")))
 
 
+@with_moments
 def history_cleanup(
     spark: SparkSession,
     data_dir: str,
-    before: datetime = HISTORY_CUTOFF,
+    before: Moment = HISTORY_CUTOFF,
     dropped_databases: Sequence[str] = ("dropped_trial",),
     work_dir: str | None = None,
 ) -> DataFrame:
@@ -203,6 +227,7 @@ def verified_full_backup(
     return store.verification_report(store.latest())
 
 
+@leaves_no_stages
 def differential_backup(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -220,8 +245,9 @@ def differential_backup(
     return recovery.differences(differential)
 
 
+@with_moments
 def log_backup(
-    spark: SparkSession, data_dir: str, until: datetime = LAST_NOON, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, until: Moment = HALF_DAY_AGO, work_dir: str | None = None
 ) -> DataFrame:
     """Take the half-hourly log backups that are due, keep the rest of the log, and count both.
 
@@ -235,12 +261,13 @@ def log_backup(
     return log_backup_summary(recovery.backed_up_log(), retained.read())
 
 
+@with_moments
 def point_in_time_restore(
     spark: SparkSession,
     data_dir: str,
-    stop_at: datetime = datetime(2025, 3, 12, 12),
-    differential_at: datetime = WEEK_AGO,
-    log_until: datetime = NOW,
+    stop_at: Moment = NOW - WEEK / 2,
+    differential_at: Moment = WEEK_AGO,
+    log_until: Moment = NOW,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Take a full, a differential and a log backup of people, and restore a moment from them.
@@ -258,6 +285,33 @@ def point_in_time_restore(
     return restored.read(recovery.restore(stop_at, restored))
 
 
+@with_moments
+@leaves_no_stages
+def backup_schedule(
+    spark: SparkSession,
+    data_dir: str,
+    start: Moment = WEEK_AGO - WEEK,
+    end: Moment = NOW,
+    daily_at: str = "20:00",
+    full_on: Sequence[str] = ("sunday",),
+    differential_on: Sequence[str] = WEEKDAYS,
+    log_every_minutes: int = 30,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Run the backup plan of people over a period, prove it by a restore, and size every backup.
+
+    Each full backup follows an integrity check. Running it again takes only what is still due.
+    """
+    people, log = read_exports(spark, data_dir, PEOPLE, PEOPLE_LOG)
+    folder = f"{work_folder(spark, work_dir)}/schedule"
+    timetable = Timetable(
+        time.fromisoformat(daily_at), full_on, differential_on, timedelta(minutes=log_every_minutes)
+    )
+    plan = BackupSchedule(PEOPLE.name, people, log, PEOPLE_KEY, PEOPLE_RULES, folder)
+    return plan.run(start, end, timetable)
+
+
+@leaves_no_stages
 def snapshot_revert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Snapshot people, apply the log to the live table, go back, and show what that undid."""
     people, log = read_exports(spark, data_dir, PEOPLE, PEOPLE_LOG)
@@ -267,24 +321,26 @@ def snapshot_revert(spark: SparkSession, data_dir: str, work_dir: str | None = N
     if not snapshot.exists():
         snapshots.take_snapshot(people, snapshot)
     live.replace(changes.replay(snapshot.read(), log, PEOPLE_KEY))
-    return snapshots.revert_to_snapshot(live, snapshot)
+    undone = Table(spark, f"{folder}/reverted_rows")
+    return undone.read(undone.replace(snapshots.revert_to_snapshot(live, snapshot)))
 
 
+@with_moments
 def maintenance_plan(
     spark: SparkSession,
     data_dir: str,
-    run_name: str = NOW.date().isoformat(),
-    history_cutoff: datetime = HISTORY_CUTOFF,
+    run_at: Moment = NOW,
+    history_cutoff: Moment = HISTORY_CUTOFF,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Check, rebuild, describe and back up people, then clean the backup history.
 
-    Running it again under the same `run_name` finishes an interrupted run; a new name starts anew.
+    Running it again for the same day finishes an interrupted run; another day starts anew.
     """
     people, backup_sets = read_exports(spark, data_dir, PEOPLE, BACKUP_SETS)
     folder = work_folder(spark, work_dir)
     plan = MaintenancePlan(PEOPLE.name, people, "people_id", backup_sets, history_cutoff, folder)
-    return plan.run(run_name)
+    return plan.run(run_at.date().isoformat())
 
 
 # Replication
@@ -309,6 +365,7 @@ def snapshot_replication(
     return replication.measure_copies(sites, list(articles), "people_id")
 
 
+@leaves_no_stages
 def merge_replication(
     spark: SparkSession, data_dir: str, sites: Sequence[str] = SITES, work_dir: str | None = None
 ) -> DataFrame:
@@ -321,4 +378,6 @@ def merge_replication(
     folder = work_folder(spark, work_dir)
     tables = [Table(spark, f"{folder}/merged/{site}") for site in sites]
     conflicts = Table(spark, f"{folder}/merge_conflicts")
-    return replication.merge_sites(people, log, PEOPLE_KEY, tables, conflicts)
+    decisions = Table(spark, f"{folder}/merge_decisions")
+    decisions.replace(replication.merge_sites(people, log, PEOPLE_KEY, tables, conflicts))
+    return decisions.read()

@@ -6,13 +6,22 @@ something do so under `work_dir`, by default a new folder in the cluster's share
 
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.defaults import LAST_NOON, NOW, PEOPLE_KEY, PEOPLE_RULES, WEEK, WEEK_AGO
+from opslake.defaults import (
+    HALF_DAY_AGO,
+    NOW,
+    PEOPLE_KEY,
+    PEOPLE_RULES,
+    WEEK,
+    WEEK_AGO,
+    Moment,
+    with_moments,
+)
 from opslake.errors import NotFoundError, VerificationError
 from opslake.functions.times import MICROS_PER_SECOND, moment
 from opslake.operators import constraints, statistics
@@ -21,6 +30,7 @@ from opslake.reports import (
     backup_duration,
     backup_history,
     blocking,
+    bottlenecks,
     counters,
     event_catalog,
     events,
@@ -35,9 +45,10 @@ from opslake.reports import (
     space,
     traces,
     tuning,
+    workload,
 )
 from opslake.reports.people_search import store_people_search
-from opslake.sources.exports import export_path, read_export, read_exports, read_files
+from opslake.sources.exports import read_export, read_exports, read_files, read_if_exported
 from opslake.sources.schemas import (
     BACKUP_SETS,
     COUNTERS,
@@ -48,12 +59,14 @@ from opslake.sources.schemas import (
     PEOPLE,
     PEOPLE_LOG,
     PLAN_CACHE,
+    PROCEDURES,
     SERVERS,
     SESSIONS,
+    STATISTICS,
     TRACE,
 )
 from opslake.sources.tables import Table
-from opslake.sources.workspace import work_folder
+from opslake.sources.workspace import leaves_no_stages, work_folder
 
 logger = logging.getLogger(__name__)
 
@@ -118,14 +131,34 @@ def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.duration_percentiles(read_export(spark, data_dir, TRACE))
 
 
-def workload_summary(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The kinds of statement that take up most of each server's time.
+def workload_summary(spark: SparkSession, data_dir: str, top: int | None = None) -> DataFrame:
+    """Every kind of statement that a server runs, ranked by the time that it takes up.
 
     Tuning the few patterns at the top gains more than chasing single slow statements.
     """
     return traces.workload_summary(read_export(spark, data_dir, TRACE, spread=True), top)
 
 
+def workload_column_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tables the traced workload touches and which columns it searches, with the time spent.
+
+    It looks through batches, joins, subqueries, WITH bodies and procedure calls of any depth. The
+    time that reaches no table shows how much of the workload index advice cannot see.
+    """
+    trace = read_export(spark, data_dir, TRACE, spread=True)
+    procedures = read_export(spark, data_dir, PROCEDURES, spread=True)
+    return workload.column_usage(trace, procedures, read_export(spark, data_dir, OBJECTS))
+
+
+def bottleneck_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which applications and logins ran statements while a server's resources were strained.
+
+    Counters say that a server struggled and traces say who was at work; `share` is each client's
+    part of all statement time under that strain, and so shows whom to look at first.
+    """
+    return bottlenecks.bottleneck_workload(*read_exports(spark, data_dir, COUNTERS, TRACE))
+
+
 def layout_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each server's trace files are out of time order.
 
@@ -137,15 +170,20 @@ def layout_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
 # Events
 
 
+@leaves_no_stages
 def event_shred(
     spark: SparkSession, data_dir: str, pattern: str | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """Store one row per field of the XML events, and set unreadable events aside.
 
-    `pattern` chooses event files in the data folder by wildcard, instead of the whole export.
+    `pattern` chooses event files in the data folder by wildcard, instead of the whole export. If
+    it ends in `.xml`, they hold one document per line.
     """
-    path = f"{data_dir}/{pattern}" if pattern else export_path(data_dir, EVENTS)
-    parsed = events.parse_events(read_files(spark, path, EVENTS))
+    parsed = events.parse_events(
+        read_files(spark, f"{data_dir}/{pattern}", EVENTS)
+        if pattern
+        else read_export(spark, data_dir, EVENTS, spread=True)
+    )
     folder = work_folder(spark, work_dir)
     Table(spark, f"{folder}/unreadable_events").replace(events.unreadable_events(parsed))
     fields = Table(spark, f"{folder}/event_fields")
@@ -153,16 +191,28 @@ def event_shred(
     return fields.read()
 
 
-def event_wide_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the events with one column per field name that occurs, and list their cells.
+@leaves_no_stages
+def event_wide_report(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    columns_per_table: int = events.WIDE_COLUMNS,
+) -> DataFrame:
+    """Store the events in time order with one column per field name, and list their cells.
 
-    The stored table is the one to query by hand. Since its columns depend on the data, the job
-    returns each of its rows in a fixed shape.
+    The stored table `wide_events` is the one to query by hand; names beyond `columns_per_table`
+    continue in `wide_events_2` and so on. Since those columns depend on the data, the job returns
+    each row in a fixed shape.
     """
-    wide, columns = events.widen_events(*read_exports(spark, data_dir, EVENTS, SERVERS))
-    table = Table(spark, f"{work_folder(spark, work_dir)}/wide_events")
-    table.replace(wide, field_columns=columns)
-    return events.wide_overview(table.read(), columns)
+    raised, folder = read_export(spark, data_dir, EVENTS, spread=True), work_folder(spark, work_dir)
+    cells = Table(spark, f"{folder}/event_cells")
+    cells.replace(events.events_with_cells(raised, read_export(spark, data_dir, SERVERS)))
+    field_columns = 0
+    for number, (wide, columns) in enumerate(events.wide_events(cells.read(), columns_per_table)):
+        name = f"wide_events_{number + 1}" if number else "wide_events"
+        Table(spark, f"{folder}/{name}").replace(wide, field_columns=columns)
+        field_columns += len(columns)
+    return events.wide_overview(cells.read(), field_columns)
 
 
 def captured_field_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,11 +414,12 @@ def disk_latency_report(
     return counters.disk_latency_report(samples, mean_limit_ms, peak_limit_ms)
 
 
+@with_moments
 def counter_baseline(
     spark: SparkSession,
     data_dir: str,
-    start: datetime = WEEK_AGO - WEEK,
-    end: datetime = WEEK_AGO,
+    start: Moment = WEEK_AGO - WEEK,
+    end: Moment = WEEK_AGO,
     refresh: bool = False,
     work_dir: str | None = None,
 ) -> DataFrame:
@@ -383,8 +434,9 @@ def counter_baseline(
     return counters.compare_with_baseline(samples, baseline.read(), since=end)
 
 
+@with_moments
 def counter_trend(
-    spark: SparkSession, data_dir: str, forecast_at: datetime = NOW + WEEK
+    spark: SparkSession, data_dir: str, forecast_at: Moment = NOW + WEEK
 ) -> DataFrame:
     """Where each server's main counters are heading.
 
@@ -402,11 +454,12 @@ def file_io_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters.file_io_rates(read_export(spark, data_dir, COUNTERS))
 
 
+@with_moments
 def mirror_history(
     spark: SparkSession,
     data_dir: str,
-    start: datetime = NOW - timedelta(hours=2),
-    end: datetime = NOW,
+    start: Moment = NOW - timedelta(hours=2),
+    end: Moment = NOW,
     database: str | None = None,
 ) -> DataFrame:
     """How much log each mirror had yet to receive and to restore, over a period.
@@ -505,7 +558,8 @@ def unused_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redundant_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indexes that another index of their table makes needless."""
-    return indexes.redundant_indexes(read_export(spark, data_dir, OBJECTS))
+    objects = read_export(spark, data_dir, OBJECTS)
+    return indexes.redundant_indexes(objects, read_if_exported(spark, data_dir, STATISTICS))
 
 
 def fragmentation_advice(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -531,16 +585,19 @@ def missing_index_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tuning_advisor(
-    spark: SparkSession, data_dir: str, per_table: int = 3, min_rows: int = tuning.SMALL_TABLE_ROWS
+    spark: SparkSession, data_dir: str, per_table: int | None = None, min_gain_percent: float = 0
 ) -> DataFrame:
     """The set of new indexes that saves the traced statements most time, and how much.
 
     Reads the statements' own text, and weighs each index against those that exist and against the
-    writes that it would slow. Gains are estimates from the model in `opslake.reports.tuning`.
+    writes that it would slow. Procedure bodies and distinct counts are used where they have been
+    exported. Gains are estimates from the model in `opslake.reports.tuning`. A row without a table
+    gives the time of a database that could not be analysed.
     """
     trace = read_export(spark, data_dir, TRACE, spread=True)
     objects = read_export(spark, data_dir, OBJECTS)
-    return tuning.recommend_indexes(trace, objects, per_table, min_rows)
+    details = (read_if_exported(spark, data_dir, export) for export in (PROCEDURES, STATISTICS))
+    return tuning.recommend_indexes(trace, objects, *details, per_table, min_gain_percent)
 
 
 def empty_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -586,7 +643,8 @@ def log_record_counts(
     return space.log_record_counts(read_export(spark, data_dir, PEOPLE_LOG), start_lsn, end_lsn)
 
 
-def open_transactions(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+@with_moments
+def open_transactions(spark: SparkSession, data_dir: str, now: Moment = NOW) -> DataFrame:
     """The unfinished transactions that keep the change log from being freed."""
     return space.open_transactions(read_export(spark, data_dir, PEOPLE_LOG), now)
 
@@ -718,7 +776,8 @@ def backup_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return backup_history.backup_contents(read_export(spark, data_dir, BACKUP_SETS))
 
 
-def restore_chain(spark: SparkSession, data_dir: str, as_of: datetime = LAST_NOON) -> DataFrame:
+@with_moments
+def restore_chain(spark: SparkSession, data_dir: str, as_of: Moment = HALF_DAY_AGO) -> DataFrame:
     """The backups that bring each database back to a moment, in the order to restore them.
 
     Copy-only and unfinished backups play no part. A database without a full backup has no chain.
@@ -726,15 +785,18 @@ def restore_chain(spark: SparkSession, data_dir: str, as_of: datetime = LAST_NOO
     return backup_history.restore_chain(read_export(spark, data_dir, BACKUP_SETS), as_of)
 
 
-def restore_scripts(spark: SparkSession, data_dir: str, as_of: datetime = LAST_NOON) -> DataFrame:
+@with_moments
+def restore_scripts(spark: SparkSession, data_dir: str, as_of: Moment = HALF_DAY_AGO) -> DataFrame:
     """The statements that would restore each database to a moment, as text."""
-    return backup_history.restore_scripts(restore_chain(spark, data_dir, as_of))
+    backup_sets, databases = read_exports(spark, data_dir, BACKUP_SETS, DATABASES)
+    return backup_history.restore_scripts(backup_sets, databases, as_of)
 
 
+@with_moments
 def recovery_model_report(
     spark: SparkSession,
     data_dir: str,
-    log_backups_since: datetime = NOW - timedelta(days=1),
+    log_backups_since: Moment = NOW - timedelta(days=1),
     user_only: bool = True,
 ) -> DataFrame:
     """Each database's recovery model, and whether its log backups keep up with that model."""
@@ -750,7 +812,8 @@ def replica_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     return backup_history.replica_readiness(*read_exports(spark, data_dir, DATABASES, BACKUP_SETS))
 
 
-def data_loss_exposure(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+@with_moments
+def data_loss_exposure(spark: SparkSession, data_dir: str, now: Moment = NOW) -> DataFrame:
     """How much work a failure of each database would lose, now and at the worst time so far.
 
     Measured as the time between backups that could be restored, from the first full backup on.
@@ -759,8 +822,10 @@ def data_loss_exposure(spark: SparkSession, data_dir: str, now: datetime = NOW)
     return backup_history.data_loss_exposure(*inputs, now)
 
 
+@leaves_no_stages
+@with_moments
 def backup_duration_model(
-    spark: SparkSession, data_dir: str, cutoff: datetime = WEEK_AGO, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, cutoff: Moment = WEEK_AGO, work_dir: str | None = None
 ) -> DataFrame:
     """Store a model of backup durations learned before a cutoff, and predict the later backups.
 
@@ -774,7 +839,8 @@ def backup_duration_model(
     return backup_duration.predict(sets.where(~is_training).drop("started_at"), model.read())
 
 
-def shipping_status(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+@with_moments
+def shipping_status(spark: SparkSession, data_dir: str, now: Moment = NOW) -> DataFrame:
     """How far each log shipping standby is behind its primary.
 
     Standbys are found on any server. A primary that has none is listed with nulls.
@@ -806,8 +872,9 @@ def mirror_transport(spark: SparkSession, data_dir: str) -> DataFrame:
     return replicas.mirror_transport(read_export(spark, data_dir, SERVERS))
 
 
+@with_moments
 def fleet_health_summary(
-    spark: SparkSession, data_dir: str, backups_since: datetime = WEEK_AGO
+    spark: SparkSession, data_dir: str, backups_since: Moment = WEEK_AGO
 ) -> DataFrame:
     """One line per server that shows where to look first.
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from opslake.defaults import NOW_SETTING, SAMPLE_EXPORT_TIME
 from opslake.session import build_session
 from tests import datasets
 
@@ -17,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        NOW_SETTING: SAMPLE_EXPORT_TIME.isoformat(),
         "spark.driver.memory": "6g",
         "spark.stage.maxConsecutiveAttempts": "50",
         # This zone skips an hour on 2025-03-09, which exposes any dependence on the session's zone.

@@ -51,6 +51,15 @@ def test_a_run_writes_the_result(spark, usual_data, tmp_path):
     assert_rows(spark.read.parquet(out), jobs.autogrowth_report(spark, usual_data, ["auto2"]))
 
 
+def test_dates_count_from_the_present_unless_a_moment_is_given(spark, small_data, tmp_path):
+    def longest_open(*moment):
+        out = str(tmp_path / str(len(moment)))
+        cli.main(["run", "open_transactions", small_data, *moment, "--out", out])
+        return spark.read.parquet(out).agg({"open_seconds": "max"}).first()[0]
+
+    assert longest_open("--now", "2025-03-16") <= 15 * 86_400 < longest_open()
+
+
 def test_a_refusal_ends_with_a_message_and_an_error_status(spark, small_data, capsys):
     with pytest.raises(SystemExit) as ended:
         cli.main(["run", "login_scripts", small_data, "login=nobody"])
