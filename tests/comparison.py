@@ -55,12 +55,14 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence[Any]] | DataFrame)
     assert len(found) == len(wanted), f"found {len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
-    """The frame has the columns, types and rows that DuckDB computes from the same exports."""
+def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> int:
+    """The frame has the columns, types and rows that DuckDB computes; gives the number of rows."""
     with connect(data_dir) as connection:
         relation = connection.sql(statement)
         as_duckdb = connection.from_arrow(frame.limit(0).toArrow())
         assert (as_duckdb.columns, as_duckdb.types) == (relation.columns, relation.types), (
             f"{as_duckdb.columns} {as_duckdb.types} instead of {relation.columns} {relation.types}"
         )
-        assert_rows(frame, _tuples(relation.to_arrow_table()))
+        expected = _tuples(relation.to_arrow_table())
+    assert_rows(frame, expected)
+    return len(expected)

@@ -18,7 +18,8 @@ def comparisons(request, spark):
         session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
     def compare(name):
-        assert_matches_sql(export_jobs()[name](session, data), STATEMENTS[name], data)
+        rows = assert_matches_sql(export_jobs()[name](session, data), STATEMENTS[name], data)
+        assert rows or request.param != "usual_data", "agreeing on no rows shows nothing"
 
     return run_cases(request, compare)
 
