@@ -118,7 +118,8 @@ def _train_dictionary(pages: DataFrame, date: str, sample_records: int) -> bytes
 
 def _write_archive(path: str, dictionary: bytes, frames: Iterator[bytes], limit: int) -> dict:
     """Take frames until the file is full. It appears under its name only when it is complete."""
-    system, location = pyarrow.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    uri = quote(path.replace("s3a://", "s3://", 1), safe=":/@")
+    system, location = pyarrow.fs.FileSystem.from_uri(uri)
     folder, _, name = location.rpartition("/")
     draft, records = f"{folder}/.{name}.{uuid.uuid4().hex}", 0
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as output:
