@@ -1,9 +1,10 @@
 """Minimum-covariance-determinant estimates for many cohorts at once, with built-in functions only.
 
 Each concentration step (Rousseeuw and Van Driessen, 1999) refits a cohort to the rows nearest its
-current estimate, which can only lower the determinant. No step sorts a cohort: rows are summed into
-narrow bands of distance, and the nearest bands are taken. A floor is added to each variance, as in
-the regularised estimator (Boudt et al., 2020), so a feature that is mostly constant does no harm.
+current estimate, which can only lower the determinant. Several starts take two steps each, and
+the best of them goes on. No step sorts a cohort: rows are summed into narrow bands of distance, and
+the nearest bands are taken. A floor is added to each variance, as in the regularised estimator
+(Boudt et al., 2020), so a feature that is mostly constant does no harm.
 """
 
 import math
@@ -14,13 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslake.operators.joins import skew_join
+from opslake.operators.ordered import first_per_group
 from opslake.sources.workspace import stage, temporary_stages
 
 SUPPORT = 0.75
 REWEIGHTING_LEVEL = 0.975
+RANDOM_STARTS = 8
 MAX_STEPS = 20
 TOLERANCE = 0.01
-_BANDS_PER_DOUBLING = 32
+_ESTIMATE = ("cohort", "start")
+_BANDS_PER_DOUBLING = 16
 _QUARTILES_APART = 1.349
 
 
@@ -79,7 +83,7 @@ def _inverted(estimates: DataFrame, size: int) -> DataFrame:
                 'log_determinant', state.log_determinant + ln(state.cells[k * {size + 1}])))
     """)
     return estimates.withColumn("swept", swept).select(
-        "cohort",
+        *_ESTIMATE,
         "center",
         F.transform("swept.cells", lambda cell: -cell).alias("precision"),
         "swept.log_determinant",
@@ -89,7 +93,7 @@ def _inverted(estimates: DataFrame, size: int) -> DataFrame:
 def _median_start(rows: DataFrame, floors: Sequence[float]) -> DataFrame:
     """Medians and quartile ranges. Rounding bounds the counts that the aggregate has to keep."""
     size = len(floors)
-    quartiles = rows.groupBy("cohort").agg(
+    quartiles = rows.groupBy("cohort", F.lit(-1).alias("start")).agg(
         *(
             F.expr(f"percentile(rint(vector[{i}] / {floor}D * 8), array(0.25, 0.5, 0.75)) AS q{i}")
             for i, floor in enumerate(floors)
@@ -106,7 +110,7 @@ def _median_start(rows: DataFrame, floors: Sequence[float]) -> DataFrame:
 
 def _estimates(totals: DataFrame, center: Sequence[str], covariance: Sequence[str]) -> DataFrame:
     stated = totals.selectExpr(
-        "cohort",
+        *_ESTIMATE,
         f"array({', '.join(center)}) AS center",
         f"array({', '.join(covariance)}) AS covariance",
     )
@@ -139,18 +143,27 @@ def _from_moments(totals: DataFrame, floors: Sequence[float], share: float) -> D
     return _estimates(totals, [f"sum_{i} / n" for i in range(size)], cells)
 
 
+def _random_starts(rows: DataFrame, floors: Sequence[float], count: int) -> DataFrame:
+    """Fits to the fewest rows that span the space, so that some are likely to hold no outlier."""
+    size = len(floors)
+    lot = F.pmod(F.hash("vector"), count * (size + 1)).alias("lot")
+    drawn = first_per_group(rows.select("*", lot), ["cohort", "lot"], [F.xxhash64("vector")])
+    start = (F.col("lot") % count).alias("start")
+    return _from_moments(_summed(drawn, ["cohort", start], _moments(size)), floors, SUPPORT)
+
+
 def _concentrate(
     rows: DataFrame, estimates: DataFrame, floors: Sequence[float], support: float
 ) -> DataFrame:
     """Refit each cohort to its nearest rows; the band at the edge counts only in part."""
     moments = _moments(len(floors))
     band = F.floor(_BANDS_PER_DOUBLING * F.log2(1 + squared_distance(len(floors)))).alias("band")
-    bands = _summed(skew_join(rows, estimates, ["cohort"]), ["cohort", band], moments)
-    cohort = Window.partitionBy("cohort")
+    bands = _summed(skew_join(rows, estimates, ["cohort"]), [*_ESTIMATE, band], moments)
+    cohort = Window.partitionBy(*_ESTIMATE)
     nearer = F.sum("n").over(cohort.orderBy("band")) - F.col("n")
     part = F.least((support * F.sum("n").over(cohort) - nearer) / F.col("n"), F.lit(1.0))
     nearest = bands.withColumn("part", part).where(F.col("part") > 0)
-    totals = _summed(nearest, ["cohort"], {name: f"part * {name}" for name in moments})
+    totals = _summed(nearest, _ESTIMATE, {name: f"part * {name}" for name in moments})
     return _from_moments(totals, floors, support)
 
 
@@ -159,7 +172,7 @@ def _reweight(rows: DataFrame, estimates: DataFrame, floors: Sequence[float]) ->
     size = len(floors)
     is_near = squared_distance(size) <= chi_square_quantile(REWEIGHTING_LEVEL, size)
     near = skew_join(rows, estimates, ["cohort"]).where(is_near)
-    return _from_moments(_summed(near, ["cohort"], _moments(size)), floors, REWEIGHTING_LEVEL)
+    return _from_moments(_summed(near, _ESTIMATE, _moments(size)), floors, REWEIGHTING_LEVEL)
 
 
 def _has_settled(before: DataFrame, after: DataFrame, tolerance: float) -> bool:
@@ -178,13 +191,17 @@ def robust_estimates(
     """The `center`, row-major `precision` and `log_determinant` of each `cohort` of `vector`s.
 
     Every row takes part in every step, so pass stored rows. `floors` gives the least standard
-    deviation of each feature. Up to 1 - `support` of a cohort may be outliers of any kind. The
-    steps end when no log determinant falls by more than `tolerance`.
+    deviation of each feature. Up to 1 - `support` of a cohort may be outliers. The steps end when
+    no log determinant falls by more than `tolerance`. As with any such search, the minimum found
+    need not be the global one.
     """
     with temporary_stages(rows.sparkSession) as store:
-        estimates = store(_median_start(rows, floors))
+        starts = _median_start(rows, floors).union(_random_starts(rows, floors, RANDOM_STARTS))
+        for _ in range(2):
+            starts = _concentrate(rows, store(starts), floors, support)
+        estimates = store(first_per_group(starts, ["cohort"], ["log_determinant", "start"]))
         for _ in range(max_steps):
             before, estimates = estimates, store(_concentrate(rows, estimates, floors, support))
             if _has_settled(before, estimates, tolerance):
                 break
-        return stage(_reweight(rows, estimates, floors))
+        return stage(_reweight(rows, estimates, floors).drop("start"))
