@@ -10,6 +10,7 @@ from opslake.operators.constraints import ColumnRule
 from opslake.operators.layout import first_rows, table_disorder
 from opslake.operators.row_changes import Delete, Statement, Update
 from opslake.plans import bulk, compaction, edits, integrity
+from opslake.plans.text_loading import TextLoad
 from opslake.sources.delimited import Separators
 from opslake.sources.jdbc import Connection
 from opslake.sources.literals import literal_rows
@@ -139,3 +140,11 @@ def unused_folders(spark: SparkSession, table_dir: str, keep_versions: int = 2)
     """List the folders of a table that only its older versions need."""
     folders = Table(spark, table_dir).unused_folders(keep_versions)
     return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+
+
+def load_text_exports(spark: SparkSession, folder: str, traces: str, events: str) -> DataFrame:
+    """Load CSV trace files and files of one XML event per line into tables, and list each record.
+
+    `traces` and `events` are folders or wildcards. Lines that are not well-formed are set aside.
+    """
+    return TextLoad(spark, folder).load(traces, events)
