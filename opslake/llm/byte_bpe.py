@@ -7,7 +7,6 @@ leftmost among equals, which is the order that the ranks prescribe. Nothing is t
 
 import base64
 import struct
-from array import array
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -17,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslake.llm import batches
-from opslake.llm.word_memo import WordMemo
+from opslake.llm.word_memo import WordMemo, word_by_word
 
 # The pre-tokens of the public byte-level vocabularies; merges never cross their bounds.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # U+0100 to U+01FF are all letters, so sentencepiece gives none of them a meaning of its own.
 _BYTE_TO_CHARACTER = {byte: 0x100 + byte for byte in range(256)}
 _CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.items()}
+_SLICE_IDS = 512 * 1024
 
 # Field numbers and enum values of the sentencepiece model format.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
@@ -82,27 +82,34 @@ def serialise_model(tokens: Sequence[bytes]) -> bytes:
     )
 
 
-def word_encoder(model: bytes) -> WordMemo:
-    """Gives the ids of texts, as 32-bit integers, under a model from `serialise_model`."""
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    pre_tokens, unknown = regex.compile(SPLIT_PATTERN).findall, processor.unk_id()
+class Codec:
+    """Encodes and decodes Arrow arrays under a model from `serialise_model`."""
 
-    def encode(word: str) -> bytes:
-        ids = array("i")
-        for pre_token in pre_tokens(word):
+    def __init__(self, model: bytes):
+        self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        pieces = [self._processor.id_to_piece(rank) for rank in range(self._processor.unk_id())]
+        self._ranks = {piece: rank for rank, piece in enumerate(pieces)}
+        self._tokens = pa.array(map(_as_token, pieces), pa.large_binary())
+        self._pre_tokens = regex.compile(SPLIT_PATTERN).findall
+        self._memo = WordMemo(word_by_word(self._encode_word))
+
+    def _encode_word(self, word: str) -> list[int]:
+        ids = []
+        for pre_token in self._pre_tokens(word):
             piece = _as_piece(pre_token.encode())
             # A pre-token that is in the vocabulary stands as it is, even if no merges lead to it.
-            whole = processor.piece_to_id(piece)
-            ids.extend(processor.encode(piece) if whole == unknown else [whole])
-        return ids.tobytes()
-
-    return WordMemo(encode)
+            ids += [self._ranks[piece]] if piece in self._ranks else self._processor.encode(piece)
+        return ids
 
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """A list of ids for each non-null text."""
+        return batches.list_array(*self._memo.apply(texts))
 
-def _token_table(model: bytes) -> pa.Array:
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    pieces = map(processor.id_to_piece, range(processor.unk_id()))
-    return pa.array(map(_as_token, pieces), pa.large_binary())
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes for each list of ids."""
+        data, token_bounds = batches.flat_bytes(self._tokens.take(lists.flatten()))
+        list_bounds = batches.bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+        return batches.binary_array(data, token_bounds[list_bounds])
 
 
 def with_token_ids(rows: DataFrame, model: bytes, text: str = "text") -> DataFrame:
@@ -111,12 +118,8 @@ def with_token_ids(rows: DataFrame, model: bytes, text: str = "text") -> DataFra
     A null or empty text has no ids. Rows are encoded one by one, without a shuffle, so repeated
     rows stay. Other columns pass through, except that one named `ids` is replaced.
     """
-    encoder = batches.per_worker(rows.sparkSession, word_encoder, model)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        return batches.list_array(*encoder().apply(texts, "int32"))
-
-    encoded = batches.sliced_udf(encode, "array<int>")
+    codec = batches.per_worker(rows.sparkSession, Codec, model)
+    encoded = batches.sliced_udf(lambda texts: codec().encode(texts), "array<int>")
     return rows.withColumn("ids", encoded(batches.whole_text(text)))
 
 
@@ -126,12 +129,18 @@ def with_decoded_bytes(rows: DataFrame, model: bytes, ids: str = "ids") -> DataF
     A null list and a null id stand for no bytes, and an id outside the vocabulary fails the job.
     Other columns pass through, except that one named `decoded` is replaced.
     """
-    tokens = batches.per_worker(rows.sparkSession, _token_table, model)
+    codec = batches.per_worker(rows.sparkSession, Codec, model)
+    decoded = batches.sliced_udf(lambda lists: codec().decode(lists), "binary", _SLICE_IDS)
+    return rows.withColumn("decoded", decoded(F.col(ids)))
 
-    def decode(lists: pa.Array) -> pa.Array:
-        data, token_bounds = batches.flat_bytes(tokens().take(lists.flatten()))
-        list_bounds = batches.bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-        return batches.binary_array(data, token_bounds[list_bounds])
 
-    decoded = batches.sliced_udf(decode, "binary", batches.SLICE_SIZE // 4)
-    return rows.withColumn("decoded", decoded(F.col(ids)))
+def with_round_trip(rows: DataFrame, model: bytes, text: str = "text") -> DataFrame:
+    """`with_token_ids` and then `with_decoded_bytes`, in one worker per task instead of two."""
+    codec = batches.per_worker(rows.sparkSession, Codec, model)
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = codec().encode(texts)
+        return pa.StructArray.from_arrays([ids, codec().decode(ids)], ["ids", "decoded"])
+
+    both = batches.sliced_udf(both_ways, "ids array<int>, decoded binary")(batches.whole_text(text))
+    return rows.withColumns({name: both[name] for name in ("ids", "decoded")})

@@ -64,8 +64,7 @@ def document_quality(spark: SparkSession, data_dir: str, level: float = quality.
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, ranks: str = BYTE_RANKS) -> DataFrame:
     """Encode and decode every document, giving digests by which both steps can be audited."""
     model = byte_bpe.serialise_model(byte_bpe.ranked_tokens(tokenizer_file(ranks)))
-    encoded = byte_bpe.with_token_ids(read_documents(spark, data_dir), model)
-    return byte_bpe.with_decoded_bytes(encoded.select("doc_id", "ids"), model).select(
+    return byte_bpe.with_round_trip(read_documents(spark, data_dir), model).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

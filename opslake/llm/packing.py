@@ -6,7 +6,6 @@ evolve in separate tasks, and between epochs each sends its best packing to the
 """
 
 import math
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,11 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from opslake.llm import batches
 from opslake.llm.bin_evolution import Island
-from opslake.llm.word_memo import ASCII_SPACE, WordMemo
+from opslake.llm.tokenizing import word_encoder
 from opslake.operators.ordered import number_rows
 from opslake.sources.workspace import stage, temporary_stages
 
@@ -41,22 +39,6 @@ class Evolution:
     seed: int = 0
 
 
-def word_encoder(tokenizer_json: str) -> WordMemo:
-    """Gives the ids of texts, as unsigned 32-bit integers and without special tokens."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: str) -> bytes:
-        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    # A tokenizer that marks the start of a text, or joins words to what follows, gets whole texts.
-    def splits_at(space: str) -> bool:
-        return all(encode(f"{end}{space}b") == encode(end) + encode(f"{space}b") for end in "a1.;")
-
-    return WordMemo(encode, bytes(code for code in ASCII_SPACE if splits_at(chr(code))))
-
-
 def cut_pieces(
     documents: DataFrame,
     tokenizer_json: str,
@@ -75,7 +57,7 @@ def cut_pieces(
     schema = batches.arrow_schema(PIECE_SCHEMA)
 
     def pieces_of(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, bounds = encoder().apply(batch["text"], "uint32")
+        ids, bounds = encoder().apply(batch["text"])
         ids, totals = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
         counts = -(-totals // capacity)
         owners = np.repeat(np.arange(len(totals)), counts)

@@ -2,15 +2,16 @@
 
 An Aho-Corasick automaton reports every vocabulary piece in a text. The Viterbi recursion over
 those matches keeps only the best score and its number of pieces at each position, so it needs no
-back pointers. The rules are those of sentencepiece's unigram encoder:
+back pointers. The rules are those of the unigram encoders of sentencepiece and `tokenizers`:
 
 - Among paths of equal score the one whose last piece is longest wins.
 - A character that is no piece by itself can be passed as unknown, for the lowest score less 10.
 - An unknown character counts as its UTF-8 bytes if the vocabulary has byte pieces. Otherwise each
   run of them counts as one token.
-"""
 
-import struct
+Scores are added in double precision, as in `tokenizers`. Sentencepiece uses single precision, and
+so misses the best path under a vocabulary that holds a huge score such as -1e9.
+"""
 
 import ahocorasick
 import numpy as np
@@ -19,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from opslake.llm import batches
-from opslake.llm.word_memo import ASCII_SPACE, WordMemo
+from opslake.llm.word_memo import PUNCTUATION, SPACES, WordMemo, word_by_word
 
 UNKNOWN_PENALTY = 10.0
 _SPACE_MARK = "▁"
@@ -43,20 +44,20 @@ class UnigramCounter:
         for piece, score in self._scores.items():
             self._automaton.add_word(piece, (len(piece), score))
         self._automaton.make_automaton()
-        self._memo = WordMemo(lambda word: struct.pack("q", self._count(word)), self._separators())
+        self._memo = WordMemo(word_by_word(lambda word: [self._count(word)]), self._separators())
 
-    def _separators(self) -> bytes:
-        """The white space that no piece, nor a run of unknowns, joins to the word before it."""
+    def _separators(self) -> str:
+        """The characters that no piece, nor a run of unknowns, joins to the word before them."""
         joined = {
             after
             for piece in self._scores
             for before, after in zip(piece, piece[1:])
-            if before > " "
+            if before.isalpha() or (before > " " and after in SPACES)
         }
-        return bytes(
-            code
-            for code in ASCII_SPACE
-            if chr(code) not in joined and (self._has_bytes or chr(code) in self._scores)
+        return "".join(
+            character
+            for character in SPACES + PUNCTUATION
+            if character not in joined and (self._has_bytes or character in self._scores)
         )
 
     def _count(self, text: str) -> int:
@@ -84,17 +85,16 @@ class UnigramCounter:
         """The number of tokens of each text, after the model's own normalisation."""
         normalised = map(self._processor.normalize, texts.to_pylist())
         spaced = pa.array([text.replace(_SPACE_MARK, " ") for text in normalised], pa.string())
-        counts, bounds = self._memo.apply(spaced, "int64")
+        counts, bounds = self._memo.apply(spaced)
         return np.diff(batches.bounds_of(counts)[bounds])
 
 
 def with_token_counts(rows: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """Add `n_tokens`, the unigram tokens of the whole text under a serialised sentencepiece model.
 
-    The model's pieces and scores are taken as a unigram vocabulary whatever its type, and scores
-    are added in double precision. A null or empty text has 0 tokens. Rows are counted one by one,
-    without a shuffle, so repeated rows stay. Other columns pass through, except that one named
-    `n_tokens` is replaced.
+    The model's pieces and scores are taken as a unigram vocabulary whatever its type. A null or
+    empty text has 0 tokens. Rows are counted one by one, without a shuffle, so repeated rows stay.
+    Other columns pass through, except that one named `n_tokens` is replaced.
     """
     counter = batches.per_worker(rows.sparkSession, UnigramCounter, model)
     counted = batches.sliced_udf(lambda texts: pa.array(counter().count(texts)), "bigint")

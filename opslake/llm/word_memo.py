@@ -1,63 +1,107 @@
 """Tokenize each distinct word once instead of each time that it occurs.
 
-No tokenizer used here lets a token reach from a word into the white space after it. Texts can
+Tokenizers let no token reach from a word into the white space or punctuation after it. Texts can
 therefore be cut at those places, and the results for the parts be laid end to end.
 """
 
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-from opslake.llm.batches import binary_array, flat_bytes
+from opslake.llm import batches
 
-ASCII_SPACE = b" \t\n\v\f\r"
-MEMO_BYTES = 64 * 1024 * 1024
-_BYTES_PER_ENTRY = 120
+SPACES = " \t\n\v\f\r"
+PUNCTUATION = string.punctuation
+SLOT_BITS = 21
+_KEY_BYTES = 24
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+_KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 0xFF).view(np.uint64)
 
+# Gives the numbers for all the words end to end, and how many belong to each.
+Converter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray, separators: bytes) -> np.ndarray:
-    """Cut between texts, and before each separator that surely follows no white space."""
-    low = np.flatnonzero(data <= 0x20)
-    last, second, third = (data.take(low - back, mode="clip") for back in (1, 2, 3))
+
+def word_by_word(convert: Callable[[str], Sequence[int]]) -> Converter:
+    """The converter that calls a function for each word."""
+
+    def convert_all(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        results = list(map(convert, words.to_numpy(zero_copy_only=False)))
+        numbers = np.fromiter(chain.from_iterable(results), np.int32)
+        return numbers, np.fromiter(map(len, results), np.int64)
+
+    return convert_all
+
+
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray, is_separator: np.ndarray) -> np.ndarray:
+    """Cut between texts, before a space that follows none, and before a mark after A to Z."""
+    places = np.flatnonzero(is_separator.take(data))
+    last, second, third = (data.take(places - back, mode="clip") for back in (1, 2, 3))
     # In UTF-8, all white space beyond ASCII starts with one of C2, E1, E2 and E3.
     after_word = (last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    after_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[low[after_word & np.isin(data[low], list(separators))]] = True
+    is_bound[places] = after_letter | (after_word & (data.take(places) <= 0x20))
     is_bound[text_bounds] = True
     return np.flatnonzero(is_bound)
 
 
+def _keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each word as three integers: its bytes, padded with zeros, and its length in the last one."""
+    padded = np.concatenate((data, np.zeros(_KEY_BYTES, np.uint8)))
+    windows = np.ndarray(len(data), f"V{_KEY_BYTES}", padded, strides=(1,))
+    lengths = np.minimum(lengths, _KEY_BYTES)
+    keys = windows[starts].view(np.uint64).reshape(-1, 3) & _KEY_MASKS.take(lengths, axis=0)
+    keys.view(np.uint8)[:, -1] = lengths
+    return keys
+
+
 class WordMemo:
-    """Applies `convert` to words, each with the white space before it, and remembers the results.
+    """Converts words, each with the separator before it, and remembers the results.
 
-    The memo starts afresh once it holds `capacity` bytes, which costs time but changes no result.
+    The memo is a table of a fixed size in which a word has one possible slot, so a whole slice of
+    words is looked up at once. A word that has been pushed out, or is too long for a key, is simply
+    converted again.
     """
 
     def __init__(
-        self,
-        convert: Callable[[str], bytes],
-        separators: bytes = ASCII_SPACE,
-        capacity: int = MEMO_BYTES,
+        self, convert: Converter, separators: str = SPACES + PUNCTUATION, slot_bits: int = SLOT_BITS
     ):
-        self._convert, self._separators, self._capacity = convert, separators, capacity
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
-
-    def _learn(self, word: bytes) -> bytes:
-        if self._size > self._capacity:
-            self._known, self._size = {}, 0
-        result = self._known[word] = self._convert(word.decode())
-        self._size += len(word) + len(result) + _BYTES_PER_ENTRY
-        return result
-
-    def apply(self, texts: pa.Array, dtype: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
-        """The results for all words end to end, read as `dtype`, and the bounds of each text."""
-        data, text_bounds = flat_bytes(texts)
-        word_bounds = _word_bounds(data, text_bounds, self._separators)
-        words = binary_array(data, word_bounds).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        results = [self._known.get(word) or self._learn(word) for word in distinct]
-        joined, bounds = flat_bytes(pa.array(results, pa.large_binary()).take(words.indices))
-        values = joined.view(dtype)
-        return values, bounds[np.searchsorted(word_bounds, text_bounds)] // values.itemsize
+        self._convert, self._shift = convert, np.uint64(64 - slot_bits)
+        self._is_separator = np.isin(np.arange(256), list(separators.encode()))
+        # A row holds a key, and the start and size of its result among the numbers.
+        self._table = np.zeros((1 << slot_bits, 4), np.uint64)
+        self._numbers, self._used = np.empty(5 << slot_bits, np.int32), 0
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        coded = words.dictionary_encode()
+        numbers, sizes = self._convert(coded.dictionary.cast(pa.string()))
+        bounds = self._used + batches.bounds_of(sizes)
+        if bounds[-1] > len(self._numbers):
+            self._numbers = np.resize(self._numbers, bounds[-1])
+        self._numbers[self._used : bounds[-1]], self._used = numbers, bounds[-1]
+        return (bounds[:-1] << 32 | sizes)[coded.indices.to_numpy()]
+
+    def apply(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The 32-bit numbers for all words of non-null texts end to end, and each text's bounds."""
+        if self._used > 4 * len(self._table):
+            self._table[:], self._used = 0, 0
+        data, text_bounds = batches.flat_bytes(texts)
+        bounds = _word_bounds(data, text_bounds, self._is_separator)
+        lengths = np.diff(bounds)
+        keys = _keys(data, bounds[:-1], lengths)
+        slots = (keys @ _MIXERS >> self._shift).view(np.int64)
+        rows = self._table.take(slots, axis=0)
+        is_new = lengths >= _KEY_BYTES
+        for stored, wanted in zip(rows.T, keys.T):
+            is_new |= stored != wanted
+        if len(new := np.flatnonzero(is_new)):
+            rows[new, :3] = keys[new]
+            rows[new, 3] = self._learn(batches.binary_array(data, bounds).take(new))
+            self._table[slots[new]] = rows[new]
+        places = rows[:, 3].astype(np.int64)
+        sizes = places & 0xFFFFFFFF
+        numbers = self._numbers.take(batches.ranges(places >> 32, sizes))
+        return numbers, batches.bounds_of(sizes)[np.searchsorted(bounds, text_bounds)]
