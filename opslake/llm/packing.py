@@ -22,6 +22,7 @@ from opslake.sources.workspace import stage, temporary_stages
 
 CAPACITY = 2048
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+_ISLANDS_PER_TASK = 32
 _ISLAND_SCHEMA = (
     "shard bigint, island int, lengths array<int>, population array<array<int>>, cost double"
 )
@@ -96,13 +97,14 @@ def _evolved(islands: DataFrame, capacity: int, evolution: Evolution, epoch: int
     return islands.mapInArrow(evolve, _ISLAND_SCHEMA)
 
 
-def _migrated(islands: DataFrame, island_count: int) -> DataFrame:
+def _migrated(islands: DataFrame, ring_size: int, tasks: int) -> DataFrame:
     """Add to each island's population the best packing of the island before it."""
     elites = islands.withColumns(
-        {"island": (F.col("island") + 1) % island_count, "population": F.slice("population", 1, 1)}
+        {"island": (F.col("island") + 1) % ring_size, "population": F.slice("population", 1, 1)}
     )
     return (
         islands.unionByName(elites)
+        .repartition(tasks, "shard", "island")
         .groupBy("shard", "island")
         .agg(
             F.first("lengths").alias("lengths"),
@@ -139,15 +141,19 @@ def _plan(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
             .agg(in_order.alias("items"))
             .selectExpr("shard", "items.row AS rows", "items.length AS lengths")
         )
+        # Islands are small but costly, so their size must not decide how many share a task.
+        island_count = shard_count * evolution.islands
+        cores = items.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(island_count, cores), island_count // _ISLANDS_PER_TASK)
         islands = shards.select(
             "shard",
             F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1))).alias("island"),
             "lengths",
             F.array().cast("array<array<int>>").alias("population"),
-        ).repartition("shard", "island")
+        ).repartition(tasks, "shard", "island")
         islands = store(_evolved(islands, capacity, evolution, epoch=0))
         for epoch in range(1, evolution.epochs):
-            mixed = _migrated(islands, evolution.islands)
+            mixed = _migrated(islands, evolution.islands, tasks)
             islands = store(_evolved(mixed, capacity, evolution, epoch))
         best = F.min_by(F.col("population")[0], F.struct("cost", "island"))
         winners = islands.groupBy("shard").agg(best.alias("packing"))
