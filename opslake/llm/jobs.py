@@ -1,9 +1,22 @@
 """Ready-made jobs over a data folder with the tables `documents` and `pages`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.llm import byte_bpe, jaccard_join, language_id, packing, quality, token_counts, warc
+from opslake.llm import (
+    byte_bpe,
+    fingerprints,
+    html_extraction,
+    jaccard_join,
+    language_id,
+    packing,
+    quality,
+    token_counts,
+    url_filter,
+    warc,
+)
 from opslake.llm.corpus import read_documents, read_pages, tokenizer_file
 from opslake.sources.workspace import work_folder
 
@@ -12,6 +25,29 @@ BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 
 
+def main_texts(spark: SparkSession, data_dir: str, labelled: str) -> DataFrame:
+    """Extract each page's article, learning how from Parquet files of `html` and `main_text`."""
+    model = html_extraction.train_extractor(spark.read.parquet(labelled))
+    return html_extraction.with_main_text(read_pages(spark, data_dir), model).drop("html")
+
+
+def filtered_urls(
+    spark: SparkSession, data_dir: str, blocklist: str, rules: Sequence[Sequence[str]] = ()
+) -> DataFrame:
+    """Judge each page by rules of [verdict, host, path], and by text files of blocked URLs."""
+    listed = url_filter.build_blocklist(spark.read.text(blocklist), url="value")
+    site_rules = [url_filter.SiteRule(*rule) for rule in rules]
+    return url_filter.judge_urls(read_pages(spark, data_dir).drop("html"), listed, site_rules)
+
+
+def document_fingerprints(
+    spark: SparkSession, data_dir: str, size: int = fingerprints.SIGNATURE_SIZE
+) -> DataFrame:
+    """Give each document a short signature by which later versions can be compared with it."""
+    signed = fingerprints.with_fingerprints(read_documents(spark, data_dir), size=size)
+    return signed.select("doc_id", "fingerprint")
+
+
 def unigram_token_counts(
     spark: SparkSession, data_dir: str, vocabulary: str = UNIGRAM_VOCABULARY
 ) -> DataFrame:
