@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.llm import batches
+from opslake.llm.bloom import BloomFilter
 from opslake.llm.components import component_roots
 from opslake.llm.set_relations import Family, link_summary, probe_lists
 from opslake.llm.shingles import shingle_sets
@@ -130,7 +131,10 @@ def _ordered_sets(texts: DataFrame, contenders: DataFrame, width: int, store: St
         lambda texts: pa.array(shingle_sets(texts, width), pa.list_(pa.int64())), "array<bigint>"
     )
     key = ["set_id", "variant"]
-    chosen = texts.withColumnRenamed("doc_id", "set_id").join(contenders, key, "semi")
+    # The filter spares most other texts the shuffle into the join.
+    bloom = BloomFilter.of(contenders, "set_id", store=store)
+    probed = bloom.with_possible_hit(texts.withColumnRenamed("doc_id", "set_id"))
+    chosen = probed.where("possible_hit").join(contenders, key, "semi")
     sets = store(chosen.dropDuplicates(key).select("set_id", as_lists("text").alias("shingles")))
     postings = sets.select("set_id", F.explode("shingles").alias("shingle"))
     frequencies = store(postings.groupBy("shingle").count().where(F.col("count") > 1))
