@@ -71,24 +71,26 @@ def _shared_counts(texts: DataFrame, width: int, bucket_count: int) -> DataFrame
                 sets = shingle_sets(batch["text"][rows], width)
                 yield _dealt(batch["doc_id"][rows].to_numpy(), sets, bucket_count)
 
-    def count_shared(bucket: pa.Table) -> pa.Table:
-        marks, owners, repeated, sharers, counts = (
-            pc.list_flatten(bucket[name]).to_numpy() for name in bucket.column_names[1:]
-        )
+    def reply(bucket: pa.Table) -> pa.Table:
+        marks, owners, repeated, sharers, counts = _opened(bucket)
         order = np.argsort(everything := np.concatenate((marks, repeated)))
         shared = order[~_stands_alone(everything[order])]
         found = owners[shared[shared < len(marks)]]
-        ids, places = np.unique(np.concatenate((found, sharers)), return_inverse=True)
-        totals = np.bincount(places, np.concatenate((np.ones(len(found)), counts)))
-        return pa.table({"set_id": ids, "shared": totals.astype(np.int64)})
+        ids, totals = _totals(np.append(found, sharers), np.append(np.ones_like(found), counts))
+        return pa.table(_parcels(bucket_count, (_spread(ids), {"ids": ids, "counts": totals})))
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        return pa.table(list(_totals(*_opened(bucket))), ["set_id", "shared"])
 
     dealt = texts.select("doc_id", "text").mapInArrow(
         deal,
         "bucket bigint, marks array<int>, owners array<bigint>, repeated array<int>, "
         "sharers array<bigint>, counts array<bigint>",
     )
-    counted = dealt.groupBy("bucket").applyInArrow(count_shared, "set_id bigint, shared bigint")
-    return counted.groupBy("set_id").agg(F.sum("shared").alias("shared"))
+    replies = dealt.groupBy("bucket").applyInArrow(
+        reply, "bucket bigint, ids array<bigint>, counts array<bigint>"
+    )
+    return replies.groupBy("bucket").applyInArrow(add_up, "set_id bigint, shared bigint")
 
 
 def _stands_alone(ordered: np.ndarray) -> np.ndarray:
@@ -96,6 +98,32 @@ def _stands_alone(ordered: np.ndarray) -> np.ndarray:
     return opens & np.roll(opens, -1)
 
 
+def _spread(ids: np.ndarray) -> np.ndarray:
+    return ids * 0x9E3779B1 >> 16
+
+
+def _totals(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, places = np.unique(ids, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)
+
+
+def _parcels(bucket_count: int, *mail: tuple[np.ndarray, dict[str, np.ndarray]]) -> pa.RecordBatch:
+    """One row per `bucket`, with a list of the entries of each column whose key leads there."""
+    address_type = np.min_scalar_type(bucket_count)
+    addresses = [(keys % bucket_count).astype(address_type) for keys, _ in mail]
+    buckets = np.unique(np.concatenate(addresses))
+    parcels = {"bucket": buckets.astype(np.int64)}
+    for address, (_, columns) in zip(addresses, mail):
+        order = np.argsort(address, kind="stable")
+        bounds = np.append(np.searchsorted(address[order], buckets), len(order))
+        parcels |= {name: batches.list_array(one[order], bounds) for name, one in columns.items()}
+    return pa.record_batch(parcels)
+
+
+def _opened(bucket: pa.Table) -> list[np.ndarray]:
+    return [pc.list_flatten(lists).to_numpy() for lists in bucket.drop_columns("bucket").columns]
+
+
 def _dealt(ids: np.ndarray, sets: Sequence[np.ndarray], bucket_count: int) -> pa.RecordBatch:
     """What a slice of documents has to tell each bucket.
 
@@ -109,20 +137,12 @@ def _dealt(ids: np.ndarray, sets: Sequence[np.ndarray], bucket_count: int) -> pa
     is_single[order] = _stands_alone(shingles[order])
     single, repeated = shingles[is_single], np.unique(shingles[~is_single])
     sharers, counts = np.unique(owners[~is_single], return_counts=True)
-    messages = [
+    return _parcels(
+        bucket_count,
         (single >> 32, {"marks": single.astype(np.int32), "owners": owners[is_single]}),
         (repeated >> 32, {"repeated": repeated.astype(np.int32)}),
-        (sharers * 0x9E3779B1 >> 16, {"sharers": sharers, "counts": counts}),
-    ]
-    address_type = np.min_scalar_type(bucket_count)
-    addresses = [(key % bucket_count).astype(address_type) for key, _ in messages]
-    buckets = np.unique(np.concatenate(addresses))
-    columns = {"bucket": buckets.astype(np.int64)}
-    for address, (_, lists) in zip(addresses, messages):
-        order = np.argsort(address, kind="stable")
-        bounds = np.append(np.searchsorted(address[order], buckets), len(order))
-        columns |= {name: batches.list_array(one[order], bounds) for name, one in lists.items()}
-    return pa.record_batch(columns)
+        (_spread(sharers), {"sharers": sharers, "counts": counts}),
+    )
 
 
 def _ordered_sets(texts: DataFrame, contenders: DataFrame, width: int, store: Stager) -> DataFrame:
