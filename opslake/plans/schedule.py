@@ -17,6 +17,7 @@ from opslake.operators.statistics import text_bytes
 from opslake.plans.backups import DIFFERENTIAL, FULL, LOG, BackupStore
 from opslake.plans.integrity import check_table
 from opslake.plans.recovery import LOG_BACKUP_INTERVAL, TableRecovery
+from opslake.sources.literals import literal_rows
 from opslake.sources.tables import Table
 
 RESTORE = "RESTORE"
@@ -116,16 +117,18 @@ class BackupSchedule:
             labels = {"kind": F.lit(kind), "as_of": as_of, "is_record": F.lit(1)}
             return rows.withColumns(labels).select(*labels, *self._rows.columns)
 
-        recovery, step = self.recovery, timetable.log_every
-        log_times = plus_micros(moment(end), -F.col("id") * (step // timedelta(microseconds=1)))
-        planned = self._rows.sparkSession.range((end - timetable.last_log_backup(start)) // step)
-        parts = [
-            records(self.restored.read(), RESTORE, moment(end)),
-            planned.select(F.lit(LOG).alias("kind"), log_times.alias("as_of")),
-        ]
+        spark, recovery, step = self._rows.sparkSession, self.recovery, timetable.log_every
+        held = {(RESTORE, end): self.restored.read()}
         for kind, read in ((FULL, recovery.read), (DIFFERENTIAL, recovery.differences)):
-            sets = recovery.store.sets(kind)
-            parts += [records(read(backup), kind, moment(backup.until)) for backup in sets]
+            held |= {(kind, backup.until): read(backup) for backup in recovery.store.sets(kind)}
+        parts = [records(rows, kind, moment(as_of)) for (kind, as_of), rows in held.items()]
+        # These rows are no records, but have every backup listed even if it is empty.
+        named = [(kind, as_of.isoformat()) for kind, as_of in held]
+        labels = literal_rows(spark, named, "kind string, as_of string")
+        parts.append(labels.withColumn("as_of", F.col("as_of").cast("timestamp_ntz")))
+        log_times = plus_micros(moment(end), -F.col("id") * (step // timedelta(microseconds=1)))
+        log_backups = spark.range((end - timetable.last_log_backup(start)) // step)
+        parts.append(log_backups.select(F.lit(LOG).alias("kind"), log_times.alias("as_of")))
         if recovery.backed_up_until():
             logged = recovery.backed_up_log().where(changes.is_change())
             parts.append(records(logged, LOG, F.col("backup_time")))
