@@ -7,6 +7,8 @@ Each writes under `work_dir`, by default a new folder in the cluster's shared sp
 from collections.abc import Mapping, Sequence
 from datetime import time, timedelta
 from functools import reduce
+from itertools import count
+from string import ascii_lowercase
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,24 +99,21 @@ def bulk_query_export(
 def bulk_update_delete(
     spark: SparkSession,
     data_dir: str,
+    work_dir: str | None = None,
     new_names: Mapping[str, str] = RENAMED_FAMILIES,
     renamed_ids: Sequence[int] = (29_740_284, 31_630_639),
     range_name: str = "RENAMED_D",
     deleted_ids: Sequence[int] = (34_546_957, 39_549_000),
-    work_dir: str | None = None,
 ) -> DataFrame:
     """Rename families and a range of ids, delete another range, and store the result.
 
     All statements run in one pass. The stored version notes how many rows each one affected.
     """
     people_id = F.col("people_id")
-    statements = {
-        f"rename_{old.lower()}": Update({"lname": new}, is_any_of("lname", old))
-        for old, new in new_names.items()
-    } | {
-        "rename_range": Update({"lname": range_name}, people_id.between(*renamed_ids)),
-        "delete_range": Delete(people_id.between(*deleted_ids)),
-    }
+    updates = [Update({"lname": new}, is_any_of("lname", old)) for old, new in new_names.items()]
+    updates.append(Update({"lname": range_name}, people_id.between(*renamed_ids)))
+    names = (f"rename_{letter * times}" for times in count(1) for letter in ascii_lowercase)
+    statements = dict(zip(names, updates), delete_range=Delete(people_id.between(*deleted_ids)))
     table = Table(spark, f"{work_folder(spark, work_dir)}/people_edited")
     return table.read(edits.run_statements(read_export(spark, data_dir, PEOPLE), statements, table))
 
@@ -140,11 +139,11 @@ def identity_append(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def filler_table_load(
     spark: SparkSession,
     data_dir: str,
+    replace: bool = False,
+    work_dir: str | None = None,
     labels: Sequence[str] = ("first", "second"),
     padding: str = "PAD",
     width: int = 20,
-    replace: bool = False,
-    work_dir: str | None = None,
 ) -> DataFrame:
     """Fill a table from a template row per label, each repeated once for every row of people.
 
