@@ -70,8 +70,8 @@ def test_the_columns_read_from_text_are_those_that_the_trace_recorded(spark, usu
     assert labelled.where(F.sort_array(read) != F.sort_array(recorded)).count() == 0
 
 
-def advise(spark, workload, existing=(), **options):
-    columns = [dict(column_id=number, name=name) for number, name in enumerate("ABCDEF")]
+def advise(spark, workload, existing=(), names="ABCD", **options):
+    columns = [dict(column_id=number, name=name) for number, name in enumerate(names)]
     indexes = [
         dict(
             index_id=index_id,
@@ -123,7 +123,7 @@ def test_a_small_gain_earns_an_index_unless_a_floor_is_set(spark):
 
 def test_even_a_small_table_gets_as_many_indexes_as_it_needs(spark):
     workload = {f"SELECT 1 FROM t WHERE {name} = 1": 1000 for name in "BCDEF"}
-    advice = advise(spark, workload, existing=[(1, "A")])
+    advice = advise(spark, workload, existing=[(1, "A")], names="ABCDEF")
     assert [pick.key_columns for pick in advice] == [[name] for name in "BCDEF"]
 
 

@@ -18,6 +18,8 @@ from tests.background import run_cases
 from tests.comparison import assert_rows
 from tests.datasets import at, deliver, frame, people, record
 
+pytestmark = pytest.mark.slow
+
 BATCHES = 40
 ROWS = 20
 
