@@ -22,7 +22,9 @@ WINDOW = 5
 # Of normally distributed statistics, one vector in 100,000 would be rejected.
 LEVEL = 0.99999
 MIN_COHORT = 50
-_WORD = r"[^\x20\x09-\x0D]+"
+_NO_SPACE = r"[^ \t-\r]"
+_UNEVEN_SPACE = r"[ \t-\r](?:[ \t-\r]++|(?<! ))"
+_EACH_WINDOW = f"(?<![^ ])(?=({' '.join(['[^ ]++'] * WINDOW)}))[^ ]++ ?"
 
 # Each statistic, transformed towards a normal shape, with the least standard deviation that it is
 # given. The added constants draw a short text, whose ratios are noisy, towards ordinary prose.
@@ -37,32 +39,25 @@ FEATURES = {
 }
 
 
-def _repeated_words(words: Column) -> Column:
-    """The words covered by windows that occur at least twice.
+def _repeated_words(windows: Column) -> Column:
+    """The words covered by windows that occur at least twice; equal windows meet by sorting."""
 
-    Equal windows meet by sorting. That is spared for the many texts whose windows' hashes differ.
-    """
-    count = F.size(words) - WINDOW + 1
-    windows = F.arrays_zip(*(F.slice(words, 1 + step, count) for step in range(WINDOW)))
-
-    def placed(window: Column, start: Column) -> Column:
-        return F.struct(F.struct(F.xxhash64(window), window).alias("window"), start.alias("start"))
+    def repeated(in_order: Column) -> Column:
+        def of_pair(entry: Column, at: Column) -> Column:
+            following = F.get(in_order, at + 1)
+            is_twin = F.substring_index(entry, "\n", 1) == F.substring_index(following, "\n", 1)
+            return F.when(is_twin, F.array(entry, following))
 
-    def repeated_starts(in_order: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            before, after = (F.get(in_order, at + step)["window"] for step in (-1, 1))
-            return (entry["window"] == before) | (entry["window"] == after)
+        return F.flatten(F.array_compact(F.transform(in_order, of_pair)))
 
-        return F.filter(in_order, has_twin)["start"]
+    def covered_by(entry: Column) -> Column:
+        start = F.substring_index(entry, "\n", -1).cast("int")
+        return F.sequence(start, start + WINDOW - 1)
 
-    repeated = let(F.sort_array(F.transform(windows, placed)), repeated_starts)
-    covered = F.flatten(F.transform(repeated, lambda start: F.sequence(start, start + WINDOW - 1)))
-    hashes = F.array_distinct(F.transform(windows, lambda window: F.xxhash64(window)))
-    return (
-        F.when(count <= 1, 0)
-        .when(F.size(hashes) == count, 0)
-        .otherwise(F.size(F.array_distinct(covered)))
-    )
+    placed = F.transform(windows, lambda text, at: F.concat(text, F.lit("\n"), at.cast("string")))
+    covered = F.flatten(F.transform(let(F.sort_array(placed), repeated), covered_by))
+    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
+    return F.when(all_differ, 0).otherwise(F.size(F.array_distinct(covered)))
 
 
 def text_statistics(rows: DataFrame, text: ColumnOrName, *carried: ColumnOrName) -> DataFrame:
@@ -74,23 +69,25 @@ def text_statistics(rows: DataFrame, text: ColumnOrName, *carried: ColumnOrName)
     """
     whole = F.make_valid_utf8(F.coalesce(text, F.lit("")))
     texts = rows.select(F.struct(*carried).alias("carried"), whole.alias("text"))
-    words = F.regexp_extract_all("text", F.lit(_WORD), 0)
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
-    parts = with_evaluated(texts, "parts", F.struct(words.alias("words"), lines.alias("lines")))
-    words, lines = F.col("parts.words"), F.col("parts.lines")
+    spaced = F.trim(F.regexp_replace("text", _UNEVEN_SPACE, " "))
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_NO_SPACE))
+    windows = F.regexp_extract_all("spaced", F.lit(_EACH_WINDOW), 1)
+    texts = with_evaluated(texts, "spaced", spaced)
+    parts = texts.withColumns({"lines": lines, "windows": windows})
+    length, word_chars = F.length("spaced"), F.length(F.replace("spaced", F.lit(" ")))
 
-    def length_without(pattern: str) -> Column:
-        return F.length(F.regexp_replace("text", pattern, ""))
+    def occurrences(pattern: str) -> Column:
+        return F.regexp_count("spaced", F.lit(pattern))
 
     counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": length_without("[^#*$%&|<>]+"),
-        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(words),
-        "n_lines": F.size(lines),
-        "n_letters": length_without(r"[^\p{L}\p{M}]+"),
-        "n_capitals": length_without(r"\P{Lu}+"),
+        "n_words": length - word_chars + F.least(length, F.lit(1)),
+        "word_chars": word_chars,
+        "n_symbols": occurrences("[#*$%&|<>]"),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_repeat_words": _repeated_words(F.col("windows")),
+        "n_lines": F.size("lines"),
+        "n_letters": word_chars - occurrences(r"[^ a-z\p{L}\p{M}]"),
+        "n_capitals": occurrences(r"\p{Lu}"),
     }
     return parts.select(
         "carried.*", *(count.cast("bigint").alias(name) for name, count in counts.items())
