@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 
 TEXT = "#text"
@@ -51,8 +51,8 @@ class Node:
 class _TreeBuilder:
     def __init__(self):
         self.nodes = [Node(-1, 0, "body", "")]
-        self._open, self._open_tags = [0], Counter()
-        self._parts, self._attributes = [], ""
+        self._open, self._open_by_tag = [0], defaultdict(list)
+        self._parts, self._attributes = [], []
         self._link_chars, self._in_link, self._after_break = 0, False, False
 
     def text(self, written: str) -> None:
@@ -68,29 +68,30 @@ class _TreeBuilder:
     def end_text(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self._add(TEXT, self._attributes, text, min(self._link_chars, len(text)))
+                self._add(TEXT, "".join(self._attributes), text, min(self._link_chars, len(text)))
             self._parts, self._link_chars = [], 0
-        self._attributes = ""
+        self._attributes = []
 
     def _add(self, *facts) -> None:
         self.nodes.append(Node(self._open[-1], len(self._open), *facts))
 
     def _close(self, tag: str) -> None:
-        while self._open_tags[tag]:
+        while self._open_by_tag[tag]:
             innermost = self.nodes[self._open.pop()].tag
-            self._open_tags[innermost] -= 1
+            self._open_by_tag[innermost].pop()
             if innermost == tag:
                 return
 
+    def _innermost(self, tags: set[str]) -> int:
+        """The innermost open element with one of the tags, or else the root."""
+        return max(opened[-1] if (opened := self._open_by_tag[tag]) else 0 for tag in tags)
+
     def _close_implied(self, tag: str) -> None:
         if tag in _IMPLIED_ENDS:
             ended, fences = _IMPLIED_ENDS[tag]
-            for number in reversed(self._open):
-                around = self.nodes[number].tag
-                if around in ended:
-                    self._close(around)
-                if around in ended or around in fences:
-                    break
+            nearest = self._innermost(ended)
+            if nearest and nearest > self._innermost(fences):
+                self._close(self.nodes[nearest].tag)
         if tag != "button":
             self._close("p")
 
@@ -100,7 +101,7 @@ class _TreeBuilder:
             self._close_implied(tag)
             self._add(tag, attributes)
             self._open.append(len(self.nodes) - 1)
-            self._open_tags[tag] += 1
+            self._open_by_tag[tag].append(self._open[-1])
         elif tag == "hr" or (tag == "br" and self._after_break):
             self.end_text()
         elif tag == "br":
@@ -109,7 +110,7 @@ class _TreeBuilder:
         elif tag not in _VOID and tag not in ("html", "head", "body"):
             self._in_link |= tag == "a" and "href" in attributes.lower()
             if not self._parts:
-                self._attributes += attributes
+                self._attributes.append(attributes)
 
     def end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -124,7 +125,8 @@ def parse_page(page: str) -> list[Node]:
     """The nodes in page order, so a parent precedes its children; the first one is the root.
 
     Character references are decoded and white space is collapsed. One line break is a space, while
-    two in a row end a block. Scripts, styles, comments and the like leave no node.
+    two in a row end a block. Scripts, styles, comments and the like leave no node. The time taken
+    follows the page's length, however deeply it is nested.
     """
     tree, place = _TreeBuilder(), int(page.startswith("\N{BYTE ORDER MARK}"))
     while markup := _MARKUP.search(page, place):
