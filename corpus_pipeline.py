@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from opslake.llm import jaccard_join, language_id, packing, quality
 from opslake.llm.corpus import read_documents, tokenizer_file
 from opslake.llm.jobs import PACKING_TOKENIZER
-from opslake.sources.workspace import stage
+from opslake.sources.workspace import scratch_space
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -60,9 +60,18 @@ STAGES = [
 ]
 
 
+def _stored_result(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
+    """The result of the last of the stages. Once it is stored, all that led to it is removed."""
+    if not stages:
+        return read_documents(spark, sf_dir)
+    *earlier, (_, apply) = stages
+    with scratch_space(spark) as keep:
+        return keep(apply(spark, _stored_result(spark, sf_dir, earlier), sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
-    rows = read_documents(spark, sf_dir)
-    for _, apply in STAGES:
-        rows = stage(apply(spark, rows, sf_dir))
-    return rows
+    """Apply all stages to the documents of a data folder.
+
+    Shared storage holds at most two copies of the corpus at a time, and in the end only the result.
+    """
+    return _stored_result(spark, sf_dir, STAGES)

@@ -14,7 +14,7 @@ from opslake.functions import ColumnOrName, holds, let
 from opslake.llm.robust_covariance import chi_square_quantile, robust_estimates, squared_distance
 from opslake.operators.joins import skew_join
 from opslake.operators.nested import with_evaluated
-from opslake.sources.workspace import stage
+from opslake.sources.workspace import scratch_space, stage
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -108,6 +108,16 @@ def _judging_cohorts(passed: DataFrame, min_cohort: int) -> DataFrame:
     return usable.groupBy("cohorts").agg(F.min_by("cohort", "width").alias("cohort"))
 
 
+def _group_estimates(passed: DataFrame, min_cohort: int) -> DataFrame:
+    """For the `cohorts` of each group, the robust estimate of the `cohort` that judges it."""
+    with scratch_space(passed.sparkSession) as keep:
+        judging = stage(_judging_cohorts(passed, min_cohort))
+        members = passed.select(F.explode("cohorts").alias("cohort"), "vector")
+        members = stage(skew_join(members, judging.select("cohort"), ["cohort"], "semi"))
+        estimates = robust_estimates(members, floors=list(FEATURES.values()))
+        return keep(skew_join(judging, estimates, ["cohort"]))
+
+
 def judge_quality(
     documents: DataFrame,
     identity: Sequence[ColumnOrName] = ("doc_id",),
@@ -139,12 +149,7 @@ def judge_quality(
             "vector": F.array(*map(F.expr, FEATURES)),
         }
     )
-    passed = measured.where(~F.col("base_failed"))
-    judging = stage(_judging_cohorts(passed, min_cohort))
-    members = passed.select(F.explode("cohorts").alias("cohort"), "vector")
-    members = stage(skew_join(members, judging.select("cohort"), ["cohort"], "semi"))
-    estimates = robust_estimates(members, floors=list(FEATURES.values()))
-    estimates = stage(skew_join(judging, estimates, ["cohort"]))
+    estimates = _group_estimates(measured.where(~F.col("base_failed")), min_cohort)
 
     is_judged = ~F.col("base_failed") & F.col("cohort").isNotNull()
     squared = F.when(is_judged, squared_distance(len(FEATURES)))

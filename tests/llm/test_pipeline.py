@@ -30,6 +30,14 @@ def documents(spark):
     return spark.createDataFrame([(*row, None) for row in rows], DOCUMENTS.schema)
 
 
+@pytest.fixture
+def shared(monkeypatch, tmp_path):
+    """A shared folder that no other test has written to."""
+    folder = tmp_path / "shared"
+    monkeypatch.setattr("opslake.sources.workspace.shared_folder", lambda spark: str(folder))
+    return folder
+
+
 def test_each_stage_removes_what_it_is_for(spark, documents):
     clashing = ("score", "kept", "row", "component_id", "document", "length")
     rows = stage(documents.withColumns({name: F.lit("extra") for name in clashing}))
@@ -46,7 +54,24 @@ def test_each_stage_removes_what_it_is_for(spark, documents):
     assert (106, 5) in packed
 
 
-def test_an_empty_corpus_packs_nothing(spark, documents, tmp_path):
+def test_an_empty_corpus_leaves_only_an_empty_result(spark, documents, shared, tmp_path):
     documents.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.collect() == [] and "sequence_id" in packed.columns
+    assert len(list(shared.iterdir())) == 1
+
+
+def test_a_stage_finds_only_its_own_input_in_shared_storage(
+    spark, documents, shared, monkeypatch, tmp_path
+):
+    stored = []
+
+    def drop_first(spark, docs, sf_dir):
+        stored.append(len(list(shared.rglob("stage-*"))))
+        return stage(docs).where(F.col("doc_id") >= len(stored))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop_first", drop_first)] * 4)
+    documents.where("doc_id < 6").write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")) == [(4,), (5,)]
+    assert stored == [0, 1, 1, 1]
+    assert spark.read.parquet(f"{tmp_path}/documents.parquet").count() == 6
