@@ -14,14 +14,14 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from opslake.llm import batches
-from opslake.llm.word_memo import PUNCTUATION, SPACES, WordMemo, word_by_word
+from opslake.llm.word_memo import PUNCTUATION, SPACES, Converter, WordMemo, word_by_word
 
-_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PLAIN_WORD = f"^[{SPACES}]?[{_LETTERS}]{{1,24}}$"
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = f"^[{SPACES}]?[{LETTERS}]{{1,24}}$"
 _NO_MERGE = 2**30
 
 
-class _PlainWords:
+class ByteMerges:
     """The merges of a byte-level BPE model, applied to many words side by side."""
 
     def __init__(self, model: dict, alphabet: dict[int, str]):
@@ -44,7 +44,7 @@ class _PlainWords:
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """In every pass, each word merges its pair of the lowest rank, the leftmost of equals."""
-        data, bounds = batches.flat_bytes(pc.utf8_lower(pc.ascii_ltrim_whitespace(words)))
+        data, bounds = batches.flat_bytes(words)
         ids = self._inner[data]
         ids[bounds[1:] - 1] = self._final[data[bounds[1:] - 1]]
         ranks = self._rank(ids, np.arange(len(ids)))
@@ -64,19 +64,36 @@ class _PlainWords:
         return ids, np.diff(bounds)
 
 
-def _plain_words(tokenizer: Tokenizer, model: dict) -> _PlainWords | None:
+def _plain_words(tokenizer: Tokenizer, model: dict) -> Converter | None:
     """None unless a trial shows that the tokenizer treats plain words in just that way."""
-    lowered = _LETTERS.lower()
-    trial = [space + _LETTERS for space in ("", *SPACES)]
+    lowered = LETTERS.lower()
+    trial = [space + LETTERS for space in ("", *SPACES)]
     splitter = tokenizer.pre_tokenizer
     pre_tokens = splitter.pre_tokenize_str(lowered) if splitter else []
     is_byte_level = [len(text) for text, _ in pre_tokens] == [len(lowered.encode())]
     has_extras = model.get("continuing_subword_prefix") or model.get("ignore_merges")
     if not is_byte_level or has_extras or not model.get("merges"):
         return None
-    plain = _PlainWords(model, dict(zip(lowered.encode(), pre_tokens[0][0])))
+    merges = ByteMerges(model, dict(zip(lowered.encode(), pre_tokens[0][0])))
+
+    def plain(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return merges.encode(pc.utf8_lower(pc.ascii_ltrim_whitespace(words)))
+
     expected = tokenizer.encode("".join(trial), add_special_tokens=False).ids
-    return plain if plain.encode(pa.array(trial))[0].tolist() == expected else None
+    return plain if plain(pa.array(trial))[0].tolist() == expected else None
+
+
+def by_pattern(pattern: str, matching: Converter, others: Converter) -> Converter:
+    """One converter for the words that match a pattern, and another for the rest."""
+
+    def encode(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        matches = pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
+        parts = others(words.filter(~matches)), matching(words.filter(matches))
+        ids, sizes = map(np.concatenate, zip(*parts))
+        places = np.argsort(np.argsort(matches, kind="stable"))
+        return ids[batches.ranges(batches.bounds_of(sizes)[places], sizes[places])], sizes[places]
+
+    return encode
 
 
 def word_encoder(tokenizer_json: str) -> WordMemo:
@@ -95,12 +112,6 @@ def word_encoder(tokenizer_json: str) -> WordMemo:
         is_bound = all(ids_of(end + rest) == ids_of(end) + ids_of(rest) for end in ends)
         return is_bound and separator not in in_added_tokens
 
-    def encode(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        parts = word_by_word(ids_of)(words.filter(~is_plain)), plain.encode(words.filter(is_plain))
-        ids, sizes = map(np.concatenate, zip(*parts))
-        places = np.argsort(np.argsort(is_plain, kind="stable"))
-        return ids[batches.ranges(batches.bounds_of(sizes)[places], sizes[places])], sizes[places]
-
     separators = "".join(filter(may_cut_before, SPACES + PUNCTUATION))
-    return WordMemo(encode if plain else word_by_word(ids_of), separators)
+    by_library = word_by_word(ids_of)
+    return WordMemo(by_pattern(_PLAIN_WORD, plain, by_library) if plain else by_library, separators)
