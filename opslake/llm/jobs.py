@@ -7,22 +7,27 @@ from pyspark.sql import functions as F
 
 from opslake.llm import (
     byte_bpe,
+    divergence,
     fingerprints,
     html_extraction,
     jaccard_join,
     language_id,
     packing,
     quality,
+    repeats,
     token_counts,
     url_filter,
     warc,
 )
+from opslake.llm.alignment_summary import summary_of
 from opslake.llm.corpus import read_documents, read_pages, tokenizer_file
+from opslake.llm.token_alignment import TokenizerPair
 from opslake.sources.workspace import work_folder
 
 UNIGRAM_VOCABULARY = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def main_texts(spark: SparkSession, data_dir: str, labelled: str) -> DataFrame:
@@ -117,3 +122,38 @@ def archived_pages(
     return warc.read_archives(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"
     )
+
+
+def source_divergence(
+    spark: SparkSession,
+    data_dir: str,
+    min_documents: int = divergence.MIN_DOCUMENTS,
+    top_terms: int = divergence.TOP_TERMS,
+) -> DataFrame:
+    """Show how far each source's vocabulary is from the others', and the terms that it overuses."""
+    return divergence.source_divergence(read_documents(spark, data_dir), min_documents, top_terms)
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizers: Sequence[str] = ALIGNED_TOKENIZERS
+) -> DataFrame:
+    """Align two tokenizers on every document, and tell how usual its links are in the corpus."""
+    documents = read_documents(spark, data_dir)
+    pair = TokenizerPair(spark, *map(tokenizer_file, tokenizers))
+    aligned = pair.with_alignment(documents, pair.link_counts(documents))
+    summaries = aligned.select("doc_id", summary_of("alignment").alias("summary"))
+    return summaries.select("doc_id", "summary.*")
+
+
+def removed_repeats(
+    spark: SparkSession, data_dir: str, length: int = repeats.REPEAT_BYTES
+) -> DataFrame:
+    """Cut out every long string that occurs twice, and tell what each document lost and kept."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return repeats.remove_repeats(read_documents(spark, data_dir), length).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
