@@ -24,7 +24,8 @@ def skew_join(
 
     `how` is inner, left, semi or anti.
     """
-    route = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    schema = rows.schema.toNullable()
+    route = F.xxhash64(*(F.col(key).cast(schema[key].dataType) for key in keys))
     routed = rows.withColumn("_route", route)
     return routed.join(other.withColumn("_route", route), ["_route", *keys], how).drop("_route")
 
@@ -58,6 +59,12 @@ def near_values_of(rows: DataFrame, column: str) -> Column:
     return any_holds(F.col(column).between(*span) for span in value_spans(rows, column))
 
 
+def among_values_of(rows: DataFrame, column: str) -> Column:
+    """A filter to these rows' non-null values that reaches the scan; none if they are many."""
+    values = [value for (value,) in rows.select(column).distinct().take(MAX_SPANS + 1)]
+    return F.col(column).isin(values) if len(values) <= MAX_SPANS else F.lit(True)
+
+
 def as_of_join(
     rows: DataFrame,
     history: DataFrame,
