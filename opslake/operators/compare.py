@@ -1,6 +1,7 @@
 """Compare tables as bags of rows: order does not matter, and every copy of a row counts."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +43,17 @@ def fingerprint(rows: DataFrame) -> Fingerprint:
     return Fingerprint(*rows.agg(*fingerprint_aggregates(rows.columns)).first())
 
 
+def fingerprints(tables: Sequence[DataFrame]) -> list[Fingerprint]:
+    """The `fingerprint` of each of several tables, all from one query."""
+    hashed = (
+        rows.select(F.lit(place).alias("place"), row_hash(rows.columns).alias("hash"))
+        for place, rows in enumerate(tables)
+    )
+    sums = reduce(DataFrame.union, hashed).groupBy("place").agg(F.count("*"), F.sum("hash"))
+    found = {place: Fingerprint(count, str(total)) for place, count, total in sums.collect()}
+    return [found.get(place, Fingerprint(0, "0")) for place in range(len(tables))]
+
+
 def require_same_rows(expected: DataFrame, actual: DataFrame, subject: str) -> None:
     """Fail unless both sides have the same fingerprint. Neither is shuffled."""
     sides = [expected, actual.select(*map(named, expected.columns))]

@@ -1,7 +1,7 @@
 """A store of backup sets: compressed copies that are recorded once complete and never changed."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
 from uuid import uuid4
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opslake.errors import NotFoundError, VerificationError
-from opslake.operators.compare import Fingerprint, fingerprint, fingerprint_aggregates
+from opslake.operators.compare import Fingerprint, fingerprint, fingerprint_aggregates, fingerprints
 from opslake.operators.statistics import null_cells, text_bytes
 from opslake.session import side_by_side
 from opslake.sources.journal import Journal, Record
@@ -50,6 +50,7 @@ class BackupSet:
     since: datetime | None = None
     until: datetime | None = None
     earliest: datetime | None = None
+    notes: dict[str, Any] = field(default_factory=dict)
 
     def to_record(self) -> Record:
         """The set as it is kept in the store's history."""
@@ -162,14 +163,14 @@ class BackupStore:
 
     def verify(self, *backups: BackupSet) -> None:
         """Read all data of the sets, and fail unless it is what was recorded."""
-
-        def check(stored: tuple[BackupSet, str]) -> None:
-            backup, table = stored
-            if not backup.tables[table].matches(self.read(backup, table)):
+        stored = [(backup, table) for backup in backups for table in backup.tables]
+        if not stored:
+            return
+        tables = [self.read(backup, table) for backup, table in stored]
+        for (backup, table), found in zip(stored, fingerprints(tables)):
+            if found != backup.tables[table].fingerprint:
                 raise VerificationError(f"{table} of backup set {backup.position} has changed")
 
-        side_by_side(self.spark, check, [(one, table) for one in backups for table in one.tables])
-
     def verification_report(self, backup: BackupSet) -> DataFrame:
         """Measure each table of a set by reading all of it, and tell whether it is as recorded."""
 
