@@ -60,6 +60,23 @@ PUBLISHER, SUBSCRIBERS = SITES[0], SITES[1:]
 # The last names that the sample mass update replaces.
 RENAMED_FAMILIES = {"Dremmick": "RENAMED_A", "Oskarel": "RENAMED_B", "Varnholt": "RENAMED_C"}
 
+# The sample of small edits: each has a condition, a range of ids, or both.
+SMALL_EDITS = {
+    "rename_one_person": {
+        "assignments": {"lname": "'RENAMED'"},
+        "where": (
+            "lower(lname) = 'dremmick' AND lower(fname) = 'orsk' AND lower(city) = 'port veldrin'"
+        ),
+    },
+    "clear_one_phone": {"assignments": {"phone": "NULL"}, "keys": (100, 100)},
+    "renumber_range": {
+        "assignments": {"people_id": "people_id + 5000000"},
+        "keys": (29_740_284, 30_250_000),
+    },
+    "delete_range": {"delete": True, "keys": (35_000_000, 36_250_000)},
+    "delete_negative_ids": {"delete": True, "keys": (None, -1)},
+}
+
 # The declaration that the people table is meant to meet.
 PEOPLE_KEY = ("people_id",)
 PEOPLE_RULES = (

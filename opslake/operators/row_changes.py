@@ -30,6 +30,17 @@ class Delete:
 Statement = Update | Delete
 
 
+def statement_from_sql(
+    assignments: Mapping[str, str] | None = None, where: str = "true", delete: bool = False
+) -> Statement:
+    """An update or a delete whose values and condition are Spark SQL expressions."""
+    if bool(assignments) == delete:
+        raise ValueError("a statement needs either assignments or delete")
+    if delete:
+        return Delete(F.expr(where))
+    return Update({name: F.expr(value) for name, value in assignments.items()}, F.expr(where))
+
+
 def apply_statements(
     rows: DataFrame, statements: Mapping[str, Statement], affected: Observation | None = None
 ) -> DataFrame:

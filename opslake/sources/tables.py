@@ -75,6 +75,12 @@ class Table:
         """The notes of the current version; none if the table does not exist."""
         return (self._journal.last() or {}).get("notes", {})
 
+    def latest_note(self, name: str, default: Any = None) -> Any:
+        """A note of the newest version that has it."""
+        numbers = range(self._journal.last_number(), 0, -1)
+        noted = (self._journal.get(number)["notes"] for number in numbers)
+        return next((notes[name] for notes in noted if name in notes), default)
+
     def location(self, part: Part) -> str:
         """The full path of a part."""
         return f"{self.data_folder}/{part.path}"
