@@ -34,7 +34,7 @@ def comparable(field: StructField) -> Column:
     return F.lower(named(field.name)) if field.dataType == StringType() else named(field.name)
 
 
-def _stored_bytes(field: StructField) -> Column:
+def stored_bytes(field: StructField) -> Column:
     value, width = named(field.name), _FIXED_WIDTHS.get(field.dataType.simpleString())
     size = F.when(value.isNotNull(), width) if width else F.octet_length(value.cast("string"))
     return size.cast("long")
@@ -42,7 +42,7 @@ def _stored_bytes(field: StructField) -> Column:
 
 def text_bytes(schema: StructType) -> Column:
     """The aggregate that sums the UTF-8 bytes of all text values."""
-    sizes = [or_zero(_stored_bytes(field)) for field in schema if field.dataType == StringType()]
+    sizes = [or_zero(stored_bytes(field)) for field in schema if field.dataType == StringType()]
     return or_zero(F.sum(sum(sizes, F.lit(0)))).alias("text_bytes")
 
 
@@ -69,7 +69,7 @@ def column_statistics(rows: DataFrame) -> DataFrame:
             F.lit(weight).alias("rows"),
         )
 
-    filled = [cell(field.name, comparable(field), _stored_bytes(field), 1) for field in rows.schema]
+    filled = [cell(field.name, comparable(field), stored_bytes(field), 1) for field in rows.schema]
     # A weightless cell per column keeps the columns of an empty table in the result.
     blank = [cell(name, F.lit(None), F.lit(None), 0) for name in rows.columns]
     cells = rows.select(F.inline(F.array(*filled))).unionByName(

@@ -21,6 +21,14 @@ def run_statements(rows: DataFrame, statements: Mapping[str, Statement], target:
     return target.publish([part], rows.schema, affected=affected.get)
 
 
+def append_load(target: Table, rows: DataFrame, number: int) -> None:
+    """Append the load of that number, from 1, unless the table already has it or a later one."""
+    if not target.exists():
+        target.declare(rows.schema)
+    if number > target.latest_note("load_number", 0):
+        target.append(rows, load_number=number)
+
+
 def append_with_identity(
     target: Table,
     rows: DataFrame,
