@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslake.operators.constraints import without_copies
 from opslake.session import side_by_side
-from opslake.sources.schemas import SERVER, TRACE
+from opslake.sources.schemas import EVENTS, SERVER, TRACE
 from opslake.sources.tables import Table
-from opslake.sources.text_exports import read_csv, read_event_lines
-from opslake.sources.workspace import temporary_stages
+from opslake.sources.text_exports import SPLIT_ABOVE_BYTES, read_csv, read_event_lines
+from opslake.sources.workspace import scratch_space, stage
 
 
 class TextLoad:
@@ -19,9 +20,11 @@ class TextLoad:
         self.events = Table(spark, f"{folder}/loaded_events")
         self.rejected_lines = Table(spark, f"{folder}/rejected_lines")
 
-    def load_trace(self, pattern: str) -> None:
+    def load_trace(self, pattern: str, split_above: int = SPLIT_ABOVE_BYTES) -> None:
         """Store each distinct row of the CSV files in a folder, or of those matching a wildcard."""
-        self.trace.replace(read_csv(self._spark, pattern, TRACE).distinct())
+        with scratch_space(self._spark):
+            parsed = stage(read_csv(self._spark, pattern, TRACE, split_above))
+            self.trace.replace(without_copies(parsed, TRACE.key))
 
     def load_events(self, pattern: str) -> None:
         """Store each distinct event with its root's `event_type` and `event_time`.
@@ -35,10 +38,11 @@ class TextLoad:
                 "file_name": F.when(F.isnull("document.fields"), F.col("file_name")),
             }
         )
-        with temporary_stages(self._spark) as store:
-            parsed = store(lines.drop("document").distinct())
-            self.rejected_lines.replace(parsed.dropna(subset="file_name"))
-            self.events.replace(parsed.where(F.isnull("file_name")).drop("file_name"))
+        with scratch_space(self._spark):
+            parsed = stage(lines.drop("document"))
+            self.rejected_lines.replace(parsed.dropna(subset="file_name").distinct())
+            well_formed = parsed.where(F.isnull("file_name")).drop("file_name")
+            self.events.replace(without_copies(well_formed, EVENTS.key))
 
     def load(self, trace_pattern: str, event_pattern: str) -> DataFrame:
         """Load both kinds of files, and list every record with its `outcome`."""

@@ -1,8 +1,8 @@
 """Exports as text: any of them as CSV with a header, and events as one XML document per line.
 
 CSV follows RFC 4180. An empty field is null and `""` an empty text; lists and structs are JSON,
-bytes are hexadecimal, and times are ISO. Since a value may hold line breaks, each file is read by
-one task, so a large export should roll over into many files, as traces do.
+bytes are hexadecimal, and times are ISO. Since a value may hold line breaks, Spark's reader gives
+each file to one task. Files too large for that are read by `split_csv` instead.
 
 An event line may end in `<?row ...?>`, which carries the columns that the document lacks and keeps
 the line well-formed. Without it the file's name is taken for the server's.
@@ -16,9 +16,11 @@ from opslake.functions import named
 from opslake.functions.text import compose
 from opslake.functions.xml import parse_event
 from opslake.operators.nested import with_evaluated
+from opslake.sources import split_csv
 from opslake.sources.delimited import from_text, to_text
 from opslake.sources.schemas import EVENTS, Export
 
+SPLIT_ABOVE_BYTES = 128 * 1024 * 1024
 _CSV = {
     "header": True,
     "escape": '"',
@@ -36,9 +38,14 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.select(*texts).write.options(**_CSV).csv(path)
 
 
-def read_csv(spark: SparkSession, pattern: str, export: Export) -> DataFrame:
-    """Read CSV files with the declared columns. Another header or a bad value fails the job."""
-    schema = StructType.fromDDL(export.schema)
+def read_csv(
+    spark: SparkSession, pattern: str, export: Export, split_above: int = SPLIT_ABOVE_BYTES
+) -> DataFrame:
+    """Read CSV files with the declared columns. Another header or a bad value fails the job.
+
+    A file of more than `split_above` bytes is shared by several tasks, which changes no row.
+    """
+    schema, is_large = StructType.fromDDL(export.schema), F.col("_metadata.file_size") > split_above
     texts = spark.read.options(**_CSV).csv(
         pattern,
         ", ".join(f"{name} string" for name in schema.names),
@@ -47,6 +54,10 @@ def read_csv(spark: SparkSession, pattern: str, export: Export) -> DataFrame:
         multiLine=True,
         nullValue=_NO_VALUE,
     )
+    lines = spark.read.text(pattern, lineSep="\n").where(is_large)
+    if not lines.isEmpty():
+        texts = texts.where(~is_large).select(schema.names)
+        texts = texts.union(split_csv.parse_lines(lines, schema.names))
     return texts.select(
         *(from_text(F.col(field.name), field.dataType).alias(field.name) for field in schema)
     )
