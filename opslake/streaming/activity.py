@@ -7,28 +7,28 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opslake.functions import any_holds, holds
+from opslake.functions import holds
 from opslake.functions.numbers import BYTES_PER_MB, or_zero
-from opslake.functions.times import MICROS_PER_SECOND, epoch_micros, micros_between
+from opslake.functions.times import micros_between
 from opslake.functions.xml import event_fields
-from opslake.operators.joins import as_of_join, skew_join, value_spans
-from opslake.operators.ordered import with_preceding
+from opslake.operators.joins import as_of_join, skew_join
 from opslake.reports.events import ACTIVITY_STEP
 from opslake.sources.schemas import SERVER, SESSION
-from opslake.sources.tables import Table
-from opslake.sources.workspace import Stager, temporary_stages
+from opslake.sources.workspace import temporary_stages
 from opslake.streaming.captures import EVENT_HEADER
 from opslake.streaming.runner import CONTINUOUSLY, BatchHandler, Inbox, Pacing
+from opslake.streaming.sightings import SESSION_SLOT, Sightings
 from opslake.streaming.sinks import BatchTable
 
 REQUEST_EVENTS = ("rpc_completed", "sql_batch_completed")
 WAIT_EVENTS = ("wait_info",)
 FILE_EVENTS = ("file_read_completed", "file_write_completed")
 CONTEXT_FIELDS = ("login_name", "host_name", "program_name")
-_SESSION_SLOT = (*SERVER, "session_id")
-_HOUR_MICROS = 3600 * MICROS_PER_SECOND
-_FOR_EVER = 2**63 - 1
 ACTIVITY = (*SERVER, "activity_id")
+BURST = (
+    "server_name string, activity_id string, "
+    "started_at timestamp_ntz, ended_at timestamp_ntz, event_count long"
+)
 
 
 def _on_new_events(
@@ -38,10 +38,18 @@ def _on_new_events(
     return inbox.start(events, pacing, handle)
 
 
-def _interval(length: timedelta) -> str:
+def interval_text(length: timedelta) -> str:
+    """A length of time as Spark's windows take it."""
     return f"{length // timedelta(microseconds=1)} microseconds"
 
 
+def with_activity(events: DataFrame) -> DataFrame:
+    """Each event's id, server, time and `activity_id`, which precedes a hyphen and its step."""
+    step = event_fields("event_data", [ACTIVITY_STEP])[ACTIVITY_STEP]
+    activity = F.regexp_replace(step, r"-[^-]*+\z", "").alias("activity_id")
+    return events.select("event_id", *SERVER, "ts", activity)
+
+
 class ActivityRates:
     """Requests, waits and file traffic per second, for each server and window of time.
 
@@ -78,7 +86,7 @@ class ActivityRates:
         return _on_new_events(sized, self._count, self._folder, pacing)
 
     def _count(self, events: DataFrame, batch_id: int) -> None:
-        window = F.window("ts", _interval(self._width), _interval(self._slide))
+        window = F.window("ts", interval_text(self._width), interval_text(self._slide))
         counts = events.groupBy(*SERVER, window).agg(
             F.count("*").alias("event_count"),
             F.count_if(F.col("event_name").isin(*REQUEST_EVENTS)).alias("requests"),
@@ -109,13 +117,7 @@ class ActivityGroups:
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(seconds=30)):
         self._folder, self._gap = folder, gap
-        self._bursts = BatchTable(
-            spark,
-            f"{folder}/bursts",
-            "server_name string, activity_id string, "
-            "started_at timestamp_ntz, ended_at timestamp_ntz, event_count long",
-            fold=self._join_touching,
-        )
+        self._bursts = BatchTable(spark, f"{folder}/bursts", BURST, fold=self._join_touching)
 
     def _join_touching(self, spans: DataFrame) -> DataFrame:
         by_start = Window.partitionBy(*ACTIVITY).orderBy("started_at")
@@ -132,18 +134,15 @@ class ActivityGroups:
         )
 
     def start(self, events: DataFrame, pacing: Pacing = CONTINUOUSLY) -> StreamingQuery:
-        """Start or resume grouping. An event names its activity, a hyphen and its step."""
-        step = event_fields("event_data", [ACTIVITY_STEP])[ACTIVITY_STEP]
-        activity = F.regexp_replace(step, r"-[^-]*+\z", "").alias("activity_id")
-        tagged = events.select("event_id", *SERVER, "ts", activity)
-        return _on_new_events(tagged, self._group, self._folder, pacing)
+        """Start or resume grouping."""
+        return _on_new_events(with_activity(events), self._group, self._folder, pacing)
 
     def _group(self, events: DataFrame, batch_id: int) -> None:
         # Events within one gap-long window always share a burst. Counting them first leaves even
         # the busiest activity with one row per window for the ordered step.
         spans = (
             events.where(F.isnotnull("activity_id"))
-            .groupBy(*ACTIVITY, F.window("ts", _interval(self._gap)))
+            .groupBy(*ACTIVITY, F.window("ts", interval_text(self._gap)))
             .agg(
                 F.min("ts").alias("started_at"),
                 F.max("ts").alias("ended_at"),
@@ -164,9 +163,8 @@ class SessionContext:
 
     `fields_by_event` narrows the attached fields for some event names; others get them all.
 
-    The first batch of a run, which is the backlog, is matched with all session samples. For later
-    batches the samples are stored once with the time until which each holds, so that a batch reads
-    only those that hold at its own times, however old they are.
+    The stream's very first batch, which is the backlog, is matched with all session samples. Later
+    batches, also those of later runs, read only the `Sightings` that hold at their own times.
     """
 
     def __init__(
@@ -178,8 +176,8 @@ class SessionContext:
         self._sessions = sessions.select(*SESSION, *CONTEXT_FIELDS)
         self._folder = folder
         self._fields_by_event = fields_by_event or {}
-        self._batches_seen = 0
-        self._sightings = Table(sessions.sparkSession, f"{folder}/sightings")
+        self._sightings = Sightings(self._sessions, f"{folder}/sightings")
+        self._is_refreshed = False
         self._target = BatchTable(
             sessions.sparkSession,
             f"{folder}/events",
@@ -190,29 +188,14 @@ class SessionContext:
 
     def start(self, events: DataFrame, pacing: Pacing = CONTINUOUSLY) -> StreamingQuery:
         """Start or resume attaching context."""
-        headers, self._batches_seen = events.select(*EVENT_HEADER, "session_id"), 0
+        headers, self._is_refreshed = events.select(*EVENT_HEADER, "session_id"), False
         return _on_new_events(headers, self._attach, self._folder, pacing)
 
-    def _store_sightings(self, stage: Stager) -> None:
-        since = F.col("since")
-        samples = self._sessions.withColumn("since", epoch_micros("captured_at"))
-        ended = with_preceding(
-            samples, "until", F.min, since, keys=_SESSION_SLOT, order=[since.desc()], store=stage
-        ).fillna({"until": _FOR_EVER})
-        # Samples that end within the same hour lie together, in the order of their starts.
-        self._sightings.replace(ended.orderBy(F.floor(F.col("until") / _HOUR_MICROS), "since"))
-
-    def _samples_for(self, events: DataFrame, stage: Stager) -> DataFrame:
-        self._batches_seen += 1
-        if self._batches_seen == 1:
-            return self._sessions
-        if self._batches_seen == 2:
-            self._store_sightings(stage)
-        may_hold = any_holds(
-            (F.col("since") <= last) & (F.col("until") > first)
-            for first, last in value_spans(events, epoch_micros("ts"))
-        )
-        return self._sightings.read().where(may_hold).select(*self._sessions.columns)
+    def _samples_for(self, events: DataFrame) -> DataFrame:
+        if not self._is_refreshed:
+            self._sightings.refresh()
+            self._is_refreshed = True
+        return self._sightings.holding_at(events, "ts")
 
     def _attach(self, events: DataFrame, batch_id: int) -> None:
         def if_chosen(field: str) -> Column:
@@ -220,11 +203,11 @@ class SessionContext:
             without = [name for name, chosen in choices if field not in chosen]
             return F.when(~F.col("event_name").isin(without), F.col(field))
 
-        active = events.select(*_SESSION_SLOT).distinct()
+        active = events.select(*SESSION_SLOT).distinct()
         with temporary_stages(events.sparkSession) as stage:
-            samples = self._samples_for(events, stage)
-            sightings = skew_join(samples, active, _SESSION_SLOT, "semi").distinct()
-            attached = as_of_join(events, sightings, _SESSION_SLOT, "ts", "captured_at", stage)
+            samples = self._samples_for(events) if batch_id else self._sessions
+            sightings = skew_join(samples, active, SESSION_SLOT, "semi").distinct()
+            attached = as_of_join(events, sightings, SESSION_SLOT, "ts", "captured_at", stage)
             narrowed = attached.withColumns({name: if_chosen(name) for name in CONTEXT_FIELDS})
             self._target.add(narrowed.withColumnRenamed("captured_at", "context_time"), batch_id)
 

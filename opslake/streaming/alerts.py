@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 
 from opslake.functions import holds
 from opslake.operators.compare import net_surplus
-from opslake.operators.joins import fan_out_join, skew_join
+from opslake.operators.joins import among_values_of, fan_out_join, skew_join
 from opslake.operators.nested import unnest
+from opslake.operators.ordered import first_per_group
 from opslake.operators.throttle import throttle
 from opslake.reports.alerts import enabled_alerts, firings
 from opslake.reports.logs import SERVER_LOG
@@ -32,6 +33,12 @@ def _place() -> Column:
     return F.struct("ts", "line_id")
 
 
+def _of_alerts(table: BatchTable, alerts: DataFrame, nearby: Column | bool = True) -> DataFrame:
+    """A table's rows of some alerts. Those of others are left out before anything is folded."""
+    wanted = alerts.select(*ALERT)
+    return table.read(lambda rows: skew_join(rows.where(F.lit(nearby)), wanted, ALERT, "semi"))
+
+
 class AlertOutbox:
     """A notification for every enabled recipient of every firing. Nothing is mailed from here."""
 
@@ -66,8 +73,9 @@ class AlertThrottle:
     """The firings that are sent when each alert must wait for its delay between two of them.
 
     A small table says how far each alert has got, and a batch carries on from there without reading
-    any history. Only if a firing is late are that alert's decisions after it taken again, and those
-    that no longer hold withdrawn.
+    any history, writing only the alerts that it fires. Only if a firing is late is that one alert's
+    history read, its decisions after the firing taken again, and those that no longer hold
+    withdrawn.
     """
 
     def __init__(self, servers: DataFrame, folder: str):
@@ -81,13 +89,15 @@ class AlertThrottle:
             "server_name string, alert_number int, delay int, alert_name string, "
             "line_id long, ts timestamp_ntz, suppressed_before long, surplus long",
             fold=net_surplus,
-            merge=sorted_by("ts", "line_id"),
+            merge=sorted_by(*ALERT, "ts"),
         )
         self._progress = BatchTable(
             self._spark,
             f"{folder}/progress",
             f"server_name string, alert_number int, delay int, last_sent {_PLACE}, "
-            f"last_fired {_PLACE}, suppressed long",
+            f"last_fired {_PLACE}, suppressed long, batch_id long",
+            fold=lambda rows: first_per_group(rows, ALERT, [F.desc("batch_id")]),
+            merge=sorted_by(*ALERT),
         )
 
     def start(self, log: DataFrame, pacing: Pacing = CONTINUOUSLY) -> StreamingQuery:
@@ -116,7 +126,7 @@ class AlertThrottle:
     def _carry_on(self, fired: DataFrame, stage: Stager) -> DataFrame:
         """The sent firings to add (`surplus` 1) and to withdraw (-1) on account of new firings."""
         touched = fired.groupBy(*ALERT).agg(F.min(_place()).alias("earliest_new"))
-        touched = stage(touched.join(self._progress.read(), list(ALERT), "left"))
+        touched = stage(touched.join(_of_alerts(self._progress, touched), list(ALERT), "left"))
         is_late = holds(F.col("earliest_new") < F.col("last_fired"))
         # An alert's last sent firing is decided again, and stands for those suppressed since.
         anchors = touched.where(~is_late & F.isnotnull("last_sent")).select(
@@ -132,7 +142,8 @@ class AlertThrottle:
 
     def _history(self, late: DataFrame, stage: Stager) -> tuple[DataFrame, DataFrame]:
         """These alerts' firings from their last sent one that stands, and the sent ones negated."""
-        sent = self._sent.read().where(F.col("delay") > 0)
+        on_their_servers = among_values_of(late, "server_name")
+        sent = stage(_of_alerts(self._sent, late, on_their_servers))
         stands = F.isnotnull("ts") & (_place() < F.col("earliest_new"))
         restarts = stage(
             fan_out_join(late.select(*ALERT, "earliest_new"), sent, ALERT)
@@ -140,7 +151,7 @@ class AlertThrottle:
             .agg(F.coalesce(F.max(F.when(stands, _place())), "earliest_new").alias("restart"))
         )
         oldest = restarts.agg(F.min("restart.ts").cast("string")).first()[0]
-        is_recent = F.col("ts") >= F.lit(oldest).cast("timestamp_ntz")
+        is_recent = on_their_servers & (F.col("ts") >= F.lit(oldest).cast("timestamp_ntz"))
         fired = skew_join(self._delayed(self._inbox.read().where(is_recent)), restarts, ALERT)
         withdrawn = skew_join(sent.where(is_recent), restarts, ALERT, "semi")
         return (
@@ -157,7 +168,8 @@ class AlertThrottle:
                 {"last_sent": F.when(F.col("surplus") > 0, _place()), "suppressed": -accounted}
             ).withColumn("is_news", F.isnotnull("last_sent")),
         )
-        progress = self._progress.read().withColumn("is_news", F.lit(False))
+        touched = fired.select(*ALERT).distinct()
+        progress = _of_alerts(self._progress, touched).withColumn("is_news", F.lit(False))
         for step in steps:
             progress = progress.unionByName(step, allowMissingColumns=True)
         advanced = progress.groupBy(*ALERT).agg(
@@ -165,7 +177,7 @@ class AlertThrottle:
             F.max("last_fired").alias("last_fired"),
             F.sum("suppressed").alias("suppressed"),
         )
-        self._progress.replace(advanced, batch_id)
+        self._progress.add(advanced.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def read(self) -> DataFrame:
         """All sent firings so far, each with the number suppressed since the one before."""

@@ -23,6 +23,7 @@ from opslake.sources.schemas import ERROR_LOG, EVENTS, PEOPLE, PEOPLE_LOG, SERVE
 from opslake.sources.workspace import leaves_no_stages, stage, work_folder
 from opslake.streaming.activity import ActivityGroups, ActivityRates, SessionContext
 from opslake.streaming.alerts import AlertOutbox, AlertThrottle
+from opslake.streaming.bounded_activity import BoundedActivityGroups
 from opslake.streaming.captures import Capture, EventRule, select_events
 from opslake.streaming.log_shipping import LogShipping
 from opslake.streaming.replicas import Article, Distributor, Replica
@@ -198,6 +199,25 @@ def stream_activity_groups(
     return groups.read()
 
 
+def bounded_activity_groups(
+    spark: SparkSession,
+    data_dir: str,
+    gap_seconds: float = 30,
+    lateness: str = "3 days",
+    work_dir: str | None = None,
+    pacing: Pacing = UNTIL_IDLE,
+) -> DataFrame:
+    """Group the events of each activity into bursts, remembering only the last few days.
+
+    This is `stream_activity_groups` for a stream that never ends: its state stays the same size, at
+    the price of the events that arrive later than `lateness`.
+    """
+    folder = f"{work_folder(spark, work_dir)}/bounded_activity_groups/gap_{gap_seconds:g}s"
+    groups = BoundedActivityGroups(spark, folder, lateness, timedelta(seconds=gap_seconds))
+    groups.start(stream_export(spark, data_dir, EVENTS), pacing).awaitTermination()
+    return groups.read()
+
+
 def stream_activity_rates(
     spark: SparkSession,
     data_dir: str,

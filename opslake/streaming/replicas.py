@@ -49,14 +49,22 @@ class Article:
 
 
 class Distributor:
-    """Matches changes with their commits, whichever of the two arrives first."""
+    """Matches changes with their commits, whichever of the two arrives first.
+
+    The changes of a transaction that rolls back leave `held` for `withdrawn`. That is read only if
+    the transaction turns out to have a commit as well, which counts whenever it arrives.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, article: Article):
         self._spark, self._folder, self._article = spark, folder, article
-        self._commits = BatchTable(
-            spark, f"{folder}/commits", "txn_id long", merge=sorted_by("txn_id")
+        by_transaction = sorted_by("txn_id")
+        self._endings = BatchTable(
+            spark, f"{folder}/commits", "txn_id long, is_rollback boolean", merge=by_transaction
         )
         self.held = BatchTable(spark, f"{folder}/held", article.log_schema, merge=self._still_open)
+        self.withdrawn = BatchTable(
+            spark, f"{folder}/withdrawn", article.log_schema, merge=by_transaction
+        )
         self.released = BatchTable(
             spark,
             f"{folder}/released",
@@ -65,26 +73,38 @@ class Distributor:
         )
 
     def _still_open(self, held: DataFrame) -> DataFrame:
-        commits = self._commits.read().where(near_values_of(held, "txn_id"))
-        return skew_join(held, commits, ["txn_id"], "anti").orderBy("txn_id", "lsn")
+        ended = self._endings.read().where(near_values_of(held, "txn_id"))
+        return skew_join(held, ended, ["txn_id"], "anti").orderBy("txn_id", "lsn")
 
     def receive(self, records: DataFrame, batch_id: int) -> None:
         """Take in a batch of log records. Only history near its own transactions is read."""
+
+        def of(rows: DataFrame, transactions: DataFrame) -> DataFrame:
+            return skew_join(rows, transactions, ["txn_id"], "semi")
+
         nearby = near_values_of(records, "txn_id") if batch_id else F.lit(True)
-        self._commits.add(changes.commit_times(records), batch_id)
-        commits = self._commits.read().where(nearby)
+        op, is_rollback = F.col("op"), holds(F.col("is_rollback"))
+        ending = records.where(op.isin(changes.COMMIT, changes.ROLLBACK))
+        ending = ending.select("txn_id", (op == changes.ROLLBACK).alias("is_rollback"))
+        self._endings.add(ending.distinct(), batch_id)
+        ended, held = self._endings.read().where(nearby), self.held.read().where(nearby)
         new_changes = records.where(changes.is_change() & self._article.where)
-        held = self.held.read().where(nearby)
-        freed = skew_join(held, records.where(F.col("op") == changes.COMMIT), ["txn_id"], "semi")
-        ready = skew_join(new_changes, commits, ["txn_id"], "semi").unionByName(freed)
+        ready, undone = (
+            of(new_changes, ended.where(way)).unionByName(of(held, ending.where(way)))
+            for way in (~is_rollback, is_rollback)
+        )
+        revived = of(ending.where(~is_rollback), ended.where(is_rollback))
+        if self.withdrawn.stored_rows() and not revived.isEmpty():
+            ready = ready.unionByName(of(self.withdrawn.read().where(nearby), revived))
         released = self._article.deciding(ready).withColumn("batch_id", F.lit(batch_id))
-        # In this order, a change is released before a merge of the held ones can drop it.
-        self.released.add(released, batch_id)
-        self.held.add(skew_join(new_changes, commits, ["txn_id"], "anti"), batch_id)
+        # In this order, a change is in its next place before a merge of the held ones can drop it.
+        moves = [(self.released, released), (self.withdrawn, undone)]
+        side_by_side(self._spark, lambda move: BatchTable.add(*move, batch_id), moves)
+        self.held.add(skew_join(new_changes, ended, ["txn_id"], "anti"), batch_id)
 
     def uncommitted(self) -> DataFrame:
-        """The changes that are still waiting for their commit."""
-        return skew_join(self.held.read(), self._commits.read(), ["txn_id"], "anti").distinct()
+        """The changes whose transaction has neither committed nor rolled back."""
+        return skew_join(self.held.read(), self._endings.read(), ["txn_id"], "anti").distinct()
 
     def start(
         self, log: DataFrame, replicas: Sequence["Replica"], pacing: Pacing = CONTINUOUSLY
@@ -126,10 +146,14 @@ class Replica:
 
     def catch_up(self, distributor: Distributor) -> None:
         """Apply, in one step, all that the distributor has released since the last call."""
-        applied, newest = self._changed.last_batch(), distributor.released.last_batch()
+        self.apply(distributor.released)
+
+    def apply(self, released: BatchTable) -> None:
+        """Apply the batches of deciding changes that have been added since the last call."""
+        applied, newest = self._changed.last_batch(), released.last_batch()
         if newest > applied:
             is_missed = F.col("batch_id").between(applied + 1, newest)
-            missed = distributor.released.read().where(is_missed)
+            missed = released.read().where(is_missed)
             is_one_batch = newest == applied + 1
             self._changed.add(missed if is_one_batch else self._article.deciding(missed), newest)
         base = self.base.version()

@@ -9,7 +9,8 @@ from opslake.errors import OpslakeError
 from opslake.sources.tables import Part, Table
 
 Fold = Callable[[DataFrame], DataFrame]
-MAX_PARTS = 32
+# A table's smaller parts are merged once it has this many, unless the session sets another number.
+MAX_PARTS, MAX_PARTS_SETTING = 32, "spark.opslake.stream.maxParts"
 
 
 def with_batch_id(schema: StructType) -> StructType:
@@ -37,22 +38,25 @@ class BatchTable:
         path: str,
         schema: StructType | str,
         fold: Fold = lambda rows: rows,
-        max_parts: int = MAX_PARTS,
+        max_parts: int | None = None,
         merge: Fold = lambda rows: rows,
     ):
         self.table = Table(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._fold, self._merge = fold, merge
-        self._max_parts = max_parts
+        self._max_parts = max_parts or int(spark.conf.get(MAX_PARTS_SETTING, str(MAX_PARTS)))
 
     def last_batch(self) -> int:
         """The id of the last batch written, -1 before the first."""
         return self.table.notes().get("batch_id", -1)
 
-    def read(self, **options: str) -> DataFrame:
-        """The rows as of the last complete batch; safe to call while the stream runs."""
+    def read(self, choose: Fold = lambda rows: rows, **options: str) -> DataFrame:
+        """The rows as of the last complete batch; safe to call while the stream runs.
+
+        `choose` picks rows before they are folded, and must keep together those that fold together.
+        """
         parts = self._parts()
-        rows = self.table.read_parts(parts, self._schema, **options)
+        rows = choose(self.table.read_parts(parts, self._schema, **options))
         return self._shaped(self._fold(rows)) if len(parts) > 1 else rows
 
     def add(self, rows: DataFrame, batch_id: int) -> None:

@@ -10,17 +10,22 @@ from pyspark.sql.types import StructType
 from opslake.defaults import PEOPLE_KEY
 from opslake.sources.exports import read_export, stream_export
 from opslake.sources.schemas import ERROR_LOG, EVENTS, PEOPLE_LOG, SERVERS, SESSIONS
-from opslake.streaming.activity import SessionContext
+from opslake.sources.tables import Table
+from opslake.streaming.activity import ActivityGroups, SessionContext
 from opslake.streaming.alerts import AlertThrottle
+from opslake.streaming.bounded_activity import BoundedActivityGroups
 from opslake.streaming.replicas import Article, Distributor, Replica
 from opslake.streaming.runner import UNTIL_IDLE
+from opslake.streaming.sightings import Sightings
+from opslake.streaming.sinks import MAX_PARTS_SETTING
 from tests.background import run_cases
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 from tests.datasets import at, deliver, frame, people, record
+from tests.work_done import work_done
 
-pytestmark = pytest.mark.slow
-
-BATCHES = 40
+BATCHES = 12
+# So few that every table of a stream is merged several times.
+MAX_PARTS = 4
 ROWS = 20
 
 
@@ -49,10 +54,10 @@ def replicate(spark, folder):
     article = Article(StructType.fromDDL(PEOPLE_LOG.schema), PEOPLE_KEY)
     distributor = Distributor(spark, folder / "hub", article)
     replica = Replica(spark, folder / "east", article)
-    replica.initialize(people(spark, *[(None, "stays")] * 300))
+    replica.initialize(people(spark, *[(None, "stays")] * 100))
     query = distributor.start(stream_export(spark, folder, PEOPLE_LOG, 1), [replica], UNTIL_IDLE)
     read = rows_read_by_batch(spark, query)
-    final = [(n, f"v{BATCHES - 2}") for n in range(ROWS)] + [(99, "late")] + [(None, "stays")] * 300
+    final = [(n, f"v{BATCHES - 2}") for n in range(ROWS)] + [(99, "late")] + [(None, "stays")] * 100
     assert_rows(replica.read(), people(spark, *final))
     assert replica.base.version().number > 2
     assert distributor.held.stored_rows() < 0.7 * BATCHES * ROWS
@@ -72,7 +77,7 @@ def attach_context(spark, folder):
         header = dict(server_name="s", ts=at(30, minutes=minute), event_name="e")
         raised = [dict(header, event_id=3 * minute + n, session_id=n) for n in (1, 2)]
         deliver(folder, EVENTS, raised)
-    spark.conf.set("parquet.block.row.count.limit", "100")
+    spark.conf.set("parquet.block.row.count.limit", "30")
     context = SessionContext(read_export(spark, folder, SESSIONS), str(folder / "work"))
     query = context.start(stream_export(spark, folder, EVENTS, 1), UNTIL_IDLE)
     read = rows_read_by_batch(spark, query)
@@ -107,6 +112,7 @@ def rows_read(request, spark, tmp_path_factory):
     def run(name):
         session = spark.newSession()
         session.conf.set("spark.sql.shuffle.partitions", "1")
+        session.conf.set(MAX_PARTS_SETTING, MAX_PARTS)
         return STREAMS[name](session, parent / name)
 
     return run_cases(request, run)
@@ -115,5 +121,60 @@ def rows_read(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", STREAMS)
 def test_late_batches_read_no_more_than_early_ones(rows_read, name):
     read = rows_read[name].result()
-    early, late = (median(read[batch] for batch in range(start, start + 10)) for start in (2, 30))
+    early, late = (median(read[batch] for batch in range(start, start + 4)) for start in (4, 8))
     assert 0 < late <= 1.25 * early
+
+
+def test_a_restart_reads_only_new_samples(spark, tmp_path):
+    def refreshed(*minutes):
+        if minutes:
+            sampled = (dict(server_name="s", captured_at=at(minutes=when)) for when in minutes)
+            deliver(tmp_path, SESSIONS, [dict(sample, session_id=1) for sample in sampled])
+        sightings = Sightings(read_export(spark, tmp_path, SESSIONS), f"{tmp_path}/sightings")
+        with work_done(spark) as work:
+            sightings.refresh()
+        events = frame(spark, EVENTS, *(dict(ts=at(minutes=when)) for when in (7.7, 9000)))
+        return work["read"], set(rows_of(sightings.holding_at(events, "ts"), "captured_at"))
+
+    read, candidates = refreshed(*range(2000))
+    assert read >= 2000 and candidates == {(at(minutes=7),), (at(minutes=1999),)}
+    assert refreshed() == (1, candidates)
+    read, candidates = refreshed(7.5, 3000)
+    assert read < 100 and candidates == {(at(minutes=when),) for when in (7, 7.5, 3000)}
+
+
+def test_a_late_firing_reads_and_writes_only_its_own_alert(spark, tmp_path):
+    alert = dict(name="severe", message_id=0, severity=17, enabled=1, delay_between_responses=1)
+    servers = frame(spark, SERVERS, *(dict(server_name=name, alerts=[alert]) for name in "ab"))
+    for server, times in (("a", range(100, 5100)), ("b", [5]), ("b", [1])):
+        line = dict(server_name=server, kind=1, severity=17)
+        deliver(tmp_path, ERROR_LOG, [dict(line, line_id=time, ts=at(time)) for time in times])
+    throttled = AlertThrottle(servers, str(tmp_path / "work"))
+    query = throttled.start(stream_export(spark, tmp_path, ERROR_LOG, 1), UNTIL_IDLE)
+    assert 0 < rows_read_by_batch(spark, query)[2] < 500
+    assert throttled.read().count() == 5002
+    assert Table(spark, tmp_path / "work/progress").version().rows == 3
+
+
+def test_event_time_state_stays_flat_across_a_restart(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+
+    def step(hour, seconds):
+        field = f'<action name="attach_activity_id"><value>A{hour}-1</value></action>'
+        header = dict(event_id=hour * 1000 + seconds, server_name="s", event_name="e")
+        return dict(header, ts=at(seconds, hours=hour), event_data=f"<event>{field}</event>")
+
+    held = []
+    for hours in (range(5), range(5, 10)):
+        for hour in hours:
+            # The step that joins two bursts of an hour arrives an hour late, and twice.
+            late = [step(hour - 1, 30)] * 2
+            deliver(tmp_path, EVENTS, [*(step(hour, seconds) for seconds in (0, 60, 91)), *late])
+        bounded = BoundedActivityGroups(spark, str(tmp_path / "bounded"), "90 minutes")
+        query = bounded.start(stream_export(spark, tmp_path, EVENTS, 1), UNTIL_IDLE)
+        query.awaitTermination()
+        held.append(sum(state.numRowsTotal for state in query.lastProgress.stateOperators))
+    exact = ActivityGroups(spark, str(tmp_path / "exact"))
+    exact.start(stream_export(spark, tmp_path, EVENTS), UNTIL_IDLE).awaitTermination()
+    assert_rows(bounded.read(), exact.read())
+    assert 0 < held[0] == held[1] < bounded.final_bursts().count()

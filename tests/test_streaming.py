@@ -26,10 +26,10 @@ from opslake.streaming.log_shipping import LogShipping
 from opslake.streaming.replicas import Article, Distributor, Replica
 from opslake.streaming.ring_buffer import RingBuffers
 from opslake.streaming.runner import UNTIL_IDLE, Pacing
-from opslake.streaming.sinks import BatchTable
+from opslake.streaming.sinks import MAX_PARTS_SETTING, BatchTable
 from tests.background import run_cases
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
-from tests.datasets import at, deliver, people, record, table_of
+from tests.datasets import at, deliver, frame, people, record, table_of
 
 STREAM_JOBS = [name for name, job in export_jobs().items() if job.__module__ == jobs.__name__]
 
@@ -77,7 +77,8 @@ def after_three_runs(request, spark, scrambled_data, tmp_path_factory):
                 rows = pq.read_table(export_path(scrambled_data, export))
                 chosen = random.Random(turn).sample(range(rows.num_rows), rows.num_rows // 2)
                 deliver(folder, export, rows.take(chosen))
-            result = export_jobs()[name](spark, str(folder), work_dir=str(folder / "work"))
+            options = {"lateness": "60 days"} if name == "bounded_activity_groups" else {}
+            result = export_jobs()[name](spark, str(folder), work_dir=f"{folder}/work", **options)
         return result, str(folder)
 
     return run_cases(request, feed)
@@ -257,6 +258,20 @@ def test_changes_wait_for_their_commit_and_old_ones_revive_nothing(spark, tmp_pa
     assert distributor.uncommitted().isEmpty()
 
 
+def test_rolled_back_changes_are_not_held_yet_count_if_a_commit_follows(spark, tmp_path, configure):
+    configure({MAX_PARTS_SETTING: "1"})
+    batches = [
+        [record(1, 1, "I", 1), record(2, 2, "I", 2), record(3, 3, "R")],
+        [record(4, 1, "R"), record(5, 3, "I", 3)],
+        [record(6, 1, "C")],
+    ]
+    distributor = Distributor(spark, tmp_path, Article(frame(spark, PEOPLE_LOG).schema, PEOPLE_KEY))
+    for batch_id, (held, released) in enumerate([([1, 2], []), ([2], []), ([2], [1])]):
+        distributor.receive(frame(spark, PEOPLE_LOG, *batches[batch_id]), batch_id)
+        assert_rows(distributor.held.read().select("lsn"), zip(held))
+        assert_rows(distributor.released.read().select("lsn"), zip(released))
+
+
 def test_a_stopped_site_catches_up_with_its_peers(spark, run, tmp_path):
     def publish(number, sites):
         change = record(2 * number, number, "U", number % 2, f"v{number}", at(-number), "east")
