@@ -78,12 +78,12 @@ def measure_copies(
     return reduce(DataFrame.unionByName, copies)
 
 
-def rival_changes(log: DataFrame, columns: Sequence[str], key: Sequence[str]) -> DataFrame:
+def rival_changes(committed: DataFrame, columns: Sequence[str], key: Sequence[str]) -> DataFrame:
     """Each site's last committed change of each key, marked as `wins` and as part of a `conflict`.
 
     Sites conflict if they leave the key with different values, or with a row against none.
     """
-    candidates = changes.deciding_changes(changes.committed_changes(log), [*key, "site"])
+    candidates = changes.deciding_changes(committed, [*key, "site"])
     values = {
         name: F.when(~changes.is_delete(), F.col(name)) for name in columns if name not in key
     }
@@ -112,7 +112,7 @@ def merge_sites(
     A site that does not exist yet starts from the snapshot. Gives the decision for each key.
     """
     spark = snapshot.sparkSession
-    candidates = stage(rival_changes(log, snapshot.columns, key))
+    candidates = stage(rival_changes(changes.committed_changes(log), snapshot.columns, key))
     winners = candidates.where("wins")
     conflicts.replace(candidates.where(F.col("conflict") & ~F.col("wins")).select(*log.columns))
 
@@ -123,14 +123,19 @@ def merge_sites(
     if len(set(side_by_side(spark, merge_into, sites))) > 1:
         raise VerificationError("the sites differ in rows that the log does not explain")
     existing = snapshot.select(*key, F.lit(True).alias("existed")).distinct()
+    return merge_decisions(winners.join(existing, list(key), "left"), snapshot.columns, key)
+
+
+def merge_decisions(winners: DataFrame, columns: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """The `action` of each winner of `rival_changes`, given whether its key `existed` before."""
     upsert = F.when(F.col("existed"), "update").otherwise("insert")
     action = F.when(changes.is_delete(), "delete").otherwise(upsert)
-    return winners.join(existing, list(key), "left").select(
+    return winners.select(
         *key,
         action.alias("action"),
         F.col("site").alias("winning_site"),
         F.col("lsn").alias("winning_lsn"),
         "site_count",
         "conflict",
-        *(name for name in snapshot.columns if name not in key),
+        *(name for name in columns if name not in key),
     )
