@@ -5,7 +5,7 @@ Each writes under `work_dir`, by default a new folder in the cluster's shared sp
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import time, timedelta
+from datetime import datetime, time, timedelta
 from functools import reduce
 from itertools import count
 from string import ascii_lowercase
@@ -22,30 +22,53 @@ from opslake.defaults import (
     PEOPLE_RULES,
     RENAMED_FAMILIES,
     SITES,
+    SMALL_EDITS,
     SUBSCRIBERS,
     WEEK,
     WEEK_AGO,
     Moment,
+    reporting_moment,
     with_moments,
 )
 from opslake.functions.text import is_any_of
+from opslake.functions.times import moment
 from opslake.operators import changes
 from opslake.operators.ordered import number_rows
 from opslake.operators.row_changes import Delete, Update, generate_rows
 from opslake.plans import bulk, edits, history, replication, snapshots
 from opslake.plans.backups import BackupStore
+from opslake.plans.file_edits import RANGE_WIDTH, RangedTable
 from opslake.plans.ingest import TelemetryStore
 from opslake.plans.maintenance import MaintenancePlan
+from opslake.plans.merge_sessions import MergeSessions
 from opslake.plans.recovery import TableRecovery, log_backup_summary
 from opslake.plans.schedule import WEEKDAYS, BackupSchedule, Timetable
 from opslake.plans.sorted_tables import SecondaryIndex, SortedTable
+from opslake.plans.table_statistics import TableStatistics
+from opslake.plans.tiled_tables import TiledTable
 from opslake.session import side_by_side
 from opslake.sources.delimited import Separators
 from opslake.sources.exports import read_export, read_exports
-from opslake.sources.schemas import BACKUP_SETS, PEOPLE, PEOPLE_LOG, TELEMETRY
+from opslake.sources.schemas import BACKUP_SETS, PEOPLE, PEOPLE_LOG, TELEMETRY, TRACE
 from opslake.sources.tables import Table
 from opslake.sources.workspace import leaves_no_stages, work_folder
 
+SEARCHED_TRACE_COLUMNS = (
+    "row_id",
+    "duration",
+    "integer_data",
+    "server_name",
+    "login_name",
+    "text_data",
+)
+PEOPLE_LOOKUP_KEYS = ("lname", "fname", "state")
+
+
+def _days_ago(spark: SparkSession, days: Sequence[float]) -> list[datetime]:
+    now = reporting_moment(spark)
+    return sorted(now - timedelta(count) for count in days)
+
+
 # Loading and exporting
 
 
@@ -93,9 +116,52 @@ def bulk_query_export(
     return bulk.export_text(result, f"{work_folder(spark, work_dir)}/exports").read(spark)
 
 
+def incremental_statistics(
+    spark: SparkSession,
+    data_dir: str,
+    cut_days_ago: Sequence[float] = (7, 1),
+    columns: Sequence[str] = SEARCHED_TRACE_COLUMNS,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Append the trace to a table in loads, and update the table's statistics after each.
+
+    Each load ends before one of the cuts, and the last takes the rest, undated rows too. An update
+    reads only its own load and merges small stored sketches, so it costs the same however large the
+    table has grown. One row per load and column, describing all that was loaded by then.
+    """
+    trace, cuts = read_export(spark, data_dir, TRACE), _days_ago(spark, cut_days_ago)
+    table = Table(spark, f"{work_folder(spark, work_dir)}/trace_loaded")
+    statistics, load = TableStatistics(table, columns), F.lit(len(cuts) + 1)
+    for number, cut in reversed(list(enumerate(cuts, 1))):
+        load = F.when(F.col("start_time") < moment(cut), number).otherwise(load)
+    for number in range(1, len(cuts) + 2):
+        edits.append_load(table, trace.where(load == number), number)
+        statistics.update()
+    return statistics.history.read().drop("table_version")
+
+
 # Changing rows
 
 
+def targeted_edits(
+    spark: SparkSession,
+    data_dir: str,
+    script: Mapping[str, Mapping[str, Any]] = SMALL_EDITS,
+    range_width: int = RANGE_WIDTH,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Store people by ranges of ids, and run small updates and deletes, each as a new version.
+
+    A statement rewrites only the files in which it matches a row. Gives the final rows, each with
+    its range and the last version that touched that range.
+    """
+    table = RangedTable(spark, f"{work_folder(spark, work_dir)}/people_ranged")
+    if not table.table.exists():
+        table.create(read_export(spark, data_dir, PEOPLE), "people_id", range_width)
+    table.run_script(script)
+    return table.read()
+
+
 def bulk_update_delete(
     spark: SparkSession,
     data_dir: str,
@@ -190,6 +256,42 @@ def clustered_rewrite(
     return clustered.read_with_file_rank()
 
 
+def _tiled_people(
+    spark: SparkSession, data_dir: str, keys: Sequence[str], files: int, work_dir: str | None
+) -> TiledTable:
+    tiled = TiledTable(spark, f"{work_folder(spark, work_dir)}/people_tiled")
+    tiled.rewrite(read_export(spark, data_dir, PEOPLE), keys, files)
+    return tiled
+
+
+def multi_key_clustering(
+    spark: SparkSession,
+    data_dir: str,
+    keys: Sequence[str] = PEOPLE_LOOKUP_KEYS,
+    files: int = 128,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Store people so that a lookup by any one key skips most files, and show each row's file.
+
+    A sorted table serves only its leading key, and a copy per key would multiply the storage.
+    """
+    return _tiled_people(spark, data_dir, keys, files, work_dir).read()
+
+
+def clustering_lookup_costs(
+    spark: SparkSession,
+    data_dir: str,
+    keys: Sequence[str] = PEOPLE_LOOKUP_KEYS,
+    files: int = 128,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Cluster people by several keys, and measure how many files a lookup by each one opens.
+
+    Every further key makes lookups by the others dearer; this shows whether it is worth its place.
+    """
+    return _tiled_people(spark, data_dir, keys, files, work_dir).lookup_costs()
+
+
 def covering_index_lookup(
     spark: SparkSession,
     data_dir: str,
@@ -380,3 +482,25 @@ def merge_replication(
     decisions = Table(spark, f"{folder}/merge_decisions")
     decisions.replace(replication.merge_sites(people, log, PEOPLE_KEY, tables, conflicts))
     return decisions.read()
+
+
+def merge_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    held_days_ago: Sequence[float] = (10, 6, 2),
+    sites: Sequence[str] = SITES,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Synchronize the sites at each of some times and once more, and show who won each id when.
+
+    A session merges only what has committed since the one before, so a change conflicts only with
+    those of its own session. Losers go to a conflict table, and finished sessions are not repeated.
+    """
+    people, log = read_exports(spark, data_dir, PEOPLE, PEOPLE_LOG)
+    folder = f"{work_folder(spark, work_dir)}/merge_sessions"
+    sessions = MergeSessions(people, log, PEOPLE_KEY, sites, folder)
+    times = dict(enumerate([*_days_ago(spark, held_days_ago), datetime.max], 1))
+    for number, before in times.items():
+        sessions.run(number, before)
+    sessions.verify()
+    return reduce(DataFrame.unionByName, map(sessions.decisions, times))

@@ -2,15 +2,20 @@
 
 import os
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from opslake.operators.constraints import ColumnRule
 from opslake.operators.layout import first_rows, table_disorder
-from opslake.operators.row_changes import Delete, Statement, Update
-from opslake.plans import bulk, compaction, edits, integrity
+from opslake.operators.row_changes import Statement, statement_from_sql
+from opslake.plans import bulk, compaction, integrity
+from opslake.plans.backups import FULL, BackupStore
+from opslake.plans.file_edits import RANGE_WIDTH, RangedTable, edit_table
+from opslake.plans.logless import LoglessBackups
+from opslake.plans.table_statistics import TableStatistics
 from opslake.plans.text_loading import TextLoad
+from opslake.plans.tiled_tables import TiledTable
 from opslake.sources.delimited import Separators
 from opslake.sources.jdbc import Connection
 from opslake.sources.literals import literal_rows
@@ -93,23 +98,82 @@ def import_remote(
     return target.read()
 
 
-def _edit(table: Table, statement: Statement) -> DataFrame:
-    version = edits.run_statements(table.read(), {"rows": statement}, table)
-    outcome = (version.number, version.notes["affected"]["rows"])
+def _edit(table: Table, statement: Statement, keys: Sequence[int | None] | None) -> DataFrame:
+    version = edit_table(table, statement, keys)
+    outcome = (version.number, version.notes["rows_affected"])
     return literal_rows(table.spark, [outcome], "version long, rows_affected long")
 
 
 def update_rows(
-    spark: SparkSession, table_dir: str, assignments: Mapping[str, str], where: str = "true"
+    spark: SparkSession,
+    table_dir: str,
+    assignments: Mapping[str, str],
+    where: str = "true",
+    keys: Sequence[int | None] | None = None,
+) -> DataFrame:
+    """Set columns to Spark SQL expressions in the rows that meet a condition, as a new version.
+
+    Only files with such a row are rewritten. In a table from `split_into_ranges`, `keys` confines
+    the statement to [low, high], and other parts are not searched.
+    """
+    return _edit(Table(spark, table_dir), statement_from_sql(assignments, where), keys)
+
+
+def delete_rows(
+    spark: SparkSession, table_dir: str, where: str, keys: Sequence[int | None] | None = None
+) -> DataFrame:
+    """Leave the rows that meet a Spark SQL condition out of the next version; see `update_rows`."""
+    return _edit(Table(spark, table_dir), statement_from_sql(where=where, delete=True), keys)
+
+
+def split_into_ranges(
+    spark: SparkSession, table_dir: str, target_dir: str, key: str, width: int = RANGE_WIDTH
+) -> DataFrame:
+    """Copy a table into one part per range of an integer key, for cheap edits; count each range."""
+    ranged = RangedTable(spark, target_dir)
+    ranged.create(Table(spark, table_dir).read(), key, width)
+    return ranged.read().groupBy("id_range").count()
+
+
+def cluster_table(
+    spark: SparkSession, table_dir: str, target_dir: str, keys: Sequence[str], files: int
 ) -> DataFrame:
-    """Set columns to Spark SQL expressions in the rows that meet a condition, as a new version."""
-    expressions = {name: F.expr(expression) for name, expression in assignments.items()}
-    return _edit(Table(spark, table_dir), Update(expressions, F.expr(where)))
+    """Copy a table for lookups by any of several keys, and tell how many files each will open."""
+    tiled = TiledTable(spark, target_dir)
+    tiled.rewrite(Table(spark, table_dir).read(), keys, files)
+    return tiled.lookup_costs()
+
 
+def look_up_rows(spark: SparkSession, table_dir: str, wanted: Mapping[str, Any]) -> DataFrame:
+    """Find rows in a table from `cluster_table` by a value, or [low, high], of any of its keys."""
+    return TiledTable(spark, table_dir).lookup(wanted)
+
+
+def update_statistics(
+    spark: SparkSession, table_dir: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Bring a table's column statistics up to date, reading only the parts that are new."""
+    return TableStatistics(Table(spark, table_dir), columns).update()
 
-def delete_rows(spark: SparkSession, table_dir: str, where: str) -> DataFrame:
-    """Leave the rows that meet a Spark SQL condition out of a table's next version."""
-    return _edit(Table(spark, table_dir), Delete(F.expr(where)))
+
+def back_up_table(
+    spark: SparkSession, table_dir: str, backup_dir: str, key: Sequence[str], full: bool = False
+) -> DataFrame:
+    """Back up a table without a log: in full the first time or if asked, else as a differential."""
+    backups, rows = LoglessBackups(BackupStore(spark, backup_dir)), Table(spark, table_dir).read()
+    is_full = full or not backups.store.sets(FULL)
+    backup = backups.full_backup(rows, key) if is_full else backups.differential_backup(rows)
+    outcome = (backup.position, backup.kind, backup.tables[backups.name].fingerprint.row_count)
+    return literal_rows(spark, [outcome], "position int, kind string, records long")
+
+
+def restore_table(
+    spark: SparkSession, table_dir: str, backup_dir: str, position: int | None = None
+) -> DataFrame:
+    """Make a set from `back_up_table`, by default the latest, the next version of a table."""
+    backups = LoglessBackups(BackupStore(spark, backup_dir))
+    version = backups.restore(Table(spark, table_dir), position)
+    return literal_rows(spark, [(version.number, version.rows)], "version long, rows long")
 
 
 def check_table(

@@ -36,10 +36,12 @@ from opslake.reports import (
     events,
     fleet,
     indexes,
+    lock_waits,
     logins,
     logs,
     permissions,
     policies,
+    privileges,
     replicas,
     sessions,
     space,
@@ -382,6 +384,15 @@ def deadlock_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocking.deadlock_cycles(read_export(spark, data_dir, SESSIONS))
 
 
+def lock_wait_deadlocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session that waits for a lock: blocked, deadlocked, or stuck behind a deadlock.
+
+    A server names only one blocker per session, although a shared lock may have many holders. Going
+    by the locks themselves also finds the deadlocks that run through any of the others.
+    """
+    return lock_waits.lock_wait_deadlocks(read_export(spark, data_dir, SESSIONS))
+
+
 # Performance counters
 
 
@@ -670,6 +681,16 @@ def effective_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return permissions.effective_permissions(*read_exports(spark, data_dir, OBJECTS, DATABASES))
 
 
+def least_privilege_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rights to read or change a table that were never used, and uses that no right explains.
+
+    The first are candidates for revoking. The second point to access by another way, such as a
+    server role, that a review of grants alone would miss.
+    """
+    exports = read_exports(spark, data_dir, TRACE, SERVERS, DATABASES, OBJECTS)
+    return privileges.least_privilege_review(*exports)
+
+
 def role_membership(spark: SparkSession, data_dir: str, role: str | None = None) -> DataFrame:
     """Who belongs to each role, directly or through other roles.
 
