@@ -4,13 +4,18 @@ The measure is the chi-square divergence of add-one smoothed term frequencies. F
 numbers of billionths, so a result is exact and the same on any cluster.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslake.functions import named
-from opslake.functions.numbers import whole_quotient
+from opslake.functions.numbers import or_zero, whole_quotient
 from opslake.llm import batches
 from opslake.llm.term_counts import VOCABULARY_BYTES, term_counts
+from opslake.llm.vector_sums import BLOCK_SIZE, total_sums
 from opslake.operators.joins import skew_join
 from opslake.operators.ordered import top_per_group
 from opslake.sources.workspace import scratch_space, stage
@@ -19,6 +24,7 @@ MIN_DOCUMENTS = 3
 TOP_TERMS = 200
 SCALE = 1_000_000_000
 GROUP = ("lang", "source")
+_VALUES = "lang string, source string, item string, value bigint"
 
 
 def _share(count: Column, total: Column) -> Column:
@@ -30,49 +36,83 @@ def _divergence(p: str, q: str) -> Column:
     return F.expr(f"({p} - {q}) * ({p} - {q}) div {q}")
 
 
-def _groups(documents: DataFrame, counts: DataFrame, languages: DataFrame) -> DataFrame:
+def _groups(documents: DataFrame, vectors: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Each group with its language's `terms`, its `total`, and an absent term's share, `p0`."""
     present = documents.select(*GROUP, F.lit(0).alias("count"))
-    sums = present.union(counts.drop("term")).groupBy(*GROUP).agg(F.sum("count").alias("count"))
-    sized = skew_join(sums, languages.select("lang", "terms"), ["lang"], "left")
-    total = F.col("count") + F.col("terms")
+    counted = present.union(vectors.select(*GROUP, F.explode("counts")))
+    sizes = vocabulary.groupBy("lang").agg(F.sum(F.size("terms")).alias("terms"))
+    sized = skew_join(counted.groupBy(*GROUP).sum("count"), sizes, ["lang"], "left")
+    total = F.col("sum(count)") + F.col("terms")
     return sized.select(*GROUP, "terms", total.alias("total"), _share(F.lit(0), total).alias("p0"))
 
 
+def _shares(vectors: DataFrame, groups: DataFrame) -> DataFrame:
+    """The vectors with `p`, a share in the place of each count, and with their group's `p0`."""
+    group = F.struct(*GROUP).alias("group")
+    totalled = skew_join(vectors.select("*", group), groups.select(group, "total", "p0"), ["group"])
+    shares = F.transform("counts", lambda count: _share(count, F.col("total")))
+    return totalled.select(*GROUP, "block", "indices", shares.alias("p"), "p0")
+
+
+def _corrections(row_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the terms that both vectors of a pair hold add to its divergence, in each direction."""
+
+    def correction(p: np.ndarray, p0: int, q: np.ndarray, q0: int) -> int:
+        both, neither = (p - q) ** 2 // q, (p0 - q0) ** 2 // q0
+        return (both - (p - q0) ** 2 // q0 - (p0 - q) ** 2 // q + neither).sum()
+
+    def of_pair(pair: pa.StructScalar) -> tuple[int, int]:
+        spread = np.zeros(BLOCK_SIZE, np.int64)
+        spread[pair["places"].values.to_numpy()] = pair["q"].values.to_numpy()
+        q = spread.take(pair["indices"].values.to_numpy())
+        common = np.flatnonzero(q)
+        one = pair["p"].values.to_numpy().take(common), pair["p0"].as_py()
+        other = q.take(common), pair["q0"].as_py()
+        return correction(*one, *other), correction(*other, *one)
+
+    for batch in row_batches:
+        there, back = zip(*map(of_pair, batch.to_struct_array()))
+        for ends, values in ((["source", "item"], there), (["item", "source"], back)):
+            columns = [*batch.select(["lang", *ends]).columns, pa.array(values)]
+            yield pa.record_batch(columns, [*GROUP, "item", "value"])
+
+
 def _pair_values(shares: DataFrame, groups: DataFrame) -> DataFrame:
     """The divergence of every source from each other `item` of its language, over all its terms.
 
-    Absent terms never become rows. A pair starts from what it would have if neither held any term,
+    Absent terms are never listed. A pair starts from what it would have if neither held any term,
     is corrected for the terms that each one holds, and once more for those that both hold.
     """
-    levels = stage(shares.groupBy(*GROUP, "p", "p0").agg(F.count("*").alias("terms")))
-    absent, held = groups.select(*GROUP, "p0"), shares.select(*GROUP, "term", "p", "p0")
-    neither, both = _divergence("p0", "q0"), _divergence("p", "q")
-    left, right, terms = _divergence("p", "q0"), _divergence("p0", "q"), F.col("terms")
+    held = shares.withColumn("p", F.explode("p"))
+    levels = stage(held.groupBy(*GROUP, "p", "p0").agg(F.count("*").alias("terms")))
+    absent, terms, neither = groups.select(*GROUP, "p0"), F.col("terms"), _divergence("p0", "q0")
 
     def as_item(rows: DataFrame) -> DataFrame:
-        return rows.withColumnsRenamed({"source": "item", "p": "q", "p0": "q0"})
+        return rows.withColumnsRenamed(dict(source="item", indices="places", p="q", p0="q0"))
 
-    def paired(rows: DataFrame, others: DataFrame, keys: list[str], value: Column) -> DataFrame:
-        pairs = skew_join(rows, others, keys).where(F.col("source") != F.col("item"))
-        return pairs.groupBy(*GROUP, "item").agg(F.sum(value).alias("value"))
+    def paired(rows: DataFrame, others: DataFrame, value: Column) -> DataFrame:
+        pairs = skew_join(rows, others, ["lang"]).where(F.col("source") != F.col("item"))
+        return pairs.select(*GROUP, "item", or_zero(terms * value).alias("value"))
 
+    blocks = skew_join(shares, as_item(shares), ["lang", "block"]).where("source < item")
     sums = (
-        paired(groups, as_item(absent), ["lang"], terms * neither)
-        .union(paired(levels, as_item(absent), ["lang"], terms * (left - neither)))
-        .union(paired(as_item(levels), absent, ["lang"], terms * (right - neither)))
-        .union(paired(held, as_item(held), ["lang", "term"], both - left - right + neither))
+        paired(groups, as_item(absent), neither)
+        .union(paired(levels, as_item(absent), _divergence("p", "q0") - neither))
+        .union(paired(as_item(levels), absent, _divergence("p0", "q") - neither))
+        .union(blocks.mapInArrow(_corrections, _VALUES))
     )
-    return sums.fillna({"value": 0}).groupBy(*GROUP, "item").agg(F.sum("value").alias("value"))
+    return sums.groupBy(*GROUP, "item").agg(F.sum("value").alias("value"))
 
 
-def _term_values(shares: DataFrame, overall: DataFrame, languages: DataFrame) -> DataFrame:
+def _term_values(shares: DataFrame, usual: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The divergence of each term that is more frequent in a group than in its whole language."""
-    usual = skew_join(overall, languages, ["lang"])
-    usual = usual.select("lang", "term", _share(F.col("count"), F.col("total")).alias("q"))
-    overused = skew_join(shares, usual, ["lang", "term"]).where(F.col("p") > F.col("q"))
-    value = _divergence("p", "q").alias("value")
-    return overused.select(*GROUP, F.col("term").alias("item"), value)
+    # A language holds every one of its terms, so an index is also a place among its shares.
+    usual = usual.select("block", F.col("p").alias("usual")).join(vocabulary.drop("lang"), "block")
+    entries = skew_join(shares, usual, ["block"]).select(
+        *GROUP, "terms", "usual", F.inline(F.arrays_zip("indices", "p"))
+    )
+    compared = entries.selectExpr(*GROUP, "terms[indices] AS item", "p", "usual[indices] AS q")
+    return compared.where("p > q").select(*GROUP, "item", _divergence("p", "q").alias("value"))
 
 
 def source_divergence(
@@ -100,19 +140,19 @@ def source_divergence(
     documents = documents.select([batches.whole_text(named(read[to])).alias(to) for to in read])
     order = [F.desc("value"), "item"]
     with scratch_space(documents.sparkSession) as keep:
-        counts = term_counts(documents, min_documents, vocabulary_bytes)
-        overall = stage(counts.groupBy("lang", "term").agg(F.sum("count").alias("count")))
-        sizes = F.count("*").alias("terms"), F.sum(F.col("count") + 1).alias("total")
-        languages = stage(overall.groupBy("lang").agg(*sizes))
-        groups = stage(_groups(documents, counts, languages))
-        shares = skew_join(counts, groups, GROUP)
-        shares = shares.withColumn("p", _share(F.col("count"), F.col("total")))
+        sums, vocabulary = term_counts(documents, min_documents, vocabulary_bytes)
+        # A whole language is the group whose source is null.
+        overall = total_sums(sums.withColumn("source", F.lit(""))).drop("source")
+        vectors = sums.unionByName(overall, allowMissingColumns=True)
+        vectors = skew_join(vectors, vocabulary.drop("terms"), ["block"])
+        groups = stage(_groups(documents, vectors, vocabulary))
+        shares, is_source = stage(_shares(vectors, groups)), F.isnotnull("source")
+        overused = _term_values(shares.where(is_source), shares.where(~is_source), vocabulary)
+        apart = _pair_values(shares.where(is_source), groups.where(is_source))
         rank = F.row_number().over(Window.partitionBy(*GROUP).orderBy(*order))
         parts = {
-            "pair": _pair_values(shares, groups).withColumn("rank", rank),
-            "term": top_per_group(
-                _term_values(shares, overall, languages), GROUP, order, top_terms, "rank"
-            ),
+            "pair": apart.withColumn("rank", rank),
+            "term": top_per_group(overused, GROUP, order, top_terms, "rank"),
         }
         pairs, terms = (
             ranked.select(*GROUP, F.lit(part).alias("part"), "item", "value", "rank")

@@ -1,15 +1,17 @@
-"""Exact counts of terms per language and source, by way of sparse document vectors.
+"""Exact counts of terms per language and source, as sums of sparse document vectors.
 
-Each language gets its own `CountVectorizer`, with no limit on the number of terms. A fitted
-vocabulary passes through Spark's driver and is broadcast, so its size is estimated first. A
-language with too many terms is split by their hash into parts that are fitted separately, which
-changes no document frequency.
+Each language gets its own `CountVectorizer`, with no limit on the number of terms, which then turns
+every document into a vector. A fitted vocabulary passes through Spark's driver and is broadcast, so
+its size is estimated first. A language with too many terms is split by their hash into parts that
+are fitted one after another, which changes no count.
+
+Fitting asks only whether a term is in enough documents. For that, each slice of the corpus is first
+reduced to stand-ins, of which the k-th lists the terms that at least k of its documents hold.
 """
 
 import math
 import string
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -19,142 +21,152 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslake.llm import batches
-from opslake.session import side_by_side
+from opslake.llm.vector_sums import BLOCK_SIZE, VECTORS, partial_sums, total_sums
 from opslake.sources import files
 from opslake.sources.workspace import shared_folder, stage
 
-VOCABULARY_BYTES = 64 * 1024 * 1024
-COUNTS = "lang string, source string, term string, count bigint"
+VOCABULARY_BYTES = 256 * 1024 * 1024
+VOCABULARY = "lang string, block bigint, terms array<string>"
+_PREPARED = "source string, bucket bigint, terms string, part bigint, is_stand_in int"
 _ALL_TERMS = 2**31 - 1
+_BLOCKS_PER_PART = 2**31 // BLOCK_SIZE
 # What the JVM needs for one entry of a vocabulary, apart from its characters.
 _ENTRY_BYTES = 100
+_BUCKETS = 256
+_SLICE_BYTES = 16 * 1024 * 1024
 _SPACE = ord(" ")
 # Each byte as it stands in a term, or a space if it separates terms.
-_FOLDED = np.array(
-    [
-        byte if byte > 0x7F else byte | 0x20 if chr(byte) in string.ascii_letters else _SPACE
-        for byte in range(256)
-    ],
-    np.uint8,
+_FOLDED = bytes(
+    byte if byte > 0x7F else byte | 0x20 if chr(byte) in string.ascii_letters else _SPACE
+    for byte in range(256)
 )
 _BYTE_HASHES = np.random.default_rng(0).integers(2**32, size=256, dtype=np.uint32)
 
 
-@dataclass(frozen=True)
-class _Terms:
-    """The terms of some texts end to end, each followed by a space, and the `row` of each."""
-
-    data: np.ndarray
-    bounds: np.ndarray
-    row: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "_Terms":
-        data, text_bounds = batches.flat_bytes(pc.binary_join_element_wise(texts, "", " "))
-        folded = _FOLDED.take(data)
-        is_kept = folded != _SPACE
-        stops = np.flatnonzero(is_kept[:-1] > is_kept[1:]) + 1
-        is_kept[stops] = True
-        packed = folded[is_kept]
-        row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(stops, text_bounds)))
-        return cls(packed, np.concatenate(([0], np.flatnonzero(packed == _SPACE) + 1)), row)
-
-    def as_array(self) -> pa.Array:
-        return batches.binary_array(self.data, self.bounds)
-
-
-def _over_terms(
-    documents: DataFrame, convert: Callable[[pa.RecordBatch, _Terms], pa.Table], returns: str
+def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All terms of some texts, each followed by a space, and the number of the text of each."""
+    data, text_bounds = batches.flat_bytes(pc.binary_join_element_wise(texts, "", " "))
+    folded = np.frombuffer(data.tobytes().translate(_FOLDED), np.uint8)
+    is_kept = folded != _SPACE
+    stops = np.flatnonzero(is_kept[:-1] > is_kept[1:]) + 1
+    is_kept[stops] = True
+    packed = folded[is_kept]
+    bounds = np.concatenate(([0], np.flatnonzero(packed == _SPACE) + 1))
+    text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(stops, text_bounds)))
+    return batches.binary_array(packed, bounds), text
+
+
+def _joined_by(terms: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The distinct keys, and for each its terms as one text."""
+    if np.any(keys[:-1] > keys[1:]):
+        order = np.argsort(keys)
+        terms, keys = terms.take(order), keys[order]
+    (data, bounds), firsts = batches.flat_bytes(terms), np.flatnonzero(batches.starts_run(keys))
+    texts = batches.binary_array(data, np.append(bounds[firsts], len(data)))
+    return keys[firsts], texts.view(pa.string())
+
+
+def _prepare(rows: pa.RecordBatch, parts: range, min_documents: int) -> Iterator[dict]:
+    """The columns of `_PREPARED` for documents of one language, and for their stand-ins."""
+    terms, text = _terms(rows["text"])
+    coded = terms.dictionary_encode()
+    codes, (data, bounds) = coded.indices.to_numpy(), batches.flat_bytes(coded.dictionary)
+    hashes = np.add.reduceat(_BYTE_HASHES[data], bounds[:-1], dtype=np.uint32).astype(np.int64)
+    lot = (hashes * (len(parts) * _BUCKETS) >> 32) + parts.start * _BUCKETS
+    keys, texts = _joined_by(terms, (lot // _BUCKETS << 32).take(codes) | text)
+    source = rows["source"].take(keys & 0xFFFFFFFF)
+    yield dict(source=source, bucket=0 * keys, terms=texts, part=keys >> 32, is_stand_in=0 * keys)
+    held = np.sort(text << 32 | codes)
+    holders = np.bincount(held[batches.starts_run(held)] & 0xFFFFFFFF)
+    for layer in range(min(min_documents, holders.max(initial=0))):
+        lots, texts = _joined_by(coded.dictionary.filter(holders > layer), lot[holders > layer])
+        part, bucket = np.divmod(lots, _BUCKETS)
+        source, flag = pa.nulls(len(lots), pa.string()), np.ones_like(lots)
+        yield dict(source=source, bucket=bucket, terms=texts, part=part, is_stand_in=flag)
+
+
+def _stored_terms(
+    documents: DataFrame, parts: Mapping[str, range], min_documents: int, path: str
 ) -> DataFrame:
-    def over_slices(row_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_batches:
-            for rows in batches.slices_of(batch["text"]):
-                yield from convert(batch[rows], _Terms.of(batch["text"][rows])).to_batches()
-
-    return documents.mapInArrow(over_slices, returns)
-
-
-def _parts_per_language(documents: DataFrame, vocabulary_bytes: int) -> dict[str, int]:
-    """Enough parts for each language that all distinct terms of one fit, the rare ones too."""
+    schema = batches.arrow_schema(_PREPARED)
 
-    def distinct(rows: pa.RecordBatch, terms: _Terms) -> pa.Table:
-        coded = terms.as_array().dictionary_encode()
-        langs = rows["lang"].dictionary_encode()
-        lang = langs.indices.to_numpy().astype(np.int64)[terms.row]
-        pairs = pc.unique(lang << 32 | coded.indices.to_numpy()).to_numpy()
-        found = [langs.dictionary.take(pairs >> 32), coded.dictionary.take(pairs & 0xFFFFFFFF)]
-        return pa.table(found, ["lang", "term"])
-
-    size = F.approx_count_distinct("term") * (_ENTRY_BYTES + 2 * F.avg(F.length("term")))
-    sizes = _over_terms(documents, distinct, "lang string, term binary").groupBy("lang").agg(size)
-    return {lang: math.ceil(needed / vocabulary_bytes) for lang, needed in sizes.collect()}
-
-
-def _in_parts(documents: DataFrame, parts: dict[str, int]) -> DataFrame:
-    """One row per document and `part`, with its `source` and its `terms` of that part."""
-    langs, counts = pa.array(parts, pa.string()), np.fromiter(parts.values(), np.int64)
-    first_parts = batches.bounds_of(counts)
+    def prepare(row_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_batches:
+            for lang in batch["lang"].unique():
+                alike = batch.filter(pc.equal(batch["lang"], lang))
+                for rows in batches.slices_of(alike["text"], _SLICE_BYTES):
+                    for columns in _prepare(alike[rows], parts[lang.as_py()], min_documents):
+                        yield pa.record_batch(columns, schema=schema)
 
-    def split(rows: pa.RecordBatch, terms: _Terms) -> pa.Table:
-        lang = pc.index_in(rows["lang"], langs).take(terms.row).to_numpy()
-        hashes = np.add.reduceat(_BYTE_HASHES.take(terms.data), terms.bounds[:-1], dtype=np.uint32)
-        part = first_parts[lang] + (hashes * counts[lang] >> 32)
-        order = np.sort(part << 32 | np.arange(len(part))) & 0xFFFFFFFF
-        data, bounds = batches.flat_bytes(terms.as_array().take(order))
-        part, row = part[order], terms.row[order]
-        firsts = np.flatnonzero(batches.starts_run(part, row))
-        joined = batches.binary_array(data, np.append(bounds[firsts], len(data))).view(pa.string())
-        columns = [part[firsts], rows["source"].take(row[firsts]), joined]
-        return pa.table(columns, ["part", "source", "terms"])
+    documents.mapInArrow(prepare, _PREPARED).write.partitionBy("part", "is_stand_in").parquet(path)
+    stored = documents.sparkSession.read.schema(_PREPARED).parquet(path)
+    return stored.withColumn("terms", F.split(F.rtrim("terms"), " "))
 
-    return _over_terms(documents, split, "part bigint, source string, terms string")
 
+def _needed_parts(stored: DataFrame, vocabulary_bytes: int) -> dict[int, int]:
+    """Into how many each part must be split for its distinct terms to fit, the rare ones too."""
+    terms = stored.where("is_stand_in = 1").select("part", F.explode("terms").alias("term"))
+    size = F.approx_count_distinct("term", 0.1) * (_ENTRY_BYTES + 2 * F.avg(F.octet_length("term")))
+    sizes = terms.groupBy("part").agg(size).collect()
+    return {part: math.ceil(needed / vocabulary_bytes) for part, needed in sizes}
 
-def _group_sums(documents: DataFrame, min_documents: int) -> DataFrame:
-    """Vectorize documents and add up the vectors of each source.
 
-    `Summarizer.sum` would hold a dense vector per source and task; here only non-zero entries are
-    added, and as integers.
-    """
-    split = documents.select("source", F.split(F.rtrim("terms"), " ").alias("terms"))
+def _vectorized(rows: DataFrame, min_documents: int) -> tuple[DataFrame, pa.Array]:
+    """Each document's `source` and vector, and the terms that the vectors' indices stand for."""
     vectorizer = CountVectorizer(
         inputCol="terms", outputCol="vector", minDF=float(min_documents), vocabSize=_ALL_TERMS
     )
-    model = vectorizer.fit(split)
-    vectors = model.transform(split).select("source", F.unwrap_udt("vector").alias("vector"))
-    entries = vectors.select("source", F.inline(F.arrays_zip("vector.indices", "vector.values")))
-    sums = entries.groupBy("source", "indices").agg(F.expr("sum(bigint(values)) AS count"))
-    terms = pa.array(model.vocabulary, pa.string())
-    vocabulary = pa.table({"indices": np.arange(len(terms), dtype=np.int32), "term": terms})
-    return sums.join(documents.sparkSession.createDataFrame(vocabulary), "indices")
+    # Bringing equal terms together first spares the vectorizer most of its own, slower shuffle.
+    model = vectorizer.fit(rows.where("is_stand_in = 1").hint("rebalance", "bucket"))
+    vector = F.unwrap_udt("vector")
+    vectors = model.transform(rows.where("is_stand_in = 0")).select(
+        "source", vector["indices"].alias("indices"), vector["values"].alias("counts")
+    )
+    return vectors, pa.array(model.vocabulary, pa.string())
 
 
 def term_counts(
     documents: DataFrame, min_documents: int, vocabulary_bytes: int = VOCABULARY_BYTES
-) -> DataFrame:
-    """The non-zero `COUNTS` of the terms that occur in `min_documents` of their language or more.
+) -> tuple[DataFrame, DataFrame]:
+    """Count the terms that occur in `min_documents` of their language or more.
 
     `documents` has non-null `lang`, `source` and `text`. Terms are runs of ASCII letters, in lower
-    case, and of characters beyond ASCII. `vocabulary_bytes` changes the plan but never the result.
+    case, and of characters beyond ASCII. Gives the `VECTORS` of all sources and the `VOCABULARY` of
+    their blocks, each of which belongs to one language. `vocabulary_bytes` changes no count.
     """
     if min_documents < 1:
         raise ValueError(f"min_documents must be at least 1, not {min_documents}")
     spark, documents = documents.sparkSession, documents.select("lang", "source", "text")
-    parts = _parts_per_language(documents, vocabulary_bytes)
-    languages = [lang for lang, count in parts.items() for _ in range(count)]
+    languages = sorted(lang for (lang,) in documents.select("lang").distinct().collect())
     folder = files.NewFolder(spark, shared_folder(spark), "terms")
 
-    def count_part(name: str) -> str:
-        rows = spark.read.schema("source string, terms string").parquet(f"{folder.path}/in/{name}")
-        lang = F.lit(languages[int(name.removeprefix("part="))]).alias("lang")
-        counts = _group_sums(rows, min_documents).select(lang, "source", "term", "count")
-        counts.write.parquet(path := f"{folder.path}/out/{name}")
-        return path
+    def stored_in(counts: list[int]) -> tuple[DataFrame, dict[str, range]]:
+        bounds = batches.bounds_of(counts).tolist()
+        parts = dict(zip(languages, map(range, bounds, bounds[1:])))
+        return _stored_terms(documents, parts, min_documents, f"{folder.path}/{sum(counts)}"), parts
 
     try:
-        _in_parts(documents, parts).write.partitionBy("part").parquet(f"{folder.path}/in")
-        written = files.children(spark, f"{folder.path}/in")
-        names = [name for name in written if name.startswith("part=")]
-        return stage(spark.read.schema(COUNTS).parquet(*side_by_side(spark, count_part, names)))
+        stored, parts = stored_in([1] * len(languages))
+        needed = _needed_parts(stored, vocabulary_bytes)
+        if max(needed.values(), default=1) > 1:
+            stored, parts = stored_in([needed.get(place, 1) for place in range(len(languages))])
+        written = []
+        for lang, part in ((languages[at], one) for at in needed for one in parts[languages[at]]):
+            vectors, terms = _vectorized(stored.where(F.col("part") == part), min_documents)
+            first, path = part * _BLOCKS_PER_PART, f"{folder.path}/part-{part}"
+            partial_sums(vectors.withColumn("block", F.lit(first))).write.parquet(f"{path}/sums")
+            spark.createDataFrame(_in_blocks(lang, first, terms)).write.parquet(f"{path}/terms")
+            written.append(path)
+        sums, vocabulary = (
+            spark.read.schema(schema).parquet(*(f"{path}/{name}" for path in written))
+            for name, schema in (("sums", VECTORS), ("terms", VOCABULARY))
+        )
+        return stage(total_sums(sums)), stage(vocabulary)
     finally:
         folder.remove()
+
+
+def _in_blocks(lang: str, first: int, terms: pa.Array) -> pa.Table:
+    blocks = batches.list_array(terms, np.array([*range(0, len(terms), BLOCK_SIZE), len(terms)]))
+    numbers = first + np.arange(len(blocks))
+    return pa.table({"lang": pa.repeat(lang, len(blocks)), "block": numbers, "terms": blocks})

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from opslake.llm import divergence, jobs
 from opslake.llm.corpus import read_documents
+from opslake.llm.term_counts import VOCABULARY
+from opslake.llm.vector_sums import BLOCK_SIZE, VECTORS, partial_sums, total_sums
 from tests.comparison import assert_rows, rows_of
 from tests.datasets import table_of
 from tests.llm.samples import ODD_TEXTS, prose
@@ -55,6 +57,14 @@ def test_odd_rows_in_one_vocabulary_or_several(spark, vocabulary_bytes):
     assert_rows(audit, plain_audit(rows, top_terms=7))
 
 
+def test_long_vectors_are_added_in_blocks(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    vectors = [(name, 0, [1, 2 * BLOCK_SIZE + n % 2], [1, n]) for name in "ab" for n in range(20)]
+    sums = total_sums(partial_sums(table_of(spark, VECTORS, [*vectors, ("c", 0, [], [])])))
+    blocks = [(0, [1], [20]), (2, [0, 1], [90, 100])]
+    assert_rows(sums, [(source, *block) for source in "ab" for block in blocks])
+
+
 def test_no_rows_give_no_rows(spark):
     audit = divergence.source_divergence(table_of(spark, SCHEMA, []))
     assert audit.collect() == []
@@ -62,9 +72,9 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_counts_of_a_huge_corpus_do_not_overflow(spark, monkeypatch):
-    counts = [("l", "a", "x", 10**14), ("l", "b", "y", 3 * 10**14)]
-    huge = table_of(spark, "lang string, source string, term string, count long", counts)
-    monkeypatch.setattr(divergence, "term_counts", lambda *_: huge)
+    sums = table_of(spark, VECTORS, [("a", 0, [0], [10**14]), ("b", 0, [1], [3 * 10**14])])
+    vocabulary = table_of(spark, VOCABULARY, [("l", 0, ["x", "y"])])
+    monkeypatch.setattr(divergence, "term_counts", lambda *_: (sums, vocabulary))
     audit = divergence.source_divergence(table_of(spark, SCHEMA, [("l", "a", ""), ("l", "b", "")]))
     apart = (10**9 - 1) ** 2
     assert rows_of(audit.where("part = 'pair'"), "value") == [(apart + apart // 10**9,)] * 2
