@@ -7,11 +7,16 @@ and source. Everything here is a built-in function.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslake.functions import ColumnOrName, holds, let
-from opslake.llm.robust_covariance import chi_square_quantile, robust_estimates, squared_distance
+from opslake.llm.robust_covariance import (
+    blended,
+    chi_square_quantile,
+    robust_estimates,
+    squared_distance,
+)
 from opslake.operators.joins import skew_join
 from opslake.operators.nested import with_evaluated
 from opslake.sources.workspace import scratch_space, stage
@@ -21,7 +26,8 @@ MAX_REPEATED_PERCENT = 20
 WINDOW = 5
 # Of normally distributed statistics, one vector in 100,000 would be rejected.
 LEVEL = 0.99999
-MIN_COHORT = 50
+# With so many documents, a group's own estimate counts as much as those of the wider cohorts.
+EVEN_WEIGHT_AT = 25
 _NO_SPACE = r"[^ \t-\r]"
 _UNEVEN_SPACE = r"[ \t-\r](?:[ \t-\r]++|(?<! ))"
 _EACH_WINDOW = f"(?<![^ ])(?=({' '.join(['[^ ]++'] * WINDOW)}))[^ ]++ ?"
@@ -99,23 +105,33 @@ def _cohorts(group: Column, depth: int) -> Column:
     return F.array(*(F.to_json(F.slice(group, 1, kept)) for kept in range(depth, -1, -1)))
 
 
-def _judging_cohorts(passed: DataFrame, min_cohort: int) -> DataFrame:
-    """For the `cohorts` of each group, the narrowest `cohort` that has enough documents."""
-    groups = passed.groupBy("cohorts").count()
-    levels = groups.select("*", F.posexplode("cohorts").alias("width", "cohort"))
-    large = levels.groupBy("cohort").agg(F.sum("count").alias("size"))
-    usable = skew_join(levels, large.where(F.col("size") >= min_cohort), ["cohort"])
-    return usable.groupBy("cohorts").agg(F.min_by("cohort", "width").alias("cohort"))
+def _cohort_weights(passed: DataFrame, even_weight_at: float) -> DataFrame:
+    """For the `cohorts` of each group, the `weight` of each `cohort`; they add up to 1.
 
-
-def _group_estimates(passed: DataFrame, min_cohort: int) -> DataFrame:
-    """For the `cohorts` of each group, the robust estimate of the `cohort` that judges it."""
+    A cohort takes its share of what the narrower ones have left, and the whole corpus takes the
+    rest. The share rises with the square of its size, so that an outlier among a handful of
+    documents cannot make itself look normal.
+    """
+    levels = passed.groupBy("cohorts").count().select("*", F.posexplode("cohorts"))
+    levels = levels.toDF("cohorts", "count", "width", "cohort")
+    sizes = levels.groupBy("cohort").agg(F.sum("count").alias("size"))
+    is_corpus = F.col("width") == F.size("cohorts") - 1
+    passed_on = 1 / (1 + (F.col("size") / even_weight_at) ** 2)
+    narrower = Window.partitionBy("cohorts").orderBy("width")
+    left = F.product(passed_on).over(narrower.rowsBetween(Window.unboundedPreceding, -1))
+    weight = F.coalesce(left, F.lit(1.0)) * F.when(is_corpus, 1.0).otherwise(1 - passed_on)
+    return skew_join(levels, sizes, ["cohort"]).withColumn("weight", weight)
+
+
+def _group_estimates(passed: DataFrame, even_weight_at: float) -> DataFrame:
+    """For the `cohorts` of each group, the estimate that judges it and its `own_weight` there."""
     with scratch_space(passed.sparkSession) as keep:
-        judging = stage(_judging_cohorts(passed, min_cohort))
-        members = passed.select(F.explode("cohorts").alias("cohort"), "vector")
-        members = stage(skew_join(members, judging.select("cohort"), ["cohort"], "semi"))
+        weights = stage(_cohort_weights(passed, even_weight_at))
+        members = stage(passed.select(F.explode("cohorts").alias("cohort"), "vector"))
         estimates = robust_estimates(members, floors=list(FEATURES.values()))
-        return keep(skew_join(judging, estimates, ["cohort"]))
+        judging = blended(skew_join(weights, estimates, ["cohort"]), "cohorts", len(FEATURES))
+        own = weights.where("width = 0").select("cohorts", F.col("weight").alias("own_weight"))
+        return keep(judging.join(own, "cohorts"))
 
 
 def judge_quality(
@@ -124,15 +140,16 @@ def judge_quality(
     text: str = "text",
     groups: Sequence[str] = ("lang", "source"),
     level: float = LEVEL,
-    min_cohort: int = MIN_COHORT,
+    even_weight_at: float = EVEN_WEIGHT_AT,
 ) -> DataFrame:
     """Per row: `identity`, the `text_statistics`, `base_failed`, `kept`, `distance` and `cohort`.
 
     Estimates use every document that passes the fixed rules, repeated rows as often as they occur.
-    Null is a language or source like any other. A group with fewer than `min_cohort` such documents
-    is judged with its whole language, or else with the whole corpus; if that is too small as well,
-    `distance` is null and the fixed rules decide alone. Null and empty texts fail those. Columns
-    that are not named here are ignored.
+    Null is a language or source like any other. Every group is fitted, and its centre and
+    covariance are drawn towards those of its language and of the corpus: with n documents and k for
+    `even_weight_at`, its `own_weight` is n^2 / (n^2 + k^2). Equal texts of a group get equal
+    verdicts. Texts of any length count whole; null and empty ones fail the fixed rules, and have no
+    `distance`. No rows give no rows, and columns that are not named here are ignored.
     """
     group = F.array(*(F.col(name).cast("string") for name in groups)).cast("array<string>")
     counted = text_statistics(
@@ -149,10 +166,9 @@ def judge_quality(
             "vector": F.array(*map(F.expr, FEATURES)),
         }
     )
-    estimates = _group_estimates(measured.where(~F.col("base_failed")), min_cohort)
+    estimates = _group_estimates(measured.where(~F.col("base_failed")), even_weight_at)
 
-    is_judged = ~F.col("base_failed") & F.col("cohort").isNotNull()
-    squared = F.when(is_judged, squared_distance(len(FEATURES)))
+    squared = F.when(~F.col("base_failed"), squared_distance(len(FEATURES)))
     is_outlier = holds(F.col("squared") > chi_square_quantile(level, len(FEATURES)))
     return (
         skew_join(measured, estimates, ["cohorts"], "left")
@@ -163,6 +179,7 @@ def judge_quality(
             "base_failed",
             (~F.col("base_failed") & ~is_outlier).alias("kept"),
             F.sqrt("squared").alias("distance"),
-            "cohort",
+            F.col("cohorts")[0].alias("cohort"),
+            "own_weight",
         )
     )

@@ -9,6 +9,7 @@ the nearest bands are taken. A floor is added to each variance, as in the regula
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +22,6 @@ from opslake.sources.workspace import stage, temporary_stages
 SUPPORT = 0.75
 REWEIGHTING_LEVEL = 0.975
 RANDOM_STARTS = 8
-MAX_STEPS = 20
 TOLERANCE = 0.01
 _ESTIMATE = ("cohort", "start")
 _BANDS_PER_DOUBLING = 16
@@ -63,7 +63,7 @@ def squared_distance(size: int) -> Column:
     return F.greatest(F.expr(" + ".join(map(row, range(size)))), F.lit(0.0))
 
 
-def _inverted(estimates: DataFrame, size: int) -> DataFrame:
+def _inverted(estimates: DataFrame, size: int, keys: Sequence[str] = _ESTIMATE) -> DataFrame:
     """Replace the row-major `covariance` by `precision` and `log_determinant`.
 
     Sweeping a symmetric matrix on every pivot leaves its negated inverse, and the product of the
@@ -83,7 +83,7 @@ def _inverted(estimates: DataFrame, size: int) -> DataFrame:
                 'log_determinant', state.log_determinant + ln(state.cells[k * {size + 1}])))
     """)
     return estimates.withColumn("swept", swept).select(
-        *_ESTIMATE,
+        *keys,
         "center",
         F.transform("swept.cells", lambda cell: -cell).alias("precision"),
         "swept.log_determinant",
@@ -175,33 +175,42 @@ def _reweight(rows: DataFrame, estimates: DataFrame, floors: Sequence[float]) ->
     return _from_moments(_summed(near, _ESTIMATE, _moments(size)), floors, REWEIGHTING_LEVEL)
 
 
-def _has_settled(before: DataFrame, after: DataFrame, tolerance: float) -> bool:
-    fall = F.max("log_determinant") - F.min("log_determinant")
-    falls = before.unionByName(after).groupBy("cohort").agg(fall.alias("fall"))
-    return falls.where(F.col("fall") > tolerance).isEmpty()
-
-
 def robust_estimates(
-    rows: DataFrame,
-    floors: Sequence[float],
-    support: float = SUPPORT,
-    tolerance: float = TOLERANCE,
-    max_steps: int = MAX_STEPS,
+    rows: DataFrame, floors: Sequence[float], support: float = SUPPORT, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """The `center`, row-major `precision` and `log_determinant` of each `cohort` of `vector`s.
 
-    Every row takes part in every step, so pass stored rows. `floors` gives the least standard
-    deviation of each feature. Up to 1 - `support` of a cohort may be outliers. The steps end when
-    no log determinant falls by more than `tolerance`. As with any such search, the minimum found
-    need not be the global one.
+    Every row takes part in every step of its cohort, so pass stored rows. `floors` gives the least
+    standard deviation of each feature. Up to 1 - `support` of a cohort may be outliers. A cohort
+    takes steps until its log determinant falls by `tolerance` or less, which must happen since the
+    floors bound it. As with any such search, the minimum found need not be the global one.
     """
     with temporary_stages(rows.sparkSession) as store:
         starts = _median_start(rows, floors).union(_random_starts(rows, floors, RANDOM_STARTS))
         for _ in range(2):
             starts = _concentrate(rows, store(starts), floors, support)
-        estimates = store(first_per_group(starts, ["cohort"], ["log_determinant", "start"]))
-        for _ in range(max_steps):
-            before, estimates = estimates, store(_concentrate(rows, estimates, floors, support))
-            if _has_settled(before, estimates, tolerance):
-                break
-        return stage(_reweight(rows, estimates, floors).drop("start"))
+        moving = store(first_per_group(starts, ["cohort"], ["log_determinant", "start"]))
+        settled = []
+        while not settled or not moving.isEmpty():
+            before = moving.select(*_ESTIMATE, F.col("log_determinant").alias("before"))
+            stepped = store(_concentrate(rows, moving, floors, support).join(before, [*_ESTIMATE]))
+            has_fallen = F.col("log_determinant") < F.col("before") - tolerance
+            settled.append(stepped.where(~has_fallen))
+            moving = stepped.where(has_fallen)
+        return stage(_reweight(rows, reduce(DataFrame.union, settled), floors).drop("start"))
+
+
+def blended(weighted: DataFrame, key: str, size: int) -> DataFrame:
+    """For each `key`, the mean of a few estimates' centres and covariances by their `weight`."""
+
+    def mean(name: str, length: int) -> Column:
+        total = (f"sum(weight * {name}[{place}]) / sum(weight)" for place in range(length))
+        return F.expr(f"array({', '.join(total)})")
+
+    # Inverting a precision gives the covariance back.
+    precisions = weighted.withColumnRenamed("precision", "covariance")
+    inverse = _inverted(precisions, size, [key, "weight"])
+    means = inverse.groupBy(key).agg(
+        mean("center", size).alias("center"), mean("precision", size**2).alias("covariance")
+    )
+    return _inverted(means, size, [key])

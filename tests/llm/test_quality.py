@@ -2,15 +2,18 @@
 
 import re
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from opslake.llm.quality import judge_quality, text_statistics
+from opslake.llm.jobs import document_quality
+from opslake.llm.quality import EVEN_WEIGHT_AT, judge_quality, text_statistics
 from opslake.llm.robust_covariance import chi_square_quantile, robust_estimates, squared_distance
 from tests.comparison import assert_rows, rows_of
+from tests.datasets import table_of
 from tests.llm.samples import ODD_TEXTS, prose, texts_frame
 
 DOCUMENTS = "doc_id string, text string, lang string, source string"
@@ -90,11 +93,11 @@ def test_junk_is_judged_against_its_own_source(spark):
             ("clean", False, True, '["a","blog"]', 121),
             ("clean", False, True, '["a",null]', 55),
             ("clean", False, True, '["a","news"]', 100),
-            (None, False, True, "[]", 1),
-            ("twice", False, True, '["a"]', 2),
+            (None, False, True, "[null,null]", 1),
+            ("twice", False, True, '["a","tiny"]', 2),
             ("table", False, False, '["a","blog"]', 1),
-            ("shouting", False, False, '["a"]', 1),
-            ("numbers", False, False, "[]", 1),
+            ("shouting", False, False, '["a","tiny"]', 1),
+            ("numbers", False, False, '["b","blog"]', 1),
             ("short", True, False, '["a","blog"]', 1),
             ("repetitive", True, False, '["a","blog"]', 1),
             ("missing", True, False, '["a","blog"]', 1),
@@ -102,10 +105,32 @@ def test_junk_is_judged_against_its_own_source(spark):
     )
 
 
-def test_the_fixed_rules_decide_alone_in_a_tiny_corpus(spark):
+def test_even_a_tiny_corpus_is_fitted(spark):
     exactly_a_fifth = prose(7, 10) + " " + prose(8, 80) + " " + prose(7, 10)
     rows = [("a", exactly_a_fifth, "a", "b"), ("b", prose(1, 10), "a", "b"), ("c", "", "a", "b")]
     documents = spark.createDataFrame(rows, DOCUMENTS)
-    judged = judge_quality(documents).select("doc_id", "kept", "distance")
-    assert_rows(judged, [("a", True, None), ("b", True, None), ("c", False, None)])
+    judged = judge_quality(documents).select("doc_id", "kept", F.col("distance") > 0, "own_weight")
+    own = 2**2 / (2**2 + EVEN_WEIGHT_AT**2)
+    assert_rows(judged, [("a", True, True, own), ("b", True, True, own), ("c", False, None, own)])
     assert judge_quality(documents.limit(0)).collect() == []
+
+
+def test_the_rows_that_count_are_the_subset_of_least_determinant(spark):
+    random, cohorts = np.random.default_rng(2), {}
+    for name in "abcde":
+        line = random.uniform(-3, 3, (9, 1)) * [1, 1] + random.uniform(-0.2, 0.2, (9, 2))
+        cohorts[name] = np.vstack((line, random.uniform(-0.5, 0.5, (3, 2)) + [2, -2]))
+    rows = [(name, vector) for name, vectors in cohorts.items() for vector in vectors.tolist()]
+    vectors = table_of(spark, "cohort string, vector array<double>", rows)
+    for name, center in rows_of(robust_estimates(vectors, floors=[0.01] * 2), "cohort", "center"):
+        subsets = map(np.array, combinations(cohorts[name], 9))
+        best = min(subsets, key=lambda subset: np.linalg.det(np.cov(subset.T)))
+        assert center == pytest.approx(best.mean(axis=0))
+
+
+def test_the_job_agrees_with_the_labels(spark, usual_data):
+    judged = document_quality(spark, usual_data).where("NOT base_failed")
+    assert judged.where("own_weight > 0 AND distance >= 0").count() == judged.count()
+    labelled = judged.join(spark.read.parquet(f"{usual_data}/labels.parquet"), "doc_id")
+    kept = dict(rows_of(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
+    assert kept[0] < 0.1 and kept[1] > 0.99
