@@ -7,6 +7,7 @@ state, and the shards' updates are averaged. One example in five is kept apart t
 temperature that turns scores into probabilities.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -16,7 +17,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslake.errors import LimitExceededError
 from opslake.functions import ColumnOrName, as_column, holds
 from opslake.llm import batches
 from opslake.operators.ordered import top_per_group
@@ -26,8 +26,8 @@ UNDETERMINED = "und"
 FEATURE_BITS = 17
 FEATURES = 1 << FEATURE_BITS
 LONGEST_NGRAM = 3
-# Bounds the model, which is broadcast, to FEATURES x MAX_LANGUAGES weights.
-MAX_LANGUAGES = 256
+# The model is broadcast, so beyond 128 languages the n-grams are hashed to fewer features.
+MODEL_WEIGHTS = 1 << 24
 _SLICE_BYTES = 256 * 1024
 _MIXER = np.uint32(0x9E3779B1)
 _CALIBRATION_SHARE = 5
@@ -36,18 +36,23 @@ _TEMPERATURES = np.geomspace(0.05, 20, 121)
 
 @dataclass(frozen=True)
 class Training:
-    """How the weights are fitted. `examples_per_language` bounds the sample that they see."""
+    """How the weights are fitted. `examples_per_language` bounds the sample that they see.
+
+    Each task of an epoch learns from about `shard_bytes` of that sample.
+    """
 
     examples_per_language: int = 2000
     epochs: int = 3
-    shards: int = 4
+    shard_bytes: int = 512 * 1024
     learning_rate: float = 2.0
     smoothing: float = 0.05
     l1: float = 0.001
     l2: float = 0.001
 
 
-def ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def ngram_counts(
+    texts: pa.Array, bits: int = FEATURE_BITS
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each distinct hashed n-gram of each lower-cased text: its row, feature and count."""
     lowered = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
     codes = np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32)
@@ -58,7 +63,7 @@ def ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for back in range(LONGEST_NGRAM):
         hashes = ((hashes ^ hashes >> 15)[:-1] + codes[back:]) * _MIXER
         starts, ends = rows[: len(hashes)], rows[back:]
-        keys.append((ends << FEATURE_BITS | hashes >> 32 - FEATURE_BITS)[starts == ends])
+        keys.append((ends << FEATURE_BITS | hashes >> 32 - bits)[starts == ends])
     keys = np.sort(np.concatenate(keys))
     firsts = np.flatnonzero(batches.starts_run(keys))
     distinct = keys[firsts].astype(np.int64)
@@ -67,7 +72,7 @@ def ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def tf_idf(texts: pa.Array, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The features of each text, and their values: (1 + log count) x idf, scaled to length 1."""
-    rows, features, counts = ngram_counts(texts)
+    rows, features, counts = ngram_counts(texts, len(idf).bit_length() - 1)
     values = (1 + np.log(counts, dtype=np.float32)) * idf[features]
     starts = np.flatnonzero(batches.starts_run(rows))
     values /= np.sqrt(np.add.reduceat(values**2, starts))[rows]
@@ -99,18 +104,19 @@ def _has_letter(text: ColumnOrName) -> Column:
     return holds(as_column(text).rlike(r"\p{L}"))
 
 
-def _inverse_frequencies(examples: DataFrame, total: int) -> np.ndarray:
+def _inverse_frequencies(examples: DataFrame, total: int, bits: int) -> np.ndarray:
     def count_in_task(row_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = np.zeros(FEATURES, np.int64)
+        documents = np.zeros(1 << bits, np.int64)
         for batch in row_batches:
             for rows in batches.slices_of(batch["text"], _SLICE_BYTES):
-                documents += np.bincount(ngram_counts(batch["text"][rows])[1], minlength=FEATURES)
+                _, features, _ = ngram_counts(batch["text"][rows], bits)
+                documents += np.bincount(features, minlength=1 << bits)
         seen = np.flatnonzero(documents)
         yield pa.record_batch({"feature": seen, "documents": documents[seen]})
 
     counted = examples.select("text").mapInArrow(count_in_task, "feature bigint, documents bigint")
     features, counts = counted.groupBy("feature").sum("documents").toArrow().columns
-    documents = np.bincount(features.to_numpy(), counts.to_numpy(), FEATURES)
+    documents = np.bincount(features.to_numpy(), counts.to_numpy(), 1 << bits)
     return (1 + np.log((1 + total) / (1 + documents))).astype(np.float32)
 
 
@@ -144,63 +150,79 @@ def _with_excerpts(shard: pa.Table, seed: int) -> tuple[pa.Array, np.ndarray]:
     return pa.array(texts).take(order), np.tile(shard["label"].to_numpy(), 2)[order]
 
 
+def follow_leader(
+    state: np.ndarray, texts: pa.Array, labels: np.ndarray, idf: np.ndarray, training: Training
+) -> None:
+    """Learn from each text in turn. `state` holds the sums of gradients and of their squares."""
+    for rows in batches.slices_of(texts, _SLICE_BYTES):
+        for (features, values), label in zip(tf_idf(texts[rows], idf), labels[rows]):
+            sums, squares = touched = state.take(features, axis=1)
+            weights = _leader(sums, squares, training)
+            error = _softmax(values @ weights)
+            error[label] -= 1
+            gradient = np.outer(values, error)
+            stiffening = np.sqrt(squares + gradient**2) - np.sqrt(squares)
+            sums += gradient - stiffening / training.learning_rate * weights
+            squares += gradient**2
+            state[:, features] = touched
+
+
 def _epoch(
     shards: DataFrame, idf: np.ndarray, state: np.ndarray, training: Training, seed: int
-) -> np.ndarray:
-    """One pass over all shards. `state` holds the sums of gradients and of their squares."""
-    common = shards.sparkSession.sparkContext.broadcast((idf, state))
-
-    def follow_leader(shard: pa.Table) -> pa.Table:
-        idf, before = common.value
-        after = before.copy()
-        texts, labels = _with_excerpts(shard, seed)
-        for rows in batches.slices_of(texts, _SLICE_BYTES):
-            for (features, values), label in zip(tf_idf(texts[rows], idf), labels[rows]):
-                sums, squares = touched = after.take(features, axis=1)
-                weights = _leader(sums, squares, training)
-                error = _softmax(values @ weights)
-                error[label] -= 1
-                gradient = np.outer(values, error)
-                stiffening = np.sqrt(squares + gradient**2) - np.sqrt(squares)
-                sums += gradient - stiffening / training.learning_rate * weights
-                squares += gradient**2
-                after[:, features] = touched
-        change = (after - before).ravel()
-        cells = np.flatnonzero(change)
-        return pa.table({"cell": cells, "change": change[cells]})
-
-    updates = shards.groupBy("shard").applyInArrow(follow_leader, "cell bigint, change float")
+) -> None:
+    """Pass over each partition as a shard. Only the features that occur travel, either way."""
+    shape, seen = state.shape, np.flatnonzero(state[1].any(axis=1))
+    common = shards.sparkSession.sparkContext.broadcast((idf, seen, state[:, seen]))
+
+    def learn(row_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if shard := list(row_batches):
+            idf, seen, before = common.value
+            change = np.zeros(shape, np.float32)
+            change[:, seen] = before
+            texts, labels = _with_excerpts(pa.Table.from_batches(shard), seed)
+            follow_leader(change, texts, labels, idf, training)
+            change[:, seen] -= before
+            cells = np.flatnonzero(change)
+            yield from pa.table({"cell": cells, "change": change.flat[cells]}).to_batches(1 << 16)
+
+    updates = shards.mapInArrow(learn, "cell bigint, change float")
     cells, changes = updates.groupBy("cell").avg("change").toArrow().columns
     common.destroy()
-    state = state.copy()
     state.flat[cells.to_numpy()] += changes.to_numpy()
-    return state
 
 
-def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of the logits with the least log loss; 1 without examples.
+def _losses(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """At each temperature, the summed log loss of the true labels and that of all labels alike."""
+    shifted = logits - logits.max(axis=1, keepdims=True)
+    normalisers = [np.log(np.exp(shifted / heat).sum(axis=1)).sum() for heat in _TEMPERATURES]
+    scores = [[shifted[np.arange(len(labels)), labels].sum()], [shifted.mean(axis=1).sum()]]
+    return normalisers - scores / _TEMPERATURES
 
-    Targets are smoothed by one wrong example, as perfect answers would drive it to zero.
-    """
-    if len(labels) == 0:
-        return 1.0
-    count, classes = logits.shape
-    targets = (np.eye(classes)[labels] * count + 1 / classes) / (count + 1)
 
-    def loss(temperature: float) -> float:
-        return -(targets * np.log(_softmax(logits / temperature) + 1e-300)).sum()
+def _best_temperature(losses: np.ndarray, count: int) -> float:
+    """Targets are smoothed by one wrong example, as perfect answers would drive it to zero."""
+    return float(_TEMPERATURES[np.argmin(count * losses[0] + losses[1])]) if count else 1.0
 
-    return float(min(_TEMPERATURES, key=loss))
+
+def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
+    """The divisor of the logits with the least log loss; 1 without examples."""
+    return _best_temperature(_losses(logits, labels), len(labels))
 
 
 def _calibrated(model: LanguageModel, examples: DataFrame) -> LanguageModel:
+    """`fit_temperature`, with the losses added up by Spark."""
     shared = batches.per_worker(examples.sparkSession, LanguageModel, *vars(model).values())
-    score = batches.sliced_udf(
-        lambda texts: pa.array(list(shared().logits(texts))), "array<double>", _SLICE_BYTES
-    )
-    logits, labels = examples.select(score("text"), "label").toArrow().columns
-    temperature = fit_temperature(np.array(logits.to_pylist()), labels.to_numpy())
-    return replace(model, temperature=temperature)
+
+    def measure(row_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_batches:
+            for rows in batches.slices_of(batch["text"], _SLICE_BYTES):
+                logits = shared().logits(batch["text"][rows])
+                losses = _losses(logits, batch["label"][rows].to_numpy()).ravel()
+                yield pa.record_batch({"place": np.arange(len(losses)), "loss": losses})
+
+    summed = examples.mapInArrow(measure, "place bigint, loss double").groupBy("place").sum("loss")
+    losses = summed.toArrow().sort_by("place")[1].to_numpy().reshape(-1, len(_TEMPERATURES))
+    return replace(model, temperature=_best_temperature(losses, examples.count()))
 
 
 def train_language_model(
@@ -208,26 +230,27 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the rows that have a label and a letter in their text; no other column is read.
 
-    Without such rows the model knows no language.
+    There may be any number of labels. Without such rows the model knows no language.
     """
     examples = rows.where(F.col(label).isNotNull() & _has_letter(text)).select(
         batches.whole_text(text).alias("text"), F.col(label).cast("string").alias("lang")
     )
     counted = examples.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text"))
-    counts = counted.take(MAX_LANGUAGES + 1)
+    counts = counted.collect()
     sizes = {language: distinct for language, _, distinct in counts}
-    if len(sizes) > MAX_LANGUAGES:
-        raise LimitExceededError(f"{label} has more than {MAX_LANGUAGES} distinct values")
     if not sizes:
         return LanguageModel((), np.ones(FEATURES, np.float32), np.zeros((FEATURES, 0), np.float32))
-    idf = _inverse_frequencies(examples, sum(texts for _, texts, _ in counts))
-    state = np.zeros((2, FEATURES, len(sizes)), np.float32)
+    bits = min(FEATURE_BITS, max(MODEL_WEIGHTS // len(sizes), 2).bit_length() - 1)
+    idf = _inverse_frequencies(examples, sum(texts for _, texts, _ in counts), bits)
+    state = np.zeros((2, len(idf), len(sizes)), np.float32)
     with temporary_stages(rows.sparkSession) as store:
         sample = store(_draw_sample(examples, sizes, training.examples_per_language))
         calibrates = F.col("place") % _CALIBRATION_SHARE == 0
-        shards = sample.where(~calibrates).withColumn("shard", F.col("place") % training.shards)
+        sample_bytes = sample.where(~calibrates).agg(F.sum(F.octet_length("text"))).first()[0]
+        shard_count = math.ceil((sample_bytes or 1) / training.shard_bytes)
+        shards = sample.where(~calibrates).repartitionById(shard_count, F.hash("text"))
         for epoch in range(training.epochs):
-            state = _epoch(shards, idf, state, training, seed=epoch)
+            _epoch(shards, idf, state, training, seed=epoch)
         model = LanguageModel(tuple(sorted(sizes)), idf, _leader(*state, training))
         return _calibrated(model, sample.where(calibrates))
 
@@ -253,7 +276,8 @@ def with_language(rows: DataFrame, model: LanguageModel, text: str = "text") ->
 
     A tie goes to the language that sorts first. The answer is `und` with a score of 0 for a text
     that is null or has no letter, and for any text if the model knows no language. Nothing is
-    shuffled and repeated rows stay. Columns with the two new names are replaced.
+    shuffled, repeated rows stay, and no rows give no rows. Columns with the two new names are
+    replaced.
     """
     language = language_of(rows, model, text)
     return rows.withColumns({name: language[name] for name in ("lang_pred", "score")})

@@ -1,5 +1,7 @@
 """The classifier is accurate and calibrated on texts that it has not seen."""
 
+import math
+from collections import defaultdict
 from dataclasses import replace
 from zlib import crc32
 
@@ -8,7 +10,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from opslake.errors import LimitExceededError
 from opslake.llm import language_id
 from opslake.llm.corpus import read_documents
 from opslake.llm.jobs import document_languages
@@ -60,12 +61,41 @@ def test_texts_without_letters_and_ties(spark, model):
     assert with_language(rows.limit(0), model).collect() == []
 
 
-def test_no_labels_or_too_many(spark):
-    rows = texts_frame(spark, [f"text {number}" for number in range(300)])
+def test_no_labels_or_hundreds(spark):
+    alphabets = [[chr(0x4E00 + 4 * label + n) for n in range(4)] for label in range(300)]
+    rows = texts_frame(spark, [" ".join(["".join(letters)] * 3) for letters in alphabets])
     ignorant = train_language_model(rows.limit(0), label="doc_id")
     assert rows_of(with_language(rows.limit(1), ignorant), "lang_pred", "score") == [("und", 0.0)]
-    with pytest.raises(LimitExceededError):
-        train_language_model(rows, label="doc_id")
+    polyglot = train_language_model(rows, label="doc_id")
+    assert polyglot.weights.size <= language_id.MODEL_WEIGHTS
+    assert with_language(rows, polyglot).where("lang_pred = doc_id").count() == 300
+
+
+def test_the_state_is_that_of_the_published_update_rule():
+    texts, labels, training = ["abba", "cab c", "ab ab", "cc"], [0, 1, 0, 1], Training(l1=0.05)
+    idf = np.linspace(1, 3, language_id.FEATURES, dtype=np.float32)
+    z, n = defaultdict(float), defaultdict(float)
+    for text, label in zip(texts, labels):
+        _, features, counts = language_id.ngram_counts(pa.array([text]))
+        raw = {one: (1 + math.log(count)) * idf[one] for one, count in zip(features, counts)}
+        x = {one: value / math.hypot(*raw.values()) for one, value in raw.items()}
+        w = {
+            cell: -(z[cell] - math.copysign(training.l1, z[cell]))
+            * (abs(z[cell]) > training.l1)
+            / ((training.smoothing + math.sqrt(n[cell])) / training.learning_rate + training.l2)
+            for cell in ((one, language) for one in x for language in (0, 1))
+        }
+        odds = [math.exp(sum(x[one] * w[one, language] for one in x)) for language in (0, 1)]
+        for one, language in w:
+            gradient = (odds[language] / sum(odds) - (language == label)) * x[one]
+            before, n[one, language] = n[one, language], n[one, language] + gradient**2
+            sigma = (math.sqrt(n[one, language]) - math.sqrt(before)) / training.learning_rate
+            z[one, language] += gradient - sigma * w[one, language]
+    state = np.zeros((2, len(idf), 2), np.float32)
+    language_id.follow_leader(state, pa.array(texts), np.array(labels), idf, training)
+    assert np.count_nonzero(state[1]) == len(n)
+    for cell in n:
+        assert state[:, *cell] == pytest.approx([z[cell], n[cell]], abs=1e-5)
 
 
 def test_the_temperature_undoes_overconfidence():
