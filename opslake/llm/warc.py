@@ -15,22 +15,20 @@ from itertools import chain, count
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake.errors import AlreadyExistsError
-from opslake.llm import batches
+from opslake.llm import batches, task_files
 from opslake.operators.joins import skew_join
 from opslake.sources import files
 from opslake.sources.workspace import Stager, stage, temporary_stages
 
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 110 * 1024
-SAMPLE_RECORDS = 1000
-SAMPLE_RECORD_BYTES = 16 * 1024
+SAMPLE_BYTES = 4 * 1024 * 1024
 FILE_BYTES = 64 * 1024 * 1024
 RECORD_SCHEMA = (
     "archive string, offset bigint, record_id string, record_type string, page_id bigint, "
@@ -41,6 +39,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _BLANK_LINE = b"\r\n\r\n"
 _LEAST_SAMPLES = 32
+_HEADER_BYTES = 400
 _READ_STEP = 8 * 1024
 
 
@@ -104,13 +103,13 @@ def _with_originals(pages: DataFrame, revisit_from_bytes: int, store: Stager) ->
     return joined.select(*pages.columns, original.alias("original"))
 
 
-def _train_dictionary(pages: DataFrame, date: str, sample_records: int) -> bytes:
-    """Learn from the starts of at most `sample_records` records drawn from all pages."""
-    share = min(1.0, max(sample_records, _LEAST_SAMPLES) / max(pages.count(), 1))
-    start = F.substring("payload", 1, SAMPLE_RECORD_BYTES)
-    drawn = pages.sample(share, seed=0).withColumn("payload", start).limit(sample_records)
+def _train_dictionary(pages: DataFrame, date: str, sample_bytes: int) -> bytes:
+    size = F.length("payload") + _HEADER_BYTES
+    fitting = pages.where(size <= sample_bytes)
+    draw = F.pmod(F.xxhash64("*"), 2**53) / 2**53
+    drawn = fitting.where(draw * (fitting.agg(F.sum(size)).first()[0] or 0) < sample_bytes)
     blank = {"page_id": 0, "url": None, "payload": b"", "original": None}
-    samples = [_record(blank | row.asDict(), date) for row in drawn.collect()]
+    samples = sorted(_record(blank | row.asDict(), date) for row in drawn.distinct().collect())
     # The trainer refuses a handful of samples, so a tiny table is filled up with empty records.
     samples += [_record(blank, date)] * _LEAST_SAMPLES
     return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8).as_bytes()
@@ -118,17 +117,15 @@ def _train_dictionary(pages: DataFrame, date: str, sample_records: int) -> bytes
 
 def _write_archive(path: str, dictionary: bytes, frames: Iterator[bytes], limit: int) -> dict:
     """Take frames until the file is full. It appears under its name only when it is complete."""
-    uri = quote(path.replace("s3a://", "s3://", 1), safe=":/@")
-    system, location = pyarrow.fs.FileSystem.from_uri(uri)
-    folder, _, name = location.rpartition("/")
-    draft, records = f"{folder}/.{name}.{uuid.uuid4().hex}", 0
-    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as output:
-        size = output.write(struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary)
-        for frame in frames:
-            size, records = size + output.write(frame), records + 1
-            if size >= limit:
-                break
-    system.move(draft, location)
+    (system, location), records = task_files.locate(path), 0
+    with task_files.draft_file(system, location.rpartition("/")[0]) as draft:
+        with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as output:
+            size = output.write(struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary)
+            for frame in frames:
+                size, records = size + output.write(frame), records + 1
+                if size >= limit:
+                    break
+        system.move(draft, location)
     return {"archive": path, "records": records, "bytes": size}
 
 
@@ -138,7 +135,7 @@ def write_archives(
     captured_at: datetime | None = None,
     revisit_from_bytes: int = 0,
     file_bytes: int = FILE_BYTES,
-    sample_records: int = SAMPLE_RECORDS,
+    sample_bytes: int = SAMPLE_BYTES,
     level: int = 3,
 ) -> DataFrame:
     """Write a record per row of `page_id`, `url` and `html` into a new shared folder.
@@ -148,8 +145,9 @@ def write_archives(
     is `about:blank`, and a null id is left out of its record and ranks lowest. A repeated row gives
     the same record again, no rows give no files, and other columns are ignored.
 
-    A repeated task writes the same files under the same names. Gives one row per file: `archive`,
-    `records` and `bytes`.
+    The dictionary is built from whole records, drawn by hash from all pages, of about
+    `sample_bytes` in all. A repeated task writes the same files under the same names. Gives one row
+    per file: `archive`, `records` and `bytes`.
     """
     spark = pages.sparkSession
     if files.children(spark, folder):
@@ -162,7 +160,7 @@ def write_archives(
         F.make_valid_utf8("url").alias("url"),
         batches.whole_text("html").cast("binary").alias("payload"),
     )
-    dictionary = _train_dictionary(pages, date, sample_records)
+    dictionary = _train_dictionary(pages, date, sample_bytes)
 
     def write(row_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(

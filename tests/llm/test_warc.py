@@ -1,5 +1,7 @@
 """Archives follow the format, and reading them gives back every payload."""
 
+import base64
+import hashlib
 import struct
 from datetime import datetime
 from pathlib import Path
@@ -10,9 +12,11 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from opslake.errors import AlreadyExistsError
-from opslake.llm import warc
+from opslake.llm import jobs, warc
+from opslake.llm.corpus import read_pages
 from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import prose
+from tests.test_lost_executors import losing_shuffle_output
 
 PAGES = "page_id long, url string, html string"
 CHROME = f"<html><nav>{prose(0, 150)}</nav><p>{{}}</p><footer>{prose(1, 80)}</footer></html>"
@@ -98,3 +102,31 @@ def test_each_record_is_a_frame_under_the_embedded_dictionary(spark, tmp_path):
     file.write_bytes(content[:-5])
     with pytest.raises(PythonException, match="cut off"):
         warc.read_archives(spark, str(tmp_path)).collect()
+
+
+def test_the_dictionary_learns_the_end_of_long_pages(spark, tmp_path):
+    footer = prose(1, 80, "north")
+    pages = [(n, "", f"{prose(n, 4000)}<footer>{footer}</footer>") for n in range(40)]
+    warc.write_archives(spark.createDataFrame(pages, PAGES).coalesce(1), str(tmp_path))
+    (archive,) = tmp_path.iterdir()
+    assert any(line.encode() in archive.read_bytes() for line in footer.splitlines())
+
+
+def test_a_failed_attempt_leaves_no_draft(tmp_path):
+    with pytest.raises(ZeroDivisionError):
+        warc._write_archive(f"file:{tmp_path}/a.warc.zst", b"", (bytes(1 // n) for n in (1, 0)), 99)
+    assert not list(tmp_path.iterdir())
+
+
+def test_the_job_indexes_every_page_although_stages_are_repeated(spark, usual_data):
+    pages = rows_of(read_pages(spark, usual_data), "page_id", "html")
+    responses = {html: page_id for page_id, html in sorted(pages)}
+    expected = [
+        (page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
+        + (("response", None) if responses[html] == page_id else ("revisit", responses[html]))
+        for page_id, html in pages
+        for payload in [html.encode()]
+    ]
+    with losing_shuffle_output(spark) as repeated_stages:
+        assert_rows(jobs.archived_pages(spark, usual_data).drop("record_id"), expected)
+    assert repeated_stages() > 0
