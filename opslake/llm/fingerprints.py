@@ -45,7 +45,8 @@ def with_fingerprints(
 
     By default `fingerprint` is made from `text`. Equal texts get equal fingerprints, and null and
     empty texts the empty one. Nothing is shuffled, repeated rows stay, and a text that recurs in
-    neighbouring rows is parsed once. Other columns pass through unless a new one replaces them.
+    neighbouring rows is parsed once. No rows give no rows. Other columns pass through unless a new
+    one replaces them.
     """
     texts = dict(texts or {"fingerprint": "text"})
     names = list(texts)

@@ -1,9 +1,12 @@
 """Fingerprints estimate the similarity of the whole phrase sets."""
 
 import pytest
+from hypothesis import given, strategies
 
 from opslake.llm.fingerprints import as_text, likeness, phrases, signature, with_fingerprints
-from tests.comparison import rows_of
+from opslake.llm.neighbours import with_next_text
+from tests.comparison import assert_rows, rows_of
+from tests.datasets import table_of
 from tests.llm.samples import ODD_TEXTS, prose, texts_frame
 
 
@@ -40,3 +43,29 @@ def test_odd_rows_get_the_fingerprint_of_their_text(spark):
         assert digits == "".join(f"{value + 2**31:08x}" for value in hashes)
         assert (alike, other) == (1.0, 7)
     assert with_fingerprints(rows.limit(0)).collect() == []
+
+
+@given(strategies.text("ab é😀", max_size=200))
+def test_the_phrases_are_the_nodes_of_a_compressor_s_trie(text):
+    children, spelled, node = {}, [""], 0
+    for character in text:
+        if (node, character) in children:
+            node = children[node, character]
+        else:
+            children[node, character] = len(spelled)
+            spelled.append(spelled[node] + character)
+            node = 0
+    assert phrases(text) == set(spelled[1:])
+    assert "".join(spelled) + spelled[node] == text
+
+
+def test_each_document_meets_the_one_with_the_next_higher_id(spark):
+    rows = [(n * n, str(n)) for n in range(100)] + [(49, "7"), (49, "!"), (None, "x"), (-1, None)]
+    following = {None: "", -1: "0", 36: "!", 99 * 99: ""}
+    expected = [
+        (n, text or "", following[n] if n in following else str(round(n**0.5) + 1))
+        for n, text in rows
+    ]
+    documents = table_of(spark, "doc_id long, text string", rows)
+    assert_rows(with_next_text(documents), expected)
+    assert_rows(with_next_text(documents.where("doc_id IS NULL")), [(None, "x", "")])
