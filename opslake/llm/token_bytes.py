@@ -21,6 +21,8 @@ _SHIFTED = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 0x100))
 # Appended to a sentencepiece model, this normaliser message turns off its added leading space.
 _NO_ADDED_SPACE = b"\x1a\x02\x18\x00"
 _PLAIN_WORD = f"^ ?[{LETTERS}]{{1,24}}$"
+# A byte before which `WordMemo` may cut. It never does after what could be wide white space.
+_BEGINS_WORD = re.compile(rb"(?s)(?<=[A-Za-z]).|(?<=[^\0- ])(?<!\xc2.)(?<![\xe1-\xe3]..)[\0- ]")
 _MISSPELT = -1
 _MEMO_SLOT_BITS = 20
 
@@ -34,9 +36,7 @@ class Speller:
     def __init__(self, tokens: Sequence[bytes], convert: Converter):
         self.sizes = np.fromiter(map(len, tokens), np.int32)
         self._tokens, self._convert = pa.array(tokens, pa.binary()), convert
-        spaces = SPACES.encode()
-        within = re.compile(rb"(?<=[A-Za-z])[^A-Za-z]|(?<=[^%b])[%b]" % (spaces, spaces))
-        spanned = set(chain.from_iterable(map(within.findall, tokens)))
+        spanned = set(chain.from_iterable(map(_BEGINS_WORD.findall, tokens)))
         separators = [mark for mark in SPACES + PUNCTUATION if mark.encode() not in spanned]
         self._memo = WordMemo(self._checked, "".join(separators), _MEMO_SLOT_BITS)
 

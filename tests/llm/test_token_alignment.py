@@ -92,6 +92,13 @@ def test_words_are_encoded_as_their_whole_text_is(spellers, plain_groups, texts)
             assert np.split(ids, np.cumsum(counts))[at].tolist() == sum(side, [])
 
 
+def test_known_words_are_not_encoded_again(spellers, monkeypatch):
+    for one in spellers:
+        one.encode(pa.array([" known words, twice"]))
+        monkeypatch.setattr(one, "_convert", None)
+        assert one.encode(pa.array([" twice known, words"]))[2].all()
+
+
 def test_odd_long_and_repeated_texts(spark, stated, plain_groups):
     texts = [None, *ODD_TEXTS, "<|endoftext|> <s> <0x41>", "tie tie", "tie tie", prose(1, 90_000)]
     documents = texts_frame(spark, texts, alignment="clash", pair=1)
