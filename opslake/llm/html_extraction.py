@@ -94,8 +94,8 @@ def with_main_text(pages: DataFrame, model: TreeModel, html: str = "html") -> Da
     """Add `text`, the content blocks of the whole page joined by line breaks, and `confidence`.
 
     Any markup is accepted, however long, deep or broken. A null or empty page gives an empty text.
-    Nothing is shuffled and repeated rows stay. Other columns pass through, except that the two new
-    ones are replaced.
+    Nothing is shuffled, repeated rows stay, and no rows give no rows. Other columns pass through,
+    except that the two new ones are replaced.
     """
     extractor = batches.per_worker(pages.sparkSession, Extractor, model.weights, model.couplings)
     extracted = batches.sliced_udf(

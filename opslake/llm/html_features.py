@@ -18,18 +18,23 @@ from opslake.llm.tree_model import FEATURES, Forest
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*|'[^']*|\S*)""", re.I)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{2,}")
 _HIDDEN = re.compile(r"\shidden(?![\w-])|aria-hidden=.?true|display: *none|visibility: *hid", re.I)
-# Words with which authors commonly name a region. Each group is one more feature, so that the
+# Whole words by which authors commonly name a region. Each group is one more feature, so that the
 # weight learnt for it also serves those of its words that the labelled pages happen to lack.
 _NAME_GROUPS = {
     "chrome": re.compile(
-        "ads?$|adbox|adsense|advert|banner|breadcr|byline|comment|consent|cookie|copyri|disclaim|"
-        "discuss|disqus|foot|gdpr|masthead|menu|modal|nav|newslet|notice|pager|pagina|popup|promo|"
-        "recomm|related|repl[iy]|respon[ds]e?s?$|share|sidebar|signup|social|sponsor|subscri|widget"
+        "(?:ad|adsense|advert|advertisement|advertising|banner|breadcrumb|byline|comment|consent|"
+        "cookie|copyright|disclaimer|discussion|disqus|foot|footer|gdpr|masthead|menu|modal|nav|"
+        "navigation|newsletter|notice|pager|pagination|popup|promo|promotion|recommendation|"
+        "recommended|related|replies|reply|respond|response|share|sharing|sidebar|signup|social|"
+        "sponsor|sponsored|subscribe|subscription|widget)"
+        "s?(?:area|bar|box|form|links|list|section|slot|wrap|wrapper)?"
     ),
-    "article": re.compile("article|body|content$|entry|main|post|prose|story|text"),
+    "article": re.compile("(?:article|body|content|entry|main|post|prose|story|text)+s?"),
 }
 # Elements that shape running text, as opposed to those that divide a page into regions.
-_PROSE = frozenset([TEXT, *"blockquote caption dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split()])
+_PROSE = frozenset(
+    f"{TEXT} blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
+)
 _ASIDES = frozenset(["aside", "dialog", "footer", "form", "nav"])
 _CACHED_DESCRIPTIONS = 50_000
 
@@ -103,8 +108,9 @@ def _markup_features(tag: str, parent_tag: str, attributes: str) -> tuple[tuple[
     """The features, and whether the markup declares the node to be something beside the article."""
     names = " ".join(_NAMING.findall(attributes))
     words = [word.lower() for word in _NAME_WORD.findall(names)]
-    stems = sorted({f".{word.removesuffix('s')[:6]}" for word in words})
-    groups = [f"named {name}" for name, form in _NAME_GROUPS.items() if any(map(form.match, words))]
+    stems = sorted({f".{word.removesuffix('s')}" for word in words})
+    forms = _NAME_GROUPS.items()
+    groups = [f"named {name}" for name, form in forms if any(map(form.fullmatch, words))]
     hidden = ["hidden"] if _HIDDEN.search(attributes) else []
     is_aside = tag in _ASIDES or "named chrome" in groups or bool(hidden)
     return _hashed(tag, f"{parent_tag}>{tag}", *stems, *groups[:1], *hidden), is_aside

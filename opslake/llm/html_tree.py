@@ -33,6 +33,12 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _END_TAGS = {tag: re.compile(rf"</{tag}(?:[\s/][^>]*)?>|\Z", re.I) for tag in _NOT_SHOWN.split()}
+# These hold markup rather than raw text, and may hold their own kind.
+_NESTING = {tag: re.compile(rf"<(/?){tag}([\s/][^<>]*+)?>", re.I) for tag in ("svg", "template")}
+_HIDING = re.compile(
+    r"""(?:"[^"]*+"|'[^']*+'|[^"'])*?\shidden(?![\w-])|.*?(?:display: *none|visibility: *hidden)""",
+    re.I | re.DOTALL,
+)
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -54,8 +60,12 @@ class _TreeBuilder:
         self._open, self._open_by_tag = [0], defaultdict(list)
         self._parts, self._attributes = [], []
         self._link_chars, self._in_link, self._after_break = 0, False, False
+        # The open hidden inline element, and those of its tag that are open within it.
+        self._hidden: list[str] = []
 
     def text(self, written: str) -> None:
+        if self._hidden:
+            return
         if "&" in written:
             written = html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", written))
         if not written.isspace():
@@ -97,23 +107,32 @@ class _TreeBuilder:
 
     def start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
+            self._hidden = []
             self.end_text()
             self._close_implied(tag)
             self._add(tag, attributes)
             self._open.append(len(self.nodes) - 1)
             self._open_by_tag[tag].append(self._open[-1])
+        elif self._hidden:
+            self._hidden += [tag] * (tag == self._hidden[0])
         elif tag == "hr" or (tag == "br" and self._after_break):
             self.end_text()
         elif tag == "br":
             self.text(" ")
             self._after_break = True
         elif tag not in _VOID and tag not in ("html", "head", "body"):
+            if attributes and _HIDING.match(attributes):
+                self._hidden = [tag]
+                return
             self._in_link |= tag == "a" and "href" in attributes.lower()
             if not self._parts:
                 self._attributes.append(attributes)
 
     def end_tag(self, tag: str) -> None:
+        if self._hidden and tag == self._hidden[0]:
+            self._hidden.pop()
         if tag in _BLOCKS:
+            self._hidden = []
             self.end_text()
             innermost = self.nodes[self._open[-1]].tag
             self._close(innermost if tag in _HEADINGS and innermost in _HEADINGS else tag)
@@ -121,12 +140,26 @@ class _TreeBuilder:
             self._in_link = False
 
 
+def _end_of_unshown(page: str, place: int, tag: str, attributes: str) -> int:
+    """Where an element that is not shown ends. Only a drawing can be ended by its own slash."""
+
+    def opens(attributes: str | None) -> bool:
+        return tag != "svg" or not (attributes or "").endswith("/")
+
+    if tag not in _NESTING:
+        return _END_TAGS[tag].search(page, place).end()
+    depth = int(opens(attributes))
+    while depth and (inner := _NESTING[tag].search(page, place)):
+        depth, place = depth + (-1 if inner[1] else opens(inner[2])), inner.end()
+    return len(page) if depth else place
+
+
 def parse_page(page: str) -> list[Node]:
     """The nodes in page order, so a parent precedes its children; the first one is the root.
 
     Character references are decoded and white space is collapsed. One line break is a space, while
-    two in a row end a block. Scripts, styles, comments and the like leave no node. The time taken
-    follows the page's length, however deeply it is nested.
+    two in a row end a block. Scripts, styles, comments, hidden inline elements and the like leave
+    no node. The time taken follows the page's length, however deeply it is nested.
     """
     tree, place = _TreeBuilder(), int(page.startswith("\N{BYTE ORDER MARK}"))
     while markup := _MARKUP.search(page, place):
@@ -141,8 +174,8 @@ def parse_page(page: str) -> list[Node]:
             tree.end_tag(tag)
         elif tag not in _END_TAGS:
             tree.start_tag(tag, attributes)
-        elif not attributes.endswith("/"):
-            place = _END_TAGS[tag].search(page, place).end()
+        else:
+            place = _end_of_unshown(page, place, tag, attributes)
     tree.text(page[place:])
     tree.end_text()
     return tree.nodes

@@ -16,7 +16,7 @@ from opslake.llm import batches
 FRAME, CONTENT, BOILERPLATE = range(3)
 STATES = 3
 KINDS = 3
-FEATURES = 1 << 16
+FEATURES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,9 @@ def fit_tree_model(
     model = TreeModel(np.zeros((STATES, FEATURES)), np.zeros((STATES, STATES, KINDS)))
     weight_squares, coupling_squares = np.ones_like(model.weights), np.ones_like(model.couplings)
     prepared = [(*one, *np.unique(one[0].features, return_inverse=True)) for one in forests]
-    for forest, states, used, places in prepared * epochs:
+    # The steps die away towards the end, so that the last few pages do not tilt the model.
+    rates = learning_rate * np.minimum(np.linspace(4, 0, len(prepared) * epochs, False), 1)
+    for rate, (forest, states, used, places) in zip(rates, prepared * epochs):
         chances, coupling_slope = model.marginals(forest)
         children = forest.depths > 0
         observed = states[forest.parents[children]], states[children], forest.kinds[children]
@@ -88,7 +90,7 @@ def fit_tree_model(
         errors = np.repeat(chances - np.eye(STATES)[:, states], forest.counts, axis=1)
         slope = np.array([np.bincount(places, row) for row in errors]) + l2 * model.weights[:, used]
         weight_squares[:, used] += slope**2
-        model.weights[:, used] -= learning_rate * slope / np.sqrt(weight_squares[:, used])
+        model.weights[:, used] -= rate * slope / np.sqrt(weight_squares[:, used])
         coupling_squares += coupling_slope**2
-        model.couplings[:] -= learning_rate * coupling_slope / np.sqrt(coupling_squares)
+        model.couplings[:] -= rate * coupling_slope / np.sqrt(coupling_squares)
     return model

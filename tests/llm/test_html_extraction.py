@@ -57,6 +57,10 @@ def model(spark):
         ('<script>x = "</p><p>y"</script ><STYLE>p{}</style>z<!-- <p>no -->', ["z"]),
         ("<!DOCTYPE html><title>no</title><p title='a>b' id=c>1 < 2<svg/>!", ["1 < 2!"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>d", ["a", "b", "c", "d"]),
+        ("<p>a<script src=/a/>var x=1;</script>b<style media=x/>p{}</style>", ["ab"]),
+        ("a<svg><svg/><svg><text>no</text></svg><text>no</text></SVG>b", ["ab"]),
+        ("<p>a <span hidden>no <span>no</span><br> no</span>b <i class='not hidden'>c", ["a b c"]),
+        ('<p>a <b style="display: none">never closed<p>b', ["a", "b"]),
         ("<p>cut <a href='never closed>off", ["cut"]),
         ("&#" + "9" * 5000 + ";", ["\N{REPLACEMENT CHARACTER}"]),
     ],
