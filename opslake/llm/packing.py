@@ -6,6 +6,7 @@ evolve in separate tasks, and between epochs each sends its best packing to the
 """
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslake.functions import named
 from opslake.llm import batches
 from opslake.llm.bin_evolution import Island
 from opslake.llm.tokenizing import word_encoder
@@ -167,17 +169,19 @@ def pack_pieces(
 
     Every row is placed once, so a repeated row is placed twice. Within a shard the result never
     needs more sequences than best fit decreasing. A length that is null or outside 1 to `capacity`
-    fails the job. Other columns pass through, except that the two new ones are replaced.
+    fails the job. Pieces of equal length are ordered by a hash of their columns, and no rows give
+    no rows. Other columns pass through, except that the two new ones are replaced.
     """
     length = F.col("length")
     checked = F.when(length.between(1, capacity), length.cast("int")).otherwise(
         F.raise_error(F.lit(f"every length must be from 1 to {capacity}"))
     )
+    hashable = [name for name, kind in pieces.dtypes if not re.search("map<|variant", kind)]
     stored = stage(
         pieces.select(
             F.struct("*").alias("piece"),
             checked.alias("length"),
-            F.xxhash64("*").alias("tie"),
+            F.xxhash64(*map(named, hashable)).alias("tie"),
             F.monotonically_increasing_id().alias("row"),
         )
     )
@@ -210,3 +214,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             F.col("parts.offset").alias("offsets"),
         )
     )
+
+
+def training_sequences(
+    documents: DataFrame, tokenizer_json: str, capacity: int = CAPACITY
+) -> DataFrame:
+    """Cut, pack and assemble documents; see `assemble_sequences`."""
+    pieces = cut_pieces(documents, tokenizer_json, capacity)
+    return assemble_sequences(pack_pieces(pieces, capacity))
