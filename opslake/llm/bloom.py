@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions import all_hold, holds, quoted
+from opslake.operators.joins import skew_join
 from opslake.sources.workspace import Stager, stage
 
 BITS_PER_KEY = 12
@@ -56,3 +57,15 @@ class BloomFilter:
         is_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(self.key).items())
         hit = F.col(self.key).isNotNull() & holds(all_hold(is_set))
         return probed.select(*rows.columns, hit.alias("possible_hit"))
+
+
+def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The stored rows whose key is not in the one column of `unwanted`; a null key never is.
+
+    Unlike in a plain anti join, only the rows that the filter cannot clear are shuffled.
+    """
+    unwanted = stage(unwanted.toDF("key").distinct())
+    keyed = rows.select(F.struct("*").alias("row"), key.alias("key"))
+    probed = BloomFilter.of(unwanted, "key").with_possible_hit(keyed)
+    cleared = skew_join(probed.where("possible_hit"), unwanted, ["key"], "anti")
+    return probed.where("NOT possible_hit").unionByName(cleared).select("row.*")

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opslake.functions import holds
 from opslake.llm import batches
 from opslake.llm.bloom import BloomFilter
 from opslake.llm.components import component_roots
@@ -43,6 +44,7 @@ class PartSizes:
     family_sets: int = 1024
     family_shingles: int = 500_000
     list_entries: int = 4096
+    partners_at_once: int = 4
 
 
 def _describe(texts: DataFrame, width: int) -> DataFrame:
@@ -238,7 +240,7 @@ def _candidate_pairs(index: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, families: DataFrame, percent: int) -> DataFrame:
-    """The rows of `link_summary` for the pairs, and for each family of several sets by itself."""
+    """The rows of `link_summary` for some pairs of families."""
 
     def side(name: str) -> DataFrame:
         return families.select(F.col("family").alias(name), F.col("sets").alias(f"{name}_sets"))
@@ -251,12 +253,72 @@ def _verified(pairs: DataFrame, families: DataFrame, percent: int) -> DataFrame:
             ]
             yield pa.record_batch(list(np.vstack(found).T), ["set_id", "hub", "links"])
 
-    alone = families.where(F.col("members") > 1).select("family", "family").toDF("left", "right")
-    with_left = skew_join(pairs.unionByName(alone), side("left"), ["left"])
+    with_left = skew_join(pairs, side("left"), ["left"])
     both = skew_join(with_left, side("right"), ["right"]).repartition("left", "right")
     return both.mapInArrow(verify, "set_id bigint, hub bigint, links bigint")
 
 
+def _with_themselves(pairs: DataFrame, families: DataFrame) -> DataFrame:
+    alone = families.where(F.col("members") > 1).select("family", "family")
+    return pairs.select("left", "right").union(alone)
+
+
+def _with_urgency(pairs: DataFrame, families: DataFrame, few: int) -> DataFrame:
+    """Add `is_urgent`: whether one family is the other's largest partner, or both have few."""
+    sizes = families.select(F.col("family").alias("right"), "members")
+    partners = (
+        skew_join(pairs.union(pairs.select("right", "left")), sizes, ["right"])
+        .groupBy("left")
+        .agg(F.count("*") <= few, F.max(F.struct("members", "right"))["right"])
+    )
+    for end in ("left", "right"):
+        pairs = skew_join(pairs, partners.toDF(end, f"{end}_few", f"{end}_best"), [end])
+    is_urgent = "(left_few AND right_few) OR left_best = right OR right_best = left"
+    return pairs.selectExpr("left", "right", f"{is_urgent} AS is_urgent")
+
+
+def _still_apart(
+    pairs: DataFrame, members: DataFrame, roots: DataFrame, store: Stager
+) -> tuple[DataFrame, DataFrame]:
+    """Split the families of some pairs into the sets of their main component and the others.
+
+    Gives the pairs of those halves that are not known to lie in one component, and their members.
+    """
+    paired = pairs.select(F.explode(F.array("left", "right")).alias("family")).distinct()
+    members = members.join(paired, "family", "semi").join(roots, "set_id", "left")
+    members = members.withColumn("root", F.coalesce("root", "set_id"))
+    mains = store(members.groupBy("family").agg(F.mode("root", deterministic=True).alias("main")))
+    root = F.when(F.col("root") == F.col("main"), F.col("root"))
+    halved = members.join(mains, "family").withColumn("root", root)
+    halved = halved.withColumn("half", F.xxhash64("family", F.isnull("root")))
+    halves = store(halved.select("family", "half", "root").distinct())
+    for end in ("left", "right"):
+        pairs = skew_join(pairs, halves.toDF(end, f"{end}_half", f"{end}_root"), [end])
+    apart = pairs.where(~holds(F.col("left_root") == F.col("right_root")))
+    apart = store(apart.selectExpr("left_half AS left", "right_half AS right"))
+    return apart, halved.withColumn("family", F.col("half"))
+
+
+def _roots(links: DataFrame, store: Stager) -> DataFrame:
+    return component_roots(links, "set_id", "hub", store).withColumnRenamed("node", "set_id")
+
+
+def _spanning_roots(
+    pairs: DataFrame, members: DataFrame, families: DataFrame, percent: int, few: int, store: Stager
+) -> DataFrame:
+    """The roots that all links lead to, without comparing sets that are already connected."""
+    pairs = store(_with_urgency(store(pairs), families, few))
+    urgent = _with_themselves(pairs.where("is_urgent"), families)
+    roots = _roots(_verified(urgent, families, percent), store)
+    if (deferred := pairs.where("NOT is_urgent")).isEmpty():
+        return roots
+    apart, halved = _still_apart(deferred, members, roots, store)
+    if apart.isEmpty():
+        return roots
+    further = _verified(apart, store(_packed_families(halved)), percent)
+    return _roots(further.drop("links").union(roots), store)
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     doc_id: str = "doc_id",
@@ -264,6 +326,7 @@ def near_duplicate_groups(
     width: int = SHINGLE_WORDS,
     percent: int = SIMILARITY_PERCENT,
     sizes: PartSizes = PartSizes(),
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose shingle sets share at least `percent` of their union.
 
@@ -272,7 +335,11 @@ def near_duplicate_groups(
     included). `shingle_sets` defines the sets. A null text or one without words links to nothing.
 
     A row without an id is left out. Rows that share an id count as one document, which has the
-    largest of their sets. Other columns are ignored.
+    largest of their sets. No rows give no rows, and other columns are ignored.
+
+    Counting links takes time in the square of a group of near copies. Without `count_links` there
+    is no `n_links`, and families that are known to be connected are not compared; the groups are
+    the same.
     """
     if not (0 < percent <= 100 and width > 0):
         raise ValueError("percent must be from 1 to 100, and width at least 1")
@@ -303,15 +370,17 @@ def near_duplicate_groups(
         ordered = store(ordered.where(100 * F.size("shingles") >= percent * F.col("size")))
         members = store(_with_families(ordered, sizes))
         pairs = _candidate_pairs(_tiled_index(members, percent, sizes, store), percent)
-        links = store(_verified(pairs, store(_packed_families(members)), percent))
-        return stage(_per_document(described, sets, links, store))
+        families = store(_packed_families(members))
+        if count_links:
+            links = store(_verified(_with_themselves(pairs, families), families, percent))
+            facts = links.drop("hub").unionByName(_roots(links, store), allowMissingColumns=True)
+            return stage(_per_document(described, sets, facts))
+        roots = _spanning_roots(pairs, members, families, percent, sizes.partners_at_once, store)
+        facts = roots.withColumn("links", F.lit(0))
+        return stage(_per_document(described, sets, facts).drop("n_links"))
 
 
-def _per_document(
-    described: DataFrame, sets: DataFrame, links: DataFrame, store: Stager
-) -> DataFrame:
-    roots = component_roots(links, "set_id", "hub", store).withColumnRenamed("node", "set_id")
-    facts = links.select("set_id", "links").unionByName(roots, allowMissingColumns=True)
+def _per_document(described: DataFrame, sets: DataFrame, facts: DataFrame) -> DataFrame:
     totals = facts.groupBy("set_id").agg(F.sum("links").alias("links"), F.min("root").alias("root"))
     known = sets.join(totals, "set_id", "left").select(
         "digest",

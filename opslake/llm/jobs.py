@@ -69,10 +69,12 @@ def near_duplicates(
     data_dir: str,
     width: int = jaccard_join.SHINGLE_WORDS,
     percent: int = jaccard_join.SIMILARITY_PERCENT,
+    count_links: bool = False,
 ) -> DataFrame:
     """Group the documents that are copies or near copies of each other."""
-    documents = read_documents(spark, data_dir)
-    return jaccard_join.near_duplicate_groups(documents, width=width, percent=percent)
+    return jaccard_join.near_duplicate_groups(
+        read_documents(spark, data_dir), width=width, percent=percent, count_links=count_links
+    )
 
 
 def packed_sequences(
@@ -86,6 +88,17 @@ def packed_sequences(
     return packing.packing_plan(documents, tokenizer_file(tokenizer).decode(), capacity)
 
 
+def training_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer: str = PACKING_TOKENIZER,
+    capacity: int = packing.CAPACITY,
+) -> DataFrame:
+    """Pack all documents, and give each sequence's token ids, ready to be trained on."""
+    documents = read_documents(spark, data_dir)
+    return packing.training_sequences(documents, tokenizer_file(tokenizer).decode(), capacity)
+
+
 def document_languages(
     spark: SparkSession, data_dir: str, folds: int = 4, held_out_fold: int = 2
 ) -> DataFrame:

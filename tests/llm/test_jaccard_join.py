@@ -7,11 +7,13 @@ from random import Random
 import numpy as np
 from hypothesis import given, settings, strategies
 
+from opslake.llm import jaccard_join, jobs
 from opslake.llm.components import component_roots
+from opslake.llm.corpus import read_documents
 from opslake.llm.jaccard_join import PartSizes, near_duplicate_groups
 from opslake.llm.set_relations import Family, overlaps, probe_lists
 from opslake.sources.workspace import stage
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import ODD_TEXTS, texts_frame, words
 
 SETS = strategies.lists(
@@ -112,3 +114,30 @@ def test_a_long_chain_and_a_hub_become_stars(spark):
     roots = component_roots(spark.createDataFrame(links, "a long, b long"), "a", "b", stage)
     stars = {0: range(1, 150), 500: [*range(501, 900), 999]}
     assert_rows(roots, [(node, root) for root, nodes in stars.items() for node in nodes])
+
+
+def test_skipping_connected_families_changes_no_group(spark):
+    texts = drifting_texts(2)
+    tiny = PartSizes(family_sets=3, partners_at_once=1)
+    groups = near_duplicate_groups(texts_frame(spark, texts), sizes=tiny, count_links=False)
+    assert_rows(groups, [row[:3] for row in by_brute_force(texts)])
+
+
+def test_a_large_group_of_near_copies_is_not_compared_in_all_pairs(spark, monkeypatch):
+    verified, compared = jaccard_join._verified, []
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    copies = texts_frame(spark, [" ".join([*words(1, 60), str(number)]) for number in range(1000)])
+    groups = near_duplicate_groups(copies, sizes=PartSizes(family_sets=10), count_links=False)
+    assert_rows(groups.select("component_id").distinct(), [(0,)])
+    assert sum(compared) < 2 * 1000 / 10
+
+
+def test_the_job_groups_all_documents(spark, small_data):
+    ids, texts = zip(*sorted(rows_of(read_documents(spark, small_data), "doc_id", "text")))
+    expected = [(ids[at], size, ids[root]) for at, size, root, _ in by_brute_force(texts)]
+    assert_rows(jobs.near_duplicates(spark, small_data), expected)

@@ -3,6 +3,7 @@
 import math
 import struct
 from collections import defaultdict
+from itertools import permutations
 from zlib import crc32
 
 import numpy as np
@@ -16,10 +17,12 @@ from tokenizers import Tokenizer
 from opslake.llm import packing
 from opslake.llm.bin_evolution import Island
 from opslake.llm.corpus import read_documents, tokenizer_file
-from opslake.llm.jobs import PACKING_TOKENIZER, packed_sequences
+from opslake.llm.jobs import PACKING_TOKENIZER, packed_sequences, training_sequences
 from opslake.llm.tokenizing import word_encoder
 from tests.comparison import assert_rows, rows_of
+from tests.datasets import table_of
 from tests.llm.samples import ODD_TEXTS, TRICKY_TEXTS, prose, texts_frame
+from tests.test_lost_executors import losing_shuffle_output
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +85,7 @@ def test_islands_beat_best_fit_decreasing(spark, many_partitions):
     lengths = triplets(200)
     plain = Island(lengths, 1000, seed=[0]).founder(0).max() + 1
     clashing = {name: F.lit(7) for name in ("row", "piece", "offset", "shard")}
+    clashing["tie"] = F.create_map(F.lit("any"), F.lit("map"))
     pieces = spark.createDataFrame(pa.table({"length": lengths})).withColumns(clashing)
     packed = packing.pack_pieces(pieces, 1000, packing.Evolution(shard_pieces=300, generations=60))
     assert 200 <= count_sequences(packed, 1000) < plain - 10
@@ -110,6 +114,41 @@ def test_no_documents_and_impossible_lengths(spark, tokenizer_json):
 def test_the_job_comes_close_to_the_lower_bound(spark, usual_data, tokenizer_json):
     documents = rows_of(read_documents(spark, usual_data), "doc_id", "text")
     expected = [(*row, crc32(ids)) for *row, ids in pieces_of(tokenizer_json, documents, 2048)]
-    packed = packed_sequences(spark, usual_data)
+    with losing_shuffle_output(spark) as repeated_stages:
+        packed = packed_sequences(spark, usual_data)
+    assert repeated_stages() > 0
     assert_rows(packed.drop("sequence_id", "offset"), expected)
     assert count_sequences(packed, 2048) <= math.ceil(sum(row[3] for row in expected) / 2048) + 1
+
+
+def test_small_cases_reach_the_best_of_all_orders():
+    def bins_in_order(lengths):
+        bins, room = 0, 0
+        for length in lengths:
+            bins, room = (bins, room - length) if length <= room else (bins + 1, 100 - length)
+        return bins
+
+    cases = [[44, 44, 33, 33, 23, 23], *np.random.default_rng(1).integers(15, 60, (25, 7)).tolist()]
+    for lengths in cases:
+        best = Island(np.array(lengths), 100, seed=[0]).evolve([], size=4, generations=36)[0]
+        assert best.max() + 1 == min(map(bins_in_order, permutations(lengths)))
+
+
+def test_each_island_receives_the_best_packing_of_the_one_before(spark):
+    schema = "shard long, island int, lengths array<int>, population array<array<int>>"
+    islands = table_of(spark, schema, [(0, n, [5], [[n], [n + 10]]) for n in range(3)])
+    assert_rows(
+        packing._migrated(islands, ring_size=3, tasks=2).select("island", "population"),
+        [(0, [[0], [2], [10]]), (1, [[0], [1], [11]]), (2, [[1], [2], [12]])],
+    )
+
+
+def test_the_sequences_hold_every_token(spark, small_data, tokenizer_json):
+    documents = rows_of(read_documents(spark, small_data), "doc_id", "text")
+    found = [
+        (doc_id, ids[4 * start : 4 * stop])
+        for _, ids, doc_ids, offsets in rows_of(training_sequences(spark, small_data))
+        for doc_id, start, stop in zip(doc_ids, offsets, [*offsets[1:], 2048])
+    ]
+    expected = [(doc_id, ids) for doc_id, *_, ids in pieces_of(tokenizer_json, documents, 2048)]
+    assert sorted(found) == sorted(expected)
