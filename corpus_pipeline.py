@@ -3,15 +3,19 @@
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. Its result
 is written to shared storage as Parquet and read again, so a lost executor never costs more than
 part of one stage. The filtering stages return their input's columns, extra ones too, unchanged.
+All stages read texts of any length whole, and give no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake.llm import jaccard_join, language_id, packing, quality
+from opslake.llm.bloom import without_keys
 from opslake.llm.corpus import read_documents, tokenizer_file
 from opslake.llm.jobs import PACKING_TOKENIZER
-from opslake.sources.workspace import scratch_space
+from opslake.operators.constraints import broken_keys
+from opslake.operators.joins import skew_join
+from opslake.sources.workspace import scratch_space, stage
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -19,7 +23,9 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those in which no language is likelier than all others.
 
-    The languages are learnt from the documents' own labels. If none has a label, all stay.
+    The languages are learnt from the documents' own labels. If none has a label, all stay;
+    otherwise null and empty texts go. A tie of two languages at one half stays, and repeated rows
+    share their fate.
     """
     model = language_id.train_language_model(docs)
     if not model.languages:
@@ -28,27 +34,41 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and outlying texts. Each row is judged by itself, whatever its id."""
+    """Drop short, repetitive and outlying texts, null and empty ones among them.
+
+    Each row is judged by its own text, language and source, whatever its id. Null is a language or
+    source like any other, and repeated rows share their fate.
+    """
     content = F.xxhash64(docs["text"], docs["lang"], docs["source"])
     row = F.struct(docs["doc_id"], content.alias("content"))
     rejected = quality.judge_quality(docs, identity=[row.alias("row")]).where(~F.col("kept"))
-    return docs.join(rejected, row == rejected["row"], "anti")
+    return without_keys(docs, row, rejected.select("row"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies and near copies.
 
-    Of rows that share an id the longest stays. Rows without an id cannot be linked, and all stay.
+    Of rows that share an id the longest stays, and of equally long ones that with the highest hash.
+    Rows without an id, and texts that are null or have no word, cannot be linked, and stay.
     """
-    groups = jaccard_join.near_duplicate_groups(docs)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    groups = jaccard_join.near_duplicate_groups(docs, count_links=False)
+    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    shared_ids = broken_keys(docs.select("doc_id").dropna(), ["doc_id"]).select("doc_id")
+    shared_ids = stage(shared_ids.join(copies, "doc_id", "anti"))
+    singles = without_keys(docs, F.col("doc_id").cast("bigint"), copies.union(shared_ids))
+    if shared_ids.isEmpty():
+        return singles
     longest = F.max_by(F.struct("*"), F.struct(F.octet_length("text"), F.xxhash64("text")))
-    kept = docs.join(firsts, "doc_id", "semi").groupBy("doc_id").agg(longest.alias("document"))
-    return docs.where(F.isnull("doc_id")).unionByName(kept.select("document.*"))
+    rivals = skew_join(docs, shared_ids, ["doc_id"], "semi")
+    return singles.unionByName(rivals.groupBy("doc_id").agg(longest.alias("row")).select("row.*"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence; see `cut_pieces`."""
+    """Give every piece of every document its place in a training sequence.
+
+    A null or empty text is the end token alone, a repeated row is placed each time, and pieces of
+    equal length are ordered by a hash. See `cut_pieces`.
+    """
     return packing.packing_plan(docs, tokenizer_file(PACKING_TOKENIZER).decode())
 
 
@@ -75,3 +95,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Shared storage holds at most two copies of the corpus at a time, and in the end only the result.
     """
     return _stored_result(spark, sf_dir, STAGES)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like `run`, but give each sequence with its token ids instead of the places of the pieces."""
+
+    def assemble(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        return packing.training_sequences(docs, tokenizer_file(PACKING_TOKENIZER).decode())
+
+    return _stored_result(spark, sf_dir, [*STAGES[:-1], ("sequences", assemble)])
