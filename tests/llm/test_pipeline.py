@@ -75,3 +75,10 @@ def test_a_stage_finds_only_its_own_input_in_shared_storage(
     assert sorted(rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")) == [(4,), (5,)]
     assert stored == [0, 1, 1, 1]
     assert spark.read.parquet(f"{tmp_path}/documents.parquet").count() == 6
+
+
+def test_all_stages_together_leave_the_clean_documents_to_train_on(spark, documents, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    sequences = rows_of(corpus_pipeline.training_sequences(spark, str(tmp_path)), "ids", "doc_ids")
+    assert {doc_id for _, doc_ids in sequences for doc_id in doc_ids} == {*CLEAN, 106, None}
+    assert all(0 < len(ids) <= 4 * 2048 for ids, _ in sequences)
