@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslake.errors import BrokenChainError, NotFoundError
+from opslake.functions import holds
 from opslake.functions.times import EPOCH, moment, next_multiple
 from opslake.operators import changes
 from opslake.operators.compare import require_same_rows
@@ -33,9 +34,9 @@ class TableRecovery:
         self._name, self._positions = name, f"{name}_lsns"
         self._key = list(key)
 
-    def read(self, backup: BackupSet) -> DataFrame:
-        """What one set holds of the table."""
-        return self.store.read(backup, self._name)
+    def read(self, *backups: BackupSet) -> DataFrame:
+        """What one set, or several of the same kind, hold of the table."""
+        return self.store.read_all(backups, self._name)
 
     def full_backup(
         self, rows: DataFrame, as_of: datetime | None = None, log: DataFrame | None = None
@@ -71,6 +72,39 @@ class TableRecovery:
             saved = {self._name: _with_effect(deciding, self.read(full), self._key)}
             return self.store.add(DIFFERENTIAL, saved, base=full.set_id, until=until)
 
+    def differential_backups(self, log: DataFrame, times: Sequence[datetime]) -> list[BackupSet]:
+        """The `differential_backup` at each of several rising times that share their full backup.
+
+        The log and the full backup are read once for all of them.
+        """
+        full = self.store.latest_base(times[0])
+        columns = ["lsn", "op", *full.tables[self._name].schema.names]
+        missed = sum((F.col("committed_at") > moment(time)).cast("int") for time in times)
+        commits = changes.commit_times(log).select("txn_id", missed.alias("_from"))
+        dated = skew_join(log.where(changes.is_change()), commits, ["txn_id"])
+        dated = dated.where(F.col("_from") < len(times)).select(*columns, "_from")
+        if self._positions in full.tables:
+            held = self.store.read(full, self._positions).withColumn("_from", F.lit(-1))
+            dated = dated.unionByName(held, allowMissingColumns=True)
+        # From here on a key has at most one change for each of the times.
+        in_turn = Window.partitionBy(*self._key).orderBy("_from")
+        earlier = F.max("lsn").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+        reigns = (
+            changes.deciding_changes(dated, [*self._key, "_from"])
+            .withColumn("_takes_over", ~holds(F.col("lsn") <= earlier))
+            .where(F.col("_takes_over") & F.isnotnull("op"))
+            .withColumn("_until", F.lead("_from", default=len(times)).over(in_turn))
+        )
+        with temporary_stages(self.store.spark) as stage:
+            judged = stage(_with_effect(stage(reigns), self.read(full), self._key))
+
+            def save(turn: int, time: datetime) -> BackupSet:
+                deciding = judged.where((F.col("_from") <= turn) & (F.col("_until") > turn))
+                saved = {self._name: deciding.select(*columns, "effect")}
+                return self.store.add(DIFFERENTIAL, saved, base=full.set_id, until=time)
+
+            return [save(turn, time) for turn, time in enumerate(times)]
+
     def differences(self, differential: BackupSet) -> DataFrame:
         """One row per key that really differs from the full backup: `op` and the current values."""
         saved = self.read(differential).where(F.isnotnull("effect"))
@@ -187,7 +221,7 @@ def _with_effect(deciding: DataFrame, base: DataFrame, key: Sequence[str]) -> Da
     is_same = F.col("old_row") == F.struct(*base.columns)
     held = (
         skew_join(old_rows, deciding, key)
-        .groupBy(*key)
+        .groupBy(*key, "lsn")
         .agg(((F.count("*") == 1) & F.bool_and(is_same)).alias("unchanged"))
     )
     is_new = F.isnull("unchanged")
@@ -196,7 +230,8 @@ def _with_effect(deciding: DataFrame, base: DataFrame, key: Sequence[str]) -> Da
         .when(is_new, changes.INSERT)
         .when(~F.col("unchanged"), changes.UPDATE)
     )
-    return deciding.join(held, list(key), "left").select(*deciding.columns, effect.alias("effect"))
+    compared = deciding.join(held, [*key, "lsn"], "left")
+    return compared.select(*deciding.columns, effect.alias("effect"))
 
 
 def _check_chain(chain: Sequence[BackupSet], stop_at: datetime) -> None:

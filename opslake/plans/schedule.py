@@ -4,18 +4,21 @@ from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions.numbers import or_zero
-from opslake.functions.times import EPOCH, moment, plus_micros
+from opslake.functions.times import EPOCH, moment
 from opslake.operators import changes
 from opslake.operators.compare import require_same_rows
 from opslake.operators.constraints import ColumnRule
 from opslake.operators.statistics import text_bytes
 from opslake.plans.backups import DIFFERENTIAL, FULL, LOG, BackupStore
 from opslake.plans.integrity import check_table
+from opslake.plans.log_manifest import LogManifest
 from opslake.plans.recovery import LOG_BACKUP_INTERVAL, TableRecovery
 from opslake.sources.literals import literal_rows
 from opslake.sources.tables import Table
@@ -69,6 +72,7 @@ class BackupSchedule:
         spark = rows.sparkSession
         self._rows, self._log, self._key, self._rules = rows, log, key, rules
         self.recovery = TableRecovery(BackupStore(spark, f"{folder}/backups"), name, key)
+        self.log_manifest = LogManifest(self.recovery, rows.schema)
         self.checked = Table(spark, f"{folder}/{name}_checked")
         self.findings = Table(spark, f"{folder}/integrity_findings")
         self.restored = Table(spark, f"{folder}/{name}_restored")
@@ -88,19 +92,28 @@ class BackupSchedule:
             if until > (self.recovery.backed_up_until() or chain_start):
                 self.recovery.log_backup(self._log, until, chain_start, timetable.log_every)
 
-        for kind, as_of in (task for task in due if task not in taken):
-            # Overdue log backups share one set, apart from those that the test restore needs.
-            if (kind, as_of) == due[-1]:
-                back_up_log(timetable.last_log_backup(as_of))
-            if kind == FULL:
-                self._checked_full_backup(as_of)
-            else:
-                self.recovery.differential_backup(self._log, as_of)
+        def back_up(tasks: list[tuple[str, datetime]]) -> None:
+            missing = (task for task in tasks if task not in taken)
+            for kind, alike in groupby(missing, itemgetter(0)):
+                times = [as_of for _, as_of in alike]
+                if kind == DIFFERENTIAL:
+                    self.recovery.differential_backups(self._log, times)
+                else:
+                    for as_of in times:
+                        self._checked_full_backup(as_of)
+
+        # Overdue log backups share one set, apart from those that the test restore needs.
+        back_up(due[:-1])
+        back_up_log(timetable.last_log_backup(due[-1][1]))
+        back_up(due[-1:])
         back_up_log(end)
-        store.verify(*(backup for backup in store.sets() if backup.until >= start))
+        self.log_manifest.record(timetable.log_every)
+        of_period = [backup for backup in store.sets() if backup.until >= start]
+        self.log_manifest.verify([backup for backup in of_period if backup.kind == LOG])
+        store.verify(*of_period)
         self.recovery.restore(end, self.restored)
         require_same_rows(self._table_at(end), self.restored.read(), "the restored table")
-        return self._summary(chain_start, end, timetable)
+        return self._summary(chain_start, end)
 
     def _table_at(self, as_of: datetime) -> DataFrame:
         return changes.replay(self._rows, self._log, self._key, as_of)
@@ -112,12 +125,12 @@ class BackupSchedule:
         self.findings.replace(findings, as_of=as_of.isoformat())
         self.recovery.full_backup(self.checked.read(), as_of, self._log)
 
-    def _summary(self, start: datetime, end: datetime, timetable: Timetable) -> DataFrame:
+    def _summary(self, start: datetime, end: datetime) -> DataFrame:
         def records(rows: DataFrame, kind: str, as_of: Column) -> DataFrame:
             labels = {"kind": F.lit(kind), "as_of": as_of, "is_record": F.lit(1)}
             return rows.withColumns(labels).select(*labels, *self._rows.columns)
 
-        spark, recovery, step = self._rows.sparkSession, self.recovery, timetable.log_every
+        spark, recovery = self._rows.sparkSession, self.recovery
         held = {(RESTORE, end): self.restored.read()}
         for kind, read in ((FULL, recovery.read), (DIFFERENTIAL, recovery.differences)):
             held |= {(kind, backup.until): read(backup) for backup in recovery.store.sets(kind)}
@@ -126,15 +139,11 @@ class BackupSchedule:
         named = [(kind, as_of.isoformat()) for kind, as_of in held]
         labels = literal_rows(spark, named, "kind string, as_of string")
         parts.append(labels.withColumn("as_of", F.col("as_of").cast("timestamp_ntz")))
-        log_times = plus_micros(moment(end), -F.col("id") * (step // timedelta(microseconds=1)))
-        log_backups = spark.range((end - timetable.last_log_backup(start)) // step)
-        parts.append(log_backups.select(F.lit(LOG).alias("kind"), log_times.alias("as_of")))
-        if recovery.backed_up_until():
-            logged = recovery.backed_up_log().where(changes.is_change())
-            parts.append(records(logged, LOG, F.col("backup_time")))
-        return (
+        daily = (
             reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-            .where(F.col("as_of").between(moment(start), moment(end)))
             .groupBy("kind", "as_of")
             .agg(or_zero(F.sum("is_record")).alias("row_count"), text_bytes(self._rows.schema))
         )
+        logs = self.log_manifest.table.read().groupBy("backup_time")
+        logs = logs.sum("change_count", "text_bytes").select(F.lit(LOG), "*")
+        return daily.union(logs).where(F.col("as_of").between(moment(start), moment(end)))

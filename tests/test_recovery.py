@@ -193,6 +193,21 @@ def test_a_stopped_schedule_carries_on_and_takes_no_backup_twice(spark, tmp_path
     )
 
 
+def test_every_log_backup_is_recorded_and_a_changed_one_is_named(spark, tmp_path, log):
+    plan = BackupSchedule("people", people(spark, *BASE), log, PEOPLE_KEY, (), str(tmp_path))
+    plan.run(at(), at(hours=5), Timetable(time(0)))
+    recorded = dict(rows_of(plan.log_manifest.table.read(), "backup_time", "record_count"))
+    assert sorted(recorded) == [at(minutes=30 * number) for number in range(1, 11)]
+    assert min(recorded.values()) == 0
+
+    # Corrupted on purpose: the records of one backup are there twice.
+    (logs,), busiest = plan.recovery.store.sets("LOG"), max(recorded, key=recorded.get)
+    doubled = plan.recovery.read(logs).where(f"backup_time = timestamp_ntz'{busiest}'")
+    doubled.write.parquet(plan.recovery.store.location(logs.set_id, "people"), "append")
+    with pytest.raises(VerificationError, match=f"log backup of {busiest}"):
+        plan.run(at(), at(hours=5), Timetable(time(0)))
+
+
 def test_a_broken_chain_is_refused_and_publishes_nothing(spark, tmp_path, recovery, log):
     other_full = recovery.full_backup(people(spark))
     full = recovery.full_backup(people(spark, *BASE))
