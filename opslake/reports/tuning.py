@@ -8,6 +8,7 @@ a net gain. Each pick is credited only with what it adds to the existing indexes
 picks, and is charged for slowing the table's writes.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
@@ -21,20 +22,20 @@ from opslake.functions.text import bracketed, compose
 from opslake.operators.joins import skew_join
 from opslake.operators.ordered import first_per_group
 from opslake.reports.catalog import CLUSTERED_INDEX_ID, is_user_table
+from opslake.reports.index_picks import (
+    EQUALITY_SELECTIVITY,
+    FIXED_COST,
+    LOOKUP_PENALTY,
+    RANGE_SELECTIVITY,
+    WRITE_PENALTY,
+    picked_in_rows,
+)
 from opslake.reports.indexes import named_index_columns
 from opslake.reports.workload import TABLE_NAME, batch_accesses, traced_batches
 from opslake.sources.schemas import DATABASE, OBJECT
 from opslake.sources.workspace import scratch_space, stage
 
-# The share of rows that passes one test when no statistics are known (Selinger et al., 1979).
-EQUALITY_SELECTIVITY = 1 / 10
-RANGE_SELECTIVITY = 1 / 3
-# The share of a scan's time that no index removes.
-FIXED_COST = 0.05
-# How much dearer a row is when the index lacks columns that must be fetched from the table.
-LOOKUP_PENALTY = 3.0
-# How much each further index slows a statement that writes to the table.
-WRITE_PENALTY = 0.1
+SHAPE_ROW_LIMIT = 2000
 
 
 def recommend_indexes(
@@ -44,12 +45,16 @@ def recommend_indexes(
     statistics: DataFrame | None = None,
     per_table: int | None = None,
     min_gain_percent: float = 0,
+    row_limit: int = SHAPE_ROW_LIMIT,
 ) -> DataFrame:
     """New covering indexes in the order picked, with their net gains, and the time not analysed.
 
     A batch's time is shared equally among its uses of tables. What reaches no table of the catalog
     is `unanalysed_us`, in one row per database without an `object_id`. Nothing is left out unless
     `per_table` limits the picks, or `min_gain_percent` demands that share of a table's time.
+
+    A table gets all its picks in one pass. Only one with more than `row_limit` shapes is spread
+    over the cluster and takes a pass per pick, for the same advice.
     """
     if per_table is not None and per_table < 1:
         raise ValueError("at least one index per table must be allowed")
@@ -58,21 +63,31 @@ def recommend_indexes(
         tables = stage(_tables(objects, statistics))
         batches = traced_batches(timed, statements.without_dynamic_call("text_data"))
         uses = stage(_uses(batches, batch_accesses(batches, procedures), tables))
-        shapes, picks = stage(_with_wanted_key(stage(_shapes(uses, tables)))), []
-        for number in count(1):
-            appraised = _appraise(shapes, _best_keys(shapes))
-            pays = 100 * F.col("estimated_gain_us") > min_gain_percent * F.col("table_time")
-            picks.append(stage(appraised.where(pays).withColumn("pick", F.lit(number))))
-            if number == per_table or picks[-1].isEmpty():
-                break
-            # A table that got no index now would get none in the next pass either.
-            with_pick = skew_join(shapes, picks[-1].select(*OBJECT, "key"), OBJECT)
-            lowered = with_pick.withColumn("cost", F.least("cost", _cost(F.col("key"))))
-            shapes = stage(lowered.drop("key"))
+        shapes = stage(_with_wanted_key(stage(_shapes(uses, tables))))
+        large, picks = shapes.groupBy(*OBJECT).count().where(F.col("count") > row_limit), []
+        if not large.isEmpty():
+            many, shapes = (skew_join(shapes, large, OBJECT, how) for how in ("semi", "anti"))
+            picks += _picked_by_joins(stage(many), per_table, min_gain_percent)
+        picks.append(picked_in_rows(shapes, per_table, min_gain_percent))
         advice = _describe(reduce(DataFrame.unionByName, picks).join(tables, list(OBJECT)))
         return keep(advice.unionByName(_unanalysed(uses), allowMissingColumns=True))
 
 
+def _picked_by_joins(
+    shapes: DataFrame, per_table: int | None, min_gain_percent: float
+) -> Iterator[DataFrame]:
+    for number in count(1):
+        appraised = _appraise(shapes, _best_keys(shapes))
+        pays = 100 * F.col("estimated_gain_us") > min_gain_percent * F.col("table_time")
+        yield (picks := stage(appraised.where(pays).withColumn("pick", F.lit(number))))
+        if number == per_table or picks.isEmpty():
+            return
+        # A table that got no index now would get none in the next pass either.
+        with_pick = skew_join(shapes, picks.select(*OBJECT, "key"), OBJECT)
+        lowered = with_pick.withColumn("cost", F.least("cost", _cost(F.col("key"))))
+        shapes = stage(lowered.drop("key"))
+
+
 def _tables(objects: DataFrame, statistics: DataFrame | None) -> DataFrame:
     """Each table under its lower-cased name, with its columns, selectivities and indexes."""
 

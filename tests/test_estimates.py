@@ -14,7 +14,7 @@ from opslake.functions.times import moment
 from opslake.reports import backup_duration, jobs, tuning
 from opslake.sources.exports import read_export, read_exports
 from opslake.sources.schemas import BACKUP_SETS, OBJECTS, PROCEDURES, STATISTICS, TRACE
-from tests.comparison import connect, rows_of
+from tests.comparison import assert_rows, connect, rows_of
 from tests.datasets import at, frame, table_of
 
 
@@ -207,3 +207,10 @@ def test_advice_from_one_week_speeds_up_the_next(spark, usual_data):
         if tuple(table) in advised
     ]
     assert len(is_served) > 1000 and statistics.mean(is_served) > 0.5
+
+
+def test_a_table_gets_the_same_advice_in_one_row_as_by_joins(spark, small_data):
+    trace, objects = read_exports(spark, small_data, TRACE, OBJECTS)
+    in_rows = tuning.recommend_indexes(trace, objects)
+    assert not in_rows.where("pick > 1").isEmpty()
+    assert_rows(tuning.recommend_indexes(trace, objects, row_limit=1), in_rows)
