@@ -3,7 +3,7 @@
 Each round takes one more symbol from the end of every string and inserts the suffix that it starts.
 Its row follows from the last-to-first mapping, and its common prefixes with both neighbours from
 range minima, so no two suffixes are ever compared. The rows lie in external files, of which a round
-reads one and writes the other from start to end. See Cox, Garofalo, Rosone and Sciortino,
+reads one and writes the next from start to end. See Cox, Garofalo, Rosone and Sciortino,
 "Lightweight LCP construction for very large collections of strings", 2016.
 
 A symbol is a word of one to eight bytes, while common prefixes are counted in bytes. Since every
@@ -11,6 +11,7 @@ round passes over all rows, words of eight bytes take a 64th of the work of sing
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,6 @@ from opslake.llm import task_files
 
 END = 0
 BLOCK_ROWS = 128 * 1024
-_FILE_SCHEMA = pa.schema([(name, pa.int32()) for name in ("symbol", "lcp", "suffix")])
 
 
 class Rows(NamedTuple):
@@ -60,13 +60,14 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) ->
     return minima
 
 
-def _written(blocks: Iterable[Rows], system: FileSystem, path: str, limit: int) -> Iterator[Rows]:
+def _written(blocks: Iterator[Rows], system: FileSystem, path: str, limit: int) -> Iterator[Rows]:
     """Pass the blocks on while writing them to a file, split so that none exceeds `limit` rows."""
-    with system.open_output_stream(path) as file, pa.ipc.new_stream(file, _FILE_SCHEMA) as writer:
-        for block in blocks:
+    schema = pa.record_batch((first := next(blocks))._asdict()).schema
+    with task_files.overwriting(system, path) as file, pa.ipc.new_stream(file, schema) as writer:
+        for block in chain([first], blocks):
             pieces = -(-len(block.lcp) // limit)
             for piece in zip(*(np.array_split(column, pieces) for column in block)):
-                writer.write_batch(pa.record_batch(list(piece), _FILE_SCHEMA))
+                writer.write_batch(pa.record_batch(list(piece), schema))
             yield block
 
 
@@ -86,7 +87,7 @@ def _merged(blocks: Iterable[Rows], old_rows: int, new: _Insertions) -> Iterator
         # One spare row at the end takes the common prefix below the very last suffix.
         is_old = np.ones(len(block.lcp) + len(places) + 1, bool)
         is_old[places] = is_old[-1] = False
-        merged = Rows(*np.empty((3, len(is_old)), np.int32))
+        merged = Rows(*(np.empty(len(is_old), column.dtype) for column in block))
         for column, old, added in zip(merged, block, new.rows):
             column[is_old], column[places] = old, added[first:last]
         merged.lcp[places + 1] = new.lcp_below[first:last]
@@ -112,7 +113,8 @@ class Collection:
     def transform(self, folder: str, block_rows: int = BLOCK_ROWS) -> Iterator[Rows]:
         """All suffixes in blocks; equal ones are in the order of their strings."""
         system, folder = task_files.locate(folder)
-        blocks = [Rows(self.text[self._ends - 1], np.zeros_like(self._ends), self._ends)]
+        lcp = np.zeros(len(self._ends), np.min_scalar_type(self._lengths.max() * self.width))
+        blocks = iter([Rows(self.text[self._ends - 1], lcp, self._ends)])
         counts = np.zeros(len(self.alphabet), np.int32)
         counts[END] = len(self._ends)
         with (

@@ -1,11 +1,13 @@
 """Files that tasks write themselves, in a folder that all executors share."""
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from typing import BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 
 
 def locate(path: str) -> tuple[FileSystem, str]:
@@ -22,3 +24,13 @@ def draft_file(system: FileSystem, folder: str) -> Iterator[str]:
     finally:
         with suppress(FileNotFoundError):
             system.delete_file(path)
+
+
+def overwriting(system: FileSystem, path: str) -> BinaryIO:
+    """Open a draft for new content that is no shorter than the old.
+
+    In a mounted folder the file is not emptied first, which spares allocating its pages again.
+    """
+    if isinstance(system, LocalFileSystem):
+        return open(path, "r+b" if os.path.exists(path) else "wb")
+    return system.open_output_stream(path)
