@@ -31,6 +31,7 @@ REPEAT_BYTES = 400
 SYMBOL_BYTES = 8
 PASSAGES_PER_KEY = 1024
 _CELLS_PER_SPLIT = 8
+_TEXT_COLUMNS = ("owner", "bytes", "copies")
 # Hashing passes over a slice many times, so the slice should stay in the processor's cache.
 _HASHED_SLICE = 128 * 1024
 
@@ -138,6 +139,13 @@ def _cut_out(texts: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
+def _owner(identity: Sequence[str], text: str) -> Column:
+    """128 bits that stand for a row's identity and text."""
+    values = [*map(named, identity), F.coalesce(named(text), F.lit(""))]
+    halves = (F.hex(F.xxhash64(F.lit(seed), *values)) for seed in (1, 2))
+    return F.unhex(F.concat(*(F.lpad(half, 16, "0") for half in halves)))
+
+
 def _maximal(spans: Column) -> Column:
     """Join the sorted spans that touch or overlap. None of them lies within another."""
     firsts = F.filter(spans, lambda span, at: (at == 0) | (span.start > F.get(spans, at - 1).stop))
@@ -174,24 +182,22 @@ def remove_repeats(
     result row. No rows give no rows. Other columns pass, unless they bear one of the two names.
 
     `identity` only spreads copies over tasks, and may be null or repeated. The documents are read
-    three times, so pass stored rows. Passages with equal 128-bit digests are taken to be equal.
+    three times, so pass stored rows. Texts and passages with equal 128-bit digests are taken to be
+    equal.
     """
     spark, windows = documents.sparkSession, Windows(length)
-    content = F.coalesce(named(text), F.lit("")).cast("binary")
-    salt = F.xxhash64(F.lit(0), *map(named, identity)).cast("string").cast("binary")
-    owner = F.substring(F.unhex(F.sha2(F.concat(salt, F.lit(b" "), content), 256)), 1, 16)
-    whole_row = F.struct("*").alias("row")
-    texts = documents.select(whole_row, owner.alias("owner"), content.alias("bytes"))
+    texts = documents.select(F.struct("*").alias("row"), _owner(identity, text).alias("owner"))
+    content = F.coalesce(F.col("row")[text], F.lit("")).cast("binary")
     columns = files.NewFolder(spark, shared_folder(spark), "suffixes")
     try:
         with scratch_space(spark) as keep:
             search = _Search(windows, files.qualified(spark, columns.path), passages_per_key)
-            spans = search.spans(texts.select("owner", "bytes", F.lit(1).alias("copies")))
+            spans = search.spans(texts.select("owner", content, F.lit(1)).toDF(*_TEXT_COLUMNS))
             in_order = F.sort_array(F.collect_list(F.struct("start", "stop")))
             removed = keep(spans.groupBy("owner").agg(let(in_order, _maximal).alias("removed")))
     finally:
         columns.remove()
     spans = F.coalesce("removed", F.array())
-    kept = F.when(F.isnull("removed"), F.col("bytes")).otherwise(_outside(F.col("bytes"), spans))
+    kept = F.when(F.isnull("removed"), content).otherwise(_outside(content, spans))
     result = F.col("row").withField("removed", spans).withField("kept", kept)
     return skew_join(texts, removed, ["owner"], "left").select(result.alias("row")).select("row.*")
