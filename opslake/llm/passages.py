@@ -25,6 +25,8 @@ PLACES = pa.schema(
         "copies": pa.int64(),
     }
 )
+# Hashing passes over its bytes many times, so it takes only what fits in the processor's cache.
+STRETCH_BYTES = 128 * 1024
 _MIXER = 0x9E3779B97F4A7C15
 _PLACE_BITS = np.uint64(2**31 - 1)
 
@@ -77,7 +79,17 @@ class Windows:
         return self.length - self.anchor_bytes + 1
 
     def by_anchor(self, data: np.ndarray, bounds: np.ndarray) -> Cuts:
-        """The passages of texts, keyed by their anchors."""
+        """The passages of texts, keyed by their anchors. A long text is taken in stretches."""
+
+        def from_offset(offset: int) -> Cuts:
+            stretch = data[offset : offset + STRETCH_BYTES + self.length - 1]
+            cuts = self._in_stretch(stretch, np.clip(bounds - offset, 0, len(stretch)))
+            return cuts._replace(start=cuts.start + np.maximum(offset - bounds[cuts.text], 0))
+
+        stretches = map(from_offset, range(0, max(len(data), 1), STRETCH_BYTES))
+        return Cuts(*map(np.concatenate, zip(*stretches)))
+
+    def _in_stretch(self, data: np.ndarray, bounds: np.ndarray) -> Cuts:
         hashes = _substring_hashes(data, self.anchor_bytes)
         ranked = hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
         lowest = _sliding_minima(ranked, self.offsets)

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from opslake.functions import let, named
 from opslake.llm import batches
 from opslake.llm.collection_bwt import Collection, Rows
-from opslake.llm.passages import PLACES, Windows
+from opslake.llm.passages import PLACES, STRETCH_BYTES, Windows
 from opslake.operators.joins import skew_join
 from opslake.sources import files
 from opslake.sources.workspace import scratch_space, shared_folder, stage
@@ -32,8 +32,6 @@ SYMBOL_BYTES = 8
 PASSAGES_PER_KEY = 1024
 _CELLS_PER_SPLIT = 8
 _TEXT_COLUMNS = ("owner", "bytes", "copies")
-# Hashing passes over a slice many times, so the slice should stay in the processor's cache.
-_HASHED_SLICE = 128 * 1024
 
 
 def _lined_up(passages: pa.RecordBatch, width: int) -> tuple[Collection, np.ndarray, np.ndarray]:
@@ -56,10 +54,11 @@ def _lined_up(passages: pa.RecordBatch, width: int) -> tuple[Collection, np.ndar
 
 
 @dataclass(frozen=True)
-class _Search:
+class _Sorter:
+    """What a task does with a collection of passages; its external files go to `folder`."""
+
     windows: Windows
     folder: str
-    passages_per_key: int
 
     def repeated_windows(self, passages: pa.RecordBatch) -> np.ndarray:
         """For each byte of the passages, whether a window starts there that occurs twice or more.
@@ -85,7 +84,7 @@ class _Search:
             is_repeated[place[whole] - back] = np.bincount(window, copies[whole])[window] > 1
         return is_repeated
 
-    def _spans_in(self, passages: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def spans_in(self, passages: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         bounds = batches.flat_bytes(passages["bytes"])[1]
         edges = np.flatnonzero(np.diff(self.repeated_windows(passages), prepend=False))
         passage = np.searchsorted(bounds, edges[::2], "right") - 1
@@ -93,11 +92,19 @@ class _Search:
         spans = {"start": first, "stop": past + (self.windows.length - 1)}
         yield pa.record_batch({"passage": passages["passage"].take(passage), **spans})
 
+
+@dataclass(frozen=True)
+class _Search:
+    sorter: _Sorter
+    passages_per_key: int
+
     def _shared_places(self, texts: DataFrame, cell: int | None) -> DataFrame:
+        windows = self.sorter.windows
+
         def cut(text_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_batches:
-                slices = batches.slices_of(batch["bytes"], _HASHED_SLICE)
-                found = pa.concat_tables(self.windows.places(batch[rows], cell) for rows in slices)
+                slices = batches.slices_of(batch["bytes"], STRETCH_BYTES)
+                found = pa.concat_tables(windows.places(batch[rows], cell) for rows in slices)
                 yield from found.combine_chunks().to_batches()
 
         places = stage(texts.mapInArrow(cut, from_arrow_schema(PLACES)))
@@ -108,14 +115,14 @@ class _Search:
         """The `owner`, `start` and `stop` of each run of repeated windows in a passage."""
         places = self._shared_places(texts, cell)
         passages = stage(_cut_out(texts, places))
-        finer = -(-(cell or self.windows.offsets) // _CELLS_PER_SPLIT)
+        finer = -(-(cell or self.sorter.windows.offsets) // _CELLS_PER_SPLIT)
         sizes = passages.groupBy("key").count()
         crowded = stage(sizes.where(F.col("count") > self.passages_per_key).select("key"))
         # In cells of one offset a key stands for one window, so nothing is left to tell apart.
         is_split = cell != 1 and not crowded.isEmpty()
         roomy = skew_join(passages, crowded, ["key"], "anti") if is_split else passages
         found = batches.map_groups(
-            roomy, ["key"], [], self._spans_in, "passage binary, start int, stop int"
+            roomy, ["key"], [], self.sorter.spans_in, "passage binary, start int, stop int"
         )
         if is_split:
             parents = skew_join(passages, crowded, ["key"], "semi")
@@ -189,9 +196,9 @@ def remove_repeats(
     texts = documents.select(F.struct("*").alias("row"), _owner(identity, text).alias("owner"))
     content = F.coalesce(F.col("row")[text], F.lit("")).cast("binary")
     columns = files.NewFolder(spark, shared_folder(spark), "suffixes")
+    search = _Search(_Sorter(windows, files.qualified(spark, columns.path)), passages_per_key)
     try:
         with scratch_space(spark) as keep:
-            search = _Search(windows, files.qualified(spark, columns.path), passages_per_key)
             spans = search.spans(texts.select("owner", content, F.lit(1)).toDF(*_TEXT_COLUMNS))
             in_order = F.sort_array(F.collect_list(F.struct("start", "stop")))
             removed = keep(spans.groupBy("owner").agg(let(in_order, _maximal).alias("removed")))

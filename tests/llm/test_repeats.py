@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from opslake.llm import batches, jobs
 from opslake.llm.collection_bwt import Collection, Rows
 from opslake.llm.corpus import read_documents
+from opslake.llm.passages import STRETCH_BYTES
 from opslake.llm.repeats import remove_repeats
 from opslake.sources import files
 from opslake.sources.workspace import shared_folder
@@ -76,7 +77,9 @@ def test_repeats_are_exact_to_the_byte_also_when_keys_are_split(spark):
     shared = [source[at * 500 : at * 500 + size] for at, size in enumerate(range(370, 410))]
     edited = [source[:at] + "#" + source[at:1500] for at in random.sample(range(1500), 20)]
     texts = [f"{prose(seed, 30)}{piece}{seed}" for seed, piece in enumerate(shared * 3, 10)]
-    texts += [*edited, "ab " * 500, ("-" * 70 + "\n") * 12, None, *ODD_TEXTS, prose(3, 30_000)]
+    texts += [*edited, "ab " * 500, ("-" * 70 + "\n") * 12, None, *ODD_TEXTS]
+    long = prose(3, 30_000).replace("ñ", "n").replace("Ñ", "N")
+    texts += [long, long[STRETCH_BYTES - 200 : STRETCH_BYTES + 500]]
     assert_plain_removal(spark, texts, 400, passages_per_key=2)
 
 
