@@ -24,6 +24,8 @@ MIN_DOCUMENTS = 3
 TOP_TERMS = 200
 SCALE = 1_000_000_000
 GROUP = ("lang", "source")
+# The pairs of one block of terms are spread over a task for every so many sources.
+_SOURCES_PER_LANE = 32
 _VALUES = "lang string, source string, item string, value bigint"
 
 
@@ -94,7 +96,11 @@ def _pair_values(shares: DataFrame, groups: DataFrame) -> DataFrame:
         pairs = skew_join(rows, others, ["lang"]).where(F.col("source") != F.col("item"))
         return pairs.select(*GROUP, "item", or_zero(terms * value).alias("value"))
 
-    blocks = skew_join(shares, as_item(shares), ["lang", "block"]).where("source < item")
+    most_sources = groups.groupBy("lang").count().agg(F.max("count")).first()[0] or 0
+    lanes = most_sources // _SOURCES_PER_LANE + 1
+    own_lane = shares.withColumn("lane", F.pmod(F.hash("source"), lanes))
+    all_lanes = as_item(shares).withColumn("lane", F.explode(F.lit(list(range(lanes)))))
+    blocks = skew_join(own_lane, all_lanes, ["lang", "block", "lane"]).where("source < item")
     sums = (
         paired(groups, as_item(absent), neither)
         .union(paired(levels, as_item(absent), _divergence("p", "q0") - neither))

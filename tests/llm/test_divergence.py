@@ -47,7 +47,7 @@ def plain_audit(rows, min_documents=3, top_terms=200):
 
 @pytest.mark.parametrize("vocabulary_bytes", [divergence.VOCABULARY_BYTES, 300_000])
 def test_odd_rows_in_one_vocabulary_or_several(spark, vocabulary_bytes):
-    rows = [("south", f"s{seed % 4}", prose(seed, 150)) for seed in range(20)]
+    rows = [("south", f"s{seed % 35}", prose(seed, 75)) for seed in range(40)]
     rows += [(None, source, text) for source in (None, "", "b") for text in ODD_TEXTS]
     rows += [(None, "ties", "\uffff 😀 Zebra zebra_É é")] * 3
     rows += [("south", "silent", None), ("south", "long", prose(1, 12_000))]
