@@ -116,7 +116,8 @@ def with_token_ids(rows: DataFrame, model: bytes, text: str = "text") -> DataFra
     """Add `ids`, the tokens of the whole text under a model from `serialise_model`.
 
     A null or empty text has no ids. Rows are encoded one by one, without a shuffle, so repeated
-    rows stay. Other columns pass through, except that one named `ids` is replaced.
+    rows stay and no rows give no rows. Other columns pass through, except that one named `ids` is
+    replaced.
     """
     codec = batches.per_worker(rows.sparkSession, Codec, model)
     encoded = batches.sliced_udf(lambda texts: codec().encode(texts), "array<int>")

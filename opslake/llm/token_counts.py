@@ -93,8 +93,9 @@ def with_token_counts(rows: DataFrame, model: bytes, text: str = "text") -> Data
     """Add `n_tokens`, the unigram tokens of the whole text under a serialised sentencepiece model.
 
     The model's pieces and scores are taken as a unigram vocabulary whatever its type. A null or
-    empty text has 0 tokens. Rows are counted one by one, without a shuffle, so repeated rows stay.
-    Other columns pass through, except that one named `n_tokens` is replaced.
+    empty text has 0 tokens. Rows are counted one by one, without a shuffle, so repeated rows stay
+    and no rows give no rows. Other columns pass through, except that one named `n_tokens` is
+    replaced.
     """
     counter = batches.per_worker(rows.sparkSession, UnigramCounter, model)
     counted = batches.sliced_udf(lambda texts: pa.array(counter().count(texts)), "bigint")

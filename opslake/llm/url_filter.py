@@ -102,7 +102,8 @@ def judge_urls(
 
     The longest of the few hand-written `rules` that fits decides; without one, a URL is blocked if
     it is listed. A null URL, or one without `://`, has an empty host and path and is allowed. Every
-    row comes back once, repeated rows too. Columns with the names above are replaced.
+    row comes back once, repeated rows too, and no rows give no rows. Columns with the names above
+    are replaced.
     """
     carried = rows.select(F.struct("*").alias("row"), F.col(url).alias("url"))
     probed = blocklist.bloom.with_possible_hit(

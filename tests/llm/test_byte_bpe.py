@@ -1,5 +1,7 @@
 """Byte-level BPE agrees with the tiktoken library, and decoding undoes it."""
 
+from hashlib import sha256
+
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -7,10 +9,10 @@ from hypothesis import given, settings
 from pyspark.errors import PythonException
 
 from opslake.llm import byte_bpe
-from opslake.llm.corpus import tokenizer_file
-from opslake.llm.jobs import BYTE_RANKS
+from opslake.llm.corpus import read_documents, tokenizer_file
+from opslake.llm.jobs import BYTE_RANKS, byte_bpe_round_trip
 from opslake.llm.word_memo import WordMemo, word_by_word
-from tests.comparison import rows_of
+from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import ODD_TEXTS, TRICKY_TEXTS, prose, texts_frame
 
 BYTES = [bytes([byte]) for byte in range(256)]
@@ -94,3 +96,13 @@ def test_a_crowded_memo_changes_no_result():
         numbers, bounds = memo.apply(texts)
         parts = [bytes(numbers[start:end].tolist()) for start, end in zip(bounds, bounds[1:])]
         assert [part.decode() for part in parts] == texts.to_pylist()
+
+
+def test_the_job_s_digests_are_those_of_the_library_s_ids(spark, small_data, encoders):
+    def digests(doc_id, text):
+        ids = encoders[1].encode_ordinary(text)
+        hashed = (sha256(one.encode()).hexdigest() for one in (",".join(map(str, ids)), text))
+        return doc_id, len(ids), *hashed
+
+    documents = rows_of(read_documents(spark, small_data), "doc_id", "text")
+    assert_rows(byte_bpe_round_trip(spark, small_data), [digests(*row) for row in documents])

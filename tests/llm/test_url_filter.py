@@ -1,9 +1,12 @@
 """URLs are judged exactly, however many false positives the Bloom filter lets through."""
 
+from urllib.parse import urlsplit
+
 import pytest
 from pyspark.sql import functions as F
 
 from opslake.llm import url_filter
+from opslake.llm.corpus import read_pages
 from opslake.llm.url_filter import ALLOW, BLOCK, SiteRule, build_blocklist, judge_urls
 from tests.comparison import assert_rows, rows_of
 
@@ -78,3 +81,17 @@ def test_empty_lists_and_tables(spark):
     assert judge_urls(urls(spark), nothing).collect() == []
     with pytest.raises(ValueError):
         SiteRule("deny", "a.test")
+
+
+def test_the_sample_pages_are_judged_as_by_a_plain_set(spark, usual_data):
+    pages = read_pages(spark, usual_data).select("page_id", "url")
+    rules = [SiteRule(ALLOW, "org", "/"), SiteRule(BLOCK, "example.org", "/en/")]
+    blocklist = build_blocklist(pages.where("page_id % 3 = 0"), max_filter_bytes=64)
+    shown = (*pages.columns, "canonical_url", "verdict")
+    judged = rows_of(judge_urls(pages, blocklist, rules), *shown)
+    listed = {canonical for page_id, _, canonical, _ in judged if page_id % 3 == 0}
+    for _, url, canonical, verdict in judged:
+        host, path = f".{urlsplit(url).netloc.lower()}", urlsplit(url).path
+        on_host = (rule for rule in rules if host.endswith(f".{rule.host}"))
+        ruled = [rule for rule in on_host if path.startswith(rule.path)]
+        assert verdict == (ruled[-1].verdict if ruled else BLOCK if canonical in listed else ALLOW)
