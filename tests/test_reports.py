@@ -14,6 +14,7 @@ from opslake.reports import (
     logins,
     logs,
     permissions,
+    privileges,
     sessions,
     space,
     traces,
@@ -293,6 +294,45 @@ def test_a_deny_through_a_nested_role_beats_grants_until_it_is_revoked(spark):
     )
 
 
+def test_rights_are_set_against_their_uses(spark):
+    # The security ids are made up for the test.
+    accounts = [
+        dict(principal_id=number, name=name, type="S", sid=bytes([number]))
+        for number, name in [(1, "owner"), (5, "Ann"), (6, "bo")]
+    ]
+    held = [
+        dict(grantee_principal_id=grantee, minor_id=0, permission_name=name, state_desc="GRANT")
+        for grantee, name in [(0, "SELECT"), (5, "EXECUTE")]
+    ]
+    ran = [
+        ("ANN", " -- update\n\tselect*from t"),
+        ("ann", "SELECT 1"),
+        ("bo", "Delete t"),
+        ("bo", "select_all"),
+        ("bo", "/* a comment */ SELECT 1"),
+        ("owner", "DELETE t"),
+    ]
+    table = dict(database_id=5, object_id=1)
+    traced = [
+        dict(table, row_id=n, event_class=12, start_time=at(n), login_name=login, text_data=text)
+        for n, (login, text) in enumerate(ran)
+    ]
+    review = privileges.least_privilege_review(
+        frame(spark, schemas.TRACE, *traced, *traced),
+        frame(spark, schemas.SERVERS, dict(logins=accounts * 2)),
+        frame(spark, schemas.DATABASES, dict(database_id=5, principals=accounts)),
+        frame(spark, schemas.OBJECTS, dict(table, type="U", permissions=held)),
+    )
+    assert_rows(
+        review.drop(*schemas.OBJECT),
+        [
+            (5, "SELECT", 2, at(1), "needed"),
+            (6, "SELECT", 0, None, "unused"),
+            (6, "DELETE", 1, at(2), "unexplained"),
+        ],
+    )
+
+
 def test_an_orphan_takes_the_id_of_its_namesake_or_of_a_chosen_login(spark):
     def accounts(**sids):
         # The security ids are made up for the test.

@@ -9,6 +9,7 @@ from opslake.sources.exports import export_path, read_export, read_exports
 from opslake.sources.schemas import EVENTS, SERVERS, TRACE
 from tests.comparison import assert_rows, rows_of
 from tests.datasets import at, frame
+from tests.work_done import work_done
 
 # Made up to trip a CSV reader.
 AWKWARD = [None, "", " ", ' a,"b"" ', "\\", '\\"', "\\N", "a\r\nb\rc\n", "\n", "#x", "é😀\x00", '""']
@@ -57,6 +58,15 @@ def text_data(spark, small_data, tmp_path_factory):
     return folder
 
 
+def test_a_load_shuffles_little_but_the_keys(spark, usual_data, tmp_path):
+    text_exports.write_csv(read_export(spark, usual_data, TRACE), f"{tmp_path}/trace")
+    with work_done(spark) as work:
+        TextLoad(spark, str(tmp_path)).load_trace(f"{tmp_path}/trace")
+    with work_done(spark) as plain:
+        read_export(spark, usual_data, TRACE).distinct().collect()
+    assert work["shuffled_bytes"] < plain["shuffled_bytes"] / 5
+
+
 @pytest.mark.parametrize(
     "job", [jobs.growth_time_bands, jobs.slow_query_report, jobs.captured_field_names]
 )

@@ -7,7 +7,7 @@ from uuid import uuid4
 
 @contextmanager
 def work_done(spark):
-    """Gives a counter that holds `read`, `shuffled` and `jobs` once the block has ended."""
+    """Gives a counter that in the end holds `read`, `shuffled`, `shuffled_bytes` and `jobs`."""
     context, group, work = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -19,4 +19,5 @@ def work_done(spark):
     jobs = list(map(status.getJobInfo, status.getJobIdsForGroup(group)))
     for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        work["shuffled_bytes"] += stage.shuffleWriteBytes()
     work["jobs"] = len(jobs)
