@@ -32,7 +32,7 @@ _ALL_TERMS = 2**31 - 1
 _BLOCKS_PER_PART = 2**31 // BLOCK_SIZE
 # What the JVM needs for one entry of a vocabulary, apart from its characters.
 _ENTRY_BYTES = 100
-_BUCKETS = 256
+_BUCKETS, _BUCKETS_PER_SAMPLED = 256, 16
 _SLICE_BYTES = 16 * 1024 * 1024
 _SPACE = ord(" ")
 # Each byte as it stands in a term, or a space if it separates terms.
@@ -105,10 +105,11 @@ def _stored_terms(
 
 def _needed_parts(stored: DataFrame, vocabulary_bytes: int) -> dict[int, int]:
     """Into how many each part must be split for its distinct terms to fit, the rare ones too."""
-    terms = stored.where("is_stand_in = 1").select("part", F.explode("terms").alias("term"))
+    sampled = F.when(F.col("bucket") % _BUCKETS_PER_SAMPLED == 0, F.col("terms"))
+    terms = stored.where("is_stand_in = 1").select("part", F.explode_outer(sampled).alias("term"))
     size = F.approx_count_distinct("term", 0.1) * (_ENTRY_BYTES + 2 * F.avg(F.octet_length("term")))
-    sizes = terms.groupBy("part").agg(size).collect()
-    return {part: math.ceil(needed / vocabulary_bytes) for part, needed in sizes}
+    sizes = terms.groupBy("part").agg(size * _BUCKETS_PER_SAMPLED).collect()
+    return {part: math.ceil((needed or 1) / vocabulary_bytes) for part, needed in sizes}
 
 
 def _vectorized(rows: DataFrame, min_documents: int) -> tuple[DataFrame, pa.Array]:
