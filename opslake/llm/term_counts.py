@@ -5,7 +5,7 @@ every document into a vector. A fitted vocabulary passes through Spark's driver
 its size is estimated first. A language with too many terms is split by their hash into parts that
 are fitted one after another, which changes no count.
 
-Fitting asks only whether a term is in enough documents. For that, each slice of the corpus is first
+Fitting asks only whether a term is in enough documents. For that, each batch of the corpus is first
 reduced to stand-ins, of which the k-th lists the terms that at least k of its documents hold.
 """
 
@@ -33,7 +33,7 @@ _BLOCKS_PER_PART = 2**31 // BLOCK_SIZE
 # What the JVM needs for one entry of a vocabulary, apart from its characters.
 _ENTRY_BYTES = 100
 _BUCKETS, _BUCKETS_PER_SAMPLED = 256, 16
-_SLICE_BYTES = 16 * 1024 * 1024
+_SLICE_BYTES = 1024 * 1024
 _SPACE = ord(" ")
 # Each byte as it stands in a term, or a space if it separates terms.
 _FOLDED = bytes(
@@ -66,23 +66,35 @@ def _joined_by(terms: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, pa.Array]
     return keys[firsts], texts.view(pa.string())
 
 
+def _lots(distinct: pa.Array, parts: range) -> np.ndarray:
+    """For each term, `_BUCKETS` times its part plus its bucket."""
+    data, bounds = batches.flat_bytes(distinct)
+    hashes = np.add.reduceat(_BYTE_HASHES[data], bounds[:-1], dtype=np.uint32).astype(np.int64)
+    return (hashes * (len(parts) * _BUCKETS) >> 32) + parts.start * _BUCKETS
+
+
 def _prepare(rows: pa.RecordBatch, parts: range, min_documents: int) -> Iterator[dict]:
     """The columns of `_PREPARED` for documents of one language, and for their stand-ins."""
-    terms, text = _terms(rows["text"])
-    coded = terms.dictionary_encode()
-    codes, (data, bounds) = coded.indices.to_numpy(), batches.flat_bytes(coded.dictionary)
-    hashes = np.add.reduceat(_BYTE_HASHES[data], bounds[:-1], dtype=np.uint32).astype(np.int64)
-    lot = (hashes * (len(parts) * _BUCKETS) >> 32) + parts.start * _BUCKETS
-    keys, texts = _joined_by(terms, (lot // _BUCKETS << 32).take(codes) | text)
-    source = rows["source"].take(keys & 0xFFFFFFFF)
-    yield dict(source=source, bucket=0 * keys, terms=texts, part=keys >> 32, is_stand_in=0 * keys)
-    held = np.sort(text << 32 | codes)
-    holders = np.bincount(held[batches.starts_run(held)] & 0xFFFFFFFF)
+    tallies = []
+    for some in batches.slices_of(rows["text"], _SLICE_BYTES):
+        terms, text = _terms(rows["text"][some])
+        coded = terms.dictionary_encode()
+        codes, part = coded.indices.to_numpy(), _lots(coded.dictionary, parts) // _BUCKETS
+        keys, texts = _joined_by(terms, (part << 32).take(codes) | text)
+        source, zeros = rows["source"][some].take(keys & 0xFFFFFFFF), np.zeros_like(keys)
+        yield dict(source=source, bucket=zeros, terms=texts, part=keys >> 32, is_stand_in=zeros)
+        held = np.sort(text << 32 | codes)
+        holders = np.bincount(held[batches.starts_run(held)] & 0xFFFFFFFF)
+        tallies.append(pa.table({"term": coded.dictionary, "holders": holders}))
+    by_term = pa.concat_tables(tallies).group_by("term", use_threads=False)
+    tally = by_term.aggregate([("holders", "sum")])
+    distinct, holders = tally["term"].combine_chunks(), tally["holders_sum"].to_numpy()
+    lot = _lots(distinct, parts)
     for layer in range(min(min_documents, holders.max(initial=0))):
-        lots, texts = _joined_by(coded.dictionary.filter(holders > layer), lot[holders > layer])
+        lots, texts = _joined_by(distinct.filter(holders > layer), lot[holders > layer])
         part, bucket = np.divmod(lots, _BUCKETS)
-        source, flag = pa.nulls(len(lots), pa.string()), np.ones_like(lots)
-        yield dict(source=source, bucket=bucket, terms=texts, part=part, is_stand_in=flag)
+        source, ones = pa.nulls(len(lots), pa.string()), np.ones_like(lots)
+        yield dict(source=source, bucket=bucket, terms=texts, part=part, is_stand_in=ones)
 
 
 def _stored_terms(
@@ -94,9 +106,8 @@ def _stored_terms(
         for batch in row_batches:
             for lang in batch["lang"].unique():
                 alike = batch.filter(pc.equal(batch["lang"], lang))
-                for rows in batches.slices_of(alike["text"], _SLICE_BYTES):
-                    for columns in _prepare(alike[rows], parts[lang.as_py()], min_documents):
-                        yield pa.record_batch(columns, schema=schema)
+                for columns in _prepare(alike, parts[lang.as_py()], min_documents):
+                    yield pa.record_batch(columns, schema=schema)
 
     documents.mapInArrow(prepare, _PREPARED).write.partitionBy("part", "is_stand_in").parquet(path)
     stored = documents.sparkSession.read.schema(_PREPARED).parquet(path)

@@ -15,7 +15,7 @@ from opslake.llm import batches
 BLOCK_SIZE = 1 << 15
 VECTORS = "source string, block bigint, indices array<int>, counts array<bigint>"
 _COLUMNS = ["source", "block", "indices", "counts"]
-_SLICE_ENTRIES = 2 * 1024 * 1024
+_SLICE_ENTRIES = 512 * 1024
 
 
 def _added(vectors: pa.RecordBatch) -> pa.RecordBatch:
