@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +44,9 @@ class LogManifest:
         if not self.table.exists():
             self.table.declare(_MANIFEST)
         listed = self.table.notes().get("position", 0)
-        for backup in self._recovery.store.sets(LOG):
-            if backup.position > listed:
-                self.table.append(self._entries(backup, interval), position=backup.position)
+        if new := [backup for backup in self._recovery.store.sets(LOG) if backup.position > listed]:
+            entries = reduce(DataFrame.union, (self._entries(backup, interval) for backup in new))
+            self.table.append(entries, position=new[-1].position)
 
     def _entries(self, backup: BackupSet, interval: timedelta) -> DataFrame:
         earlier = -F.col("id") * (interval // timedelta(microseconds=1))
@@ -75,5 +76,5 @@ class LogManifest:
         differs = (F.sum("record_count") != 0) | (F.sum("checksum") != 0)
         both = _hashed(self._recovery.read(*sets)).union(negated)
         changed = both.groupBy("backup_time").agg(differs.alias("differs")).where("differs")
-        if first := changed.agg(F.min("backup_time").cast("string")).first()[0]:
-            raise VerificationError(f"the log backup of {first} has changed")
+        if first := changed.orderBy("backup_time").first():
+            raise VerificationError(f"the log backup of {first.backup_time} has changed")

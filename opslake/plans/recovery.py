@@ -5,7 +5,7 @@ count by the time of their commit. So every dated full backup and differential a
 deciding lsn of each key, which outranks older changes that commit after it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -72,10 +72,13 @@ class TableRecovery:
             saved = {self._name: _with_effect(deciding, self.read(full), self._key)}
             return self.store.add(DIFFERENTIAL, saved, base=full.set_id, until=until)
 
-    def differential_backups(self, log: DataFrame, times: Sequence[datetime]) -> list[BackupSet]:
+    def differential_backups(
+        self, log: DataFrame, times: Sequence[datetime]
+    ) -> Iterator[BackupSet]:
         """The `differential_backup` at each of several rising times that share their full backup.
 
-        The log and the full backup are read once for all of them.
+        The log and the full backup are read once for all of them. Each is taken when it is asked
+        for.
         """
         full = self.store.latest_base(times[0])
         columns = ["lsn", "op", *full.tables[self._name].schema.names]
@@ -103,7 +106,7 @@ class TableRecovery:
                 saved = {self._name: deciding.select(*columns, "effect")}
                 return self.store.add(DIFFERENTIAL, saved, base=full.set_id, until=time)
 
-            return [save(turn, time) for turn, time in enumerate(times)]
+            yield from (save(turn, time) for turn, time in enumerate(times))
 
     def differences(self, differential: BackupSet) -> DataFrame:
         """One row per key that really differs from the full backup: `op` and the current values."""

@@ -1,6 +1,7 @@
 """A standing backup plan: checked full backups, differentials, log backups and a test restore."""
 
 from collections.abc import Collection, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
 from functools import reduce
@@ -16,7 +17,7 @@ from opslake.operators import changes
 from opslake.operators.compare import require_same_rows
 from opslake.operators.constraints import ColumnRule
 from opslake.operators.statistics import text_bytes
-from opslake.plans.backups import DIFFERENTIAL, FULL, LOG, BackupStore
+from opslake.plans.backups import DIFFERENTIAL, FULL, LOG, BackupSet, BackupStore
 from opslake.plans.integrity import check_table
 from opslake.plans.log_manifest import LogManifest
 from opslake.plans.recovery import LOG_BACKUP_INTERVAL, TableRecovery
@@ -92,20 +93,14 @@ class BackupSchedule:
             if until > (self.recovery.backed_up_until() or chain_start):
                 self.recovery.log_backup(self._log, until, chain_start, timetable.log_every)
 
-        def back_up(tasks: list[tuple[str, datetime]]) -> None:
-            missing = (task for task in tasks if task not in taken)
-            for kind, alike in groupby(missing, itemgetter(0)):
-                times = [as_of for _, as_of in alike]
-                if kind == DIFFERENTIAL:
-                    self.recovery.differential_backups(self._log, times)
-                else:
-                    for as_of in times:
-                        self._checked_full_backup(as_of)
-
-        # Overdue log backups share one set, apart from those that the test restore needs.
-        back_up(due[:-1])
-        back_up_log(timetable.last_log_backup(due[-1][1]))
-        back_up(due[-1:])
+        for kind, alike in groupby((task for task in due if task not in taken), itemgetter(0)):
+            times = [as_of for _, as_of in alike]
+            with closing(self._backups(kind, times)) as backups:
+                for as_of in times:
+                    # Overdue log backups share one set, apart from those that the restore needs.
+                    if (kind, as_of) == due[-1]:
+                        back_up_log(timetable.last_log_backup(as_of))
+                    next(backups)
         back_up_log(end)
         self.log_manifest.record(timetable.log_every)
         of_period = [backup for backup in store.sets() if backup.until >= start]
@@ -115,15 +110,21 @@ class BackupSchedule:
         require_same_rows(self._table_at(end), self.restored.read(), "the restored table")
         return self._summary(chain_start, end)
 
+    def _backups(self, kind: str, times: Sequence[datetime]) -> Iterator[BackupSet]:
+        if kind == FULL:
+            yield from map(self._checked_full_backup, times)
+        else:
+            yield from self.recovery.differential_backups(self._log, times)
+
     def _table_at(self, as_of: datetime) -> DataFrame:
         return changes.replay(self._rows, self._log, self._key, as_of)
 
-    def _checked_full_backup(self, as_of: datetime) -> None:
+    def _checked_full_backup(self, as_of: datetime) -> BackupSet:
         """The findings of each check become a version of their table, and never stop the plan."""
         self.checked.replace(self._table_at(as_of))
         findings = check_table(self.checked, self._key, self._rules)
         self.findings.replace(findings, as_of=as_of.isoformat())
-        self.recovery.full_backup(self.checked.read(), as_of, self._log)
+        return self.recovery.full_backup(self.checked.read(), as_of, self._log)
 
     def _summary(self, start: datetime, end: datetime) -> DataFrame:
         def records(rows: DataFrame, kind: str, as_of: Column) -> DataFrame:
