@@ -43,6 +43,11 @@ class FileEdit:
     written: list[Part]
     counts: dict[str, int]
 
+    @property
+    def notes(self) -> dict[str, Any]:
+        """What the new version records of the statement."""
+        return {**self.counts, "replaced_files": [file.path for file in self.replaced]}
+
 
 def _rows_by(stored: DataFrame, path: Column) -> list[Part]:
     return [Part(*counted) for counted in sorted(stored.groupBy(path).count().collect())]
@@ -89,7 +94,7 @@ def edit_table(table: Table, statement: Statement, keys: KeyRange | None = None)
         return [table.write_part(rows.drop(*layout.ROW_ADDRESS))]
 
     edit = prepare_edit(table, source, statement, source.parts, write)
-    return table.publish([*edit.kept, *edit.written], source.schema, source.number, **edit.counts)
+    return table.publish([*edit.kept, *edit.written], source.schema, source.number, **edit.notes)
 
 
 def _range_name(part: Part) -> str:
@@ -150,7 +155,7 @@ class RangedTable:
         edit = prepare_edit(self.table, source, statement, searched, write)
         touched = dict.fromkeys(map(_range_name, edit.replaced + edit.written), source.number)
         notes = {"range_key": key, "width": width, "touched": source.notes["touched"] | touched}
-        notes |= edit.counts | ({"statement": name} if name else {})
+        notes |= edit.notes | ({"statement": name} if name else {})
         return self.table.publish(edit.kept + edit.written, source.schema, source.number, **notes)
 
     def run_script(self, script: Mapping[str, Mapping[str, Any]]) -> None:

@@ -135,6 +135,11 @@ def split_into_ranges(
     return ranged.read().groupBy("id_range").count()
 
 
+def edit_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """List what each statement on a table from `split_into_ranges` affected and rewrote."""
+    return RangedTable(spark, table_dir).history()
+
+
 def cluster_table(
     spark: SparkSession, table_dir: str, target_dir: str, keys: Sequence[str], files: int
 ) -> DataFrame:

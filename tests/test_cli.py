@@ -89,3 +89,21 @@ def test_a_table_is_loaded_checked_compacted_and_edited(spark, tmp_path):
     assert_rows(run("update_rows", 'assignments={"name": "upper(name)"}'), [(5, 4)])
     assert_rows(run("delete_rows", "where=id = 9"), [(6, 2)])
     assert_rows(Table(spark, tmp_path / "table").read(), [(1, "A")] * 2)
+
+
+def test_a_table_is_split_edited_described_and_clustered(spark, tmp_path):
+    def run(name, folder, *options):
+        job = cli.all_jobs()[name]
+        return job(spark, f"{tmp_path}/{folder}", **cli.parse_options(job, options))
+
+    Table(spark, tmp_path / "first").create(spark.range(100).selectExpr("id", "'a' AS name"))
+    split = run("split_into_ranges", "first", f"target_dir={tmp_path}/live", "key=id", "width=50")
+    assert_rows(split, [(0, 50), (1, 50)])
+    run("update_statistics", "live")
+    renaming = """assignments={"name": "'Bo'"}"""
+    assert_rows(run("update_rows", "live", renaming, "keys=[98,null]"), [(2, 2)])
+    assert_rows(run("edit_history", "live"), [(1, None, 2, 1, 1)])
+    described = run("update_statistics", "live").select("row_count", "distinct_estimate")
+    assert_rows(described, [(100, 100), (100, 2)])
+    run("cluster_table", "live", f"target_dir={tmp_path}/tiled", 'keys=["name"]', "files=4")
+    assert_rows(run("look_up_rows", "tiled", 'wanted={"name": "BO"}'), [(98, "Bo"), (99, "Bo")])
