@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from opslake.session import ship_with_tasks
+from opslake.session import over_all_tasks, ship_with_tasks
 from opslake.sources.schemas import OBJECT
 
 ship_with_tasks(__name__)
@@ -86,5 +86,6 @@ def picked_in_rows(shapes: DataFrame, per_table: int | None, min_gain_percent: f
         found = (islice(_picks(table.as_py(), min_gain_percent), per_table) for table in tables)
         return pa.array(list(map(list, found)), arrow_type)
 
-    tables = shapes.groupBy(*OBJECT).agg(F.collect_list(F.struct("*")).alias("shapes"))
+    by_table = over_all_tasks(shapes, *OBJECT).groupBy(*OBJECT)
+    tables = by_table.agg(F.collect_list(F.struct("*")).alias("shapes"))
     return tables.select(*OBJECT, F.inline(F.arrow_udf(pick, returns)("shapes")))

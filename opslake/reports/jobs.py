@@ -607,8 +607,9 @@ def tuning_advisor(
     """
     trace = read_export(spark, data_dir, TRACE, spread=True)
     objects = read_export(spark, data_dir, OBJECTS)
-    details = (read_if_exported(spark, data_dir, export) for export in (PROCEDURES, STATISTICS))
-    return tuning.recommend_indexes(trace, objects, *details, per_table, min_gain_percent)
+    procedures = read_if_exported(spark, data_dir, PROCEDURES, spread=True)
+    counts = read_if_exported(spark, data_dir, STATISTICS)
+    return tuning.recommend_indexes(trace, objects, procedures, counts, per_table, min_gain_percent)
 
 
 def empty_tables(spark: SparkSession, data_dir: str) -> DataFrame:

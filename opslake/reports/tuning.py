@@ -11,6 +11,7 @@ picks, and is charged for slowing the table's writes.
 from collections.abc import Iterator
 from functools import reduce
 from itertools import count
+from operator import call
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ from opslake.reports.index_picks import (
     picked_in_rows,
 )
 from opslake.reports.indexes import named_index_columns
-from opslake.reports.workload import TABLE_NAME, batch_accesses, traced_batches
+from opslake.reports.workload import TABLE_NAME, read_workload
+from opslake.session import side_by_side
 from opslake.sources.schemas import DATABASE, OBJECT
 from opslake.sources.workspace import scratch_space, stage
 
@@ -59,10 +61,13 @@ def recommend_indexes(
     if per_table is not None and per_table < 1:
         raise ValueError("at least one index per table must be allowed")
     timed = trace.withColumn("duration", F.greatest("duration", F.lit(0)))
+    readers = (
+        lambda: read_workload(timed, procedures, statements.without_dynamic_call("text_data")),
+        lambda: stage(_tables(objects, statistics)),
+    )
     with scratch_space(trace.sparkSession) as keep:
-        tables = stage(_tables(objects, statistics))
-        batches = traced_batches(timed, statements.without_dynamic_call("text_data"))
-        uses = stage(_uses(batches, batch_accesses(batches, procedures), tables))
+        (batches, accesses), tables = side_by_side(trace.sparkSession, call, readers)
+        uses = stage(_uses(batches, accesses, tables))
         shapes = stage(_with_wanted_key(stage(_shapes(uses, tables))))
         large, picks = shapes.groupBy(*OBJECT).count().where(F.col("count") > row_limit), []
         if not large.isEmpty():

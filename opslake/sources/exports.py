@@ -56,10 +56,13 @@ def read_export(
     return _over_all_cores(rows, path) if spread else rows
 
 
-def read_if_exported(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
+def read_if_exported(
+    spark: SparkSession, data_dir: str, export: Export, spread: bool = False
+) -> DataFrame:
     """An export that a job can do without; it has no rows if the data folder lacks it."""
-    path = find_export(spark, data_dir, export)
-    return read_files(spark, path, export) if path else spark.read.schema(export.schema).parquet()
+    if find_export(spark, data_dir, export):
+        return read_export(spark, data_dir, export, spread)
+    return spark.read.schema(export.schema).parquet()
 
 
 def read_exports(spark: SparkSession, data_dir: str, *exports: Export) -> list[DataFrame]:
