@@ -23,6 +23,9 @@ class Fingerprint(NamedTuple):
     checksum: str
 
 
+NO_ROWS = Fingerprint(0, "0")
+
+
 def row_hash(columns: Sequence[str]) -> Column:
     """A 64-bit hash of a row, as a decimal so that any number of them can be summed.
 
@@ -43,15 +46,17 @@ def fingerprint(rows: DataFrame) -> Fingerprint:
     return Fingerprint(*rows.agg(*fingerprint_aggregates(rows.columns)).first())
 
 
-def fingerprints(tables: Sequence[DataFrame]) -> list[Fingerprint]:
-    """The `fingerprint` of each of several tables, all from one query."""
+def fingerprints(tables: Sequence[DataFrame], label: Column) -> list[dict[str, Fingerprint]]:
+    """For each table, the `fingerprint` of the rows of each of a few labels; all from one query."""
     hashed = (
-        rows.select(F.lit(place).alias("place"), row_hash(rows.columns).alias("hash"))
+        rows.select(F.lit(place), label, row_hash(rows.columns)).toDF("place", "label", "hash")
         for place, rows in enumerate(tables)
     )
-    sums = reduce(DataFrame.union, hashed).groupBy("place").agg(F.count("*"), F.sum("hash"))
-    found = {place: Fingerprint(count, str(total)) for place, count, total in sums.collect()}
-    return [found.get(place, Fingerprint(0, "0")) for place in range(len(tables))]
+    labelled = reduce(DataFrame.union, hashed).groupBy("place", "label")
+    found = [{} for _ in tables]
+    for place, name, count, total in labelled.agg(F.count("*"), F.sum("hash")).collect():
+        found[place][name] = Fingerprint(count, str(total))
+    return found
 
 
 def require_same_rows(expected: DataFrame, actual: DataFrame, subject: str) -> None:

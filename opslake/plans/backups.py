@@ -1,17 +1,25 @@
 """A store of backup sets: compressed copies that are recorded once complete and never changed."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opslake.errors import NotFoundError, VerificationError
-from opslake.operators.compare import Fingerprint, fingerprint, fingerprint_aggregates, fingerprints
+from opslake.functions.times import moment
+from opslake.operators.compare import (
+    NO_ROWS,
+    Fingerprint,
+    fingerprint,
+    fingerprint_aggregates,
+    fingerprints,
+)
 from opslake.operators.statistics import null_cells, text_bytes
 from opslake.session import side_by_side
 from opslake.sources.journal import Journal, Record
@@ -75,6 +83,17 @@ class BackupSet:
         return cls(**{**record, "tables": tables, **times})
 
 
+def _set_id() -> Column:
+    """The set that a row was read from, which lies two folders above its file."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
+
+
+def time_of_set(backups: Sequence[BackupSet]) -> Column:
+    """For a row of one scan of these dated sets, the `until` of the set that holds it."""
+    entries = (part for one in backups for part in (F.lit(one.set_id), moment(one.until)))
+    return F.create_map(*entries)[_set_id()]
+
+
 class BackupStore:
     """The backup sets of one database, in a folder."""
 
@@ -100,6 +119,8 @@ class BackupStore:
 
         The lowest time in the column `dated_by` is recorded as `earliest`.
         """
+        if nested := [name for name in tables if "/" in name]:
+            raise ValueError(f"a table's name must be that of a single folder, unlike {nested}")
         position, set_id = self._history.last_number() + 1, uuid4().hex
         first_time = F.min(dated_by or F.lit(None)).cast("string").alias("earliest")
         first_times = []
@@ -162,14 +183,21 @@ class BackupStore:
         return reader.parquet(*(self.location(backup.set_id, table) for backup in backups))
 
     def verify(self, *backups: BackupSet) -> None:
-        """Read all data of the sets, and fail unless it is what was recorded."""
-        stored = [(backup, table) for backup in backups for table in backup.tables]
-        if not stored:
+        """Read all data of the sets, and fail unless it is what was recorded.
+
+        Tables of one name and schema share a scan, so the plan does not grow with the sets.
+        """
+        alike = defaultdict(dict)
+        for backup in backups:
+            for table, saved in backup.tables.items():
+                alike[table, saved.schema.json()][backup.set_id] = backup
+        if not alike:
             return
-        tables = [self.read(backup, table) for backup, table in stored]
-        for (backup, table), found in zip(stored, fingerprints(tables)):
-            if found != backup.tables[table].fingerprint:
-                raise VerificationError(f"{table} of backup set {backup.position} has changed")
+        scans = [self.read_all([*sets.values()], table) for (table, _), sets in alike.items()]
+        for ((table, _), sets), found in zip(alike.items(), fingerprints(scans, _set_id())):
+            for set_id, backup in sets.items():
+                if found.get(set_id, NO_ROWS) != backup.tables[table].fingerprint:
+                    raise VerificationError(f"{table} of backup set {backup.position} has changed")
 
     def verification_report(self, backup: BackupSet) -> DataFrame:
         """Measure each table of a set by reading all of it, and tell whether it is as recorded."""

@@ -108,9 +108,9 @@ class TableRecovery:
 
             yield from (save(turn, time) for turn, time in enumerate(times))
 
-    def differences(self, differential: BackupSet) -> DataFrame:
-        """One row per key that really differs from the full backup: `op` and the current values."""
-        saved = self.read(differential).where(F.isnotnull("effect"))
+    def differences(self, *differentials: BackupSet) -> DataFrame:
+        """Per set, a row for each key that differs from the full backup: `op` and its values."""
+        saved = self.read(*differentials).where(F.isnotnull("effect"))
         values = [name for name in saved.columns if name not in ("lsn", "op", "effect", *self._key)]
         current = [F.when(~changes.is_delete(), F.col(name)).alias(name) for name in values]
         return saved.select(*self._key, F.col("effect").alias("op"), *current)

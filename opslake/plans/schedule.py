@@ -17,7 +17,7 @@ from opslake.operators import changes
 from opslake.operators.compare import require_same_rows
 from opslake.operators.constraints import ColumnRule
 from opslake.operators.statistics import text_bytes
-from opslake.plans.backups import DIFFERENTIAL, FULL, LOG, BackupSet, BackupStore
+from opslake.plans.backups import DIFFERENTIAL, FULL, LOG, BackupSet, BackupStore, time_of_set
 from opslake.plans.integrity import check_table
 from opslake.plans.log_manifest import LogManifest
 from opslake.plans.recovery import LOG_BACKUP_INTERVAL, TableRecovery
@@ -132,10 +132,12 @@ class BackupSchedule:
             return rows.withColumns(labels).select(*labels, *self._rows.columns)
 
         spark, recovery = self._rows.sparkSession, self.recovery
-        held = {(RESTORE, end): self.restored.read()}
+        parts, held = [records(self.restored.read(), RESTORE, moment(end))], [(RESTORE, end)]
         for kind, read in ((FULL, recovery.read), (DIFFERENTIAL, recovery.differences)):
-            held |= {(kind, backup.until): read(backup) for backup in recovery.store.sets(kind)}
-        parts = [records(rows, kind, moment(as_of)) for (kind, as_of), rows in held.items()]
+            newest = {backup.until: backup for backup in recovery.store.sets(kind)}
+            if sets := [backup for as_of, backup in newest.items() if start <= as_of <= end]:
+                parts.append(records(read(*sets), kind, time_of_set(sets)))
+                held += [(kind, backup.until) for backup in sets]
         # These rows are no records, but have every backup listed even if it is empty.
         named = [(kind, as_of.isoformat()) for kind, as_of in held]
         labels = literal_rows(spark, named, "kind string, as_of string")
