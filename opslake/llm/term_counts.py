@@ -6,7 +6,8 @@ its size is estimated first. A language with too many terms is split by their ha
 are fitted one after another, which changes no count.
 
 Fitting asks only whether a term is in enough documents. For that, each batch of the corpus is first
-reduced to stand-ins, of which the k-th lists the terms that at least k of its documents hold.
+reduced to stand-ins, of which the k-th lists the terms that at least k of its documents hold. Those
+of all batches are then merged, which also shows the many terms that only one document holds.
 """
 
 import math
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.llm import batches
@@ -34,6 +35,7 @@ _BLOCKS_PER_PART = 2**31 // BLOCK_SIZE
 _ENTRY_BYTES = 100
 _BUCKETS, _BUCKETS_PER_SAMPLED = 256, 16
 _SLICE_BYTES = 1024 * 1024
+_TERMS_PER_STAND_IN = 1024
 _SPACE = ord(" ")
 # Each byte as it stands in a term, or a space if it separates terms.
 _FOLDED = bytes(
@@ -73,6 +75,12 @@ def _lots(distinct: pa.Array, parts: range) -> np.ndarray:
     return (hashes * (len(parts) * _BUCKETS) >> 32) + parts.start * _BUCKETS
 
 
+def _summed(tallies: list[pa.Table]) -> pa.Table:
+    """Each `term` of several tallies once, with the sum of its `holders`."""
+    by_term = pa.concat_tables(tallies).group_by("term", use_threads=False)
+    return by_term.aggregate([("holders", "sum")]).rename_columns({"holders_sum": "holders"})
+
+
 def _prepare(rows: pa.RecordBatch, parts: range, min_documents: int) -> Iterator[dict]:
     """The columns of `_PREPARED` for documents of one language, and for their stand-ins."""
     tallies = []
@@ -86,9 +94,8 @@ def _prepare(rows: pa.RecordBatch, parts: range, min_documents: int) -> Iterator
         held = np.sort(text << 32 | codes)
         holders = np.bincount(held[batches.starts_run(held)] & 0xFFFFFFFF)
         tallies.append(pa.table({"term": coded.dictionary, "holders": holders}))
-    by_term = pa.concat_tables(tallies).group_by("term", use_threads=False)
-    tally = by_term.aggregate([("holders", "sum")])
-    distinct, holders = tally["term"].combine_chunks(), tally["holders_sum"].to_numpy()
+    tally = _summed(tallies)
+    distinct, holders = tally["term"].combine_chunks(), tally["holders"].to_numpy()
     lot = _lots(distinct, parts)
     for layer in range(min(min_documents, holders.max(initial=0))):
         lots, texts = _joined_by(distinct.filter(holders > layer), lot[holders > layer])
@@ -110,13 +117,42 @@ def _stored_terms(
                     yield pa.record_batch(columns, schema=schema)
 
     documents.mapInArrow(prepare, _PREPARED).write.partitionBy("part", "is_stand_in").parquet(path)
-    stored = documents.sparkSession.read.schema(_PREPARED).parquet(path)
-    return stored.withColumn("terms", F.split(F.rtrim("terms"), " "))
+    return documents.sparkSession.read.schema(_PREPARED).parquet(path)
+
+
+def _listed_terms() -> Column:
+    return F.split(F.rtrim("terms"), " ").alias("terms")
+
+
+def _merged(stand_ins: DataFrame, min_documents: int) -> DataFrame:
+    """Stand-ins for the whole corpus. Terms of one document are left out unless one is enough.
+
+    A task holds only the distinct terms of its buckets, which the size of a part bounds.
+    """
+
+    def merge(row_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = []
+        for batch in row_batches:
+            for some in batches.slices_of(batch["terms"], _SLICE_BYTES):
+                terms, _ = _terms(batch["terms"][some])
+                tallies.append(pa.table(terms.value_counts().flatten(), ["term", "holders"]))
+                if sum(map(len, tallies)) > 4 * len(tallies[0]):
+                    tallies = [_summed(tallies)]
+        if not tallies:
+            return
+        tally = _summed(tallies).filter(pc.field("holders") >= min(min_documents, 2))
+        distinct, holders = tally["term"].combine_chunks(), tally["holders"].to_numpy()
+        for layer in range(min(min_documents, holders.max(initial=0))):
+            held = distinct.filter(holders > layer)
+            _, texts = _joined_by(held, np.arange(len(held)) // _TERMS_PER_STAND_IN)
+            yield pa.record_batch({"terms": texts})
+
+    return stand_ins.repartition("bucket").select("terms").mapInArrow(merge, "terms string")
 
 
 def _needed_parts(stored: DataFrame, vocabulary_bytes: int) -> dict[int, int]:
     """Into how many each part must be split for its distinct terms to fit, the rare ones too."""
-    sampled = F.when(F.col("bucket") % _BUCKETS_PER_SAMPLED == 0, F.col("terms"))
+    sampled = F.when(F.col("bucket") % _BUCKETS_PER_SAMPLED == 0, _listed_terms())
     terms = stored.where("is_stand_in = 1").select("part", F.explode_outer(sampled).alias("term"))
     size = F.approx_count_distinct("term", 0.1) * (_ENTRY_BYTES + 2 * F.avg(F.octet_length("term")))
     sizes = terms.groupBy("part").agg(size * _BUCKETS_PER_SAMPLED).collect()
@@ -128,10 +164,11 @@ def _vectorized(rows: DataFrame, min_documents: int) -> tuple[DataFrame, pa.Arra
     vectorizer = CountVectorizer(
         inputCol="terms", outputCol="vector", minDF=float(min_documents), vocabSize=_ALL_TERMS
     )
-    # Bringing equal terms together first spares the vectorizer most of its own, slower shuffle.
-    model = vectorizer.fit(rows.where("is_stand_in = 1").hint("rebalance", "bucket"))
+    stand_ins = _merged(rows.where("is_stand_in = 1"), min_documents)
+    model = vectorizer.fit(stand_ins.select(_listed_terms()))
+    documents = rows.where("is_stand_in = 0").select("source", _listed_terms())
     vector = F.unwrap_udt("vector")
-    vectors = model.transform(rows.where("is_stand_in = 0")).select(
+    vectors = model.transform(documents).select(
         "source", vector["indices"].alias("indices"), vector["values"].alias("counts")
     )
     return vectors, pa.array(model.vocabulary, pa.string())

@@ -57,6 +57,15 @@ def test_odd_rows_in_one_vocabulary_or_several(spark, vocabulary_bytes):
     assert_rows(audit, plain_audit(rows, top_terms=7))
 
 
+@pytest.mark.parametrize("min_documents", [1, 2, 3])
+def test_documents_of_different_batches_count_together(spark, configure, min_documents):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    rows = [("l", "a", "one one one two three all"), ("l", "b", "two three all all")]
+    rows += [("l", "b", "three three all"), ("l", "c", "all")]
+    audit = divergence.source_divergence(table_of(spark, SCHEMA, rows), min_documents)
+    assert_rows(audit, plain_audit(rows, min_documents))
+
+
 def test_long_vectors_are_added_in_blocks(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     vectors = [(name, 0, [1, 2 * BLOCK_SIZE + n % 2], [1, n]) for name in "ab" for n in range(20)]
