@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake.llm import jaccard_join, language_id, packing, quality
+from opslake.llm.batches import slice_sized_batches
 from opslake.llm.bloom import without_keys
 from opslake.llm.corpus import read_documents, tokenizer_file
 from opslake.llm.jobs import PACKING_TOKENIZER
@@ -27,10 +28,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     otherwise null and empty texts go. A tie of two languages at one half stays, and repeated rows
     share their fate.
     """
-    model = language_id.train_language_model(docs)
-    if not model.languages:
-        return docs
-    return docs.where(language_id.language_of(docs, model)["score"] >= MIN_LANGUAGE_SCORE)
+    with slice_sized_batches(spark):
+        model = language_id.train_language_model(docs)
+        if not model.languages:
+            return docs
+        is_known = language_id.language_of(docs, model)["score"] >= MIN_LANGUAGE_SCORE
+        return stage(docs.where(is_known))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -348,7 +348,8 @@ def near_duplicate_groups(
         batches.whole_text(text).alias("text"),
         F.xxhash64(text).alias("variant"),
     ).dropna(subset="doc_id")
-    with temporary_stages(documents.sparkSession) as store:
+    spark = documents.sparkSession
+    with batches.slice_sized_batches(spark), temporary_stages(spark) as store:
         described = store(_describe(texts, width))
         sets = store(
             described.where(F.col("size") > 0)

@@ -24,6 +24,8 @@ from opslake.sources.workspace import stage, temporary_stages
 
 CAPACITY = 2048
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+# Looking up the words of a slice takes many times its size in memory.
+_SLICE_BYTES = 512 * 1024
 _ISLANDS_PER_TASK = 32
 _ISLAND_SCHEMA = (
     "shard bigint, island int, lengths array<int>, population array<array<int>>, cost double"
@@ -72,7 +74,8 @@ def cut_pieces(
 
     def cut(row_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_batches:
-            yield from (pieces_of(batch[rows]) for rows in batches.slices_of(batch["text"]))
+            for rows in batches.slices_of(batch["text"], _SLICE_BYTES):
+                yield pieces_of(batch[rows])
 
     texts = documents.select(
         F.col(doc_id).cast("bigint").alias("doc_id"), batches.whole_text(text).alias("text")
@@ -177,14 +180,15 @@ def pack_pieces(
         F.raise_error(F.lit(f"every length must be from 1 to {capacity}"))
     )
     hashable = [name for name, kind in pieces.dtypes if not re.search("map<|variant", kind)]
-    stored = stage(
-        pieces.select(
-            F.struct("*").alias("piece"),
-            checked.alias("length"),
-            F.xxhash64(*map(named, hashable)).alias("tie"),
-            F.monotonically_increasing_id().alias("row"),
+    with batches.slice_sized_batches(pieces.sparkSession):
+        stored = stage(
+            pieces.select(
+                F.struct("*").alias("piece"),
+                checked.alias("length"),
+                F.xxhash64(*map(named, hashable)).alias("tie"),
+                F.monotonically_increasing_id().alias("row"),
+            )
         )
-    )
     plan = _plan(stored.where(length < capacity).drop("piece"), capacity, evolution)
     kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     return stored.join(plan, "row", "left").select(
