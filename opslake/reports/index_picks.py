@@ -1,10 +1,11 @@
 """The greedy choice of `opslake.reports.tuning` for one table whose shapes fit in a row."""
 
 import math
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import count, islice, takewhile
-from typing import Any
+from dataclasses import dataclass, fields
+from functools import cached_property
+from itertools import count, islice, pairwise, starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,54 +28,103 @@ LOOKUP_PENALTY = 3.0
 # How much each further index slows a statement that writes to the table.
 WRITE_PENALTY = 0.1
 
-Shape, Key = dict[str, Any], tuple[str, ...]
+Key = tuple[str, ...]
+_TABLES_AT_ONCE = 128
 _PICKS = (
     "array<struct<key: array<string>, included: array<string>, statements_helped: bigint, "
     "estimated_gain_us: bigint, table_time: bigint, pick: int>>"
 )
 
 
-def _cost(shape: Shape, key: Key) -> float:
-    shares = dict(zip(shape["fixed"], shape["shares"]))
-    sought = [shares[name] for name in takewhile(shares.__contains__, key)]
-    is_narrowed = len(sought) < len(key) and key[len(sought)] in shape["confined"]
-    share = math.prod(sought, start=RANGE_SELECTIVITY if is_narrowed else 1.0)
-    return min(FIXED_COST + (1 - FIXED_COST) * share, shape["cost"])
-
-
-def _gain(shape: Shape, key: Key) -> float:
-    return shape["scan_time"] * (shape["cost"] - _cost(shape, key))
-
-
-def _prefixes(key: Key) -> Iterator[Key]:
-    return (key[: place + 1] for place in range(len(key)))
-
-
-def _best_key(shapes: Sequence[Shape]) -> Key | None:
-    credits = Counter()
-    for shape in shapes:
-        proposals = [tuple(dict.fromkeys([name, *shape["wanted"]])) for name in shape["fixed"]]
-        for key in (*proposals, *zip(shape["confined"])):
-            for prefix in _prefixes(key):
-                credits[prefix] += round(_gain(shape, prefix) - _gain(shape, prefix[:-1]))
+@dataclass
+class _Shape:
+    """The statements that use a table alike. `cost` is their share of a scan under all picks."""
+
+    fixed: Key
+    shares: tuple[float, ...]
+    confined: Key
+    needed: Key
+    wanted: Key
+    is_write: bool
+    statements: int
+    time: int
+    scan_time: float
+    cost: float
+
+    def cost_through(self, key: Key) -> float:
+        sought, narrowed = [], 1.0
+        for name in key:
+            if name not in self.fixed:
+                narrowed = RANGE_SELECTIVITY if name in self.confined else 1.0
+                break
+            sought.append(self.shares[self.fixed.index(name)])
+        return FIXED_COST + (1 - FIXED_COST) * math.prod(sought, start=narrowed)
+
+    def gain(self, cost: float) -> float:
+        return self.scan_time * (self.cost - cost) if cost < self.cost else 0.0
+
+    @cached_property
+    def _proposals(self) -> list[list[tuple[Key, float]]]:
+        """The prefixes of each key that the shape proposes, with costs that no pick changes."""
+        keys = [tuple(dict.fromkeys([name, *self.wanted])) for name in self.fixed]
+        return [
+            [(prefix, self.cost_through(prefix)) for prefix in _prefixes(key)]
+            for key in (*keys, *zip(self.confined))
+        ]
+
+    def credit(self, credits: dict[Key, int], sign: int) -> None:
+        """Give each proposed prefix what its last column adds, or with -1 take that back."""
+        for proposal in self._proposals:
+            before = 0.0
+            for prefix, cost in proposal:
+                gain = self.gain(cost)
+                credits[prefix] += sign * round(gain - before)
+                before = gain
+
+
+def _prefixes(key: Key) -> list[Key]:
+    return [key[: place + 1] for place in range(len(key))]
+
+
+def _best_key(credits: dict[Key, int]) -> Key | None:
     promising = sorted(key for key, credit in credits.items() if credit > 0)
     return max(promising, key=lambda key: sum(map(credits.get, _prefixes(key))), default=None)
 
 
-def _picks(shapes: Sequence[Shape], min_gain_percent: float) -> Iterator[tuple]:
-    table_time = sum(shape["time"] for shape in shapes)
-    upkeep = sum(shape["time"] for shape in shapes if shape["is_write"]) * WRITE_PENALTY
+def _picks(shapes: Sequence[_Shape], min_gain_percent: float) -> Iterator[tuple]:
+    """After a pick, only the shapes that it helps are credited anew."""
+    table_time = sum(shape.time for shape in shapes)
+    upkeep = sum(shape.time for shape in shapes if shape.is_write) * WRITE_PENALTY
+    credits, testing = defaultdict(int), defaultdict(list)
+    for shape in shapes:
+        shape.credit(credits, 1)
+        for name in shape.fixed + shape.confined:
+            testing[name].append(shape)
     for number in count(1):
-        if not (key := _best_key(shapes)):
+        if not (key := _best_key(credits)):
             return
-        helped = [shape for shape in shapes if _gain(shape, key) > 0]
-        net_gain = math.floor(sum(round(_gain(shape, key)) for shape in helped) - upkeep)
+        costed = [(shape, shape.cost_through(key)) for shape in testing[key[0]]]
+        helped = [(shape, cost) for shape, cost in costed if shape.gain(cost) > 0]
+        net_gain = math.floor(sum(round(shape.gain(cost)) for shape, cost in helped) - upkeep)
         if 100 * net_gain <= min_gain_percent * table_time:
             return
-        included = sorted({name for shape in helped for name in shape["needed"]} - set(key))
-        statements = sum(shape["statements"] for shape in helped)
+        included = sorted({name for shape, _ in helped for name in shape.needed} - set(key))
+        statements = sum(shape.statements for shape, _ in helped)
         yield key, included, statements, net_gain, table_time, number
-        shapes = [shape | {"cost": _cost(shape, key)} for shape in shapes]
+        for shape, cost in helped:
+            shape.credit(credits, -1)
+            shape.cost = cost
+            shape.credit(credits, 1)
+
+
+def _as_tuples(column: pa.Array) -> list:
+    """Nested values without nulls, converted by whole columns instead of one by one."""
+    if pa.types.is_struct(column.type):
+        return list(zip(*map(_as_tuples, column.flatten())))
+    if pa.types.is_nested(column.type):
+        entries, offsets = tuple(_as_tuples(column.flatten())), column.offsets.to_numpy()
+        return [entries[start:end] for start, end in pairwise((offsets - offsets[0]).tolist())]
+    return column.to_numpy(zero_copy_only=False).tolist()
 
 
 def picked_in_rows(shapes: DataFrame, per_table: int | None, min_gain_percent: float) -> DataFrame:
@@ -83,9 +133,14 @@ def picked_in_rows(shapes: DataFrame, per_table: int | None, min_gain_percent: f
     arrow_type = to_arrow_type(returns)
 
     def pick(tables: pa.Array) -> pa.Array:
-        found = (islice(_picks(table.as_py(), min_gain_percent), per_table) for table in tables)
-        return pa.array(list(map(list, found)), arrow_type)
+        found = [
+            list(islice(_picks(list(starmap(_Shape, table)), min_gain_percent), per_table))
+            for start in range(0, len(tables), _TABLES_AT_ONCE)
+            for table in _as_tuples(tables.slice(start, _TABLES_AT_ONCE))
+        ]
+        return pa.array(found, arrow_type)
 
     by_table = over_all_tasks(shapes, *OBJECT).groupBy(*OBJECT)
-    tables = by_table.agg(F.collect_list(F.struct("*")).alias("shapes"))
+    shape = F.struct(*(field.name for field in fields(_Shape)))
+    tables = by_table.agg(F.collect_list(shape).alias("shapes"))
     return tables.select(*OBJECT, F.inline(F.arrow_udf(pick, returns)("shapes")))

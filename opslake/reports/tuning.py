@@ -16,7 +16,7 @@ from operator import call
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opslake.functions import holds, statements
+from opslake.functions import holds, let, statements
 from opslake.functions.lists import distinct_lowered
 from opslake.functions.numbers import or_zero, percent
 from opslake.functions.text import bracketed, compose
@@ -97,33 +97,39 @@ def _tables(objects: DataFrame, statistics: DataFrame | None) -> DataFrame:
     """Each table under its lower-cased name, with its columns, selectivities and indexes."""
 
     def definition(index: Column) -> Column:
-        columns = named_index_columns(index)
-        keys = F.filter(columns, lambda column: column["key_ordinal"] > 0)
-        held = F.when(index["index_id"] == CLUSTERED_INDEX_ID, F.col("table_columns.name"))
-        return F.struct(
-            distinct_lowered(keys["name"]).alias("key"),
-            distinct_lowered(held.otherwise(columns["name"])).alias("held"),
-        )
+        def of_columns(columns: Column) -> Column:
+            keys = F.filter(columns, lambda column: column["key_ordinal"] > 0)
+            held = F.when(index["index_id"] == CLUSTERED_INDEX_ID, F.col("columns"))
+            return F.struct(
+                distinct_lowered(keys["name"]).alias("key"),
+                held.otherwise(distinct_lowered(columns["name"])).alias("held"),
+            )
+
+        return let(named_index_columns(index), of_columns)
 
     def selectivity(name: Column) -> Column:
         if statistics is None:
             return F.lit(EQUALITY_SELECTIVITY)
-        ids = F.filter("table_columns", lambda one: F.lower(one["name"]) == name)["column_id"]
-        place = F.array_position("column_counts.column_id", F.get(ids, 0)).cast("int") - 1
-        distinct = F.get("column_counts.distinct_count", place)
-        return F.when(distinct > 0, 1 / distinct).otherwise(EQUALITY_SELECTIVITY)
+        column = F.get("table_columns", F.array_position("lowered", name).cast("int") - 1)
+        place = F.array_position("column_counts.column_id", column["column_id"]).cast("int") - 1
+        return let(
+            F.get("column_counts", place)["distinct_count"],
+            lambda distinct: F.when(distinct > 0, 1 / distinct).otherwise(EQUALITY_SELECTIVITY),
+        )
 
     tables = objects.where(is_user_table())
     if statistics is not None:
         tables = tables.join(statistics, list(OBJECT), "left")
+    lowered = F.transform("table_columns.name", lambda name: F.lower(name))
     columns = distinct_lowered("table_columns.name")
+    tables = tables.withColumns({"lowered": lowered, "columns": columns})
     return tables.select(
         *OBJECT,
         F.lower("name").alias("table"),
         F.col("name").alias("table_name"),
         F.array_compact("table_columns.name").alias("spellings"),
-        columns.alias("columns"),
-        F.map_from_arrays(columns, F.transform(columns, selectivity)).alias("selectivity"),
+        "columns",
+        F.map_from_arrays("columns", F.transform("columns", selectivity)).alias("selectivity"),
         F.transform(F.array_compact("indexes"), definition).alias("existing"),
     )
 
