@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from opslake.errors import VerificationError
 from opslake.functions.times import moment
 from opslake.operators import changes
-from opslake.operators.compare import fingerprint
-from opslake.operators.joins import near_values_of, skew_join
+from opslake.operators.joins import near_values_of, shuffled_if_many, skew_join
 from opslake.plans.replication import merge_decisions, rival_changes
 from opslake.session import side_by_side
 from opslake.sources.journal import Journal
@@ -80,7 +79,8 @@ def unmerged_changes(
     is_merged = counts_at(others)
     for site, mark in vector.items():
         is_merged = F.when(F.col("site") == site, counts_at(mark)).otherwise(is_merged)
-    dated = skew_join(nearby.where(changes.is_change()), commits, ["txn_id"])
+    # Both sides grow with the log, so neither is to be broadcast.
+    dated = skew_join(nearby.where(changes.is_change()), commits.hint("merge"), ["txn_id"])
     return dated.where(counts_at(goal) & ~is_merged).select(*log.columns)
 
 
@@ -165,7 +165,8 @@ class MergeSessions:
             sent = new.where(~F.col("site").isin(list(absent)))
             candidates = stage(rival_changes(sent, self._snapshot.columns, self._key))
             held = self.sites[previous["present"][0]].read().select(*self._key)
-            existing = skew_join(held, candidates.select(*self._key), self._key, "semi").distinct()
+            contested = shuffled_if_many(candidates.select(*self._key), candidates.count())
+            existing = skew_join(held, contested, self._key, "semi").distinct().hint("merge")
             contest.create(
                 candidates.join(existing.withColumn("existed", F.lit(True)), [*self._key], "left"),
                 goal=goal,
@@ -186,5 +187,5 @@ class MergeSessions:
     def verify(self) -> None:
         """Read all rows of the sites that attended the last session, and fail if they differ."""
         present = [self.sites[name] for name in (self._finished.last() or {}).get("present", ())]
-        if len(set(side_by_side(self._spark, lambda site: fingerprint(site.read()), present))) > 1:
+        if len(set(side_by_side(self._spark, Replica.digest, present))) > 1:
             raise VerificationError(f"the sites differ after session {self.last_session()}")

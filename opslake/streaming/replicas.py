@@ -18,13 +18,14 @@ from pyspark.sql.types import StructType
 from opslake.errors import SchemaError
 from opslake.functions import holds
 from opslake.operators import changes
+from opslake.operators.compare import Fingerprint, fingerprint, row_hash
 from opslake.operators.constraints import enforce_key
-from opslake.operators.joins import near_values_of, skew_join
+from opslake.operators.joins import near_values_of, shuffled_if_many, skew_join
 from opslake.session import side_by_side
 from opslake.sources.tables import Table
 from opslake.sources.workspace import temporary_stages
 from opslake.streaming.runner import CONTINUOUSLY, Pacing, start_batches
-from opslake.streaming.sinks import BatchTable, sorted_by, with_batch_id
+from opslake.streaming.sinks import BatchTable, Fold, sorted_by, with_batch_id
 
 # Changes are folded into the base at this share of its size, so each is rewritten only a few times.
 FOLDING_SHARE = 0.5
@@ -162,17 +163,26 @@ class Replica:
             self.base.replace(self._with_deletes(), **base.notes)
             self._changed.clear()
 
-    def _with_deletes(self) -> DataFrame:
+    def _with_deletes(self, narrowed: Fold = lambda rows: rows) -> DataFrame:
         changed, key = self._changed.read(), self._article.key
         version = self.base.version()
-        base, touched = self.base.read(version), changed.select(*key)
+        base = self.base.read(version)
+        touched = shuffled_if_many(changed.select(*key), self._changed.stored_rows())
         if version.number > 1:
             rivals = skew_join(base.dropna(subset="op"), touched, key, "semi")
             changed = self._article.deciding(changed.unionByName(rivals))
-        return changed.unionByName(skew_join(base, touched, key, "anti"))
+        return narrowed(changed).unionByName(skew_join(narrowed(base), touched, key, "anti"))
 
     def read(self, provenance: Mapping[str, str] | None = None) -> DataFrame:
         """The table as of the last complete batch, with `provenance` columns from the log."""
         added = [F.col(source).alias(name) for name, source in (provenance or {}).items()]
         present = self._with_deletes().where(~holds(changes.is_delete()))
         return present.select(*self.base.notes()["columns"], *added)
+
+    def digest(self) -> Fingerprint:
+        """Sum up every value of `read` for comparing replicas. The base is shuffled as hashes."""
+        hashed = row_hash(self.base.notes()["columns"]).cast("bigint").alias("_hash")
+        # Unless the hashes are stored, Spark computes them only after the join.
+        with temporary_stages(self.base.spark) as store:
+            rows = self._with_deletes(lambda of: store(of.select(*self._article.key, "op", hashed)))
+            return fingerprint(rows.where(~holds(changes.is_delete())).select("_hash"))

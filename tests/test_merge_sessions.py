@@ -1,11 +1,16 @@
 """Repeated merges exchange only what is new, and never reopen what is settled."""
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from opslake.defaults import PEOPLE_KEY
+from opslake.errors import VerificationError
+from opslake.functions.times import moment
 from opslake.plans.merge_sessions import NOTHING, MergeSessions, Progress, unmerged_changes
 from opslake.sources.exports import read_export
-from opslake.sources.schemas import PEOPLE_LOG
+from opslake.sources.schemas import PEOPLE, PEOPLE_LOG
+from opslake.sources.workspace import stage
 from opslake.streaming.replicas import Replica
 from tests.comparison import assert_rows, rows_of
 from tests.datasets import at, deliver, people, record
@@ -94,3 +99,33 @@ def test_merged_history_is_not_read_again(spark, tmp_path):
     with work_done(spark) as work:
         new = unmerged_changes(log, {}, merged, merged.advanced(log, at(9))).collect()
     assert len(new) == 10 and work["read"] <= 100
+
+
+def test_the_keys_of_a_large_session_do_not_pass_through_the_driver(spark, tmp_path):
+    ids = spark.range(60_000, numPartitions=1).select("id", F.xxhash64("id").alias("people_id"))
+    records = ids.select("*", F.posexplode(F.lit(["U", "C"])).alias("step", "op")).withColumns(
+        {
+            "lsn": 2 * F.col("id") + F.col("step"),
+            "txn_id": F.col("id"),
+            "ts": moment(at()),
+            "site": F.lit("east"),
+            "fname": F.lit("new"),
+        }
+    )
+    snapshot = stage(ids.to(StructType.fromDDL(PEOPLE.schema)))
+    log = stage(records.to(StructType.fromDDL(PEOPLE_LOG.schema)))
+    sessions = MergeSessions(snapshot, log, PEOPLE_KEY, ["east"], str(tmp_path))
+    with work_done(spark) as work:
+        sessions.run(1)
+        sessions.verify()
+    assert work["largest_result"] < 100_000
+    assert sessions.decisions(1).where("action = 'update'").count() == 60_000
+    assert sessions.sites["east"].read().where("fname = 'new'").count() == 60_000
+
+
+def test_sites_that_differ_in_one_untouched_value_fail_verification(spark, sessions_after):
+    sessions = sessions_after(transaction(10, "east", "U", 1, "new", 1))
+    sessions.sites["west"].initialize(people(spark, (1, "a"), (2, "drifted")))
+    sessions.run(1)
+    with pytest.raises(VerificationError):
+        sessions.verify()

@@ -7,7 +7,10 @@ from uuid import uuid4
 
 @contextmanager
 def work_done(spark):
-    """Gives a counter that in the end holds `read`, `shuffled`, `shuffled_bytes` and `jobs`."""
+    """Gives a counter that in the end holds `read`, `shuffled`, `shuffled_bytes` and `jobs`.
+
+    `largest_result` is the most bytes that the tasks of a stage sent the driver, on average.
+    """
     context, group, work = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -20,4 +23,6 @@ def work_done(spark):
     for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
         work["shuffled_bytes"] += stage.shuffleWriteBytes()
+        per_task = stage.resultSize() // max(stage.numTasks(), 1)
+        work["largest_result"] = max(work["largest_result"], per_task)
     work["jobs"] = len(jobs)
