@@ -20,7 +20,11 @@ def work_done(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     status, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = list(map(status.getJobInfo, status.getJobIdsForGroup(group)))
-    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+    known = {stage for job in jobs for stage in job.stageIds if status.getStageInfo(stage)}
+    # In a long session Spark forgets skipped stages first. They did no work; no other may be lost.
+    for job in jobs:
+        assert len(set(job.stageIds) - known) <= store.job(job.jobId).numSkippedStages()
+    for stage in map(store.lastStageAttempt, known):
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
         work["shuffled_bytes"] += stage.shuffleWriteBytes()
         per_task = stage.resultSize() // max(stage.numTasks(), 1)
